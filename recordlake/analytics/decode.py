@@ -37,7 +37,8 @@ def decode_vectors(rows: DataFrame) -> DataFrame:
     decoded = rows.where(F.col("cvss_vector") != "").select("cve_id", *attack, *impact)
     remote_easy = _hold(list(_ATTACK_METRICS), ["N", "L", "N", "N"])
     all_high = _hold(list(_IMPACT_METRICS), ["H", "H", "H"])
-    return decoded.withColumns({"remote_easy": remote_easy, "total_compromise": remote_easy & all_high})
+    flags = {"remote_easy": remote_easy, "total_compromise": remote_easy & all_high}
+    return decoded.withColumns(flags)
 
 
 def is_triaged() -> Column:

@@ -4,30 +4,28 @@ An installation matches a record if vendor and product agree, and the versions a
 either is `*`. A popular product has many of both, so they are never joined pair by pair. Each
 record is filed on *shelves*, each shelf is summed up, and an installation reads at most two:
 
-    shelf            holds the records that name the product     read by installations of
-    'every'          in whatever version                         version *
-    'wildcard'       in version *                                any other version
-    'only <version>' in that version, but not in version *       that version
+    shelf               holds the records that name the product    read by installations of
+    vendor:product      in whatever version                        version *
+    vendor:product:*    in version *                               any other version
+    vendor:product:1.2  in version 1.2, but not in version *       version 1.2
 
-The two shelves of one installation share no record, so their counts simply add up.
+So an installation and a record that match meet on exactly one shelf, and counts simply add up.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.cpe import ANY_VERSION, parse_cpe
+from recordlake.functions.cpe import ANY_VERSION, product_and_version
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import is_exploited, valid_score
 from recordlake.operators.keys import lookup, top_per_key
 
-_SHELF = ["vendor", "product", "shelf"]
-
 
 def exposure(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     """Per installation: its matching records, the exploited ones, and their highest score."""
     shelves = (
         _shelved_records(rows)
-        .groupBy(*_SHELF)
+        .groupBy("shelf")
         .agg(
             F.count("*").alias("records"),
             F.count_if("exploited").alias("exploited"),
@@ -36,7 +34,7 @@ def exposure(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     )
     installations = inventory.select("install_id", "asset_id", "cpe").distinct()
     return (
-        lookup(_shelves_to_read(installations), shelves, _SHELF)
+        lookup(_shelves_to_read(installations), shelves, ["shelf"])
         .groupBy("install_id", "asset_id", F.col("shelf").isNotNull().alias("matchable"))
         .agg(
             F.zeroifnull(F.sum("records")).alias("record_count"),
@@ -46,15 +44,26 @@ def exposure(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def reach(inventory: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per record that matches anything: the number of installations that a patch would mend."""
+    installations = inventory.select("install_id", "cpe").distinct()
+    readers = _shelves_to_read(installations).groupBy("shelf").count()
+    return (
+        lookup(_shelved_records(rows), readers, ["shelf"], "inner")
+        .groupBy("cve_id", "exploited", "score")
+        .agg(F.sum("count").alias("install_count"))
+    )
+
+
 def patch_first(inventory: DataFrame, rows: DataFrame, count: int = 3) -> DataFrame:
     """Each machine's most urgent records: exploited ones first, then by score.
 
     A machine's top records are among the top records of its shelves, so only those are joined.
     """
     urgency = [F.desc("exploited"), F.desc_nulls_last("score"), "cve_id"]
-    shelf_tops = top_per_key(_shelved_records(rows), _SHELF, urgency, count)
+    shelf_tops = top_per_key(_shelved_records(rows), ["shelf"], urgency, count)
     machines = _shelves_to_read(inventory.select("asset_id", "cpe")).dropna()
-    candidates = lookup(machines, shelf_tops, _SHELF, "inner")
+    candidates = lookup(machines, shelf_tops, ["shelf"], "inner")
     per_machine = candidates.select("asset_id", "cve_id", "exploited", "score").distinct()
     top = top_per_key(per_machine, ["asset_id"], urgency, count)
     return top.select("asset_id", "place", "cve_id", "exploited", "score")
@@ -62,40 +71,36 @@ def patch_first(inventory: DataFrame, rows: DataFrame, count: int = 3) -> DataFr
 
 def _shelved_records(rows: DataFrame) -> DataFrame:
     """One row per record and shelf that holds it."""
-    listed = rows.where(F.col("cpes") != "").select(
-        "cve_id", "cpes", is_exploited().alias("exploited"), valid_score().alias("score")
-    )
-    named = _with_product(listed.withColumn("cpe", F.explode(unpack("cpes"))))
-    versions = F.col("versions")
-    by_version = F.when(F.array_contains(versions, ANY_VERSION), F.lit(["wildcard"])).otherwise(
-        F.transform(versions, _only)
-    )
+    named = F.col("named")
+
+    def version_shelf(one: Column) -> Column:
+        in_any_version = F.array_contains("in_any_version", one.product)
+        return _shelf(one, F.when(in_any_version, ANY_VERSION).otherwise(one.version))
+
+    shelves = F.array_union(named["product"], F.transform(named, version_shelf))
     return (
-        named.where(F.col("version").isNotNull())
-        .groupBy("cve_id", "exploited", "score", "vendor", "product")
-        # These versions all come from one cell of one row.
-        .agg(F.collect_set("version").alias("versions"))
-        .withColumn("shelf", F.explode(F.array_append(by_version, "every")))
-        .drop("versions")
+        rows.where(F.col("cpes") != "")
+        .withColumn("named", F.array_compact(F.transform(unpack("cpes"), product_and_version)))
+        .withColumns(
+            {
+                "in_any_version": F.filter(named, lambda one: one.version == ANY_VERSION).product,
+                "exploited": is_exploited(),
+                "score": valid_score(),
+            }
+        )
+        .select("cve_id", "exploited", "score", F.explode(shelves).alias("shelf"))
     )
 
 
 def _shelves_to_read(installations: DataFrame) -> DataFrame:
     """One row per installation and shelf; one with a null shelf if its `cpe` is not valid."""
-    version = F.col("version")
-    shelves = F.when(version == ANY_VERSION, F.lit(["every"])).when(
-        version.isNotNull(), F.array(F.lit("wildcard"), _only(version))
-    )
-    return _with_product(installations).withColumn("shelf", F.explode_outer(shelves))
-
-
-def _with_product(frame: DataFrame) -> DataFrame:
-    """Replace `cpe` by its vendor, product and version in lower case; null if it is not valid."""
     cpe = F.col("cpe")
-    fields = {"vendor": cpe.vendor, "product": cpe.product, "version": cpe.product_version}
-    parsed = frame.withColumn("cpe", parse_cpe("cpe"))
-    return parsed.withColumns({name: F.lower(field) for name, field in fields.items()}).drop("cpe")
+    shelves = F.when(cpe.version == ANY_VERSION, F.array(cpe.product)).when(
+        cpe.isNotNull(), F.array(_shelf(cpe, F.lit(ANY_VERSION)), _shelf(cpe, cpe.version))
+    )
+    parsed = installations.withColumn("cpe", product_and_version("cpe"))
+    return parsed.withColumn("shelf", F.explode_outer(shelves)).drop("cpe")
 
 
-def _only(version: Column) -> Column:
-    return F.concat(F.lit("only "), version)
+def _shelf(named: Column, version: Column) -> Column:
+    return F.concat(named.product, F.lit(":"), version)

@@ -24,7 +24,7 @@ def resolve_replaced_ids(files: DataFrame) -> DataFrame:
         "cve_id", "file_path", "state", fields.replacement_id().alias("target")
     )
     ids = pinned(last_per_key(claims, ["cve_id"], [is_published(), "file_path"]).drop("file_path"))
-    rejected = ids.where(F.col("state") == REJECTED).select(F.col("cve_id").alias("origin"), "target")
+    rejected = ids.where(F.col("state") == REJECTED).selectExpr("cve_id AS origin", "target")
     leads_on = F.col("target").isNotNull()
     ends = follow_chains(rejected.where(leads_on)).unionByName(
         rejected.where(~leads_on).withColumns({"target": F.col("origin"), "hops": F.lit(0)})

@@ -20,11 +20,12 @@ def failed_checks(rows: DataFrame, snapshot: DataFrame, bands: Bands = Bands())
         return (F.col(name) != "") & valid_date(name).isNull()
 
     published = valid_date("date_published")
+    bad_optional_date = is_bad_date("date_updated") | is_bad_date("kev_date_added")
     problems = all_that_hold(
         {
             "malformed_id": ~is_well_formed("cve_id"),
             "wrong_shard": bands.of_id() != F.col("shard"),
-            "bad_date": published.isNull() | is_bad_date("date_updated") | is_bad_date("kev_date_added"),
+            "bad_date": published.isNull() | bad_optional_date,
             "updated_before_published": valid_date("date_updated") < published,
             "bad_score": (F.col("cvss_base_score") != "") & valid_score().isNull(),
             "no_description": F.col("description_en") == "",
@@ -39,7 +40,9 @@ def failed_checks(rows: DataFrame, snapshot: DataFrame, bands: Bands = Bands())
 def recomputed_scores(rows: DataFrame) -> DataFrame:
     """The stated score of each row with a CVSS v3.1 vector, beside the one the vector implies."""
     scores = rows.where(is_v31_vector("cvss_vector")).select(
-        "cve_id", score().alias("stated_score"), v31_base_score("cvss_vector").alias("computed_score")
+        "cve_id",
+        score().alias("stated_score"),
+        v31_base_score("cvss_vector").alias("computed_score"),
     )
     return scores.withColumn("agrees", F.col("stated_score").eqNullSafe(F.col("computed_score")))
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.analytics import (
     decode,
+    feeds,
+    identifiers,
     inventory,
     links,
     operations,
@@ -109,6 +111,16 @@ def asset_patch_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.patch_first(read_table(spark, sf_dir, "asset_software"), _rows(spark, sf_dir))
 
 
+def record_install_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many installations each record affects, to see which patch mends the most."""
+    return inventory.reach(read_table(spark, sf_dir, "asset_software"), _rows(spark, sf_dir))
+
+
+def suggest_missing_cpes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Product identifiers for records that only name their products, taken from other records."""
+    return identifiers.suggest_cpes(_rows(spark, sf_dir))
+
+
 def asset_version_range_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of the records that name an installed product really cover its version."""
     installed = read_table(spark, sf_dir, "asset_software")
@@ -160,6 +172,17 @@ def balance_shard_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return operations.balanced_shards(_rows(spark, sf_dir))
 
 
+def upstream_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The errors in the change log by message, and how many no later announcement made good."""
+    return feeds.error_summary(read_table(spark, sf_dir, "delta_log"))
+
+
+def fetch_latency_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each day's announcements waited for a usable download."""
+    fetches = spread(read_table(spark, sf_dir, "record_fetches"))
+    return feeds.fetch_latency(read_table(spark, sf_dir, "delta_log"), fetches)
+
+
 def resolve_replaced_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The record that now stands for each rejected duplicate."""
     return links.resolve_replaced_ids(_files(spark, sf_dir))

@@ -66,5 +66,8 @@ def score_provenance(rows: DataFrame, ids: DataFrame) -> DataFrame:
     source, assigner = F.col("cvss_source"), F.col("assigner_short_name")
     scored_by = F.when(source == "cna", assigner).when(source == "cisa-adp", ENRICHER)
     return asked.join(stored_rows_of(asked, rows), "cve_id", "left").select(
-        "cve_id", source.isNotNull().alias("in_dataset"), *CVSS_COLUMNS, scored_by.alias("scored_by")
+        "cve_id",
+        source.isNotNull().alias("in_dataset"),
+        *CVSS_COLUMNS,
+        scored_by.alias("scored_by"),
     )

@@ -61,7 +61,7 @@ def score_quantiles(rows: DataFrame) -> DataFrame:
 
 def frequent_changes(log: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids that make up at least `share` of all announcements, and none below half of that."""
-    top = F.call_function("approx_top_k", F.col("cve_id"), F.lit(int(2 / share)), F.lit(_TRACKED_IDS))
+    top = F.expr(f"approx_top_k(cve_id, {int(2 / share)}, {_TRACKED_IDS})")
     summary = announcements(log).agg(top.alias("top"), F.count("*").alias("total_announcements"))
     ids = summary.select(F.inline("top").alias("cve_id", "estimated_count"), "total_announcements")
     return ids.where(F.col("estimated_count") >= 0.75 * share * F.col("total_announcements"))

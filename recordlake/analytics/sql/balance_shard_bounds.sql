@@ -15,4 +15,5 @@ WITH years AS (
 )
 SELECT shard, row_count, byte_count
 FROM layouts
-SEMI JOIN (SELECT a, b FROM layouts GROUP BY a, b ORDER BY max(byte_count), a, b LIMIT 1) USING (a, b)
+SEMI JOIN (SELECT a, b FROM layouts GROUP BY a, b ORDER BY max(byte_count), a, b LIMIT 1)
+    USING (a, b)

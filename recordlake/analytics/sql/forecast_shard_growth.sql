@@ -8,5 +8,6 @@ WITH points AS (
 SELECT shard, row_count, count(x) AS point_count,
     CASE WHEN point_count > 1 THEN regr_slope(y, x) END AS rows_per_day,
     row_count + 365 * rows_per_day AS rows_in_a_year
-FROM (SELECT shard, count(*) AS row_count FROM shard_rows GROUP BY shard) LEFT JOIN points USING (shard)
+FROM (SELECT shard, count(*) AS row_count FROM shard_rows GROUP BY shard) LEFT JOIN points
+    USING (shard)
 GROUP BY shard, row_count

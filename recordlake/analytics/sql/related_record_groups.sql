@@ -15,4 +15,5 @@ WITH RECURSIVE mentions AS (
     GROUP BY b
 )
 SELECT cve_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size, link_count
-FROM least_reached JOIN (SELECT a AS cve_id, count(*) AS link_count FROM links GROUP BY a) USING (cve_id)
+FROM least_reached JOIN (SELECT a AS cve_id, count(*) AS link_count FROM links GROUP BY a)
+    USING (cve_id)

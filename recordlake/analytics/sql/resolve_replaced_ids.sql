@@ -4,7 +4,8 @@ WITH RECURSIVE ids AS (
         list_filter(doc ->> '$.containers.cna.replacedBy[*]', lambda id: id <> '')[1] END AS target
     FROM tree_paths JOIN bodies USING (body_key)
     WHERE cve_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY state <> 'PUBLISHED', file_path DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY state <> 'PUBLISHED',
+        file_path DESC) = 1
 ), walks AS (
     SELECT cve_id AS origin, cve_id AS reached, [cve_id] AS seen FROM ids WHERE state = 'REJECTED'
     UNION ALL

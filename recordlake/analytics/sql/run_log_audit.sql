@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT line_no, run.day AS run_day, run.mode AS run_mode, try_cast(run.added AS BIGINT) AS added,
+    SELECT line_no, run.day AS run_day, run.mode AS run_mode,
+        try_cast(run.added AS BIGINT) AS added,
         try_cast(run.updated AS BIGINT) AS updated, try_cast(run.removed AS BIGINT) AS removed,
         try_cast(replace(run.total, ',', '') AS BIGINT) AS total_rows, run.note <> '' AS suppressed
     FROM (
@@ -12,7 +13,9 @@ WITH runs AS (
     WHERE run.day <> ''
 )
 SELECT * EXCLUDE (deltas),
-    total_rows = if(run_mode = 'full', added, lag(total_rows) OVER (ORDER BY line_no) + added - removed)
+    total_rows = if(run_mode = 'full', added,
+        lag(total_rows) OVER (ORDER BY line_no) + added - removed)
         AS total_ok,
-    count(*) FILTER (run_mode = 'full') OVER (PARTITION BY deltas ORDER BY line_no)::INT AS full_streak
+    count(*) FILTER (run_mode = 'full') OVER (PARTITION BY deltas ORDER BY line_no)::INT
+        AS full_streak
 FROM (SELECT *, count(*) FILTER (run_mode = 'delta') OVER (ORDER BY line_no) AS deltas FROM runs)

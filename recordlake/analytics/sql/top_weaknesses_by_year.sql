@@ -1,6 +1,7 @@
 -- uses: stored_facts
 SELECT published_year,
-    row_number() OVER (PARTITION BY published_year ORDER BY count(*) DESC, weakness_id)::INT AS place,
+    row_number() OVER (PARTITION BY published_year ORDER BY count(*) DESC, weakness_id)::INT
+        AS place,
     weakness_id, count(*) AS record_count, count(*) / year_total AS share
 FROM (
     SELECT year(published_on)::INT AS published_year, weakness_list,

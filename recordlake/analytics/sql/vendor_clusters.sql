@@ -17,6 +17,7 @@ WITH RECURSIVE listings AS (
 SELECT vendor, cluster_id, cluster_size, cluster_records
 FROM least_reached
 JOIN (
-    SELECT cluster_id, count(DISTINCT vendor) AS cluster_size, count(DISTINCT cve_id) AS cluster_records
+    SELECT cluster_id, count(DISTINCT vendor) AS cluster_size,
+        count(DISTINCT cve_id) AS cluster_records
     FROM least_reached JOIN listings USING (vendor) GROUP BY cluster_id
 ) USING (cluster_id)

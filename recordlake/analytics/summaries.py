@@ -37,7 +37,10 @@ def severity_by_year(rows: DataFrame) -> DataFrame:
     """Records and exploited records per id year and severity word."""
     return (
         rows.groupBy(id_year("cve_id").alias("id_year"), severity(valid_score()).alias("severity"))
-        .agg(F.count("*").alias("record_count"), F.count_if(is_exploited()).alias("exploited_count"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(is_exploited()).alias("exploited_count"),
+        )
         .where(F.col("id_year").isNotNull())
     )
 
@@ -66,7 +69,7 @@ def vendor_products(rows: DataFrame, cap: int = LIST_CAP) -> DataFrame:
     All are counted, but no more than `cap` per vendor are ever gathered into a list.
     """
     firsts = (
-        rows.select("vendors", unpack("products").alias("listed"), natural_key("cve_id").alias("key"))
+        rows.withColumns({"listed": unpack("products"), "key": natural_key("cve_id")})
         .withColumn("vendor", F.explode(unpack("vendors")))
         .select("vendor", "key", F.posexplode_outer("listed").alias("place_in_row", "product"))
         .groupBy("vendor", "product")
@@ -131,7 +134,8 @@ def time_to_exploitation(rows: DataFrame) -> DataFrame:
 def monthly_trend(rows: DataFrame) -> DataFrame:
     """Each publisher's records per month, over the trailing twelve months, and so far."""
     month_start = F.trunc(valid_date("date_published"), "month").alias("month_start")
-    monthly = rows.groupBy("assigner_short_name", month_start).agg(F.count("*").alias("record_count"))
+    by_month = rows.groupBy("assigner_short_name", month_start)
+    monthly = by_month.agg(F.count("*").alias("record_count"))
     month_no = F.year("month_start") * 12 + F.month("month_start")
     months = Window.partitionBy("assigner_short_name").orderBy(month_no)
     return monthly.dropna().withColumns(

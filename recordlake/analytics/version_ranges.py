@@ -23,6 +23,7 @@ _VERSIONS = """affected: array<struct<vendor: string, product: string, defaultSt
 _OPEN_STARTS = ("", "0", "*", "unspecified")
 _AND_EARLIER = r"(?i)^(\S+) and (?:earlier|prior|before|below)\z"
 
+_DEFINITE = ("affected", "unaffected")
 _PRODUCT = ["vendor", "product"]
 _COUNTS = ("named_records", "confirmed_records", "undecided_records")
 
@@ -108,45 +109,56 @@ def _ranges(files: DataFrame) -> DataFrame:
     The `kind` is 'affected', 'unaffected' or 'unknown'. Besides, each product is 'named' over all
     versions, and 'unknown' over all if the record gives no range or one that cannot be ordered.
     """
+
+    def span(kind: Column, start: Column, end: Column) -> Column:
+        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
+
+    def throughout(kind: Column) -> Column:
+        return span(kind, F.lit(BEFORE_ALL), F.lit(AFTER_ALL))
+
+    start, end = F.col("start"), F.col("end")
+    status, default = F.col("status"), F.col("defaultStatus")
+    is_plain = ~F.col("versionType").eqNullSafe("git") & F.col("changes").isNull()
+    is_readable = is_plain & (start < end) & status.isin(*_DEFINITE)
+    left_to_default = status.isNull() & default.isin(*_DEFINITE)
+    spans = F.array(
+        throughout(F.lit("named")),
+        F.when(default.isin("affected", "unknown"), throughout(default)),
+        F.when(is_readable, span(status, start, end))
+        .when(left_to_default, None)
+        .otherwise(throughout(F.lit("unknown"))),
+    )
+    entries = _with_bounds(_version_entries(files))
+    return entries.select("cve_id", *_PRODUCT, F.inline(F.array_compact(spans)))
+
+
+def _version_entries(files: DataFrame) -> DataFrame:
+    """One row per published id, named product and element of its `versions`, or one without."""
     published = published_records(files, fields.record_schema(_VERSIONS))
     claims = published.where(F.col("cve_id") != "").select(
         "cve_id", "file_path", fields.cna().affected.alias("affected")
     )
     entries = last_per_key(claims, ["cve_id"], ["file_path"]).select("cve_id", F.inline("affected"))
-    listed = (
+    return (
         _with_plain_names(entries)
         .where(~F.col("product").isin("", *fields.NOT_APPLICABLE))
         .select("cve_id", *_PRODUCT, "defaultStatus", F.inline_outer(F.array_compact("versions")))
     )
 
-    version, upper = F.lower(cleaned("version")), F.coalesce("lessThan", "lessThanOrEqual")
-    and_earlier = upper.isNull() & version.rlike(_AND_EARLIER)
+
+def _with_bounds(entries: DataFrame) -> DataFrame:
+    """Add the `start` and the exclusive `end` of each version entry, null where unreadable."""
+    version, upper = _plain(F.col("version")), F.coalesce("lessThan", "lessThanOrEqual")
+    is_open_below = version.isin(*_OPEN_STARTS) | (upper.isNull() & version.rlike(_AND_EARLIER))
     last = F.coalesce(upper, F.regexp_replace(version, _AND_EARLIER, "$1"))
-    bounded = listed.withColumns({"first": version_key(version), "last": version_key(last)})
-    start = F.when(and_earlier | version.isin(*_OPEN_STARTS), BEFORE_ALL).otherwise(F.col("first"))
+    start = F.when(is_open_below, BEFORE_ALL).otherwise(version_key("version"))
     end = (
         F.when(last == "*", AFTER_ALL)
-        .when(F.col("lessThan").isNotNull(), F.col("last"))
-        .otherwise(just_after(F.col("last")))
-    )
-
-    def span(kind: Column, start: Column | None = None, end: Column | None = None) -> Column:
-        start, end = (F.lit(BEFORE_ALL), F.lit(AFTER_ALL)) if start is None else (start, end)
-        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
-
-    status, default = F.col("status"), F.col("defaultStatus")
-    is_plain = ~F.col("versionType").eqNullSafe("git") & F.col("changes").isNull()
-    stated = F.when(status.isin("affected", "unaffected"), status).otherwise("unknown")
-    nothing_listed = status.isNull() & default.isin("affected", "unaffected")
-    spans = F.array(
-        span(F.lit("named")),
-        F.when(default.isin("affected", "unknown"), span(default)),
-        F.when(nothing_listed, None)
-        .when(is_plain & (F.col("start") < F.col("end")), span(stated, F.col("start"), F.col("end")))
-        .otherwise(span(F.lit("unknown"))),
+        .when(F.col("lessThan").isNotNull(), F.col("last_key"))
+        .otherwise(just_after(F.col("last_key")))
     )
-    keyed = bounded.withColumns({"start": start, "end": end})
-    return keyed.select("cve_id", *_PRODUCT, F.inline(F.array_compact(spans)))
+    keyed = entries.withColumn("last_key", version_key(last))
+    return keyed.withColumns({"start": start, "end": end})
 
 
 def _with_plain_names(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column
 
-from recordlake.functions.expressions import ColumnOrName, first_that_holds
+from recordlake.functions.expressions import ColumnOrName, built_once, first_that_holds
 from recordlake.functions.ids import id_year
 
 
@@ -46,6 +46,7 @@ class Bands:
         within = [*(year <= upper for upper in self.uppers), year.isNotNull()]
         return first_that_holds(dict(zip(self.names, within)))
 
+    @built_once
     def of_id(self, cve_id: ColumnOrName = "cve_id") -> Column:
         """The name of the band of the id's year; null for an id without one."""
         return self.of_year(id_year(cve_id))

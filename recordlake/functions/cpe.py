@@ -3,16 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, as_column
+from recordlake.functions.expressions import ColumnOrName, as_column, built_once
 
 ANY_VERSION = "*"
 CPE_FIELDS = ("kind", "vendor", "product", "product_version")
 
 # A field runs up to the next colon that does not follow a backslash.
-_FIELD = r"((?:[^:]++|(?<=\\):)*+)"
-_CPE = r"^cpe:2\.3:" + ":".join([_FIELD] * len(CPE_FIELDS))
+_FIELD = r"(?:[^:]++|(?<=\\):)*+"
+_CPE = r"^cpe:2\.3" + f":({_FIELD})" * len(CPE_FIELDS)
 
 
+@built_once
 def parse_cpe(cpe: ColumnOrName) -> Column:
     """A struct of `CPE_FIELDS` as written, or null if the text is not a CPE 2.3 name."""
     fields = [
@@ -20,3 +21,14 @@ def parse_cpe(cpe: ColumnOrName) -> Column:
         for group, name in enumerate(CPE_FIELDS, start=1)
     ]
     return F.when(as_column(cpe).rlike(_CPE), F.struct(*fields))
+
+
+def product_and_version(cpe: ColumnOrName) -> Column:
+    """What matching goes by, in lower case: a struct of 'vendor:product' and the version.
+
+    It is null if the text is not a CPE 2.3 name.
+    """
+    pattern = rf"^cpe:2\.3:{_FIELD}:({_FIELD}:{_FIELD}):({_FIELD})"
+    product, version = (F.lower(F.regexp_extract(cpe, pattern, group)) for group in (1, 2))
+    fields = F.struct(product.alias("product"), version.alias("version"))
+    return F.when(as_column(cpe).rlike(pattern), fields)

@@ -26,6 +26,7 @@ def csv_line(*names: str) -> Column:
     return F.concat_ws(",", *map(cell, names))
 
 
+@built_once
 def line_bytes(*names: str) -> Column:
     """The UTF-8 size of the CSV row of the named columns, line end included."""
     return F.octet_length(csv_line(*names)).cast("bigint") + 1

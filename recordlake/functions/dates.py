@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, as_column
+from recordlake.functions.expressions import ColumnOrName, as_column, built_once
 from recordlake.functions.text import cleaned, matches
 
 ONE_HOUR = "INTERVAL 1 HOUR"
@@ -13,16 +13,19 @@ _UTC_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?(?:Z|\+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+@built_once
 def day_text(timestamp_text: ColumnOrName) -> Column:
     """The cleaned text before the first 'T', neither validated nor shifted; '' if missing."""
     return F.substring_index(cleaned(timestamp_text), "T", 1)
 
 
+@built_once
 def valid_date(text: ColumnOrName) -> Column:
     """The date if the text is exactly YYYY-MM-DD and a real day, else null."""
     return F.when(matches(text, _DATE), as_column(text).try_cast("date"))
 
 
+@built_once
 def valid_time(text: ColumnOrName) -> Column:
     """The instant if the text is a real ISO time in UTC, else null."""
     return F.when(matches(text, f"{_DATE}T{_UTC_TIME}"), as_column(text).try_cast("timestamp"))

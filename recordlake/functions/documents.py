@@ -8,7 +8,7 @@ read again through a VARIANT, whose cast turns each misfit into null and keeps i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, let
+from recordlake.functions.expressions import ColumnOrName, kept_if
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -45,8 +45,9 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     with_exponents = F.regexp_replace(sealed, _THROUGH_PLAIN_DECIMAL, "$0e0")
     tolerant = F.try_variant_get(F.try_parse_json(with_exponents), "$.pair", shape)
 
-    pair = let(strict, lambda read: F.when(read.rejected.isNull(), read.pair).otherwise(tolerant))
-    return let(pair, lambda read: F.when(F.get(read, 1)["_seal"] == seal, F.get(read, 0)))
+    sound = kept_if(strict, lambda read: read.rejected.isNull()).pair
+    pair = kept_if(F.coalesce(sound, tolerant), lambda read: F.get(read, 1)["_seal"] == seal)
+    return F.get(pair, 0)
 
 
 def gather(objects: Column, *lists: str) -> Column:

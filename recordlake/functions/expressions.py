@@ -21,6 +21,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def kept_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """`value` if it passes `test`, else null, with `value` computed once per row."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A literal list or map, sent to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -40,18 +45,20 @@ def all_that_hold(conditions: Mapping[str, Column]) -> Column:
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Reuse a large expression for as long as its Spark context lives.
+    """Reuse an expression over named columns for as long as its Spark context lives.
 
-    Assembling one takes hundreds of calls into the JVM, which a stream would repeat in every
-    micro-batch. Arguments must be hashable.
+    Assembling one can take hundreds of calls into the JVM, which a stream would repeat in every
+    micro-batch. A call that passes a `Column` instead of a name is simply built anew.
     """
 
-    @lru_cache(maxsize=16)
+    @lru_cache(maxsize=32)
     def cached(context: SparkContext, *arguments) -> Column:
         return build(*arguments)
 
     @wraps(build)
     def reuse(*arguments) -> Column:
+        if any(isinstance(argument, Column) for argument in arguments):
+            return build(*arguments)
         return cached(SparkContext.getOrCreate(), *arguments)
 
     return reuse

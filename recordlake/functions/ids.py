@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, as_column
+from recordlake.functions.expressions import ColumnOrName, as_column, built_once
 from recordlake.functions.text import blank_as_null, matches
 
 ID_PATTERN = "CVE-[0-9]{4}-[0-9]+"
@@ -17,11 +17,13 @@ def is_well_formed(cve_id: ColumnOrName) -> Column:
     return matches(cve_id, ID_PATTERN)
 
 
+@built_once
 def id_year(cve_id: ColumnOrName) -> Column:
     """The id's second '-'-separated piece as an int, or null if that is not a number."""
     return blank_as_null(F.regexp_extract(cve_id, _YEAR, 1)).cast("int")
 
 
+@built_once
 def natural_key(cve_id: ColumnOrName) -> Column:
     """A struct that sorts ids by year, sequence number and text, so that -2 precedes -10.
 

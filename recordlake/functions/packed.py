@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, as_column, let
+from recordlake.functions.expressions import ColumnOrName, as_column, built_once, let
 from recordlake.functions.text import ELLIPSIS, matches
 
 # The published list format: the separator, and how many values a capped list shows.
@@ -30,6 +30,7 @@ def pack_capped(values: ColumnOrName, cap: int = LIST_CAP) -> Column:
     return let(as_column(values), lambda known: pack_head(F.slice(known, 1, cap), F.size(known)))
 
 
+@built_once
 def unpack(cell: ColumnOrName) -> Column:
     """The distinct non-empty values of a cell in first-seen order, without overflow marker."""
     values = F.filter(_pieces(cell), lambda piece: (piece != "") & ~_is_marker(piece))

@@ -125,8 +125,8 @@ def dates() -> Column:
             F.when(updated != day.published, updated).otherwise("").alias("date_updated"),
         )
 
-    published = day_text(metadata("datePublished"))
-    return let(F.struct(published.alias("published"), publisher_update_day().alias("updated")), cells)
+    published = day_text(metadata("datePublished")).alias("published")
+    return let(F.struct(published, publisher_update_day().alias("updated")), cells)
 
 
 def score_blocks(container: Column) -> Column:
@@ -147,8 +147,11 @@ def score_blocks(container: Column) -> Column:
 @built_once
 def best_scores() -> Column:
     """The preferred element of `score_blocks`, or null, for the cna and for the enricher."""
-    both = F.array(cna(), enricher())
-    return F.transform(both, lambda one: F.when(F.size(one.metrics) > 0, F.get(score_blocks(one), 0)))
+
+    def best(container: Column) -> Column:
+        return F.when(F.size(container.metrics) > 0, F.get(score_blocks(container), 0))
+
+    return F.transform(F.array(cna(), enricher()), best)
 
 
 @built_once

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, as_column, constant, first_that_holds
+from recordlake.functions.expressions import (
+    ColumnOrName,
+    as_column,
+    built_once,
+    constant,
+    first_that_holds,
+)
 from recordlake.functions.text import matches
 
 MAX_SCORE = 10.0
@@ -41,6 +47,7 @@ def score(text: ColumnOrName = "cvss_base_score") -> Column:
     return F.when(matches(text, r"[0-9]+(?:\.[0-9]+)?"), as_column(text).try_cast("double"))
 
 
+@built_once
 def valid_score(text: ColumnOrName = "cvss_base_score") -> Column:
     """The score if it lies on the scale from 0 to 10, else null."""
     number = score(text)

@@ -14,7 +14,7 @@ WHITE_SPACE = (
 
 # A run of white space other than one plain space. Starting with a cheap test that printable
 # ASCII fails makes the search through ordinary text several times faster.
-_UNTIDY_SPACE = rf"[^!-~](?!(?<= )[!-~])(?<={WHITE_SPACE}){WHITE_SPACE}*"
+_UNTIDY_SPACE = rf"[\t- \x85-\x{{3000}}](?!(?<= )[!-~])(?<={WHITE_SPACE}){WHITE_SPACE}*"
 
 
 def or_blank(text: ColumnOrName) -> Column:

@@ -1,17 +1,16 @@
 """Suggested scores, weaknesses and exploitation risks.
 
-Each job learns from the labelled rows published before a day, and predicts for all other rows.
-Those of them that have a label are unseen by the model, and so measure its quality. A job writes
-`model`, `predictions` and `quality.json` into a `path` that must be new.
+Each job learns from the labelled rows published before a `cutoff` day, and predicts for all other
+rows. Those of them that have a label are unseen by the model, and so measure its quality. A job
+writes `model`, `predictions` and `quality.json` into a `path` that must be new.
 """
 
 import json
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -21,28 +20,33 @@ from recordlake.functions.dates import valid_date
 from recordlake.functions.expressions import constant
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import MAX_SCORE, is_exploited, valid_score
-from recordlake.models.terms import profile_terms, text_terms, vectorizer
+from recordlake.models.terms import MAX_TERMS, min_term_rows, profile_terms, text_terms
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch, written
 
 log = logging.getLogger(__name__)
 
-TRAINED_BEFORE = "2025-01-01"
+CUTOFF = "2025-01-01"
 
-# The weakness catalog has under a thousand entries. This keeps junk labels from growing the model.
+# Penalties per training row, so that they fade as the evidence grows.
+_SCORE_PENALTY = 8.0
+_EXPLOITATION_PENALTY = 10.0
+# The weakness catalog has about a thousand entries. This keeps junk labels from growing the model.
 _MAX_WEAKNESSES = 2000
 # The area under the ROC curve is measured on likelihoods in this many steps.
 _ROC_STEPS = 10_000
 
 
-def suggest_scores(rows: DataFrame, path: str, trained_before: str = TRAINED_BEFORE) -> DataFrame:
-    """Predict severity scores from the text, by a ridge regression solved in one pass."""
-    training, others = _split(rows, valid_score(), text_terms(), trained_before)
-    mean = training.agg(F.avg("label")).first()[0]
+def suggest_scores(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Predict severity scores from the text, by a ridge regression that needs no iteration."""
+    training, others = _split(rows, valid_score(), text_terms(), cutoff)
+    count, mean = training.agg(F.count("*"), F.avg("label")).first()
     predicted = F.lit(None).cast("double")
-    if mean is not None:
-        regression = LinearRegression(solver="normal", regParam=0.05)
-        others = _fit_and_save(training, [regression], path).transform(others)
+    if count:
+        regression = LinearRegression(
+            solver="normal", regParam=_SCORE_PENALTY / count, standardization=False
+        )
+        others = _fit_and_save(training, count, path, regression).transform(others)
         predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_SCORE))
     predictions = _save(others, path, actual_score=F.col("label"), predicted_score=predicted)
 
@@ -56,21 +60,21 @@ def suggest_scores(rows: DataFrame, path: str, trained_before: str = TRAINED_BEF
     return predictions
 
 
-def suggest_weaknesses(rows: DataFrame, path: str, trained_before: str = TRAINED_BEFORE) -> DataFrame:
+def suggest_weaknesses(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict a record's first weakness id from the text, by naive Bayes."""
-    first_weakness = F.get(unpack("cwe_ids_all"), 0)
-    training, others = _split(rows, first_weakness, text_terms(), trained_before)
+    training, others = _split(rows, F.get(unpack("cwe_ids_all"), 0), text_terms(), cutoff)
     by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(_MAX_WEAKNESSES)]
+    counts = dict(by_frequency.take(_MAX_WEAKNESSES))
     predicted = F.lit(None).cast("string")
-    if labels:
-        numbers = constant({label: at for at, label in enumerate(labels)}, "map<string, double>")
-        numbered = training.withColumn("number", numbers[F.col("label")])
-        stages = [
-            NaiveBayes(labelCol="number", smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="weakness", labels=labels),
-        ]
-        model = _fit_and_save(numbered.where(F.col("number").isNotNull()), stages, path)
+    if counts:
+        numbers = constant({label: at for at, label in enumerate(counts)}, "map<string, double>")
+        model = _fit_and_save(
+            training.withColumn("label", numbers[F.col("label")]).dropna(subset="label"),
+            sum(counts.values()),
+            path,
+            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
+            IndexToString(inputCol="prediction", outputCol="weakness", labels=list(counts)),
+        )
         others, predicted = model.transform(others), F.col("weakness")
     predictions = _save(others, path, actual_weakness=F.col("label"), predicted_weakness=predicted)
 
@@ -80,20 +84,22 @@ def suggest_weaknesses(rows: DataFrame, path: str, trained_before: str = TRAINED
     quality = predictions.agg(
         F.count("actual_weakness").alias("held_back_rows"),
         share_equal_to(F.col("predicted_weakness")).alias("accuracy"),
-        share_equal_to(F.lit(labels[0] if labels else None)).alias("accuracy_of_the_commonest"),
+        share_equal_to(F.lit(next(iter(counts), None))).alias("accuracy_of_the_commonest"),
     )
     _report(quality, path)
     return predictions
 
 
-def rate_exploitation(rows: DataFrame, path: str, trained_before: str = TRAINED_BEFORE) -> DataFrame:
+def rate_exploitation(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict how likely a record is to be exploited, by a logistic regression on its profile."""
-    training, others = _split(rows, is_exploited().cast("double"), profile_terms(), trained_before)
-    rate = training.agg(F.avg("label")).first()[0] or 0.0
+    training, others = _split(rows, is_exploited().cast("double"), profile_terms(), cutoff)
+    count, rate = training.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     likelihood = F.lit(rate)
     if 0 < rate < 1:
-        regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
-        others = _fit_and_save(training, [regression], path).transform(others)
+        regression = LogisticRegression(
+            regParam=_EXPLOITATION_PENALTY / count, standardization=False, maxIter=25, tol=1e-4
+        )
+        others = _fit_and_save(training, count, path, regression).transform(others)
         likelihood = vector_to_array(F.col("probability"))[1]
     predictions = _save(others, path, exploited=F.col("label") == 1, likelihood=likelihood)
     _report(_ranking_quality(predictions), path)
@@ -101,22 +107,30 @@ def rate_exploitation(rows: DataFrame, path: str, trained_before: str = TRAINED_
 
 
 def _split(
-    rows: DataFrame, label: Column, terms: Column, trained_before: str
+    rows: DataFrame, label: Column, terms: Column, cutoff: str
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and all others, each with `cve_id`, `label` and `terms`."""
-    is_early = valid_date("date_published") < F.lit(trained_before).cast("date")
+    is_early = valid_date("date_published") < F.lit(cutoff).cast("date")
     is_training = is_early.eqNullSafe(True) & label.isNotNull()
     columns = ["cve_id", label.alias("label"), terms.alias("terms")]
     return rows.where(is_training).select(*columns), rows.where(~is_training).select(*columns)
 
 
 def _fit_and_save(
-    training: DataFrame, stages: Sequence[Estimator | Transformer], path: str
+    training: DataFrame, row_count: int, path: str, *stages: Estimator | Transformer
 ) -> PipelineModel:
     """Fit and save a model, and return it as loaded, so that what is applied is what was saved."""
+    vectorizer = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=MAX_TERMS,
+        minDF=min_term_rows(row_count),
+        binary=True,
+    ).fit(training)
     with Scratch(training.sparkSession) as scratch:
-        model = Pipeline(stages=[vectorizer(), *stages]).fit(scratch.table(training))
-        model.save(f"{path}/model")
+        vectors = scratch.table(vectorizer.transform(training).select("label", "features"))
+        fitted = Pipeline(stages=list(stages)).fit(vectors)
+        PipelineModel([vectorizer, *fitted.stages]).save(f"{path}/model")
     return PipelineModel.load(f"{path}/model")
 
 

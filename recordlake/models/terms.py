@@ -1,35 +1,32 @@
 """Model inputs: each row as the set of terms that describe it."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import let
+from recordlake.functions.expressions import ColumnOrName
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import valid_score
 
-# The size of a model is set by these, not by the amount of data.
+# A model knows at most this many terms, so its size does not grow with the data.
 MAX_TERMS = 2048
-_MIN_SHARE_OF_ROWS = 0.002
 
 # Every row has this term, so that even blank texts give a usable vocabulary.
 _BASELINE = "<any>"
 
 
-def words(text: Column) -> Column:
-    """The lower-case words of a whole text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)
+def min_term_rows(row_count: int) -> int:
+    """In how many of so many rows a term must occur for a model to learn anything from it."""
+    return min(max(row_count // 1000, 5), row_count)
 
 
-def text_terms() -> Column:
-    """The words of a row's title and description, and the pairs of words that follow each other."""
+def words(text: ColumnOrName) -> Column:
+    """The distinct lower-case words of a whole text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
 
-    def with_pairs(found: Column) -> Column:
-        following = F.slice(found, 2, F.size(found))
-        pairs = F.zip_with(found, following, lambda one, two: F.concat(one, F.lit(" "), two))
-        return F.array_union(F.array_append(found, _BASELINE), F.array_compact(pairs))
 
-    return let(words(F.concat_ws(" ", "title", "description_en")), with_pairs)
+def text_terms() -> Column:
+    """The words of a row's title and description."""
+    return F.array_append(words(F.concat_ws(" ", "title", "description_en")), _BASELINE)
 
 
 def profile_terms() -> Column:
@@ -53,14 +50,3 @@ def profile_terms() -> Column:
         each("weakness", unpack("cwe_ids_all")),
         each("vendor", unpack(F.lower("vendors"))),
     )
-
-
-def vectorizer() -> CountVectorizer:
-    """Turns the column `terms` into 0/1 `features` for the most common terms."""
-    return CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_TERMS,
-        minDF=_MIN_SHARE_OF_ROWS,
-        binary=True,
-    )

@@ -1,66 +1,97 @@
-"""Recurring themes in the descriptions, to browse records that nobody has classified."""
+"""Recurring themes in the descriptions, to browse records that nobody has classified.
+
+Descriptions are clustered by k-means on their words. Left alone, that groups them by shared
+boilerplate. So a word weighs the less, the more it is scattered over the weakness types of the
+classified records. A word that only unclassified records use keeps its weight, and can found a
+theme of its own.
+"""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.expressions import constant
 from recordlake.functions.packed import pack, unpack
-from recordlake.models.terms import vectorizer, words
+from recordlake.models.terms import MAX_TERMS, min_term_rows, words
 from recordlake.runtime.scratch import Scratch, written
 
-# A word in more descriptions than this is boilerplate, not a theme.
-_MAX_SHARE_OF_ROWS = 0.15
 _WORDS_PER_TOPIC = 6
 
 
-def find_topics(rows: DataFrame, path: str, topic_count: int = 32, seed: int = 1) -> DataFrame:
-    """Cluster all descriptions by their words, and write each record's topic to a new `path`.
+def find_topics(rows: DataFrame, path: str, topic_count: int = 40, seed: int = 1) -> DataFrame:
+    """Write each record's topic to a new `path`, and describe the topics.
 
     Returns each record's `topic_id`, the `topic_words`, its own first `weakness_id`, and the
     `topic_weakness` most common in its topic, which `weakness_share` of the topic's classified
-    records have. A description without any telling word has no topic.
+    records have. A description without any known word has no topic.
     """
-    stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
     described = rows.select(
         "cve_id",
         F.get(unpack("cwe_ids_all"), 0).alias("weakness_id"),
-        F.array_except(words(F.col("description_en")), stop_words).alias("terms"),
+        words("description_en").alias("words"),
     )
+    weights = _word_weights(described, min_term_rows(rows.count()))
     with Scratch(rows.sparkSession) as scratch:
-        clustered, topic_words = _cluster(scratch.table(described), topic_count, seed)
-        members = written(clustered.select("cve_id", "weakness_id", "topic_id"), path)
+        clustered, topic_words = described.withColumn("topic_id", F.lit(None).cast("int")), []
+        if weights:
+            vectors = scratch.table(_with_vectors(described, weights))
+            clustered, topic_words = _cluster(vectors, list(weights), topic_count, seed)
+        members = written(clustered.select("cve_id", "topic_id", "weakness_id"), path)
 
     votes = members.dropna().groupBy("topic_id", "weakness_id").count()
     leanings = votes.groupBy("topic_id").agg(
         F.min_by("weakness_id", F.struct(-F.col("count"), "weakness_id")).alias("topic_weakness"),
         (F.max("count") / F.sum("count")).alias("weakness_share"),
     )
+    label = pack(F.get(constant(topic_words, "array<array<string>>"), F.col("topic_id")))
     # There is one leaning per topic, so at most `topic_count` rows are broadcast.
     return members.join(F.broadcast(leanings), "topic_id", "left").select(
-        "cve_id",
-        "topic_id",
-        pack(F.get(constant(topic_words, "array<array<string>>"), F.col("topic_id"))).alias("topic_words"),
-        "weakness_id",
-        "topic_weakness",
-        "weakness_share",
+        *("cve_id", "topic_id", label.alias("topic_words")),
+        *("weakness_id", "topic_weakness", "weakness_share"),
+    )
+
+
+def _word_weights(described: DataFrame, min_rows: int) -> dict[str, float]:
+    """The most common words, each weighted by how much it keeps to one weakness type."""
+    uses = described.select("weakness_id", F.explode("words").alias("word"))
+    classified = F.when(F.col("weakness_id").isNotNull(), F.col("count")).otherwise(0)
+    focus = (F.max(classified) + 1) / (F.sum(classified) + 1)
+    common = (
+        uses.groupBy("word", "weakness_id")
+        .count()
+        .groupBy("word")
+        .agg(F.sum("count").alias("rows"), (focus**2).alias("weight"))
+        .where(F.col("rows") >= min_rows)
     )
+    return {row.word: row.weight for row in common.orderBy(F.desc("rows"), "word").take(MAX_TERMS)}
 
 
-def _cluster(described: DataFrame, topic_count: int, seed: int) -> tuple[DataFrame, list[list[str]]]:
-    """Add `topic_id` by k-means on unit-length word vectors; also returns each topic's words."""
-    vocabulary = vectorizer().setMaxDF(_MAX_SHARE_OF_ROWS).setOutputCol("present").fit(described)
-    known = vocabulary.vocabulary
-    if not known:
-        return described.withColumn("topic_id", F.lit(None).cast("int")), []
-    vectors = Normalizer(inputCol="present", outputCol="features").transform(vocabulary.transform(described))
-    is_telling = F.size(F.unwrap_udt("present")["values"]) > 0
-    clusters = KMeans(k=topic_count, seed=seed, maxIter=15).fit(vectors.where(is_telling))
-    topic_words = [
-        [known[at] for at in np.argsort(-centre, kind="stable")[:_WORDS_PER_TOPIC] if centre[at] > 0]
-        for centre in clusters.clusterCenters()
+def _with_vectors(described: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Replace `words` by `features`, a vector of their weights scaled to length 1."""
+    scale = Vectors.dense(list(weights.values()))
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
+        ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    topic_id = F.when(is_telling, F.col("prediction"))
-    return clusters.transform(vectors).withColumn("topic_id", topic_id), topic_words
+    return PipelineModel(stages).transform(described).drop("words", "present", "weighted")
+
+
+def _cluster(
+    vectors: DataFrame, vocabulary: list[str], topic_count: int, seed: int
+) -> tuple[DataFrame, list[list[str]]]:
+    """Add `topic_id` to the vectors; also returns each topic's most characteristic words."""
+    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+    model = KMeans(k=topic_count, seed=seed, maxIter=10, tol=0.01).fit(vectors.where(has_words))
+
+    def top_words(centre: np.ndarray) -> list[str]:
+        heaviest = np.argsort(-centre, kind="stable")[:_WORDS_PER_TOPIC]
+        return [vocabulary[at] for at in heaviest if centre[at] > centre.max() / 10]
+
+    clustered = model.transform(vectors)
+    topic_id = F.when(has_words, F.col("prediction"))
+    return clustered.withColumn("topic_id", topic_id), list(map(top_words, model.clusterCenters()))

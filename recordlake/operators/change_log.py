@@ -99,8 +99,8 @@ def log_window(log: DataFrame, cursor: str | None) -> DataFrame:
 
 def upstream_errors(log: DataFrame) -> DataFrame:
     """One row per error that upstream reported about its own processing."""
-    errors = log.select("batch_no", "fetch_time", F.posexplode("error_items").alias("index", "item"))
-    return errors.select("batch_no", (F.col("index") + 1).alias("item_no"), "fetch_time", "item.*")
+    errors = log.select("batch_no", "fetch_time", F.posexplode("error_items"))
+    return errors.select("batch_no", (F.col("pos") + 1).alias("item_no"), "fetch_time", "col.*")
 
 
 def error_sample(log: DataFrame, cursor: str | None, count: int = 2) -> list[dict]:

@@ -11,7 +11,7 @@ from recordlake.functions.record_fields import WHOLE_ROW
 from recordlake.operators.catalog import flag_exploited
 from recordlake.operators.flatten import flatten
 from recordlake.operators.keys import last_per_key, lookup
-from recordlake.operators.records import is_published, with_record
+from recordlake.operators.records import folder_year, is_published, with_record
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -47,6 +47,26 @@ def latest_answers(wanted: DataFrame, fetches: DataFrame, schema: str = WHOLE_RO
     return judge_fetches(wanted.join(latest, key, "left"), schema)
 
 
+def fetches_from_tree(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """Answer each wanted link with the file that it points to in an up-to-date copy of the tree.
+
+    This stands in for a downloader, and returns rows in the shape of `record_fetches`.
+    """
+    path = F.regexp_extract("record_link", "(?:^|/)(cves/.*)", 1).alias("file_path")
+    record_files = files.where(folder_year().isNotNull())
+    found = lookup(
+        wanted.select("cve_id", "record_link", path), record_files, ["file_path"], "inner"
+    )
+    return found.select(
+        F.xxhash64("cve_id", "record_link").alias("fetch_id"),
+        "cve_id",
+        "record_link",
+        F.col("modified_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+
+
 def flatten_fetches(judged: DataFrame, max_description_chars: int = 0) -> DataFrame:
     """The flat columns and the receipt of each judged fetch; only a bad one keeps its `body`."""
     kept = judged.withColumn("bad_body", F.when(~is_good(), F.col("body")))

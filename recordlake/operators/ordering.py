@@ -105,4 +105,5 @@ class SplitWindow:
         return split.join(F.broadcast(carries), [*self.by, BLOCK], "left")
 
     def _sorted(self, groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*groups).orderBy(*map(F.desc if self.descending else F.asc, order))
+        direction = F.desc if self.descending else F.asc
+        return Window.partitionBy(*groups).orderBy(*map(direction, order))

@@ -24,9 +24,8 @@ def load_states(states: DataFrame) -> DataFrame:
 
     A key that is absent takes its default, and one with a value of the wrong type is null.
     """
-    fields = ", ".join(
-        f"{key}: {'map<string, variant>' if key == 'shards' else 'variant'}" for key in DEFAULT_STATE
-    )
+    types = dict.fromkeys(DEFAULT_STATE, "variant") | {"shards": "map<string, variant>"}
+    fields = ", ".join(f"{key}: {data_type}" for key, data_type in types.items())
     state, keys = F.col("state"), F.col("keys")
 
     def value(key: str, data_type: str = "string") -> Column:
@@ -52,7 +51,9 @@ def load_states(states: DataFrame) -> DataFrame:
     )
 
 
-def choose_mode(requested: Column, has_data: Column, cursor: Column, oldest: Column) -> list[Column]:
+def choose_mode(
+    requested: Column, has_data: Column, cursor: Column, oldest: Column
+) -> list[Column]:
     """The columns `run_mode` and `reason`, given the `oldest` time that the log still holds.
 
     A delta is safe only if the log reaches back to the cursor. Otherwise changes may have rolled

@@ -10,4 +10,5 @@ FROM (
     FROM kev_snapshot
 )
 FULL JOIN catalog_entries USING (cve_id)
-WHERE old_date_added IS DISTINCT FROM new_date_added OR old_ransomware IS DISTINCT FROM new_ransomware
+WHERE old_date_added IS DISTINCT FROM new_date_added
+    OR old_ransomware IS DISTINCT FROM new_ransomware

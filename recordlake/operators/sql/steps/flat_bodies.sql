@@ -1,7 +1,8 @@
 -- The flat row of each body, with the sizes of its lists.
 -- uses: body_values, best_blocks, catalog_entries
 WITH marked AS (
-    SELECT *, text <> '' AND position = min(position) OVER (PARTITION BY body_key, field, text) AS is_new
+    SELECT *, text <> '' AND position = min(position) OVER (PARTITION BY body_key, field, text)
+        AS is_new
     FROM body_values
 ), gathered AS (
     SELECT body_key,
@@ -45,7 +46,8 @@ SELECT body_key, state, id_year, band, stated_day, publisher_day,
             '[\s\v\x1c-\x1f\x85\pZ]+', ' ', 'g')),
         cvss_base_score: coalesce(block ->> '$.baseScore', ''),
         cvss_vector: coalesce(cvss_vector, ''),
-        cvss_source: CASE WHEN container_no = 0 THEN 'cna' WHEN is_enricher THEN 'cisa-adp' ELSE '' END,
+        cvss_source: CASE WHEN container_no = 0 THEN 'cna' WHEN is_enricher THEN 'cisa-adp'
+            ELSE '' END,
         cwe_ids_all: coalesce(array_to_string(weaknesses, ' | '), ''),
         cisa_kev: if(listed_on IS NULL, '0', '1'),
         kev_date_added: coalesce(listed_on, ''),

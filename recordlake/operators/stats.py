@@ -36,12 +36,19 @@ class ShardSize(NamedTuple):
     year_max: int | None
 
 
+def with_line_bytes(rows: DataFrame) -> DataFrame:
+    """Add `line_bytes`, the size of each row's CSV line, unless the rows already carry it."""
+    if "line_bytes" in rows.columns:
+        return rows
+    return rows.withColumn("line_bytes", line_bytes(*COLUMNS))
+
+
 def measure_shards(rows: DataFrame) -> DataFrame:
     """Rows, CSV bytes and id years per shard. The size is computed; no file is needed."""
-    sized = rows.select("shard", line_bytes(*COLUMNS).alias("size"), id_year("cve_id").alias("year"))
+    sized = with_line_bytes(rows).withColumn("year", id_year("cve_id"))
     return sized.groupBy("shard").agg(
         F.count("*").alias("row_count"),
-        (F.sum("size") + HEADER_BYTES).alias("byte_count"),
+        (F.sum("line_bytes") + HEADER_BYTES).alias("byte_count"),
         F.min("year").alias("year_min"),
         F.max("year").alias("year_max"),
     )

@@ -47,11 +47,13 @@ def catch_up(
     if through:
         fetches = fetches.where(day <= through)
     flat = flatten_fetches(judge_fetches(fetches).where(is_good()), options.max_description_chars)
+    latest = last_per_key(flat.withColumn("day", day), ["cve_id", "day"], FETCH_ORDER)
     with Scratch(folder.spark) as scratch:
-        daily = scratch.table(last_per_key(flat.withColumn("day", day), ["cve_id", "day"], FETCH_ORDER))
+        daily = scratch.table(latest)
         days = sorted(row.day for row in daily.select("day").distinct().collect())
         for start in range(0, len(days), days_per_commit):
-            edition = _run_days(edition, daily, days[start : start + days_per_commit], options, scratch)
+            stretch = days[start : start + days_per_commit]
+            edition = _run_days(edition, daily, stretch, options, scratch)
     return edition
 
 

@@ -36,9 +36,12 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     wanted = announced.select("cve_id", "record_link")
     if not options.limit:
         wanted = wanted.unionByName(waiting.select("cve_id", "record_link"))
+    landed = feeds.record_fetches
+    if landed is None:
+        landed = fetches.fetches_from_tree(wanted, feeds.require("record_files"))
 
     with Scratch(spark) as scratch:
-        answers = fetches.latest_answers(wanted, feeds.require("record_fetches"))
+        answers = fetches.latest_answers(wanted, landed)
         flat = scratch.table(fetches.flatten_fetches(answers, options.max_description_chars))
         planned = delta_changes(draft.rows(), flat, draft.snapshot(), index, options)
         failed = fetches.failures(flat)
@@ -50,7 +53,8 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
             lambda: draft.write_table(FAILED_FETCHES, failed).count(),
         )
     if failure_count:
-        log.warning("%d ids lack a usable download: %s", failure_count, draft.output_path(FAILED_FETCHES))
+        quarantine = draft.output_path(FAILED_FETCHES)
+        log.warning("%d ids lack a usable download and are listed in %s", failure_count, quarantine)
     return merge_changes(draft, changes)
 
 
@@ -84,8 +88,9 @@ def delta_changes(
 def merge_changes(draft: Draft, changes: DataFrame) -> Counter:
     """Rewrite the shards that a written table of changes touches, and count them by type."""
     arrives_in = F.when(F.col("change_type") != "removed", F.col("shard"))
+    tally = changes.groupBy("change_type", "stored_shard", arrives_in).count()
     counts, touched = Counter(), set()
-    for kind, *shards, count in changes.groupBy("change_type", "stored_shard", arrives_in).count().collect():
+    for kind, *shards, count in tally.collect():
         counts[kind] += count
         touched.update(name for name in shards if name is not None)
     if touched:

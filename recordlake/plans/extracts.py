@@ -32,7 +32,8 @@ def quarantine_tree(files: DataFrame, path: str) -> DataFrame:
     """Write each faulty record file with its owner, its body and its `problems`."""
     with Scratch(files.sparkSession) as scratch:
         faulty = scratch.table(find_problems(files))
-        return written(files.select("file_path", "owner_org", "body").join(faulty, "file_path"), path)
+        bodies = files.select("file_path", "owner_org", "body")
+        return written(bodies.join(faulty, "file_path"), path)
 
 
 def sort_answers(wanted: DataFrame, fetches: DataFrame, path: str) -> DataFrame:

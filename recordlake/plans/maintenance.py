@@ -48,7 +48,8 @@ def import_csv(folder: DataFolder, source: str, options: Options | None = None)
     """
     options = options or Options()
     spark, draft = folder.spark, folder.current().draft()
-    state, run_log = Location(spark, f"{source}/state.json"), Location(spark, f"{source}/changes/{RUN_LOG}")
+    state = Location(spark, source) / "state.json"
+    run_log = Location(spark, source) / "changes" / RUN_LOG
     draft.state = RunState.from_json(state.read_text() if state.exists() else None)
     if run_log.exists():
         draft.write_text(RUN_LOG, run_log.read_text())
@@ -64,6 +65,11 @@ def reband(folder: DataFolder, options: Options) -> Edition:
     return _distribute(draft, draft.rows(), options)
 
 
+def publish_rows(folder: DataFolder, rows: DataFrame, options: Options | None = None) -> Edition:
+    """Publish dataset rows that are kept elsewhere, such as by a stream, as the new shards."""
+    return _distribute(folder.current().draft(), rows, options or Options())
+
+
 def rewind(folder: DataFolder, cursor: str | None) -> Edition:
     """Set the cursor back, so that the next delta applies the changes since then once more."""
     draft = folder.current().draft()

@@ -15,8 +15,9 @@ from recordlake.sinks.csv_export import MAX_CHANGE_ROWS
 class Feeds:
     """The upstream inputs, in the shapes of `sources.tables.SCHEMAS`.
 
-    A rebuild needs `record_files`, and a delta needs `delta_log` and `record_fetches`. Without
-    `kev_catalog` a rebuild flags nothing, and a delta goes by the saved snapshot.
+    A rebuild needs `record_files`. A delta needs `delta_log`, and takes the announced records from
+    `record_fetches` or, without those, from `record_files`. Without `kev_catalog` a rebuild flags
+    nothing, and a delta goes by the saved snapshot.
     """
 
     record_files: DataFrame | None = None

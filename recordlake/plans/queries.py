@@ -68,6 +68,12 @@ def delta_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh(_resumed(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA).edition.rows()
 
 
+def delta_from_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A delta run without a downloader, which reads the announced records from the tree."""
+    feeds = table_feeds(spark, sf_dir, "record_files", "delta_log", "kev_catalog")
+    return refresh(_resumed(spark, sf_dir), feeds, DELTA).edition.rows()
+
+
 def dry_run_delta(spark: SparkSession, sf_dir: str, limit: int = 100) -> DataFrame:
     """Try a delta run on the first changed ids; the saved cursor stays where it was."""
     options = replace(DELTA, limit=limit)
@@ -114,13 +120,20 @@ def catch_up_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def delta_change_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the change file of the pending delta, and return all its changes."""
     draft = new_data_folder(spark).current().draft()
-    rows = merge.change_file_rows(_pending_changes(spark, sf_dir), DELTA.bands, F.lit(DELTA.run_utc))
+    pending = _pending_changes(spark, sf_dir)
+    rows = merge.change_file_rows(pending, DELTA.bands, F.lit(DELTA.run_utc))
     changes = draft.write_table("change_rows", rows)
     draft.write_change_files(changes, [DELTA.run_day], DELTA.max_change_rows)
     draft.commit()
     return changes
 
 
+def delta_effective_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Preview the pending delta's changes without the updates that would leave a row as it is."""
+    changes = _pending_changes(spark, sf_dir, replace(DELTA, skip_unchanged=True))
+    return merge.change_file_rows(changes, DELTA.bands, F.lit(DELTA.run_utc))
+
+
 def delta_column_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Preview, cell by cell, what the pending delta would change in stored rows."""
     stored = read_table(spark, sf_dir, "shard_rows")
@@ -165,7 +178,8 @@ def kev_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
         folder, table_path(sf_dir, "shard_rows"), table_path(sf_dir, "kev_snapshot")
     )
     after = refresh_flags(folder, read_table(spark, sf_dir, "kev_catalog"), DELTA).edition
-    old = before.rows().select("cve_id", *(F.col(name).alias(f"old_{name}") for name in KEV_COLUMNS))
+    old_flags = (F.col(name).alias(f"old_{name}") for name in KEV_COLUMNS)
+    old = before.rows().select("cve_id", *old_flags)
     flag_moved, date_moved = (F.col(name) != F.col(f"old_{name}") for name in KEV_COLUMNS)
     return old.join(after.table(CHANGED_ROWS, CHANGED_ROWS_SCHEMA), "cve_id").select(
         *("cve_id", "shard", "old_cisa_kev", "old_kev_date_added", *KEV_COLUMNS),
@@ -266,7 +280,8 @@ def merge_shards_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def typed_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the dataset as a typed table, which SQL then knows as `cves`."""
-    return extracts.publish_typed(read_table(spark, sf_dir, "shard_rows"), new_folder(spark, "typed"))
+    stored = read_table(spark, sf_dir, "shard_rows")
+    return extracts.publish_typed(stored, new_folder(spark, "typed"))
 
 
 def record_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -306,7 +321,7 @@ def _wanted(spark: SparkSession, folder: str) -> DataFrame:
     return changed_ids(read_table(spark, folder, "delta_log"), _saved_state(spark, folder).cursor)
 
 
-def _pending_changes(spark: SparkSession, folder: str) -> DataFrame:
+def _pending_changes(spark: SparkSession, folder: str, options: Options = DELTA) -> DataFrame:
     """The changes that a delta run would make, without making them."""
     feeds = _delta_feeds(spark, folder)
     answers = latest_answers(_wanted(spark, folder), feeds.record_fetches)
@@ -315,7 +330,7 @@ def _pending_changes(spark: SparkSession, folder: str) -> DataFrame:
         written(flatten_fetches(answers), new_folder(spark, "answers")),
         read_snapshot(spark, table_path(folder, "kev_snapshot")),
         index_catalog(feeds.kev_catalog),
-        DELTA,
+        options,
     )
 
 

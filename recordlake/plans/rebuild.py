@@ -23,12 +23,11 @@ from recordlake.operators.records import (
 from recordlake.plans.options import Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
-from recordlake.sinks.data_folder import Draft
+from recordlake.sinks.data_folder import Draft, Edition
 
 log = logging.getLogger(__name__)
 
 REJECTED_FILES = "quarantine/files"
-REJECTED_FILES_SCHEMA = "file_path string, problem string, body string"
 
 
 def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Options) -> Counter:
@@ -54,6 +53,11 @@ def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Op
     return Counter(added=sum(year_counts.values()))
 
 
+def rejected_files(edition: Edition) -> DataFrame:
+    """The files that the last rebuild had to leave out, each with its `problem`."""
+    return edition.table(REJECTED_FILES, "file_path string, problem string, body string")
+
+
 def flatten_tree(files: DataFrame, max_description_chars: int = 0) -> DataFrame:
     """A flat row for each published record and each unreadable record file.
 

@@ -35,6 +35,10 @@ class Location:
         system, path = self.handles()
         return system.exists(path)
 
+    def size(self) -> int:
+        system, path = self.handles()
+        return system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; a missing folder has none."""
         system, path = self.handles()

@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables costs every JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each expression triples the time to build a wide plan.

@@ -6,6 +6,7 @@ Parts are cut at byte offsets of the sorted rows, not at sampled range bounds, s
 give the same files whatever their input order or the size of the cluster.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -22,13 +23,16 @@ from recordlake.functions.dates import run_day
 from recordlake.functions.expressions import constant
 from recordlake.functions.ids import natural_key
 from recordlake.operators.ordering import SplitWindow
-from recordlake.operators.stats import HEADER_BYTES, MAX_SHARD_BYTES, ShardSize
+from recordlake.operators.stats import HEADER_BYTES, MAX_SHARD_BYTES, ShardSize, with_line_bytes
 from recordlake.runtime.files import Location
 from recordlake.sources.files import read_csv
 from recordlake.sources.tables import empty_table
 
 MAX_CHANGE_ROWS = 50_000
 
+# A group that would need more parts than this gets larger ones instead.
+MAX_PARTS = 10_000
+
 # Minimal quoting, doubled inner quotes, nothing trimmed. The writer would also quote a leading
 # comment character, so that is set to one which is quoted anyway.
 _WRITER_OPTIONS = {
@@ -61,7 +65,7 @@ def write_shards(
 ) -> dict[str, list[str]]:
     """Export the shards named in `sizes` into a new folder; returns each one's files in order."""
     row_bytes = {name: size.bytes - HEADER_BYTES for name, size in sizes.items()}
-    return write_csv(rows, folder, F.col("shard"), COLUMNS, row_bytes, part_bytes)
+    return write_csv(with_line_bytes(rows), folder, F.col("shard"), COLUMNS, row_bytes, part_bytes)
 
 
 def write_change_files(
@@ -72,7 +76,8 @@ def write_change_files(
     A day with more than `max_rows` changes gets only a header, as a list that long helps nobody.
     """
     day = run_day("run_utc")
-    measured = changes.groupBy(day).agg(F.count("*"), F.sum(line_bytes(*CHANGE_COLUMNS))).collect()
+    changes = changes.withColumn("line_bytes", line_bytes(*CHANGE_COLUMNS))
+    measured = changes.groupBy(day).agg(F.count("*"), F.sum("line_bytes")).collect()
     counts = dict.fromkeys(days, 0) | {day: count for day, count, _ in measured}
     itemized = {f"changes_{day}": size for day, count, size in measured if count <= max_rows}
     paths = write_csv(changes, folder, F.concat(F.lit("changes_"), day), CHANGE_COLUMNS, itemized)
@@ -96,15 +101,19 @@ def write_csv(
 ) -> dict[str, list[str]]:
     """Write the `columns` of each group of rows to the files called `name`, with one shuffle.
 
-    `row_bytes` lists the groups to write and the total size of each one's lines. Ids must be
-    unique within a group. A part exceeds `part_bytes` by less than a header and a line.
+    `row_bytes` lists the groups to write and the sum of each one's column `line_bytes`. Ids must
+    be unique within a group. A part exceeds its size by less than a header and a line.
     """
     if not row_bytes:
         return {}
     key = natural_key("cve_id")
     keyed = frame.withColumns({"_name": name, "_year": key.year, "_sequence": key.sequence})
-    large = [group for group, size in row_bytes.items() if size > part_bytes]
-    later_parts = _part_starts(_named(keyed, large), columns, part_bytes) if large else []
+    part_sizes = {
+        group: max(part_bytes, math.ceil(size / MAX_PARTS))
+        for group, size in row_bytes.items()
+        if size > part_bytes
+    }
+    later_parts = _part_starts(keyed, part_sizes) if part_sizes else []
     starts = sorted([*((group, -1, -1, "") for group in row_bytes), *later_parts])
     (
         _named(keyed, list(row_bytes))
@@ -125,21 +134,20 @@ def read_export(
     if not paths:
         return empty_table(spark, f"name string, line_no bigint, {text_schema(columns)}")
     group_of = {path.rpartition("/")[2]: name for name, parts in files.items() for path in parts}
-    # One task reads a file from start to end, so these ids rise with its lines.
-    rows = read_csv(spark, paths, columns).withColumn("_read", F.monotonically_increasing_id())
-    in_file = F.row_number().over(Window.partitionBy("file_name").orderBy("_read"))
-    earlier_parts = (
-        Window.partitionBy("name").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # A file is always read from start to end by the same task, so these ids count its lines.
+    rows = read_csv(spark, paths, columns).withColumn("_id", F.monotonically_increasing_id())
+    parts = Window.partitionBy("name").orderBy("file_name")
+    lines_before = F.sum("lines").over(parts) - F.col("lines")
     names = F.explode(constant(group_of, "map<string, string>")).alias("file_name", "name")
-    offsets = (
+    shifts = (
         rows.groupBy("file_name")
-        .count()
+        .agg(F.count("*").alias("lines"), F.min("_id").alias("first_id"))
         .join(spark.range(1).select(names), "file_name")
-        .select("file_name", "name", F.zeroifnull(F.sum("count").over(earlier_parts)).alias("_offset"))
+        .select("file_name", "name", (lines_before + 1 - F.col("first_id")).alias("_shift"))
     )
-    numbered = rows.withColumn("_line", in_file).join(offsets, "file_name")
-    return numbered.select("name", (F.col("_offset") + F.col("_line")).alias("line_no"), *columns)
+    # The broadcast has one row per file, of which a group has at most `MAX_PARTS`.
+    numbered = rows.join(F.broadcast(shifts), "file_name")
+    return numbered.select("name", (F.col("_id") + F.col("_shift")).alias("line_no"), *columns)
 
 
 def file_name(name: str, part_no: int = 1) -> str:
@@ -152,17 +160,17 @@ def _named(keyed: DataFrame, groups: list[str]) -> DataFrame:
     return keyed.where(F.array_contains(constant(groups, "array<string>"), F.col("_name")))
 
 
-def _part_starts(keyed: DataFrame, columns: Sequence[str], part_bytes: int) -> list[tuple]:
-    """The sort keys of the rows that cross a multiple of `part_bytes`: one per further file.
+def _part_starts(keyed: DataFrame, part_sizes: dict[str, int]) -> list[tuple]:
+    """The sort keys of the rows that cross a multiple of their group's part size.
 
-    Only keys and sizes are sorted for this, not the rows.
+    That is one per further file. Only keys and sizes are sorted for this, not the rows.
     """
     window = SplitWindow(by=_SORT_KEY[:1], order=_SORT_KEY[1:])
-    sized = window.split(keyed.select(*_SORT_KEY, line_bytes(*columns).alias("size")))
-    end = F.col("end")
-    start = end - F.col("size")
-    crosses = (start > 0) & (F.floor((start - 1) / part_bytes) < F.floor((end - 1) / part_bytes))
-    starts = window.with_running_total(sized, end=F.col("size")).where(crosses)
+    sized = window.split(_named(keyed, list(part_sizes)).select(*_SORT_KEY, "line_bytes"))
+    part_size = constant(part_sizes, "map<string, bigint>")[F.col("_name")]
+    size, end = F.col("line_bytes"), F.col("end")
+    crosses = (end > size) & (F.pmod(end - 1, part_size) < size)
+    starts = window.with_running_total(sized, end=size).where(crosses)
     return [tuple(row) for row in starts.select(*_SORT_KEY).collect()]
 
 

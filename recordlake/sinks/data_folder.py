@@ -15,14 +15,22 @@ untouched stays where an earlier run wrote it.
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.columns import STORED_COLUMNS
-from recordlake.operators.stats import MAX_SHARD_BYTES, ShardSize, collect_sizes, measure_shards
+from recordlake.operators.stats import (
+    MAX_SHARD_BYTES,
+    ShardSize,
+    collect_sizes,
+    measure_shards,
+    with_line_bytes,
+)
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import written
 from recordlake.sinks import csv_export
@@ -75,7 +83,7 @@ class DataFolder:
 
     def locate(self, path: str) -> str:
         """The full form of a manifest path."""
-        return (self.root / path).path if path.startswith("runs/") else path
+        return (self.root / path).path if _is_inside(path) else path
 
 
 @dataclass
@@ -93,17 +101,7 @@ class Edition:
 
     def rows(self, shards: Collection[str] | None = None) -> DataFrame:
         """The dataset, or only the named shards of it. A missing shard is empty."""
-        spark, schema = self.folder.spark, SCHEMAS["shard_rows"]
-        names_in: dict[str, list[str]] = {}
-        for name, table in self.manifest.shard_tables.items():
-            if shards is None or name in shards:
-                names_in.setdefault(table, []).append(name)
-        rows = None
-        for table, names in names_in.items():
-            whole = spark.read.schema(schema).parquet(self.folder.locate(table))
-            part = whole.where(F.col("shard").isin(names))
-            rows = part if rows is None else rows.unionByName(part)
-        return empty_table(spark, schema) if rows is None else rows
+        return self._read_shards(shards, lambda table: table.select(*STORED_COLUMNS))
 
     def sizes(self) -> dict[str, ShardSize]:
         return {name: ShardSize(**self.state["shards"][name]) for name in self.shards}
@@ -140,6 +138,30 @@ class Edition:
         run = f"runs/{number:08d}-{uuid.uuid4().hex[:12]}"
         return Draft(self.folder, number, self.state, copy.deepcopy(self.manifest), run)
 
+    def _read_shards(
+        self, shards: Collection[str] | None, shape: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each shard from its own table, which may also hold outdated rows of other shards."""
+        names_in = defaultdict(list)
+        for name, table in self.manifest.shard_tables.items():
+            if shards is None or name in shards:
+                names_in[table].append(name)
+        if not names_in:
+            return empty_table(self.folder.spark, SCHEMAS["shard_rows"])
+        parts = (
+            shape(self._read_table(table).where(F.col("shard").isin(names)))
+            for table, names in names_in.items()
+        )
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_table(self, table: str) -> DataFrame:
+        reader = self.folder.spark.read
+        if not _is_inside(table):
+            return reader.schema(SCHEMAS["shard_rows"]).parquet(table)
+        reader = reader.schema(f"line_bytes bigint, {SCHEMAS['shard_rows']}")
+        # Spark reads an empty partition value back as null.
+        return reader.parquet(self.folder.locate(table)).fillna("", ["shard"])
+
     def _located(self, groups: dict[str, list[str]]) -> dict[str, list[str]]:
         return {name: list(map(self.folder.locate, groups[name])) for name in sorted(groups)}
 
@@ -155,22 +177,23 @@ class Draft(Edition):
         for name in self.shards if shards is None else shards:
             self.manifest.shard_tables.pop(name, None)
             self.manifest.shard_files.pop(name, None)
-        table = written(rows.select(*STORED_COLUMNS), self._own("rows").path, "shard")
-        self._hold(collect_sizes(measure_shards(table)), f"{self.run}/rows")
+        # With the line sizes stored, neither the statistics nor the cutting of parts reads texts.
+        sized = with_line_bytes(rows.select(*STORED_COLUMNS))
+        sized.write.parquet(self._own("rows").path, partitionBy="shard")
+        self._hold(f"{self.run}/rows")
 
     def adopt_table(self, path: str) -> None:
         """Take an existing Parquet table of dataset rows as the dataset, without copying it."""
-        spark = self.folder.spark
         self.manifest.shard_tables.clear()
         self.manifest.shard_files.clear()
-        table = spark.read.schema(SCHEMAS["shard_rows"]).parquet(path)
-        self._hold(collect_sizes(measure_shards(table)), Location(spark, path).qualified())
+        self._hold(Location(self.folder.spark, path).qualified())
 
     def export_shards(self, part_bytes: int = MAX_SHARD_BYTES) -> None:
         """Write CSV files for the shards that have none: those just replaced or adopted."""
         exported = self.manifest.shard_files
         sizes = {name: size for name, size in self.sizes().items() if name not in exported}
-        files = csv_export.write_shards(self.rows(sizes), self._own("shards"), sizes, part_bytes)
+        rows = self._read_shards(sizes, with_line_bytes)
+        files = csv_export.write_shards(rows, self._own("shards"), sizes, part_bytes)
         for name, paths in files.items():
             exported[name] = self._relative(paths)
 
@@ -210,8 +233,9 @@ class Draft(Edition):
         self.folder.commits.write(self.number, document.to_json())
         return Edition(self.folder, self.number, self.state, copy.deepcopy(self.manifest))
 
-    def _hold(self, sizes: dict[str, ShardSize], table: str) -> None:
-        """Note that `table` holds these shards, and bring the state's figures up to date."""
+    def _hold(self, table: str) -> None:
+        """Note the shards that `table` holds, and bring the state's figures up to date."""
+        sizes = collect_sizes(measure_shards(self._read_table(table)))
         if clashes := sorted(sizes.keys() & self.manifest.shard_tables.keys()):
             raise ValueError(f"rows belong to shards that are not being replaced: {clashes}")
         figures = {name: self.state["shards"][name] for name in self.shards}
@@ -225,3 +249,8 @@ class Draft(Edition):
 
     def _relative(self, paths: Iterable[str]) -> list[str]:
         return [path.removeprefix(f"{self.folder.root}/") for path in paths]
+
+
+def _is_inside(path: str) -> bool:
+    """Whether a manifest path was written by a run, and not adopted from elsewhere."""
+    return path.startswith("runs/")

@@ -95,7 +95,9 @@ class StreamTables:
             return layer
 
         layers = [*layers, write(rows)]
-        return [write(self._resolve(table, layers))] if len(layers) > self.max_increments else layers
+        if len(layers) > self.max_increments:
+            return [write(self._resolve(table, layers))]
+        return layers
 
     def _resolve(self, table: Table, layers: list[str]) -> DataFrame:
         """Lay the increments over the first layer, which is the large one and is not sorted."""

@@ -22,6 +22,8 @@ _CATALOG_VALUES = "dateAdded: string, knownRansomwareCampaignUse: string"
 _CATALOG = f"""catalogVersion: string, dateReleased: string,
     vulnerabilities: array<struct<cveID: string, {_CATALOG_VALUES}>>"""
 
+_DAMAGED = "{} does not hold the expected JSON document"
+
 # With these, every cell comes back exactly as it was written, whatever it holds.
 _CSV_OPTIONS = {
     "header": True,
@@ -53,7 +55,8 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """A JSON file that holds an array of batches, as `delta_log`."""
     as_object = F.concat(F.lit('{"batches":'), "value", F.lit("}"))
     batches = _required(parse_object(as_object, _BATCHES).batches, path)
-    return _whole(spark, path).select(F.posexplode(batches)).select(
+    numbered = _document(spark, path).select(F.posexplode(batches))
+    return numbered.select(
         (F.col("pos") + 1).cast("bigint").alias("batch_no"),
         F.col("col.fetchTime").alias("fetch_time"),
         F.col("col.numberOfChanges").alias("number_of_changes"),
@@ -66,7 +69,7 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The exploited catalog's JSON document, as `kev_catalog`."""
     catalog = _required(parse_object("value", _CATALOG), path)
-    document = _whole(spark, path).select(F.inline(F.array(catalog)))
+    document = _document(spark, path).select(F.inline(F.array(catalog)))
     entries = F.posexplode(_required(F.col("vulnerabilities"), path))
     return document.select("catalogVersion", "dateReleased", entries).select(
         (F.col("pos") + 1).cast("bigint").alias("entry_no"),
@@ -88,7 +91,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".json"):
         return spark.read.schema(SCHEMAS["kev_snapshot"]).parquet(path)
     by_id = _required(F.from_json("value", f"map<string, struct<{_CATALOG_VALUES}>>"), path)
-    entries = _whole(spark, path).select(F.explode(by_id)).select("key", "value.*")
+    entries = _document(spark, path).select(F.explode(by_id)).select("key", "value.*")
     return entries.toDF("cve_id", "date_added", "known_ransomware_campaign_use")
 
 
@@ -96,7 +99,8 @@ def read_shard_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.csv` files at any depth below `folder` as `shard_files`; a missing folder is empty."""
     if not Location(spark, folder).exists():
         return empty_table(spark, SCHEMAS["shard_files"])
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.text(folder, wholetext=True)
     return files.select(_path_below(spark, folder), "value").toDF("file_path", "csv_text")
 
 
@@ -118,17 +122,20 @@ def read_lines(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return empty_table(spark, SCHEMAS["run_log"])
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = _whole(spark, path).select(F.posexplode(lines))
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines))
     return numbered.select((F.col("pos") + 1).cast("bigint"), "col").toDF("line_no", "line_text")
 
 
-def _whole(spark: SparkSession, path: str) -> DataFrame:
+def _document(spark: SparkSession, path: str) -> DataFrame:
+    """One row with the file's text as `value`. Spark would pass over a file of length 0."""
+    if Location(spark, path).size() == 0:
+        raise ValueError(_DAMAGED.format(path))
     return spark.read.text(path, wholetext=True)
 
 
 def _required(parsed: Column, path: str) -> Column:
     """Fail on a damaged feed. Taken for empty, it would clear flags or force a rebuild."""
-    return F.coalesce(parsed, F.raise_error(f"{path} does not hold the expected JSON document"))
+    return F.coalesce(parsed, F.raise_error(_DAMAGED.format(path)))
 
 
 def _unescaped(uri: str) -> Column:

@@ -30,7 +30,8 @@ def alert_on_exploited(
     """Append to `EXPLOITED_ALERTS` once for each catalog id that the snapshot lacks."""
 
     def alert(listed: DataFrame) -> Updates:
-        known = snapshot.select("cve_id").unionByName(tables.read(EXPLOITED_ALERTS).select("cve_id"))
+        alerted = tables.read(EXPLOITED_ALERTS)
+        known = snapshot.select("cve_id").unionByName(alerted.select("cve_id"))
         new = listed.distinct().join(known, "cve_id", "left_anti")
         alerts = new.join(stored_rows_of(new, rows), "cve_id", "left").select(
             "cve_id",

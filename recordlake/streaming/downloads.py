@@ -21,7 +21,9 @@ FETCH_HEALTH = Table(
 )
 RETRIES = Table("retries", "cve_id string, announced_at timestamp", key=("cve_id", "announced_at"))
 # The first and last good fetch of an id in a clock hour, as each micro-batch saw them.
-_FETCHED_HOURS = Table("fetched_hours", "cve_id string, hour bigint, first timestamp, last timestamp")
+_FETCHED_HOURS = Table(
+    "fetched_hours", "cve_id string, hour bigint, first timestamp, last timestamp"
+)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -69,8 +71,10 @@ def find_unanswered(log: DataFrame, fetches: DataFrame, tables: StreamTables) ->
     events = timed_announcements(log).unionByName(good, allowMissingColumns=True)
 
     def settle(batch: DataFrame) -> Updates:
+        ids = batch.select("cve_id").distinct()
+
         def stored(table: Table) -> DataFrame:
-            return lookup(tables.read(table), batch.select("cve_id").distinct(), ["cve_id"], "left_semi")
+            return lookup(tables.read(table), ids, ["cve_id"], "left_semi")
 
         fetched = batch.where(F.col("fetched_at").isNotNull()).select(
             "cve_id",

@@ -8,6 +8,7 @@ WITH gaps AS (
         OVER (PARTITION BY cve_id ORDER BY logged_at) AS burst_no
     FROM gaps
 )
-SELECT cve_id, min(logged_at) AS burst_start, max(logged_at) AS burst_end, count(*) AS announcement_count
+SELECT cve_id, min(logged_at) AS burst_start, max(logged_at) AS burst_end,
+    count(*) AS announcement_count
 FROM numbered
 GROUP BY cve_id, burst_no

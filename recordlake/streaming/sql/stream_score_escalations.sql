@@ -5,6 +5,7 @@ SELECT fetch_id, cve_id,
 FROM (
     SELECT *, try_cast(cells.cvss_base_score AS DOUBLE) AS score
     FROM judged_fetches JOIN flat_bodies USING (body_key)
-    WHERE outcome = 'published' AND cells.cvss_base_score SIMILAR TO '[0-9]+(\.[0-9]+)?' AND score <= 10
+    WHERE outcome = 'published' AND cells.cvss_base_score SIMILAR TO '[0-9]+(\.[0-9]+)?'
+        AND score <= 10
 )
 QUALIFY new_score > old_score
