@@ -7,7 +7,7 @@ from recordlake.functions.dates import utc_date
 from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.functions.text import blank_as_null, cleaned, is_filled
 from recordlake.operators.change_log import announcements, timed_announcements, upstream_errors
-from recordlake.operators.fetches import is_good, judge_fetches
+from recordlake.operators.fetches import check_fetches, is_good
 from recordlake.operators.keys import lookup
 from recordlake.operators.ordering import SplitWindow
 
@@ -42,7 +42,7 @@ def fetch_latency(log: DataFrame, fetches: DataFrame) -> DataFrame:
     announced = timed_announcements(log).select(
         "cve_id", F.col("announced_at").alias("at"), F.lit(0).alias("is_fetch")
     )
-    good = judge_fetches(fetches, HEADER_ONLY).where(is_good())
+    good = check_fetches(fetches, HEADER_ONLY).where(is_good())
     fetched = good.select("cve_id", F.col("fetched_at").alias("at"), F.lit(1).alias("is_fetch"))
     timeline = SplitWindow(by=["cve_id"], order=["at", "is_fetch"])
     events = timeline.with_running_total(

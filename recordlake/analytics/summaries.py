@@ -17,7 +17,7 @@ from recordlake.operators.keys import top_per_key
 
 def top_weaknesses_by_year(rows: DataFrame, count: int = 10) -> DataFrame:
     """The most common weaknesses of each publication year, and their share of its records."""
-    # Every row also counts under a null weakness, which yields the year's total in the same scan.
+    # Every row also counts under a null weakness, which ranks first and holds the year's total.
     weaknesses = F.array_append(unpack("cwe_ids_all"), F.lit(None).cast("string"))
     counted = (
         rows.withColumn("published_year", F.year(valid_date("date_published")))
@@ -26,11 +26,16 @@ def top_weaknesses_by_year(rows: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("published_year", "weakness_id")
         .agg(F.count("*").alias("record_count"))
     )
+    order = [F.desc("record_count"), F.asc_nulls_first("weakness_id")]
     year_total = F.max("record_count").over(Window.partitionBy("published_year"))
-    shares = counted.withColumn("share", F.col("record_count") / year_total).dropna()
-    order = [F.desc("record_count"), "weakness_id"]
-    top = top_per_key(shares, ["published_year"], order, count)
-    return top.select("published_year", "place", "weakness_id", "record_count", "share")
+    top = top_per_key(counted, ["published_year"], order, count + 1).select(
+        "published_year",
+        (F.col("place") - 1).alias("place"),
+        "weakness_id",
+        "record_count",
+        (F.col("record_count") / year_total).alias("share"),
+    )
+    return top.where(F.col("place") > 0)
 
 
 def severity_by_year(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from recordlake.plans.refresh import refresh, refresh_flags
 from recordlake.runtime.files import Location
 from recordlake.runtime.session import build_session
 from recordlake.sinks.data_folder import STATS_REPORT, DataFolder
-from recordlake.sources.files import read_catalog, read_change_log, read_record_tree
+from recordlake.sources.files import RecordTree, read_catalog, read_change_log
 from recordlake.sources.tables import SCHEMAS
 from recordlake.views import register_views
 
@@ -85,12 +85,12 @@ def _sql(folder: DataFolder, args: argparse.Namespace) -> None:
     folder.spark.sql(args.query).show(args.rows, truncate=False)
 
 
-def _feed(spark: SparkSession, name: str, path: str | None) -> DataFrame | None:
+def _feed(spark: SparkSession, name: str, path: str | None) -> DataFrame | RecordTree | None:
     """A feed in its upstream form if the path looks like that, else as a Parquet table."""
     if path is None:
         return None
     if name == "record_files" and (Location(spark, path) / "cves").exists():
-        return read_record_tree(spark, path)
+        return RecordTree(spark, path)
     json_readers = {"delta_log": read_change_log, "kev_catalog": read_catalog}
     if name in json_readers and path.endswith(".json"):
         return json_readers[name](spark, path)

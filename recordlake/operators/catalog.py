@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.columns import KEV_COLUMNS
 from recordlake.functions.dates import day_text
 from recordlake.functions.expressions import first_that_holds
 from recordlake.functions.ids import is_well_formed
@@ -67,13 +66,9 @@ def diff_catalog(snapshot: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def reflag(stored: DataFrame, moves: DataFrame) -> DataFrame:
-    """The stored rows with a well-formed id among the `moves` of `diff_catalog`, flagged anew.
-
-    The former values stay as `old_cisa_kev` and `old_kev_date_added`.
-    """
+    """The stored rows with a well-formed id among the `moves` of `diff_catalog`, flagged anew."""
     moved = moves.where(is_well_formed("cve_id")).select("cve_id", "new_date_added")
-    former = stored.withColumnsRenamed({name: f"old_{name}" for name in KEV_COLUMNS})
-    return _with_flags(former.join(moved, "cve_id"), "new_date_added")
+    return _with_flags(stored.join(moved, "cve_id"), "new_date_added")
 
 
 def _with_flags(rows: DataFrame, listed_on: str) -> DataFrame:

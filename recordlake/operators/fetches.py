@@ -22,11 +22,11 @@ FAILURE_SCHEMA = """cve_id string, record_link string, fetch_id bigint, fetched_
 
 
 def is_good() -> Column:
-    """True for a judged fetch that delivered the record asked for, in whatever state."""
+    """True for a checked fetch that delivered the record asked for, in whatever state."""
     return F.col("outcome").isin("published", "unpublished")
 
 
-def judge_fetches(fetches: DataFrame, schema: str = WHOLE_ROW) -> DataFrame:
+def check_fetches(fetches: DataFrame, schema: str = WHOLE_ROW) -> DataFrame:
     """Add the parsed `record`, its `state`, and the `outcome` of each fetch.
 
     A good fetch is 'published' or 'unpublished'. Otherwise the outcome names the first fault:
@@ -36,7 +36,7 @@ def judge_fetches(fetches: DataFrame, schema: str = WHOLE_ROW) -> DataFrame:
 
 
 def latest_answers(wanted: DataFrame, fetches: DataFrame, schema: str = WHOLE_ROW) -> DataFrame:
-    """Each wanted `cve_id` and `record_link` with its latest fetch, judged.
+    """Each wanted `cve_id` and `record_link` with its latest fetch, checked.
 
     An older fetch never stands in for a failed one, since it may predate the announced change.
     Only the latest bodies of wanted ids are parsed.
@@ -44,19 +44,21 @@ def latest_answers(wanted: DataFrame, fetches: DataFrame, schema: str = WHOLE_RO
     key = ["cve_id", "record_link"]
     wanted = wanted.select(*key)
     latest = last_per_key(lookup(fetches, wanted, key, "left_semi"), key, FETCH_ORDER)
-    return judge_fetches(wanted.join(latest, key, "left"), schema)
+    return check_fetches(wanted.join(latest, key, "left"), schema)
 
 
-def fetches_from_tree(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """Answer each wanted link with the file that it points to in an up-to-date copy of the tree.
+def linked_files(wanted: DataFrame) -> DataFrame:
+    """The wanted ids whose `record_link` points to a record file, with that `file_path`."""
+    path = F.regexp_extract("record_link", "(?:^|/)(cves/.*)", 1).alias("file_path")
+    return wanted.select("cve_id", "record_link", path).where(folder_year().isNotNull())
+
+
+def fetches_from_tree(linked: DataFrame, files: DataFrame) -> DataFrame:
+    """Answer `linked_files` from an up-to-date copy of the tree, in the shape of `record_fetches`.
 
-    This stands in for a downloader, and returns rows in the shape of `record_fetches`.
+    This stands in for a downloader.
     """
-    path = F.regexp_extract("record_link", "(?:^|/)(cves/.*)", 1).alias("file_path")
-    record_files = files.where(folder_year().isNotNull())
-    found = lookup(
-        wanted.select("cve_id", "record_link", path), record_files, ["file_path"], "inner"
-    )
+    found = lookup(linked, files, ["file_path"], "inner")
     return found.select(
         F.xxhash64("cve_id", "record_link").alias("fetch_id"),
         "cve_id",
@@ -67,9 +69,9 @@ def fetches_from_tree(wanted: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def flatten_fetches(judged: DataFrame, max_description_chars: int = 0) -> DataFrame:
-    """The flat columns and the receipt of each judged fetch; only a bad one keeps its `body`."""
-    kept = judged.withColumn("bad_body", F.when(~is_good(), F.col("body")))
+def flatten_fetches(checked: DataFrame, max_description_chars: int = 0) -> DataFrame:
+    """The flat columns and the receipt of each checked fetch; only a bad one keeps its `body`."""
+    kept = checked.withColumn("bad_body", F.when(~is_good(), F.col("body")))
     flat = flatten(kept, [*RECEIPT_COLUMNS, "bad_body"], max_description_chars)
     return flat.withColumnRenamed("bad_body", "body")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordlake.functions import record_fields as fields
 from recordlake.functions.packed import pack
 from recordlake.functions.scores import CRITICAL_SCORE, valid_score
-from recordlake.operators.fetches import FETCH_ORDER, is_good, judge_fetches
+from recordlake.operators.fetches import FETCH_ORDER, check_fetches, is_good
 from recordlake.operators.ordering import SplitWindow
 from recordlake.runtime.scratch import pinned
 
@@ -25,7 +25,7 @@ def record_versions(fetches: DataFrame) -> DataFrame:
         pack(fields.weakness_ids()).alias("cwe_ids_all"),
     )
     seen = (
-        judge_fetches(fetches, fields.record_schema(fields.METRICS, fields.WEAKNESSES))
+        check_fetches(fetches, fields.record_schema(fields.METRICS, fields.WEAKNESSES))
         .where(is_good())
         .select("cve_id", *FETCH_ORDER, values.alias("values"))
         .distinct()
@@ -48,9 +48,9 @@ def record_versions(fetches: DataFrame) -> DataFrame:
 
 def scored_fetches(fetches: DataFrame) -> DataFrame:
     """The downloads of published records that have a valid score, with that `score`."""
-    judged = judge_fetches(fetches, fields.record_schema(fields.METRICS))
+    checked = check_fetches(fetches, fields.record_schema(fields.METRICS))
     # The generator keeps the filter below from choosing the score over again.
-    chosen = judged.where(F.col("outcome") == "published").select(
+    chosen = checked.where(F.col("outcome") == "published").select(
         "cve_id", *FETCH_ORDER, F.inline(F.array(fields.cvss()))
     )
     scored = chosen.select("cve_id", *FETCH_ORDER, valid_score().alias("score"))

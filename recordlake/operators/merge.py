@@ -2,16 +2,20 @@
 
 A *change* is the row as it will be stored, its `change_type`, and the `stored_shard` that holds
 the id now. That shard is looked up instead of derived, because a row may sit in the wrong one.
+A change that is `flags_only` leaves its texts null, so that planning it reads none of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.columns import CHANGE_TYPES, COLUMNS, STORED_COLUMNS
+from recordlake.columns import CHANGE_TYPES, COLUMNS, KEV_COLUMNS, STORED_COLUMNS, text_schema
 from recordlake.functions.bands import Bands
 from recordlake.functions.expressions import all_that_hold, built_once, first_that_holds
 from recordlake.functions.packed import pack
 
+CHANGE_SCHEMA = f"""{text_schema(STORED_COLUMNS)},
+    change_type string, stored_shard string, flags_only boolean"""
+
 
 def change_type(was_stored: Column, withdrawn: Column) -> Column:
     """'added', 'updated' or 'removed'; null when a record that was never stored is withdrawn."""
@@ -42,13 +46,19 @@ def plan_changes(stored: DataFrame, edits: DataFrame) -> DataFrame:
         edits.join(homes, "cve_id", "left")
         .select(*STORED_COLUMNS, kind.alias("change_type"), "stored_shard")
         .where(F.col("change_type").isNotNull())
+        .withColumn("flags_only", F.lit(False))
     )
 
 
-def updates_in_place(rows: DataFrame) -> DataFrame:
-    """The changes that replace stored rows by `rows` within the shards that hold them."""
-    return rows.select(
-        *STORED_COLUMNS, F.lit("updated").alias("change_type"), F.col("shard").alias("stored_shard")
+def flag_updates(reflagged: DataFrame) -> DataFrame:
+    """The changes that give stored rows their new exploited flags, in the shards that hold them."""
+    known = ("cve_id", "date_updated", *KEV_COLUMNS, "shard")
+    as_stored = F.lit(None).cast("string")
+    return reflagged.select(
+        *(name if name in known else as_stored.alias(name) for name in STORED_COLUMNS),
+        F.lit("updated").alias("change_type"),
+        F.col("shard").alias("stored_shard"),
+        F.lit(True).alias("flags_only"),
     )
 
 
@@ -65,8 +75,14 @@ def drop_unchanged(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The dataset after the changes. Applying them twice gives the same rows."""
-    kept = stored.join(changes.select("cve_id"), "cve_id", "left_anti")
-    new = changes.where(F.col("change_type") != "removed")
+    flags_only = F.col("flags_only")
+    marks = changes.select("cve_id", flags_only, F.struct(*KEV_COLUMNS).alias("flags"))
+    kept = (
+        stored.join(marks, "cve_id", "left")
+        .where(flags_only.isNull() | flags_only)
+        .withColumns({name: F.coalesce(f"flags.{name}", name) for name in KEV_COLUMNS})
+    )
+    new = changes.where(~flags_only & (F.col("change_type") != "removed"))
     return kept.select(*STORED_COLUMNS).unionByName(new.select(*STORED_COLUMNS))
 
 

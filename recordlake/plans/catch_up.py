@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.dates import utc_date
 from recordlake.operators import merge
-from recordlake.operators.fetches import FETCH_ORDER, edits, flatten_fetches, is_good, judge_fetches
+from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
 from recordlake.operators.keys import last_per_key
 from recordlake.plans.delta import CHANGED_ROWS, merge_changes
 from recordlake.plans.options import Options
@@ -46,7 +46,7 @@ def catch_up(
         fetches = fetches.where(day > date.fromisoformat(finished))
     if through:
         fetches = fetches.where(day <= through)
-    flat = flatten_fetches(judge_fetches(fetches).where(is_good()), options.max_description_chars)
+    flat = flatten_fetches(check_fetches(fetches).where(is_good()), options.max_description_chars)
     latest = last_per_key(flat.withColumn("day", day), ["cve_id", "day"], FETCH_ORDER)
     with Scratch(folder.spark) as scratch:
         daily = scratch.table(latest)

@@ -6,7 +6,6 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.columns import STORED_COLUMNS, text_schema
 from recordlake.operators import fetches, merge
 from recordlake.operators.catalog import diff_catalog, reflag
 from recordlake.operators.change_log import changed_ids
@@ -18,7 +17,6 @@ from recordlake.sinks.data_folder import Draft, Edition
 log = logging.getLogger(__name__)
 
 CHANGED_ROWS = "changed_rows"
-CHANGED_ROWS_SCHEMA = text_schema((*STORED_COLUMNS, "change_type", "stored_shard"))
 FAILED_FETCHES = "quarantine/fetches"
 
 
@@ -36,12 +34,9 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     wanted = announced.select("cve_id", "record_link")
     if not options.limit:
         wanted = wanted.unionByName(waiting.select("cve_id", "record_link"))
-    landed = feeds.record_fetches
-    if landed is None:
-        landed = fetches.fetches_from_tree(wanted, feeds.require("record_files"))
 
     with Scratch(spark) as scratch:
-        answers = fetches.latest_answers(wanted, landed)
+        answers = fetches.latest_answers(wanted, _downloads(wanted, feeds))
         flat = scratch.table(fetches.flatten_fetches(answers, options.max_description_chars))
         planned = delta_changes(draft.rows(), flat, draft.snapshot(), index, options)
         failed = fetches.failures(flat)
@@ -81,7 +76,7 @@ def delta_changes(
     if index is not None and not options.limit:
         answered = flat.where(fetches.is_good())
         moves = diff_catalog(snapshot, index).join(answered, "cve_id", "left_anti")
-        changes = changes.unionByName(merge.updates_in_place(reflag(stored, moves)))
+        changes = changes.unionByName(merge.flag_updates(reflag(stored, moves)))
     return merge.drop_unchanged(changes, stored) if options.skip_unchanged else changes
 
 
@@ -96,3 +91,10 @@ def merge_changes(draft: Draft, changes: DataFrame) -> Counter:
     if touched:
         draft.replace_shards(merge.apply_changes(draft.rows(touched), changes), touched)
     return counts
+
+
+def _downloads(wanted: DataFrame, feeds: Feeds) -> DataFrame:
+    if feeds.record_fetches is not None:
+        return feeds.record_fetches
+    linked = fetches.linked_files(wanted)
+    return fetches.fetches_from_tree(linked, feeds.tree(linked.select("file_path")))

@@ -9,6 +9,7 @@ from recordlake.functions.bands import Bands
 from recordlake.operators.run_states import MODES
 from recordlake.operators.stats import MAX_SHARD_BYTES
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS
+from recordlake.sources.files import RecordTree
 
 
 @dataclass(frozen=True)
@@ -20,12 +21,19 @@ class Feeds:
     nothing, and a delta goes by the saved snapshot.
     """
 
-    record_files: DataFrame | None = None
+    record_files: DataFrame | RecordTree | None = None
     delta_log: DataFrame | None = None
     record_fetches: DataFrame | None = None
     kev_catalog: DataFrame | None = None
 
-    def require(self, name: str) -> DataFrame:
+    def tree(self, paths: DataFrame | None = None) -> DataFrame:
+        """The record files: all of them, or at least those at `paths`."""
+        files = self.require("record_files")
+        if not isinstance(files, RecordTree):
+            return files
+        return files.read() if paths is None else files.read_at_least(paths)
+
+    def require(self, name: str) -> DataFrame | RecordTree:
         feed = getattr(self, name)
         if feed is None:
             raise ValueError(f"this run needs the feed {name}")

@@ -23,7 +23,7 @@ from recordlake.operators.fetches import flatten_fetches, latest_answers
 from recordlake.operators.run_states import current_state, load_states
 from recordlake.plans import drills, extracts, maintenance
 from recordlake.plans.catch_up import catch_up
-from recordlake.plans.delta import CHANGED_ROWS, CHANGED_ROWS_SCHEMA, delta_changes
+from recordlake.plans.delta import CHANGED_ROWS, delta_changes
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import dataset_rows, flatten_tree
 from recordlake.plans.refresh import refresh, refresh_flags, report_upstream_errors, save_catalog
@@ -181,7 +181,7 @@ def kev_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     old_flags = (F.col(name).alias(f"old_{name}") for name in KEV_COLUMNS)
     old = before.rows().select("cve_id", *old_flags)
     flag_moved, date_moved = (F.col(name) != F.col(f"old_{name}") for name in KEV_COLUMNS)
-    return old.join(after.table(CHANGED_ROWS, CHANGED_ROWS_SCHEMA), "cve_id").select(
+    return old.join(after.table(CHANGED_ROWS, merge.CHANGE_SCHEMA), "cve_id").select(
         *("cve_id", "shard", "old_cisa_kev", "old_kev_date_added", *KEV_COLUMNS),
         (flag_moved | date_moved).alias("values_changed"),
     )
@@ -235,7 +235,7 @@ def write_change_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return days.join(found, "run_day", "left").select(
         "run_day",
         "run_utc",
-        F.format_string("changes_%s.csv", "run_day").alias("file_name"),
+        F.format_string(f"{csv_export.CHANGE_FILE_PREFIX}%s.csv", "run_day").alias("file_name"),
         "outcome.*",
         F.zeroifnull("rows").alias("rows_written"),
         F.col("first.text").alias("first_id"),

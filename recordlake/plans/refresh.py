@@ -52,7 +52,7 @@ def refresh(
     catalog = feeds.kev_catalog
     index = None if catalog is None else index_catalog(catalog)
     if window.run_mode == "full":
-        counts = rebuild(draft, feeds.require("record_files"), index, options)
+        counts = rebuild(draft, feeds.tree(), index, options)
         draft.withdraw(delta.CHANGED_ROWS)
         draft.withdraw(delta.FAILED_FETCHES)
     else:
@@ -72,7 +72,7 @@ def refresh_flags(
     """A delta run from the exploited catalog alone. It changes two columns and inserts nothing."""
     draft = folder.current().draft()
     moves = diff_catalog(draft.snapshot(), index_catalog(catalog))
-    updates = merge.updates_in_place(reflag(draft.rows(), moves))
+    updates = merge.flag_updates(reflag(draft.rows(), moves))
     counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
     return _finish(draft, "delta", counts, catalog, options or Options(), log.info)
 
@@ -129,7 +129,7 @@ def _finish(
     after_step: Callable[[str], None],
 ) -> RunResult:
     """Write the CSV shards, the change file and the snapshot of a merged draft, and publish it."""
-    changed_rows = draft.table(delta.CHANGED_ROWS, delta.CHANGED_ROWS_SCHEMA)
+    changed_rows = draft.table(delta.CHANGED_ROWS, merge.CHANGE_SCHEMA)
     changes = merge.change_file_rows(changed_rows, options.bands, F.lit(options.run_utc))
     writes = [
         lambda: draft.write_change_files(changes, [options.run_day], options.max_change_rows),

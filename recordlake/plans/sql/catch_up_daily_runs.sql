@@ -1,8 +1,8 @@
--- uses: judged_fetches
+-- uses: checked_fetches
 WITH daily AS (
     SELECT cve_id, fetched_at::DATE AS run_day,
         last(outcome = 'published' ORDER BY fetched_at, fetch_id) AS present
-    FROM judged_fetches WHERE is_good GROUP BY cve_id, run_day
+    FROM checked_fetches WHERE is_good GROUP BY cve_id, run_day
 ), moves AS (
     SELECT *, coalesce(lag(present) OVER (PARTITION BY cve_id ORDER BY run_day),
         cve_id IN (SELECT cve_id FROM shard_rows)) AS was_present

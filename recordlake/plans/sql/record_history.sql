@@ -1,7 +1,7 @@
--- uses: judged_fetches, flat_bodies
+-- uses: checked_fetches, flat_bodies
 WITH seen AS (
     SELECT cve_id, fetched_at, fetch_id, state, cells.cvss_base_score, cells.cwe_ids_all
-    FROM judged_fetches JOIN flat_bodies USING (body_key) WHERE is_good
+    FROM checked_fetches JOIN flat_bodies USING (body_key) WHERE is_good
 ), compared AS (
     SELECT *, (state, cvss_base_score, cwe_ids_all) IS DISTINCT FROM
         lag((state, cvss_base_score, cwe_ids_all))

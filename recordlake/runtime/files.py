@@ -35,9 +35,15 @@ class Location:
         system, path = self.handles()
         return system.exists(path)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of whatever fits a pattern below this folder."""
+        system, path = (self / pattern).handles()
+        return [status.getPath().toString() for status in system.globStatus(path) or ()]
+
     def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
         system, path = self.handles()
-        return system.getFileStatus(path).getLen()
+        return system.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; a missing folder has none."""

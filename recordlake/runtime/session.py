@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # By default each folder of the record tree would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One run generates more classes than the default cache holds, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables costs every JVM several seconds.

@@ -28,6 +28,7 @@ from recordlake.runtime.files import Location
 from recordlake.sources.files import read_csv
 from recordlake.sources.tables import empty_table
 
+CHANGE_FILE_PREFIX = "changes_"
 MAX_CHANGE_ROWS = 50_000
 
 # A group that would need more parts than this gets larger ones instead.
@@ -63,7 +64,7 @@ def write_shards(
     sizes: Mapping[str, ShardSize],
     part_bytes: int = MAX_SHARD_BYTES,
 ) -> dict[str, list[str]]:
-    """Export the shards named in `sizes` into a new folder; returns each one's files in order."""
+    """Export rows of the measured `sizes` to a new folder; returns each shard's files in order."""
     row_bytes = {name: size.bytes - HEADER_BYTES for name, size in sizes.items()}
     return write_csv(with_line_bytes(rows), folder, F.col("shard"), COLUMNS, row_bytes, part_bytes)
 
@@ -75,18 +76,25 @@ def write_change_files(
 
     A day with more than `max_rows` changes gets only a header, as a list that long helps nobody.
     """
-    day = run_day("run_utc")
-    changes = changes.withColumn("line_bytes", line_bytes(*CHANGE_COLUMNS))
-    measured = changes.groupBy(day).agg(F.count("*"), F.sum("line_bytes")).collect()
+    sized = changes.withColumns(
+        {"day": run_day("run_utc"), "line_bytes": line_bytes(*CHANGE_COLUMNS)}
+    )
+    measured = sized.groupBy("day").agg(F.count("*"), F.sum("line_bytes")).collect()
     counts = dict.fromkeys(days, 0) | {day: count for day, count, _ in measured}
-    itemized = {f"changes_{day}": size for day, count, size in measured if count <= max_rows}
-    paths = write_csv(changes, folder, F.concat(F.lit("changes_"), day), CHANGE_COLUMNS, itemized)
-    for name in {f"changes_{day}" for day in counts} - itemized.keys():
+    suppressed = {day for day, count in counts.items() if count > max_rows}
+    paths = write_csv(
+        sized.where(~F.col("day").isin(suppressed)),
+        folder,
+        F.concat(F.lit(CHANGE_FILE_PREFIX), "day"),
+        CHANGE_COLUMNS,
+        {CHANGE_FILE_PREFIX + day: size for day, _, size in measured if day not in suppressed},
+    )
+    for name in {CHANGE_FILE_PREFIX + day for day in counts} - paths.keys():
         header_only = folder / file_name(name)
         header_only.write_text(header_line(*CHANGE_COLUMNS))
         paths[name] = [header_only.path]
     return {
-        day: ChangeFile(paths[f"changes_{day}"], count, count > max_rows)
+        day: ChangeFile(paths[CHANGE_FILE_PREFIX + day], count, day in suppressed)
         for day, count in counts.items()
     }
 
@@ -101,7 +109,7 @@ def write_csv(
 ) -> dict[str, list[str]]:
     """Write the `columns` of each group of rows to the files called `name`, with one shuffle.
 
-    `row_bytes` lists the groups to write and the sum of each one's column `line_bytes`. Ids must
+    `row_bytes` lists every group of `frame` with the sum of its column `line_bytes`. Ids must
     be unique within a group. A part exceeds its size by less than a header and a line.
     """
     if not row_bytes:
@@ -116,8 +124,7 @@ def write_csv(
     later_parts = _part_starts(keyed, part_sizes) if part_sizes else []
     starts = sorted([*((group, -1, -1, "") for group in row_bytes), *later_parts])
     (
-        _named(keyed, list(row_bytes))
-        .repartitionById(len(starts), _part_of(F.struct(*_SORT_KEY), starts))
+        keyed.repartitionById(len(starts), _part_of(F.struct(*_SORT_KEY), starts))
         .sortWithinPartitions(*_SORT_KEY[1:])
         .select(*columns)
         .write.options(**_WRITER_OPTIONS)
@@ -156,17 +163,14 @@ def file_name(name: str, part_no: int = 1) -> str:
     return f"{stem}.csv" if part_no == 1 else f"{stem}.part{part_no:06d}.csv"
 
 
-def _named(keyed: DataFrame, groups: list[str]) -> DataFrame:
-    return keyed.where(F.array_contains(constant(groups, "array<string>"), F.col("_name")))
-
-
 def _part_starts(keyed: DataFrame, part_sizes: dict[str, int]) -> list[tuple]:
     """The sort keys of the rows that cross a multiple of their group's part size.
 
     That is one per further file. Only keys and sizes are sorted for this, not the rows.
     """
     window = SplitWindow(by=_SORT_KEY[:1], order=_SORT_KEY[1:])
-    sized = window.split(_named(keyed, list(part_sizes)).select(*_SORT_KEY, "line_bytes"))
+    large = keyed.where(F.col("_name").isin(*part_sizes))
+    sized = window.split(large.select(*_SORT_KEY, "line_bytes"))
     part_size = constant(part_sizes, "map<string, bigint>")[F.col("_name")]
     size, end = F.col("line_bytes"), F.col("end")
     crosses = (end > size) & (F.pmod(end - 1, part_size) < size)

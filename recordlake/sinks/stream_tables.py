@@ -1,9 +1,8 @@
 """Parquet tables that a stream keeps current, exactly once per micro-batch.
 
 Spark's file sink can only append, but these results must be corrected when late rows arrive. So
-each micro-batch writes just the rows that it changes, and a reader takes the newest row of each
-key. Now and then the increments are folded into one. With a table format that offers MERGE, this
-is the one module to replace.
+each micro-batch adds a layer with just the rows that it changes, and a reader takes the newest row
+of each key. With a table format that offers MERGE, this is the one module to replace.
 """
 
 import json
@@ -11,8 +10,10 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,82 +40,126 @@ class Table:
 Updates = Mapping[Table, DataFrame]
 
 
+class _Layer(NamedTuple):
+    """The folder, relative to the job's, that one or more micro-batches wrote for a table."""
+
+    path: str
+    bytes: int
+
+
+class _Commit(NamedTuple):
+    number: int
+    batch_id: int
+    layers: dict[str, list[_Layer]]
+
+
 class StreamTables:
     """The tables and the checkpoint of one streaming job, which belong together, in one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, max_increments: int = 24):
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 16):
         self.spark = spark
         self.root = Location(spark, path)
-        self.max_increments = max_increments
+        self.max_layers = max_layers
         self._commits = Commits(self.root / "commits")
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last complete micro-batch."""
-        return self._resolve(table, self._last_commit()[1]["layers"].get(table.name, []))
+        layers = self._last_commit().layers.get(table.name)
+        if not layers:
+            return empty_table(self.spark, table.schema)
+        return self._overlay(table, layers).where(_is_live()).drop(DELETED)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows. Does nothing once the job has begun."""
-        number, last = self._last_commit()
-        if number == 0:
-            self._commit(1, last["batch_id"], last["layers"], {table: rows})
+        last = self._last_commit()
+        if last.batch_id < 0 and table.name not in last.layers:
+            self._commit(last, last.batch_id, {table: rows})
 
-    def writer(self, stream: DataFrame, step: Callable[[DataFrame], Updates]) -> DataStreamWriter:
-        """A writer that commits, all at once, the updates that `step` makes of each micro-batch."""
+    def upserts(self, stream: DataFrame, table: Table) -> DataStreamWriter:
+        """A writer that stores the rows which a streaming aggregation updates."""
+        return self._each_batch(stream, lambda batch, scratch: {table: batch})
 
+    def writer(self, stream: DataFrame, step: Callable[[DataFrame], Updates]) -> DataStreamWriter:
+        """A writer that commits, all at once, the updates that `step` makes of each micro-batch.
+
+        `step` gets the batch as a written table, and may read it as often as it likes.
+        """
+        return self._each_batch(stream, lambda batch, scratch: step(scratch.table(batch)))
+
+    def superseded_layers(self) -> list[str]:
+        """The folders that no table uses, for a retention job to remove while the job is down."""
+        used = self._last_commit().layers
+        written = {f"{name}/{child}" for name in used for child in (self.root / name).names()}
+        unused = written - {layer.path for layers in used.values() for layer in layers}
+        return [(self.root / path).path for path in sorted(unused)]
+
+    def _each_batch(
+        self, stream: DataFrame, updates_for: Callable[[DataFrame, Scratch], Updates]
+    ) -> DataStreamWriter:
         def apply(batch: DataFrame, batch_id: int) -> None:
-            number, last = self._last_commit()
+            last = self._last_commit()
+            if batch_id < last.batch_id:
+                raise RuntimeError(f"the checkpoint in {self.root} is older than its tables")
+            if batch_id == last.batch_id:
+                # Committed just before a stop. Spark still needs it computed, to save its state.
+                batch.write.format("noop").mode("append").save()
+                return
             with Scratch(self.spark) as scratch:
-                # Computed exactly once, even if repeated, because that is what saves Spark's state.
-                landed = scratch.table(batch)
-                if batch_id > last["batch_id"]:
-                    self._commit(number + 1, batch_id, last["layers"], step(landed))
+                self._commit(last, batch_id, updates_for(batch, scratch))
 
-        checkpoint = self.root / "checkpoint"
         writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-        return writer.option("checkpointLocation", checkpoint.path)
+        return writer.option("checkpointLocation", (self.root / "checkpoint").path)
 
-    def _last_commit(self) -> tuple[int, dict]:
+    def _last_commit(self) -> _Commit:
         number = self._commits.last_number()
         if number == 0:
-            return 0, {"batch_id": -1, "layers": {}}
-        return number, json.loads(self._commits.read(number))
+            return _Commit(0, -1, {})
+        saved = json.loads(self._commits.read(number))
+        layers = {name: list(starmap(_Layer, found)) for name, found in saved["layers"].items()}
+        return _Commit(number, saved["batch_id"], layers)
 
-    def _commit(self, number: int, batch_id: int, layers: dict, updates: Updates) -> None:
+    def _commit(self, last: _Commit, batch_id: int, updates: Updates) -> None:
         writes = [
-            partial(self._add_layer, table, layers.get(table.name, []), rows)
+            partial(self._with_layer, table, last.layers.get(table.name, []), rows)
             for table, rows in updates.items()
         ]
-        new_layers = dict(zip((table.name for table in updates), concurrently(self.spark, *writes)))
-        document = {"batch_id": batch_id, "layers": layers | new_layers}
-        self._commits.write(number, json.dumps(document, indent=2))
-
-    def _add_layer(self, table: Table, layers: list[str], rows: DataFrame) -> list[str]:
-        def write(frame: DataFrame) -> str:
-            layer = f"{table.name}/{uuid.uuid4().hex}"
-            frame.write.parquet((self.root / layer).path)
-            return layer
-
-        layers = [*layers, write(rows)]
-        if len(layers) > self.max_increments:
-            return [write(self._resolve(table, layers))]
-        return layers
-
-    def _resolve(self, table: Table, layers: list[str]) -> DataFrame:
-        """Lay the increments over the first layer, which is the large one and is not sorted."""
-        if not layers:
-            return empty_table(self.spark, table.schema)
+        layers = dict(zip((table.name for table in updates), concurrently(self.spark, *writes)))
+        document = {"batch_id": batch_id, "layers": last.layers | layers}
+        self._commits.write(last.number + 1, json.dumps(document))
+
+    def _with_layer(self, table: Table, layers: list[_Layer], rows: DataFrame) -> list[_Layer]:
+        """Add a layer. If that makes too many, fold the newest ones into one.
+
+        An older layer joins the fold only if those after it are as large together, so a large
+        table is not rewritten for the sake of small batches.
+        """
+        layers = [*layers, self._write(table, rows)]
+        if len(layers) <= self.max_layers:
+            return layers
+        sizes = [layer.bytes for layer in layers]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        start = min([*outgrown, len(layers) - 2])
+        folded = self._overlay(table, layers[start:])
+        return [*layers[:start], self._write(table, folded if start else folded.where(_is_live()))]
+
+    def _write(self, table: Table, rows: DataFrame) -> _Layer:
+        path = f"{table.name}/{uuid.uuid4().hex}"
+        rows.write.parquet((self.root / path).path)
+        return _Layer(path, (self.root / path).size())
+
+    def _overlay(self, table: Table, layers: list[_Layer]) -> DataFrame:
+        """The newest row or deletion of each key. The first layer, the large one, is not sorted."""
         reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean")
-        paths = [(self.root / layer).path for layer in layers]
-        is_live = ~F.col(DELETED).eqNullSafe(True)
-        if not table.key or len(layers) == 1:
-            return reader.parquet(*paths).where(is_live).drop(DELETED)
-        base, *increments = (
-            reader.parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(paths)
+        first, *later = ((self.root / layer.path).path for layer in layers)
+        if not (table.key and later):
+            return reader.parquet(first, *later)
+        numbered = (
+            reader.parquet(path).withColumn("_no", F.lit(no)) for no, path in enumerate(later)
         )
-        changed = reduce(DataFrame.unionByName, increments)
-        newest = last_per_key(changed, table.key, ["_age", is_live])
+        base, changed = reader.parquet(first), reduce(DataFrame.unionByName, numbered)
+        newest = last_per_key(changed, table.key, ["_no", _is_live()]).drop("_no")
         kept = base.join(changed.select(*table.key), list(table.key), "left_anti")
-        return kept.unionByName(newest).where(is_live).select(*base.columns).drop(DELETED, "_age")
+        return kept.unionByName(newest).select(*base.columns)
 
 
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -123,3 +168,7 @@ def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
     balance = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign"))
     changed = balance.where(F.col("_sign") != 0)
     return changed.withColumn(DELETED, F.col("_sign") < 0).drop("_sign")
+
+
+def _is_live() -> Column:
+    return ~F.col(DELETED).eqNullSafe(True)

@@ -5,6 +5,7 @@ Each reader returns the columns of the table of the same purpose in `tables.SCHE
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ _CATALOG_VALUES = "dateAdded: string, knownRansomwareCampaignUse: string"
 _CATALOG = f"""catalogVersion: string, dateReleased: string,
     vulnerabilities: array<struct<cveID: string, {_CATALOG_VALUES}>>"""
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark reckons 4 MB for each file that it opens, and so puts only 32 small ones into a split.
+_SPLITS_PER_TASK = 300
+
+# Up to this many files are opened by name, provided that no name could act as a pattern or lead
+# out of the tree.
+_MAX_NAMED_FILES = 10_000
+_PLAIN_PATH = re.compile(r"\w[\w.-]*(?:/\w[\w.-]*)+", re.ASCII)
+
 _DAMAGED = "{} does not hold the expected JSON document"
 
 # With these, every cell comes back exactly as it was written, whatever it holds.
@@ -36,19 +46,34 @@ _CSV_OPTIONS = {
 }
 
 
-def read_record_tree(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
-    """The files named CVE-*.json below `root`, the folder that holds `cves/`, as `record_files`.
+@dataclass(frozen=True)
+class RecordTree:
+    """A copy of the upstream tree, whose `root` holds `cves/`. Nothing is listed until it is read.
 
-    Spark does not read files of length 0, so these go unreported.
+    Its files named CVE-*.json are read as `record_files`. Spark passes over files of length 0.
     """
-    reader = spark.readStream if stream else spark.read
-    files = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="CVE-*.json")
-    return files.select(
-        _path_below(spark, root).alias("file_path"),
-        F.col("value").alias("body"),
-        F.lit(None).cast("string").alias("owner_org"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+
+    spark: SparkSession
+    root: str
+
+    def read(self) -> DataFrame:
+        return self._read()
+
+    def stream(self) -> DataFrame:
+        return self._read(stream=True)
+
+    def read_at_least(self, paths: DataFrame) -> DataFrame:
+        """The files at these `file_path`s, and the whole tree if they are too many to name."""
+        named = [row.file_path for row in paths.distinct().take(_MAX_NAMED_FILES + 1)]
+        if len(named) > _MAX_NAMED_FILES or not all(map(_PLAIN_PATH.fullmatch, named)):
+            return self.read()
+        found = named and Location(self.spark, self.root).glob("{" + ",".join(named) + "}")
+        return self._read(only=found) if found else empty_table(self.spark, SCHEMAS["record_files"])
+
+    def _read(self, **how) -> DataFrame:
+        files = _whole_files(self.spark, self.root, "CVE-*.json", **how)
+        owner = F.lit(None).cast("string").alias("owner_org")
+        return files.select("file_path", F.col("text").alias("body"), owner, "modified_at")
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
@@ -99,15 +124,14 @@ def read_shard_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.csv` files at any depth below `folder` as `shard_files`; a missing folder is empty."""
     if not Location(spark, folder).exists():
         return empty_table(spark, SCHEMAS["shard_files"])
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.text(folder, wholetext=True)
-    return files.select(_path_below(spark, folder), "value").toDF("file_path", "csv_text")
+    return _whole_files(spark, folder, "*.csv").select("file_path", F.col("text").alias("csv_text"))
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Files or folders of CSV whose header is exactly `columns`, with each row's `file_name`."""
     rows = spark.read.schema(text_schema(columns)).options(**_CSV_OPTIONS).csv(paths)
-    return rows.withColumn("file_name", _unescaped("_metadata.file_name")).fillna("")
+    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return rows.withColumn("file_name", F.url_decode(escaped_name)).fillna("")
 
 
 def read_change_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -138,13 +162,21 @@ def _required(parsed: Column, path: str) -> Column:
     return F.coalesce(parsed, F.raise_error(_DAMAGED.format(path)))
 
 
-def _unescaped(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
+def _whole_files(
+    spark: SparkSession, root: str, pattern: str, only: Sequence[str] = (), stream: bool = False
+) -> DataFrame:
+    """The `file_path` below `root`, the `text` and the `modified_at` of the files named `pattern`.
 
-def _path_below(spark: SparkSession, root: str) -> Column:
-    """The path of the row's file, relative to `root`."""
-    scheme = "^[^/]*:/*"
-    root_length = len(re.sub(scheme, "", Location(spark, root).qualified()).rstrip("/"))
-    path = F.regexp_replace(_unescaped("_metadata.file_path"), scheme, "")
-    return F.substr(path, F.lit(root_length + 2))
+    The binary source opens small files several times faster than the text source does.
+    """
+    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(only or root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    if not stream:
+        tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
+        files = files.coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
+    prefix = Location(spark, root).qualified().rstrip("/") + "/"
+    return files.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("content").cast("string").alias("text"),
+        F.col("modificationTime").alias("modified_at"),
+    )

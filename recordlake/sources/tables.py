@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from recordlake.columns import CHANGE_COLUMNS, STORED_COLUMNS, text_schema
 from recordlake.runtime.scratch import new_folder
 
+# A stream works off a larger backlog in several micro-batches.
+MAX_FILES_PER_BATCH = 10_000
+
 LOG_ITEMS = """array<struct<
     cve_id: string, page_link: string, record_link: string, date_updated: string>>"""
 LOG_ERRORS = "array<struct<cve_id: string, message: string>>"
@@ -61,19 +64,17 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def read_landing(
-    spark: SparkSession, path: str, name: str, max_files: int | None = None
+    spark: SparkSession, path: str, name: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder in which Parquet files of table `name` land, `max_files` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, increments: int = 1) -> DataFrame:
     """Read an existing table as a stream, to backfill a streaming job from it.
 
-    The rows arrive in about `increments` micro-batches, so that a stop loses only one of them.
+    The rows arrive in about `increments` micro-batches or more, so that a stop loses only one.
     A table is read in place unless it has too few files to be divided that way.
     """
     table = read_table(spark, folder, name)
@@ -85,4 +86,5 @@ def stream_table(spark: SparkSession, folder: str, name: str, increments: int =
         rows_per_file = math.ceil(table.count() / file_count)
         path = new_folder(spark, name)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return read_landing(spark, path, name, math.ceil(file_count / increments))
+    files_per_batch = min(math.ceil(file_count / increments), MAX_FILES_PER_BATCH)
+    return read_landing(spark, path, name, max(files_per_batch, 1))

@@ -48,7 +48,7 @@ def track_changed_ids(log: DataFrame, tables: StreamTables) -> DataStreamWriter:
             F.bool_or(F.col("list_name") == "new").alias("ever_new"),
         )
     )
-    return tables.writer(per_id.select("*", "last.*").drop("last"), lambda ids: {CHANGED_IDS: ids})
+    return tables.upserts(per_id.select("*", "last.*").drop("last"), CHANGED_IDS)
 
 
 def count_hourly_changes(log: DataFrame, tables: StreamTables) -> DataStreamWriter:
@@ -63,7 +63,7 @@ def count_hourly_changes(log: DataFrame, tables: StreamTables) -> DataStreamWrit
             F.sum(error_count()).alias("error_count"),
         )
     )
-    return tables.writer(per_hour, lambda hours: {HOURLY_CHANGES: hours})
+    return tables.upserts(per_hour, HOURLY_CHANGES)
 
 
 def quarantine_untimed(log: DataFrame, path: str) -> DataStreamWriter:

@@ -45,7 +45,7 @@ def apply_records(
             BAD_FETCHES: fetches.failures(flat).distinct(),
         }
 
-    return tables.writer(fetches.flatten_fetches(fetches.judge_fetches(landed_fetches)), merge)
+    return tables.writer(fetches.flatten_fetches(fetches.check_fetches(landed_fetches)), merge)
 
 
 def flatten_files(landed_files: DataFrame, index: DataFrame | None, path: str) -> DataStreamWriter:

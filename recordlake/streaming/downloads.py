@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from recordlake.functions.dates import ONE_HOUR, utc_hour
 from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.operators.change_log import timed_announcements
-from recordlake.operators.fetches import is_good, judge_fetches
+from recordlake.operators.fetches import check_fetches, is_good
 from recordlake.operators.keys import lookup
 from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections
 
@@ -58,7 +58,7 @@ def watch_fetch_health(fetches: DataFrame, tables: StreamTables) -> DataStreamWr
         failures = F.col("http_errors") + F.col("bad_bodies")
         return {FETCH_HEALTH: totals.withColumn("failure_share", failures / F.col("fetch_count"))}
 
-    outcomes = judge_fetches(fetches, HEADER_ONLY).select("fetch_id", "fetched_at", "outcome")
+    outcomes = check_fetches(fetches, HEADER_ONLY).select("fetch_id", "fetched_at", "outcome")
     return tables.writer(first_sightings(outcomes), add_up)
 
 
@@ -67,7 +67,7 @@ def find_unanswered(log: DataFrame, fetches: DataFrame, tables: StreamTables) ->
 
     An entry is withdrawn when its answer turns up late.
     """
-    good = judge_fetches(fetches, HEADER_ONLY).where(is_good()).select("cve_id", "fetched_at")
+    good = check_fetches(fetches, HEADER_ONLY).where(is_good()).select("cve_id", "fetched_at")
     events = timed_announcements(log).unionByName(good, allowMissingColumns=True)
 
     def settle(batch: DataFrame) -> Updates:

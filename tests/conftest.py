@@ -39,10 +39,15 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def table_dirs(data_root, awkward_dir) -> dict[str, str]:
+    """The sample tables, and the small ones that are full of edge cases."""
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir}
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def tables_dir(request, data_root, awkward_dir) -> str:
-    """The sample tables, and then the small ones that are full of edge cases."""
-    return str(data_root / "sf0.01") if request.param == "sample" else awkward_dir
+def tables_dir(request, table_dirs) -> str:
+    return table_dirs[request.param]
 
 
 @pytest.fixture

@@ -12,13 +12,7 @@ from recordlake.functions.cpe import parse_cpe, product_and_version
 from recordlake.functions.dates import day_text, utc_date, valid_date, valid_time
 from recordlake.functions.ids import id_year, is_well_formed, mentioned_ids, natural_key
 from recordlake.functions.packed import is_cut, pack_capped, unpack
-from recordlake.functions.scores import (
-    score,
-    severity,
-    v31_base_score,
-    valid_score,
-    vector_metric,
-)
+from recordlake.functions.scores import score, severity, v31_base_score, valid_score, vector_metric
 from recordlake.functions.text import cleaned, shortened, whole_number
 from recordlake.functions.versions import version_key
 from tests.support import MID, NEW, OLD, evaluate, settings

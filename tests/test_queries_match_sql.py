@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its DuckDB restatement returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,6 +20,21 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, table_dirs):
+    """Run the selected comparisons side by side, since one alone leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        folder = table_dirs[tables]
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, statement(name))
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()

@@ -10,7 +10,7 @@ from recordlake.operators.change_log import announcements, error_sample
 from recordlake.operators.shard_files import rows_by_id
 from recordlake.sources import files
 from recordlake.sources.tables import SCHEMAS, empty_table
-from tests.support import by_id
+from tests.support import by_id, frame
 
 
 def write(folder, texts: dict[str, str]) -> str:
@@ -27,11 +27,26 @@ def assert_shaped_like(table, name: str):
 def test_a_tree_is_read_whole_with_paths_below_its_root(spark, tmp_path):
     records = {"cves/2024/0xxx/CVE-2024-1.json": '{\n"é": 1}\r\n', "cves/1/a b+%/CVE-2.json": "{"}
     root = write(tmp_path / "cves" / "my copy", records | {"cves/delta.json": "[]"})
-    tree = files.read_record_tree(spark, root + "/")
+    tree = files.RecordTree(spark, root + "/").read()
     assert dict(tree.select("file_path", "body").collect()) == records
     assert_shaped_like(tree, "record_files")
 
 
+def test_a_few_files_are_read_without_listing_the_tree(spark, tmp_path):
+    one, two, other = (f"cves/2024/CVE-{number}.json" for number in (1, 2, 3))
+    write(tmp_path, {"CVE-outside.json": "{}"})
+    tree = files.RecordTree(spark, write(tmp_path / "tree", dict.fromkeys([one, two, other], "{}")))
+
+    def found(*paths: str) -> list[str]:
+        wanted = frame(spark, "file_path string", [{"file_path": path} for path in paths])
+        return sorted(row.file_path for row in tree.read_at_least(wanted).collect())
+
+    assert found(one) == [one]
+    assert found(one, two, two, "cves/1999/CVE-missing.json") == [one, two]
+    assert found() == found("cves/1999/CVE-missing.json") == []
+    assert found("cves/2024/../../../CVE-outside.json") == [one, two, other]
+
+
 def test_a_change_log_keeps_its_order(spark, tmp_path):
     item = {"cveId": "CVE-2024-1", "githubLink": "link", "dateUpdated": "today"}
     batches = [
