@@ -1,10 +1,8 @@
 """Watching over the daily runs: their log, their change files and the growth of the shards."""
 
-import re
 from bisect import bisect_left
 from collections.abc import Mapping
 from itertools import accumulate
-from string import Formatter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,45 +15,8 @@ from recordlake.functions.expressions import first_that_holds
 from recordlake.functions.ids import id_year
 from recordlake.operators.keys import last_per_key
 from recordlake.operators.merge import change_counts
+from recordlake.operators.run_log import parse_run_log
 from recordlake.runtime.scratch import pinned
-from recordlake.state import RUN_LINE, SUPPRESSION_NOTE
-
-# What each field of a run line looks like, in the line's order.
-_RUN_FIELDS = {
-    "day": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "mode": "full|delta",
-    "added": "[0-9]+",
-    "updated": "[0-9]+",
-    "removed": "[0-9]+",
-    "total_rows": "[0-9]{1,3}(?:,[0-9]{3})*",
-}
-_RUN_PATTERN = r"^{}(?:{})?\z".format(
-    "".join(
-        re.escape(text) + (f"({_RUN_FIELDS[name]})" if name else "")
-        for text, name, _, _ in Formatter().parse(RUN_LINE)
-    ),
-    re.escape(SUPPRESSION_NOTE),
-)
-
-
-def parse_run_log(lines: DataFrame) -> DataFrame:
-    """The run lines of a log with their values. Headings, remarks and cut lines are left out."""
-    field = {
-        name: F.regexp_extract("line_text", _RUN_PATTERN, group)
-        for group, name in enumerate(_RUN_FIELDS, start=1)
-    }
-    counts = (
-        F.replace(field[name], F.lit(",")).try_cast("bigint").alias(name)
-        for name in (*CHANGE_TYPES, "total_rows")
-    )
-    return lines.where(F.col("line_text").rlike(_RUN_PATTERN)).select(
-        "line_no",
-        "line_text",
-        field["day"].alias("run_day"),
-        field["mode"].alias("run_mode"),
-        *counts,
-        F.col("line_text").endswith(SUPPRESSION_NOTE).alias("suppressed"),
-    )
 
 
 def audit_run_log(lines: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Finding records in the flat dataset."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.columns import CVSS_COLUMNS
-from recordlake.functions.cpe import parse_cpe
+from recordlake.functions.cpe import product_and_version
 from recordlake.functions.packed import unpack
 from recordlake.functions.record_fields import ENRICHER
 from recordlake.functions.scores import CRITICAL_SCORE, is_exploited, score
-from recordlake.functions.text import is_filled
+from recordlake.functions.text import is_filled, or_blank
 from recordlake.operators.merge import stored_rows_of
 from recordlake.operators.ordering import with_row_number
 
@@ -40,16 +40,13 @@ def by_weakness_and_vendor(rows: DataFrame, weakness: str, vendor: str) -> DataF
 
 def by_product(rows: DataFrame, name: str, cpe_vendor: str, cpe_product: str) -> DataFrame:
     """Records that affect a product, known by its name or by its CPE fields, in any case."""
-    name, cpe_vendor, cpe_product = name.lower(), cpe_vendor.lower(), cpe_product.lower()
-    products, cpes = F.lower("products"), F.lower("cpes")
-
-    def names_product(cpe: Column) -> Column:
-        fields = parse_cpe(cpe)
-        return fields.vendor.eqNullSafe(cpe_vendor) & fields.product.eqNullSafe(cpe_product)
+    name, product = name.lower(), f"{cpe_vendor}:{cpe_product}".lower()
+    names = F.lower("products")
+    products = F.transform(unpack("cpes"), lambda cpe: or_blank(product_and_version(cpe).product))
 
     # A substring search rules out nearly all rows before any list is unpacked.
-    by_name = products.contains(name) & F.array_contains(unpack(products), name)
-    by_cpe = cpes.contains(f":{cpe_vendor}:{cpe_product}:") & F.exists(unpack(cpes), names_product)
+    by_name = names.contains(name) & F.array_contains(unpack(names), name)
+    by_cpe = F.lower("cpes").contains(product) & F.array_contains(products, product)
     return rows.where(by_name | by_cpe).select(
         "cve_id",
         by_name.alias("by_name"),

@@ -36,30 +36,30 @@ def _refresh(folder: DataFolder, args: argparse.Namespace) -> None:
         record_fetches=_feed(folder.spark, "record_fetches", args.fetches),
         kev_catalog=_feed(folder.spark, "kev_catalog", args.catalog),
     )
-    result = refresh(folder, feeds, _options(args))
+    result = refresh(folder, feeds, _options(folder, args))
     print(result.line, result.edition.text(STATS_REPORT), sep="\n\n")
 
 
 def _flags(folder: DataFolder, args: argparse.Namespace) -> None:
     """Refresh only the exploited flags."""
     catalog = _feed(folder.spark, "kev_catalog", args.catalog)
-    print(refresh_flags(folder, catalog, _options(args)).line)
+    print(refresh_flags(folder, catalog, _options(folder, args)).line)
 
 
 def _catch_up(folder: DataFolder, args: argparse.Namespace) -> None:
     """Work off a backlog of downloads, as one run per day."""
     fetches = _feed(folder.spark, "record_fetches", args.fetches)
-    print(catch_up(folder, fetches, _options(args), args.through).text(STATS_REPORT))
+    print(catch_up(folder, fetches, _options(folder, args), args.through).text(STATS_REPORT))
 
 
 def _import(folder: DataFolder, args: argparse.Namespace) -> None:
     """Take over a dataset that was kept as plain CSV files."""
-    print(maintenance.import_csv(folder, args.source, _options(args)).text(STATS_REPORT))
+    print(maintenance.import_csv(folder, args.source, _options(folder, args)).text(STATS_REPORT))
 
 
 def _reband(folder: DataFolder, args: argparse.Namespace) -> None:
     """Move the dataset to other year bands."""
-    print(maintenance.reband(folder, _options(args)).text(STATS_REPORT))
+    print(maintenance.reband(folder, _options(folder, args)).text(STATS_REPORT))
 
 
 def _rewind(folder: DataFolder, args: argparse.Namespace) -> None:
@@ -97,8 +97,10 @@ def _feed(spark: SparkSession, name: str, path: str | None) -> DataFrame | Recor
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _options(args: argparse.Namespace) -> Options:
+def _options(folder: DataFolder, args: argparse.Namespace) -> Options:
+    """The options that were given, on top of the defaults and the dataset's own bands."""
     given = {field.name: getattr(args, field.name, None) for field in fields(Options)}
+    given["bands"] = args.bands or folder.current().state.bands
     return Options(**{name: value for name, value in given.items() if value is not None})
 
 
@@ -145,7 +147,7 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--bands",
         type=lambda text: Bands.tidy(text.split(",")),
-        help="the last year of each band but the newest, such as 2022,2025",
+        help="the last year of each band but the newest, such as 2022,2025; it is remembered",
     )
     parser.add_argument("--max-description-chars", type=int, help="shorten longer descriptions")
     parser.add_argument("--max-shard-bytes", type=int, help="split and report larger shards")

@@ -13,6 +13,7 @@ from recordlake.functions.expressions import ColumnOrName, kept_if
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "rejected",
 }
 

@@ -33,9 +33,10 @@ NOT_APPLICABLE = ("n/a", "n/A", "N/a", "N/A")
 
 # The parts of a container. A job declares those that it reads, and the parser skips the rest.
 _BLOCK = "struct<version: string, baseScore: variant, vectorString: string>"
+_BLOCKS = ", ".join(f"{key}: {_BLOCK}" for key in SCORE_VERSIONS)
 PROVIDER = "providerMetadata: struct<shortName: string, dateUpdated: string>"
 TEXTS = "title: string, descriptions: array<struct<lang: string, value: string>>"
-METRICS = f"""metrics: array<struct<{", ".join(f"{key}: {_BLOCK}" for key in SCORE_VERSIONS)},
+METRICS = f"""metrics: array<struct<{_BLOCKS},
     other: struct<type: string, content: struct<options: array<map<string, string>>>>>>"""
 WEAKNESSES = "problemTypes: array<struct<descriptions: array<struct<cweId: string>>>>"
 PRODUCTS = """affected: array<struct<vendor: string, product: string, cpes: array<string>>>,

@@ -10,7 +10,7 @@ import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from recordlake.functions.dates import valid_date
 from recordlake.functions.expressions import constant
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import MAX_SCORE, is_exploited, valid_score
-from recordlake.models.terms import MAX_TERMS, min_term_rows, profile_terms, text_terms
+from recordlake.models.terms import common_terms, profile_terms, text_terms
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch, written
 
@@ -120,13 +120,9 @@ def _fit_and_save(
     training: DataFrame, row_count: int, path: str, *stages: Estimator | Transformer
 ) -> PipelineModel:
     """Fit and save a model, and return it as loaded, so that what is applied is what was saved."""
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_TERMS,
-        minDF=min_term_rows(row_count),
-        binary=True,
-    ).fit(training)
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        common_terms(training, row_count), inputCol="terms", outputCol="features", binary=True
+    )
     with Scratch(training.sparkSession) as scratch:
         vectors = scratch.table(vectorizer.transform(training).select("label", "features"))
         fitted = Pipeline(stages=list(stages)).fit(vectors)

@@ -1,5 +1,7 @@
 """The upstream change log: batches that announce new and updated records."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from recordlake.functions.text import blank_as_null
 
 # Within a batch, new records are announced before updated ones, and so these names sort.
 _LISTS = ("new", "updated")
+_ITEM_FIELDS = ("cve_id", "record_link", "date_updated")
 
 
 def log_position() -> Column:
@@ -37,12 +40,14 @@ def error_count() -> Column:
 
 def announcements(log: DataFrame) -> DataFrame:
     """One row per list element that has both an id and a link, with its position in the log."""
-    lists = [
-        F.struct(F.lit(name).alias("list_name"), F.col(f"{name}_items").alias("items"))
-        for name in _LISTS
-    ]
+
+    def listed(name: str) -> Column:
+        # Naming the fields one by one lets the scan skip the others.
+        fields = (F.col(f"{name}_items.{field}").alias(field) for field in _ITEM_FIELDS)
+        return F.struct(F.lit(name).alias("list_name"), F.arrays_zip(*fields).alias("items"))
+
     return (
-        log.select("batch_no", "fetch_time", F.inline(F.array(*lists)))
+        log.select("batch_no", "fetch_time", F.inline(F.array(*map(listed, _LISTS))))
         .select("batch_no", "fetch_time", "list_name", F.posexplode("items").alias("index", "item"))
         .where(_is_complete(F.col("item")))
         .select(
@@ -50,9 +55,7 @@ def announcements(log: DataFrame) -> DataFrame:
             "list_name",
             (F.col("index") + 1).alias("item_no"),
             "fetch_time",
-            "item.cve_id",
-            "item.record_link",
-            "item.date_updated",
+            "item.*",
         )
     )
 
@@ -109,5 +112,11 @@ def error_sample(log: DataFrame, cursor: str | None, count: int = 2) -> list[dic
     return [row.asDict() for row in errors.select("cve_id", "message").take(count)]
 
 
+def warn_about_errors(log: DataFrame, cursor: str | None) -> None:
+    """Report that upstream has logged errors since the cursor. They do not affect a run."""
+    if sample := error_sample(log, cursor):
+        logging.getLogger(__name__).warning("upstream reported errors, the first being %s", sample)
+
+
 def _is_complete(item: Column) -> Column:
     return (item.cve_id != "") & (item.record_link != "")

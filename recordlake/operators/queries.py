@@ -100,6 +100,14 @@ def delta_log_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return change_log.announcements(read_table(spark, sf_dir, "delta_log"))
 
 
+def delta_log_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the change log spans and how much of it is pending; upstream errors are logged."""
+    log = read_table(spark, sf_dir, "delta_log")
+    cursor = run_states.current_state(read_table(spark, sf_dir, "run_states")).cursor
+    change_log.warn_about_errors(log, cursor)
+    return change_log.log_window(log, cursor)
+
+
 def changes_since(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids announced since the saved cursor, each once, with the link to fetch."""
     cursor = run_states.current_state(read_table(spark, sf_dir, "run_states")).cursor

@@ -15,7 +15,7 @@ from recordlake.functions.dates import utc_date
 from recordlake.operators import merge
 from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
 from recordlake.operators.keys import last_per_key
-from recordlake.plans.delta import CHANGED_ROWS, merge_changes
+from recordlake.plans.delta import CHANGED_ROWS, merge_changes, require_same_bands
 from recordlake.plans.options import Options
 from recordlake.plans.refresh import publish
 from recordlake.runtime.scratch import Scratch
@@ -41,6 +41,7 @@ def catch_up(
     """
     options = options or Options()
     edition = folder.current()
+    require_same_bands(edition, options.bands)
     day = utc_date("fetched_at")
     if finished := edition.state.values.get(CAUGHT_UP_TO):
         fetches = fetches.where(day > date.fromisoformat(finished))

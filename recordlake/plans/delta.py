@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.bands import Bands
 from recordlake.operators import fetches, merge
 from recordlake.operators.catalog import diff_catalog, reflag
 from recordlake.operators.change_log import changed_ids
@@ -27,6 +28,7 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     goes to the quarantine, and every later run looks for its answer again.
     """
     spark = draft.folder.spark
+    require_same_bands(draft, options.bands)
     announced = changed_ids(feeds.require("delta_log"), draft.state.cursor)
     if options.limit:
         announced = announced.orderBy("first_position").limit(options.limit)
@@ -53,6 +55,12 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     return merge_changes(draft, changes)
 
 
+def require_same_bands(edition: Edition, bands: Bands) -> None:
+    """Refuse to file new rows by other bands than the stored ones, which would mix the shards."""
+    if edition.state.bands not in (None, bands):
+        raise ValueError(f"the dataset is divided by {edition.state.bands}; reband it for {bands}")
+
+
 def to_fetch_again(edition: Edition) -> DataFrame:
     """The quarantined fetches that another download could mend."""
     failed = edition.table(FAILED_FETCHES, fetches.FAILURE_SCHEMA)

@@ -115,5 +115,6 @@ def _distribute(draft: Draft, rows: DataFrame, options: Options) -> Edition:
         lambda: draft.replace_shards(rows.where(band.isNotNull()).withColumn("shard", band)),
         lambda: draft.write_table(UNPLACED_ROWS, earlier.unionByName(unplaced)),
     )
+    draft.state = draft.state.with_bands(options.bands)
     draft.export_shards(options.max_shard_bytes)
     return publish(draft, options)

@@ -9,7 +9,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.analytics.operations import parse_run_log
 from recordlake.columns import COLUMNS, KEV_COLUMNS
 from recordlake.functions.bands import Bands
 from recordlake.functions.csv_text import csv_line
@@ -18,15 +17,16 @@ from recordlake.functions.expressions import constant
 from recordlake.functions.ids import natural_key
 from recordlake.operators import merge, stats
 from recordlake.operators.catalog import index_catalog
-from recordlake.operators.change_log import changed_ids, log_window
+from recordlake.operators.change_log import changed_ids
 from recordlake.operators.fetches import flatten_fetches, latest_answers
+from recordlake.operators.run_log import parse_run_log
 from recordlake.operators.run_states import current_state, load_states
 from recordlake.plans import drills, extracts, maintenance
 from recordlake.plans.catch_up import catch_up
 from recordlake.plans.delta import CHANGED_ROWS, delta_changes
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import dataset_rows, flatten_tree
-from recordlake.plans.refresh import refresh, refresh_flags, report_upstream_errors, save_catalog
+from recordlake.plans.refresh import refresh, refresh_flags, save_catalog
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import new_folder, pinned, written
 from recordlake.sinks import csv_export
@@ -148,13 +148,6 @@ def dataset_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge.drift(read_table(spark, sf_dir, "shard_rows"), rebuilt)
 
 
-def delta_log_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the change log spans and how much of it is pending; upstream errors are logged."""
-    change_log, cursor = read_table(spark, sf_dir, "delta_log"), _saved_state(spark, sf_dir).cursor
-    report_upstream_errors(change_log, cursor)
-    return log_window(change_log, cursor)
-
-
 def fetch_changed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair each changed id with its download, and split usable answers from failed ones."""
     fetches = read_table(spark, sf_dir, "record_fetches")

@@ -49,6 +49,7 @@ def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Op
             lambda: draft.replace_shards(dataset_rows(flat, index, options.bands)),
             lambda: draft.write_table(REJECTED_FILES, rejected),
         )
+    draft.state = draft.state.with_bands(options.bands)
     log.info("published records per year folder: %s", dict(sorted(year_counts.items())))
     return Counter(added=sum(year_counts.values()))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordlake.columns import CHANGE_TYPES
 from recordlake.operators import merge
 from recordlake.operators.catalog import catalog_date, diff_catalog, index_catalog, reflag
-from recordlake.operators.change_log import error_sample, log_window
+from recordlake.operators.change_log import log_window, warn_about_errors
 from recordlake.operators.run_states import choose_mode
 from recordlake.operators.stats import render_report, warn_oversize
 from recordlake.plans import delta
@@ -70,11 +70,13 @@ def refresh_flags(
     folder: DataFolder, catalog: DataFrame, options: Options | None = None
 ) -> RunResult:
     """A delta run from the exploited catalog alone. It changes two columns and inserts nothing."""
+    options = options or Options()
     draft = folder.current().draft()
+    delta.require_same_bands(draft, options.bands)
     moves = diff_catalog(draft.snapshot(), index_catalog(catalog))
     updates = merge.flag_updates(reflag(draft.rows(), moves))
     counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
-    return _finish(draft, "delta", counts, catalog, options or Options(), log.info)
+    return _finish(draft, "delta", counts, catalog, options, log.info)
 
 
 def save_catalog(draft: Draft, catalog: DataFrame) -> None:
@@ -99,12 +101,6 @@ def publish(draft: Draft, options: Options, lines: Sequence[RunLine] = ()) -> Ed
     return draft.commit()
 
 
-def report_upstream_errors(change_log: DataFrame, cursor: str | None) -> None:
-    """Warn about errors that upstream logged since the cursor. They do not affect a run."""
-    if sample := error_sample(change_log, cursor):
-        log.warning("upstream reported errors since the last run, the first being %s", sample)
-
-
 def _choose(draft: Draft, feeds: Feeds, options: Options) -> Row:
     """The `run_mode`, its `reason`, and the `newest` time in the change log."""
     change_log, cursor = feeds.delta_log, draft.state.cursor
@@ -116,7 +112,7 @@ def _choose(draft: Draft, feeds: Feeds, options: Options) -> Row:
     window = log_window(change_log, cursor).select("newest", "pending_errors", *choice).first()
     log.info("mode %s (%s), from %s to %s", window.run_mode, window.reason, cursor, window.newest)
     if window.run_mode == "delta" and window.pending_errors:
-        report_upstream_errors(change_log, cursor)
+        warn_about_errors(change_log, cursor)
     return window
 
 

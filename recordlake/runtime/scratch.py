@@ -60,7 +60,11 @@ class Scratch:
         system, own_folder = self._folder.handles()
         system.delete(own_folder, True)
 
+    def new_path(self) -> str:
+        return (self._folder / uuid.uuid4().hex).path
+
     def table(self, frame: DataFrame) -> DataFrame:
-        path = (self._folder / uuid.uuid4().hex).path
+        """Write `frame`, and return it as read back."""
+        path = self.new_path()
         frame.write.parquet(path)
         return self._folder.spark.read.schema(frame.schema).parquet(path)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.columns import CHANGE_COLUMNS, STORED_COLUMNS, text_schema
-from recordlake.runtime.scratch import new_folder
+from recordlake.runtime.scratch import Scratch
 
 # A stream works off a larger backlog in several micro-batches.
 MAX_FILES_PER_BATCH = 10_000
@@ -71,20 +71,26 @@ def read_landing(
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, increments: int = 1) -> DataFrame:
-    """Read an existing table as a stream, to backfill a streaming job from it.
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Read an existing table as a stream, to backfill a streaming job from it."""
+    # Braces make the path a pattern, which a stream accepts for a single file too.
+    return read_landing(spark, table_path(folder, f"{{{name}}}"), name, max_files)
+
 
-    The rows arrive in about `increments` micro-batches or more, so that a stop loses only one.
-    A table is read in place unless it has too few files to be divided that way.
+def stream_in_increments(
+    spark: SparkSession, folder: str, name: str, scratch: Scratch, increments: int = 3
+) -> DataFrame:
+    """Like `stream_table`, but in several micro-batches, so that a stop loses only one of them.
+
+    The table is read in place, unless it has too few files and is first split up in `scratch`.
     """
     table = read_table(spark, folder, name)
-    file_count = len(table.inputFiles())
-    # Braces make the path a pattern, which a stream accepts for a single file too.
-    path = table_path(folder, f"{{{name}}}")
-    if 0 < file_count < increments:
-        file_count = increments * spark.sparkContext.defaultParallelism
-        rows_per_file = math.ceil(table.count() / file_count)
-        path = new_folder(spark, name)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files_per_batch = min(math.ceil(file_count / increments), MAX_FILES_PER_BATCH)
-    return read_landing(spark, path, name, max(files_per_batch, 1))
+    if files_each := len(table.inputFiles()) // increments:
+        return stream_table(spark, folder, name, min(files_each, MAX_FILES_PER_BATCH))
+    path, cores = scratch.new_path(), spark.sparkContext.defaultParallelism
+    rows_per_file = math.ceil(table.count() / (increments * cores))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return read_landing(spark, path, name, math.ceil(file_count / increments))

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from recordlake.functions.bands import Bands
+
 # The keys of the state file and their defaults. The cursor is the time of the newest change-log
 # batch that the dataset includes.
 CURSOR_KEY = "last_processed_fetchTime"
@@ -18,6 +20,9 @@ DEFAULT_STATE = {
     "shards": {},
 }
 
+# The state key that holds the band bounds by which the dataset was last divided.
+BANDS_KEY = "band_uppers"
+
 # The published format of a run-log line, and the note for a change file left without rows.
 RUN_LINE = "- {day} · **{mode}** · +{added} / ~{updated} / -{removed} · {total_rows} total rows"
 SUPPRESSION_NOTE = " (per-row log suppressed)"
@@ -48,12 +53,19 @@ class RunState:
     def cursor(self) -> str | None:
         return self[CURSOR_KEY] if isinstance(self[CURSOR_KEY], str) else None
 
+    @property
+    def bands(self) -> Bands | None:
+        return Bands.tidy(self[BANDS_KEY]) if BANDS_KEY in self.values else None
+
     def updated(self, changes: Mapping[str, Any]) -> "RunState":
         return RunState({**self.values, **changes})
 
     def with_cursor(self, cursor: str | None) -> "RunState":
         return self.updated({CURSOR_KEY: cursor})
 
+    def with_bands(self, bands: Bands) -> "RunState":
+        return self.updated({BANDS_KEY: list(bands.uppers)})
+
 
 @dataclass(frozen=True)
 class RunLine:

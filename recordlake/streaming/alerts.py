@@ -60,6 +60,6 @@ def track_escalations(fetches: DataFrame, tables: StreamTables) -> DataStreamWri
         series = before.unionByName(scores.where(is_affected)).drop("since").unionByName(new)
         stale = lookup(tables.read(ESCALATIONS), starts, ["cve_id"], "inner").where(is_affected)
         fresh = score_escalations(series.distinct())
-        return {ESCALATIONS: corrections(stale.drop("since"), fresh), _SCORES: new}
+        return {ESCALATIONS: corrections(stale.drop("since"), fresh), _SCORES: new.distinct()}
 
     return tables.writer(scored_fetches(fetches), reconsider)

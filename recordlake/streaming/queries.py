@@ -7,37 +7,37 @@ returns the table that the job has built when the input ends.
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.operators.catalog import index_catalog
-from recordlake.runtime.scratch import new_folder, written
+from recordlake.runtime.scratch import Scratch, new_folder
 from recordlake.sinks.stream_tables import StreamTables
-from recordlake.sources.tables import read_table, stream_table
+from recordlake.sources.tables import read_table, stream_in_increments, stream_table
 from recordlake.streaming import alerts, change_log, dataset, downloads, drain
 
-# The jobs with large results commit a backfill in this many steps, to lose little in a stop.
-_INCREMENTS = 3
-
 
 def stream_apply_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored dataset after merging all downloads into it as they land."""
     tables = _new_tables(spark)
     tables.seed(dataset.ROWS, read_table(spark, sf_dir, "shard_rows"))
-    fetches = stream_table(spark, sf_dir, "record_fetches", _INCREMENTS)
-    drain(dataset.apply_records(fetches, _catalog_index(spark, sf_dir), tables))
+    with Scratch(spark) as scratch:
+        fetches = stream_in_increments(spark, sf_dir, "record_fetches", scratch)
+        drain(dataset.apply_records(fetches, _catalog_index(spark, sf_dir, scratch), tables))
     return tables.read(dataset.ROWS)
 
 
 def stream_flatten_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A flat row for each published record file, appended as the files land."""
     path = new_folder(spark, "stream")
-    files = stream_table(spark, sf_dir, "record_files", _INCREMENTS)
-    drain(dataset.flatten_files(files, _catalog_index(spark, sf_dir), path))
+    with Scratch(spark) as scratch:
+        files = stream_in_increments(spark, sf_dir, "record_files", scratch)
+        drain(dataset.flatten_files(files, _catalog_index(spark, sf_dir, scratch), path))
     return dataset.flattened_files(spark, path)
 
 
 def stream_changed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records to fetch, kept current from the change log."""
     tables = _new_tables(spark)
-    log = stream_table(spark, sf_dir, "delta_log", _INCREMENTS)
-    drain(change_log.track_changed_ids(log, tables))
+    with Scratch(spark) as scratch:
+        log = stream_in_increments(spark, sf_dir, "delta_log", scratch)
+        drain(change_log.track_changed_ids(log, tables))
     return tables.read(change_log.CHANGED_IDS)
 
 
@@ -91,7 +91,6 @@ def _new_tables(spark: SparkSession) -> StreamTables:
     return StreamTables(spark, new_folder(spark, "stream"))
 
 
-def _catalog_index(spark: SparkSession, folder: str) -> DataFrame:
+def _catalog_index(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The indexed catalog, written out so that no micro-batch has to index it again."""
-    index = index_catalog(read_table(spark, folder, "kev_catalog"))
-    return written(index, new_folder(spark, "catalog"))
+    return scratch.table(index_catalog(read_table(spark, folder, "kev_catalog")))

@@ -1,6 +1,6 @@
 """An edition of the dataset under names that Spark SQL can query."""
 
-from recordlake.analytics.operations import parse_run_log
+from recordlake.operators.run_log import parse_run_log
 from recordlake.operators.shard_files import typed_rows
 from recordlake.sinks.data_folder import RUN_LOG, Edition
 from recordlake.sources.files import read_change_files, read_lines

@@ -41,6 +41,7 @@ CPES = [
     for version, rest in (("*", ":*:*"), ("1.0", ""), ("1.0RC", ":x"), ("1.0rc", ""), ("", ""))
 ]
 CPES += ["cpe:/a:acme:tool:1.0", "cpe:2.3:a:acme:tool", "CPE:2.3:a:acme:tool:1.0"]
+CPES += [f"{start}:2.3:a:Brindlewick_Systems:TESSOLANE_GATEWAY:2" for start in ("cpe", "CPE")]
 START = datetime(2026, 9, 1, 22)
 
 

@@ -35,7 +35,7 @@ def test_two_days_from_a_checkout(run, tmp_path):
     item = {"cveId": "CVE-2024-1", "githubLink": link_of("CVE-2024-1")}
     save(tree / path_of("CVE-2024-1"), titled("CVE-2024-1", "brand new"))
     save(log, [{"fetchTime": SECOND_CURSOR, "new": [item]}, {"fetchTime": FIRST_CURSOR}])
-    assert "**delta** · +1 / ~0 / -0 · 2 total rows" in run("refresh", *inputs, "--bands", "2021")
+    assert "**delta** · +1 / ~0 / -0 · 2 total rows" in run("refresh", *inputs)
 
     files = [Path(line) for line in run("files").splitlines()]
     assert [file.name for file in files] == ["cve_2021_and_before.csv", "cve_2022_to_now.csv"]

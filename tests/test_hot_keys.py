@@ -57,6 +57,15 @@ def test_a_split_window_gives_what_an_unsplit_one_would(table, rows, descending)
     assert split.where("key = 'hot'").select(BLOCK).distinct().count() >= 3
 
 
+def test_numbers_stay_the_same_when_the_executor_loses_its_files(spark, table, rows):
+    numbered = with_row_number(table.repartition(3), "number", ["key", "at"])
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist()
+    assert sorted(numbered.collect()) == [(*row, at) for at, row in enumerate(rows, start=1)]
+
+
 def test_groups_are_cut_down_before_they_are_shuffled(table, rows):
     last = last_per_key(table, ["key"], ["at"])
     assert sorted(last.collect()) == [group[-1] for group in groups(rows)]

@@ -81,6 +81,8 @@ def test_rebanding_moves_rows_and_sets_those_without_a_year_aside(spark, folder)
     assert list(edition.shard_files()) == ["cve_2020_and_before", "cve_2021_to_now"]
     unplaced = edition.table(maintenance.UNPLACED_ROWS, maintenance.UNPLACED_ROWS_SCHEMA)
     assert by_id(unplaced, "problem") == {"CVE-X-1": "no_year"}
+    with pytest.raises(ValueError, match="reband"):
+        refresh(folder, feeds(spark, tree=FIRST_TREE), replace(DAY_TWO, mode="delta"))
 
 
 def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):

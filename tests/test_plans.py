@@ -14,7 +14,7 @@ from recordlake.operators import queries as operators
 from recordlake.plans import queries as plans
 from recordlake.runtime.scratch import Scratch, shared_folder
 from recordlake.sources.tables import spread
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,12 @@ def test_a_search_reads_only_its_columns_and_filters_in_the_scan(spark, sample):
     assert "StringContains(cwe_ids_all,CWE-416)" in plan
 
 
+def test_the_change_log_is_read_without_the_fields_that_nobody_uses(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scan = final_plan(operators.changes_since(spark, sample)).split("ReadSchema")[1]
+    assert "record_link" in scan and "page_link" not in scan
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
