@@ -74,8 +74,8 @@ def _files(folder: DataFolder, args: argparse.Namespace) -> None:
 
 
 def _superseded(folder: DataFolder, args: argparse.Namespace) -> None:
-    """List the run folders that are no longer in use."""
-    for path in folder.superseded_runs(args.keep):
+    """List the files and folders that are no longer in use."""
+    for path in folder.superseded(args.keep):
         print(path)
 
 

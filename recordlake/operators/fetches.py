@@ -1,5 +1,7 @@
 """Landed downloads of announced records: which are usable, and what they do to the dataset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,11 +83,13 @@ def failures(flat: DataFrame) -> DataFrame:
     return flat.where(~is_good()).select("cve_id", *RECEIPT_COLUMNS, "body")
 
 
-def edits(flat: DataFrame, index: DataFrame | None, bands: Bands) -> DataFrame:
+def edits(
+    flat: DataFrame, index: DataFrame | None, bands: Bands, keep: Sequence[str] = ()
+) -> DataFrame:
     """Dataset rows for flattened fetches, at most one per id; `withdrawn` if it is unpublished."""
     rows = flag_exploited(flat.where(is_good()), index, unique_ids=True)
     withdrawn = (F.col("outcome") == "unpublished").alias("withdrawn")
-    return rows.withColumn("shard", bands.of_id()).select(*STORED_COLUMNS, withdrawn)
+    return rows.withColumn("shard", bands.of_id()).select(*STORED_COLUMNS, withdrawn, *keep)
 
 
 def _is_http_ok() -> Column:

@@ -80,7 +80,7 @@ def _run_days(
     daily = daily.where(F.col("day").between(days[0], days[-1]))
 
     def merge_last_states() -> None:
-        last = edits(last_per_key(daily, ["cve_id"], ["day"]), base.snapshot(), options.bands)
+        last = edits(last_per_key(daily, ["cve_id"], ["day"]), base.flagged_by(), options.bands)
         merge_changes(draft, draft.write_table(CHANGED_ROWS, merge.plan_changes(base.rows(), last)))
         draft.export_shards(options.max_shard_bytes)
 

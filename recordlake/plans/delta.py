@@ -40,7 +40,7 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     with Scratch(spark) as scratch:
         answers = fetches.latest_answers(wanted, _downloads(wanted, feeds))
         flat = scratch.table(fetches.flatten_fetches(answers, options.max_description_chars))
-        planned = delta_changes(draft.rows(), flat, draft.snapshot(), index, options)
+        planned = delta_changes(draft.rows(), flat, draft.flagged_by(), index, options)
         failed = fetches.failures(flat)
         if options.limit:
             failed = failed.unionByName(waiting)

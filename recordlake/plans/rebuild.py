@@ -24,6 +24,7 @@ from recordlake.plans.options import Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import Draft, Edition
+from recordlake.state import PARTIAL_KEY, UNFLAGGED_KEY
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Op
             lambda: draft.replace_shards(dataset_rows(flat, index, options.bands)),
             lambda: draft.write_table(REJECTED_FILES, rejected),
         )
-    draft.state = draft.state.with_bands(options.bands)
+    shortcuts = {PARTIAL_KEY: bool(options.limit), UNFLAGGED_KEY: index is None}
+    draft.state = draft.state.with_bands(options.bands).updated(shortcuts)
     log.info("published records per year folder: %s", dict(sorted(year_counts.items())))
     return Counter(added=sum(year_counts.values()))
 

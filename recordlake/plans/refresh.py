@@ -20,7 +20,7 @@ from recordlake.plans.rebuild import rebuild
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import SNAPSHOT, STATS_REPORT, DataFolder, Draft, Edition
 from recordlake.sources.tables import SCHEMAS, empty_table
-from recordlake.state import DEFAULT_STATE, RunLine
+from recordlake.state import DEFAULT_STATE, PARTIAL_KEY, UNFLAGGED_KEY, RunLine
 
 log = logging.getLogger(__name__)
 
@@ -73,16 +73,17 @@ def refresh_flags(
     options = options or Options()
     draft = folder.current().draft()
     delta.require_same_bands(draft, options.bands)
-    moves = diff_catalog(draft.snapshot(), index_catalog(catalog))
+    moves = diff_catalog(draft.flagged_by(), index_catalog(catalog))
     updates = merge.flag_updates(reflag(draft.rows(), moves))
     counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
     return _finish(draft, "delta", counts, catalog, options, log.info)
 
 
 def save_catalog(draft: Draft, catalog: DataFrame) -> None:
-    """Save the catalog as the snapshot with which the next run compares."""
+    """Save the catalog that the rows now reflect, as the snapshot for the next run."""
     draft.write_table(SNAPSHOT, index_catalog(catalog))
-    draft.state = draft.state.updated({"kev_catalog_date": catalog_date(catalog)})
+    released = catalog_date(catalog)
+    draft.state = draft.state.updated({"kev_catalog_date": released, UNFLAGGED_KEY: False})
 
 
 def publish(draft: Draft, options: Options, lines: Sequence[RunLine] = ()) -> Edition:
@@ -106,9 +107,8 @@ def _choose(draft: Draft, feeds: Feeds, options: Options) -> Row:
     change_log, cursor = feeds.delta_log, draft.state.cursor
     if change_log is None:
         change_log = empty_table(draft.folder.spark, SCHEMAS["delta_log"])
-    choice = choose_mode(
-        F.lit(options.mode), F.lit(bool(draft.shards)), F.lit(cursor), F.col("oldest")
-    )
+    has_data = bool(draft.shards) and not draft.state.values.get(PARTIAL_KEY)
+    choice = choose_mode(F.lit(options.mode), F.lit(has_data), F.lit(cursor), F.col("oldest"))
     window = log_window(change_log, cursor).select("newest", "pending_errors", *choice).first()
     log.info("mode %s (%s), from %s to %s", window.run_mode, window.reason, cursor, window.newest)
     if window.run_mode == "delta" and window.pending_errors:

@@ -14,11 +14,21 @@ class Commits:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._last_seen = 0
 
     def last_number(self) -> int:
-        """The number of the newest document; 0 if there is none."""
-        numbered = (re.fullmatch(r"([0-9]+)\.json", name) for name in self.folder.names())
-        return max((int(match[1]) for match in numbered if match), default=0)
+        """The number of the newest document; 0 if there is none.
+
+        A stream asks in every micro-batch, so the folder is listed only until one has been seen.
+        """
+        number = self._last_seen
+        if number == 0:
+            numbered = (re.fullmatch(r"([0-9]+)\.json", name) for name in self.folder.names())
+            number = max((int(match[1]) for match in numbered if match), default=0)
+        while self._file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> str:
         return self._file(number).read_text()

@@ -16,9 +16,10 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from recordlake.runtime.scratch import written
 from recordlake.sinks import csv_export
 from recordlake.sinks.commits import Commits
 from recordlake.sources.tables import SCHEMAS, empty_table
-from recordlake.state import RunLine, RunState
+from recordlake.state import UNFLAGGED_KEY, RunLine, RunState
 
 MANIFEST_KEY = "published_files"
 SNAPSHOT, RUN_LOG, STATS_REPORT = "kev_snapshot", "CHANGELOG.md", "STATS.md"
@@ -73,13 +74,27 @@ class DataFolder:
         manifest = Manifest(**saved.pop(MANIFEST_KEY, {}))
         return Edition(self, number, RunState().updated(saved), manifest)
 
-    def superseded_runs(self, keep_editions: int = 1) -> list[str]:
-        """The run folders that none of the last editions uses, for a retention job to remove."""
+    def superseded(self, keep_editions: int = 1) -> list[str]:
+        """The files and folders that none of the last editions uses, for a retention job to remove.
+
+        What a run in progress has written is not among them.
+        """
+        if keep_editions < 1:
+            raise ValueError("the current edition must be kept")
         last = self.commits.last_number()
         kept = map(self.edition, range(max(last - keep_editions, 0) + 1, last + 1))
-        used = {"/".join(path.split("/")[:2]) for one in kept for path in one.manifest.paths()}
-        finished = [name for name in (self.root / "runs").names() if name < f"{last + 1:08d}"]
-        return [self.locate(f"runs/{name}") for name in finished if f"runs/{name}" not in used]
+        used = {PurePosixPath(path) for edition in kept for path in edition.manifest.paths()}
+        partly_used = {parent for path in used for parent in path.parents}
+
+        def unused(path: PurePosixPath) -> Iterator[str]:
+            if path in partly_used:
+                for name in (self.root / str(path)).names():
+                    yield from unused(path / name)
+            elif path not in used and path.name != "_SUCCESS":
+                yield self.locate(str(path))
+
+        finished = (name for name in (self.root / "runs").names() if name < f"{last + 1:08d}")
+        return [path for name in finished for path in unused(PurePosixPath("runs", name))]
 
     def locate(self, path: str) -> str:
         """The full form of a manifest path."""
@@ -129,9 +144,15 @@ class Edition:
         return Location(self.folder.spark, path).read_text() if path else ""
 
     def snapshot(self) -> DataFrame:
-        """The exploited catalog that the stored flags reflect."""
+        """The exploited catalog as it was last saved."""
         return self.table(SNAPSHOT, SCHEMAS["kev_snapshot"])
 
+    def flagged_by(self) -> DataFrame:
+        """The catalog that the stored flags reflect: the snapshot, unless a rebuild ignored it."""
+        if self.state.values.get(UNFLAGGED_KEY):
+            return empty_table(self.folder.spark, SCHEMAS["kev_snapshot"])
+        return self.snapshot()
+
     def draft(self) -> "Draft":
         """Begin the next edition as a copy of this one."""
         number = self.number + 1

@@ -24,17 +24,22 @@ from recordlake.runtime.session import concurrently
 from recordlake.sinks.commits import Commits
 from recordlake.sources.tables import empty_table
 
-# In an update, this optional boolean column marks the keys to delete.
-DELETED = "_deleted"
+# Hidden columns of an update: an optional flag on the keys to delete, and the row's version.
+DELETED, VERSION = "_deleted", "_version"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a streaming job. Without a `key`, updates are simply appended."""
+    """A table of a streaming job. Without a `key`, updates are simply appended.
+
+    With a `version_type`, a key's row with the greatest `VERSION` wins instead of the newest, and
+    deletions are never forgotten. A job can then write without looking at what is stored.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    version_type: str | None = None
 
 
 Updates = Mapping[Table, DataFrame]
@@ -67,7 +72,7 @@ class StreamTables:
         layers = self._last_commit().layers.get(table.name)
         if not layers:
             return empty_table(self.spark, table.schema)
-        return self._overlay(table, layers).where(_is_live()).drop(DELETED)
+        return self._overlay(table, layers).where(_is_live()).drop(DELETED, VERSION)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows. Does nothing once the job has begun."""
@@ -140,7 +145,9 @@ class StreamTables:
         outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
         start = min([*outgrown, len(layers) - 2])
         folded = self._overlay(table, layers[start:])
-        return [*layers[:start], self._write(table, folded if start else folded.where(_is_live()))]
+        if start == 0 and not table.version_type:
+            folded = folded.where(_is_live())
+        return [*layers[:start], self._write(table, folded)]
 
     def _write(self, table: Table, rows: DataFrame) -> _Layer:
         path = f"{table.name}/{uuid.uuid4().hex}"
@@ -148,18 +155,25 @@ class StreamTables:
         return _Layer(path, (self.root / path).size())
 
     def _overlay(self, table: Table, layers: list[_Layer]) -> DataFrame:
-        """The newest row or deletion of each key. The first layer, the large one, is not sorted."""
-        reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean")
+        """Each key's winning row or deletion. The first layer, the large one, is not sorted."""
+        version = f", {VERSION} {table.version_type}" if table.version_type else ""
+        reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean{version}")
         first, *later = ((self.root / layer.path).path for layer in layers)
         if not (table.key and later):
             return reader.parquet(first, *later)
-        numbered = (
-            reader.parquet(path).withColumn("_no", F.lit(no)) for no, path in enumerate(later)
+
+        key, base = list(table.key), reader.parquet(first)
+        rivals = reduce(
+            DataFrame.unionByName,
+            (reader.parquet(path).withColumn("_layer", F.lit(at)) for at, path in enumerate(later)),
         )
-        base, changed = reader.parquet(first), reduce(DataFrame.unionByName, numbered)
-        newest = last_per_key(changed, table.key, ["_no", _is_live()]).drop("_no")
-        kept = base.join(changed.select(*table.key), list(table.key), "left_anti")
-        return kept.unionByName(newest).select(*base.columns)
+        order = ["_layer", _is_live()]
+        if table.version_type:
+            incumbents = base.select(*key, VERSION).join(rivals.select(*key), key, "left_semi")
+            rivals, order = rivals.unionByName(incumbents, allowMissingColumns=True), [VERSION]
+        winners = last_per_key(rivals, key, order).where(F.col("_layer").isNotNull())
+        kept = base.join(winners.select(*key), key, "left_anti")
+        return kept.unionByName(winners.drop("_layer")).select(*base.columns)
 
 
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ DEFAULT_STATE = {
     "shards": {},
 }
 
-# The state key that holds the band bounds by which the dataset was last divided.
+# Further keys: the band bounds by which the dataset is divided, and whether its last rebuild was
+# only a trial or ran without the catalog. Later runs make up for both.
 BANDS_KEY = "band_uppers"
+PARTIAL_KEY = "is_partial"
+UNFLAGGED_KEY = "is_unflagged"
 
 # The published format of a run-log line, and the note for a change file left without rows.
 RUN_LINE = "- {day} · **{mode}** · +{added} / ~{updated} / -{removed} · {total_rows} total rows"

@@ -11,14 +11,16 @@ from recordlake.operators.catalog import flag_exploited
 from recordlake.operators.fetches import FETCH_ORDER
 from recordlake.operators.flatten import flatten
 from recordlake.operators.keys import last_per_key
-from recordlake.operators.merge import stored_rows_of
 from recordlake.operators.records import scan_tree
-from recordlake.sinks.stream_tables import DELETED, StreamTables, Table, Updates
-
-ROWS = Table("rows", text_schema(STORED_COLUMNS), key=("cve_id",))
-# The fetch that last decided each id. It outlives a deleted row, so that an older fetch which
-# arrives late cannot bring the row back.
-APPLIED = Table("applied", "cve_id string, fetched_at timestamp, fetch_id bigint", key=("cve_id",))
+from recordlake.sinks.stream_tables import DELETED, VERSION, StreamTables, Table, Updates
+
+# A row's version is its place in fetch order, so an older fetch that arrives late changes nothing.
+ROWS = Table(
+    "rows",
+    text_schema(STORED_COLUMNS),
+    key=("cve_id",),
+    version_type="struct<fetched_at: timestamp, fetch_id: bigint>",
+)
 BAD_FETCHES = Table("quarantine", fetches.FAILURE_SCHEMA, key=("fetch_id",))
 
 _FILE_ROWS_SCHEMA = f"{text_schema(('file_path', *COLUMNS, 'body', 'status'))}, folder_year int"
@@ -29,19 +31,16 @@ def apply_records(
 ) -> DataStreamWriter:
     """Merge each id's latest good fetch into `ROWS`, and put bad fetches into `BAD_FETCHES`.
 
-    To go on from an existing dataset, seed `ROWS` with it first.
+    To go on from an existing dataset, seed `ROWS` with it first. A micro-batch reads no stored
+    rows, so its cost does not grow with the dataset.
     """
 
     def merge(flat: DataFrame) -> Updates:
         latest = last_per_key(flat.where(fetches.is_good()), ["cve_id"], FETCH_ORDER)
-        applied = stored_rows_of(latest, tables.read(APPLIED)).select(
-            "cve_id", F.struct(*FETCH_ORDER).alias("applied")
-        )
-        is_newer = F.col("applied").isNull() | (F.struct(*FETCH_ORDER) > F.col("applied"))
-        deciding = latest.join(applied, "cve_id", "left").where(is_newer)
+        versioned = latest.withColumn(VERSION, F.struct(*FETCH_ORDER))
+        edits = fetches.edits(versioned, index, bands, keep=[VERSION])
         return {
-            ROWS: fetches.edits(deciding, index, bands).withColumnRenamed("withdrawn", DELETED),
-            APPLIED: deciding.select("cve_id", *FETCH_ORDER),
+            ROWS: edits.withColumnRenamed("withdrawn", DELETED),
             BAD_FETCHES: fetches.failures(flat).distinct(),
         }
 

@@ -55,19 +55,21 @@ def test_of_two_runs_from_the_same_edition_only_one_commits(folder):
     assert folder.current().text("note") == "one"
 
 
-def test_superseded_runs_are_listed_but_left_alone(folder):
-    drafts = []
-    for name, finish in [
-        ("kept", True), ("note", True), ("lost", False), ("note", True), ("x", False)
-    ]:
-        drafts.append(folder.current().draft())
-        drafts[-1].write_text(name, "text")
+def test_superseded_files_are_listed_but_left_alone(folder):
+    def run(*names: str, finish: bool = True) -> str:
+        draft = folder.current().draft()
+        for name in names:
+            draft.write_text(name, "text")
         if finish:
-            drafts[-1].commit()
-    _, replaced, stopped, _, _ = (folder.locate(draft.run) for draft in drafts)
-    assert folder.superseded_runs() == [replaced, stopped]
-    assert folder.superseded_runs(keep_editions=2) == [stopped]
-    assert Path(replaced).exists()
+            draft.commit()
+        return folder.locate(draft.run)
+
+    first, stopped = run("logs/kept", "logs/replaced"), run("lost", finish=False)
+    run("logs/replaced")
+    run("in progress", finish=False)
+    assert folder.superseded() == [f"{first}/logs/replaced", stopped]
+    assert folder.superseded(keep_editions=2) == [stopped]
+    assert all(Path(path).exists() for path in folder.superseded())
 
 
 def test_rebanding_moves_rows_and_sets_those_without_a_year_aside(spark, folder):

@@ -19,6 +19,7 @@ from tests.scenario import (
     DAY_ONE,
     DAY_TWO,
     FIRST_CURSOR,
+    FIRST_TREE,
     SECOND_CURSOR,
     TITLES_AFTER_DELTA,
     feeds,
@@ -74,6 +75,8 @@ def test_a_delta_rewrites_only_the_shards_that_it_touches(spark, built):
         f"CVE-2026-1,removed,,{NEW},{DAY_TWO.run_utc}",
     ]
     assert by_id(before.rows(), "title")["CVE-2026-1"] == "first"
+    outdated = [path for path in built.superseded() if path.endswith(".csv")]
+    assert outdated == before.shard_files()[MID] + before.shard_files()[NEW]
 
 
 @pytest.mark.parametrize("step", STEPS[1:-1])
@@ -148,6 +151,22 @@ def test_a_limited_rebuild_looks_past_years_without_usable_records(spark, folder
     assert edition.state.cursor is None
 
 
+def test_no_delta_is_applied_to_the_stub_that_a_trial_leaves(spark, built):
+    refresh(built, feeds(spark, tree=FIRST_TREE), replace(DAY_TWO, mode="full", limit=1))
+    line = refresh(built, feeds(spark, tree=FIRST_TREE), DAY_TWO).line
+    assert (line.mode, line.total_rows) == ("full", 4)
+
+
+def test_flags_come_back_after_a_rebuild_without_the_catalog(spark, built):
+    complete = feeds(spark, tree=FIRST_TREE)
+    offline = refresh(built, replace(complete, kev_catalog=None), replace(DAY_TWO, mode="full"))
+    assert set(by_id(offline.edition.rows(), "cisa_kev").values()) == {"0"}
+    assert offline.edition.snapshot().count() == 1
+    assert offline.edition.state["kev_catalog_date"] == "2026-09-30"
+    edition = refresh_flags(built, complete.kev_catalog, DAY_TWO).edition
+    assert by_id(edition.rows(), "cisa_kev")["CVE-2020-1"] == "1"
+
+
 def test_the_catalog_alone_updates_two_columns_and_inserts_nothing(spark, built):
     today = catalog({"CVE-2024-2": "2026-09-02T10:00", "CVE-2024-404": "2026-09-02"}, "today")
     result = refresh_flags(built, frame(spark, "kev_catalog", today), DAY_TWO)
