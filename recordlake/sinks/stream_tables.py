@@ -184,5 +184,11 @@ def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.withColumn(DELETED, F.col("_sign") < 0).drop("_sign")
 
 
+def earliest(batch: DataFrame, time: str) -> Column:
+    """A batch's first time as a literal, with which a scan of a table can skip its older parts."""
+    (micros,) = batch.agg(F.unix_micros(F.min(time))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def _is_live() -> Column:
     return ~F.col(DELETED).eqNullSafe(True)

@@ -14,7 +14,7 @@ from recordlake.operators.change_log import (
     timed_announcements,
 )
 from recordlake.operators.merge import stored_rows_of
-from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, earliest
 
 CHANGED_IDS = Table(
     "changed_ids",
@@ -87,7 +87,8 @@ def track_edit_bursts(log: DataFrame, tables: StreamTables) -> DataStreamWriter:
             F.max("announced_at").alias("burst_end"),
             F.count("*").alias("announcement_count"),
         )
-        known = stored_rows_of(pieces, tables.read(BURSTS))
+        reach = earliest(announced, "announced_at") - F.expr(ONE_HOUR)
+        known = stored_rows_of(pieces, tables.read(BURSTS).where(F.col("burst_end") >= reach))
         return {BURSTS: corrections(known, _joined_up(known.unionByName(pieces.drop("hour"))))}
 
     return tables.writer(timed_announcements(log), extend)

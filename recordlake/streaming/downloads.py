@@ -9,7 +9,7 @@ from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.operators.change_log import timed_announcements
 from recordlake.operators.fetches import check_fetches, is_good
 from recordlake.operators.keys import lookup
-from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, earliest
 
 _TALLIES = ("fetch_count", "good_count", "http_errors", "bad_bodies")
 
@@ -71,20 +71,18 @@ def find_unanswered(log: DataFrame, fetches: DataFrame, tables: StreamTables) ->
     events = timed_announcements(log).unionByName(good, allowMissingColumns=True)
 
     def settle(batch: DataFrame) -> Updates:
-        ids = batch.select("cve_id").distinct()
-
-        def stored(table: Table) -> DataFrame:
-            return lookup(tables.read(table), ids, ["cve_id"], "left_semi")
-
         fetched = batch.where(F.col("fetched_at").isNotNull()).select(
             "cve_id",
             utc_hour("fetched_at").alias("hour"),
             F.col("fetched_at").alias("first"),
             F.col("fetched_at").alias("last"),
         )
-        was_open = stored(RETRIES)
+        ids = batch.select("cve_id").distinct()
+        was_open = lookup(tables.read(RETRIES), ids, ["cve_id"], "left_semi")
         asked = was_open.unionByName(batch.select("cve_id", "announced_at").dropna()).distinct()
-        still_open = _unanswered(asked, _per_hour(stored(_FETCHED_HOURS).unionByName(fetched)))
+        # Stored fetches can only answer the new announcements; the open ones have seen them.
+        stored = tables.read(_FETCHED_HOURS).where(F.col("last") >= earliest(batch, "announced_at"))
+        still_open = _unanswered(asked, _per_hour(stored.unionByName(fetched)))
         return {RETRIES: corrections(was_open, still_open), _FETCHED_HOURS: _per_hour(fetched)}
 
     return tables.writer(events, settle)

@@ -15,10 +15,13 @@ from tests.support import settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
+            # Lets each stream reuse the code that was generated for the ones before it.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "6g",
             # Tiny inputs never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -128,7 +128,7 @@ def by_id(result: DataFrame, *columns: str) -> dict:
 
 
 def duckdb_result(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             times = "REPLACE (fetched_at::TIMESTAMP AS fetched_at)" * (name == "record_fetches")
