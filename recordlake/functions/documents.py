@@ -33,22 +33,23 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     declared, a number reads as its text.
 
     Spark's parsers ignore whatever follows the first value. The text is therefore parsed as the
-    first element of a list whose second element, holding the text's hash, must be reached too.
+    middle of a list of three, and the two others, which hold its hash, must come out unharmed.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     shape = f"array<struct<{fields}, _seal: bigint>>"
-    strict = F.from_json(sealed, f"pair {shape}, rejected string", _STRICT_JSON)
+    strict = F.from_json(sealed, f"list {shape}, rejected string", _STRICT_JSON)
 
     # A VARIANT would shorten 5.0 to 5. With an exponent it is a double, and keeps its decimal.
     with_exponents = F.regexp_replace(sealed, _THROUGH_PLAIN_DECIMAL, "$0e0")
-    tolerant = F.try_variant_get(F.try_parse_json(with_exponents), "$.pair", shape)
+    tolerant = F.try_variant_get(F.try_parse_json(with_exponents), "$.list", shape)
 
-    sound = kept_if(strict, lambda read: read.rejected.isNull()).pair
-    pair = kept_if(F.coalesce(sound, tolerant), lambda read: F.get(read, 1)["_seal"] == seal)
-    return F.get(pair, 0)
+    def is_intact(read: Column) -> Column:
+        return (F.get(read, 0)["_seal"] == digest) & (F.get(read, 2)["_seal"] == digest)
+
+    sound = kept_if(strict, lambda read: read.rejected.isNull())["list"]
+    return F.get(kept_if(F.coalesce(sound, tolerant), is_intact), 1)
 
 
 def gather(objects: Column, *lists: str) -> Column:

@@ -14,7 +14,7 @@ from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS, ChangeFile
 from recordlake.sinks.data_folder import RUN_LOG, SNAPSHOT, DataFolder, Draft, Edition
-from recordlake.sources.files import read_shard_folder, read_snapshot
+from recordlake.sources.files import read_change_files, read_shard_folder, read_snapshot
 from recordlake.state import RunState
 
 UNPLACED_ROWS = "quarantine/rows"
@@ -43,18 +43,25 @@ def adopt(
 def import_csv(folder: DataFolder, source: str, options: Options | None = None) -> Edition:
     """Start from a dataset that was kept as plain files, so that the next run can be a delta.
 
-    `source` holds `shards/*.csv`, and if they exist `state.json`, `kev_snapshot.json` and
-    `changes/CHANGELOG.md`. It is only read.
+    `source` holds `shards/*.csv`, and if they exist `state.json`, `kev_snapshot.json`, and in
+    `changes/` the daily change files and the run log. It is only read.
     """
     options = options or Options()
     spark, draft = folder.spark, folder.current().draft()
-    state = Location(spark, source) / "state.json"
-    run_log = Location(spark, source) / "changes" / RUN_LOG
+    shards, state, snapshot, changes = (
+        Location(spark, source) / name
+        for name in ("shards", "state.json", "kev_snapshot.json", "changes")
+    )
+    if not shards.exists():
+        raise FileNotFoundError(shards.path)
     draft.state = RunState.from_json(state.read_text() if state.exists() else None)
-    if run_log.exists():
-        draft.write_text(RUN_LOG, run_log.read_text())
-    draft.write_table(SNAPSHOT, read_snapshot(spark, f"{source}/kev_snapshot.json"))
-    stacked = stack_files(read_shard_folder(spark, f"{source}/shards")).fillna("")
+    draft.write_table(SNAPSHOT, read_snapshot(spark, snapshot.path))
+    if changes.exists():
+        history = read_change_files(spark, changes.path).distinct()
+        draft.write_change_files(history, max_rows=options.max_change_rows)
+    if (changes / RUN_LOG).exists():
+        draft.write_text(RUN_LOG, (changes / RUN_LOG).read_text())
+    stacked = stack_files(read_shard_folder(spark, shards.path)).fillna("")
     rows = last_per_key(stacked, ["cve_id"], ["file_path", "row_no"])
     return _distribute(draft, rows.withColumnRenamed("file_path", "shard"), options)
 

@@ -44,6 +44,7 @@ def test_only_one_whole_json_object_is_a_record(spark):
     broken = [None, "", " ", "null", "7", f"[{sound}]", json.dumps(sound), sound[:-1], sound * 2]
     broken += [f"{sound} x", f"{sound},{{}}", f"{sound}]}}", f'{sound},{{"_seal":0}}]}}']
     broken += [sound.replace('"', "'"), '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}', '{"a": 01}']
+    broken += [f'{{}}],"list":[{{}},{sound}']
     scanned = scan_tree(tree(spark, [f"\n {sound}\r\n", *broken])).orderBy("file_path")
     statuses = [row.status for row in scanned.select("status").collect()]
     assert statuses == ["published"] + ["unreadable"] * len(broken)

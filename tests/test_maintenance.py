@@ -91,9 +91,10 @@ def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):
     source = tmp_path / "plain"
     texts = {
         f"shards/{OLD}.csv": "cve_id,cisa_kev,kev_date_added\nCVE-2020-1,1,2026-01-05\n",
-        "state.json": json.dumps({"last_processed_fetchTime": FIRST_CURSOR, "split_years": []}),
+        "state.json": RunState({"operator_note": "keep me"}).with_cursor(FIRST_CURSOR).to_json(),
         "kev_snapshot.json": json.dumps({"CVE-2020-1": {"dateAdded": "2026-01-05"}}),
         "changes/CHANGELOG.md": "# Earlier runs\n",
+        "changes/changes_2026-09-01.csv": ",".join(CHANGE_COLUMNS) + "\nx,added,,,2026-09-01T07\n",
     }
     for path, text in texts.items():
         (source / path).parent.mkdir(parents=True, exist_ok=True)
@@ -104,7 +105,10 @@ def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):
         "# Earlier runs",
         "- 2026-09-02 · **delta** · +0 / ~0 / -0 · 1 total rows",
     ]
-    assert edition.state["split_years"] == []
+    assert edition.state["operator_note"] == "keep me"
+    assert list(edition.change_files()) == ["2026-09-01", "2026-09-02"]
+    with pytest.raises(FileNotFoundError):
+        maintenance.import_csv(folder, str(tmp_path / "misspelt"))
 
 
 def test_writing_a_day_again_replaces_its_change_file(spark, folder):
