@@ -28,7 +28,7 @@ def distinct_links(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the links `(a, b)` between texts, and a `component` label.
+    """Each `node` of the links `(a, b)` between texts or numbers, and a `component` label.
 
     Connected nodes share a label, which is otherwise arbitrary. A pass merges every node into a
     nearby leader and links the leaders in its place, until no link is left. Leaders are drawn by
@@ -124,11 +124,12 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
             nodes = ends.dictionary.take(by_rank)
             yield pa.record_batch({"node": nodes, "leader": nodes.take(parent)})
 
+    node_type = links.schema["a"].dataType.simpleString()
     both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return (
         both_ways.hint("rebalance", "a")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(merge_within_task, "node string, leader string")
+        .mapInArrow(merge_within_task, f"node {node_type}, leader {node_type}")
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
     )

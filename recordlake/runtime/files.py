@@ -61,13 +61,16 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file. It appears under its name complete or not at all."""
         folder, slash, name = self.path.rpartition("/")
         pending = Location(self.spark, f"{folder}{slash}_{uuid.uuid4().hex}-{name}")
         system, path = pending.handles()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         pending.rename(self)
