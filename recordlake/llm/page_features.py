@@ -47,8 +47,11 @@ class PageNodes:
         kinds = np.array([_KIND_OF.get(tag, -1) for tag in tags])
         self.kind = {name: kinds == number for number, name in enumerate(_KINDS)}
         self._has_class = np.array(list(map(bool, classes)))
-        self._like_sibling = repeated(np.array(list(map(hash, zip(self._parents.tolist(), tags, classes)))))
+        self._family = np.array(list(map(hash, zip(self._parents.tolist(), tags, classes))))
+        self._like_sibling = repeated(self._family)
+        self._is_section = np.array([tag == "section" for tag in tags])
         self._content_name = np.array(content)
+        self._is_frame = self.kind["article"] | self.kind["main"] | self._content_name
         self.suspect = (np.array(clutter) | self.kind["clutter"]) & ~self.kind["body"]
         self.chars = np.array(list(map(len, texts)))
         self.link_share = np.array(links)
@@ -77,6 +80,7 @@ class PageNodes:
         # Boxes that repeat with several blocks each and no heading are like comments or teasers.
         headed = self.sum_below(kind["title"] | kind["heading"]) > 0
         is_entry = self._like_sibling & compound & ~headed & ~kind["table"] & ~kind["paragraph"]
+        is_entry &= np.bincount(parents, is_entry, len(parents))[parents] > 1
         lists_entries = np.bincount(parents, is_entry, len(parents)) > 0
 
         headline = self._headlines()
@@ -96,11 +100,13 @@ class PageNodes:
         prose = self.sum_below(np.sqrt(plain) * 0.5 ** np.minimum(doubt, 50))
         direct_prose = np.bincount(parents, prose * (~compound | kind["paragraph"]), len(parents))
         core = self._best_per_page(direct_prose * (compound & ~kind["paragraph"]))
+        core |= ~compound[roots] & (blocks > 0) & (clutter_above == 0)
         has_core, in_core = self.sum_below(core) > 0, self.sum_above(core) > 0
 
         # The story is the smallest element with both the core and the headline.
         has_both = has_core & (has_headline | ~page_has_headline)
-        in_story = self.sum_above(self._best_per_page(has_both * (self._depths + 1))) > 0
+        story = self._best_per_page(has_both * (self._depths + 1))
+        in_story = in_core | (self.sum_above(story) > 0)
         own_article = kind["article"] & (has_core | has_headline)
         in_article = self.sum_above(own_article) > 0
         has_article = self.sum_below(own_article) > 0
@@ -121,6 +127,7 @@ class PageNodes:
             clutter & ~has_headline,
             in_clutter & ~has_headline,
             in_clutter & has_headline & ~in_article,
+            link_share * ~(wraps | in_core),
             self._content_name,
             self._has_class & kind["box"] & ~wraps & ~self._like_sibling,
             self._like_sibling & ~compound,
@@ -135,9 +142,16 @@ class PageNodes:
             in_article & ~in_clutter,
             has_article[roots] & ~in_article & ~wraps,
             np.minimum(detours, 3) * ~in_core * ~has_core,
+            ~in_story & ~wraps,
+            ~in_story & ~wraps & page_has_headline,
+            self.sum_above(self._like_core(has_core) & ~has_core) > 0,
         ]
         return Forest(parents, self._depths, np.array(columns, np.float32).T.copy())
 
+    def _like_core(self, has_core: np.ndarray) -> np.ndarray:
+        """Flags for the sections, or boxes of one class, among which the core is one."""
+        return np.isin(self._family, self._family[has_core & (self._has_class | self._is_section)])
+
     def _headlines(self) -> np.ndarray:
         """Flags for the text that is most likely each page's headline, if it has one."""
         in_title = self.sum_above(self.kind["title"]) > 0
@@ -147,9 +161,16 @@ class PageNodes:
             text, title = self.texts[node], self._titles[self.page_of[node]]
             if title and (text in title or title in text):
                 named[node] = 1 + min(len(text) / len(title), 1)
-        in_article = self.sum_above(self.kind["article"] | self.kind["main"]) > 0
-        doubt = np.minimum(self.sum_above(self.suspect), 3) * ~in_article + self.link_share
-        return self._best_per_page(self.kind["text"] * (2 * in_title + named) * 0.3**doubt)
+        # A heading in a small header of the whole page is the site's name.
+        framed = self.sum_above(self._is_frame) > 0
+        chars = self.sum_below(self.chars)
+        marginal = self.suspect & ~framed & (2 * chars < chars[self._roots])
+        eligible = self.kind["text"] & (self.sum_above(marginal) == 0)
+        doubt = np.minimum(self.sum_above(self.suspect), 3) + self.link_share
+        blocks_before = np.cumsum(self.kind["text"]) - self.kind["text"]
+        opens_frame = np.isin(blocks_before, blocks_before[self._is_frame & ~self.suspect & (chars > 0)])
+        merit = 2 * in_title + named + 0.3 * (in_heading & opens_frame)
+        return self._best_per_page(eligible * merit * 0.7**doubt)
 
     def _best_per_page(self, scores: np.ndarray) -> np.ndarray:
         """Flags for each page's first node with the highest score, if that is positive."""

@@ -6,6 +6,8 @@ meaningless names, and clutter within the article. Their words are filler, which
 
 from random import Random
 
+NAMINGS = ("semantic", "named", "meaningless")
+
 # For each part of a page, its semantic element and some usual class names.
 _PARTS = {
     "header": ("header", ["header", "site-header", "masthead"]),
@@ -22,17 +24,21 @@ _PARTS = {
     "wrapper": ("div", ["page", "row", "layout has-sidebar"]),
 }
 
+# The forms that a part takes on a page without meaningful names.
+_BOXES = ['<div class="x{0}">{1}</div>'] * 2 + ["<div>{1}</div>", "<table><tr><td>{1}</table>"]
+
 
-def made_up_page(seed: int) -> tuple[str, str]:
-    """A page's HTML and its main text."""
-    layout = _Layout(Random(seed))
+def made_up_page(seed: int, naming: str | None = None) -> tuple[str, str]:
+    """A page's HTML and its main text. By default the `NAMINGS` take turns."""
+    layout = _Layout(Random(seed), naming or NAMINGS[seed % len(NAMINGS)])
     return layout.page(), "\n".join(layout.main_text)
 
 
 class _Layout:
-    def __init__(self, random: Random):
+    def __init__(self, random: Random, naming: str):
         self.random = random
-        self.naming = random.choice(["semantic", "named", "meaningless"])
+        self.naming = naming
+        self.box = random.choice(_BOXES)
         self.main_text: list[str] = []
 
     def page(self) -> str:
@@ -151,9 +157,9 @@ class _Layout:
         tag, names = _PARTS[part]
         if self.naming == "semantic" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
-        meaningless = f"x{self.random.randrange(1000)}"
-        name = meaningless if self.naming == "meaningless" else self.random.choice(names)
-        return f'<div class="{name}">{inner}</div>'
+        if self.naming == "meaningless":
+            return self.box.format(self.random.randrange(1000), inner)
+        return f'<div class="{self.random.choice(names)}">{inner}</div>'
 
     def _maybe_within(self, part: str, inner: str) -> str:
         return self._maybe(0.5, self._part(part, inner)) or inner

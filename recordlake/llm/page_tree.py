@@ -38,6 +38,8 @@ _CLUTTER_NAMES = re.compile(
     re.VERBOSE,
 )
 _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)\b")
+# A class such as has-sidebar says what an element comes with, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -161,7 +163,7 @@ def _read_attributes(source: str) -> tuple[str, bool, bool, bool]:
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
     names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
-    words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", names)).lower()
+    words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))).lower()
     suggests = (bool(pattern.search(words)) for pattern in (_CLUTTER_NAMES, _CONTENT_NAMES))
     return values.get("class", ""), *suggests, hidden
 
