@@ -1 +1 @@
-"""Models that fill gaps in the dataset, trained and applied with Spark MLlib."""
+"""Models that fill gaps in the dataset, trained and applied on Spark."""

@@ -8,19 +8,19 @@ writes `model`, `predictions` and `quality.json` into a `path` that must be new.
 import json
 import logging
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.dates import valid_date
-from recordlake.functions.expressions import constant
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import MAX_SCORE, is_exploited, valid_score
-from recordlake.models.terms import common_terms, profile_terms, text_terms
+from recordlake.models import naive_bayes
+from recordlake.models.terms import profile_terms, text_terms
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch, written
 
@@ -29,24 +29,24 @@ log = logging.getLogger(__name__)
 CUTOFF = "2025-01-01"
 
 # Penalties per training row, so that they fade as the evidence grows.
-_SCORE_PENALTY = 8.0
+_SCORE_PENALTY = 4.0
 _EXPLOITATION_PENALTY = 10.0
-# The weakness catalog has about a thousand entries. This keeps junk labels from growing the model.
-_MAX_WEAKNESSES = 2000
+# The regressions hash every term, however rare, onto one of this many weights.
+_HASHED_TERMS = 1 << 17
 # The area under the ROC curve is measured on likelihoods in this many steps.
 _ROC_STEPS = 10_000
 
 
 def suggest_scores(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Predict severity scores from the text, by a ridge regression that needs no iteration."""
+    """Predict severity scores from the text, by a ridge regression."""
     training, others = _split(rows, valid_score(), text_terms(), cutoff)
-    count, mean = training.agg(F.count("*"), F.avg("label")).first()
+    count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     predicted = F.lit(None).cast("double")
     if count:
-        regression = LinearRegression(
-            solver="normal", regParam=_SCORE_PENALTY / count, standardization=False
-        )
-        others = _fit_and_save(training, count, path, regression).transform(others)
+        # Spark divides the penalty by the spread of the labels, which is undone here.
+        penalty = _SCORE_PENALTY * spread / count
+        regression = LinearRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+        others = _fit_and_save(training, path, regression).transform(others)
         predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_SCORE))
     predictions = _save(others, path, actual_score=F.col("label"), predicted_score=predicted)
 
@@ -63,20 +63,14 @@ def suggest_scores(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFram
 def suggest_weaknesses(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict a record's first weakness id from the text, by naive Bayes."""
     training, others = _split(rows, F.get(unpack("cwe_ids_all"), 0), text_terms(), cutoff)
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    counts = dict(by_frequency.take(_MAX_WEAKNESSES))
-    predicted = F.lit(None).cast("string")
-    if counts:
-        numbers = constant({label: at for at, label in enumerate(counts)}, "map<string, double>")
-        model = _fit_and_save(
-            training.withColumn("label", numbers[F.col("label")]).dropna(subset="label"),
-            sum(counts.values()),
-            path,
-            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="weakness", labels=list(counts)),
-        )
-        others, predicted = model.transform(others), F.col("weakness")
-    predictions = _save(others, path, actual_weakness=F.col("label"), predicted_weakness=predicted)
+    naive_bayes.fit(training, f"{path}/model")
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    if commonest:
+        guessed = naive_bayes.predict(others, f"{path}/model")
+    else:
+        guessed = others.withColumn("guess", F.lit(None).cast("string"))
+    actual, predicted = F.col("label"), F.col("guess")
+    predictions = _save(guessed, path, actual_weakness=actual, predicted_weakness=predicted)
 
     def share_equal_to(guess: Column) -> Column:
         return F.avg((F.col("actual_weakness") == guess).cast("int"))
@@ -84,7 +78,7 @@ def suggest_weaknesses(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> Data
     quality = predictions.agg(
         F.count("actual_weakness").alias("held_back_rows"),
         share_equal_to(F.col("predicted_weakness")).alias("accuracy"),
-        share_equal_to(F.lit(next(iter(counts), None))).alias("accuracy_of_the_commonest"),
+        share_equal_to(F.lit(commonest and commonest.label)).alias("accuracy_of_the_commonest"),
     )
     _report(quality, path)
     return predictions
@@ -99,7 +93,7 @@ def rate_exploitation(rows: DataFrame, path: str, cutoff: str = CUTOFF) -> DataF
         regression = LogisticRegression(
             regParam=_EXPLOITATION_PENALTY / count, standardization=False, maxIter=25, tol=1e-4
         )
-        others = _fit_and_save(training, count, path, regression).transform(others)
+        others = _fit_and_save(training, path, regression).transform(others)
         likelihood = vector_to_array(F.col("probability"))[1]
     predictions = _save(others, path, exploited=F.col("label") == 1, likelihood=likelihood)
     _report(_ranking_quality(predictions), path)
@@ -116,17 +110,14 @@ def _split(
     return rows.where(is_training).select(*columns), rows.where(~is_training).select(*columns)
 
 
-def _fit_and_save(
-    training: DataFrame, row_count: int, path: str, *stages: Estimator | Transformer
-) -> PipelineModel:
+def _fit_and_save(training: DataFrame, path: str, estimator: Estimator) -> PipelineModel:
     """Fit and save a model, and return it as loaded, so that what is applied is what was saved."""
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        common_terms(training, row_count), inputCol="terms", outputCol="features", binary=True
+    hashing = HashingTF(
+        numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features"
     )
     with Scratch(training.sparkSession) as scratch:
-        vectors = scratch.table(vectorizer.transform(training).select("label", "features"))
-        fitted = Pipeline(stages=list(stages)).fit(vectors)
-        PipelineModel([vectorizer, *fitted.stages]).save(f"{path}/model")
+        vectors = scratch.table(hashing.transform(training).select("label", "features"))
+        PipelineModel([hashing, estimator.fit(vectors)]).save(f"{path}/model")
     return PipelineModel.load(f"{path}/model")
 
 

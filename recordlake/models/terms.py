@@ -1,31 +1,16 @@
 """Model inputs: each row as the set of terms that describe it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordlake.functions.expressions import ColumnOrName
 from recordlake.functions.packed import unpack
 from recordlake.functions.scores import valid_score
 
-# A model knows at most this many terms, so its size does not grow with the data.
-MAX_TERMS = 2048
-
-# Every row has this term, so that even blank texts give a usable vocabulary.
+# Every row has this term, so that even a blank text has something to go by.
 _BASELINE = "<any>"
 
 
-def min_term_rows(row_count: int) -> int:
-    """In how many of so many rows a term must occur for a model to learn anything from it."""
-    return min(max(row_count // 1000, 5), row_count)
-
-
-def common_terms(rows: DataFrame, row_count: int) -> list[str]:
-    """The most common values of the column `terms`. Ties go by text, so a refit gives the same."""
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= min_term_rows(row_count))
-    return [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
-
-
 def words(text: ColumnOrName) -> Column:
     """The distinct lower-case words of a whole text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))

@@ -3,7 +3,8 @@
 Descriptions are clustered by k-means on their words. Left alone, that groups them by shared
 boilerplate. So a word weighs the less, the more it is scattered over the weakness types of the
 classified records. A word that only unclassified records use keeps its weight, and can found a
-theme of its own.
+theme of its own. Words are hashed into a fixed number of cells, so every word counts and the
+centres have a bounded size.
 """
 
 import numpy as np
@@ -11,15 +12,19 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from recordlake.functions.expressions import constant
 from recordlake.functions.packed import pack, unpack
-from recordlake.models.terms import MAX_TERMS, min_term_rows, words
+from recordlake.models.terms import words
 from recordlake.runtime.scratch import Scratch, written
 
 _WORDS_PER_TOPIC = 6
+_CELLS = 1 << 15
+
+# A word in this many rows has half its weight: too few rows cannot show what it keeps to.
+_HALF_WEIGHT_ROWS = 10
 
 
 def find_topics(rows: DataFrame, path: str, topic_count: int = 40, seed: int = 1) -> DataFrame:
@@ -27,19 +32,20 @@ def find_topics(rows: DataFrame, path: str, topic_count: int = 40, seed: int = 1
 
     Returns each record's `topic_id`, the `topic_words`, its own first `weakness_id`, and the
     `topic_weakness` most common in its topic, which `weakness_share` of the topic's classified
-    records have. A description without any known word has no topic.
+    records have. A description without any word has no topic.
     """
     described = rows.select(
         "cve_id",
         F.get(unpack("cwe_ids_all"), 0).alias("weakness_id"),
         words("description_en").alias("words"),
     )
-    weights = _word_weights(described, min_term_rows(rows.count()))
+    cells = _weighted_cells(described)
     with Scratch(rows.sparkSession) as scratch:
         clustered, topic_words = described.withColumn("topic_id", F.lit(None).cast("int")), []
-        if weights:
-            vectors = scratch.table(_with_vectors(described, weights))
-            clustered, topic_words = _cluster(vectors, list(weights), topic_count, seed)
+        if cells:
+            vectors = scratch.table(_with_vectors(described, cells))
+            vocabulary = [cell.word for cell in cells]
+            clustered, topic_words = _cluster(vectors, vocabulary, topic_count, seed)
         members = written(clustered.select("cve_id", "topic_id", "weakness_id"), path)
 
     votes = members.dropna().groupBy("topic_id", "weakness_id").count()
@@ -55,30 +61,38 @@ def find_topics(rows: DataFrame, path: str, topic_count: int = 40, seed: int = 1
     )
 
 
-def _word_weights(described: DataFrame, min_rows: int) -> dict[str, float]:
-    """The most common words, each weighted by how much it keeps to one weakness type."""
+def _cell(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_CELLS)).cast("string")
+
+
+def _weighted_cells(described: DataFrame) -> list[Row]:
+    """The cells in use, each with its commonest `word` and a `weight` for keeping to one type."""
     uses = described.select("weakness_id", F.explode("words").alias("word"))
     classified = F.when(F.col("weakness_id").isNotNull(), F.col("count")).otherwise(0)
-    focus = (F.max(classified) + 1) / (F.sum(classified) + 1)
-    common = (
+    focus, rows = (F.max(classified) + 1) / (F.sum(classified) + 1), F.sum("count")
+    by_word = (
         uses.groupBy("word", "weakness_id")
         .count()
         .groupBy("word")
-        .agg(F.sum("count").alias("rows"), (focus**2).alias("weight"))
-        .where(F.col("rows") >= min_rows)
+        .agg(rows.alias("rows"), (focus**2 * rows / (rows + _HALF_WEIGHT_ROWS)).alias("weight"))
+    )
+    by_cell = by_word.groupBy(_cell(F.col("word")).alias("cell")).agg(
+        F.max_by("word", F.struct("rows", "word")).alias("word"),
+        (F.sum(F.col("rows") * F.col("weight")) / F.sum("rows")).alias("weight"),
     )
-    return {row.word: row.weight for row in common.orderBy(F.desc("rows"), "word").take(MAX_TERMS)}
+    return sorted(by_cell.collect(), key=lambda cell: cell.word)
 
 
-def _with_vectors(described: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Replace `words` by `features`, a vector of their weights scaled to length 1."""
-    scale = Vectors.dense(list(weights.values()))
+def _with_vectors(described: DataFrame, cells: list[Row]) -> DataFrame:
+    """Replace `words` by `features`, a vector of their cells' weights scaled to length 1."""
+    names, scale = [cell.cell for cell in cells], Vectors.dense([cell.weight for cell in cells])
     stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
+        CountVectorizerModel.from_vocabulary(names, inputCol="words", outputCol="present"),
         ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(described).drop("words", "present", "weighted")
+    hashed = described.withColumn("words", F.transform("words", _cell))
+    return PipelineModel(stages).transform(hashed).drop("words", "present", "weighted")
 
 
 def _cluster(

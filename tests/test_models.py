@@ -63,6 +63,35 @@ def test_recent_rows_do_not_shape_the_model(spark, tmp_path):
     assert found["2025 typo 0"] < 3 < found["2020  0"] < 8 < found["2025 overflow 0"]
 
 
+@pytest.mark.parametrize("common_rows", [4000, 20_000])
+def test_rare_words_and_labels_count_however_many_other_rows_there_are(
+    spark, tmp_path, common_rows
+):
+    def word(number: int) -> str:
+        return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    def old(cve_id: str, title: str, weakness: str, score: str) -> dict:
+        cells = {"title": title, "cwe_ids_all": weakness, "cvss_base_score": score}
+        return stored_row(cve_id, date_published="2020-01-01", **cells)
+
+    # 2,500 words are more common than the deciding ones, and 2,100 labels than the rarest.
+    titles = (" ".join(word((12 * n + k) % 2500) for k in range(12)) for n in range(common_rows))
+    rows = [old(f"common {n}", title, "CWE-79", "2") for n, title in enumerate(titles)]
+    rows += [old(f"other {n}", "other", f"CWE-{1000 + n // 2}", "2") for n in range(4200)]
+    rows += [old(f"rare {n}", "dangling pointer", "CWE-416", "9") for n in range(15)]
+    rows += [old("once", "rowhammer bit flip", "CWE-9999", "2")]
+    rows += [stored_row(title, title=title) for title in ("dangling pointer", "rowhammer bit flip")]
+    table = frame(spark, "shard_rows", rows)
+
+    guessed = predictors.suggest_weaknesses(table, str(tmp_path / "weaknesses"))
+    assert by_id(guessed, "predicted_weakness") == {
+        "dangling pointer": "CWE-416",
+        "rowhammer bit flip": "CWE-9999",
+    }
+    scores = by_id(predictors.suggest_scores(table, str(tmp_path / "scores")), "predicted_score")
+    assert scores["dangling pointer"] > 7
+
+
 @pytest.mark.parametrize(
     ("job", "untrained", "trained"),
     [
