@@ -5,10 +5,13 @@ element has the wrong type. So it reads the sound documents, and only those that
 read again through a VARIANT, whose cast turns each misfit into null and keeps its neighbours.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.expressions import ColumnOrName, kept_if
+from recordlake.functions.expressions import ColumnOrName, as_column, kept_if, let
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,6 +23,20 @@ _STRICT_JSON = {
 # Everything up to the end of the next number, outside strings, with a point but no exponent.
 _THROUGH_PLAIN_DECIMAL = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.[0-9]++[eE])*+\.[0-9]++'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Numbers that Java would print in a notation of its own, less any trailing zeros, and a quick test
+# that almost all documents without one fail.
+_AWKWARD_NUMBER = (
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?[eE][-+]?[0-9]++"
+    r"|-?(?:[1-9][0-9]{7,}+\.[0-9]|0\.0{3,}+[1-9])[0-9]*?)0*+(?=\s*+[,\]}])"
+)
+_MAY_HAVE_AWKWARD_NUMBER = r"[:,\[]\s*+-?(?:0\.000|[0-9]{8,}+\.|[0-9][0-9.]*+[eE])"
+
+# The VARIANT parser refuses strings of many millions of characters, so longer ones than this
+# travel beside it.
+_LONG_STRING_BYTES = 1 << 20
+
 # The VARIANT types of numbers written with a point or an exponent. Integers are BIGINT, or a
 # DECIMAL of at least 19 digits.
 _FRACTION_TYPES = r"^(?:DOUBLE|DECIMAL\((?:1[0-8]|[0-9]),0\)|DECIMAL\([0-9]+,[1-9])"
@@ -37,19 +54,21 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     """
     digest = F.xxhash64(text)
     seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    body = _with_numbers_as_written(as_column(text), fields)
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     shape = f"array<struct<{fields}, _seal: bigint>>"
-    strict = F.from_json(sealed, f"list {shape}, rejected string", _STRICT_JSON)
 
-    # A VARIANT would shorten 5.0 to 5. With an exponent it is a double, and keeps its decimal.
-    with_exponents = F.regexp_replace(sealed, _THROUGH_PLAIN_DECIMAL, "$0e0")
-    tolerant = F.try_variant_get(F.try_parse_json(with_exponents), "$.list", shape)
+    def strictly(document: Column) -> Column:
+        read = F.from_json(document, f"list {shape}, rejected string", _STRICT_JSON)
+        return kept_if(read, lambda found: found.rejected.isNull())["list"]
+
+    def either_way(document: Column) -> Column:
+        return F.coalesce(strictly(document), _tolerantly(document, shape, strictly))
 
     def is_intact(read: Column) -> Column:
         return (F.get(read, 0)["_seal"] == digest) & (F.get(read, 2)["_seal"] == digest)
 
-    sound = kept_if(strict, lambda read: read.rejected.isNull())["list"]
-    return F.get(kept_if(F.coalesce(sound, tolerant), is_intact), 1)
+    return F.get(kept_if(let(sealed, either_way), is_intact), 1)
 
 
 def gather(objects: Column, *lists: str) -> Column:
@@ -83,3 +102,40 @@ def leaf_number(leaf: Column) -> Column:
 def leaf_of_type(leaf: Column, data_type: str) -> Column:
     """A variant's value if it was written as that type ('string' or 'bigint'), else null."""
     return F.when(F.schema_of_variant(leaf) == data_type.upper(), leaf.try_cast(data_type))
+
+
+def _with_numbers_as_written(text: Column, fields: str) -> Column:
+    """Quote the numbers that would otherwise read as `1.0E7`, except in variant fields."""
+    variants = "|".join(sorted(set(re.findall(r"(\w+): variant", fields))))
+    skipped = rf'"(?:{variants})"\s*+:\s*+[-+.0-9eE]++|{_STRING}|[^"0-9-]++'
+    through_next = rf"\G((?:{skipped}|(?!{_AWKWARD_NUMBER})[-+.0-9eE]++)*+){_AWKWARD_NUMBER}"
+    quoted = F.regexp_replace(text, through_next, '$1"$3"')
+    return F.when(text.rlike(_MAY_HAVE_AWKWARD_NUMBER), quoted).otherwise(text)
+
+
+def _tolerantly(document: Column, shape: str, strictly: Callable[[Column], Column]) -> Column:
+    """The `list` of a document with junk.
+
+    Very long strings are replaced by their hashes first. They are put back into the JSON of the
+    result, which is free of junk and can be read `strictly`.
+    """
+
+    def stand_in(string: Column) -> Column:
+        return F.concat(F.lit('"'), F.sha2(string, 256), F.lit('"'))
+
+    def read(long: Column) -> Column:
+        def restored(found: Column) -> Column:
+            sound = F.to_json(F.struct(found.alias("list")))
+            whole = F.aggregate(long, sound, lambda text, one: F.replace(text, stand_in(one), one))
+            return F.when(F.size(long) == 0, found).otherwise(strictly(whole))
+
+        short = F.aggregate(long, document, lambda text, one: F.replace(text, one, stand_in(one)))
+        # A VARIANT would shorten 5.0 to 5. With an exponent it is a double, and keeps its decimal.
+        with_exponents = F.regexp_replace(short, _THROUGH_PLAIN_DECIMAL, "$0e0")
+        return let(F.try_variant_get(F.try_parse_json(with_exponents), "$.list", shape), restored)
+
+    def is_long(text: Column) -> Column:
+        return F.octet_length(text) > _LONG_STRING_BYTES
+
+    strings = F.when(is_long(document), F.regexp_extract_all(document, F.lit(_STRING), 0))
+    return let(F.filter(gather(strings), is_long), read)

@@ -44,6 +44,7 @@ def test_only_one_whole_json_object_is_a_record(spark):
     broken = [None, "", " ", "null", "7", f"[{sound}]", json.dumps(sound), sound[:-1], sound * 2]
     broken += [f"{sound} x", f"{sound},{{}}", f"{sound}]}}", f'{sound},{{"_seal":0}}]}}']
     broken += [sound.replace('"', "'"), '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}', '{"a": 01}']
+    broken += ['{0.0005: 1}', '{"a": 01e5}', '{"a": 00.0005}', '{"a": 1.2.0005}']
     broken += [f'{{}}],"list":[{{}},{sound}']
     scanned = scan_tree(tree(spark, [f"\n {sound}\r\n", *broken])).orderBy("file_path")
     statuses = [row.status for row in scanned.select("status").collect()]
@@ -104,6 +105,22 @@ def test_scores_keep_their_written_form(cells):
     assert found == [(text, "4.0") for text in written.values()]
 
 
+def test_a_number_in_a_text_leaf_keeps_its_text(cells):
+    written = ["12345678.5", "0.0005", "-0.00012", "100000000.0", "1e-05", "0.001", "7", "0.0"]
+    cna = {"title": "?", "affected": [{"vendor": ':0.00050, "1e5]', "product": "?"}]}
+    template = json.dumps(record(cna=cna | {"metrics": [score_metric("cvssV3_1", "??")]}))
+    bodies = (template.replace('"??"', "5e-4").replace('"?"', text) for text in written)
+    found = cells("title products vendors cvss_base_score", *bodies)
+    assert found == [(text, text, ':0.00050, "1e5]', "0.0005") for text in written]
+
+
+def test_a_text_of_any_length_is_readable(cells):
+    description = {"lang": "en", "value": 'a "b"' + "c" * 20_000_100}
+    cna = {"descriptions": [description], "metrics": [score_metric("cvssV3_1", 5.0)]}
+    ((text, score),) = cells("description_en cvss_base_score", record(cna=cna))
+    assert (len(text), text[:6], score) == (20_000_105, 'a "b"c', "5.0")
+
+
 def test_the_update_day_ignores_the_migration_stamp(cells):
     stamps = {"datePublished": "2015-01-01T09:00:00Z", "dateUpdated": "2024-08-06T01:00:00Z"}
     migration = container("CVE", "2024-08-06T01:00:00Z")

@@ -27,7 +27,7 @@ def sample(data_root) -> str:
 )
 def test_a_body_is_parsed_once_and_inside_the_jvm(spark, sample, query):
     plan = final_plan(query(spark, sample))
-    assert plan.count("from_json(") == 1
+    assert plan.count("try_variant_get(") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
