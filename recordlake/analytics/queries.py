@@ -15,6 +15,7 @@ from recordlake.analytics import (
     summaries,
     version_ranges,
 )
+from recordlake.operators.records import revised_tree
 from recordlake.sources.tables import read_table, spread
 
 
@@ -127,6 +128,19 @@ def asset_version_range_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return version_ranges.match_versions(installed, _files(spark, sf_dir))
 
 
+def records_for_version(
+    spark: SparkSession,
+    sf_dir: str,
+    vendor: str = "Quorvath",
+    product: str = "Quorvath Kernel",
+    version: str = "2.1",
+    cpe: str = "cpe:2.3:o:quorvath:quorvath_kernel:*",
+) -> DataFrame:
+    """Each record about one product, and whether its ranges confirm or clear a given version."""
+    files = revised_tree(_files(spark, sf_dir), spread(read_table(spark, sf_dir, "range_files")))
+    return version_ranges.records_for_version(files, vendor, product, version, cpe)
+
+
 def dataset_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checks that each stored row fails."""
     return quality.failed_checks(_rows(spark, sf_dir), read_table(spark, sf_dir, "kev_snapshot"))

@@ -1,169 +1,187 @@
 """Checking installed versions against the affected ranges that only the full records hold.
 
-Comparing each installation of a popular product with each of its ranges would be quadratic.
-Instead every range becomes a step up and a step down on its product's version line, and a
-running total along that line tells how many records affect each installed version.
+A record lists *entries*, in any of its containers, each about a product that it names or gives the
+CPE of. An entry's first span that covers a version decides what the entry says about it. If a span
+that cannot be read comes earlier, the entry says 'unknown', and without either its default counts.
+Spans over commits are skipped, and an entry with no others is silent.
+
+A record is *confirmed* if some entry says 'affected', *cleared* if all that speak say 'unaffected',
+and otherwise *undecided*.
+
+Comparing each installation of a popular product with each of its records would be quadratic.
+Instead every change of a verdict becomes a step on its product's version line, and a running total
+along that line gives the counts at each installed version.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions import record_fields as fields
-from recordlake.functions.text import cleaned
-from recordlake.functions.versions import AFTER_ALL, BEFORE_ALL, just_after, version_key
-from recordlake.operators.keys import last_per_key, lookup
+from recordlake.functions.cpe import product_and_version
+from recordlake.functions.documents import gather
+from recordlake.functions.expressions import built_once, let
+from recordlake.functions.text import blank_as_null, cleaned
+from recordlake.functions.versions import BEFORE_ALL, bound_key, just_after, version_key
+from recordlake.operators.keys import lookup
 from recordlake.operators.ordering import SplitWindow
-from recordlake.operators.records import published_records
+from recordlake.operators.records import current_records
+from recordlake.runtime.scratch import pinned
 
-_VERSIONS = """affected: array<struct<vendor: string, product: string, defaultStatus: string,
-    versions: array<struct<version: string, lessThan: string, lessThanOrEqual: string,
-        status: string, versionType: string, changes: array<struct<at: string>>>>>>"""
+_ENTRIES = f"""affected: array<struct<vendor: string, product: string, cpes: array<string>,
+    defaultStatus: string, versions: array<struct<version: string, lessThan: string,
+        lessThanOrEqual: string, status: string, versionType: string,
+        changes: array<struct<at: string, status: string>>>>>>, {fields.APPLICABILITY}"""
 
-# How publishers say that a range has no lower bound, in the version field or after it.
-_OPEN_STARTS = ("", "0", "*", "unspecified")
-_AND_EARLIER = r"(?i)^(\S+) and (?:earlier|prior|before|below)\z"
+# How a span without upper bound says that it reaches down to the first version.
+_AND_EARLIER = " and earlier"
 
-_DEFINITE = ("affected", "unaffected")
-_PRODUCT = ["vendor", "product"]
-_COUNTS = ("named_records", "confirmed_records", "undecided_records")
+_COUNTS = ("named_records", "confirmed_records", "cleared_records")
 
 
 def match_versions(inventory: DataFrame, files: DataFrame) -> DataFrame:
-    """Per installation, the published records that name its product, and their verdicts.
+    """Per installation: the published records about its product, counted by their verdicts.
 
-    A record is *confirmed* if a range covers the installed version, *undecided* if that version
-    or one of the record's ranges cannot be ordered, and otherwise *cleared*.
+    A record is about the product if it has its vendor and name, or its CPE vendor and product.
+    For a version that cannot be read, all are undecided.
     """
-    installations = inventory.select("install_id", "asset_id", *_PRODUCT, "product_version")
-    installed = _with_plain_names(installations).withColumn("at", version_key("product_version"))
-    # A version that cannot be ordered is placed at the start, where it sees all naming records.
-    placed = installed.withColumns(
-        {"ordered": F.col("at").isNotNull(), "at": F.coalesce("at", F.lit(BEFORE_ALL))}
-    )
-    line = SplitWindow(by=_PRODUCT, order=["at"])
-    points = (
-        verdict_steps(files)
-        .unionByName(placed.select(*_PRODUCT, "at"), allowMissingColumns=True)
-        .groupBy(*_PRODUCT, "at")
+    shown = ["install_id", "asset_id", "vendor", "product", "product_version"]
+    keys = _product_keys(F.col("vendor"), F.col("product"), F.array("cpe"))
+    # A version that cannot be read is placed at the start, where it sees all naming records.
+    at = F.coalesce(version_key("product_version"), F.lit(BEFORE_ALL))
+    installed = pinned(inventory.select(*shown, keys.alias("keys"), at.alias("at")).distinct())
+
+    line = SplitWindow(by=["keys"], order=["at"])
+    points = pinned(
+        _verdict_steps(_claims(files, installed.select("keys").distinct()))
+        .unionByName(installed.select("keys", "at"), allowMissingColumns=True)
+        .groupBy("keys", "at")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )
     totals = line.with_running_total(line.split(points), **{name: F.col(name) for name in _COUNTS})
 
-    named, ordered = F.col("named_records"), F.col("ordered")
-    confirmed = F.when(ordered, F.col("confirmed_records")).otherwise(0)
-    undecided = F.when(ordered, F.col("undecided_records")).otherwise(named)
-    return lookup(placed.distinct(), totals, [*_PRODUCT, "at"]).select(
-        *installations.columns,
+    named, is_readable = F.col("named_records"), F.col("at") != BEFORE_ALL
+    confirmed, cleared = (F.when(is_readable, F.col(name)).otherwise(0) for name in _COUNTS[1:])
+    return lookup(installed, totals, ["keys", "at"]).select(
+        *shown,
         named,
         confirmed.alias("confirmed_records"),
-        undecided.alias("undecided_records"),
-        (named - confirmed - undecided).alias("cleared_records"),
+        (named - confirmed - cleared).alias("undecided_records"),
+        cleared.alias("cleared_records"),
     )
 
 
-def records_for_version(files: DataFrame, vendor: str, product: str, version: str) -> DataFrame:
+def records_for_version(
+    files: DataFrame, vendor: str, product: str, version: str, cpe: str = ""
+) -> DataFrame:
     """The records behind the counts of one installation: each `cve_id` with its `verdict`."""
-    at = version_key(F.lit(version))
-    steps = verdict_steps(files).where(
-        (F.col("vendor") == _plain(F.lit(vendor)))
-        & (F.col("product") == _plain(F.lit(product)))
-        & (F.col("at") <= F.coalesce(at, F.lit(BEFORE_ALL)))
-    )
-    verdict = (
-        F.when(at.isNull() | (F.sum("undecided_records") > 0), "undecided")
-        .when(F.sum("confirmed_records") > 0, "confirmed")
-        .otherwise("cleared")
-    )
-    return steps.groupBy("cve_id").agg(verdict.alias("verdict"))
-
-
-def verdict_steps(files: DataFrame) -> DataFrame:
-    """Per record and product, how each count changes `at` a version key: by 1, 0 or -1.
-
-    Overlapping ranges count once, and an unaffected range overrides an affected one.
-    """
-    per_record = ["cve_id", *_PRODUCT]
-    ends = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")),
+    keys = _product_keys(F.lit(vendor), F.lit(product), F.array(F.lit(cpe)))
+    claims = _claims(files, files.sparkSession.range(1).select(keys.alias("keys")))
+    at = F.col("at")
+    verdict = F.when(at.isNull(), "undecided").otherwise(_verdict(F.col("entries"), at))
+    placed = claims.withColumn("at", version_key(F.lit(version)))
+    return placed.select("cve_id", verdict.alias("verdict"))
+
+
+def _claims(files: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, given by its `keys`, and record about it: the record's `entries` that speak."""
+    listed = F.array_compact(gather(fields.containers(), "affected")).alias("listed")
+    cpes = fields.product_identifiers().alias("cpes")
+    records = current_records(files, fields.record_schema(_ENTRIES), listed, cpes)
+
+    # A last, null entry stands for all the record's CPE names, also those outside any entry.
+    entry, nothing = F.col("entry"), F.lit(None)
+    own_cpes = F.when(entry.isNull(), F.col("cpes")).otherwise(entry.cpes)
+    keys = _product_keys(entry.vendor, entry.product, own_cpes)
+    entries = records.withColumn("entry", F.explode(F.concat("listed", F.array(nothing))))
+    by_key = entries.select("cve_id", entry, F.explode(keys).alias("key"))
+    matching = lookup(by_key, products.withColumn("key", F.explode("keys")), ["key"], "inner")
+    return matching.groupBy("keys", "cve_id").agg(F.collect_set(_spoken("entry")).alias("entries"))
+
+
+def _verdict_steps(claims: DataFrame) -> DataFrame:
+    """Per record and product, how each count changes `at` a version key: by 1, 0 or -1."""
+    spans = gather(F.col("entries"), "spans")
+    turns = F.concat(spans["start"], spans["end"], gather(spans, "changes")["at"])
+    points = F.array_union(F.array_compact(turns), F.array(F.lit(BEFORE_ALL)))
+    verdicts = F.transform(
+        points, lambda at: F.struct(at.alias("at"), _verdict(F.col("entries"), at).alias("verdict"))
     )
-    along = Window.partitionBy(*per_record).orderBy("at")
-
-    def inside(kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("step")).otherwise(0)).over(along) > 0
-
-    confirmed = inside("affected") & ~inside("unaffected")
-    undecided = inside("unknown") & ~inside("affected") & ~inside("unaffected")
-    levels = dict(zip(_COUNTS, (inside("named"), confirmed, undecided)))
+    verdict, along = F.col("verdict"), Window.partitionBy("keys", "cve_id").orderBy("at")
+    levels = (on.cast("int") for on in (F.lit(True), verdict == "confirmed", verdict == "cleared"))
     return (
-        _ranges(files)
-        .select(*per_record, "kind", F.inline(ends))
-        .select(*per_record, "at", *(on.cast("int").alias(name) for name, on in levels.items()))
-        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(along) for name in _COUNTS})
-    )
-
-
-def _ranges(files: DataFrame) -> DataFrame:
-    """Version keys from `start` to before `end` of which a record says something.
-
-    The `kind` is 'affected', 'unaffected' or 'unknown'. Besides, each product is 'named' over all
-    versions, and 'unknown' over all if the record gives no range or one that cannot be ordered.
-    """
-
-    def span(kind: Column, start: Column, end: Column) -> Column:
-        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
-
-    def throughout(kind: Column) -> Column:
-        return span(kind, F.lit(BEFORE_ALL), F.lit(AFTER_ALL))
-
-    start, end = F.col("start"), F.col("end")
-    status, default = F.col("status"), F.col("defaultStatus")
-    is_plain = ~F.col("versionType").eqNullSafe("git") & F.col("changes").isNull()
-    is_readable = is_plain & (start < end) & status.isin(*_DEFINITE)
-    left_to_default = status.isNull() & default.isin(*_DEFINITE)
-    spans = F.array(
-        throughout(F.lit("named")),
-        F.when(default.isin("affected", "unknown"), throughout(default)),
-        F.when(is_readable, span(status, start, end))
-        .when(left_to_default, None)
-        .otherwise(throughout(F.lit("unknown"))),
+        claims.select("keys", "cve_id", F.inline(verdicts))
+        .withColumns(dict(zip(_COUNTS, levels)))
+        .select("keys", "at", *((F.col(n) - F.lag(n, 1, 0).over(along)).alias(n) for n in _COUNTS))
     )
-    entries = _with_bounds(_version_entries(files))
-    return entries.select("cve_id", *_PRODUCT, F.inline(F.array_compact(spans)))
 
 
-def _version_entries(files: DataFrame) -> DataFrame:
-    """One row per published id, named product and element of its `versions`, or one without."""
-    published = published_records(files, fields.record_schema(_VERSIONS))
-    claims = published.where(F.col("cve_id") != "").select(
-        "cve_id", "file_path", fields.cna().affected.alias("affected")
-    )
-    entries = last_per_key(claims, ["cve_id"], ["file_path"]).select("cve_id", F.inline("affected"))
-    return (
-        _with_plain_names(entries)
-        .where(~F.col("product").isin("", *fields.NOT_APPLICABLE))
-        .select("cve_id", *_PRODUCT, "defaultStatus", F.inline_outer(F.array_compact("versions")))
+def _verdict(entries: Column, at: Column) -> Column:
+    """What a record with these `_spoken` entries concludes for the version key `at`."""
+
+    def status(span: Column) -> Column:
+        reached = F.array_max(F.filter(span.changes, lambda change: change.at <= at))
+        return F.when(span.unreadable, "unknown").otherwise(F.coalesce(reached.status, span.status))
+
+    def says(entry: Column) -> Column:
+        deciding = F.filter(
+            entry.spans, lambda span: span.unreadable | ((span.start <= at) & (at < span.end))
+        )
+        return F.coalesce(let(F.get(deciding, 0), status), entry.default)
+
+    def conclusion(said: Column) -> Column:
+        all_clear = F.array_distinct(said) == F.array(F.lit("unaffected"))
+        confirmed = F.when(F.array_contains(said, "affected"), "confirmed")
+        return confirmed.when(all_clear, "cleared").otherwise("undecided")
+
+    return let(F.transform(entries, says), conclusion)
+
+
+@built_once
+def _spoken(name: str) -> Column:
+    """An entry as its `default` and its `spans` of version keys; null if it is silent."""
+
+    def keyed(span: Column) -> Column:
+        version = cleaned(span.version)
+        below, up_to = (
+            blank_as_null(cleaned(span[end])) for end in ("lessThan", "lessThanOrEqual")
+        )
+        from_first = below.isNull() & up_to.isNull() & version.endswith(_AND_EARLIER)
+        itself = version_key(F.regexp_replace(version, rf"{_AND_EARLIER}\z", ""))
+        last = F.when(up_to.isNotNull(), bound_key(up_to)).otherwise(itself)
+        return F.struct(
+            F.when(from_first, BEFORE_ALL).otherwise(version_key(version)).alias("start"),
+            F.when(below.isNotNull(), bound_key(below)).otherwise(just_after(last)).alias("end"),
+            cleaned(span.status).alias("status"),
+            F.transform(F.array_compact(gather(span.changes)), _keyed_change).alias("changes"),
+        )
+
+    def checked(span: Column) -> Column:
+        unplaced = F.exists(span.changes, lambda change: change.at.isNull())
+        return span.withField("unreadable", span.start.isNull() | span.end.isNull() | unplaced)
+
+    entry = F.col(name)
+    listed = F.array_compact(gather(entry.versions))
+    spans = F.filter(listed, lambda span: cleaned(span.versionType) != "git")
+    spoken = F.struct(
+        cleaned(entry.defaultStatus).alias("default"),
+        F.transform(F.transform(spans, keyed), checked).alias("spans"),
     )
+    return F.when(entry.isNotNull() & ((F.size(listed) == 0) | (F.size(spans) > 0)), spoken)
 
 
-def _with_bounds(entries: DataFrame) -> DataFrame:
-    """Add the `start` and the exclusive `end` of each version entry, null where unreadable."""
-    version, upper = _plain(F.col("version")), F.coalesce("lessThan", "lessThanOrEqual")
-    is_open_below = version.isin(*_OPEN_STARTS) | (upper.isNull() & version.rlike(_AND_EARLIER))
-    last = F.coalesce(upper, F.regexp_replace(version, _AND_EARLIER, "$1"))
-    start = F.when(is_open_below, BEFORE_ALL).otherwise(version_key("version"))
-    end = (
-        F.when(last == "*", AFTER_ALL)
-        .when(F.col("lessThan").isNotNull(), F.col("last_key"))
-        .otherwise(just_after(F.col("last_key")))
-    )
-    keyed = entries.withColumn("last_key", version_key(last))
-    return keyed.withColumns({"start": start, "end": end})
+def _keyed_change(change: Column, place: Column) -> Column:
+    """Of two changes, the one at the later version is greater, and on a tie the later listed."""
+    at, status = version_key(change.at).alias("at"), cleaned(change.status).alias("status")
+    return F.struct(at, place.alias("place"), status)
 
 
-def _with_plain_names(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: _plain(F.col(name)) for name in _PRODUCT})
+def _product_keys(vendor: Column, product: Column, cpes: Column) -> Column:
+    """What a product is matched by, in any case: its real names, and those in its CPEs."""
 
+    def real(name: Column) -> Column:
+        return F.nullif(blank_as_null(F.lower(cleaned(name))), F.lit("n/a"))
 
-def _plain(name: Column) -> Column:
-    return F.lower(cleaned(name))
+    # No cleaned text holds a line feed, so a name can never equal a CPE.
+    name = F.concat(real(vendor), F.lit("\n"), real(product))
+    identified = F.transform(gather(cpes), lambda cpe: product_and_version(cleaned(cpe)).product)
+    return F.array_distinct(F.array_compact(F.concat(F.array(name), identified)))

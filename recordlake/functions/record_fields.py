@@ -39,9 +39,10 @@ TEXTS = "title: string, descriptions: array<struct<lang: string, value: string>>
 METRICS = f"""metrics: array<struct<{_BLOCKS},
     other: struct<type: string, content: struct<options: array<map<string, string>>>>>>"""
 WEAKNESSES = "problemTypes: array<struct<descriptions: array<struct<cweId: string>>>>"
-PRODUCTS = """affected: array<struct<vendor: string, product: string, cpes: array<string>>>,
-    cpeApplicability: array<struct<nodes: array<struct<
-        cpeMatch: array<struct<criteria: string>>>>>>"""
+APPLICABILITY = """cpeApplicability: array<struct<nodes: array<struct<
+    cpeMatch: array<struct<criteria: string>>>>>>"""
+PRODUCTS = f"""affected: array<struct<vendor: string, product: string, cpes: array<string>>>,
+    {APPLICABILITY}"""
 REPLACEMENTS = "replacedBy: array<string>"
 
 

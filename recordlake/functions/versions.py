@@ -9,23 +9,34 @@ from recordlake.functions.text import cleaned
 # Keys below and above that of any version.
 BEFORE_ALL, AFTER_ALL = "", "~"
 
-_VERSION = r"^v?([0-9]{1,18}(?:\.[0-9]{1,18})*+)(?:-([0-9a-z.]+))?(?:\+[0-9a-z.-]+)?\z"
+_VERSION = r"^([0-9]{1,18}(?:\.[0-9]{1,18})*+)(?:-([0-9A-Za-z]+))?\z"
+_WILDCARD = r"^(?:[0-9]{1,18}\.)*+\*\z"
 
 
 def version_key(version: ColumnOrName) -> Column:
-    """A key by which 1.9 < 1.10-rc2 < 1.10-rc10 < 1.10 = 1.10.0 < 1.10.1.
+    """A key by which 1.9 < 1.10-rc1 < 1.10 = 1.10.0 < 1.10.1. Tags compare as text.
 
     It is null for what cannot be ordered, such as a commit hash or free text.
     """
 
     def key(text: Column) -> Column:
-        release = F.regexp_replace(F.regexp_extract(text, _VERSION, 1), r"(?:\.0+)+\z", "")
-        preview = F.regexp_extract(text, _VERSION, 2)
+        release = F.regexp_replace(F.regexp_extract(text, _VERSION, 1), r"(?:\.0++)++\z", "")
+        tag = F.regexp_extract(text, _VERSION, 2)
         # '!' sorts before '#', and both before the '.' that leads on to a further number.
-        ending = F.when(preview == "", "#").otherwise(F.concat(F.lit("!"), preview))
-        return F.when(text.rlike(_VERSION), _with_even_numbers(F.concat(release, ending)))
+        ending = F.when(tag == "", "#").otherwise(F.concat(F.lit("!"), tag))
+        return F.when(text.rlike(_VERSION), F.concat(_with_even_numbers(release), ending))
 
-    return let(F.lower(cleaned(version)), key)
+    return let(cleaned(version), key)
+
+
+def bound_key(bound: ColumnOrName) -> Column:
+    """Like `version_key`, but the last number may be `*`, which is above every number."""
+
+    def key(text: Column) -> Column:
+        open_ended = _with_even_numbers(F.translate(text, "*", AFTER_ALL))
+        return F.when(text.rlike(_WILDCARD), open_ended).otherwise(version_key(text))
+
+    return let(cleaned(bound), key)
 
 
 def just_after(key: Column) -> Column:

@@ -8,7 +8,7 @@ from recordlake.functions.expressions import all_that_hold, built_once, first_th
 from recordlake.functions.ids import id_year, is_well_formed
 from recordlake.functions.record_fields import WHOLE_ROW, cna, metadata, record_schema
 from recordlake.functions.text import blank_as_null
-from recordlake.operators.keys import lookup
+from recordlake.operators.keys import last_per_key, lookup
 from recordlake.runtime.scratch import pinned
 
 # The states that a record can be in. Only published records belong in the dataset.
@@ -65,6 +65,19 @@ def published_records(files: DataFrame, schema: str = WHOLE_ROW) -> DataFrame:
     return scan_tree(files, schema).where(is_published())
 
 
+def current_records(files: DataFrame, schema: str, *values: Column) -> DataFrame:
+    """The `cve_id` and these `values` of the records that a rebuild keeps, one per id."""
+    usable = published_records(files, schema).where(id_year("cve_id").isNotNull())
+    found = usable.select("cve_id", "file_path", *values)
+    return last_per_key(found, ["cve_id"], ["file_path"]).drop("file_path")
+
+
+def revised_tree(files: DataFrame, newer: DataFrame) -> DataFrame:
+    """The tree after the `newer` files have been copied over it."""
+    kept = files.join(newer, "file_path", "left_anti")
+    return kept.unionByName(newer, allowMissingColumns=True)
+
+
 def count_by_folder_year(records: DataFrame) -> DataFrame:
     return records.groupBy("folder_year").agg(F.count("*").alias("published_count"))
 

@@ -14,7 +14,7 @@ from recordlake.functions.ids import id_year, is_well_formed, mentioned_ids, nat
 from recordlake.functions.packed import is_cut, pack_capped, unpack
 from recordlake.functions.scores import score, severity, v31_base_score, valid_score, vector_metric
 from recordlake.functions.text import cleaned, shortened, whole_number
-from recordlake.functions.versions import version_key
+from recordlake.functions.versions import bound_key, version_key
 from tests.support import MID, NEW, OLD, evaluate, settings
 
 
@@ -152,8 +152,18 @@ def test_cpe_fields_keep_escaped_colons(spark):
 
 
 def test_version_keys_sort_in_version_order(spark):
-    versions = ["0", "0.9", "1-rc1", "1", "1.0.1", "1.9", "1.10-rc2", "1.10-RC10", "v1.10", "10"]
+    versions = ["0", "0.9", "1-rc1", "1", "1.0.1", "1.9", "1.10-RC2", "1.10-rc10", "1.10-rc2", "10"]
     keys = evaluate(spark, version_key("text"), versions)
     assert sorted(set(keys)) == keys
-    assert len(set(evaluate(spark, version_key("text"), ["1.10", "1.10.0", " 01.10+build"]))) == 1
-    assert set(evaluate(spark, version_key("text"), ["*", "", None, "9fa3c", "1 or 2"])) == {None}
+    assert len(set(evaluate(spark, version_key("text"), ["1.10", "1.10.0", " 01.10.00"]))) == 1
+    unreadable = ["*", "1.*", "", None, "9fa3c", "1 or 2", "v1", "1-", "1-a.b", "1" * 19]
+    assert set(evaluate(spark, version_key("text"), unreadable)) == {None}
+
+
+def test_a_wildcard_bound_is_above_every_number_in_its_place(spark):
+    bounds = [
+        "6", "6.0.9", "6.0.*", "6.1-rc1", "6.1", "6.1." + "9" * 18, "6.1.*", "6.2", "6.*", "*"
+    ]
+    keys = evaluate(spark, bound_key("text"), bounds)
+    assert sorted(set(keys)) == keys
+    assert set(evaluate(spark, bound_key("text"), ["6.*.1", "6.*-rc1", "6*"])) == {None}

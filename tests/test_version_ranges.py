@@ -32,26 +32,70 @@ def counts(spark, installations, files) -> dict:
 
 
 # What each kind of entry says about version 2.0.
+FINE, BY_DEFAULT = {"status": "unaffected"}, {"defaultStatus": "affected"}
+WIDE, COMMITS = {"version": "1", "lessThan": "3"}, {"version": "9fa3c", "versionType": "git"}
 VERDICTS = [
     ("confirmed", [{"version": "2.0.0"}], {}),
     ("confirmed", [{"version": "2", "lessThan": "2.0.1"}], {}),
-    ("confirmed", [{"version": "0", "lessThanOrEqual": "2.0"}], {}),
+    ("confirmed", [{"version": "0", "lessThan": "", "lessThanOrEqual": "2.0"}], {}),
     ("confirmed", [{"version": "1.10", "lessThan": "*"}], {}),
-    ("confirmed", [{"version": "2.0 and earlier"}], {}),
-    ("confirmed", [{"version": "abc", "lessThan": "def"}, {"version": "2.0"}], {}),
-    ("confirmed", [{"version": "3", "status": "unaffected"}], {"defaultStatus": "affected"}),
-    ("confirmed", [], {"defaultStatus": "affected"}),
-    ("cleared", [{"version": "1", "lessThan": "2.0"}], {}),
-    ("cleared", [{"version": "2.0-rc1 and earlier"}], {}),
-    ("cleared", [{"version": "2", "status": "unaffected"}], {"defaultStatus": "affected"}),
+    ("confirmed", [{"version": "2.0  and earlier"}], {}),
+    ("confirmed", [COMMITS, {"version": "2.0"}, {"version": "abc"}], {}),
+    ("confirmed", [WIDE, WIDE | FINE], {}),
+    ("confirmed", [WIDE | {"changes": [{"at": "2.0.1"} | FINE, "junk"]}], {}),
+    (
+        "confirmed",
+        [WIDE | {"changes": [{"at": "2"} | FINE, {"at": "2.0", "status": "affected"}]}],
+        {},
+    ),
+    ("confirmed", [{"version": "3"} | FINE], BY_DEFAULT),
+    ("confirmed", [{"version": "3", "lessThan": "1"} | FINE], BY_DEFAULT),
+    ("confirmed", [], BY_DEFAULT),
+    ("cleared", [{"version": "1", "lessThan": "2.0"}], {"defaultStatus": "unaffected"}),
+    ("cleared", [{"version": "2.0-rc1 and earlier"}], {"defaultStatus": "unaffected"}),
+    ("cleared", [{"version": "2"} | FINE], BY_DEFAULT),
+    ("cleared", [{"version": "1.9", "lessThanOrEqual": "2.0.*"} | FINE], BY_DEFAULT),
+    (
+        "cleared",
+        [WIDE | {"changes": [{"at": "1.5"} | FINE, {"at": "1.2", "status": "affected"}]}],
+        {},
+    ),
     ("cleared", [], {"defaultStatus": "unaffected"}),
-    ("undecided", [{"version": "1", "lessThan": "3", "versionType": "git"}], {}),
-    ("undecided", [{"version": "1", "lessThan": "3", "changes": [{"at": "1.5"}]}], {}),
-    ("undecided", [{"version": "some builds"}], {}),
+    ("undecided", [COMMITS], BY_DEFAULT),
+    ("undecided", [{"version": "some builds"} | FINE], BY_DEFAULT),
+    ("undecided", [{"version": "abc", "lessThan": "def"}, {"version": "2.0"}], {}),
+    ("undecided", [WIDE | {"changes": [{"at": "spring"} | FINE]}], {}),
+    ("undecided", [WIDE | {"status": "Affected"}], {}),
+    ("undecided", [{"version": "1"}], {}),
     ("undecided", [], {}),
 ]
 
 
+def test_entries_of_all_containers_match_by_name_or_by_cpe(spark):
+    def entry(default: str, **names) -> dict:
+        return {"defaultStatus": default, **(names or {"vendor": "Acme", "product": "Tool"})}
+
+    cpe = "cpe:2.3:a:acme:tool:*"
+    by_cpe = entry("affected", cpes=["cpe:2.3:o:ACME:tool:7"])
+    mentioned = {"cpeApplicability": [{"nodes": [{"cpeMatch": [{"criteria": cpe}]}]}]}
+    silent = entry("affected") | {"versions": [COMMITS]}
+    bodies = {
+        "confirmed": record(cna={"affected": [entry("unaffected")]}, adp=[{"affected": [by_cpe]}]),
+        "cleared": record(cna={"affected": [silent, "junk", entry("unaffected")]} | mentioned),
+        "undecided": record(cna={"affected": [entry("affected", vendor="Other")]} | mentioned),
+        None: record(cna={"affected": [entry("affected", vendor="n/a", product="n/a")]}),
+    }
+    for number, body in enumerate(bodies.values()):
+        body["cveMetadata"]["cveId"] = f"CVE-2024-{number}"
+    files = list(map(record_file, bodies.values()))
+    found = records_for_version(frame(spark, "record_files", files), "Acme", "Tool", "2", cpe)
+    assert [row.verdict for row in sorted(found.collect())] == list(filter(None, bodies))
+
+    installations = [installed(1, "2") | {"cpe": cpe}, installed(2, "2")]
+    installations += [installed(3, "2", "n/a") | {"vendor": "n/a", "cpe": cpe}]
+    assert counts(spark, installations, files) == {1: (1, 1, 1), 2: (0, 0, 2), 3: (1, 2, 0)}
+
+
 def test_each_kind_of_range_gives_its_verdict(spark):
     files = [
         affecting(f"CVE-2024-{at}", *versions, **entry)
@@ -67,9 +111,9 @@ def test_each_kind_of_range_gives_its_verdict(spark):
     ]
     installations += [installed(4, "2.0", product="Other"), installed(5, "2.0", product=None)]
     assert counts(spark, installations, files) == {
-        1: (8, 4, 4),
-        2: (0, 16, 0),
-        3: (0, 16, 0),
+        1: (12, 7, 6),
+        2: (0, 25, 0),
+        3: (0, 25, 0),
         4: (0, 0, 0),
         5: (0, 0, 0),
     }
@@ -94,6 +138,7 @@ def test_running_totals_equal_comparing_every_pair(spark):
             f"CVE-2024-{at}",
             *({"version": text(low), "lessThanOrEqual": text(high)} for low, high in ranges),
             product=name,
+            defaultStatus="unaffected",
         )
         for at, (name, ranges) in enumerate(records)
     ]
