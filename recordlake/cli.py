@@ -16,8 +16,11 @@ from recordlake.plans.refresh import refresh, refresh_flags
 from recordlake.runtime.files import Location
 from recordlake.runtime.session import build_session
 from recordlake.sinks.data_folder import STATS_REPORT, DataFolder
+from recordlake.sinks.plain_folder import PlainFolder
 from recordlake.sources.files import RecordTree, read_catalog, read_change_log
+from recordlake.sources.plain_folder import PlainFiles
 from recordlake.sources.tables import SCHEMAS
+from recordlake.state import DESCRIPTION_CHARS_KEY
 from recordlake.views import register_views
 
 Command = Callable[[DataFolder, argparse.Namespace], None]
@@ -37,7 +40,7 @@ def _refresh(folder: DataFolder, args: argparse.Namespace) -> None:
         kev_catalog=_feed(folder.spark, "kev_catalog", args.catalog),
     )
     result = refresh(folder, feeds, _options(folder, args))
-    print(result.line, result.edition.text(STATS_REPORT), sep="\n\n")
+    print(result.report, result.edition.text(STATS_REPORT), sep="\n\n")
 
 
 def _flags(folder: DataFolder, args: argparse.Namespace) -> None:
@@ -54,7 +57,13 @@ def _catch_up(folder: DataFolder, args: argparse.Namespace) -> None:
 
 def _import(folder: DataFolder, args: argparse.Namespace) -> None:
     """Take over a dataset that was kept as plain CSV files."""
-    print(maintenance.import_csv(folder, args.source, _options(folder, args)).text(STATS_REPORT))
+    source = PlainFiles.from_folder(folder.spark, args.source)
+    print(maintenance.import_plain(folder, source, _options(folder, args)).text(STATS_REPORT))
+
+
+def _export(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Publish the dataset as plain files that other tools can read by pattern."""
+    maintenance.export_plain(folder, PlainFolder(folder.spark, args.target), not args.no_verify)
 
 
 def _reband(folder: DataFolder, args: argparse.Namespace) -> None:
@@ -98,10 +107,16 @@ def _feed(spark: SparkSession, name: str, path: str | None) -> DataFrame | Recor
 
 
 def _options(folder: DataFolder, args: argparse.Namespace) -> Options:
-    """The options that were given, on top of the defaults and the dataset's own bands."""
+    """The options that were given, on top of the defaults and the dataset's own shape."""
+    edition = folder.current()
+    remembered = {
+        "bands": edition.state.bands,
+        "range_ids": edition.manifest.range_ids,
+        "max_description_chars": edition.state.values.get(DESCRIPTION_CHARS_KEY),
+    }
     given = {field.name: getattr(args, field.name, None) for field in fields(Options)}
-    given["bands"] = args.bands or folder.current().state.bands
-    return Options(**{name: value for name, value in given.items() if value is not None})
+    settings = (*remembered.items(), *given.items())
+    return Options(**{name: value for name, value in settings if value is not None})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,8 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     command("flags", _flags, writes=True).add_argument("--catalog", required=True)
     backlog = command("catch-up", _catch_up, writes=True)
     backlog.add_argument("--fetches", required=True)
-    backlog.add_argument("--through", type=date.fromisoformat, help="the last complete day")
+    backlog.add_argument("--through", type=date.fromisoformat, help="the last day to apply")
     command("import", _import, writes=True).add_argument("--source", required=True)
+    plain = command("export", _export)
+    plain.add_argument("--target", required=True, help="the folder for shards/*.csv and the rest")
+    plain.add_argument("--no-verify", action="store_true", help="do not read the shards back")
     command("reband", _reband, writes=True)
     command("rewind", _rewind).add_argument("--cursor", required=True)
     command("files", _files)
@@ -150,6 +168,7 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
         help="the last year of each band but the newest, such as 2022,2025; it is remembered",
     )
     parser.add_argument("--max-description-chars", type=int, help="shorten longer descriptions")
-    parser.add_argument("--max-shard-bytes", type=int, help="split and report larger shards")
+    parser.add_argument("--range-ids", type=int, help="consecutive ids per file; it is remembered")
+    parser.add_argument("--max-shard-bytes", type=int, help="report larger shards")
     parser.add_argument("--max-change-rows", type=int, help="write only a header above this")
     parser.add_argument("--run-utc", help="the time under which the run is filed; by default now")

@@ -1,5 +1,8 @@
 """CSV held in a text column: minimal quoting, doubled inner quotes, plain backslashes."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,17 +13,21 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _ROW = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
+# The file name that stands for the empty name, which escaping never produces, and what it does.
+_EMPTY_STEM = "%"
+_ESCAPED_STEM = r"^(?:[\w~-]|%[0-9A-F]{2})++\z"
+
 
 @built_once
 def csv_line(*names: str) -> Column:
     """The named text columns as one CSV row, without its line end."""
-    quote, doubled = F.lit('"'), F.lit('""')
+    mark, doubled = F.lit('"'), F.lit('""')
 
     def cell(name: str) -> Column:
         text = F.coalesce(name, F.lit(""))
         special = text.contains(",") | text.contains('"')
         special = special | text.contains("\n") | text.contains("\r")
-        quoted = F.concat(quote, F.replace(text, quote, doubled), quote)
+        quoted = F.concat(mark, F.replace(text, mark, doubled), mark)
         return F.when(special, quoted).otherwise(text)
 
     return F.concat_ws(",", *map(cell, names))
@@ -51,3 +58,14 @@ def split_cells(row: ColumnOrName) -> Column:
 
     cells = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
     return F.transform(cells, unquoted)
+
+
+def file_stem(name: str) -> str:
+    """A name with whatever could hide a file or leave its folder escaped, points included."""
+    return re.sub("^_", "%5F", quote(name, safe="").replace(".", "%2E")) or _EMPTY_STEM
+
+
+def name_of_stem(stem: Column) -> Column:
+    """The reverse of `file_stem`. What that cannot have produced stays as it is."""
+    decoded = F.when(stem.rlike(_ESCAPED_STEM), F.try_url_decode(stem))
+    return F.coalesce(F.when(stem == _EMPTY_STEM, ""), decoded, stem)

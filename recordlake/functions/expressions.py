@@ -1,7 +1,7 @@
 """Helpers for composing large column expressions."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import lru_cache, reduce, wraps
 from typing import Any
 
@@ -31,6 +31,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(text: Column, values: Collection[str]) -> Column:
+    """Like `isin`, but the values are sent to Spark in one piece."""
+    return Column(text._jc.isInCollection(sorted(values)))
+
+
 def first_that_holds(conditions: Mapping[Any, Column], otherwise: Any = None) -> Column:
     """The key of the first true condition."""
     (label, condition), *later = conditions.items()

@@ -1,4 +1,4 @@
-"""Record ids: their shape, their year and their natural order."""
+"""Record ids: their shape, their year, their natural order and their ranges."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from recordlake.functions.text import blank_as_null, matches
 
 ID_PATTERN = "CVE-[0-9]{4}-[0-9]+"
 
+# How many consecutive sequence numbers of a year make one range of ids.
+RANGE_IDS = 100_000
+
 _YEAR = r"^[^-]*-([0-9]{1,9})(?:-|\z)"
 _YEAR_AND_SEQUENCE = r"^[^-]*-([0-9]{1,9})-([0-9]{1,18})\z"
 _AFTER_ALL_YEARS = 10**9
@@ -40,6 +43,18 @@ def natural_key(cve_id: ColumnOrName) -> Column:
     )
 
 
+@built_once
+def id_range(cve_id: ColumnOrName, range_ids: int = RANGE_IDS) -> Column:
+    """The digits that name the id's range: its year, then its block of `range_ids` numbers.
+
+    They sort in natural order. All ids that lack either number share the last range.
+    """
+    key, block_digits = natural_key(cve_id), len(str((10**18 - 1) // range_ids))
+    block = F.call_function("div", key.sequence, F.lit(range_ids))
+    year = F.lpad(key.year.cast("string"), len(str(_AFTER_ALL_YEARS)), "0")
+    return F.concat(year, F.lpad(block.cast("string"), block_digits, "0"))
+
+
 def mentioned_ids(text: ColumnOrName) -> Column:
     """The distinct well-formed ids that occur anywhere in the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(ID_PATTERN), 0))

@@ -41,11 +41,13 @@ def latest_answers(wanted: DataFrame, fetches: DataFrame, schema: str = WHOLE_RO
     """Each wanted `cve_id` and `record_link` with its latest fetch, checked.
 
     An older fetch never stands in for a failed one, since it may predate the announced change.
-    Only the latest bodies of wanted ids are parsed.
+    The latest are chosen on the narrow columns, and only their bodies are sorted and parsed.
     """
     key = ["cve_id", "record_link"]
     wanted = wanted.select(*key)
-    latest = last_per_key(lookup(fetches, wanted, key, "left_semi"), key, FETCH_ORDER)
+    attempts = lookup(fetches.select(*key, *FETCH_ORDER), wanted, key, "left_semi")
+    chosen = last_per_key(attempts, key, FETCH_ORDER).select(*key, "fetch_id")
+    latest = lookup(fetches, chosen, chosen.columns, "left_semi").dropDuplicates(key)
     return check_fetches(wanted.join(latest, key, "left"), schema)
 
 

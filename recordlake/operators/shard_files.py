@@ -4,6 +4,8 @@ Spark's CSV reader binds columns by position under one schema for all files. Ext
 different times lack, add or reorder columns, so here each file is read by its own header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,22 @@ from recordlake.functions.text import blank_as_null, or_blank, whole_number
 from recordlake.operators.keys import last_per_key
 
 
-def stack_files(files: DataFrame) -> DataFrame:
-    """Every data row of the `.csv` files: its `file_path`, its `row_no` and the dataset columns.
+def stack_files(files: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Every data row of the `.csv` files: its `file_path`, `part_no`, `row_no` and `columns`.
 
+    A large file may come as several rows that are numbered in `part_no`, each with the header.
     A column that the file lacks is null, and a cell missing from a short row is ''.
     """
-    header = F.col("header")
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in COLUMNS))
+    header, origin = F.col("header"), ["file_path", "part_no"]
+    if "part_no" not in files.columns:
+        files = files.withColumn("part_no", F.lit(0))
+    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in columns))
     lines = (
         files.where(F.col("file_path").endswith(".csv"))
-        .select("file_path", split_rows("csv_text").alias("lines"))
+        .select(*origin, split_rows("csv_text").alias("lines"))
         .withColumn("header", split_cells(F.get("lines", 0)))
         .withColumn("places", places)
-        .select("file_path", "places", F.posexplode("lines").alias("row_no", "line"))
+        .select(*origin, "places", F.posexplode("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
         .withColumn("cells", split_cells("line"))
     )
@@ -36,14 +41,15 @@ def stack_files(files: DataFrame) -> DataFrame:
     def cell_at(place: Column) -> Column:
         return F.when(place >= 0, or_blank(F.get("cells", place)))
 
-    cells = (cell_at(F.col("places")[index]).alias(name) for index, name in enumerate(COLUMNS))
-    return lines.select("file_path", "row_no", *cells)
+    cells = (cell_at(F.col("places")[index]).alias(name) for index, name in enumerate(columns))
+    return lines.select(*origin, "row_no", *cells)
 
 
 def rows_by_id(files: DataFrame) -> DataFrame:
     """Each file's last row for each id, with '' for anything missing."""
     rows = stack_files(files).fillna("", list(COLUMNS))
-    return last_per_key(rows, ["file_path", "cve_id"], ["row_no"]).drop("row_no")
+    order = ["part_no", "row_no"]
+    return last_per_key(rows, ["file_path", "cve_id"], order).drop(*order)
 
 
 def with_types(rows: DataFrame) -> DataFrame:

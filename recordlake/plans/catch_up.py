@@ -1,100 +1,107 @@
 """Working off a backlog of downloads as one delta run per day.
 
-Each day's run builds on the day before, but running them one by one would rewrite the dataset
-once per day. A window over each id's days tells what every run would have done, so a stretch of
-days takes one merge, and still gets a change file and a run line for each day.
+Each run is committed together with a ledger of the downloads that it applied. What is still to do
+follows from that ledger, not from a date, so a download that lands late is never passed over.
 """
 
-from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.dates import utc_date
 from recordlake.operators import merge
 from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
-from recordlake.operators.keys import last_per_key
-from recordlake.plans.delta import CHANGED_ROWS, merge_changes, require_same_bands
+from recordlake.operators.keys import last_per_key, lookup
+from recordlake.plans.delta import CHANGED_ROWS, continued, merge_changes
 from recordlake.plans.options import Options
-from recordlake.plans.refresh import publish
-from recordlake.runtime.scratch import Scratch
+from recordlake.plans.refresh import publish, run_line
+from recordlake.plans.report import RunReport
+from recordlake.runtime.scratch import Scratch, written
 from recordlake.runtime.session import concurrently
-from recordlake.sinks.data_folder import DataFolder, Edition
-from recordlake.state import RunLine
+from recordlake.sinks.data_folder import DataFolder, Draft, Edition
+from recordlake.sources.files import read_change_files
+from recordlake.sources.tables import empty_table
 
-# The state key that holds the last finished day.
+# The state key that holds the day of the last run.
 CAUGHT_UP_TO = "caught_up_to"
 
+# Each run adds a table to the ledger, and so many are folded into one.
+_LEDGER = "applied_fetches"
+_LEDGER_SCHEMA = "cve_id string, applied struct<fetched_at: timestamp, fetch_id: bigint>"
+_MAX_LEDGER_TABLES = 31
+
 
 def catch_up(
     folder: DataFolder,
     fetches: DataFrame,
     options: Options | None = None,
     through: date | None = None,
-    days_per_commit: int = 31,
 ) -> Edition:
-    """Apply each unfinished UTC day's latest good fetches, in date order.
+    """Apply each UTC day's latest good fetches, in date order, up to the day `through` if given.
 
-    A finished day is never opened again, so give the last complete day as `through` while
-    downloads still land. After a stop, a new call goes on with the first unfinished day.
+    After a stop, a new call goes on with the first unfinished day. Fetches that have landed since
+    for finished days make one more run of the last of them, whose change file then lists both
+    runs. Such a fetch has no effect only if a later one of its id has been applied.
     """
-    options = options or Options()
     edition = folder.current()
-    require_same_bands(edition, options.bands)
+    options = continued(edition, options or Options())
     day = utc_date("fetched_at")
-    if finished := edition.state.values.get(CAUGHT_UP_TO):
-        fetches = fetches.where(day > date.fromisoformat(finished))
     if through:
         fetches = fetches.where(day <= through)
-    flat = flatten_fetches(check_fetches(fetches).where(is_good()), options.max_description_chars)
+    if finished := edition.state.values.get(CAUGHT_UP_TO):
+        day = F.greatest(day, F.lit(date.fromisoformat(finished)))
+    is_new = F.col("applied").isNull() | (F.struct(*FETCH_ORDER) > F.col("applied"))
+    pending = lookup(fetches, _ledger(edition), ["cve_id"]).where(is_new)
+    flat = flatten_fetches(check_fetches(pending).where(is_good()), options.max_description_chars)
     latest = last_per_key(flat.withColumn("day", day), ["cve_id", "day"], FETCH_ORDER)
     with Scratch(folder.spark) as scratch:
-        daily = scratch.table(latest)
-        days = sorted(row.day for row in daily.select("day").distinct().collect())
-        for start in range(0, len(days), days_per_commit):
-            stretch = days[start : start + days_per_commit]
-            edition = _run_days(edition, daily, stretch, options, scratch)
+        daily = written(latest, scratch.new_path(), "day")
+        days = daily.groupBy("day").agg(F.collect_set(edition.id_range()))
+        for run_day, ranges in sorted(days.collect()):
+            answers = daily.where(F.col("day") == run_day)
+            that_day = replace(options, run_utc=f"{run_day}T23:59:59+00:00")
+            edition = _run_day(edition.draft(), answers, ranges, that_day)
     return edition
 
 
-def daily_changes(stored: DataFrame, daily: DataFrame, options: Options) -> DataFrame:
-    """The change rows of all runs, given one flattened fetch per id and `day`."""
-    is_published = F.col("outcome") == "published"
-    at_start = merge.stored_rows_of(daily, stored).select("cve_id", F.lit(True).alias("at_start"))
-    day_before = F.lag(is_published).over(Window.partitionBy("cve_id").orderBy("day"))
-    was_stored = F.coalesce(day_before, "at_start", F.lit(False))
-    changes = (
-        daily.join(at_start, "cve_id", "left")
-        .withColumn("change_type", merge.change_type(was_stored, ~is_published))
-        .where(F.col("change_type").isNotNull())
+def _run_day(draft: Draft, answers: DataFrame, ranges: list[str], options: Options) -> Edition:
+    """One run, from one flattened fetch per id, all of which lie in the id `ranges`."""
+    spark, day = draft.folder.spark, options.run_day
+    new_rows = edits(answers, draft.flagged_by(), options.bands)
+    changes = draft.write_table(CHANGED_ROWS, merge.plan_changes(draft.rows(ranges), new_rows))
+    listed = merge.change_file_rows(changes, options.bands, F.lit(options.run_utc))
+    if day == draft.state.values.get(CAUGHT_UP_TO):
+        listed = listed.unionByName(read_change_files(spark, draft.change_files()[day]))
+    counts, files, _ = concurrently(
+        spark,
+        lambda: merge_changes(draft, changes),
+        lambda: draft.write_change_files(listed, [day], options.max_change_rows),
+        lambda: _extend_ledger(draft, answers),
     )
-    end_of_day = F.concat(F.col("day").cast("string"), F.lit("T23:59:59+00:00"))
-    return merge.change_file_rows(changes, options.bands, end_of_day)
+    draft.state = draft.state.updated({CAUGHT_UP_TO: day})
+    line = run_line(draft, "delta", counts, day, files[day].suppressed)
+    return publish(draft, options, RunReport(line, draft.sizes()))
 
 
-def _run_days(
-    base: Edition, daily: DataFrame, days: Sequence[date], options: Options, scratch: Scratch
-) -> Edition:
-    draft, names = base.draft(), [day.isoformat() for day in days]
-    daily = daily.where(F.col("day").between(days[0], days[-1]))
-
-    def merge_last_states() -> None:
-        last = edits(last_per_key(daily, ["cve_id"], ["day"]), base.flagged_by(), options.bands)
-        merge_changes(draft, draft.write_table(CHANGED_ROWS, merge.plan_changes(base.rows(), last)))
-        draft.export_shards(options.max_shard_bytes)
-
-    def file_each_day() -> Iterator[RunLine]:
-        changes = scratch.table(daily_changes(base.rows(), daily, options))
-        files = draft.write_change_files(changes, names, options.max_change_rows)
-        per_run = changes.groupBy("run_utc").agg(*merge.change_counts()).collect()
-        counts = {run_utc[:10]: numbers for run_utc, *numbers in per_run}
-        total = sum(size.rows for size in base.sizes().values())
-        for name in names:
-            added, updated, removed = counts.get(name, (0, 0, 0))
-            total += added - removed
-            yield RunLine(name, "delta", added, updated, removed, total, files[name].suppressed)
-
-    _, lines = concurrently(base.folder.spark, merge_last_states, lambda: list(file_each_day()))
-    draft.state = draft.state.updated({CAUGHT_UP_TO: names[-1]})
-    return publish(draft, options, lines)
+def _ledger_tables(edition: Edition) -> list[str]:
+    return [name for name in list(edition.manifest.outputs) if name.startswith(_LEDGER)]
+
+
+def _ledger(edition: Edition) -> DataFrame:
+    """For each id, the place in fetch order of the last fetch that was `applied`."""
+    spark, paths = edition.folder.spark, list(map(edition.output_path, _ledger_tables(edition)))
+    if not paths:
+        return empty_table(spark, _LEDGER_SCHEMA)
+    entries = spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)
+    return entries.groupBy("cve_id").agg(F.max("applied").alias("applied"))
+
+
+def _extend_ledger(draft: Draft, answers: DataFrame) -> None:
+    entries = answers.select("cve_id", F.struct(*FETCH_ORDER).alias("applied"))
+    if len(tables := _ledger_tables(draft)) >= _MAX_LEDGER_TABLES:
+        entries = entries.unionByName(_ledger(draft))
+        for name in tables:
+            draft.withdraw(name)
+    draft.write_table(f"{_LEDGER}_{draft.number}", entries)

@@ -2,11 +2,12 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.bands import Bands
 from recordlake.operators import fetches, merge
 from recordlake.operators.catalog import diff_catalog, reflag
 from recordlake.operators.change_log import changed_ids
@@ -14,11 +15,16 @@ from recordlake.plans.options import Feeds, Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import Draft, Edition
+from recordlake.state import DESCRIPTION_CHARS_KEY
 
 log = logging.getLogger(__name__)
 
 CHANGED_ROWS = "changed_rows"
 FAILED_FETCHES = "quarantine/fetches"
+WANTED_IDS = "wanted_ids"
+
+_WANTED_SCHEMA = """cve_id string, record_link string, retried boolean,
+    first_position struct<batch_no: bigint, list_name: string, item_no: int>"""
 
 
 def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options) -> Counter:
@@ -27,48 +33,82 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
     The cursor moves on past an id whose download failed. So that its change is not lost, the id
     goes to the quarantine, and every later run looks for its answer again.
     """
-    spark = draft.folder.spark
-    require_same_bands(draft, options.bands)
+    options, waiting = continued(draft, options), to_fetch_again(draft)
     announced = changed_ids(feeds.require("delta_log"), draft.state.cursor)
     if options.limit:
         announced = announced.orderBy("first_position").limit(options.limit)
-    waiting = to_fetch_again(draft).join(announced, "cve_id", "left_anti")
-    wanted = announced.select("cve_id", "record_link")
-    if not options.limit:
-        wanted = wanted.unionByName(waiting.select("cve_id", "record_link"))
-
-    with Scratch(spark) as scratch:
-        answers = fetches.latest_answers(wanted, _downloads(wanted, feeds))
+    earlier = waiting.select("cve_id", F.col("record_link").alias("failed_link"))
+    wanted = announced.join(earlier, "cve_id", "left" if options.limit else "full").select(
+        "cve_id",
+        F.coalesce("record_link", "failed_link").alias("record_link"),
+        F.col("failed_link").isNotNull().alias("retried"),
+        "first_position",
+    )
+    wanted = draft.write_table(WANTED_IDS, wanted)
+
+    with Scratch(draft.folder.spark) as scratch:
+        answers = fetches.latest_answers(wanted, _downloads(wanted, feeds, scratch))
         flat = scratch.table(fetches.flatten_fetches(answers, options.max_description_chars))
-        planned = delta_changes(draft.rows(), flat, draft.flagged_by(), index, options)
-        failed = fetches.failures(flat)
-        if options.limit:
-            failed = failed.unionByName(waiting)
-        changes, failure_count = concurrently(
-            spark,
-            lambda: draft.write_table(CHANGED_ROWS, planned),
-            lambda: draft.write_table(FAILED_FETCHES, failed).count(),
+        failed = fetches.failures(flat).unionByName(waiting.join(wanted, "cve_id", "left_anti"))
+
+        def plan() -> DataFrame:
+            planned = delta_changes(draft.rows_near, flat, draft.flagged_by(), index, options)
+            return draft.write_table(CHANGED_ROWS, planned)
+
+        changes, _ = concurrently(
+            draft.folder.spark, plan, lambda: draft.write_table(FAILED_FETCHES, failed)
         )
-    if failure_count:
-        quarantine = draft.output_path(FAILED_FETCHES)
-        log.warning("%d ids lack a usable download and are listed in %s", failure_count, quarantine)
     return merge_changes(draft, changes)
 
 
-def require_same_bands(edition: Edition, bands: Bands) -> None:
-    """Refuse to file new rows by other bands than the stored ones, which would mix the shards."""
-    if edition.state.bands not in (None, bands):
-        raise ValueError(f"the dataset is divided by {edition.state.bands}; reband it for {bands}")
+def continued(edition: Edition, options: Options) -> Options:
+    """The options for adding to a dataset: its descriptions stay as long as they are.
+
+    Other bands or another length than the stored ones would mix two kinds of rows, and are refused.
+    """
+    bands = edition.state.bands
+    if bands not in (None, options.bands):
+        raise ValueError(f"the dataset is divided by {bands}; reband it for {options.bands}")
+    chars = edition.state.values.get(DESCRIPTION_CHARS_KEY, options.max_description_chars)
+    if options.max_description_chars not in (0, chars):
+        raise ValueError("the stored descriptions have another length; rebuild to change it")
+    return replace(options, max_description_chars=chars)
 
 
 def to_fetch_again(edition: Edition) -> DataFrame:
-    """The quarantined fetches that another download could mend."""
-    failed = edition.table(FAILED_FETCHES, fetches.FAILURE_SCHEMA)
-    return failed.where(F.col("outcome") != "no_year")
+    """The ids that are still without a usable download, each with its link and the reason."""
+    return edition.table(FAILED_FETCHES, fetches.FAILURE_SCHEMA)
+
+
+def failure_summary(edition: Edition, sample_size: int = 2) -> tuple[int, list[dict[str, str]]]:
+    """How many ids the last delta left without a download, and the first of them in the log."""
+    failed = to_fetch_again(edition).select("cve_id", "outcome")
+    if not (count := failed.count()):
+        return 0, []
+    log.warning("%d ids lack a usable download: see %s", count, edition.output_path(FAILED_FETCHES))
+    placed = failed.join(edition.table(WANTED_IDS, _WANTED_SCHEMA), "cve_id", "left")
+    first = placed.orderBy(F.asc_nulls_last("first_position"), "cve_id").select(*failed.columns)
+    return count, [row.asDict() for row in first.take(sample_size)]
+
+
+def outcomes(edition: Edition) -> DataFrame:
+    """What became of each id that the last delta wanted, and whether it was `retried`.
+
+    The `outcome` is a change type, 'failed', or 'ignored' for a withdrawn id that was not stored.
+    """
+    failed = to_fetch_again(edition).select("cve_id", F.lit("failed").alias("failure"))
+    changed = edition.table(CHANGED_ROWS, merge.CHANGE_SCHEMA).select("cve_id", "change_type")
+    outcome = F.coalesce("failure", "change_type", F.lit("ignored")).alias("outcome")
+    return (
+        edition.table(WANTED_IDS, _WANTED_SCHEMA)
+        .join(failed, "cve_id", "left")
+        .join(changed, "cve_id", "left")
+        .select("cve_id", "record_link", "retried", outcome)
+    )
 
 
 def delta_changes(
-    stored: DataFrame,
+    stored_near: Callable[[DataFrame], DataFrame],
     flat: DataFrame,
     snapshot: DataFrame,
     index: DataFrame | None,
@@ -76,33 +116,38 @@ def delta_changes(
 ) -> DataFrame:
     """The changes that flattened answers and today's catalog `index` make to the stored rows.
 
-    A row without an answer is flagged anew if its catalog entry moved since the `snapshot`. A
-    limited trial leaves that out, as it could touch any number of rows.
+    `stored_near` gives a part of the dataset that includes the rows of some ids. A row without an
+    answer is flagged anew if its catalog entry moved since the `snapshot`. A limited trial leaves
+    that out, as it could touch any number of rows.
     """
     edits = fetches.edits(flat, snapshot if index is None else index, options.bands)
-    changes = merge.plan_changes(stored, edits)
-    if index is not None and not options.limit:
-        answered = flat.where(fetches.is_good())
-        moves = diff_catalog(snapshot, index).join(answered, "cve_id", "left_anti")
-        changes = changes.unionByName(merge.flag_updates(reflag(stored, moves)))
+    answered = flat.where(fetches.is_good()).select("cve_id")
+    if index is None or options.limit:
+        stored = stored_near(answered)
+        changes = merge.plan_changes(stored, edits)
+    else:
+        moves = diff_catalog(snapshot, index)
+        stored = stored_near(answered.union(moves.select("cve_id")))
+        reflagged = reflag(stored, moves.join(answered, "cve_id", "left_anti"))
+        changes = merge.plan_changes(stored, edits).unionByName(merge.flag_updates(reflagged))
     return merge.drop_unchanged(changes, stored) if options.skip_unchanged else changes
 
 
 def merge_changes(draft: Draft, changes: DataFrame) -> Counter:
-    """Rewrite the shards that a written table of changes touches, and count them by type."""
+    """Rewrite the pieces that a written table of changes touches, and count them by type."""
     arrives_in = F.when(F.col("change_type") != "removed", F.col("shard"))
-    tally = changes.groupBy("change_type", "stored_shard", arrives_in).count()
+    tally = changes.groupBy("change_type", draft.id_range(), "stored_shard", arrives_in).count()
     counts, touched = Counter(), set()
-    for kind, *shards, count in tally.collect():
+    for kind, id_range, *shards, count in tally.collect():
         counts[kind] += count
-        touched.update(name for name in shards if name is not None)
+        touched.update(f"{shard}.{id_range}" for shard in shards if shard is not None)
     if touched:
-        draft.replace_shards(merge.apply_changes(draft.rows(touched), changes), touched)
+        draft.replace_pieces(merge.apply_changes(draft.piece_rows(touched), changes), touched)
     return counts
 
 
-def _downloads(wanted: DataFrame, feeds: Feeds) -> DataFrame:
+def _downloads(wanted: DataFrame, feeds: Feeds, scratch: Scratch) -> DataFrame:
     if feeds.record_fetches is not None:
         return feeds.record_fetches
     linked = fetches.linked_files(wanted)
-    return fetches.fetches_from_tree(linked, feeds.tree(linked.select("file_path")))
+    return scratch.table(fetches.fetches_from_tree(linked, feeds.tree(linked)))

@@ -7,6 +7,7 @@ from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.operators.fetches import RECEIPT_COLUMNS, is_good, latest_answers
 from recordlake.operators.history import record_versions
 from recordlake.operators.records import find_problems, scan_tree
+from recordlake.operators.references import record_links
 from recordlake.operators.shard_files import stack_files, typed_rows, with_types
 from recordlake.runtime.scratch import Scratch, written
 
@@ -48,7 +49,7 @@ def sort_answers(wanted: DataFrame, fetches: DataFrame, path: str) -> DataFrame:
 
 def merge_extracts(shard_files: DataFrame, path: str) -> DataFrame:
     """Write the rows of all CSV extracts as one typed table, repeats included."""
-    return written(with_types(stack_files(shard_files).drop("row_no")), path)
+    return written(with_types(stack_files(shard_files).drop("part_no", "row_no")), path)
 
 
 def publish_typed(stored: DataFrame, path: str, view: str = "cves") -> DataFrame:
@@ -61,3 +62,8 @@ def publish_typed(stored: DataFrame, path: str, view: str = "cves") -> DataFrame
 def publish_history(fetches: DataFrame, path: str) -> DataFrame:
     """Write the periods in which each record kept its state, score and weaknesses."""
     return written(record_versions(fetches), path)
+
+
+def publish_links(files: DataFrame, path: str) -> DataFrame:
+    """Write the records' advisory and patch links, as a table that joins to the dataset by id."""
+    return written(record_links(files), path)

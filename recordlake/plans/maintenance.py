@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, STORED_COLUMNS, text_schema
 from recordlake.functions.dates import run_day
-from recordlake.operators.keys import last_per_key, lookup
-from recordlake.operators.shard_files import stack_files
+from recordlake.operators.keys import lookup
 from recordlake.plans.options import Options
 from recordlake.plans.refresh import publish
 from recordlake.runtime.files import Location
@@ -14,7 +13,8 @@ from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS, ChangeFile
 from recordlake.sinks.data_folder import RUN_LOG, SNAPSHOT, DataFolder, Draft, Edition
-from recordlake.sources.files import read_change_files, read_shard_folder, read_snapshot
+from recordlake.sinks.plain_folder import PlainFolder
+from recordlake.sources.plain_folder import RUN_LOG_FILE, PlainFiles
 from recordlake.state import RunState
 
 UNPLACED_ROWS = "quarantine/rows"
@@ -26,10 +26,12 @@ def adopt(
     rows_path: str,
     snapshot_path: str | None = None,
     state: RunState | None = None,
+    run_log: str | None = None,
 ) -> Edition:
-    """Start from an existing Parquet dataset, and the snapshot and state that go with it.
+    """Start from an existing Parquet dataset, and the snapshot, state and log that go with it.
 
-    The tables are neither copied nor ever changed. The next run exports their CSV shards.
+    The tables are neither copied nor ever changed. Runs write CSV only for the pieces that they
+    touch; `export_adopted` writes the rest.
     """
     draft = folder.current().draft()
     draft.state = state or RunState()
@@ -37,33 +39,48 @@ def adopt(
     draft.withdraw(SNAPSHOT)
     if snapshot_path and Location(folder.spark, snapshot_path).exists():
         draft.manifest.outputs[SNAPSHOT] = Location(folder.spark, snapshot_path).qualified()
+    if run_log:
+        draft.write_text(RUN_LOG, run_log)
     return draft.commit()
 
 
-def import_csv(folder: DataFolder, source: str, options: Options | None = None) -> Edition:
+def export_adopted(folder: DataFolder) -> Edition:
+    """The current edition, with CSV files for any adopted rows that still lack them."""
+    edition = folder.current()
+    if all(piece.csv for piece in edition.manifest.pieces.values()):
+        return edition
+    draft = edition.draft()
+    draft.export_adopted()
+    return draft.commit()
+
+
+def export_plain(folder: DataFolder, target: PlainFolder, verify: bool = True) -> Edition:
+    """Publish the current edition as plain files, and by default read them back to check them."""
+    edition = export_adopted(folder)
+    target.publish(edition)
+    if verify:
+        target.verify(edition)
+    return edition
+
+
+def import_plain(folder: DataFolder, source: PlainFiles, options: Options | None = None) -> Edition:
     """Start from a dataset that was kept as plain files, so that the next run can be a delta.
 
-    `source` holds `shards/*.csv`, and if they exist `state.json`, `kev_snapshot.json`, and in
-    `changes/` the daily change files and the run log. It is only read.
+    Every row keeps its values and the shard in which it was found; `reband` tidies those. The
+    state keeps its unknown keys, and its figures are counted anew.
     """
     options = options or Options()
-    spark, draft = folder.spark, folder.current().draft()
-    shards, state, snapshot, changes = (
-        Location(spark, source) / name
-        for name in ("shards", "state.json", "kev_snapshot.json", "changes")
+    draft = folder.current().draft()
+    draft.state = source.state()
+    if run_log := source.text(RUN_LOG_FILE):
+        draft.write_text(RUN_LOG, run_log)
+    concurrently(
+        folder.spark,
+        lambda: draft.replace_dataset(source.rows(), options.range_ids),
+        lambda: draft.write_table(SNAPSHOT, source.snapshot()),
+        lambda: draft.write_change_files(source.changes(), max_rows=options.max_change_rows),
     )
-    if not shards.exists():
-        raise FileNotFoundError(shards.path)
-    draft.state = RunState.from_json(state.read_text() if state.exists() else None)
-    draft.write_table(SNAPSHOT, read_snapshot(spark, snapshot.path))
-    if changes.exists():
-        history = read_change_files(spark, changes.path).distinct()
-        draft.write_change_files(history, max_rows=options.max_change_rows)
-    if (changes / RUN_LOG).exists():
-        draft.write_text(RUN_LOG, (changes / RUN_LOG).read_text())
-    stacked = stack_files(read_shard_folder(spark, shards.path)).fillna("")
-    rows = last_per_key(stacked, ["cve_id"], ["file_path", "row_no"])
-    return _distribute(draft, rows.withColumnRenamed("file_path", "shard"), options)
+    return publish(draft, options)
 
 
 def reband(folder: DataFolder, options: Options) -> Edition:
@@ -104,8 +121,9 @@ def last_runs(change_rows: DataFrame) -> DataFrame:
 
 
 def shard_digests(edition: Edition) -> dict[str, str]:
-    """The SHA-256 of each CSV file of the dataset, by file name."""
-    paths = [path for parts in edition.shard_files().values() for path in parts]
+    """The SHA-256 of each CSV file that the dataset has, by file name."""
+    pieces = edition.manifest.pieces.values()
+    paths = [edition.folder.locate(piece.csv) for piece in pieces if piece.csv]
     if not paths:
         return {}
     files = edition.folder.spark.read.format("binaryFile").load(paths)
@@ -117,11 +135,11 @@ def _distribute(draft: Draft, rows: DataFrame, options: Options) -> Edition:
     band = options.bands.of_id()
     unplaced = rows.where(band.isNull()).select(*STORED_COLUMNS, F.lit("no_year").alias("problem"))
     earlier = draft.table(UNPLACED_ROWS, UNPLACED_ROWS_SCHEMA)
+    placed = rows.where(band.isNotNull()).withColumn("shard", band)
     concurrently(
         draft.folder.spark,
-        lambda: draft.replace_shards(rows.where(band.isNotNull()).withColumn("shard", band)),
+        lambda: draft.replace_dataset(placed, options.range_ids),
         lambda: draft.write_table(UNPLACED_ROWS, earlier.unionByName(unplaced)),
     )
     draft.state = draft.state.with_bands(options.bands)
-    draft.export_shards(options.max_shard_bytes)
     return publish(draft, options)

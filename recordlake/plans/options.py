@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from recordlake.functions.bands import Bands
+from recordlake.functions.ids import RANGE_IDS
 from recordlake.operators.run_states import MODES
 from recordlake.operators.stats import MAX_SHARD_BYTES
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS
@@ -29,9 +30,7 @@ class Feeds:
     def tree(self, paths: DataFrame | None = None) -> DataFrame:
         """The record files: all of them, or at least those at `paths`."""
         files = self.require("record_files")
-        if not isinstance(files, RecordTree):
-            return files
-        return files.read() if paths is None else files.read_at_least(paths)
+        return files.read(paths) if isinstance(files, RecordTree) else files
 
     def require(self, name: str) -> DataFrame | RecordTree:
         feed = getattr(self, name)
@@ -42,14 +41,15 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Options:
-    """Settings of a run.
+    """Settings of a run. The dataset remembers the three that shape it, for the deltas to follow.
 
     Attributes:
         mode: 'full', 'delta', or 'auto' for a delta whenever that is safe.
         limit: For a trial, the most records to process; 0 for all. The cursor then stays put.
         max_description_chars: Shorten longer descriptions to this; 0 keeps them whole.
         bands: The year bands that divide the dataset into shards.
-        max_shard_bytes: A shard with more CSV than this is reported and split into parts.
+        range_ids: How many consecutive ids of a year share a file. A delta rewrites whole files.
+        max_shard_bytes: A shard with more CSV than this is reported.
         max_change_rows: A change file with more rows than this keeps only its header.
         skip_unchanged: Do not count or write an update that leaves its row as it is.
         run_utc: The time under which the run is filed.
@@ -59,6 +59,7 @@ class Options:
     limit: int = 0
     max_description_chars: int = 0
     bands: Bands = Bands()
+    range_ids: int = RANGE_IDS
     max_shard_bytes: int = MAX_SHARD_BYTES
     max_change_rows: int = MAX_CHANGE_ROWS
     skip_unchanged: bool = False
@@ -71,8 +72,8 @@ class Options:
             raise ValueError(f"mode must be one of {MODES}, not {self.mode!r}")
         if min(self.limit, self.max_description_chars, self.max_change_rows) < 0:
             raise ValueError("limits must not be negative")
-        if self.max_shard_bytes <= 0:
-            raise ValueError("max_shard_bytes must be positive")
+        if min(self.range_ids, self.max_shard_bytes) <= 0:
+            raise ValueError("range_ids and max_shard_bytes must be positive")
 
     @property
     def run_day(self) -> str:

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlake.analytics.impact import installation_impact
 from recordlake.columns import COLUMNS, KEV_COLUMNS
 from recordlake.functions.bands import Bands
 from recordlake.functions.csv_text import csv_line
@@ -16,22 +17,25 @@ from recordlake.functions.dates import run_day
 from recordlake.functions.expressions import constant
 from recordlake.functions.ids import natural_key
 from recordlake.operators import merge, stats
-from recordlake.operators.catalog import index_catalog
+from recordlake.operators.catalog import catalog_date, index_catalog
 from recordlake.operators.change_log import changed_ids
 from recordlake.operators.fetches import flatten_fetches, latest_answers
 from recordlake.operators.run_log import parse_run_log
 from recordlake.operators.run_states import current_state, load_states
 from recordlake.plans import drills, extracts, maintenance
 from recordlake.plans.catch_up import catch_up
-from recordlake.plans.delta import CHANGED_ROWS, delta_changes
+from recordlake.plans.delta import CHANGED_ROWS, delta_changes, outcomes
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import dataset_rows, flatten_tree
-from recordlake.plans.refresh import refresh, refresh_flags, save_catalog
+from recordlake.plans.refresh import Catalog, refresh, refresh_flags, save_catalog
+from recordlake.plans.report import RUN_REPORT, read_reports
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import new_folder, pinned, written
 from recordlake.sinks import csv_export
 from recordlake.sinks.data_folder import RUN_LOG, STATS_REPORT, DataFolder, Edition
+from recordlake.sinks.plain_folder import PlainFolder
 from recordlake.sources.files import read_change_files, read_lines, read_snapshot
+from recordlake.sources.plain_folder import PlainFiles
 from recordlake.sources.tables import read_table, spread, table_path
 from recordlake.state import RunState
 
@@ -39,6 +43,7 @@ from recordlake.state import RunState
 AUTO = Options(run_utc="2026-10-01T07:00:00+00:00")
 FULL = replace(AUTO, mode="full")
 DELTA = replace(AUTO, mode="delta")
+NEXT_DELTA = replace(DELTA, run_utc="2026-10-02T07:00:00+00:00")
 
 
 def full_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,6 +113,61 @@ def delta_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_total(result.changes.drop("run_utc"), result.edition)
 
 
+def delta_retry_failed_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run two days' deltas, the second retrying what failed; returns what became of its ids."""
+    folder, first = _resumed(spark, sf_dir), _delta_feeds(spark, sf_dir)
+    refresh(folder, first, DELTA)
+    log, fetches = (read_table(spark, sf_dir, name) for name in ("next_log", "next_fetches"))
+    second = replace(first, delta_log=log, record_fetches=fetches)
+    edition = refresh(folder, second, NEXT_DELTA).edition
+    rows = edition.rows().select(
+        "cve_id", "date_updated", "description_en", "cvss_base_score", "cisa_kev", "shard"
+    )
+    return _with_total(outcomes(edition).join(rows, "cve_id", "left"), edition)
+
+
+def delta_asset_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a delta, and list the installations whose vulnerabilities it changed."""
+    folder = _resumed(spark, sf_dir)
+    before = folder.current()
+    result = refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
+    old, new = (
+        merge.stored_rows_of(result.changes, edition.rows_near(result.changes))
+        for edition in (before, result.edition)
+    )
+    return installation_impact(read_table(spark, sf_dir, "asset_software"), old, new)
+
+
+def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a delta and then a rebuild, and return the reports that both have saved."""
+    folder = _resumed(spark, sf_dir)
+    feeds = table_feeds(spark, sf_dir, "record_files", "delta_log", "record_fetches", "kev_catalog")
+    editions = [refresh(folder, feeds, options).edition for options in (DELTA, FULL)]
+    return read_reports(spark, [edition.output_path(RUN_REPORT) for edition in editions])
+
+
+def import_csv_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take over a dataset of plain files and run a delta on it; returns it with each change."""
+    folder = new_data_folder(spark)
+    kept = PlainFiles.from_table(read_table(spark, sf_dir, "kept_files"))
+    maintenance.import_plain(folder, kept, DELTA)
+    result = refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
+    changes = result.changes.select("cve_id", "change_type")
+    return result.edition.rows().join(changes, "cve_id", "left").fillna("", ["change_type"])
+
+
+def publish_plain_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish plain files before and after a delta, and return what a reader then finds."""
+    lines = sorted(read_table(spark, sf_dir, "run_log").collect())
+    folder = _resumed(spark, sf_dir, "".join(f"{line.line_text}\n" for line in lines))
+    maintenance.backfill_change_files(folder, read_table(spark, sf_dir, "change_rows"))
+    target = PlainFolder(spark, new_folder(spark, "plain"))
+    maintenance.export_plain(folder, target)
+    refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
+    maintenance.export_plain(folder, target)
+    return PlainFiles.from_folder(spark, target.root.path).inventory()
+
+
 def catch_up_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work off all downloads as one run per day, and return the runs as they were logged."""
     folder = new_data_folder(spark)
@@ -158,7 +218,8 @@ def fetch_changed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kev_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the exploited catalog as the next run's snapshot, and return it as saved."""
     draft = new_data_folder(spark).current().draft()
-    save_catalog(draft, read_table(spark, sf_dir, "kev_catalog"))
+    entries = read_table(spark, sf_dir, "kev_catalog")
+    save_catalog(draft, Catalog(index_catalog(entries), catalog_date(entries)))
     edition = draft.commit()
     released = F.lit(edition.state["kev_catalog_date"]).cast("string")
     return edition.snapshot().withColumn("catalog_date", released)
@@ -202,12 +263,10 @@ def reband_dataset(
 
 def export_shard_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the dataset as CSV shards, and return each row's place and line as read back."""
-    rows = read_table(spark, sf_dir, "shard_rows")
-    sizes = stats.collect_sizes(stats.measure_shards(rows))
-    files = csv_export.write_shards(rows, Location(spark, new_folder(spark, "shards")), sizes)
-    return csv_export.read_export(spark, files).select(
-        "cve_id", F.col("name").alias("shard"), "line_no", csv_line(*COLUMNS).alias("csv_line")
-    )
+    folder = Location(spark, new_folder(spark, "shards"))
+    csv_export.write_shards(read_table(spark, sf_dir, "shard_rows"), folder)
+    lines = csv_export.numbered_lines(spark, folder)
+    return lines.select("cve_id", "shard", "line_no", csv_line(*COLUMNS).alias("csv_line"))
 
 
 def write_change_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -215,7 +274,7 @@ def write_change_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = read_table(spark, sf_dir, "change_rows")
     files = maintenance.backfill_change_files(new_data_folder(spark), history)
     found = (
-        read_change_files(spark, [path for file in files.values() for path in file.paths])
+        read_change_files(spark, [file.path for file in files.values()])
         .select(run_day("run_utc").alias("run_day"), natural_key("cve_id").alias("key"))
         .groupBy("run_day")
         .agg(F.count("*").alias("rows"), F.min("key").alias("first"), F.max("key").alias("last"))
@@ -283,6 +342,12 @@ def record_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracts.publish_history(fetches, new_folder(spark, "history"))
 
 
+def reference_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish each record's advisory and patch links, which the flat dataset leaves out."""
+    files = spread(read_table(spark, sf_dir, "record_files"))
+    return extracts.publish_links(files, new_folder(spark, "links"))
+
+
 def new_data_folder(spark: SparkSession) -> DataFolder:
     return DataFolder(spark, new_folder(spark, "data"))
 
@@ -303,11 +368,11 @@ def _saved_state(spark: SparkSession, folder: str) -> RunState:
     return current_state(read_table(spark, folder, "run_states"))
 
 
-def _resumed(spark: SparkSession, folder: str) -> DataFolder:
+def _resumed(spark: SparkSession, folder: str, run_log: str | None = None) -> DataFolder:
     """A new data folder that goes on from the stored dataset, snapshot and state."""
     rows, snapshot = table_path(folder, "shard_rows"), table_path(folder, "kev_snapshot")
     state = _saved_state(spark, folder)
-    return maintenance.adopt(new_data_folder(spark), rows, snapshot, state).folder
+    return maintenance.adopt(new_data_folder(spark), rows, snapshot, state, run_log).folder
 
 
 def _wanted(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +384,7 @@ def _pending_changes(spark: SparkSession, folder: str, options: Options = DELTA)
     feeds = _delta_feeds(spark, folder)
     answers = latest_answers(_wanted(spark, folder), feeds.record_fetches)
     return delta_changes(
-        read_table(spark, folder, "shard_rows"),
+        lambda ids: read_table(spark, folder, "shard_rows"),
         written(flatten_fetches(answers), new_folder(spark, "answers")),
         read_snapshot(spark, table_path(folder, "kev_snapshot")),
         index_catalog(feeds.kev_catalog),

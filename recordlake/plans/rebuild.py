@@ -1,6 +1,5 @@
 """The full rebuild: the whole dataset from the tree of records."""
 
-import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -14,25 +13,20 @@ from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.operators.catalog import flag_exploited
 from recordlake.operators.flatten import RECORD_COLUMNS, flatten
 from recordlake.operators.keys import last_per_key
-from recordlake.operators.records import (
-    count_by_folder_year,
-    folder_year,
-    published_records,
-    scan_tree,
-)
+from recordlake.operators.records import folder_year, published_records, scan_tree
 from recordlake.plans.options import Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import Draft, Edition
-from recordlake.state import PARTIAL_KEY, UNFLAGGED_KEY
-
-log = logging.getLogger(__name__)
+from recordlake.state import DESCRIPTION_CHARS_KEY, PARTIAL_KEY, UNFLAGGED_KEY
 
 REJECTED_FILES = "quarantine/files"
 
 
-def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Options) -> Counter:
-    """Replace all shards of the draft, and return the number of records 'added'.
+def rebuild(
+    draft: Draft, files: DataFrame, index: DataFrame | None, options: Options
+) -> tuple[Counter, dict[int, int]]:
+    """Replace the draft's dataset. Returns the records 'added', and those published per folder.
 
     The tree is parsed once, into a scratch table that feeds the dataset, the quarantine and the
     counts. Only flat rows are ever shuffled.
@@ -44,16 +38,22 @@ def rebuild(draft: Draft, files: DataFrame, index: DataFrame | None, options: Op
         flat = scratch.table(flatten_tree(files, options.max_description_chars))
         usable = F.col("problem").isNull()
         rejected = flat.where(~usable).select("file_path", "problem", "body")
-        year_counts, _, _ = concurrently(
+        published = flat.where(~F.col("problem").eqNullSafe("unreadable")).groupBy("folder_year")
+        rows = dataset_rows(flat, index, options.bands)
+        per_year, _, _ = concurrently(
             spark,
-            lambda: dict(count_by_folder_year(flat.where(usable)).collect()),
-            lambda: draft.replace_shards(dataset_rows(flat, index, options.bands)),
+            published.agg(F.count("*"), F.count_if(usable)).collect,
+            lambda: draft.replace_dataset(rows, options.range_ids),
             lambda: draft.write_table(REJECTED_FILES, rejected),
         )
-    shortcuts = {PARTIAL_KEY: bool(options.limit), UNFLAGGED_KEY: index is None}
-    draft.state = draft.state.with_bands(options.bands).updated(shortcuts)
-    log.info("published records per year folder: %s", dict(sorted(year_counts.items())))
-    return Counter(added=sum(year_counts.values()))
+    shape = {
+        DESCRIPTION_CHARS_KEY: options.max_description_chars,
+        PARTIAL_KEY: bool(options.limit),
+        UNFLAGGED_KEY: index is None,
+    }
+    draft.state = draft.state.with_bands(options.bands).updated(shape)
+    added = sum(count for _, _, count in per_year)
+    return Counter(added=added), {year: count for year, count, _ in per_year}
 
 
 def rejected_files(edition: Edition) -> DataFrame:

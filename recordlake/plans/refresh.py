@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +17,8 @@ from recordlake.operators.stats import render_report, warn_oversize
 from recordlake.plans import delta
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import rebuild
+from recordlake.plans.report import RUN_REPORT, RunReport
+from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import SNAPSHOT, STATS_REPORT, DataFolder, Draft, Edition
 from recordlake.sources.tables import SCHEMAS, empty_table
@@ -30,12 +32,29 @@ STEPS = ("mode chosen", "rows merged", "files written", "committed")
 
 @dataclass(frozen=True)
 class RunResult:
-    """The edition that a run published, its line in the run log, and all its change rows."""
+    """The edition that a run published, its report, and all its change rows."""
 
     edition: Edition
-    line: RunLine
+    report: RunReport
     changes: DataFrame
 
+    @property
+    def line(self) -> RunLine:
+        return self.report.line
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Today's exploited catalog: its index by id, and when it was released."""
+
+    index: DataFrame
+    released: str | None
+
+    @classmethod
+    def indexed(cls, entries: DataFrame, scratch: Scratch) -> "Catalog":
+        """The index is written out, as a run uses it several times."""
+        return cls(scratch.table(index_catalog(entries)), catalog_date(entries))
+
 
 def refresh(
     folder: DataFolder,
@@ -46,24 +65,32 @@ def refresh(
     """Bring the data folder up to date. `after_step` is told of each of `STEPS` once it is done."""
     options = options or Options()
     draft = folder.current().draft()
-    window = _choose(draft, feeds, options)
-    after_step("mode chosen")
-
-    catalog = feeds.kev_catalog
-    index = None if catalog is None else index_catalog(catalog)
-    if window.run_mode == "full":
-        counts = rebuild(draft, feeds.tree(), index, options)
-        draft.withdraw(delta.CHANGED_ROWS)
-        draft.withdraw(delta.FAILED_FETCHES)
-    else:
-        counts = delta.apply_delta(draft, feeds, index, options)
-        if options.limit:
-            # The catalog's moves were not applied, so the next run must still see them.
-            catalog = None
-    if window.newest and not options.limit:
-        draft.state = draft.state.with_cursor(window.newest)
-    after_step("rows merged")
-    return _finish(draft, window.run_mode, counts, catalog, options, after_step)
+    with Scratch(folder.spark) as scratch:
+        window, catalog = concurrently(
+            folder.spark,
+            lambda: _choose(draft, feeds, options),
+            lambda: feeds.kev_catalog and Catalog.indexed(feeds.kev_catalog, scratch),
+        )
+        after_step("mode chosen")
+
+        index = catalog and catalog.index
+        if window.run_mode == "full":
+            counts, years = rebuild(draft, feeds.tree(), index, options)
+            findings = {"years": years}
+            for name in (delta.WANTED_IDS, delta.CHANGED_ROWS, delta.FAILED_FETCHES):
+                draft.withdraw(name)
+        else:
+            counts = delta.apply_delta(draft, feeds, index, options)
+            failed, sample = delta.failure_summary(draft)
+            errors = {"log": window.pending_errors, "fetch": failed}
+            findings = {"errors": errors, "failed_sample": sample}
+            if options.limit:
+                # The catalog's moves were not applied, so the next run must still see them.
+                catalog = None
+        if window.newest and not options.limit:
+            draft.state = draft.state.with_cursor(window.newest)
+        after_step("rows merged")
+        return _finish(draft, window.run_mode, counts, catalog, options, after_step, **findings)
 
 
 def refresh_flags(
@@ -72,31 +99,39 @@ def refresh_flags(
     """A delta run from the exploited catalog alone. It changes two columns and inserts nothing."""
     options = options or Options()
     draft = folder.current().draft()
-    delta.require_same_bands(draft, options.bands)
-    moves = diff_catalog(draft.flagged_by(), index_catalog(catalog))
-    updates = merge.flag_updates(reflag(draft.rows(), moves))
-    counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
-    return _finish(draft, "delta", counts, catalog, options, log.info)
+    options = delta.continued(draft, options)
+    with Scratch(folder.spark) as scratch:
+        today = Catalog.indexed(catalog, scratch)
+        moves = diff_catalog(draft.flagged_by(), today.index)
+        updates = merge.flag_updates(reflag(draft.rows_near(moves), moves))
+        counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
+        return _finish(draft, "delta", counts, today, options, log.info)
 
 
-def save_catalog(draft: Draft, catalog: DataFrame) -> None:
+def save_catalog(draft: Draft, catalog: Catalog) -> None:
     """Save the catalog that the rows now reflect, as the snapshot for the next run."""
-    draft.write_table(SNAPSHOT, index_catalog(catalog))
-    released = catalog_date(catalog)
-    draft.state = draft.state.updated({"kev_catalog_date": released, UNFLAGGED_KEY: False})
+    draft.write_table(SNAPSHOT, catalog.index)
+    draft.state = draft.state.updated({"kev_catalog_date": catalog.released, UNFLAGGED_KEY: False})
+
+
+def run_line(draft: Draft, mode: str, counts: Counter, day: str, suppressed: bool) -> RunLine:
+    """The log line of a run that has been merged into the draft."""
+    total_rows = sum(size.rows for size in draft.sizes().values())
+    return RunLine(day, mode, *(counts[kind] for kind in CHANGE_TYPES), total_rows, suppressed)
 
 
-def publish(draft: Draft, options: Options, lines: Sequence[RunLine] = ()) -> Edition:
-    """Write the statistics, log the runs that the draft stands for, and commit it."""
+def publish(draft: Draft, options: Options, report: RunReport | None = None) -> Edition:
+    """Write the statistics, log and report the run that the draft stands for, and commit it."""
     warn_oversize(draft.sizes(), options.max_shard_bytes)
     draft.write_text(STATS_REPORT, render_report(draft.sizes(), options.run_utc))
-    if lines:
-        draft.append_run_lines(lines)
+    if report:
+        draft.write_text(RUN_REPORT, report.to_json())
+        draft.append_run_line(report.line)
         draft.state = draft.state.updated(
             {
                 "schema_version": DEFAULT_STATE["schema_version"],
                 "last_run_utc": options.run_utc,
-                "run_mode_last": lines[-1].mode,
+                "run_mode_last": report.line.mode,
             }
         )
     return draft.commit()
@@ -120,29 +155,23 @@ def _finish(
     draft: Draft,
     mode: str,
     counts: Counter,
-    catalog: DataFrame | None,
+    catalog: Catalog | None,
     options: Options,
     after_step: Callable[[str], None],
+    **findings,
 ) -> RunResult:
-    """Write the CSV shards, the change file and the snapshot of a merged draft, and publish it."""
-    changed_rows = draft.table(delta.CHANGED_ROWS, merge.CHANGE_SCHEMA)
+    """Write the change file and the snapshot of a merged draft, and publish it with its report."""
+    changed_rows, day = draft.table(delta.CHANGED_ROWS, merge.CHANGE_SCHEMA), options.run_day
     changes = merge.change_file_rows(changed_rows, options.bands, F.lit(options.run_utc))
-    writes = [
-        lambda: draft.write_change_files(changes, [options.run_day], options.max_change_rows),
-        lambda: draft.export_shards(options.max_shard_bytes),
-    ]
-    if catalog is not None:
-        writes.append(lambda: save_catalog(draft, catalog))
-    change_files, *_ = concurrently(draft.folder.spark, *writes)
+    files, _ = concurrently(
+        draft.folder.spark,
+        lambda: draft.write_change_files(changes, [day], options.max_change_rows),
+        lambda: catalog and save_catalog(draft, catalog),
+    )
     after_step("files written")
 
-    line = RunLine(
-        options.run_day,
-        mode,
-        *(counts[kind] for kind in CHANGE_TYPES),
-        total_rows=sum(size.rows for size in draft.sizes().values()),
-        suppressed=change_files[options.run_day].suppressed,
-    )
-    result = RunResult(publish(draft, options, [line]), line, changes)
+    line = run_line(draft, mode, counts, day, files[day].suppressed)
+    report = RunReport(line, draft.sizes(), **findings)
+    result = RunResult(publish(draft, options, report), report, changes)
     after_step("committed")
     return result

@@ -1,29 +1,22 @@
 """Byte-stable CSV files in natural id order.
 
-A group of rows, such as a shard, becomes `<name>.csv`. One that is too large for a file goes on
-in `<name>.part000002.csv` and so forth, each with a header and each written by its own task.
-Parts are cut at byte offsets of the sorted rows, not at sampled range bounds, so the same rows
-give the same files whatever their input order or the size of the cluster.
+A shard is written in *pieces*, `<shard>.<digits>.csv`, one per range of ids and each with a header.
+A row's piece depends on nothing but its id and shard. So the same rows give the same files whatever
+their order or history, and a changed row changes no piece but its own.
 """
 
-import math
-import re
-from collections import defaultdict
+import hashlib
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlake.columns import CHANGE_COLUMNS, COLUMNS, text_schema
-from recordlake.functions.csv_text import header_line, line_bytes
+from recordlake.columns import CHANGE_COLUMNS, COLUMNS, STORED_COLUMNS, text_schema
+from recordlake.functions.csv_text import file_stem, header_line, name_of_stem
 from recordlake.functions.dates import run_day
-from recordlake.functions.expressions import constant
-from recordlake.functions.ids import natural_key
-from recordlake.operators.ordering import SplitWindow
-from recordlake.operators.stats import HEADER_BYTES, MAX_SHARD_BYTES, ShardSize, with_line_bytes
+from recordlake.functions.ids import RANGE_IDS, id_range, natural_key
 from recordlake.runtime.files import Location
 from recordlake.sources.files import read_csv
 from recordlake.sources.tables import empty_table
@@ -31,9 +24,6 @@ from recordlake.sources.tables import empty_table
 CHANGE_FILE_PREFIX = "changes_"
 MAX_CHANGE_ROWS = 50_000
 
-# A group that would need more parts than this gets larger ones instead.
-MAX_PARTS = 10_000
-
 # Minimal quoting, doubled inner quotes, nothing trimmed. The writer would also quote a leading
 # comment character, so that is set to one which is quoted anyway.
 _WRITER_OPTIONS = {
@@ -45,28 +35,36 @@ _WRITER_OPTIONS = {
     "compression": "none",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 0,
 }
-_SORT_KEY = ("_name", "_year", "_sequence", "cve_id")
-_SORT_KEY_TYPE = "struct<_name: string, _year: bigint, _sequence: bigint, cve_id: string>"
 
 
 class ChangeFile(NamedTuple):
     """A day's change file. If `suppressed`, it holds only its header."""
 
-    paths: list[str]
+    path: str
     change_count: int
     suppressed: bool
 
 
-def write_shards(
-    rows: DataFrame,
-    folder: Location,
-    sizes: Mapping[str, ShardSize],
-    part_bytes: int = MAX_SHARD_BYTES,
-) -> dict[str, list[str]]:
-    """Export rows of the measured `sizes` to a new folder; returns each shard's files in order."""
-    row_bytes = {name: size.bytes - HEADER_BYTES for name, size in sizes.items()}
-    return write_csv(with_line_bytes(rows), folder, F.col("shard"), COLUMNS, row_bytes, part_bytes)
+def piece_of(range_ids: int = RANGE_IDS) -> Column:
+    """The name of a row's piece. Within a shard, names sort as their ids do."""
+    return F.concat_ws(".", "shard", id_range("cve_id", range_ids))
+
+
+def shard_of(piece: str) -> str:
+    return piece.rpartition(".")[0]
+
+
+def range_of(piece: str) -> str:
+    return piece.rpartition(".")[2]
+
+
+def write_shards(rows: DataFrame, folder: Location, range_ids: int = RANGE_IDS) -> dict[str, str]:
+    """Export dataset rows to a new folder, with one shuffle. Returns the file of each piece."""
+    parts = _write_groups(rows, folder, piece_of(range_ids), COLUMNS)
+    names = {piece: f"{file_stem(shard_of(piece))}.{range_of(piece)}.csv" for piece in parts}
+    return _rename(parts, folder, names)
 
 
 def write_change_files(
@@ -76,127 +74,74 @@ def write_change_files(
 
     A day with more than `max_rows` changes gets only a header, as a list that long helps nobody.
     """
-    sized = changes.withColumns(
-        {"day": run_day("run_utc"), "line_bytes": line_bytes(*CHANGE_COLUMNS)}
-    )
-    measured = sized.groupBy("day").agg(F.count("*"), F.sum("line_bytes")).collect()
-    counts = dict.fromkeys(days, 0) | {day: count for day, count, _ in measured}
-    suppressed = {day for day, count in counts.items() if count > max_rows}
-    paths = write_csv(
-        sized.where(~F.col("day").isin(suppressed)),
-        folder,
-        F.concat(F.lit(CHANGE_FILE_PREFIX), "day"),
-        CHANGE_COLUMNS,
-        {CHANGE_FILE_PREFIX + day: size for day, _, size in measured if day not in suppressed},
-    )
-    for name in {CHANGE_FILE_PREFIX + day for day in counts} - paths.keys():
-        header_only = folder / file_name(name)
-        header_only.write_text(header_line(*CHANGE_COLUMNS))
-        paths[name] = [header_only.path]
+    day = run_day("run_utc")
+    counts = dict.fromkeys(days, 0) | dict(changes.groupBy(day).count().collect())
+    names = {one: f"{file_stem(CHANGE_FILE_PREFIX + one)}.csv" for one in counts}
+    if listed := [one for one, count in counts.items() if 0 < count <= max_rows]:
+        parts = _write_groups(changes.where(day.isin(listed)), folder, day, CHANGE_COLUMNS)
+        _rename(parts, folder, names)
+    for one in counts.keys() - listed:
+        (folder / names[one]).write_text(header_line(*CHANGE_COLUMNS))
     return {
-        day: ChangeFile(paths[CHANGE_FILE_PREFIX + day], count, day in suppressed)
-        for day, count in counts.items()
+        one: ChangeFile((folder / names[one]).path, count, count > max_rows)
+        for one, count in counts.items()
     }
 
 
-def write_csv(
-    frame: DataFrame,
-    folder: Location,
-    name: Column,
-    columns: Sequence[str],
-    row_bytes: Mapping[str, int],
-    part_bytes: int = MAX_SHARD_BYTES,
-) -> dict[str, list[str]]:
-    """Write the `columns` of each group of rows to the files called `name`, with one shuffle.
+def read_shards(spark: SparkSession, folder: Location) -> DataFrame:
+    """The dataset rows of an export, each with its `file_name`."""
+    if not folder.exists():
+        return empty_table(spark, text_schema((*STORED_COLUMNS, "file_name")))
+    shard = name_of_stem(F.substring_index("file_name", ".", 1))
+    return read_csv(spark, folder.path, COLUMNS).select(*COLUMNS, shard.alias("shard"), "file_name")
 
-    `row_bytes` lists every group of `frame` with the sum of its column `line_bytes`. Ids must
-    be unique within a group. A part exceeds its size by less than a header and a line.
-    """
-    if not row_bytes:
-        return {}
-    key = natural_key("cve_id")
-    keyed = frame.withColumns({"_name": name, "_year": key.year, "_sequence": key.sequence})
-    part_sizes = {
-        group: max(part_bytes, math.ceil(size / MAX_PARTS))
-        for group, size in row_bytes.items()
-        if size > part_bytes
-    }
-    later_parts = _part_starts(keyed, part_sizes) if part_sizes else []
-    starts = sorted([*((group, -1, -1, "") for group in row_bytes), *later_parts])
-    (
-        keyed.repartitionById(len(starts), _part_of(F.struct(*_SORT_KEY), starts))
-        .sortWithinPartitions(*_SORT_KEY[1:])
-        .select(*columns)
-        .write.options(**_WRITER_OPTIONS)
-        .csv(folder.path)
-    )
-    return _name_parts(folder, [group for group, *_ in starts])
 
-
-def read_export(
-    spark: SparkSession, files: Mapping[str, Sequence[str]], columns: Sequence[str] = COLUMNS
-) -> DataFrame:
-    """The rows of exported `files`, with their group's `name` and their `line_no` in the group."""
-    paths = [path for parts in files.values() for path in parts]
-    if not paths:
-        return empty_table(spark, f"name string, line_no bigint, {text_schema(columns)}")
-    group_of = {path.rpartition("/")[2]: name for name, parts in files.items() for path in parts}
+def numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
+    """The dataset rows of an export, each with its `line_no` in its shard."""
     # A file is always read from start to end by the same task, so these ids count its lines.
-    rows = read_csv(spark, paths, columns).withColumn("_id", F.monotonically_increasing_id())
-    parts = Window.partitionBy("name").orderBy("file_name")
-    lines_before = F.sum("lines").over(parts) - F.col("lines")
-    names = F.explode(constant(group_of, "map<string, string>")).alias("file_name", "name")
+    rows = read_shards(spark, folder).withColumn("_id", F.monotonically_increasing_id())
+    pieces = Window.partitionBy("shard").orderBy("file_name")
+    lines_before = F.sum("lines").over(pieces) - F.col("lines")
     shifts = (
-        rows.groupBy("file_name")
+        rows.groupBy("shard", "file_name")
         .agg(F.count("*").alias("lines"), F.min("_id").alias("first_id"))
-        .join(spark.range(1).select(names), "file_name")
-        .select("file_name", "name", (lines_before + 1 - F.col("first_id")).alias("_shift"))
+        .select("file_name", (lines_before + 1 - F.col("first_id")).alias("_shift"))
     )
-    # The broadcast has one row per file, of which a group has at most `MAX_PARTS`.
-    numbered = rows.join(F.broadcast(shifts), "file_name")
-    return numbered.select("name", (F.col("_id") + F.col("_shift")).alias("line_no"), *columns)
-
+    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
+    return rows.join(shifts, "file_name").select("shard", line_no, *COLUMNS)
 
-def file_name(name: str, part_no: int = 1) -> str:
-    """The file for a group's part. Whatever could hide a file or leave its folder is escaped."""
-    stem = re.sub("^_", "%5F", quote(name, safe="").replace(".", "%2E")) or "%"
-    return f"{stem}.csv" if part_no == 1 else f"{stem}.part{part_no:06d}.csv"
 
+def _write_groups(
+    frame: DataFrame, folder: Location, group: Column, columns: Sequence[str]
+) -> dict[str, Location]:
+    """Write each group's rows as one sorted file. Returns the folder that holds each."""
+    key, seen = natural_key("cve_id"), Observation()
+    (
+        frame.withColumns({"_group": group, "_year": key.year, "_sequence": key.sequence})
+        .withColumn("part", F.md5("_group"))
+        .repartition("part")
+        .sortWithinPartitions("part", "_year", "_sequence", *columns)
+        .observe(seen, F.collect_set("_group").alias("groups"))
+        .select("part", *columns)
+        .write.partitionBy("part")
+        .options(**_WRITER_OPTIONS)
+        .csv(folder.path)
+    )
+    groups = seen.get["groups"] if folder.glob("part=*") else []
+    return {name: folder / f"part={hashlib.md5(name.encode()).hexdigest()}" for name in groups}
 
-def _part_starts(keyed: DataFrame, part_sizes: dict[str, int]) -> list[tuple]:
-    """The sort keys of the rows that cross a multiple of their group's part size.
 
-    That is one per further file. Only keys and sizes are sorted for this, not the rows.
-    """
-    window = SplitWindow(by=_SORT_KEY[:1], order=_SORT_KEY[1:])
-    large = keyed.where(F.col("_name").isin(*part_sizes))
-    sized = window.split(large.select(*_SORT_KEY, "line_bytes"))
-    part_size = constant(part_sizes, "map<string, bigint>")[F.col("_name")]
-    size, end = F.col("line_bytes"), F.col("end")
-    crosses = (end > size) & (F.pmod(end - 1, part_size) < size)
-    starts = window.with_running_total(sized, end=size).where(crosses)
-    return [tuple(row) for row in starts.select(*_SORT_KEY).collect()]
-
-
-def _part_of(key: Column, starts: list[tuple]) -> Column:
-    """The index of the last of the sorted `starts` that is not above `key`, by binary search."""
-    bounds = constant([dict(zip(_SORT_KEY, start)) for start in starts], f"array<{_SORT_KEY_TYPE}>")
-    strides = [2**power for power in reversed(range((len(starts) - 1).bit_length()))]
-    return F.aggregate(
-        constant(strides, "array<int>"),
-        F.lit(0),
-        lambda at, stride: F.when(F.get(bounds, at + stride) <= key, at + stride).otherwise(at),
-    )
+def _rename(
+    parts: Mapping[str, Location], folder: Location, names: Mapping[str, str]
+) -> dict[str, str]:
+    """Move the files that Spark has just written up into `folder`, under their groups' names."""
 
+    def move(group: str) -> tuple[str, str]:
+        (written,) = parts[group].names()
+        (parts[group] / written).rename(folder / names[group])
+        system, emptied = parts[group].handles()
+        system.delete(emptied, False)
+        return group, (folder / names[group]).path
 
-def _name_parts(folder: Location, group_of_task: list[str]) -> dict[str, list[str]]:
-    """Replace the random names that Spark gave the files it has just written."""
-    written = (re.match(r"part-([0-9]+)-.*-c([0-9]+)\.csv", name) for name in folder.names())
-    paths, renames = defaultdict(list), {}
-    for task, _, name in sorted((int(m[1]), int(m[2]), m.string) for m in written if m):
-        group = group_of_task[task]
-        renames[folder / name] = target = folder / file_name(group, len(paths[group]) + 1)
-        paths[group].append(target.path)
     with ThreadPoolExecutor() as pool:
-        list(pool.map(Location.rename, renames.keys(), renames.values()))
-    return dict(paths)
+        return dict(pool.map(move, sorted(parts)))

@@ -2,10 +2,10 @@
 
     state/00000007.json      the run state, which also lists the files of this edition
     runs/00000007-1f0c…/     what one run wrote
-        rows/shard=…/        the rows of the shards that it touched, as Parquet
-        shards/….csv         the same shards as CSV
+        shards/….csv         the pieces that it touched: a file per shard and range of ids
+        rows/                the same rows as Parquet
         changes/….csv        the day's change file
-        kev_snapshot/  quarantine/  CHANGELOG.md  STATS.md
+        kev_snapshot/  quarantine/  CHANGELOG.md  STATS.md  report.json
 
 A run writes only into its own folder and saves the state last. Until then readers see the
 previous edition, so a run can stop anywhere and simply be started again. Whatever a run leaves
@@ -16,47 +16,61 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.columns import STORED_COLUMNS
-from recordlake.operators.stats import (
-    MAX_SHARD_BYTES,
-    ShardSize,
-    collect_sizes,
-    measure_shards,
-    with_line_bytes,
-)
+from recordlake.functions.expressions import is_among
+from recordlake.functions.ids import RANGE_IDS, id_range
+from recordlake.operators.stats import ShardSize, collect_sizes, combined, measure_shards
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import written
 from recordlake.sinks import csv_export
 from recordlake.sinks.commits import Commits
+from recordlake.sinks.csv_export import piece_of, range_of, shard_of
 from recordlake.sources.tables import SCHEMAS, empty_table
 from recordlake.state import UNFLAGGED_KEY, RunLine, RunState
 
 MANIFEST_KEY = "published_files"
 SNAPSHOT, RUN_LOG, STATS_REPORT = "kev_snapshot", "CHANGELOG.md", "STATS.md"
 
+_OWN_TABLE = f"{SCHEMAS['shard_rows']}, piece string"
 _RUN_LOG_HEAD = "# Run log\n\nOldest first: day, mode, rows added / updated / removed, total.\n\n"
 
 
+class Piece(NamedTuple):
+    """The rows of a shard in one range of ids: their Parquet `table`, their `csv`, their size.
+
+    The table may hold other pieces too, also outdated ones. An adopted piece has no CSV at first.
+    """
+
+    table: str
+    csv: str | None
+    size: ShardSize
+
+
 @dataclass
 class Manifest:
     """Where the parts of an edition lie. Paths inside the data folder are relative to it."""
 
-    shard_tables: dict[str, str] = field(default_factory=dict)
-    shard_files: dict[str, list[str]] = field(default_factory=dict)
-    change_files: dict[str, list[str]] = field(default_factory=dict)
+    range_ids: int = RANGE_IDS
+    pieces: dict[str, Piece] = field(default_factory=dict)
+    change_files: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        saved = self.pieces.items()
+        self.pieces = {name: Piece(*paths, ShardSize(*size)) for name, (*paths, size) in saved}
+
     def paths(self) -> set[str]:
-        parts = (*self.shard_files.values(), *self.change_files.values())
-        return set().union(self.shard_tables.values(), self.outputs.values(), *parts)
+        of_pieces = (path for piece in self.pieces.values() for path in (piece.table, piece.csv))
+        return {*of_pieces, *self.change_files.values(), *self.outputs.values()} - {None}
 
 
 class DataFolder:
@@ -112,22 +126,56 @@ class Edition:
 
     @property
     def shards(self) -> list[str]:
-        return sorted(self.manifest.shard_tables)
-
-    def rows(self, shards: Collection[str] | None = None) -> DataFrame:
-        """The dataset, or only the named shards of it. A missing shard is empty."""
-        return self._read_shards(shards, lambda table: table.select(*STORED_COLUMNS))
+        return list(self._by_shard())
+
+    def id_range(self) -> Column:
+        """The range of `cve_id`, as this dataset is divided."""
+        return id_range("cve_id", self.manifest.range_ids)
+
+    def rows(self, ranges: Collection[str] | None = None) -> DataFrame:
+        """The dataset, or its rows in some ranges of ids. No other range's file is opened."""
+        if ranges is None:
+            return self.piece_rows(self.manifest.pieces)
+        wanted = set(ranges)
+        return self.piece_rows(name for name in self.manifest.pieces if range_of(name) in wanted)
+
+    def rows_near(self, ids: DataFrame) -> DataFrame:
+        """The rows in the ranges of these `cve_id`s, which include any rows that they have."""
+        return self.rows(ids.agg(F.collect_set(self.id_range())).first()[0])
+
+    def piece_rows(self, names: Iterable[str]) -> DataFrame:
+        """The rows of the named pieces. A missing piece is empty."""
+        spark, pieces = self.folder.spark, self.manifest.pieces
+        tables = {name: pieces[name].table for name in names if name in pieces}
+        own = {name: table for name, table in tables.items() if _is_inside(table)}
+        parts = [empty_table(spark, SCHEMAS["shard_rows"])]
+        if own:
+            files = sorted(map(self.folder.locate, set(own.values())))
+            found = spark.read.schema(_OWN_TABLE).parquet(*files)
+            places = [f"{PurePosixPath(table).name}/{name}" for name, table in own.items()]
+            parts.append(found.where(is_among(_place(), places)).select(*STORED_COLUMNS))
+        if adopted := tables.keys() - own.keys():
+            found = spark.read.schema(SCHEMAS["shard_rows"]).parquet(tables[min(adopted)])
+            parts.append(found.where(is_among(piece_of(self.manifest.range_ids), adopted)))
+        return reduce(DataFrame.unionByName, parts)
 
     def sizes(self) -> dict[str, ShardSize]:
-        return {name: ShardSize(**self.state["shards"][name]) for name in self.shards}
+        by_shard = self._by_shard().items()
+        return {shard: combined(piece.size for piece in pieces) for shard, pieces in by_shard}
 
     def shard_files(self) -> dict[str, list[str]]:
         """The CSV files of each shard, in order."""
-        return self._located(self.manifest.shard_files)
-
-    def change_files(self) -> dict[str, list[str]]:
+        if not all(piece.csv for piece in self.manifest.pieces.values()):
+            raise ValueError("some adopted rows have no CSV yet: call maintenance.export_adopted")
+        return {
+            shard: [self.folder.locate(piece.csv) for piece in pieces]
+            for shard, pieces in self._by_shard().items()
+        }
+
+    def change_files(self) -> dict[str, str]:
         """The change file of each run day."""
-        return self._located(self.manifest.change_files)
+        files = sorted(self.manifest.change_files.items())
+        return {day: self.folder.locate(path) for day, path in files}
 
     def output_path(self, name: str) -> str | None:
         """Where the table or text called `name` was last written, if ever."""
@@ -159,32 +207,11 @@ class Edition:
         run = f"runs/{number:08d}-{uuid.uuid4().hex[:12]}"
         return Draft(self.folder, number, self.state, copy.deepcopy(self.manifest), run)
 
-    def _read_shards(
-        self, shards: Collection[str] | None, shape: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Each shard from its own table, which may also hold outdated rows of other shards."""
-        names_in = defaultdict(list)
-        for name, table in self.manifest.shard_tables.items():
-            if shards is None or name in shards:
-                names_in[table].append(name)
-        if not names_in:
-            return empty_table(self.folder.spark, SCHEMAS["shard_rows"])
-        parts = (
-            shape(self._read_table(table).where(F.col("shard").isin(names)))
-            for table, names in names_in.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
-
-    def _read_table(self, table: str) -> DataFrame:
-        reader = self.folder.spark.read
-        if not _is_inside(table):
-            return reader.schema(SCHEMAS["shard_rows"]).parquet(table)
-        reader = reader.schema(f"line_bytes bigint, {SCHEMAS['shard_rows']}")
-        # Spark reads an empty partition value back as null.
-        return reader.parquet(self.folder.locate(table)).fillna("", ["shard"])
-
-    def _located(self, groups: dict[str, list[str]]) -> dict[str, list[str]]:
-        return {name: list(map(self.folder.locate, groups[name])) for name in sorted(groups)}
+    def _by_shard(self) -> dict[str, list[Piece]]:
+        grouped = defaultdict(list)
+        for name, piece in sorted(self.manifest.pieces.items()):
+            grouped[shard_of(name)].append(piece)
+        return dict(sorted(grouped.items()))
 
 
 @dataclass
@@ -193,30 +220,49 @@ class Draft(Edition):
 
     run: str
 
-    def replace_shards(self, rows: DataFrame, shards: Collection[str] | None = None) -> None:
-        """Let `rows` take the place of the named shards, or of all. Shards left empty vanish."""
-        for name in self.shards if shards is None else shards:
-            self.manifest.shard_tables.pop(name, None)
-            self.manifest.shard_files.pop(name, None)
-        # With the line sizes stored, neither the statistics nor the cutting of parts reads texts.
-        sized = with_line_bytes(rows.select(*STORED_COLUMNS))
-        sized.write.parquet(self._own("rows").path, partitionBy="shard")
-        self._hold(f"{self.run}/rows")
+    def replace_dataset(self, rows: DataFrame, range_ids: int) -> None:
+        """Let `rows` take the place of all shards, in ranges of `range_ids` ids."""
+        self.manifest.range_ids = range_ids
+        self.replace_pieces(rows, list(self.manifest.pieces))
+
+    def replace_pieces(self, rows: DataFrame, names: Collection[str]) -> None:
+        """Let `rows` take the place of the named pieces. Pieces and shards left empty vanish.
+
+        The table is made from the CSV files. So it needs no shuffle of its own, and each piece
+        lies in exactly one of its files.
+        """
+        spark, exported, table = self.folder.spark, self._own("shards"), self._own("rows").path
+        files = csv_export.write_shards(rows, exported, self.manifest.range_ids)
+        for name in names:
+            self.manifest.pieces.pop(name, None)
+        if clashes := sorted(files.keys() & self.manifest.pieces.keys()):
+            raise ValueError(f"rows belong to pieces that are not being replaced: {clashes}")
+        if files:
+            piece = piece_of(self.manifest.range_ids).alias("piece")
+            read_back = csv_export.read_shards(spark, exported).select(*STORED_COLUMNS, piece)
+            read_back.write.option("maxRecordsPerFile", 0).parquet(table)
+            measured = measure_shards(spark.read.schema(_OWN_TABLE).parquet(table), _place())
+            for place, size in collect_sizes(measured).items():
+                file, _, name = place.partition("/")
+                paths = f"{self.run}/rows/{file}", self._relative(files[name])
+                self.manifest.pieces[name] = Piece(*paths, size)
+        self._update_figures()
 
     def adopt_table(self, path: str) -> None:
         """Take an existing Parquet table of dataset rows as the dataset, without copying it."""
-        self.manifest.shard_tables.clear()
-        self.manifest.shard_files.clear()
-        self._hold(Location(self.folder.spark, path).qualified())
-
-    def export_shards(self, part_bytes: int = MAX_SHARD_BYTES) -> None:
-        """Write CSV files for the shards that have none: those just replaced or adopted."""
-        exported = self.manifest.shard_files
-        sizes = {name: size for name, size in self.sizes().items() if name not in exported}
-        rows = self._read_shards(sizes, with_line_bytes)
-        files = csv_export.write_shards(rows, self._own("shards"), sizes, part_bytes)
-        for name, paths in files.items():
-            exported[name] = self._relative(paths)
+        table = Location(self.folder.spark, path).qualified()
+        rows = self.folder.spark.read.schema(SCHEMAS["shard_rows"]).parquet(table)
+        sizes = collect_sizes(measure_shards(rows, piece_of(self.manifest.range_ids)))
+        self.manifest.pieces = {name: Piece(table, None, size) for name, size in sizes.items()}
+        self._update_figures()
+
+    def export_adopted(self) -> None:
+        """Write the CSV files of the adopted pieces that no run has touched."""
+        pieces = self.manifest.pieces
+        rows = self.piece_rows(name for name, piece in pieces.items() if not piece.csv)
+        files = csv_export.write_shards(rows, self._own("adopted"), self.manifest.range_ids)
+        for name, path in files.items():
+            pieces[name] = pieces[name]._replace(csv=self._relative(path))
 
     def write_change_files(
         self,
@@ -227,7 +273,7 @@ class Draft(Edition):
         """Write a change file per day, in the place of any earlier file of that day."""
         files = csv_export.write_change_files(changes, self._own("changes"), days, max_rows)
         for day, file in files.items():
-            self.manifest.change_files[day] = self._relative(file.paths)
+            self.manifest.change_files[day] = self._relative(file.path)
         return files
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
@@ -244,32 +290,31 @@ class Draft(Edition):
         """Leave the table or text called `name` out of this edition."""
         self.manifest.outputs.pop(name, None)
 
-    def append_run_lines(self, lines: Iterable[RunLine]) -> None:
+    def append_run_line(self, line: RunLine) -> None:
         so_far = self.text(RUN_LOG) or _RUN_LOG_HEAD
-        self.write_text(RUN_LOG, so_far + "".join(f"{line}\n" for line in lines))
+        self.write_text(RUN_LOG, so_far.removesuffix("\n") + f"\n{line}\n")
 
     def commit(self) -> Edition:
         """Save the state, which publishes everything written so far at once."""
-        document = self.state.updated({MANIFEST_KEY: asdict(self.manifest)})
+        document = self.state.updated({MANIFEST_KEY: vars(self.manifest)})
         self.folder.commits.write(self.number, document.to_json())
         return Edition(self.folder, self.number, self.state, copy.deepcopy(self.manifest))
 
-    def _hold(self, table: str) -> None:
-        """Note the shards that `table` holds, and bring the state's figures up to date."""
-        sizes = collect_sizes(measure_shards(self._read_table(table)))
-        if clashes := sorted(sizes.keys() & self.manifest.shard_tables.keys()):
-            raise ValueError(f"rows belong to shards that are not being replaced: {clashes}")
-        figures = {name: self.state["shards"][name] for name in self.shards}
-        figures |= {name: size._asdict() for name, size in sizes.items()}
+    def _update_figures(self) -> None:
+        figures = {name: size._asdict() for name, size in self.sizes().items()}
         total_rows = sum(size["rows"] for size in figures.values())
-        self.manifest.shard_tables |= dict.fromkeys(sizes, table)
         self.state = self.state.updated({"shards": figures, "total_rows": total_rows})
 
     def _own(self, name: str) -> Location:
         return self.folder.root / self.run / name
 
-    def _relative(self, paths: Iterable[str]) -> list[str]:
-        return [path.removeprefix(f"{self.folder.root}/") for path in paths]
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder.root}/")
+
+
+def _place() -> Column:
+    """A stored row's file and piece. It is current if the manifest pairs the two."""
+    return F.concat_ws("/", "_metadata.file_name", "piece")
 
 
 def _is_inside(path: str) -> bool:

@@ -3,7 +3,6 @@
 Each reader returns the columns of the table of the same purpose in `tables.SCHEMAS`.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,8 +11,10 @@ from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, text_schema
 from recordlake.functions.documents import parse_object
+from recordlake.runtime.bulk_files import list_files, read_csv_parts, read_files
 from recordlake.runtime.files import Location
-from recordlake.sources.tables import LOG_ERRORS, LOG_ITEMS, SCHEMAS, empty_table
+from recordlake.runtime.scratch import pinned
+from recordlake.sources.tables import LOG_ERRORS, LOG_ITEMS, SCHEMAS, empty_table, spread
 
 # The upstream layouts of the change log and of the exploited catalog.
 _ITEMS = "array<struct<cveId: string, cveOrgLink: string, githubLink: string, dateUpdated: string>>"
@@ -22,15 +23,9 @@ _BATCHES = f"""batches: array<struct<fetchTime: string, numberOfChanges: int,
 _CATALOG_VALUES = "dateAdded: string, knownRansomwareCampaignUse: string"
 _CATALOG = f"""catalogVersion: string, dateReleased: string,
     vulnerabilities: array<struct<cveID: string, {_CATALOG_VALUES}>>"""
+SNAPSHOT_ENTRIES = f"map<string, struct<{_CATALOG_VALUES}>>"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark reckons 4 MB for each file that it opens, and so puts only 32 small ones into a split.
-_SPLITS_PER_TASK = 300
-
-# Up to this many files are opened by name, provided that no name could act as a pattern or lead
-# out of the tree.
-_MAX_NAMED_FILES = 10_000
-_PLAIN_PATH = re.compile(r"\w[\w.-]*(?:/\w[\w.-]*)+", re.ASCII)
 
 _DAMAGED = "{} does not hold the expected JSON document"
 
@@ -48,32 +43,36 @@ _CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class RecordTree:
-    """A copy of the upstream tree, whose `root` holds `cves/`. Nothing is listed until it is read.
-
-    Its files named CVE-*.json are read as `record_files`. Spark passes over files of length 0.
-    """
+    """A copy of the upstream tree, whose `root` holds `cves/`, as `record_files`."""
 
     spark: SparkSession
     root: str
 
-    def read(self) -> DataFrame:
-        return self._read()
+    def read(self, paths: DataFrame | None = None) -> DataFrame:
+        """Every file at any depth, strays and empty ones too, or only those at these `file_path`s.
 
-    def stream(self) -> DataFrame:
-        return self._read(stream=True)
+        With paths, nothing is listed. Version control's own folder is left out of a listing.
+        """
+        root = Location(self.spark, self.root)
+        if not root.exists():
+            raise FileNotFoundError(self.root)
+        named = list_files(root) if paths is None else paths.select("file_path").distinct()
+        return _as_record_files(read_files(root, named))
 
-    def read_at_least(self, paths: DataFrame) -> DataFrame:
-        """The files at these `file_path`s, and the whole tree if they are too many to name."""
-        named = [row.file_path for row in paths.distinct().take(_MAX_NAMED_FILES + 1)]
-        if len(named) > _MAX_NAMED_FILES or not all(map(_PLAIN_PATH.fullmatch, named)):
-            return self.read()
-        found = named and Location(self.spark, self.root).glob("{" + ",".join(named) + "}")
-        return self._read(only=found) if found else empty_table(self.spark, SCHEMAS["record_files"])
+    def stream(self) -> DataFrame:
+        """The files named CVE-*.json as they land.
 
-    def _read(self, **how) -> DataFrame:
-        files = _whole_files(self.spark, self.root, "CVE-*.json", **how)
-        owner = F.lit(None).cast("string").alias("owner_org")
-        return files.select("file_path", F.col("text").alias("body"), owner, "modified_at")
+        A file counts as landed once it has content and no step of its path begins with `_` or `.`.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        files = reader.load(self.root, recursiveFileLookup=True, pathGlobFilter="CVE-*.json")
+        prefix = Location(self.spark, self.root).qualified().rstrip("/") + "/"
+        landed = files.select(
+            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+            F.col("content").cast("string").alias("text"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+        return _as_record_files(landed)
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +80,7 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     as_object = F.concat(F.lit('{"batches":'), "value", F.lit("}"))
     batches = _required(parse_object(as_object, _BATCHES).batches, path)
     numbered = _document(spark, path).select(F.posexplode(batches))
-    return numbered.select(
+    log = numbered.select(
         (F.col("pos") + 1).cast("bigint").alias("batch_no"),
         F.col("col.fetchTime").alias("fetch_time"),
         F.col("col.numberOfChanges").alias("number_of_changes"),
@@ -89,6 +88,7 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
         F.col("col.updated").cast(LOG_ITEMS).alias("updated_items"),
         F.col("col.error").cast(LOG_ERRORS).alias("error_items"),
     )
+    return _landed(log)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +96,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     catalog = _required(parse_object("value", _CATALOG), path)
     document = _document(spark, path).select(F.inline(F.array(catalog)))
     entries = F.posexplode(_required(F.col("vulnerabilities"), path))
-    return document.select("catalogVersion", "dateReleased", entries).select(
+    listed = document.select("catalogVersion", "dateReleased", entries).select(
         (F.col("pos") + 1).cast("bigint").alias("entry_no"),
         F.col("col.cveID").alias("cve_id"),
         F.col("col.dateAdded").alias("date_added"),
@@ -104,6 +104,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
         F.col("catalogVersion").alias("catalog_version"),
         F.col("dateReleased").alias("date_released"),
     )
+    return _landed(listed)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -115,16 +116,24 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
         return empty_table(spark, SCHEMAS["kev_snapshot"])
     if not path.endswith(".json"):
         return spark.read.schema(SCHEMAS["kev_snapshot"]).parquet(path)
-    by_id = _required(F.from_json("value", f"map<string, struct<{_CATALOG_VALUES}>>"), path)
-    entries = _document(spark, path).select(F.explode(by_id)).select("key", "value.*")
-    return entries.toDF("cve_id", "date_added", "known_ransomware_campaign_use")
+    by_id = _required(F.from_json("value", SNAPSHOT_ENTRIES), path)
+    return _landed(snapshot_rows(_document(spark, path), by_id))
+
+
+def snapshot_rows(documents: DataFrame, entries: Column, *keep: str) -> DataFrame:
+    """The columns `keep` and those of `kev_snapshot`, from parsed `SNAPSHOT_ENTRIES`."""
+    found = documents.select(*keep, F.explode(entries)).select(*keep, "key", "value.*")
+    return found.toDF(*keep, "cve_id", "date_added", "known_ransomware_campaign_use")
 
 
 def read_shard_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv` files at any depth below `folder` as `shard_files`; a missing folder is empty."""
-    if not Location(spark, folder).exists():
-        return empty_table(spark, SCHEMAS["shard_files"])
-    return _whole_files(spark, folder, "*.csv").select("file_path", F.col("text").alias("csv_text"))
+    """The `.csv` files at any depth below `folder` as `shard_files`; a missing folder is empty.
+
+    A large file comes in several parts, which `part_no` numbers.
+    """
+    root = Location(spark, folder)
+    paths = list_files(root).where(F.col("file_path").endswith(".csv"))
+    return read_csv_parts(root, paths).withColumnRenamed("text", "csv_text")
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
@@ -162,21 +171,11 @@ def _required(parsed: Column, path: str) -> Column:
     return F.coalesce(parsed, F.raise_error(_DAMAGED.format(path)))
 
 
-def _whole_files(
-    spark: SparkSession, root: str, pattern: str, only: Sequence[str] = (), stream: bool = False
-) -> DataFrame:
-    """The `file_path` below `root`, the `text` and the `modified_at` of the files named `pattern`.
+def _landed(parsed: DataFrame) -> DataFrame:
+    """One JSON document is parsed by one task, so that is done once and the rows are dealt out."""
+    return pinned(spread(parsed))
 
-    The binary source opens small files several times faster than the text source does.
-    """
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(only or root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    if not stream:
-        tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
-        files = files.coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("content").cast("string").alias("text"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+
+def _as_record_files(files: DataFrame) -> DataFrame:
+    owner = F.lit(None).cast("string").alias("owner_org")
+    return files.select("file_path", F.col("text").alias("body"), owner, "modified_at")

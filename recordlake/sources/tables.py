@@ -1,11 +1,12 @@
 """The input tables and their declared schemas. A table lies at `<folder>/<name>.parquet`."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.columns import CHANGE_COLUMNS, STORED_COLUMNS, text_schema
-from recordlake.runtime.scratch import Scratch
+from recordlake.runtime.files import Location
 
 # A stream works off a larger backlog in several micro-batches.
 MAX_FILES_PER_BATCH = 10_000
@@ -37,6 +38,14 @@ SCHEMAS = {
     # A software inventory, one row per installation.
     "asset_software": """install_id bigint, asset_id bigint, vendor string, product string,
         product_version string, cpe string, seen_at timestamp""",
+    # A dataset that another tool kept as plain files, one row per file.
+    "kept_files": "file_path string, file_text string",
+}
+SCHEMAS |= {
+    # Newer editions of some record files, and the log and the downloads of the following day.
+    "range_files": "file_path string, body string",
+    "next_log": SCHEMAS["delta_log"],
+    "next_fetches": SCHEMAS["record_fetches"],
 }
 
 
@@ -80,17 +89,20 @@ def stream_table(
 
 
 def stream_in_increments(
-    spark: SparkSession, folder: str, name: str, scratch: Scratch, increments: int = 3
+    spark: SparkSession, folder: str, name: str, job_path: str, increments: int = 3
 ) -> DataFrame:
     """Like `stream_table`, but in several micro-batches, so that a stop loses only one of them.
 
-    The table is read in place, unless it has too few files and is first split up in `scratch`.
+    The table is read in place, unless it has too few files. It is then split up once into the
+    job's own folder, where a restarted job finds the same files again.
     """
-    table = read_table(spark, folder, name)
-    if files_each := len(table.inputFiles()) // increments:
-        return stream_table(spark, folder, name, min(files_each, MAX_FILES_PER_BATCH))
-    path, cores = scratch.new_path(), spark.sparkContext.defaultParallelism
-    rows_per_file = math.ceil(table.count() / (increments * cores))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return read_landing(spark, path, name, math.ceil(file_count / increments))
+    table, landing = read_table(spark, folder, name), Location(spark, job_path) / "landing" / name
+    if not landing.exists():
+        if files_each := len(table.inputFiles()) // increments:
+            return stream_table(spark, folder, name, min(files_each, MAX_FILES_PER_BATCH))
+        pending = Location(spark, f"{landing}-{uuid.uuid4().hex}")
+        rows_per_file = table.count() / (increments * spark.sparkContext.defaultParallelism)
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(pending.path)
+        pending.rename(landing)
+    file_count = len(landing.glob("*.parquet"))
+    return read_landing(spark, landing.path, name, math.ceil(file_count / increments))

@@ -20,9 +20,11 @@ DEFAULT_STATE = {
     "shards": {},
 }
 
-# Further keys: the band bounds by which the dataset is divided, and whether its last rebuild was
-# only a trial or ran without the catalog. Later runs make up for both.
+# Further keys: the band bounds by which the dataset is divided, the length to which its
+# descriptions are shortened, and whether its last rebuild was only a trial or ran without the
+# catalog. Later runs make up for both.
 BANDS_KEY = "band_uppers"
+DESCRIPTION_CHARS_KEY = "max_description_chars"
 PARTIAL_KEY = "is_partial"
 UNFLAGGED_KEY = "is_unflagged"
 

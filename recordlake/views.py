@@ -9,7 +9,7 @@ from recordlake.sources.files import read_change_files, read_lines
 def register_views(edition: Edition) -> None:
     """Create the temporary views `cves` (typed), `cves_text` (as stored), `changes` and `runs`."""
     spark = edition.folder.spark
-    change_files = [path for parts in edition.change_files().values() for path in parts]
+    change_files = list(edition.change_files().values())
     views = {
         "cves": typed_rows(edition.rows()),
         "cves_text": edition.rows(),

@@ -38,12 +38,17 @@ def test_two_days_from_a_checkout(run, tmp_path):
     assert "**delta** · +1 / ~0 / -0 · 2 total rows" in run("refresh", *inputs)
 
     files = [Path(line) for line in run("files").splitlines()]
-    assert [file.name for file in files] == ["cve_2021_and_before.csv", "cve_2022_to_now.csv"]
+    assert [file.name.split(".")[0] for file in files] == ["cve_2021_and_before", "cve_2022_to_now"]
     assert "CVE-2024-1,,,,brand new,,,,,,,1,2026-09-02," in files[1].read_text()
     query = """SELECT title, (SELECT count(*) FROM runs) FROM cves JOIN changes USING (cve_id)
         WHERE cisa_kev = 1 AND kev_date_added > DATE '2026-01-01'"""
     assert "|brand new|2 " in run("sql", query)
 
+    run("export", "--target", tmp_path / "plain")
+    exported = sorted((tmp_path / "plain").glob("shards/*.csv"))
+    assert [file.read_text() for file in exported] == [file.read_text() for file in files]
+    assert "**Total rows:** 2 " in run("import", "--source", tmp_path / "plain")
+
 
 def test_leaving_the_catalog_out_must_be_deliberate(run):
     with pytest.raises(SystemExit):

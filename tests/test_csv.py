@@ -17,7 +17,7 @@ from recordlake.plans.queries import merge_shards_typed
 from recordlake.runtime.files import Location
 from recordlake.sinks import csv_export
 from recordlake.sources.files import read_change_files
-from tests.support import MID, OLD, frame, stored_row, table_rows
+from tests.support import MID, OLD, by_id, frame, stored_row, table_rows
 
 csv.field_size_limit(2**30)
 
@@ -55,57 +55,56 @@ def export(spark, rows: list[dict], folder: Path, partitions: int = 3, **options
     shuffled = frame(spark, "shard_rows", Random(partitions).sample(rows, len(rows)))
     table = shuffled.repartition(partitions)
     sizes = collect_sizes(measure_shards(table))
-    return sizes, csv_export.write_shards(table, Location(spark, folder), sizes, **options)
+    return sizes, csv_export.write_shards(table, Location(spark, folder), **options)
 
 
-def contents(files: dict[str, list[str]]) -> dict[str, bytes]:
-    return {Path(path).name: Path(path).read_bytes() for parts in files.values() for path in parts}
+def contents(files: dict[str, str]) -> dict[str, bytes]:
+    return {Path(path).name: Path(path).read_bytes() for path in sorted(files.values())}
 
 
-def test_a_shard_is_one_file_with_exactly_the_measured_bytes(spark, tmp_path):
+@pytest.mark.parametrize(("range_ids", "piece_count"), [(100_000, 2), (50, 9)])
+def test_the_pieces_of_a_shard_add_up_to_its_measured_bytes(
+    spark, tmp_path, range_ids, piece_count
+):
     rows = hostile_rows(400)
-    sizes, files = export(spark, rows, tmp_path / "out")
-    expected = {shard: HEADER + b"".join(expected_lines(rows, shard)) for shard in (OLD, MID)}
-    assert contents(files) == {f"{shard}.csv": text for shard, text in expected.items()}
-    assert all(sizes[shard].bytes == len(text) for shard, text in expected.items())
+    sizes, files = export(spark, rows, tmp_path / "out", range_ids=range_ids)
+    pieces = [text for name, text in contents(files).items() if name.startswith(f"{MID}.")]
+    assert len(pieces) == piece_count and all(piece.startswith(HEADER) for piece in pieces)
+    whole = HEADER + b"".join(piece.removeprefix(HEADER) for piece in pieces)
+    assert whole == HEADER + b"".join(expected_lines(rows, MID))
+    assert sizes[MID].bytes == len(whole)
+    assert Location(spark, tmp_path / "out").names() == ["_SUCCESS", *contents(files)]
 
 
-def test_a_large_shard_is_cut_into_the_same_parts_every_time(spark, tmp_path, like_a_cluster):
+def test_a_row_changes_no_piece_but_its_own(spark, tmp_path, like_a_cluster):
     rows = hostile_rows(400)
-    _, files = export(spark, rows, tmp_path / "one", partitions=2, part_bytes=3000)
-    _, again = export(spark, rows, tmp_path / "two", partitions=5, part_bytes=3000)
-    assert contents(files) == contents(again)
+    one = contents(export(spark, rows, tmp_path / "one", partitions=2, range_ids=50)[1])
+    del rows[101]
+    other = contents(export(spark, rows, tmp_path / "two", partitions=5, range_ids=50)[1])
+    assert one.keys() == other.keys()
+    assert [name for name in one if one[name] != other[name]] == [f"{MID}.{2024:010d}{2:017d}.csv"]
 
-    lines, parts = expected_lines(rows, MID), [Path(path).read_bytes() for path in files[MID]]
-    assert len(parts) > 5 and files[MID] == sorted(files[MID])
-    assert all(part.startswith(HEADER) for part in parts)
-    assert b"".join(part.removeprefix(HEADER) for part in parts) == b"".join(lines)
-    assert max(map(len, parts)) < 3000 + len(HEADER) + max(map(len, lines))
 
-
-def test_parts_grow_once_there_would_be_too_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_export, "MAX_PARTS", 3)
-    _, files = export(spark, hostile_rows(100), tmp_path / "out", part_bytes=10)
-    assert [len(parts) for parts in files.values()] == [3, 3]
-
-
-@pytest.mark.parametrize("part_bytes", [5000, 10**9])
-def test_an_export_reads_back_cell_for_cell(spark, tmp_path, part_bytes):
+@pytest.mark.parametrize("range_ids", [40, 100_000])
+def test_an_export_reads_back_cell_for_cell(spark, tmp_path, range_ids):
     rows = hostile_rows(300)
     rows[7]["description_en"] = 'long, "quoted"\r\n' * 20_000
-    _, files = export(spark, rows, tmp_path / "a b%+", part_bytes=part_bytes)
+    export(spark, rows, tmp_path / "a b%+", range_ids=range_ids)
     expected = [
         (shard, line_no, *(row[name] for name in COLUMNS))
         for shard in (OLD, MID)
         for line_no, row in enumerate((row for row in rows if row["shard"] == shard), start=1)
     ]
-    assert sorted(csv_export.read_export(spark, files).collect()) == expected
+    found = csv_export.numbered_lines(spark, Location(spark, tmp_path / "a b%+"))
+    assert sorted(found.collect()) == expected
 
 
-def test_no_name_hides_a_file_or_leaves_the_folder():
-    names = [csv_export.file_name(name) for name in ("", "%", "_a", ".a", "../a", "a.part000002")]
-    assert len({*names, csv_export.file_name("a", 2)}) == 7
-    assert not any("/" in name or name[0] in "._" for name in names)
+def test_no_name_hides_a_file_or_leaves_the_folder(spark, tmp_path):
+    shards = ["", "%", "_a", ".a", "../a", "a.0100", "a", "a+b é"]
+    _, files = export(spark, [stored_row(name, name) for name in shards], tmp_path / "out")
+    assert {Path(path).parent for path in files.values()} == {tmp_path / "out"}
+    found = csv_export.read_shards(spark, Location(spark, tmp_path / "out"))
+    assert by_id(found, "shard") == {name: name for name in shards}
 
 
 def test_a_change_file_keeps_only_its_header_above_the_limit(spark, tmp_path):

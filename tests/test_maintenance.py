@@ -17,8 +17,8 @@ from recordlake.sinks.commits import CommitConflict
 from recordlake.sinks.data_folder import RUN_LOG
 from recordlake.sources.files import read_change_files
 from recordlake.state import RunState
-from tests.scenario import DAY_TWO, FIRST_CURSOR, FIRST_TREE, feeds, titled
-from tests.support import MID, OLD, by_id, fetch, frame, link_of, record, stored_row
+from tests.scenario import DAY_TWO, FIRST_TREE, feeds, titled
+from tests.support import MID, by_id, fetch, frame, link_of, record, stored_row
 
 
 def test_a_state_keeps_unknown_keys_and_is_saved_with_sorted_ones():
@@ -87,30 +87,6 @@ def test_rebanding_moves_rows_and_sets_those_without_a_year_aside(spark, folder)
         refresh(folder, feeds(spark, tree=FIRST_TREE), replace(DAY_TWO, mode="delta"))
 
 
-def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):
-    source = tmp_path / "plain"
-    texts = {
-        f"shards/{OLD}.csv": "cve_id,cisa_kev,kev_date_added\nCVE-2020-1,1,2026-01-05\n",
-        "state.json": RunState({"operator_note": "keep me"}).with_cursor(FIRST_CURSOR).to_json(),
-        "kev_snapshot.json": json.dumps({"CVE-2020-1": {"dateAdded": "2026-01-05"}}),
-        "changes/CHANGELOG.md": "# Earlier runs\n",
-        "changes/changes_2026-09-01.csv": ",".join(CHANGE_COLUMNS) + "\nx,added,,,2026-09-01T07\n",
-    }
-    for path, text in texts.items():
-        (source / path).parent.mkdir(parents=True, exist_ok=True)
-        (source / path).write_text(text)
-    maintenance.import_csv(folder, str(source))
-    edition = refresh(folder, feeds(spark, tree=FIRST_TREE), DAY_TWO).edition
-    assert edition.text(RUN_LOG).splitlines() == [
-        "# Earlier runs",
-        "- 2026-09-02 · **delta** · +0 / ~0 / -0 · 1 total rows",
-    ]
-    assert edition.state["operator_note"] == "keep me"
-    assert list(edition.change_files()) == ["2026-09-01", "2026-09-02"]
-    with pytest.raises(FileNotFoundError):
-        maintenance.import_csv(folder, str(tmp_path / "misspelt"))
-
-
 def test_writing_a_day_again_replaces_its_change_file(spark, folder):
     def history(runs: dict[str, str]):
         rows = [(cve_id, "added", None, MID, run_utc) for cve_id, run_utc in runs.items()]
@@ -118,7 +94,7 @@ def test_writing_a_day_again_replaces_its_change_file(spark, folder):
 
     maintenance.backfill_change_files(folder, history({"a": "2026-03-01T07", "b": "2026-03-02T07"}))
     maintenance.backfill_change_files(folder, history({"c": "2026-03-02T08", "d": "2026-03-02T09"}))
-    paths = [path for parts in folder.current().change_files().values() for path in parts]
+    paths = list(folder.current().change_files().values())
     assert sorted(by_id(read_change_files(spark, paths), "run_utc")) == ["a", "d"]
 
 
@@ -135,14 +111,15 @@ def test_catching_up_goes_on_with_the_first_unfinished_day(spark, built, monkeyp
     )
     publish = catching_up.publish
 
-    def stop_on_the_second_day(draft, options, lines):
-        if lines[0].day == "2026-09-03":
+    def stop_on_the_second_day(draft, options, report):
+        if report.line.day == "2026-09-03":
             raise OSError("made-up outage")
-        return publish(draft, options, lines)
+        return publish(draft, options, report)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
         patch.setattr(catching_up, "publish", stop_on_the_second_day)
-        catching_up.catch_up(built, backlog, days_per_commit=1)
+        catching_up.catch_up(built, backlog)
+    assert built.current().state[catching_up.CAUGHT_UP_TO] == "2026-09-02"
     edition = catching_up.catch_up(built, backlog, through=date(2026, 9, 5))
 
     assert edition.text(RUN_LOG).splitlines()[-3:] == [
@@ -155,6 +132,32 @@ def test_catching_up_goes_on_with_the_first_unfinished_day(spark, built, monkeyp
     assert (rows["CVE-2020-1"], rows["CVE-2024-2"]) == (("back again", "1"), ("later copy", "0"))
 
 
+def test_downloads_that_land_late_for_a_finished_day_are_applied(spark, built, monkeypatch):
+    def titles_after(*fetches: dict) -> dict:
+        edition = catching_up.catch_up(built, frame(spark, "record_fetches", list(fetches)))
+        return by_id(edition.rows(), "title")
+
+    monkeypatch.setattr(catching_up, "_MAX_LEDGER_TABLES", 2)
+    morning = fetch(5, titled("CVE-2024-2", "morning"), "2026-09-02T08:00:00")
+    later = [
+        fetch(1, titled("CVE-2024-7", "afternoon"), "2026-09-02T15:00:00"),
+        fetch(7, titled("CVE-2024-2", "outdated"), "2026-09-01T08:00:00"),
+        fetch(8, titled("CVE-2024-8", "days late"), "2026-08-30T08:00:00"),
+        fetch(9, titled("CVE-2024-9", "next day"), "2026-09-03T08:00:00"),
+    ]
+    titles_after(morning)
+    titles = titles_after(*later)
+    assert [titles[f"CVE-2024-{n}"] for n in (2, 7, 8, 9)] == [
+        "morning", "afternoon", "days late", "next day"
+    ]
+    edition = built.current()
+    assert by_id(read_change_files(spark, edition.change_files()["2026-09-02"]), "change_type") == {
+        "CVE-2024-2": "updated", "CVE-2024-7": "added", "CVE-2024-8": "added"
+    }
+    titles_after(morning, *later)
+    assert built.current().number == edition.number
+
+
 def test_a_compacted_tree_holds_exactly_the_records(spark, tmp_path):
     extracts.compact_tree(frame(spark, "record_files", FIRST_TREE), str(tmp_path / "tree"))
     records = spark.read.parquet(str(tmp_path / "tree" / "kind=record"))

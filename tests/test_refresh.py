@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from recordlake.plans import drills
-from recordlake.plans.delta import to_fetch_again
-from recordlake.plans.maintenance import rewind
+from recordlake.plans.delta import outcomes, to_fetch_again
+from recordlake.plans.maintenance import rewind, shard_digests
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import rejected_files
 from recordlake.plans.refresh import STEPS, refresh, refresh_flags
-from recordlake.sinks.data_folder import RUN_LOG, STATS_REPORT
+from recordlake.plans.report import RUN_REPORT, read_reports
+from recordlake.sinks.data_folder import RUN_LOG, STATS_REPORT, DataFolder
 from tests.scenario import (
     CHANGED_FETCHES,
     CHANGED_LOG,
@@ -46,7 +47,7 @@ def test_the_first_run_builds_and_publishes_everything(built):
     assert run_lines(edition) == ["- 2026-09-01 · **full** · +5 / ~0 / -0 · 4 total rows"]
     assert f"| `{MID}` | 2 | 0.00 MB | 2024 |" in edition.text(STATS_REPORT)
 
-    (shard_file,), (change_file,) = edition.shard_files()[MID], edition.change_files()["2026-09-01"]
+    (shard_file,), change_file = edition.shard_files()[MID], edition.change_files()["2026-09-01"]
     lines = Path(shard_file).read_text().splitlines()
     assert [line.split(",")[0] for line in lines] == ["cve_id", "CVE-2024-2", "CVE-2024-10"]
     assert len(Path(change_file).read_text().splitlines()) == 1
@@ -69,7 +70,7 @@ def test_a_delta_rewrites_only_the_shards_that_it_touches(spark, built):
     assert after.shards == sorted(after.state["shards"]) == [OLD, MID]
     assert after.shard_files()[OLD] == before.shard_files()[OLD]
     assert after.shard_files()[MID] != before.shard_files()[MID]
-    assert Path(after.change_files()["2026-09-02"][0]).read_text().splitlines()[1:] == [
+    assert Path(after.change_files()["2026-09-02"]).read_text().splitlines()[1:] == [
         f"CVE-2024-3,added,,{MID},{DAY_TWO.run_utc}",
         f"CVE-2024-10,updated,,{MID},{DAY_TWO.run_utc}",
         f"CVE-2026-1,removed,,{NEW},{DAY_TWO.run_utc}",
@@ -79,6 +80,77 @@ def test_a_delta_rewrites_only_the_shards_that_it_touches(spark, built):
     assert outdated == before.shard_files()[MID] + before.shard_files()[NEW]
 
 
+def test_one_changed_id_rewrites_only_its_range_and_equals_a_rebuild(spark, folder, tmp_path):
+    def tree(**titles: str) -> list[dict]:
+        ids = (f"CVE-2024-{number}" for number in range(60))
+        return [record_file(titled(cve_id, titles.get(cve_id, "first"))) for cve_id in ids]
+
+    in_tens, changed = replace(DAY_ONE, range_ids=10), tree(**{"CVE-2024-25": "a longer title"})
+    before = refresh(folder, feeds(spark, tree=tree()), in_tens).edition
+    log = [batch(1, SECOND_CURSOR, updated=["CVE-2024-25"]), batch(2, FIRST_CURSOR)]
+    after = refresh(folder, feeds(spark, tree=changed, log=log), DAY_TWO).edition
+
+    old, new = before.manifest.pieces, after.manifest.pieces
+    (rewritten,) = (piece for name, piece in new.items() if piece != old[name])
+    assert len(new) == 6 and rewritten.size.rows == 10
+    assert spark.read.parquet(folder.locate(rewritten.table)).count() == 10
+    nearby = after.rows_near(frame(spark, "cve_id string", [{"cve_id": "CVE-2024-21"}]))
+    assert [Path(file).name for file in nearby.inputFiles()] == [Path(rewritten.table).name]
+
+    rebuilt = refresh(
+        DataFolder(spark, str(tmp_path / "anew")), feeds(spark, tree=changed), in_tens
+    )
+    assert shard_digests(after) == shard_digests(rebuilt.edition)
+    assert after.sizes() == rebuilt.edition.sizes()
+    assert sorted(after.rows().collect()) == sorted(rebuilt.edition.rows().collect())
+
+
+def test_a_delta_shortens_descriptions_as_the_rebuild_did(spark, folder):
+    def tree(cve_id: str) -> list[dict]:
+        return [
+            record_file(record(cve_id, cna={"descriptions": [{"lang": "en", "value": "abcd"}]}))
+        ]
+
+    refresh(
+        folder, feeds(spark, tree=tree("CVE-2024-1")), replace(DAY_ONE, max_description_chars=2)
+    )
+    log = [batch(1, SECOND_CURSOR, new=["CVE-2024-2"]), batch(2, FIRST_CURSOR)]
+    day_two = feeds(spark, tree=tree("CVE-2024-2"), log=log)
+    with pytest.raises(ValueError, match="another length"):
+        refresh(folder, day_two, replace(DAY_TWO, max_description_chars=3))
+    rows = refresh(folder, day_two, DAY_TWO).edition.rows()
+    assert by_id(rows, "description_en") == {"CVE-2024-1": "ab…", "CVE-2024-2": "ab…"}
+
+
+def test_each_run_saves_its_own_report(spark, built):
+    announced = ["CVE-2024-9", "CVE-2024-3", "CVE-2024-8", "CVE-2024-7"]
+    log = [batch(1, SECOND_CURSOR, new=announced, errors=["a", "b"]), batch(2, FIRST_CURSOR)]
+    answers = [
+        fetch(1, titled("CVE-2024-3", "new")), fetch(2, record("CVE-2024-8"), http_status=500)
+    ]
+    result = refresh(built, feeds(spark, log=log, fetches=answers), DAY_TWO)
+    assert "failed: CVE-2024-9 (not_fetched)" in str(result.report)
+
+    saved = read_reports(
+        spark, [built.edition(number).output_path(RUN_REPORT) for number in (1, 2)]
+    )
+    found = {}
+    for mode, section, item, amount, detail in saved.collect():
+        found.setdefault((mode, section), {})[item] = (amount, detail) if detail else amount
+    assert found == {
+        ("full", "total"): {"added": 5, "updated": 0, "removed": 0, "total_rows": 4},
+        ("full", "shard"): {OLD: 1, MID: 2, NEW: 1},
+        ("full", "year"): {"2020": 1, "2024": 3, "2025": 1, "2026": 1},
+        ("delta", "total"): {"added": 1, "updated": 0, "removed": 0, "total_rows": 5},
+        ("delta", "shard"): {OLD: 1, MID: 3, NEW: 1},
+        ("delta", "errors"): {"log": 2, "fetch": 3},
+        ("delta", "failed_sample"): {
+            "CVE-2024-9": (1, "not_fetched"),
+            "CVE-2024-8": (2, "http_error"),
+        },
+    }
+
+
 @pytest.mark.parametrize("step", STEPS[1:-1])
 def test_a_stopped_run_leaves_no_trace_and_is_logged_once(spark, built, step):
     day_two = feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES, exploited={"CVE-2024-2": "x"})
@@ -113,6 +185,10 @@ def test_a_failed_download_is_looked_for_again_after_the_cursor_has_moved_on(spa
     mended = refresh(built, feeds(spark, log=log, fetches=[*attempts, fetch(3, update)]), DAY_TWO)
     assert by_id(mended.edition.rows(), "title")["CVE-2024-10"] == "second"
     assert by_id(to_fetch_again(mended.edition), "outcome") == {"CVE-2024-2": "not_fetched"}
+    assert by_id(outcomes(mended.edition), "retried", "outcome") == {
+        "CVE-2024-10": (True, "updated"),
+        "CVE-2024-2": (True, "failed"),
+    }
 
 
 def test_a_gap_in_the_log_leads_to_a_rebuild(spark, built):
@@ -181,7 +257,7 @@ def test_the_catalog_alone_updates_two_columns_and_inserts_nothing(spark, built)
     assert result.edition.state["kev_catalog_date"] == "today"
 
 
-def test_size_limits_split_shards_and_suppress_the_change_file(spark, built, caplog):
+def test_size_limits_report_shards_and_suppress_the_change_file(spark, built, caplog):
     draft = built.current().draft()
     draft.state = draft.state.updated({"operator_note": "keep me"})
     draft.commit()
@@ -189,7 +265,6 @@ def test_size_limits_split_shards_and_suppress_the_change_file(spark, built, cap
     result = refresh(built, feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES), options)
     assert run_lines(result.edition)[-1].endswith("4 total rows (per-row log suppressed)")
     assert result.changes.count() == 3
-    assert len(result.edition.shard_files()[MID]) > 1
     assert f"shard {MID} holds" in caplog.text
     assert built.current().state["operator_note"] == "keep me"
 

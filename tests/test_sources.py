@@ -7,10 +7,16 @@ from pyspark.errors import PySparkException
 
 from recordlake.operators.catalog import catalog_date, index_catalog
 from recordlake.operators.change_log import announcements, error_sample
+from recordlake.operators.records import scan_tree
 from recordlake.operators.shard_files import rows_by_id
+from recordlake.plans.options import Feeds
+from recordlake.plans.rebuild import rejected_files
+from recordlake.plans.refresh import refresh
+from recordlake.runtime.bulk_files import list_files, read_csv_parts
+from recordlake.runtime.files import Location
 from recordlake.sources import files
 from recordlake.sources.tables import SCHEMAS, empty_table
-from tests.support import by_id, frame
+from tests.support import by_id, frame, record
 
 
 def write(folder, texts: dict[str, str]) -> str:
@@ -25,26 +31,58 @@ def assert_shaped_like(table, name: str):
 
 
 def test_a_tree_is_read_whole_with_paths_below_its_root(spark, tmp_path):
-    records = {"cves/2024/0xxx/CVE-2024-1.json": '{\n"é": 1}\r\n', "cves/1/a b+%/CVE-2.json": "{"}
-    root = write(tmp_path / "cves" / "my copy", records | {"cves/delta.json": "[]"})
+    texts = {"cves/2024/0xxx/CVE-2024-1.json": '{\n"é": 1}\r\n', "cves/1/a b+%/CVE-2.json": "{"}
+    texts |= {"cves/delta.json": "[]", "cves/1/[*]/.hidden.gz": "plain"}
+    root = write(tmp_path / "cves" / "my copy%", texts | {".git/config": ""})
     tree = files.RecordTree(spark, root + "/").read()
-    assert dict(tree.select("file_path", "body").collect()) == records
+    assert dict(tree.select("file_path", "body").collect()) == texts
     assert_shaped_like(tree, "record_files")
+    with pytest.raises(FileNotFoundError):
+        files.RecordTree(spark, str(tmp_path / "misspelt")).read()
 
 
-def test_a_few_files_are_read_without_listing_the_tree(spark, tmp_path):
-    one, two, other = (f"cves/2024/CVE-{number}.json" for number in (1, 2, 3))
+def test_no_file_of_a_tree_goes_unaccounted_for(spark, folder, tmp_path):
+    texts = {
+        "cves/2024/0xxx/CVE-2024-1.json": json.dumps(record("CVE-2024-1")),
+        "cves/2024/0xxx/CVE-2024-2.json": "",
+        "cves/2024/_old/CVE-2024-3.json": json.dumps(record("CVE-2024-3")),
+        "cves/delta.json": "[]",
+    }
+    tree = files.RecordTree(spark, write(tmp_path / "tree", texts))
+    statuses = [row.status for row in scan_tree(tree.read()).orderBy("file_path").collect()]
+    assert statuses == ["published", "unreadable", "published", "ignored"]
+
+    edition = refresh(folder, Feeds(record_files=tree)).edition
+    assert sorted(by_id(edition.rows(), "shard")) == ["CVE-2024-1", "CVE-2024-3"]
+    assert rejected_files(edition).collect() == [(list(texts)[1], "unreadable", "")]
+
+
+def test_named_files_are_read_without_listing_the_tree(spark, tmp_path):
+    one, two, other = (f"cves/2024/_old/CVE-{number}.json" for number in (1, 2, 3))
     write(tmp_path, {"CVE-outside.json": "{}"})
     tree = files.RecordTree(spark, write(tmp_path / "tree", dict.fromkeys([one, two, other], "{}")))
 
     def found(*paths: str) -> list[str]:
         wanted = frame(spark, "file_path string", [{"file_path": path} for path in paths])
-        return sorted(row.file_path for row in tree.read_at_least(wanted).collect())
+        return sorted(row.file_path for row in tree.read(wanted).collect())
 
-    assert found(one) == [one]
-    assert found(one, two, two, "cves/1999/CVE-missing.json") == [one, two]
-    assert found() == found("cves/1999/CVE-missing.json") == []
-    assert found("cves/2024/../../../CVE-outside.json") == [one, two, other]
+    missing = [f"cves/1999/CVE-{number}.json" for number in range(11_000)]
+    assert found(one, two, two, "cves/2024", "cves/2024/_old/*", *missing) == [one, two]
+    assert found() == []
+    assert found("cves/2024/../../../CVE-outside.json", str(tmp_path / "CVE-outside.json")) == []
+
+
+@pytest.mark.parametrize("part_bytes", [1, 7, 40])
+def test_a_large_csv_is_read_in_parts_that_end_outside_quotes(spark, tmp_path, part_bytes):
+    titles = {f"id{number}": 'a "b",\r\n' * number for number in range(8)}
+    lines = (
+        f'"{title.replace(chr(34), 2 * chr(34))}",{cve_id}' for cve_id, title in titles.items()
+    )
+    text = "\r\n".join(["", "title,cve_id", "outdated,id7", *lines])
+    root = Location(spark, write(tmp_path, {"a.csv": text}))
+    parts = read_csv_parts(root, list_files(root), part_bytes).withColumnRenamed("text", "csv_text")
+    assert parts.count() > 4
+    assert by_id(rows_by_id(parts), "title") == titles
 
 
 def test_a_change_log_keeps_its_order(spark, tmp_path):
