@@ -7,7 +7,7 @@ of each key. With a table format that offers MERGE, this is the one module to re
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import starmap
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from recordlake.functions.expressions import is_among
+from recordlake.functions.ids import id_range
 from recordlake.operators.keys import last_per_key
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch
@@ -26,6 +28,7 @@ from recordlake.sources.tables import empty_table
 
 # Hidden columns of an update: an optional flag on the keys to delete, and the row's version.
 DELETED, VERSION = "_deleted", "_version"
+_RANGE = "_range"
 
 
 @dataclass(frozen=True)
@@ -33,23 +36,31 @@ class Table:
     """A table of a streaming job. Without a `key`, updates are simply appended.
 
     With a `version_type`, a key's row with the greatest `VERSION` wins instead of the newest, and
-    deletions are never forgotten. A job can then write without looking at what is stored.
+    deletions are never forgotten. A table `by_range` is filed by the range of its `cve_id`, so
+    that a micro-batch reads only the files with its own ids. A versioned table must be one.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     version_type: str | None = None
+    by_range: bool = False
 
 
 Updates = Mapping[Table, DataFrame]
 
 
 class _Layer(NamedTuple):
-    """The folder, relative to the job's, that one or more micro-batches wrote for a table."""
+    """What one or more micro-batches wrote for a table, or a table that was `adopted`.
+
+    A written layer's `path` is relative to the job's folder. If it is filed by range, `ranges`
+    lists those in each of its files.
+    """
 
     path: str
     bytes: int
+    ranges: dict[str, list[str]] | None = None
+    adopted: bool = False
 
 
 class _Commit(NamedTuple):
@@ -67,18 +78,25 @@ class StreamTables:
         self.max_layers = max_layers
         self._commits = Commits(self.root / "commits")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last complete micro-batch."""
-        layers = self._last_commit().layers.get(table.name)
-        if not layers:
-            return empty_table(self.spark, table.schema)
-        return self._overlay(table, layers).where(_is_live()).drop(DELETED, VERSION)
+    def read(self, table: Table, ranges: Collection[str] | None = None) -> DataFrame:
+        """The table as of the last complete micro-batch, or its rows in some `id_ranges`."""
+        stored = self._overlay(table, self._last_commit().layers.get(table.name, []), ranges)
+        return stored.where(_is_live()).drop(DELETED, VERSION)
+
+    def seed(self, table: Table, rows: DataFrame | str) -> None:
+        """Give a table its first rows. Does nothing once the job has begun.
 
-    def seed(self, table: Table, rows: DataFrame) -> None:
-        """Give a table its first rows. Does nothing once the job has begun."""
+        Given the path of a Parquet table, which must not change, the job uses that in place.
+        """
         last = self._last_commit()
-        if last.batch_id < 0 and table.name not in last.layers:
-            self._commit(last, last.batch_id, {table: rows})
+        if last.batch_id >= 0 or table.name in last.layers:
+            return
+        if isinstance(rows, str):
+            source = Location(self.spark, rows)
+            first = _Layer(source.qualified(), source.size(), adopted=True)
+        else:
+            first = self._write(table, rows)
+        self._save(last, last.batch_id, {table.name: [first]})
 
     def upserts(self, stream: DataFrame, table: Table) -> DataStreamWriter:
         """A writer that stores the rows which a streaming aggregation updates."""
@@ -129,6 +147,9 @@ class StreamTables:
             for table, rows in updates.items()
         ]
         layers = dict(zip((table.name for table in updates), concurrently(self.spark, *writes)))
+        self._save(last, batch_id, layers)
+
+    def _save(self, last: _Commit, batch_id: int, layers: dict[str, list[_Layer]]) -> None:
         document = {"batch_id": batch_id, "layers": last.layers | layers}
         self._commits.write(last.number + 1, json.dumps(document))
 
@@ -138,6 +159,8 @@ class StreamTables:
         An older layer joins the fold only if those after it are as large together, so a large
         table is not rewritten for the sake of small batches.
         """
+        if table.version_type:
+            rows = self._newer(table, [layer for layer in layers if not layer.adopted], rows)
         layers = [*layers, self._write(table, rows)]
         if len(layers) <= self.max_layers:
             return layers
@@ -149,31 +172,64 @@ class StreamTables:
             folded = folded.where(_is_live())
         return [*layers[:start], self._write(table, folded)]
 
+    def _newer(self, table: Table, layers: list[_Layer], rows: DataFrame) -> DataFrame:
+        """Leave out the rows that a stored version outranks, so that readers need no versions."""
+        if not layers:
+            return rows
+        stored = self._scan(table, layers, id_ranges(rows)).alias("stored")
+        same_key = [F.col(f"new.{name}") == F.col(f"stored.{name}") for name in table.key]
+        outranks = F.col(f"stored.{VERSION}") >= F.col(f"new.{VERSION}")
+        return rows.alias("new").join(stored, [*same_key, outranks], "left_anti")
+
     def _write(self, table: Table, rows: DataFrame) -> _Layer:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet((self.root / path).path)
-        return _Layer(path, (self.root / path).size())
-
-    def _overlay(self, table: Table, layers: list[_Layer]) -> DataFrame:
-        """Each key's winning row or deletion. The first layer, the large one, is not sorted."""
+        target, ranges = self.root / path, None
+        if table.by_range:
+            rows = rows.withColumn(_RANGE, id_range("cve_id")).hint("rebalance", _RANGE)
+        rows.write.parquet(target.path)
+        if table.by_range:
+            filed = self.spark.read.schema(f"{_RANGE} string").parquet(target.path)
+            ranges = dict(filed.groupBy("_metadata.file_name").agg(F.collect_set(_RANGE)).collect())
+        return _Layer(path, target.size(), ranges)
+
+    def _scan(
+        self, table: Table, layers: list[_Layer], ranges: Collection[str] | None
+    ) -> DataFrame:
+        """All rows and deletions that the layers hold in these ranges."""
         version = f", {VERSION} {table.version_type}" if table.version_type else ""
-        reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean{version}")
-        first, *later = ((self.root / layer.path).path for layer in layers)
-        if not (table.key and later):
-            return reader.parquet(first, *later)
-
-        key, base = list(table.key), reader.parquet(first)
+        schema, paths = f"{table.schema}, {DELETED} boolean{version}", []
+        wanted = None if ranges is None else set(ranges)
+        for layer in layers:
+            folder = layer.path if layer.adopted else (self.root / layer.path).path
+            if wanted is None or layer.ranges is None:
+                paths.append(folder)
+            else:
+                files = (file for file, held in layer.ranges.items() if not wanted.isdisjoint(held))
+                paths += [f"{folder}/{file}" for file in files]
+        if not paths:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if wanted is None else rows.where(is_among(id_range("cve_id"), wanted))
+
+    def _overlay(
+        self, table: Table, layers: list[_Layer], ranges: Collection[str] | None = None
+    ) -> DataFrame:
+        """Each key's newest row or deletion. The first layer, the large one, is scanned once."""
+        if not table.key or len(layers) < 2:
+            return self._scan(table, layers, ranges)
+        key, (base, *later) = list(table.key), (self._scan(table, [one], ranges) for one in layers)
         rivals = reduce(
             DataFrame.unionByName,
-            (reader.parquet(path).withColumn("_layer", F.lit(at)) for at, path in enumerate(later)),
+            (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(later)),
         )
-        order = ["_layer", _is_live()]
-        if table.version_type:
-            incumbents = base.select(*key, VERSION).join(rivals.select(*key), key, "left_semi")
-            rivals, order = rivals.unionByName(incumbents, allowMissingColumns=True), [VERSION]
-        winners = last_per_key(rivals, key, order).where(F.col("_layer").isNotNull())
-        kept = base.join(winners.select(*key), key, "left_anti")
-        return kept.unionByName(winners.drop("_layer")).select(*base.columns)
+        winners = last_per_key(rivals, key, ["_layer", _is_live()]).drop("_layer")
+        kept = base.join(rivals.select(*key), key, "left_anti")
+        return kept.unionByName(winners).select(*base.columns)
+
+
+def id_ranges(batch: DataFrame) -> list[str]:
+    """The ranges that the `cve_id`s of a batch lie in."""
+    return batch.agg(F.collect_set(id_range("cve_id"))).first()[0]
 
 
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:

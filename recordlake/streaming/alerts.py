@@ -10,37 +10,43 @@ from recordlake.operators.fetches import FETCH_ORDER
 from recordlake.operators.history import score_escalations, scored_fetches
 from recordlake.operators.keys import last_per_key, lookup
 from recordlake.operators.merge import stored_rows_of
-from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, id_ranges
 
-EXPLOITED_ALERTS = Table(
-    "alerts", "cve_id string, in_dataset boolean, score double, vendors string, products string"
-)
+_ALERT = "cve_id string, in_dataset boolean, score double, vendors string, products string"
+
+EXPLOITED_ALERTS = Table("alerts", _ALERT, by_range=True)
 ESCALATIONS = Table(
     "escalations",
     """fetch_id bigint, cve_id string, fetched_at timestamp, old_score double, new_score double,
         became_critical boolean""",
     key=("fetch_id",),
+    by_range=True,
 )
-_SCORES = Table("scores", "cve_id string, fetched_at timestamp, fetch_id bigint, score double")
+_SCORES = Table(
+    "scores", "cve_id string, fetched_at timestamp, fetch_id bigint, score double", by_range=True
+)
+_SNAPSHOT_IDS = Table("snapshot_ids", "cve_id string", by_range=True)
+_STORED_FACTS = Table("stored_facts", _ALERT, by_range=True)
 
 
 def alert_on_exploited(
     entries: DataFrame, snapshot: DataFrame, rows: DataFrame, tables: StreamTables
 ) -> DataStreamWriter:
-    """Append to `EXPLOITED_ALERTS` once for each catalog id that the snapshot lacks."""
+    """Append to `EXPLOITED_ALERTS` once for each catalog id that the snapshot lacks.
+
+    What alerts need of the snapshot and the rows is filed by id range at the job's first start.
+    """
+    stored = F.lit(True).alias("in_dataset"), valid_score().alias("score"), "vendors", "products"
+    tables.seed(_SNAPSHOT_IDS, snapshot.select("cve_id"))
+    tables.seed(_STORED_FACTS, rows.select("cve_id", *stored))
 
     def alert(listed: DataFrame) -> Updates:
-        alerted = tables.read(EXPLOITED_ALERTS)
-        known = snapshot.select("cve_id").unionByName(alerted.select("cve_id"))
+        ranges = id_ranges(listed)
+        alerted = tables.read(EXPLOITED_ALERTS, ranges).select("cve_id")
+        known = tables.read(_SNAPSHOT_IDS, ranges).unionByName(alerted)
         new = listed.distinct().join(known, "cve_id", "left_anti")
-        alerts = new.join(stored_rows_of(new, rows), "cve_id", "left").select(
-            "cve_id",
-            F.col("shard").isNotNull().alias("in_dataset"),
-            valid_score().alias("score"),
-            "vendors",
-            "products",
-        )
-        return {EXPLOITED_ALERTS: alerts}
+        facts = stored_rows_of(new, tables.read(_STORED_FACTS, ranges))
+        return {EXPLOITED_ALERTS: new.join(facts, "cve_id", "left").fillna({"in_dataset": False})}
 
     return tables.writer(entries.where(is_filled("cve_id")).select("cve_id"), alert)
 
@@ -55,10 +61,14 @@ def track_escalations(fetches: DataFrame, tables: StreamTables) -> DataStreamWri
     def reconsider(new: DataFrame) -> Updates:
         starts = new.groupBy("cve_id").agg(F.min("fetched_at").alias("since"))
         is_affected = F.col("fetched_at") >= F.col("since")
-        scores = lookup(tables.read(_SCORES), starts, ["cve_id"], "inner")
+        ranges = id_ranges(new)
+        scores, known = (
+            lookup(tables.read(table, ranges), starts, ["cve_id"], "inner")
+            for table in (_SCORES, ESCALATIONS)
+        )
         before = last_per_key(scores.where(~is_affected), ["cve_id"], FETCH_ORDER)
         series = before.unionByName(scores.where(is_affected)).drop("since").unionByName(new)
-        stale = lookup(tables.read(ESCALATIONS), starts, ["cve_id"], "inner").where(is_affected)
+        stale = known.where(is_affected)
         fresh = score_escalations(series.distinct())
         return {ESCALATIONS: corrections(stale.drop("since"), fresh), _SCORES: new.distinct()}
 

@@ -14,7 +14,14 @@ from recordlake.operators.change_log import (
     timed_announcements,
 )
 from recordlake.operators.merge import stored_rows_of
-from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, earliest
+from recordlake.sinks.stream_tables import (
+    StreamTables,
+    Table,
+    Updates,
+    corrections,
+    earliest,
+    id_ranges,
+)
 
 CHANGED_IDS = Table(
     "changed_ids",
@@ -32,6 +39,7 @@ BURSTS = Table(
     "bursts",
     "cve_id string, burst_start timestamp, burst_end timestamp, announcement_count bigint",
     key=("cve_id", "burst_start"),
+    by_range=True,
 )
 
 
@@ -88,7 +96,8 @@ def track_edit_bursts(log: DataFrame, tables: StreamTables) -> DataStreamWriter:
             F.count("*").alias("announcement_count"),
         )
         reach = earliest(announced, "announced_at") - F.expr(ONE_HOUR)
-        known = stored_rows_of(pieces, tables.read(BURSTS).where(F.col("burst_end") >= reach))
+        nearby = tables.read(BURSTS, id_ranges(announced)).where(F.col("burst_end") >= reach)
+        known = stored_rows_of(pieces, nearby)
         return {BURSTS: corrections(known, _joined_up(known.unionByName(pieces.drop("hour"))))}
 
     return tables.writer(timed_announcements(log), extend)

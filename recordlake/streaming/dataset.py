@@ -20,6 +20,7 @@ ROWS = Table(
     text_schema(STORED_COLUMNS),
     key=("cve_id",),
     version_type="struct<fetched_at: timestamp, fetch_id: bigint>",
+    by_range=True,
 )
 BAD_FETCHES = Table("quarantine", fetches.FAILURE_SCHEMA, key=("fetch_id",))
 
@@ -31,8 +32,8 @@ def apply_records(
 ) -> DataStreamWriter:
     """Merge each id's latest good fetch into `ROWS`, and put bad fetches into `BAD_FETCHES`.
 
-    To go on from an existing dataset, seed `ROWS` with it first. A micro-batch reads no stored
-    rows, so its cost does not grow with the dataset.
+    To go on from an existing dataset, seed `ROWS` with it first. A micro-batch reads only the
+    stored versions in its own ranges of ids.
     """
 
     def merge(flat: DataFrame) -> Updates:

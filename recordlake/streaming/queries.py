@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from a folder of input tables.
 
 Each function streams its tables through a job into a new folder below `spark.checkpoint.dir`, and
-returns the table that the job has built when the input ends.
+returns the table that the job has built when the input ends. Those that work in several increments
+also take that folder as `path`, and then go on where an earlier call stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from recordlake.operators.catalog import index_catalog
 from recordlake.runtime.scratch import Scratch, new_folder
 from recordlake.sinks.stream_tables import StreamTables
-from recordlake.sources.tables import read_table, stream_in_increments, stream_table
+from recordlake.sources.tables import read_table, stream_in_increments, stream_table, table_path
 from recordlake.streaming import alerts, change_log, dataset, downloads, drain
 
 
-def stream_apply_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_apply_records(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """The stored dataset after merging all downloads into it as they land."""
-    tables = _new_tables(spark)
-    tables.seed(dataset.ROWS, read_table(spark, sf_dir, "shard_rows"))
+    tables = _new_tables(spark, path)
+    tables.seed(dataset.ROWS, table_path(sf_dir, "shard_rows"))
+    fetches = stream_in_increments(spark, sf_dir, "record_fetches", tables.root.path)
     with Scratch(spark) as scratch:
-        fetches = stream_in_increments(spark, sf_dir, "record_fetches", scratch)
         drain(dataset.apply_records(fetches, _catalog_index(spark, sf_dir, scratch), tables))
     return tables.read(dataset.ROWS)
 
 
-def stream_flatten_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_flatten_files(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """A flat row for each published record file, appended as the files land."""
-    path = new_folder(spark, "stream")
+    path = path or new_folder(spark, "stream")
+    files = stream_in_increments(spark, sf_dir, "record_files", path)
     with Scratch(spark) as scratch:
-        files = stream_in_increments(spark, sf_dir, "record_files", scratch)
         drain(dataset.flatten_files(files, _catalog_index(spark, sf_dir, scratch), path))
     return dataset.flattened_files(spark, path)
 
 
-def stream_changed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_changed_ids(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """The records to fetch, kept current from the change log."""
-    tables = _new_tables(spark)
-    with Scratch(spark) as scratch:
-        log = stream_in_increments(spark, sf_dir, "delta_log", scratch)
-        drain(change_log.track_changed_ids(log, tables))
+    tables = _new_tables(spark, path)
+    log = stream_in_increments(spark, sf_dir, "delta_log", tables.root.path)
+    drain(change_log.track_changed_ids(log, tables))
     return tables.read(change_log.CHANGED_IDS)
 
 
@@ -87,8 +87,8 @@ def stream_score_escalations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read(alerts.ESCALATIONS).drop("fetched_at")
 
 
-def _new_tables(spark: SparkSession) -> StreamTables:
-    return StreamTables(spark, new_folder(spark, "stream"))
+def _new_tables(spark: SparkSession, path: str | None = None) -> StreamTables:
+    return StreamTables(spark, path or new_folder(spark, "stream"))
 
 
 def _catalog_index(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
