@@ -6,8 +6,8 @@ their order or history, and a changed row changes no piece but its own.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -62,9 +62,7 @@ def range_of(piece: str) -> str:
 
 def write_shards(rows: DataFrame, folder: Location, range_ids: int = RANGE_IDS) -> dict[str, str]:
     """Export dataset rows to a new folder, with one shuffle. Returns the file of each piece."""
-    parts = _write_groups(rows, folder, piece_of(range_ids), COLUMNS)
-    names = {piece: f"{file_stem(shard_of(piece))}.{range_of(piece)}.csv" for piece in parts}
-    return _rename(parts, folder, names)
+    return _write_groups(rows, folder, piece_of(range_ids), COLUMNS, _piece_file)
 
 
 def write_change_files(
@@ -76,14 +74,12 @@ def write_change_files(
     """
     day = run_day("run_utc")
     counts = dict.fromkeys(days, 0) | dict(changes.groupBy(day).count().collect())
-    names = {one: f"{file_stem(CHANGE_FILE_PREFIX + one)}.csv" for one in counts}
     if listed := [one for one, count in counts.items() if 0 < count <= max_rows]:
-        parts = _write_groups(changes.where(day.isin(listed)), folder, day, CHANGE_COLUMNS)
-        _rename(parts, folder, names)
+        _write_groups(changes.where(day.isin(listed)), folder, day, CHANGE_COLUMNS, _change_file)
     for one in counts.keys() - listed:
-        (folder / names[one]).write_text(header_line(*CHANGE_COLUMNS))
+        (folder / _change_file(one)).write_text(header_line(*CHANGE_COLUMNS))
     return {
-        one: ChangeFile((folder / names[one]).path, count, count > max_rows)
+        one: ChangeFile((folder / _change_file(one)).path, count, count > max_rows)
         for one, count in counts.items()
     }
 
@@ -111,11 +107,23 @@ def numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     return rows.join(shifts, "file_name").select("shard", line_no, *COLUMNS)
 
 
+def _piece_file(piece: str) -> str:
+    return f"{file_stem(shard_of(piece))}.{range_of(piece)}.csv"
+
+
+def _change_file(day: str) -> str:
+    return f"{file_stem(CHANGE_FILE_PREFIX + day)}.csv"
+
+
 def _write_groups(
-    frame: DataFrame, folder: Location, group: Column, columns: Sequence[str]
-) -> dict[str, Location]:
-    """Write each group's rows as one sorted file. Returns the folder that holds each."""
-    key, seen = natural_key("cve_id"), Observation()
+    frame: DataFrame,
+    folder: Location,
+    group: Column,
+    columns: Sequence[str],
+    file_name: Callable[[str], str],
+) -> dict[str, str]:
+    """Write each group's rows as one sorted file in `folder`, and return the groups' files."""
+    key, seen, staging = natural_key("cve_id"), Observation(), folder / f"_{uuid.uuid4().hex}"
     (
         frame.withColumns({"_group": group, "_year": key.year, "_sequence": key.sequence})
         .withColumn("part", F.md5("_group"))
@@ -125,23 +133,14 @@ def _write_groups(
         .select("part", *columns)
         .write.partitionBy("part")
         .options(**_WRITER_OPTIONS)
-        .csv(folder.path)
+        .csv(staging.path)
     )
-    groups = seen.get["groups"] if folder.glob("part=*") else []
-    return {name: folder / f"part={hashlib.md5(name.encode()).hexdigest()}" for name in groups}
-
-
-def _rename(
-    parts: Mapping[str, Location], folder: Location, names: Mapping[str, str]
-) -> dict[str, str]:
-    """Move the files that Spark has just written up into `folder`, under their groups' names."""
-
-    def move(group: str) -> tuple[str, str]:
-        (written,) = parts[group].names()
-        (parts[group] / written).rename(folder / names[group])
-        system, emptied = parts[group].handles()
-        system.delete(emptied, False)
-        return group, (folder / names[group]).path
-
-    with ThreadPoolExecutor() as pool:
-        return dict(pool.map(move, sorted(parts)))
+    parts = {path.split("/")[-2].removeprefix("part="): path for path in staging.glob("*/*.csv")}
+    groups = seen.get["groups"] if parts else []
+    files = {name: (folder / file_name(name)).path for name in groups}
+    folder.rename_all(
+        {parts[hashlib.md5(name.encode()).hexdigest()]: files[name] for name in files}
+    )
+    system, emptied = staging.handles()
+    system.delete(emptied, True)
+    return files

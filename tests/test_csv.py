@@ -73,7 +73,7 @@ def test_the_pieces_of_a_shard_add_up_to_its_measured_bytes(
     whole = HEADER + b"".join(piece.removeprefix(HEADER) for piece in pieces)
     assert whole == HEADER + b"".join(expected_lines(rows, MID))
     assert sizes[MID].bytes == len(whole)
-    assert Location(spark, tmp_path / "out").names() == ["_SUCCESS", *contents(files)]
+    assert Location(spark, tmp_path / "out").names() == list(contents(files))
 
 
 def test_a_row_changes_no_piece_but_its_own(spark, tmp_path, like_a_cluster):
