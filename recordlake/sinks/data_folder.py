@@ -85,8 +85,12 @@ class DataFolder:
 
     def edition(self, number: int) -> "Edition":
         saved = json.loads(self.commits.read(number)) if number else {}
-        manifest = Manifest(**saved.pop(MANIFEST_KEY, {}))
-        return Edition(self, number, RunState().updated(saved), manifest)
+        listed = saved.pop(MANIFEST_KEY, {})
+        if "shard_tables" in listed:
+            raise ValueError(
+                f"{self.root} has the layout of version 0.1; rebuild into a new folder"
+            )
+        return Edition(self, number, RunState().updated(saved), Manifest(**listed))
 
     def superseded(self, keep_editions: int = 1) -> list[str]:
         """The files and folders that none of the last editions uses, for a retention job to remove.
