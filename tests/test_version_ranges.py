@@ -6,6 +6,7 @@ import pytest
 
 from recordlake.analytics import queries
 from recordlake.analytics.version_ranges import match_versions, records_for_version
+from tests import plain_versions
 from tests.support import by_id, frame, record, record_file, table_rows
 
 
@@ -166,3 +167,17 @@ def test_every_installation_of_the_tables_gets_one_consistent_row(spark, tables_
     assert sorted(row.install_id for row in found) == sorted(ids)
     assert min(min(row[-3:]) for row in found) >= 0
     assert any(row.named_records for row in found)
+
+
+@pytest.mark.parametrize("version", ["2.1", "5.10.3-rc1"])
+def test_the_sample_records_are_judged_as_in_plain_python(spark, table_dirs, version):
+    folder = table_dirs["sample"]
+    files = table_rows(folder, "record_files") + table_rows(folder, "range_files")
+    product = ("quorvath", "quorvath kernel"), "cpe:2.3:o:quorvath:quorvath_kernel:*"
+    verdicts = {
+        cve_id: plain_versions.verdict(containers, *product, version)
+        for cve_id, containers in plain_versions.published(files).items()
+    }
+    found = by_id(queries.records_for_version(spark, folder, version=version), "verdict")
+    assert found == {cve_id: verdict for cve_id, verdict in verdicts.items() if verdict}
+    assert set(found.values()) == {"confirmed", "cleared", "undecided"}
