@@ -27,6 +27,7 @@ from recordlake.llm.jaccard import Similarity
 from recordlake.llm.occurrences import match_with_first, occurrences
 from recordlake.llm.tasks import Columns, map_texts
 from recordlake.llm.words import Words
+from recordlake.operators.keys import lookup
 from recordlake.runtime.scratch import Scratch
 
 _SPAN = "struct<begin: int, end: int, source_id: bigint>"
@@ -140,9 +141,9 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     )
     with Scratch(spark) as scratch:
         by_signature = match_with_first(texts, passages.signatures, partitions, scratch)
-        pairs = scratch.table(_excerpts(texts, by_signature, scratch))
+        pairs = scratch.table(_excerpts(texts, by_signature))
         by_words = match_with_first(pairs, passages.unmatched, partitions, scratch)
-        pairs = pairs.union(_excerpts(texts, by_words.where("source_id < doc_id"), scratch))
+        pairs = pairs.union(_excerpts(texts, by_words.where("source_id < doc_id")))
 
         schema = "doc_id bigint, text_hash bigint, begin int, end int, source_id bigint"
         across = pairs.where("source_id < doc_id")
@@ -178,7 +179,7 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _excerpts(texts: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFrame:
+def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     """For each run of overlapping matches between two documents, its `own` and `source` bytes."""
     pair = ["doc_id", "source_id", "begin"]
     runs = _joined(
@@ -189,10 +190,10 @@ def _excerpts(texts: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFra
     )
     sides = """stack(2, true, doc_id, begin, end, false, source_id, source_begin, source_end)
         as (is_own, holder, from_byte, to_byte)"""
-    wanted = scratch.table(runs.selectExpr(*pair, sides))
+    wanted = runs.selectExpr(*pair, sides)
     held = texts.select(F.col("doc_id").alias("holder"), text_hash(), F.col("text").cast("binary"))
     content = F.col("text").substr(F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
-    cut = with_findings(held, wanted, ["holder"]).select(
+    cut = lookup(wanted, held, ["holder"], "inner").select(
         *pair, "is_own", F.struct("text_hash", content.alias("content")).alias("excerpt")
     )
     own, source = (F.min(F.when(F.col("is_own") == side, F.col("excerpt"))) for side in (True, False))
