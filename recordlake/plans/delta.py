@@ -27,8 +27,8 @@ _WANTED_SCHEMA = """cve_id string, record_link string, retried boolean,
     first_position struct<batch_no: bigint, list_name: string, item_no: int>"""
 
 
-def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options) -> Counter:
-    """Merge the pending changes into the draft, and return their number by change type.
+def plan_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options) -> DataFrame:
+    """Write the pending changes as a table of the draft, for `merge_changes` to apply.
 
     The cursor moves on past an id whose download failed. So that its change is not lost, the id
     goes to the quarantine, and every later run looks for its answer again.
@@ -58,7 +58,7 @@ def apply_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Op
         changes, _ = concurrently(
             draft.folder.spark, plan, lambda: draft.write_table(FAILED_FETCHES, failed)
         )
-    return merge_changes(draft, changes)
+    return changes
 
 
 def continued(edition: Edition, options: Options) -> Options:

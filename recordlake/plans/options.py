@@ -27,6 +27,11 @@ class Feeds:
     record_fetches: DataFrame | None = None
     kev_catalog: DataFrame | None = None
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of all record files, for which none of them is opened."""
+        files = self.require("record_files")
+        return files.paths() if isinstance(files, RecordTree) else files.select("file_path")
+
     def tree(self, paths: DataFrame | None = None) -> DataFrame:
         """The record files: all of them, or at least those at `paths`."""
         files = self.require("record_files")

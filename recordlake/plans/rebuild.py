@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.columns import STORED_COLUMNS
@@ -14,7 +14,7 @@ from recordlake.operators.catalog import flag_exploited
 from recordlake.operators.flatten import RECORD_COLUMNS, flatten
 from recordlake.operators.keys import last_per_key
 from recordlake.operators.records import folder_year, published_records, scan_tree
-from recordlake.plans.options import Options
+from recordlake.plans.options import Feeds, Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
 from recordlake.sinks.data_folder import Draft, Edition
@@ -24,16 +24,15 @@ REJECTED_FILES = "quarantine/files"
 
 
 def rebuild(
-    draft: Draft, files: DataFrame, index: DataFrame | None, options: Options
+    draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options
 ) -> tuple[Counter, dict[int, int]]:
     """Replace the draft's dataset. Returns the records 'added', and those published per folder.
 
     The tree is parsed once, into a scratch table that feeds the dataset, the quarantine and the
     counts. Only flat rows are ever shuffled.
     """
-    spark = files.sparkSession
-    if options.limit:
-        files = first_records(files, options.limit)
+    spark = draft.folder.spark
+    files = first_records(feeds, options.limit) if options.limit else feeds.tree()
     with Scratch(spark) as scratch:
         flat = scratch.table(flatten_tree(files, options.max_description_chars))
         usable = F.col("problem").isNull()
@@ -87,27 +86,31 @@ def dataset_rows(flat: DataFrame, index: DataFrame | None, bands: Bands) -> Data
     return rows.withColumn("shard", bands.of_id()).select(*STORED_COLUMNS)
 
 
-def first_records(files: DataFrame, limit: int) -> DataFrame:
+def first_records(feeds: Feeds, limit: int) -> DataFrame:
     """The start of the tree, by folder year and path, up to its `limit`-th usable record.
 
-    A trial should not parse the whole tree. So it looks at the fewest year folders that are
+    A trial should not read the whole tree. So it looks at the fewest year folders that are
     likely to be enough, judging by their file counts, and at more only if they are not.
     """
-    year = folder_year()
+    year, paths = folder_year(), feeds.paths()
+
+    def files_where(condition: Column) -> DataFrame:
+        return feeds.tree(paths.where(condition)).where(condition)
+
     position = F.struct(year.alias("year"), "file_path")
-    file_counts = sorted(files.where(year.isNotNull()).groupBy(year).count().collect())
+    file_counts = sorted(paths.where(year.isNotNull()).groupBy(year).count().collect())
     files_seen, files_needed = 0, 2 * limit
     for last_year, file_count in file_counts:
         files_seen += file_count
         if files_seen < files_needed and last_year != file_counts[-1][0]:
             continue
-        usable = published_records(files.where(year <= last_year), HEADER_ONLY).where(
+        usable = published_records(files_where(year <= last_year), HEADER_ONLY).where(
             id_year("cve_id").isNotNull()
         )
         head = usable.select(position.alias("position")).orderBy("position").limit(limit)
         found, end = head.agg(F.count("*"), F.max("position")).first()
         if found == limit:
             in_last_year = (year == end.year) & (F.col("file_path") <= end.file_path)
-            return files.where((year < end.year) | in_last_year)
+            return files_where((year < end.year) | in_last_year)
         files_needed = 4 * files_seen
-    return files
+    return feeds.tree(paths)

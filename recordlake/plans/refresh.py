@@ -75,13 +75,17 @@ def refresh(
 
         index = catalog and catalog.index
         if window.run_mode == "full":
-            counts, years = rebuild(draft, feeds.tree(), index, options)
+            counts, years = rebuild(draft, feeds, index, options)
             findings = {"years": years}
             for name in (delta.WANTED_IDS, delta.CHANGED_ROWS, delta.FAILED_FETCHES):
                 draft.withdraw(name)
         else:
-            counts = delta.apply_delta(draft, feeds, index, options)
-            failed, sample = delta.failure_summary(draft)
+            changes = delta.plan_delta(draft, feeds, index, options)
+            counts, (failed, sample) = concurrently(
+                folder.spark,
+                lambda: delta.merge_changes(draft, changes),
+                lambda: delta.failure_summary(draft),
+            )
             errors = {"log": window.pending_errors, "fetch": failed}
             findings = {"errors": errors, "failed_sample": sample}
             if options.limit:

@@ -5,12 +5,11 @@ A row's piece depends on nothing but its id and shard. So the same rows give the
 their order or history, and a changed row changes no piece but its own.
 """
 
-import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS, STORED_COLUMNS, text_schema
@@ -123,24 +122,24 @@ def _write_groups(
     file_name: Callable[[str], str],
 ) -> dict[str, str]:
     """Write each group's rows as one sorted file in `folder`, and return the groups' files."""
-    key, seen, staging = natural_key("cve_id"), Observation(), folder / f"_{uuid.uuid4().hex}"
+    key, staging = natural_key("cve_id"), folder / f"_{uuid.uuid4().hex}"
+    # In hexadecimal, any name is safe as that of a folder, and can be read back from it.
+    part = F.concat(F.lit("x"), F.hex(group))
     (
-        frame.withColumns({"_group": group, "_year": key.year, "_sequence": key.sequence})
-        .withColumn("part", F.md5("_group"))
+        frame.withColumns({"part": part, "_year": key.year, "_sequence": key.sequence})
         .repartition("part")
         .sortWithinPartitions("part", "_year", "_sequence", *columns)
-        .observe(seen, F.collect_set("_group").alias("groups"))
         .select("part", *columns)
         .write.partitionBy("part")
         .options(**_WRITER_OPTIONS)
         .csv(staging.path)
     )
-    parts = {path.split("/")[-2].removeprefix("part="): path for path in staging.glob("*/*.csv")}
-    groups = seen.get["groups"] if parts else []
-    files = {name: (folder / file_name(name)).path for name in groups}
-    folder.rename_all(
-        {parts[hashlib.md5(name.encode()).hexdigest()]: files[name] for name in files}
-    )
+    written = {
+        bytes.fromhex(path.split("/")[-2].removeprefix("part=x")).decode(): path
+        for path in staging.glob("*/*.csv")
+    }
+    files = {name: (folder / file_name(name)).path for name in written}
+    folder.rename_all({written[name]: files[name] for name in files})
     system, emptied = staging.handles()
     system.delete(emptied, True)
     return files

@@ -48,16 +48,14 @@ class RecordTree:
     spark: SparkSession
     root: str
 
-    def read(self, paths: DataFrame | None = None) -> DataFrame:
-        """Every file at any depth, strays and empty ones too, or only those at these `file_path`s.
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file at any depth, but for version control's own."""
+        return list_files(self._location())
 
-        With paths, nothing is listed. Version control's own folder is left out of a listing.
-        """
-        root = Location(self.spark, self.root)
-        if not root.exists():
-            raise FileNotFoundError(self.root)
-        named = list_files(root) if paths is None else paths.select("file_path").distinct()
-        return _as_record_files(read_files(root, named))
+    def read(self, paths: DataFrame | None = None) -> DataFrame:
+        """All files, strays and empty ones too, or without any listing those at these paths."""
+        named = self.paths() if paths is None else paths.select("file_path").distinct()
+        return _as_record_files(read_files(self._location(), named))
 
     def stream(self) -> DataFrame:
         """The files named CVE-*.json as they land.
@@ -74,6 +72,12 @@ class RecordTree:
         )
         return _as_record_files(landed)
 
+    def _location(self) -> Location:
+        root = Location(self.spark, self.root)
+        if not root.exists():
+            raise FileNotFoundError(self.root)
+        return root
+
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """A JSON file that holds an array of batches, as `delta_log`."""
