@@ -101,6 +101,14 @@ def blobs(sizes: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def slices(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Copies of spans of the bytes `data`, which must be in order and must not overlap."""
+    edges = np.append(np.column_stack([begins, ends]), len(data)).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    spans_and_gaps = pa.Array.from_buffers(pa.binary(), 2 * len(begins), buffers)
+    return spans_and_gaps.take(2 * np.arange(len(begins)))
+
+
 def from_blobs(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     """The values in all blobs of a column, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -12,33 +13,33 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from recordlake.llm.arrays import bounds_of, lists
+from recordlake.llm.arrays import bounds_of, lists, slices
 from recordlake.llm.tasks import portions
 from recordlake.llm.words import Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# The steps of a tokenizer file that never look across white space, if that is dropped first.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_DROPS_WHITE_SPACE = (
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_LOCAL_NORMALIZERS = (
+# The steps of a tokenizer file that encodes each word by itself, in lower case.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Words of small Latin letters, which those steps neither change nor split.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 # These bound a worker's memory and have no effect on the ids.
 _PORTION_BYTES = 6 << 20
 _REMEMBERED_BYTES = 64 << 20
 
-# A word that is put between others, to encode many with one call.
-_DIVIDER = "\x00"
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -85,11 +86,8 @@ def ids_crc32(counts: np.ndarray, ids: np.ndarray) -> list[int]:
     return [zlib.crc32(wide[begin:end]) for begin, end in zip(bounds, bounds[1:])]
 
 
-class _Encoder:
-    """A worker's tokenizer. If it encodes each word on its own, words' ids are remembered.
-
-    Most words of a corpus are repeats, and looking one up is far cheaper than encoding it.
-    """
+class _TextEncoder:
+    """A worker's tokenizer."""
 
     def __init__(self, encoding: Encoding):
         # Spark already runs a task on every core.
@@ -98,75 +96,91 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = encoding.plain_specials
-        self._by_word = _encodes_words_alone(json.loads(encoding.definition))
-        self._known = pa.table(
-            {"word": pa.array([], pa.binary()), "ids": pa.array([], pa.list_(pa.int32()))}
-        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            per_text = self._each(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-            return np.diff(per_text.offsets.to_numpy()), per_text.values.to_numpy()
-        words = Words(texts)
-        coded = words.strings().dictionary_encode()
-        per_word = self._looked_up(coded.dictionary).take(coded.indices)
-        return np.diff(per_word.offsets.to_numpy()[words.bounds]), per_word.values.to_numpy()
-
-    def _looked_up(self, distinct: pa.Array) -> pa.ListArray:
+        per_text = self._each(texts.cast(pa.binary()).fill_null(b""))
+        return np.diff(per_text.offsets.to_numpy()), per_text.values.to_numpy()
+
+    def _each(self, texts: pa.BinaryArray) -> pa.ListArray:
+        ids = [_ids(self.tokenizer, text) for text in texts.to_pylist()]
+        return lists(list(map(len, ids)), np.fromiter(chain.from_iterable(ids), np.int32))
+
+
+class _WordEncoder(_TextEncoder):
+    """The same ids as `_TextEncoder` gives, for a tokenizer that encodes each word by itself.
+
+    Most words of a corpus are repeats, and looking one up is far cheaper than encoding it.
+    """
+
+    def __init__(self, encoding: Encoding):
+        super().__init__(encoding)
+        self._bare = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self._bare.get_vocab()
+        self._word_ends = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
+        nothing = pa.array([], pa.binary())
+        self._known = pa.table({"word": nothing, "ids": self._each(nothing)})
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, bounds = _pieces(Words(texts))
+        coded = pieces.dictionary_encode()
+        per_piece = self._looked_up(coded.dictionary).take(coded.indices)
+        return np.diff(per_piece.offsets.to_numpy()[bounds]), per_piece.values.to_numpy()
+
+    def _looked_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
         """The ids of each of these words."""
         if self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the better one.
             self._known = self._known.take(np.arange(len(self._known) // 2))
         places = pc.index_in(self._known["word"], distinct)
-        old = places.drop_null().to_numpy()
+        old, old_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(distinct)), old)
-        new_words = distinct.take(new)
-        new_ids = pa.chunked_array(
-            [self._together(some) for some in batched(new_words.to_pylist(), 500)],
-            pa.list_(pa.int32()),
-        ).combine_chunks()
-        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
-        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new).view(pa.string()), _PLAIN_WORD))
+        plain, other = new[is_plain], new[~is_plain]
+        words = [distinct.take(plain), distinct.take(other)]
+        ids = [self._each_plain(words[0]), self._each(words[1])]
+        learnt = pa.table({"word": pa.chunked_array(words), "ids": pa.chunked_array(ids)})
+        self._known = pa.concat_tables([self._known, learnt]) if len(new) else self._known
         order = np.empty(len(distinct), np.int64)
-        order[np.concatenate([old, new])] = np.arange(len(distinct))
-        return ids.take(order)
-
-    def _together(self, words: tuple[bytes, ...]) -> pa.ListArray:
-        """Like `_each`, but in one call, unless the divider's id also occurs within the words."""
-        between = f" {_DIVIDER} ".encode()
-        ids, divider = np.array(self._ids(between.join(words)), np.int32), self._ids(between)
-        cuts = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else None
-        if cuts is None or len(cuts) != len(words) - 1:
-            return self._each(words)
-        return lists(np.diff(cuts, prepend=-1, append=len(ids)) - 1, np.delete(ids, cuts))
-
-    def _each(self, texts: Iterable[bytes]) -> pa.ListArray:
-        ids = [self._ids(text) for text in texts]
-        return lists(list(map(len, ids)), np.fromiter(chain.from_iterable(ids), np.int32))
+        order[np.concatenate([old, plain, other])] = np.arange(len(distinct))
+        return pa.concat_arrays([*old_ids.chunks, *ids]).take(order)
 
-    def _ids(self, text: bytes) -> list[int]:
-        texts = [text.decode(errors="replace")]
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+    def _each_plain(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Like `_each`, but many words per call and without the steps that they do not need."""
+        calls = (_ids(self._bare, b" ".join(some)) for some in batched(words.to_pylist(), 200))
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        return lists(np.diff(np.flatnonzero(np.isin(ids, self._word_ends)), prepend=-1), ids)
 
 
 @lru_cache(maxsize=1)
-def _encoder(encoding: Encoding) -> _Encoder:
-    return _Encoder(encoding)
+def _encoder(encoding: Encoding) -> _TextEncoder:
+    file = json.loads(encoding.definition)
+    by_word = (
+        file["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and file["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and file["model"].get("end_of_word_suffix") == "</w>"
+        and not file["model"].get("dropout")
+        and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in file["added_tokens"])
+    )
+    return _WordEncoder(encoding) if by_word else _TextEncoder(encoding)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are known to be those of its words between white space, in a row."""
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
-    def steps(name: str, parts: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(parts, [step]) if step else []
 
-    splitting = steps("pre_tokenizer", "pretokenizers")
-    return (
-        bool(splitting)
-        and splitting[0] in _DROPS_WHITE_SPACE
-        and all(step["type"] == "ByteLevel" for step in splitting[1:])
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all([added["content"]] == added["content"].split() for added in definition["added_tokens"])
-        and not definition["model"].get("dropout")
-    )
+def _pieces(words: Words) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words in fewer spellings that have the same ids, and where each text's pieces begin.
+
+    A capital at the start is made small unless an accent may follow, and a stop after a letter
+    becomes a piece of its own.
+    """
+    data, begins, ends = words.data.copy(), words.begins, words.ends
+    data[begins[(data[begins] - ord("A") < 26) & (data[begins + 1] < 0x80)]] |= 0x20
+    is_stop = np.isin(np.arange(256), list(b".,;:!?"))
+    stopped = np.flatnonzero(is_stop[data[ends - 1]] & (data[ends - 2] - ord("a") < 26))
+    cuts = ends[stopped] - 1
+    pieces = slices(data, np.insert(begins, stopped + 1, cuts), np.insert(ends, stopped, cuts))
+    return pieces, words.bounds + np.searchsorted(stopped, words.bounds)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recordlake.llm.arrays import lists, mix, owners, ranges, rolling_hashes, span_hashes
+from recordlake.llm.arrays import lists, mix, owners, ranges, rolling_hashes, slices, span_hashes
 
 # What parts words: ASCII white space, or all of ASCII but for digits and letters.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -60,16 +60,12 @@ class Words:
         """Like `grams`, but equal only for equal words in texts of the same number."""
         return self.grams(width) + np.repeat(mix(np.arange(len(self.counts))), self.counts)
 
-    def strings(self, chosen: np.ndarray | None = None) -> pa.BinaryArray:
-        """The bytes of the chosen words, by default of all."""
-        edges = np.append(np.column_stack([self.begins, self.ends]), len(self.data))
-        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.binary(), 2 * len(self), buffers)
-        return words_and_gaps.take(2 * (np.arange(len(self)) if chosen is None else chosen))
+    def strings(self) -> pa.BinaryArray:
+        return slices(self.data, self.begins, self.ends)
 
     def phrases(self, firsts: np.ndarray, widths: np.ndarray) -> pa.BinaryArray:
         """The `widths` words from each of `firsts`, joined by single spaces."""
-        return pc.binary_join(lists(widths, self.strings(ranges(firsts, widths))), b" ")
+        return pc.binary_join(lists(widths, self.strings().take(ranges(firsts, widths))), b" ")
 
     def byte_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words `firsts` begin and the words `lasts` end, in bytes of their own text."""
