@@ -58,7 +58,8 @@ def signature_intervals(
     lasts, signatures = np.full_like(firsts, len(tokens)), np.full(len(firsts), factors[0])
     for own_firsts, own_lasts, min_hashes in served:
         window = np.searchsorted(own_firsts, firsts, "right") - 1
-        lasts, signatures = np.minimum(lasts, own_lasts[window]), mix(signatures + min_hashes[window])
+        lasts = np.minimum(lasts, own_lasts[window])
+        signatures = mix(signatures + min_hashes[window])
 
     heads = run_heads(signatures, np.searchsorted(texts[:, 0], firsts, "right"))
     return signatures[heads], firsts[heads], lasts[np.roll(heads, -1)]

@@ -149,8 +149,9 @@ def _hits(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     end = F.col("first") + F.col("width")
     earlier = Window.partitionBy("doc").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(end - F.greatest("first", F.max(end).over(earlier)), F.lit(0))
+    item_ids = F.sort_array(F.collect_set("item_id"))
     return (
         matches.select("doc", "item_id", newly_hit.alias("n_hit"))
         .groupBy("doc")
-        .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.sum("n_hit").alias("n_hit"), item_ids.alias("item_ids"))
     )

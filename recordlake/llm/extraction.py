@@ -20,11 +20,14 @@ from recordlake.llm.tasks import Columns, map_partitions, map_texts
 from recordlake.llm.tree_model import Forest, fit_weights, joint_marginals
 
 _LABELLED = "html string, main_text string"
-_EXAMPLES = "rank bigint, parents array<int>, depths array<int>, features array<float>, labels array<boolean>"
+_EXAMPLES = """rank bigint, parents array<int>, depths array<int>, features array<float>,
+    labels array<boolean>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, confidence double"
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 1 << 17) -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 1 << 17
+) -> DataFrame:
     """Labelled pages `(html, main_text)` from those that mark up one article, by `_sample`.
 
     The main text is what that article holds outside of elements that are marked as clutter.
@@ -37,7 +40,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 100, max_page_bytes: int
         headline = nodes.sum_above(nodes.kind["title"]) > 0
         return {"html": rows["html"], "main_text": _joined(nodes, inside & (headline | ~clutter))}
 
-    marked = pages.select(F.col("html").cast("string")).where(F.size(F.split("html", "<article")) == 2)
+    has_one_article = F.regexp_count("html", F.lit("<article")) == 1
+    marked = pages.select(F.col("html").cast("string")).where(has_one_article)
     return map_texts(_sample(marked, max_pages, max_page_bytes), label, _LABELLED)
 
 
@@ -81,7 +85,7 @@ def fit_content_model(
     if not table.num_rows:
         raise ValueError("there is no labelled page to learn from")
     columns = [column.combine_chunks() for column in table.columns]
-    parents, depths, features, labels = (c.flatten().to_numpy(zero_copy_only=False) for c in columns)
+    parents, depths, features, labels = (np.asarray(column.flatten()) for column in columns)
     sizes = columns[0].value_lengths().to_numpy()
     parents = parents + np.repeat(bounds_of(sizes)[:-1], sizes)
     return fit_weights(Forest(parents, depths, features.reshape(len(parents), -1)), labels)
@@ -111,13 +115,14 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
             "confidence": (1 - doubtful / np.bincount(nodes.page_of, nodes.chars).clip(1)).round(4),
         }
 
-    columns = F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string")
-    return map_texts(pages.select(*columns), extract, _EXTRACTED)
+    texts = (F.col(name).cast("string") for name in ("url", "html"))
+    return map_texts(pages.select(F.col("page_id").cast("bigint"), *texts), extract, _EXTRACTED)
 
 
 def _sample(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
     """The `max_pages` with the least hashes (`rank`), among those of at most `max_page_bytes`."""
-    ranked = pages.where(F.octet_length("html") <= max_page_bytes).withColumn("rank", F.xxhash64("html"))
+    small = pages.where(F.octet_length("html") <= max_page_bytes)
+    ranked = small.withColumn("rank", F.xxhash64("html"))
     cores = pages.sparkSession.sparkContext.defaultParallelism
     return ranked.orderBy("rank").limit(max_pages).repartition(cores)
 

@@ -69,9 +69,12 @@ def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
         roots = nodes[_least_connected(len(nodes), probes[probe], partner)]
         return {"a": nodes[nodes != roots], "b": roots[nodes != roots]}
 
-    load = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS)), F.lit(1))
+    # Each member goes to one column of its group's grid, and a probe to one row as well.
+    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
+    load = F.least(load, F.lit(1))
     grids = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("probe"), load))).alias("rows"), F.ceil(F.sum(load)).alias("columns")
+        F.ceil(F.sum(F.when(F.col("probe"), load))).alias("rows"),
+        F.ceil(F.sum(load)).alias("columns"),
     )
     tiles = """array_union(
         transform(sequence(0, rows - 1), at -> at * columns + pmod(xxhash64(node), columns)),
@@ -97,7 +100,7 @@ def possible_partners(
 
     def explode(rows: pa.RecordBatch) -> Columns:
         sizes, shingles = similarity.shingle_sets(rows["text"])
-        return {"node": np.repeat(rows["node"].to_numpy(), sizes), "shingle": shingles.view(np.int64)}
+        return {"node": rows["node"].take(owners(sizes)), "shingle": shingles.view(np.int64)}
 
     their_texts = texts.join(suspects, "node", "left_semi")
     shingles = scratch.table(map_texts(their_texts, explode, "node bigint, shingle bigint"))

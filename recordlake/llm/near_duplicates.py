@@ -118,7 +118,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, unchanged, of each group that `find_near_duplicates` finds, repeated rows included."""
+    """One row, unchanged, of each group of `find_near_duplicates`, even if it is repeated."""
     copies = find_near_duplicates(docs, **options).groupBy("doc_id", "text_hash", "kept").count()
     doubtful = saved(copies.where(~F.col("kept") | (F.col("count") > 1)), "copies")
     single, doubled = without_rows(docs, doubtful), doubtful.where("kept")
@@ -163,9 +163,11 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     company = F.sum("count").over(Window.partitionBy("node"))
-    members = scratch.table(lookup(entries, shared, ["bucket"], "inner").withColumn("count", company))
-    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("count", "node")).alias("leader"))
-    return scratch.table(lookup(members.drop("count"), leaders, ["bucket"]))
+    members = lookup(entries, shared, ["bucket"], "inner").withColumn("company", company)
+    members = scratch.table(members.drop("count"))
+    leader = F.max_by("node", F.struct("company", "node")).alias("leader")
+    leaders = members.groupBy("bucket").agg(leader)
+    return scratch.table(lookup(members.drop("company"), leaders, ["bucket"]))
 
 
 def _components(
@@ -173,7 +175,8 @@ def _components(
 ) -> DataFrame:
     """The `component` of each node that is similar to another."""
     leads = F.col("node") == F.col("leader")
-    stars = members.select(F.col("leader").alias("group"), "node", "n_shingles", leads.alias("probe"))
+    group = F.col("leader").alias("group")
+    stars = members.select(group, "node", "n_shingles", leads.alias("probe"))
     links = scratch.table(verified_links(stars.distinct(), texts, similarity))
     components = connected_components(links)
 

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import blobs, from_blobs, mix, repeated, run_heads
 from recordlake.llm.tasks import Columns, map_partitions, portions
@@ -19,12 +18,16 @@ from recordlake.runtime.scratch import Scratch
 
 _FIELDS = [("key", "<i8"), ("doc_id", "<i8"), ("begin", "<i4"), ("end", "<i4")]
 _OCCURRENCE = np.dtype([*_FIELDS, ("role", "u1")])
-_ALONE, _FIRST, _LATER = range(3)
+
+# The roles of the occurrences of a repeated key. Until a key is seen again, its role is 0.
+_FIRST, _LATER = 1, 2
 
 _BLOCK_OCCURRENCES = 500_000
 
 
-def occurrences(keys: np.ndarray, doc_ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def occurrences(
+    keys: np.ndarray, doc_ids: np.ndarray, begins: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """64-bit keys, each with the span of a document in which it was found."""
     packed = np.zeros(len(keys), _OCCURRENCE)
     for (name, _), values in zip(_FIELDS, (keys.view(np.int64), doc_ids, begins, ends)):
@@ -33,7 +36,10 @@ def occurrences(keys: np.ndarray, doc_ids: np.ndarray, begins: np.ndarray, ends:
 
 
 def match_with_first(
-    texts: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], partitions: int, scratch: Scratch
+    texts: DataFrame,
+    find: Callable[[pa.RecordBatch], np.ndarray],
+    partitions: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Pair the `occurrences` that `find` sees in `texts` with the first one of the same key.
 
@@ -62,9 +68,9 @@ def match_with_first(
     received = sent.repartitionById(partitions, "target")
     schema = "key bigint, doc_id bigint, begin int, end int, is_first boolean"
     shared = scratch.table(map_partitions(received, sift, schema))
-    firsts = shared.where("is_first").drop("is_first")
+    firsts, later = (shared.where(role).drop("is_first") for role in ("is_first", "NOT is_first"))
     sources = firsts.toDF("key", "source_id", "source_begin", "source_end")
-    return lookup(shared.where(~F.col("is_first")), sources, ["key"], "inner").drop("key", "is_first")
+    return lookup(later, sources, ["key"], "inner").drop("key")
 
 
 def _blocks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

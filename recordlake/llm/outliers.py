@@ -70,8 +70,8 @@ def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `x`, in a row that is joined to its group's fit."""
 
     def whitened(row: int) -> str:
-        terms = (f"whitening[{row * size + at}] * (x[{at}] - center[{at}])" for at in range(row + 1))
-        return " + ".join(terms)
+        term = "whitening[{0}] * (x[{1}] - center[{1}])".format
+        return " + ".join(term(row * size + axis, axis) for axis in range(row + 1))
 
     return reduce(add, (F.expr(whitened(row)) ** 2 for row in range(size)))
 
@@ -87,7 +87,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 4 * degrees
     while high - low > 1e-6:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 

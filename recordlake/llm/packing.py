@@ -70,8 +70,8 @@ def sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -
 
     A short sequence is padded to `sequence_tokens`, unless its length is a power of two.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    whole = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    whole = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)
     missing = F.when(F.bit_count("n_tokens") > 1, sequence_tokens - F.col("n_tokens")).otherwise(0)
     padding = F.array_repeat(F.lit(pad_id), missing.cast("int"))
     return whole.select(

@@ -168,7 +168,8 @@ class PageNodes:
         eligible = self.kind["text"] & (self.sum_above(marginal) == 0)
         doubt = np.minimum(self.sum_above(self.suspect), 3) + self.link_share
         blocks_before = np.cumsum(self.kind["text"]) - self.kind["text"]
-        opens_frame = np.isin(blocks_before, blocks_before[self._is_frame & ~self.suspect & (chars > 0)])
+        frames = self._is_frame & ~self.suspect & (chars > 0)
+        opens_frame = np.isin(blocks_before, blocks_before[frames])
         merit = 2 * in_title + named + 0.3 * (in_heading & opens_frame)
         return self._best_per_page(eligible * merit * 0.7**doubt)
 

@@ -43,11 +43,15 @@ class _Layout:
 
     def page(self) -> str:
         title, site = self._words(2, 12), self._words(1, 2)
-        logo = self.random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"])
+        logo = self.random.choice(
+            ["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"]
+        )
         tagline = self._maybe(0.5, f"<p>{self._words(3, 20)}</p>")
         header = self._part("header", logo.format(site) + tagline + self._maybe(0.5, self._menu()))
         top = self._some(self._plain("notice"), header, self._menu(), self._plain("advert"))
-        middle = [self._maybe_within("main", self._article(title)), self._maybe(0.6, self._sidebar())]
+        middle = [
+            self._maybe_within("main", self._article(title)), self._maybe(0.6, self._sidebar())
+        ]
         self.random.shuffle(middle)
         bottom = self._some(self._plain("advert"), self._form()) + self._maybe(0.9, self._footer())
         body = top + self._maybe_within("wrapper", "".join(middle)) + bottom
@@ -61,7 +65,8 @@ class _Layout:
             if self.random.random() < 0.25:
                 headline = self._part("header", headline)
         text = self._maybe_within("text", self._text())
-        after = self._some(self._part("links", self._links()), self._form()) + self._maybe(0.6, self._comments())
+        after = self._some(self._part("links", self._links()), self._form())
+        after += self._maybe(0.6, self._comments())
         if self.random.random() < 0.15:
             return headline + self._part("article", text) + after
         if self.naming != "meaningless" and self.random.random() < 0.3:
@@ -78,7 +83,8 @@ class _Layout:
                 if self.random.random() < 0.25:
                     blocks.append(self._insert())
             sections.append("".join(blocks))
-        return "".join(map(self.random.choice(["{}", "{}", "<section>{}</section>"]).format, sections))
+        section = self.random.choice(["{}", "{}", "<section>{}</section>"])
+        return "".join(map(section.format, sections))
 
     def _insert(self) -> str:
         """Something between two paragraphs, which may or may not belong to the article."""
@@ -95,7 +101,9 @@ class _Layout:
             case 2:
                 return f"<blockquote>{self._content('p', self._words(4, 40))}</blockquote>"
             case 3:
-                return self._content(self.random.choice(["pre", "blockquote", "h3"]), self._words(2, 20))
+                return self._content(
+                    self.random.choice(["pre", "blockquote", "h3"]), self._words(2, 20)
+                )
             case 4:
                 return self._part("links", self._links())
             case 5:
@@ -115,8 +123,9 @@ class _Layout:
         author = self.random.choice(["<div>{}</div>", "<a>{}</a>", "<p><b>{}</b></p>"])
         if self.naming != "meaningless":
             author = self._maybe(0.6, author)
+        entry = f'<{tag} class="c">{{}}<p>{{}}</p></{tag}>'
         entries = "".join(
-            f'<{tag} class="c">{author.format(self._words(1, 3))}<p>{self._words(3, 120)}</p></{tag}>'
+            entry.format(author.format(self._words(1, 3)), self._words(3, 120))
             for _ in range(self.random.choice([1, 2, 3, 5, 9]))
         )
         listed = f"<ol>{entries}</ol>" if tag == "li" else entries
@@ -125,7 +134,8 @@ class _Layout:
     def _sidebar(self) -> str:
         about = f"{self._heading()}<p>{self._words(8, 70)}</p>"
         teasers = "".join(
-            f"<div><h4><a>{self._words(3, 8)}</a></h4><p>{self._words(8, 30)}</p></div>" for _ in "ab"
+            f"<div><h4><a>{self._words(3, 8)}</a></h4><p>{self._words(8, 30)}</p></div>"
+            for _ in "ab"
         )
         return self._part("sidebar", self._some(about, teasers) + self._maybe(0.7, self._links()))
 

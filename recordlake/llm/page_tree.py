@@ -30,11 +30,13 @@ _ENDED_BY = {
 
 # Words in a class, id or role by which sites commonly name the parts of a page.
 _CLUTTER_NAMES = re.compile(
-    r"""\b(?:ads?|adv|aside|bottom|cta|foot|form|legal|meta|more|rail|reply|replies|side|skip|tags)\b
-    |advert|alert|banner|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo|cookie
-    |copyright|dialog|discussion|disqus|footer|gdpr|header|login|masthead|menu|modal|\bnav|nav\b
-    |newsletter|notice|pager|pagination|popular|popup|promo|recommend|related|respon[ds]e?s?\b|search
-    |shar(?:e|ing)|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|trending|widget""",
+    r"""
+    \b(?:ads?|adv|aside|bottom|cta|foot|form|legal|meta|more|rail|replies|reply|side|skip|tags)\b
+    |advert|alert|banner|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo
+    |cookie|copyright|dialog|discussion|disqus|footer|gdpr|header|login|masthead|menu|modal
+    |\bnav|nav\b|newsletter|notice|pager|pagination|popular|popup|promo|recommend|related
+    |respon[ds]e?s?\b|\bsearch|shar(?:e|ing)|sidebar|signup|social|sponsor|subscri|teaser
+    |toolbar|topbar|trending|widget""",
     re.VERBOSE,
 )
 _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)\b")
@@ -117,7 +119,8 @@ class _Builder:
             return
         classes, clutter_name, content_name, hidden = _read_attributes(attributes)
         if tag in _BLOCKS:
-            while (last := self.nodes[self._open[-1].node].tag) == "p" or last in _ENDED_BY.get(tag, ()):
+            ended = ("p", *_ENDED_BY.get(tag, ()))
+            while (last := self.nodes[self._open[-1].node].tag) in ended:
                 self.end(last)
             self.end_block()
         _, node, unseen, in_link, in_clutter = self._open[-1]
@@ -162,7 +165,7 @@ def _read_attributes(source: str) -> tuple[str, bool, bool, bool]:
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
-    names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))).lower()
     suggests = (bool(pattern.search(words)) for pattern in (_CLUTTER_NAMES, _CONTENT_NAMES))
     return values.get("class", ""), *suggests, hidden

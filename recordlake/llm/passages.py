@@ -91,7 +91,8 @@ class Passages:
         inside = covered(np.flatnonzero(repeats), self.shingles, len(own))
         shared = np.flatnonzero(inside & (places >= 0))
         heads = run_heads(np.cumsum(~inside)[shared], own.text_of[shared])
-        firsts, lasts = shared[heads], shared[np.roll(heads, -1)] + self.similarity.shingle_words - 1
+        firsts = shared[heads]
+        lasts = shared[np.roll(heads, -1)] + self.similarity.shingle_words - 1
         long_enough = lasts - firsts + 1 >= self.words
         begins, ends = own.byte_spans(firsts[long_enough], lasts[long_enough])
         found = pairs.drop_columns(["own", "source"]).take(own.text_of[firsts[long_enough]])
@@ -99,11 +100,14 @@ class Passages:
         spans = {"begin": origins + begins, "end": origins + ends}
         return dict(zip(found.column_names, found.columns)) | spans
 
-    def _similar(self, own: Words, source: Words, places: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        """Those of the `asked` passages that are similar to the source's passage aligned to them."""
+    def _similar(
+        self, own: Words, source: Words, places: np.ndarray, asked: np.ndarray
+    ) -> np.ndarray:
+        """The `asked` passages that are similar to the source's passage aligned with them."""
         width, before = self.shingles, bounds_of(places >= 0)
         starts = np.flatnonzero(asked)
-        starts = starts[100 * (before[starts + width] - before[starts]) >= self.similarity.percent * width]
+        found_anywhere = before[starts + width] - before[starts]
+        starts = starts[100 * found_anywhere >= self.similarity.percent * width]
         if not len(starts):
             return starts
         middle = np.flatnonzero(places >= 0)[(before[starts] + before[starts + width]) // 2]
@@ -154,7 +158,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
 
 def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """Every `row` of `docs`, its `spans` by `find_repeated_passages`, and the `text` without them."""
+    """Every `row` of `docs`, its `spans` by `find_repeated_passages`, and `text` without them."""
     found = find_repeated_passages(docs, passages)
     by_doc = found.select(F.struct("doc_id", "text_hash").alias("doc"), "spans")
     spans, text = F.col("spans"), F.col("row.text").cast("string")
@@ -165,10 +169,11 @@ def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> D
         parts = F.zip_with(begins, ends, lambda begin, end: content.substr(begin + 1, end - begin))
         return F.array_join(parts.cast("array<string>"), "")
 
+    remainder = let(text.cast("binary"), between_spans)
     return with_findings(keyed(docs), by_doc, ["doc"], "left").select(
         "row",
         F.coalesce(spans, F.array().cast(f"array<{_SPAN}>")).alias("spans"),
-        F.when(spans.isNull(), text).otherwise(let(text.cast("binary"), between_spans)).alias("text"),
+        F.when(spans.isNull(), text).otherwise(remainder).alias("text"),
     )
 
 
@@ -196,14 +201,17 @@ def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     cut = lookup(wanted, held, ["holder"], "inner").select(
         *pair, "is_own", F.struct("text_hash", content.alias("content")).alias("excerpt")
     )
-    own, source = (F.min(F.when(F.col("is_own") == side, F.col("excerpt"))) for side in (True, False))
+    is_own = F.col("is_own")
+    own, source = (F.min(F.when(side, F.col("excerpt"))) for side in (is_own, ~is_own))
     return cut.groupBy(*pair).agg(
-        own["text_hash"].alias("text_hash"), own["content"].alias("own"), source["content"].alias("source")
+        own["text_hash"].alias("text_hash"),
+        own["content"].alias("own"),
+        source["content"].alias("source"),
     )
 
 
 def _joined(intervals: DataFrame, key: list[str], *others: Column) -> DataFrame:
-    """Merge the overlapping intervals from `begin` to `end` of each key, which is in one document."""
+    """Merge the overlapping intervals, `begin` to `end`, of each key. A key is in one document."""
     in_order = Window.partitionBy(*key).orderBy("begin")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -35,7 +35,7 @@ _SCORES = "doc_id bigint, n_words bigint, log_likelihood double, perplexity doub
 
 @dataclass(frozen=True)
 class Training:
-    """An epoch reads every document once, in `stages` equal shares, and masks `mask_rate` of its words.
+    """An epoch reads all documents, in `stages` equal shares, and masks `mask_rate` of the words.
 
     In a stage each task improves its own copy of the weights by AdaGrad, and the copies are then
     averaged by the number of words they learnt from.
@@ -62,7 +62,8 @@ class MaskedModel:
         """For each word: the symbols around it, its own symbol, and its log share in that."""
         reach, cells = self.network.reach, _cells(words)
         places = np.arange(len(words)) + reach * (words.text_of + 1)
-        spaced = np.full(len(words) + reach * (len(words.counts) + 1), self.network.symbols, np.int32)
+        edges = reach * (len(words.counts) + 1)
+        spaced = np.full(len(words) + edges, self.network.symbols, np.int32)
         spaced[places] = symbols = self.symbol_of[cells]
         around = [spaced[places + step] for step in range(-reach, reach + 1) if step]
         return np.column_stack(around), symbols, self.log_share[cells]
@@ -83,7 +84,8 @@ def fit_masked_model(
     shared, weights = docs.sparkSession.sparkContext.broadcast(model), model.weights
     share = F.pmod(F.xxhash64("text"), F.lit(training.stages))
     for stage in range(training.epochs * training.stages):
-        weights = _improved(texts.where(share == stage % training.stages), shared, weights, training, stage)
+        some = texts.where(share == stage % training.stages)
+        weights = _improved(some, shared, weights, training, stage)
     shared.unpersist()
     return replace(model, weights=weights)
 
@@ -102,7 +104,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         neighbours, targets, logs = known.examples(words)
         for begin in range(0, len(words), _WORDS_PER_PASS):
             some = slice(begin, begin + _WORDS_PER_PASS)
-            logs[some] += known.network.log_probabilities(known.weights, neighbours[some], targets[some])
+            logs[some] += known.network.log_probabilities(
+                known.weights, neighbours[some], targets[some]
+            )
         totals = np.bincount(words.text_of, logs, rows.num_rows)
         perplexity = np.exp(-totals / np.maximum(words.counts, 1))
         return {
@@ -155,14 +159,15 @@ def _improved(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         weights, squares, seen = start.copy(), np.ones_like(start), 0
-        random = np.random.default_rng([training.seed, stage])
+        network, random = model.value.network, np.random.default_rng([training.seed, stage])
         for rows in portions(batches):
             neighbours, targets, _ = model.value.examples(Words(rows["text"]))
-            masked = random.permutation(np.flatnonzero(random.random(len(targets)) < training.mask_rate))
+            is_masked = random.random(len(targets)) < training.mask_rate
+            masked = random.permutation(np.flatnonzero(is_masked))
             seen += len(masked)
             for begin in range(0, len(masked), training.batch_words):
                 some, gradient = masked[begin : begin + training.batch_words], np.zeros_like(start)
-                model.value.network.log_probabilities(weights, neighbours[some], targets[some], gradient)
+                network.log_probabilities(weights, neighbours[some], targets[some], gradient)
                 squares += gradient * gradient
                 weights += training.learning_rate * gradient / np.sqrt(squares)
         return np.append(weights, 1.0) * seen

@@ -113,5 +113,7 @@ def _line_counts(words: Words) -> Columns:
     begins, ends = begins[has_word], ends[has_word]
     text = np.searchsorted(words.text_bounds, begins, "right") - 1
     _, distinct = np.unique(span_hashes(words.data, begins, ends) + mix(text), return_index=True)
-    lines = np.bincount(text, minlength=len(words.counts))
-    return {"n_lines": lines, "n_dup_lines": lines - np.bincount(text[distinct], minlength=len(lines))}
+    lines, different = (
+        np.bincount(of, minlength=len(words.counts)) for of in (text, text[distinct])
+    )
+    return {"n_lines": lines, "n_dup_lines": lines - different}

@@ -28,7 +28,11 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return predicted.select(
-        "doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "rejected"
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        "score",
+        "rejected",
     )
 
 

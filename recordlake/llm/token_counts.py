@@ -61,7 +61,7 @@ def _blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
     """The byte ranges to search, dealt out over the tasks. No content is read for this."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     offsets = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(block_bytes))
-    blocks = files.where(F.col("length") > 0).select("path", "length", F.explode(offsets).alias("block"))
+    blocks = files.where("length > 0").select("path", "length", F.explode(offsets).alias("block"))
     size = F.least(F.col("length") - F.col("block"), F.lit(block_bytes))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return blocks.select("path", "block", size.alias("bytes")).repartition(tasks, "path", "block")
@@ -110,6 +110,6 @@ def _carried(scanned: DataFrame) -> DataFrame:
             "last_end": base + F.col("last_end"),
         }
     )
-    stitched = stream.with_previous(closing, "open_from", F.col("last_end")).fillna({"open_from": 0})
+    stitched = stream.with_previous(closing, "open_from", F.col("last_end"))
     columns = "path", "block", "base", "docs_before", "open_from", "last_end"
-    return saved(stitched.select(*columns), "carries")
+    return saved(stitched.select(*columns).fillna({"open_from": 0}), "carries")

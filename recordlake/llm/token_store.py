@@ -70,7 +70,8 @@ def document_index(stored: DataFrame) -> DataFrame:
         for rows in batches:
             counts = pc.list_value_length(rows["ids"]).to_numpy()
             checksums = ids_crc32(counts, rows["ids"].flatten().to_numpy())
-            yield {name: rows[name] for name in _ORDER} | {"n_tokens": counts, "ids_crc32": checksums}
+            keys = {name: rows[name] for name in _ORDER}
+            yield {**keys, "n_tokens": counts, "ids_crc32": checksums}
 
     schema = "doc_id bigint, text_hash bigint, n_tokens bigint, ids_crc32 bigint"
     digests = saved(map_partitions(stored.select(*_ORDER, "ids"), digest, schema), "digests")

@@ -116,7 +116,9 @@ class _WordEncoder(_TextEncoder):
         super().__init__(encoding)
         self._bare = Tokenizer(self.tokenizer.model)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        )
         suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self._bare.get_vocab()
         self._word_ends = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
         nothing = pa.array([], pa.binary())
@@ -136,7 +138,8 @@ class _WordEncoder(_TextEncoder):
         places = pc.index_in(self._known["word"], distinct)
         old, old_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(distinct)), old)
-        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new).view(pa.string()), _PLAIN_WORD))
+        spellings = distinct.take(new).view(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(spellings, _PLAIN_WORD))
         plain, other = new[is_plain], new[~is_plain]
         words = [distinct.take(plain), distinct.take(other)]
         ids = [self._each_plain(words[0]), self._each(words[1])]

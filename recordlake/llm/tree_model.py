@@ -52,7 +52,9 @@ def joint_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return joint
 
 
-def fit_weights(forest: Forest, labels: np.ndarray, penalty: float = 1.0, steps: int = 200) -> np.ndarray:
+def fit_weights(
+    forest: Forest, labels: np.ndarray, penalty: float = 1.0, steps: int = 200
+) -> np.ndarray:
     """Maximise the likelihood of the boolean `labels`, less an L2 `penalty`, by Adam."""
     parent_on = labels[forest.parents] | (forest.depths == 0)
     observed = np.column_stack([labels & ~parent_on, labels & parent_on])

@@ -2,10 +2,23 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 
+class _Layers(NamedTuple):
+    """Views of a flat vector of weights, or of their gradient."""
+
+    embeddings: np.ndarray
+    to_hidden: np.ndarray
+    hidden_bias: np.ndarray
+    to_class: np.ndarray
+    class_bias: np.ndarray
+    to_member: np.ndarray
+    member_bias: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The embeddings of `reach` neighbours per side feed a hidden layer and a two-level softmax.
@@ -29,11 +42,10 @@ class WindowNetwork:
         """Weights that start out close to predicting each symbol by its share of `counts`."""
         size = sum(map(math.prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        _, _, hidden_bias, _, class_bias, _, member_bias = self._layers(weights)
-        by_class = counts.reshape(self.classes, self.members)
-        hidden_bias[:] = 0
-        class_bias[:] = np.log(by_class.sum(axis=1) / counts.sum())
-        member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers, by_class = self._layers(weights), counts.reshape(self.classes, self.members)
+        layers.hidden_bias[:] = 0
+        layers.class_bias[:] = np.log(by_class.sum(axis=1) / counts.sum())
+        layers.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return weights
 
     def log_probabilities(
@@ -47,36 +59,38 @@ class WindowNetwork:
 
         The gradient of their sum is added to `gradient`, if that is given.
         """
-        embeddings, to_hidden, hidden_bias, to_class, class_bias, to_member, member_bias = self._layers(weights)
+        layers = self._layers(weights)
         order = np.argsort((targets // self.members).astype(np.uint16), kind="stable")
         neighbours, (classes, members) = neighbours[order], np.divmod(targets[order], self.members)
         bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
         of_class = [slice(*ends) for ends in zip(bounds, bounds[1:])]
 
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(targets), len(to_hidden))
-        hidden = np.tanh(inputs @ to_hidden + hidden_bias)
-        class_scores, member_scores = hidden @ to_class + class_bias, member_bias[classes]
-        for rows, layer in zip(of_class, to_member):
-            member_scores[rows] += hidden[rows] @ layer
-        found = np.empty(len(targets), weights.dtype)
-        learning = gradient is not None
-        found[order] = _pick(class_scores, classes, learning) + _pick(member_scores, members, learning)
+        inputs = layers.embeddings.take(neighbours, axis=0).reshape(-1, len(layers.to_hidden))
+        hidden = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
+        class_scores = hidden @ layers.to_class + layers.class_bias
+        member_scores = layers.member_bias[classes]
+        for rows, to_member in zip(of_class, layers.to_member):
+            member_scores[rows] += hidden[rows] @ to_member
+        found, learning = np.empty(len(targets), weights.dtype), gradient is not None
+        found[order] = _pick(class_scores, classes, learning)
+        found[order] += _pick(member_scores, members, learning)
         if not learning:
             return found
 
-        d_embeddings, d_to_hidden, d_hidden_bias, d_to_class, d_class_bias, d_to_member, d_member_bias = self._layers(gradient)
-        d_to_class += hidden.T @ class_scores
-        d_class_bias += class_scores.sum(axis=0)
-        d_hidden = class_scores @ to_class.T
+        slopes = self._layers(gradient)
+        slopes.to_class[:] += hidden.T @ class_scores
+        slopes.class_bias[:] += class_scores.sum(axis=0)
+        at_hidden = class_scores @ layers.to_class.T
         for number, rows in enumerate(of_class):
-            d_to_member[number] += hidden[rows].T @ member_scores[rows]
-            d_member_bias[number] += member_scores[rows].sum(axis=0)
-            d_hidden[rows] += member_scores[rows] @ to_member[number].T
-        d_hidden *= 1 - hidden * hidden
-        d_to_hidden += inputs.T @ d_hidden
-        d_hidden_bias += d_hidden.sum(axis=0)
+            slopes.to_member[number] += hidden[rows].T @ member_scores[rows]
+            slopes.member_bias[number] += member_scores[rows].sum(axis=0)
+            at_hidden[rows] += member_scores[rows] @ layers.to_member[number].T
+        at_hidden *= 1 - hidden * hidden
+        slopes.to_hidden[:] += inputs.T @ at_hidden
+        slopes.hidden_bias[:] += at_hidden.sum(axis=0)
+        at_inputs = at_hidden @ layers.to_hidden.T
         cells = neighbours.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        np.add.at(d_embeddings.ravel(), cells.ravel(), (d_hidden @ to_hidden.T).ravel())
+        np.add.at(slopes.embeddings.ravel(), cells.ravel(), at_inputs.ravel())
         return found
 
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -90,10 +104,9 @@ class WindowNetwork:
             (self.classes, self.members),
         ]
 
-    def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of a flat vector, one for each array of weights."""
+    def _layers(self, vector: np.ndarray) -> _Layers:
         parts = np.split(vector, np.cumsum(list(map(math.prod, self._shapes())))[:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self._shapes())]
+        return _Layers(*map(np.reshape, parts, self._shapes()))
 
 
 def _pick(scores: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:

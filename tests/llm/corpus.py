@@ -27,8 +27,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = """text_hash key doc row node part component component_id kept spans begin end ids n_words
-    n_tokens start group x fit distance score rank curve position buckets candidates""".split()
+CLASHING = """text_hash key doc row node part component component_id kept spans begin end ids
+    n_words n_tokens start group x fit distance score rank curve position
+    buckets candidates""".split()
 
 
 def words(seed: int, count: int) -> list[str]:

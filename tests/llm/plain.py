@@ -74,13 +74,18 @@ def shingle_set(text: str | None, width: int) -> frozenset:
     return frozenset(runs_of(words, min(width, len(words))) if words else ())
 
 
-def components(texts: dict[int, str | None], width: int, percent: int) -> dict[int, tuple[int, int]]:
+def components(
+    texts: dict[int, str | None], width: int, percent: int
+) -> dict[int, tuple[int, int]]:
     """Per id: the size of its set and the least id that it is linked to, trying all pairs."""
     sets = {doc_id: shingle_set(text, width) for doc_id, text in sorted(texts.items())}
     groups = {doc_id: {doc_id} for doc_id in sets}
     holders = defaultdict(list)
     for doc_id, own in sets.items():
-        for other, common in Counter(other for shingle in own for other in holders[shingle]).items():
+        
+        for other, common in Counter(
+            other for shingle in own for other in holders[shingle]
+        ).items():
             similar = 100 * common >= percent * (len(own) + len(sets[other]) - common)
             if similar and groups[other] is not groups[doc_id]:
                 merged = groups[other] | groups[doc_id]
@@ -95,7 +100,9 @@ def exactly_repeated(texts: dict[int, str | None], width: int = 50) -> dict[int,
     seen, found = set(), {}
     for doc_id, text in sorted(texts.items()):
         runs = list(map(hash, runs_of(words_of(text), width)))
-        found[doc_id] = {at + step for at, run in enumerate(runs) if run in seen for step in range(width)}
+        found[doc_id] = {
+            at + step for at, run in enumerate(runs) if run in seen for step in range(width)
+        }
         seen.update(runs)
     return found
 

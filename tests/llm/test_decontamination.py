@@ -34,17 +34,23 @@ def test_no_window_is_missed_where_hashes_tie_everywhere(spark, like_a_cluster,
     random = Random(2)
 
     def text(count: int) -> str:
-        return "".join(random.choice("aAb") + random.choice([" ", "-", ".\n"]) for _ in range(count))
+        return "".join(
+            random.choice("aAb") + random.choice([" ", "-", ".\n"]) for _ in range(count)
+        )
 
     pairs = [(n, text(random.randint(0, 60))) for n in range(150)]
     items = [(n, text(random.randint(6, 14))) for n in range(12)]
-    found = find_contamination(documents(spark, pairs), benchmark(spark, items), gram_words=gram_words)
+    found = find_contamination(
+        documents(spark, pairs), benchmark(spark, items), gram_words=gram_words
+    )
     assert Counter(row[:6] for row in found.collect()) == expected_rows(pairs, items)
 
 
 def test_odd_rows_and_items_each_get_their_answer(spark):
     ending = " ".join(prose(0, 120_000).split()[-10:])
-    items = [(10, "TWO, words!"), (9, "words"), (9, prose(1, 80)), (2, prose(3, 12)), (3, prose(4, 10))]
+    items = [
+        (10, "TWO, words!"), (9, "words"), (9, prose(1, 80)), (2, prose(3, 12)), (3, prose(4, 10))
+    ]
     items += [(4, None), (5, "..."), (6, ending), (6, ending), (7, prose(2, 9) + " other")]
     docs = odd_documents(spark)
     found = find_contamination(docs, benchmark(spark, items)).collect()

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from recordlake.llm import queries
 from recordlake.llm.documents import read_texts
-from recordlake.llm.extraction import common_layouts, extract_main_text, fit_content_model, label_by_markup
+from recordlake.llm.extraction import (
+    common_layouts,
+    extract_main_text,
+    fit_content_model,
+    label_by_markup,
+)
 from recordlake.llm.page_layouts import made_up_page
 from recordlake.llm.page_tree import Page
 from recordlake.llm.tree_model import Forest, joint_marginals
@@ -21,7 +26,9 @@ TITLE, ONE, TWO, THREE = "A plain headline", prose(1, 70), "Short.", prose(2, 40
 ARTICLE = "\n".join([TITLE, ONE, TWO, THREE])
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a></li>" for n in range(6))
-REMARKS = "".join(f"<div class=k9><div class=k3>user {n}</div><p>{prose(n, 90)}</p></div>" for n in range(4))
+REMARKS = "".join(
+    f"<div class=k9><div class=k3>user {n}</div><p>{prose(n, 90)}</p></div>" for n in range(4)
+)
 
 # Layouts that were written by hand, apart from those that the model learns from.
 LAYOUTS = {
@@ -33,29 +40,35 @@ LAYOUTS = {
         <p>{ONE}<div class='ad-slot'>{prose(5, 30)}</div><p>{TWO}<aside>{prose(6, 20)}</aside>
         <p class=sponsored>{prose(9, 25)}<p>{THREE}<form><p>{prose(7, 12)}<button>Go</button></form>
         <div class=comments>{REMARKS}</div></article>""",
-    "named boxes": f"""<div id=cookie-banner><p>{prose(5, 50)}</p></div><div class='wrap with-sidebar'>
-        <div class=sidebar><p>{prose(6, 150)}</p></div><div id=content><div class=post><h1>{TITLE}</h1>
-        <div class=post-body>{BODY}</div></div></div></div><div id=footer>{prose(7, 20)}</div>""",
+    "named boxes": f"""<div id=cookie-banner><p>{prose(5, 50)}</p></div>
+        <div class='wrap with-sidebar'><div class=sidebar><p>{prose(6, 150)}</p></div>
+        <div id=content><div class=post><h1>{TITLE}</h1><div class=post-body>{BODY}</div></div>
+        </div></div><div id=footer>{prose(7, 20)}</div>""",
     "meaningless names": f"""<div class=k1><ul>{LINKS}</ul></div><div class=k2>{prose(5, 25)}</div>
         <div class=k4><div class=k5><h1>{TITLE}</h1>{BODY}</div><div class=k6>{REMARKS}</div>
-        <div class=k7><h3>About</h3><p>{prose(6, 45)}</p></div></div><div class=k8>{prose(7, 15)}</div>""",
+        <div class=k7><h3>About</h3><p>{prose(6, 45)}</p></div></div>
+        <div class=k8>{prose(7, 15)}</div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><h2>{TITLE}</h2><div>{ONE}</div><div>{TWO}</div>
         <div>{THREE}</div></div><div>{prose(7, 15)}</div>""",
     "table": f"""<table><tr><td colspan=2><a>Home</a> | <a>News</a><tr><td><ul>{LINKS}</ul>
         <td><h1>{TITLE}</h1>{ONE}<br><br>{TWO}<br><br>{THREE}<tr><td>{prose(7, 12)}</table>""",
-    "one form around all": f"""<form id=page><ul class=menu>{LINKS}</ul><div><h1>{TITLE}</h1>{BODY}</div>
-        <div class=foot>{prose(7, 12)}</div></form>""",
+    "one form around all": f"""<form id=page><ul class=menu>{LINKS}</ul>
+        <div><h1>{TITLE}</h1>{BODY}</div><div class=foot>{prose(7, 12)}</div></form>""",
     "flat": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}<footer>{prose(7, 12)}</footer>",
     "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><section><p>{ONE}<p>{TWO}</section>
         <section><blockquote><p>{THREE}</blockquote></section></article>""",
-    "wrapped paragraphs": f"""<main><h1>{TITLE}</h1><div class=block><div><p>{ONE}</p><p>{TWO}</p></div></div>
-        <div class=promo>{prose(5, 9)}</div><div class=block><div><p>{THREE}</p></div></div></main>""",
+    "wrapped paragraphs": f"""<main><h1>{TITLE}</h1>
+        <div class=block><div><p>{ONE}</p><p>{TWO}</p></div></div>
+        <div class=promo>{prose(5, 9)}</div>
+        <div class=block><div><p>{THREE}</p></div></div></main>""",
 }
 
 
 @pytest.fixture(scope="module")
 def weights(spark, sample):
-    return fit_content_model(label_by_markup(read_texts(spark, sample, "pages")).union(common_layouts(spark)))
+    return fit_content_model(
+        label_by_markup(read_texts(spark, sample, "pages")).union(common_layouts(spark))
+    )
 
 
 def pages(spark, htmls):
@@ -64,7 +77,10 @@ def pages(spark, htmls):
 
 
 def texts_of(spark, weights, htmls) -> list[str]:
-    return [row.text for row in extract_main_text(pages(spark, htmls), weights).orderBy("page_id").collect()]
+    return [
+        row.text
+        for row in extract_main_text(pages(spark, htmls), weights).orderBy("page_id").collect()
+    ]
 
 
 def test_message_passing_equals_summing_over_all_labellings():
@@ -77,17 +93,25 @@ def test_message_passing_equals_summing_over_all_labellings():
         weight = np.exp(labels @ (features @ weights)[cells])
         expected[cells] += weight * labels
         total += weight
-    assert joint_marginals(Forest(parents, depths, features), weights) == pytest.approx(expected / total)
+    assert joint_marginals(Forest(parents, depths, features), weights) == pytest.approx(
+        expected / total
+    )
 
 
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a <b>b</b>c\n\td&nbsp;&amp;lt; &#233;&#x1F600;<p> e<br/>f ", ["a bc d &lt; é😀", "e", "f"]),
+        (
+            "<p>a <b>b</b>c\n\td&nbsp;&amp;lt; &#233;&#x1F600;<p> e<br/>f ",
+            ["a bc d &lt; é😀", "e", "f"],
+        ),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
         ("<P title='a > b' x=it's>1 < 2 <3</P></div></b>d", ["1 < 2 <3", "d"]),
         ("<p hidden>a<p>b<span style='display: none'>c<span>d</span>e</span>f", ["bf"]),
-        ("<svg><title>a</title><text>b</text></svg>c<template><p>d</template>e<svg/>f", ["c", "ef"]),
+        (
+            "<svg><title>a</title><text>b</text></svg>c<template><p>d</template>e<svg/>f",
+            ["c", "ef"],
+        ),
         ("<ul><li>a<li><b>b<ul><li>c</ul></ul>d<a href='", ["a", "b", "c", "d"]),
         ("a<script>never closed", ["a"]),
     ],
@@ -97,18 +121,25 @@ def test_markup_is_read_as_a_browser_shows_it(html, blocks):
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
-    articles = {page["page_id"]: (page["url"], plain.marked_article(page["html"])) for page in sample_rows(sample, "pages")}
+    articles = {
+        page["page_id"]: (page["url"], plain.marked_article(page["html"]))
+        for page in sample_rows(sample, "pages")
+    }
     found = queries.main_text(spark, sample).collect()
     assert {row.page_id: (row.url, row.text) for row in found} == articles
     assert all(row.n_chars == len(row.text) for row in found)
 
 
 def test_layouts_written_by_hand(spark, weights):
-    found = texts_of(spark, weights, [f"<title>{TITLE} - Site</title>{html}" for html in LAYOUTS.values()])
+    found = texts_of(
+        spark, weights, [f"<title>{TITLE} - Site</title>{html}" for html in LAYOUTS.values()]
+    )
     assert dict(zip(LAYOUTS, found)) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
-@pytest.mark.parametrize(("naming", "share"), [("semantic", 0.99), ("named", 0.99), ("meaningless", 0.9)])
+@pytest.mark.parametrize(
+    ("naming", "share"), [("semantic", 0.99), ("named", 0.99), ("meaningless", 0.9)]
+)
 def test_precision_and_recall_on_held_out_pages(spark, weights, naming, share):
     htmls, articles = zip(*(made_up_page(seed, naming) for seed in range(10_000, 10_200)))
     found, wanted = (
@@ -132,8 +163,12 @@ def test_odd_pages_each_get_a_row(spark, weights):
     }
     assert texts_of(spark, weights, expected) == list(expected.values())
 
-    unnamed = pages(spark, ["<p>a"] * 2).withColumns(dict.fromkeys([*CLASHING, "page_id", "text"], F.lit(None)))
-    assert [row[:4] for row in extract_main_text(unnamed, weights).collect()] == [(None, None, "a", 1)] * 2
+    unnamed = pages(spark, ["<p>a"] * 2).withColumns(
+        dict.fromkeys([*CLASHING, "page_id", "text"], F.lit(None))
+    )
+    assert [row[:4] for row in extract_main_text(unnamed, weights).collect()] == [
+        (None, None, "a", 1)
+    ] * 2
     assert extract_main_text(pages(spark, []), weights).isEmpty()
     with pytest.raises(ValueError, match="no labelled page"):
         fit_content_model(label_by_markup(unnamed))

@@ -29,12 +29,16 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, sample, t
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample)}
     found = sorted(queries.language_predictions(spark, sample).collect())
     held_out = [row for row in found if row.held_out]
-    assert [row.doc_id for row in held_out] == [n for n in sorted(truth) if zlib.crc32(b"%d" % n) % 3 == 1]
+    assert [row.doc_id for row in held_out] == [
+        n for n in sorted(truth) if zlib.crc32(b"%d" % n) % 3 == 1
+    ]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) >= 0.98
     assert np.mean([row.rejected for row in held_out]) <= 0.02
 
     is_hidden = F.col("doc_id").isin([row.doc_id for row in held_out])
-    relabelled = read_texts(spark, sample).withColumn("lang", F.when(is_hidden, "xx").otherwise(F.col("lang")))
+    relabelled = read_texts(spark, sample).withColumn(
+        "lang", F.when(is_hidden, "xx").otherwise(F.col("lang"))
+    )
     relabelled.write.parquet(str(tmp_path / "documents.parquet"))
     again = sorted(queries.language_predictions(spark, str(tmp_path)).collect())
     assert [row[:3] for row in again] == [row[:3] for row in found]
@@ -58,4 +62,6 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 @pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("xx", "xx")])
 def test_learning_from_nothing_or_from_odd_rows(spark, lang, expected):
     model = fit_languages(odd_documents(spark).withColumn("lang", F.lit(lang)))
-    assert identify_languages(documents(spark, {1: prose(9, 50)}), model).first().nearest == expected
+    assert identify_languages(
+        documents(spark, {1: prose(9, 50)}), model
+    ).first().nearest == expected

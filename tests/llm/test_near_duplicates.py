@@ -9,7 +9,11 @@ import pytest
 from recordlake.llm import jaccard, queries
 from recordlake.llm.arrays import mix
 from recordlake.llm.jaccard import Similarity
-from recordlake.llm.near_duplicates import CirculantMinHash, drop_near_duplicates, find_near_duplicates
+from recordlake.llm.near_duplicates import (
+    CirculantMinHash,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 from recordlake.runtime.scratch import Scratch
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_documents, prose, sample_texts
@@ -25,9 +29,13 @@ def test_signatures_follow_the_definition():
 def test_coordinates_and_bands_agree_as_often_as_the_similarity_says():
     minhash, elements = CirculantMinHash(), mix(np.arange(200 * 1500)).reshape(200, -1)
     sizes = np.full(200, 1350)
-    one, other = (minhash.signatures(sizes, part.ravel()) for part in (elements[:, :1350], elements[:, 150:]))
+    one, other = (
+        minhash.signatures(sizes, part.ravel()) for part in (elements[:, :1350], elements[:, 150:])
+    )
     assert (one == other).mean() == pytest.approx(0.8, abs=0.01)
-    assert (minhash.buckets(one) == minhash.buckets(other)).mean() == pytest.approx(0.8**5, abs=0.02)
+    assert (minhash.buckets(one) == minhash.buckets(other)).mean() == pytest.approx(
+        0.8**5, abs=0.02
+    )
 
 
 def test_the_sample_equals_brute_force(spark, sample):
@@ -68,5 +76,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = drop_near_duplicates(docs.unionByName(documents(spark, more), allowMissingColumns=True))
     assert kept.columns == docs.columns
     odd_ones = set(range(len(ODD_TEXTS))) - {ODD_TEXTS.index("tWO  WORDS")}
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([*odd_ones, 40, 50, 51, 51, 60, None])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        [*odd_ones, 40, 50, 51, 51, 60, None]
+    )
     assert drop_near_duplicates(documents(spark, {})).isEmpty()

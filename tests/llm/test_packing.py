@@ -44,8 +44,12 @@ def test_every_id_of_the_sample_lies_in_exactly_one_piece(spark, sample):
 
 
 def test_odd_rows_are_packed_whole_and_alike_in_any_partitioning(spark, like_a_cluster):
-    pieces, again = (pack(odd_documents(spark).repartition(n), Encoding.from_file()).collect() for n in (1, 4))
-    assert unpacked(pieces, 2048) == Counter((n, tuple(plain.token_ids(text))) for n, text in odd_pairs())
+    pieces, again = (
+        pack(odd_documents(spark).repartition(n), Encoding.from_file()).collect() for n in (1, 4)
+    )
+    assert unpacked(pieces, 2048) == Counter(
+        (n, tuple(plain.token_ids(text))) for n, text in odd_pairs()
+    )
     assert Counter(piece[:-1] for piece in pieces) == Counter(piece[:-1] for piece in again)
     assert pack(documents(spark, {}), Encoding.from_file()).isEmpty()
 

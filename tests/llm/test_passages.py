@@ -38,7 +38,9 @@ def test_passages_share_a_signature_exactly_if_they_share_all_min_hashes(distinc
     tokens, seeds = mix(np.random.default_rng(6).integers(distinct_tokens, size=300)), [0, 1, 2]
     runs = zip(*signature_intervals(tokens, TEXTS, 8, seeds))
     found = [(start, key) for key, first, last in runs for start in range(first, last + 1)]
-    assert [start for start, _ in found] == [at for begin, end in TEXTS for at in range(begin, end - 7)]
+    assert [start for start, _ in found] == [
+        at for begin, end in TEXTS for at in range(begin, end - 7)
+    ]
     factors = mix(np.array(seeds)) | 1
     pairs = {(key, tuple(np.outer(factors, tokens[at : at + 8]).min(axis=1))) for at, key in found}
     assert len(pairs) == len({key for key, _ in pairs}) == len({minima for _, minima in pairs})
@@ -53,7 +55,10 @@ def removed_words(row) -> set[int]:
 def test_no_exact_repeat_is_missed_among_texts_made_of_the_same_lines(spark, like_a_cluster):
     random, lines = Random(7), [prose(seed, 9 + seed) for seed in range(5)] + ["la " * 12]
     texts = {n: "\n".join(random.choices(lines, k=random.randint(3, 12))) for n in range(300)}
-    found = {row.row.doc_id: removed_words(row) for row in cut_repeated_passages(documents(spark, texts)).collect()}
+    found = {
+        row.row.doc_id: removed_words(row)
+        for row in cut_repeated_passages(documents(spark, texts)).collect()
+    }
     expected = plain.exactly_repeated(texts)
     assert all(expected[n] <= found[n] for n in texts)
     assert sum(map(bool, expected.values())) > 30 and not found[0]
@@ -88,10 +93,13 @@ def test_repeats_are_cut_to_the_word_and_their_first_use_stays(spark):
     }
 
     def around(doc_id: int, insert: str) -> str:
-        return f"{prose(-doc_id - 1000, 30)} b{doc_id} {insert} a{doc_id} {prose(doc_id + 2000, 30)}"
+        before, after = prose(doc_id + 1000, 30), prose(doc_id + 2000, 30)
+        return f"{before} b{doc_id} {insert} a{doc_id} {after}"
 
     texts = {n: around(n, insert) for n, insert in inserts.items()}
-    found = {row.row.doc_id: row for row in cut_repeated_passages(documents(spark, texts)).collect()}
+    found = {
+        row.row.doc_id: row for row in cut_repeated_passages(documents(spark, texts)).collect()
+    }
     sources = {2: 1, 5: 4, 9: 8, **dict.fromkeys(range(100, 400), 1)}
     assert {n: row.spans[0].source_id for n, row in found.items() if row.spans} == sources
     assert {n: row.text for n, row in found.items()} == texts | {n: around(n, "") for n in sources}
@@ -100,8 +108,15 @@ def test_repeats_are_cut_to_the_word_and_their_first_use_stays(spark):
 def test_odd_rows_pass_and_a_document_that_is_all_repeat_goes(spark):
     docs = odd_documents(spark)
     ending = " ".join(prose(0, 120_000).split()[-55:])
-    more = [(None, prose(1, 80)), (60, f" {prose(1, 80)}\n"), (61, f"é {ending} 😀"), (61, f"é {ending} 😀")]
-    left = drop_repeated_passages(docs.unionByName(documents(spark, more), allowMissingColumns=True))
+    more = [
+        (None, prose(1, 80)),
+        (60, f" {prose(1, 80)}\n"),
+        (61, f"é {ending} 😀"),
+        (61, f"é {ending} 😀"),
+    ]
+    left = drop_repeated_passages(
+        docs.unionByName(documents(spark, more), allowMissingColumns=True)
+    )
     assert left.columns == docs.columns
     expected = [*odd_pairs(), more[0], (61, "é  😀"), (61, "é  😀")]
     assert Counter((row.doc_id, row.text) for row in left.collect()) == Counter(expected)

@@ -28,7 +28,10 @@ def test_the_gradient_equals_finite_differences():
     weights, examples = small_weights(), (np.array([[6, 2], [2, 2], [0, 6]]), np.array([5, 0, 4]))
     gradient = np.zeros_like(weights)
     value = SMALL.log_probabilities(weights, *examples, gradient).sum()
-    moved = [SMALL.log_probabilities(weights + step, *examples).sum() for step in np.eye(len(weights)) * 1e-6]
+    moved = [
+        SMALL.log_probabilities(weights + step, *examples).sum()
+        for step in np.eye(len(weights)) * 1e-6
+    ]
     assert gradient == pytest.approx((np.array(moved) - value) / 1e-6, abs=1e-4)
 
 
@@ -36,7 +39,9 @@ def test_unseen_text_scores_by_its_word_order_on_both_sides(spark):
     def sentences(seed: int, wrong: int | None = None) -> str:
         """Triples of words with one number, of which the one at `wrong` gets another."""
         numbers = Random(seed).choices(range(20), k=100)
-        return " ".join(f"{part}{(n + (at == wrong)) % 20}" for n in numbers for at, part in enumerate("abc"))
+        return " ".join(
+            f"{part}{(n + (at == wrong)) % 20}" for n in numbers for at, part in enumerate("abc")
+        )
 
     training = documents(spark, {n: sentences(n) for n in range(100)})
     model = fit_masked_model(training, training=Training(stages=2, mask_rate=1, batch_words=64))
@@ -44,7 +49,9 @@ def test_unseen_text_scores_by_its_word_order_on_both_sides(spark):
     assert shares == pytest.approx(np.ones(model.network.symbols), abs=1e-3)
 
     unseen = dict(enumerate([sentences(500), sentences(500, 0), sentences(500, 2), prose(1, 300)]))
-    right, *wrong, gibberish = (row.perplexity for row in sorted(score_documents(documents(spark, unseen), model).collect()))
+    right, *wrong, gibberish = (
+        row.perplexity for row in sorted(score_documents(documents(spark, unseen), model).collect())
+    )
     # From the left alone, a third of the words would be one in twenty.
     assert right < 20 ** (1 / 3) * 0.6
     assert 3 * right < min(wrong) and max(wrong) < gibberish
@@ -53,7 +60,9 @@ def test_unseen_text_scores_by_its_word_order_on_both_sides(spark):
 def test_every_word_of_the_sample_is_scored(spark, sample):
     found = queries.masked_word_scores(spark, sample).collect()
     texts = sample_texts(sample)
-    assert {row.doc_id: row.n_words for row in found} == {n: len(plain.words_of(texts[n])) for n in texts}
+    assert {row.doc_id: row.n_words for row in found} == {
+        n: len(plain.words_of(texts[n])) for n in texts
+    }
     assert all(-30 * row.n_words < row.log_likelihood < 0 for row in found)
 
 
@@ -65,7 +74,9 @@ def test_odd_rows_score_alike_alone_and_among_others(spark):
     assert Counter((row.doc_id, row.n_words) for row in found) == expected
     assert {row[2:] for row in found if not row.n_words} == {(0, None)}
     alone = score_documents(documents(spark, {50: prose(1, 80)}), model).first()
-    assert [row.log_likelihood for row in found if row.doc_id == 50] == pytest.approx([alone.log_likelihood] * 2)
+    assert [row.log_likelihood for row in found if row.doc_id == 50] == pytest.approx(
+        [alone.log_likelihood] * 2
+    )
 
 
 def test_an_empty_corpus_gives_a_usable_model(spark):

@@ -23,8 +23,12 @@ def test_quantiles_equal_the_published_tables():
 def test_a_third_of_outliers_does_not_move_the_estimate(spark, like_a_cluster):
     random, covariance = np.random.default_rng(3), np.array([[4, 1.8], [1.8, 1]])
     clean = random.multivariate_normal([10, -5], covariance, 6000)
-    groups = {"clean": clean, "dirty": [*clean, *random.normal([4, 9], 2, (3000, 2))], "few": clean[:99]}
-    rows = [{"group": name, "x": x.round(2).tolist()} for name, points in groups.items() for x in points]
+    groups = {
+        "clean": clean, "dirty": [*clean, *random.normal([4, 9], 2, (3000, 2))], "few": clean[:99]
+    }
+    rows = [
+        {"group": name, "x": x.round(2).tolist()} for name, points in groups.items() for x in points
+    ]
     points = frame(spark, "group string, x array<double>", rows).repartition(3)
     fits = {fit.group: fit for fit in fit_mcd(points, [0.05, 0.05], tolerance=0.002).collect()}
 
@@ -41,8 +45,12 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark, like_a_cluster):
 def test_the_sample_has_the_plain_counts_and_its_labels_are_matched(spark, sample):
     found = {row.doc_id: row for row in queries.quality_verdicts(spark, sample).collect()}
     texts = sample_texts(sample)
-    assert {n: row[1:6] for n, row in found.items()} == {n: plain.base_statistics(texts[n]) for n in texts}
-    judged = [label for label in sample_rows(sample, "labels") if not found[label["doc_id"]].base_failed]
+    assert {n: row[1:6] for n, row in found.items()} == {
+        n: plain.base_statistics(texts[n]) for n in texts
+    }
+    judged = [
+        label for label in sample_rows(sample, "labels") if not found[label["doc_id"]].base_failed
+    ]
     for quality in (0, 1):
         verdicts = [found[label["doc_id"]].kept for label in judged if label["quality"] == quality]
         assert np.mean(verdicts) == pytest.approx(quality, abs=0.02)
@@ -53,25 +61,40 @@ def test_what_is_unusual_depends_on_the_source(spark):
         return prose(seed, 90).replace(" ", " | ")
 
     docs = (
-        documents(spark, {n: prose(n, 90) for n in range(400)} | {-1: table(1)}, lang="en", source="news")
-        .union(documents(spark, {n: table(n) for n in range(400, 520)} | {-2: prose(2, 90)}, lang="en"))
+        documents(
+            spark, {n: prose(n, 90) for n in range(400)} | {-1: table(1)}, lang="en", source="news"
+        )
+        .union(
+            documents(spark, {n: table(n) for n in range(400, 520)} | {-2: prose(2, 90)}, lang="en")
+        )
         .union(documents(spark, {-3: table(3), 600: prose(4, 90)}, lang="en", source="tiny"))
         .union(documents(spark, {-4: prose(5, 90).upper(), 601: prose(6, 9000)}, lang="rare"))
     )
-    assert sorted(row.doc_id for row in judge_quality(docs).where("NOT kept").collect()) == [-4, -3, -2, -1]
+    assert sorted(row.doc_id for row in judge_quality(docs).where("NOT kept").collect()) == [
+        -4, -3, -2, -1
+    ]
 
 
 def test_the_base_rules_at_their_limits(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
-    texts = {1: prose(1, 49), 2: prose(1, 50), 3: half_repeated, 4: half_repeated.replace(prose(2, 50), prose(2, 49))}
-    found = judge_quality(documents(spark, texts)).select("doc_id", "base_failed", "kept", "distance")
+    texts = {
+        1: prose(1, 49),
+        2: prose(1, 50),
+        3: half_repeated,
+        4: half_repeated.replace(prose(2, 50), prose(2, 49)),
+    }
+    found = judge_quality(documents(spark, texts)).select(
+        "doc_id", "base_failed", "kept", "distance"
+    )
     assert sorted(found.collect()) == [(n, n in (1, 4), n in (2, 3), None) for n in texts]
 
 
 def test_odd_rows_are_counted_and_filtered_one_by_one(spark):
     docs = odd_documents(spark)
     found = judge_quality(docs).select("doc_id", *BASE).collect()
-    assert Counter(map(tuple, found)) == Counter((n, *plain.base_statistics(text)) for n, text in odd_pairs())
+    assert Counter(map(tuple, found)) == Counter(
+        (n, *plain.base_statistics(text)) for n, text in odd_pairs()
+    )
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([40, 50, 50, 51, 51, None])

@@ -36,7 +36,10 @@ def test_remembering_words_never_changes_an_id(name, monkeypatch):
 def test_the_sample_is_indexed_from_what_is_read_back(spark, sample):
     ids = {doc_id: plain.token_ids(text) for doc_id, text in sorted(sample_texts(sample).items())}
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(doc_id, start, len(own), plain.crc32(own)) for (doc_id, own), start in zip(ids.items(), starts)]
+    expected = [
+        (doc_id, start, len(own), plain.crc32(own))
+        for (doc_id, own), start in zip(ids.items(), starts)
+    ]
     assert sorted(queries.stored_token_ids(spark, sample).collect()) == expected
 
 
@@ -60,17 +63,23 @@ def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
 
 
 def test_stripes_are_read_in_parallel_and_indexes_skip_rows(spark, tmp_path):
-    path, docs = str(tmp_path / "store"), documents(spark, {2 * n: prose(n, 40) for n in range(4000)})
+    path, docs = str(tmp_path / "store"), documents(
+        spark, {2 * n: prose(n, 40) for n in range(4000)}
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         write_token_store(docs, path, Encoding.from_file(), stripe_bytes=1 << 16)
     (file,) = (tmp_path / "store").glob("*.orc")
     assert orc.ORCFile(file).nstripes >= 3
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(file.stat().st_size // 4)}):
-        assert read_token_store(spark, path).selectExpr("spark_partition_id()").distinct().count() >= 3
+        assert read_token_store(spark, path).selectExpr(
+            "spark_partition_id()"
+        ).distinct().count() >= 3
 
     def found_and_scanned(doc_id: int) -> tuple[int, int]:
         rows = read_token_store(spark, path, [doc_id])
-        found, scan = len(rows.collect()), rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        found, scan = len(
+            rows.collect()
+        ), rows._jdf.queryExecution().executedPlan().collectLeaves().head()
         return found, scan.metrics().apply("numOutputRows").value()
 
     assert found_and_scanned(3000) == (1, 1000)
@@ -78,8 +87,12 @@ def test_stripes_are_read_in_parallel_and_indexes_skip_rows(spark, tmp_path):
     assert found_and_scanned(3001) == (0, 0)
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens", "tail"), [("<u2", 7, 30), ("<u4", 1, 0), ("<u2", 999, 0)])
-def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, like_a_cluster, dtype, block_tokens, tail):
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens", "tail"), [("<u2", 7, 30), ("<u4", 1, 0), ("<u2", 999, 0)]
+)
+def test_documents_are_stitched_across_blocks_and_files(
+    spark, tmp_path, like_a_cluster, dtype, block_tokens, tail
+):
     lengths = [1, 1, 5, 7, 100, 1, 14, 3, 60, 1]
     # Side by side, the ids 256 and 512 hold the bytes of the end id at an odd offset.
     stream = [token for length in lengths for token in [*([256, 512] * length)[: length - 1], 1]]
@@ -87,8 +100,13 @@ def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, like_a_
     for number, part in enumerate(parts):
         part.tofile(tmp_path / f"part {number}%.bin")
     found = count_tokens(spark, str(tmp_path), 1, dtype, block_tokens)
-    expected = [(n, start, length, True) for n, (start, length) in enumerate(zip(accumulate(lengths, initial=0), lengths))]
-    assert sorted(found.collect()) == expected + [(len(lengths), sum(lengths), tail, False)] * bool(tail)
+    expected = [
+        (n, start, length, True)
+        for n, (start, length) in enumerate(zip(accumulate(lengths, initial=0), lengths))
+    ]
+    assert sorted(found.collect()) == expected + [
+        (len(lengths), sum(lengths), tail, False)
+    ] * bool(tail)
 
 
 def test_flat_files_without_end_ids_without_tokens_or_cut_within_one(spark, tmp_path):

@@ -18,7 +18,10 @@ TEXTS = some.lists(some.none() | some.text("aAbé \n\t.\x00😀", max_size=40),
 @given(TEXTS)
 @settings(deadline=None, database=None)
 def test_words_equal_those_of_a_regular_expression(texts):
-    for separators, pattern in [((), ()), ((NON_ALPHANUMERIC,), (r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",))]:
+    
+    for separators, pattern in [
+        ((), ()), ((NON_ALPHANUMERIC,), (r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",))
+    ]:
         words = Words(pa.array(texts, pa.string())[1:], *separators, fold_case=True)
         expected = [plain.words_of(text, *pattern) for text in texts[1:]]
         found = [word.decode() for word in words.strings().to_pylist()]
@@ -36,18 +39,26 @@ def test_portions_are_bounded_but_never_cut_a_text():
 def test_a_group_is_seen_whole_across_batches(spark):
     rows = spark.range(50).selectExpr("id % 4 as a", "id % 2 as b", "id")
     with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        sums = map_groups(rows, ["b", "a"], lambda group: {"n": [sum(group["id"].to_pylist())]}, "n bigint")
-        assert sorted(row.n for row in sums.collect()) == sorted(sum(range(n, 50, 4)) for n in range(4))
+        sums = map_groups(
+            rows, ["b", "a"], lambda group: {"n": [sum(group["id"].to_pylist())]}, "n bigint"
+        )
+        assert sorted(row.n for row in sums.collect()) == sorted(
+            sum(range(n, 50, 4)) for n in range(4)
+        )
 
 
 def test_vectors_are_summed_over_many_partitions(spark):
     def counts(batches):
-        return sum((np.bincount(rows["id"].to_numpy() % 3, minlength=3) for rows in batches), np.zeros(3))
+        return sum(
+            (np.bincount(rows["id"].to_numpy() % 3, minlength=3) for rows in batches), np.zeros(3)
+        )
 
     assert sum_partitions(spark.range(10, numPartitions=20), counts, 3).tolist() == [4, 3, 3]
 
 
-def test_findings_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, monkeypatch, like_a_cluster):
+def test_findings_beyond_the_broadcast_limit_are_joined_by_a_shuffle(
+    spark, monkeypatch, like_a_cluster
+):
     docs = documents(spark, [(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, None)])
     named = docs.where("text IN ('a', 'c') OR text IS NULL").select("doc_id", tables.text_hash())
     for limit in (tables.MAX_BROADCAST_BYTES, 0):
