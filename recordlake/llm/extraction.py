@@ -28,17 +28,20 @@ _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, confidenc
 def label_by_markup(
     pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 1 << 17
 ) -> DataFrame:
-    """Labelled pages `(html, main_text)` from those that mark up one article, by `_sample`.
+    """Labelled pages `(html, main_text)` from a bounded sample of those with one article.
 
-    The main text is what that article holds outside of elements that are marked as clutter.
+    The article must hold a headline, or it may well be a teaser or a comment. The main text is
+    what it holds outside of elements that are marked as clutter.
     """
 
     def label(rows: pa.RecordBatch) -> Columns:
         nodes = _parsed(rows)
         inside = nodes.sum_above(nodes.kind["article"]) > 0
         clutter = nodes.sum_above(nodes.suspect & inside & ~nodes.kind["article"]) > 0
-        headline = nodes.sum_above(nodes.kind["title"]) > 0
-        return {"html": rows["html"], "main_text": _joined(nodes, inside & (headline | ~clutter))}
+        headline = inside & (nodes.sum_above(nodes.kind["title"]) > 0)
+        trusted = np.unique(nodes.page_of[headline])
+        texts = pa.array(_joined(nodes, headline | inside & ~clutter))
+        return {"html": rows["html"].take(trusted), "main_text": texts.take(trusted)}
 
     has_one_article = F.regexp_count("html", F.lit("<article")) == 1
     marked = pages.select(F.col("html").cast("string")).where(has_one_article)

@@ -46,6 +46,7 @@ class PageNodes:
 
         kinds = np.array([_KIND_OF.get(tag, -1) for tag in tags])
         self.kind = {name: kinds == number for number, name in enumerate(_KINDS)}
+        self._blocks_before = np.cumsum(self.kind["text"]) - self.kind["text"]
         self._has_class = np.array(list(map(bool, classes)))
         self._family = np.array(list(map(hash, zip(self._parents.tolist(), tags, classes))))
         self._like_sibling = repeated(self._family)
@@ -77,11 +78,14 @@ class PageNodes:
         link_share = 1 - self.sum_below(plain) / np.maximum(chars, 1)
         compound = blocks > 1
 
-        # Boxes that repeat with several blocks each and no heading are like comments or teasers.
+        # Comments are alike boxes that each begin with a short line, or articles within an article.
         headed = self.sum_below(kind["title"] | kind["heading"]) > 0
-        is_entry = self._like_sibling & compound & ~headed & ~kind["table"] & ~kind["paragraph"]
+        first_chars = np.append(self.chars[kind["text"]], 0)[self._blocks_before]
+        is_entry = self._like_sibling & compound & (first_chars < 40) & ~headed
+        is_entry &= ~kind["table"] & ~kind["paragraph"]
         is_entry &= np.bincount(parents, is_entry, len(parents))[parents] > 1
-        lists_entries = np.bincount(parents, is_entry, len(parents)) > 0
+        is_entry |= kind["article"] & (self.sum_above(kind["article"]) > 1)
+        lists_entries = np.bincount(parents, is_entry * chars, len(parents)) > 0.8 * chars
 
         headline = self._headlines()
         has_headline = self.sum_below(headline) > 0
@@ -96,7 +100,7 @@ class PageNodes:
         detours = self.sum_above(compound & ~has_headline) * page_has_headline
         forks = self.sum_above(has_headline & compound)
         climbs = self.sum_below(headline * forks)[roots] - forks
-        doubt = 5 * clutter_above + 3 * entries_above + 2 * before_headline + climbs + detours / 2
+        doubt = 5 * clutter_above + 3 * entries_above + 2 * (before_headline + climbs) + detours / 2
         prose = self.sum_below(np.sqrt(plain) * 0.5 ** np.minimum(doubt, 50))
         direct_prose = np.bincount(parents, prose * (~compound | kind["paragraph"]), len(parents))
         core = self._best_per_page(direct_prose * (compound & ~kind["paragraph"]))
@@ -167,9 +171,8 @@ class PageNodes:
         marginal = self.suspect & ~framed & (2 * chars < chars[self._roots])
         eligible = self.kind["text"] & (self.sum_above(marginal) == 0)
         doubt = np.minimum(self.sum_above(self.suspect), 3) + self.link_share
-        blocks_before = np.cumsum(self.kind["text"]) - self.kind["text"]
         frames = self._is_frame & ~self.suspect & (chars > 0)
-        opens_frame = np.isin(blocks_before, blocks_before[frames])
+        opens_frame = np.isin(self._blocks_before, self._blocks_before[frames])
         merit = 2 * in_title + named + 0.3 * (in_heading & opens_frame)
         return self._best_per_page(eligible * merit * 0.7**doubt)
 

@@ -69,7 +69,7 @@ class _Layout:
         after += self._maybe(0.6, self._comments())
         if self.random.random() < 0.15:
             return headline + self._part("article", text) + after
-        if self.naming != "meaningless" and self.random.random() < 0.3:
+        if self.random.random() < 0.3:
             return self._part("article", headline + text + after)
         return self._part("article", headline + text) + after
 
@@ -83,7 +83,7 @@ class _Layout:
                 if self.random.random() < 0.25:
                     blocks.append(self._insert())
             sections.append("".join(blocks))
-        section = self.random.choice(["{}", "{}", "<section>{}</section>"])
+        section = self.random.choice(["{}", "{}", "<section>{}</section>", "<div class=b>{}</div>"])
         return "".join(map(section.format, sections))
 
     def _insert(self) -> str:
@@ -129,7 +129,10 @@ class _Layout:
             for _ in range(self.random.choice([1, 2, 3, 5, 9]))
         )
         listed = f"<ol>{entries}</ol>" if tag == "li" else entries
-        return self._part("comments", self._heading() + listed + self._maybe(0.3, self._form()))
+        inner = self._heading() + listed + self._maybe(0.3, self._form())
+        if self.naming == "semantic" and author and self.random.random() < 0.5:
+            return f"<section>{inner}</section>"
+        return self._part("comments", inner)
 
     def _sidebar(self) -> str:
         about = f"{self._heading()}<p>{self._words(8, 70)}</p>"

@@ -54,6 +54,10 @@ LAYOUTS = {
         <td><h1>{TITLE}</h1>{ONE}<br><br>{TWO}<br><br>{THREE}<tr><td>{prose(7, 12)}</table>""",
     "one form around all": f"""<form id=page><ul class=menu>{LINKS}</ul>
         <div><h1>{TITLE}</h1>{BODY}</div><div class=foot>{prose(7, 12)}</div></form>""",
+    "unnamed comments inside": f"""<article><h1>{TITLE}</h1>{BODY}
+        <section><h3>Four replies</h3>{REMARKS}</section></article>""",
+    "articles inside": f"""<article><h1>{TITLE}</h1>{BODY}<section><h2>Replies</h2>
+        <article><p>{prose(5, 30)}</article><article><p>{prose(6, 90)}</article></section>""",
     "flat": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}<footer>{prose(7, 12)}</footer>",
     "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><section><p>{ONE}<p>{TWO}</section>
         <section><blockquote><p>{THREE}</blockquote></section></article>""",
