@@ -50,7 +50,8 @@ def find_contamination(
         widths = sorted(row.width for row in windows.select("width").distinct().collect())
         scanned = saved(_scan(docs, _fingerprint_filter(windows), widths, gram_words), "winnowed")
         keyed = scanned.withColumn("doc", F.struct("doc_id", "text_hash"))
-        hits = saved(_hits(keyed.select("doc", F.inline("candidates")), windows), "hits")
+        candidates = keyed.select("doc", F.inline("candidates")).distinct()
+        hits = saved(_hits(candidates, windows), "hits")
 
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return lookup(keyed.drop("candidates"), hits, ["doc"]).select(

@@ -64,7 +64,9 @@ def match_with_first(
             held = held.compress(held["role"] != _LATER)
         yield _as_rows(held.compress(held["role"] == _FIRST))
 
-    sent = map_partitions(texts, send, "target int, block binary")
+    # A task that is run again must form the same blocks, whatever order its rows arrive in.
+    in_order = texts.sortWithinPartitions(*texts.columns)
+    sent = map_partitions(in_order, send, "target int, block binary")
     received = sent.repartitionById(partitions, "target")
     schema = "key bigint, doc_id bigint, begin int, end int, is_first boolean"
     shared = scratch.table(map_partitions(received, sift, schema))

@@ -35,6 +35,8 @@ _SPAN = "struct<begin: int, end: int, source_id: bigint>"
 # The signatures of about this much text meet in one task.
 _TEXT_BYTES_PER_PARTITION = 12 << 20
 
+_PASSAGES_PER_STEP = 4096
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -115,15 +117,16 @@ class Passages:
         limits = source.bounds[pair], source.bounds[pair + 1] - self.words
         aligned = np.clip(places[middle] - (middle - starts), *limits)
         fits = limits[0] <= limits[1]
-        if not fits.any():
-            return starts[fits]
-        ours, theirs = (
-            sliding_window_view(words.grams(self.similarity.shingle_words), width)[at[fits]]
-            for words, at in ((own, starts), (source, aligned))
-        )
-        sizes = _distinct_per_row(ours), _distinct_per_row(theirs)
-        common = sum(sizes) - _distinct_per_row(np.hstack([ours, theirs]))
-        return starts[fits][self.similarity.holds(common, *sizes)]
+        starts, aligned, similar = starts[fits], aligned[fits], np.zeros(fits.sum(), bool)
+        shingles = [words.grams(self.similarity.shingle_words) for words in (own, source)]
+        for begin in range(0, len(starts), _PASSAGES_PER_STEP):
+            some = slice(begin, begin + _PASSAGES_PER_STEP)
+            ours = sliding_window_view(shingles[0], width)[starts[some]]
+            theirs = sliding_window_view(shingles[1], width)[aligned[some]]
+            sizes = _distinct_per_row(ours), _distinct_per_row(theirs)
+            common = sum(sizes) - _distinct_per_row(np.hstack([ours, theirs]))
+            similar[some] = self.similarity.holds(common, *sizes)
+        return starts[similar]
 
 
 def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -151,7 +154,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
         schema = "doc_id bigint, text_hash bigint, begin int, end int, source_id bigint"
         across = pairs.where("source_id < doc_id")
-        found = map_texts(across, passages.verified, schema, max_bytes=1 << 18)
+        found = map_texts(across, passages.verified, schema)
         spans = _joined(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
         listed = F.sort_array(F.collect_list(F.struct("begin", "end", "source_id")))
         return saved(spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans")), "spans")
@@ -178,10 +181,17 @@ def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> D
 
 
 def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """`docs` with the repeats cut out of `text`. A document goes if that leaves it no word."""
-    cut = cut_repeated_passages(docs, passages)
-    left = cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
-    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    """`docs` with the repeats cut out of `text`. A document goes if that leaves it no word.
+
+    If there is a column `n_chars`, it is counted anew for the texts that were cut.
+    """
+    is_whole = F.size("spans") == 0
+    left = cut_repeated_passages(docs, passages).where(is_whole | F.col("text").rlike(r"\S"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
+        row = row.withField("n_chars", length)
+    return left.select(row.alias("row")).select("row.*")
 
 
 def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:

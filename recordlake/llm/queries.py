@@ -70,6 +70,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.size("spans") > 0).alias("has_repeats"),
         F.size("spans").cast("bigint").alias("n_spans"),
         removed.cast("bigint").alias("n_removed_chars"),
+        F.sort_array(F.array_distinct("spans.source_id")).alias("source_ids"),
         "text",
     )
 

@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tables):
         texts = {n: text for n, text in (texts | effects[name]).items() if text}
         types, docs = docs.dtypes, saved(stage(spark, docs, tables), name)
         assert (docs.dtypes, dict(docs.select("doc_id", "text").collect())) == (types, texts)
-    assert docs.where("n_chars = length(text)").count() == len(texts)
+    assert docs.select("doc_id", "n_chars").dropna().collect() == [(205, len(texts[205]))]
     packed = packing(spark, docs, tables).groupBy("doc_id").sum("length")
     assert dict(packed.collect()) == {n: len(plain.token_ids(text)) for n, text in texts.items()}
 
