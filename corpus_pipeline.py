@@ -5,7 +5,6 @@ tables. All but the last return documents with the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordlake.llm.decontamination import drop_contaminated
 from recordlake.llm.documents import read_texts, saved
@@ -27,8 +26,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that an earlier document has, and count anew."""
-    return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut out passages of 50 words or more that an earlier document has."""
+    return drop_repeated_passages(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
