@@ -36,9 +36,9 @@ def label_by_markup(
 
     def label(rows: pa.RecordBatch) -> Columns:
         nodes = _parsed(rows)
-        inside = nodes.sum_above(nodes.kind["article"]) > 0
-        clutter = nodes.sum_above(nodes.suspect & inside & ~nodes.kind["article"]) > 0
-        headline = inside & (nodes.sum_above(nodes.kind["title"]) > 0)
+        inside = nodes.within(nodes.kind["article"])
+        clutter = nodes.within(nodes.suspect & inside & ~nodes.kind["article"])
+        headline = inside & nodes.within(nodes.kind["title"])
         trusted = np.unique(nodes.page_of[headline])
         texts = pa.array(_joined(nodes, headline | inside & ~clutter))
         return {"html": rows["html"].take(trusted), "main_text": texts.take(trusted)}
@@ -80,7 +80,7 @@ def fit_content_model(
             "parents": lists(sizes, forest.parents - nodes.bounds[nodes.page_of]),
             "depths": lists(sizes, forest.depths),
             "features": lists(sizes * forest.features.shape[1], forest.features.ravel()),
-            "labels": lists(sizes, nodes.sum_below(is_main) > 0),
+            "labels": lists(sizes, nodes.holding(is_main)),
         }
 
     sample = _sample(labelled.select("html", "main_text").dropna(), max_pages, max_page_bytes)

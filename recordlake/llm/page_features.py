@@ -55,7 +55,10 @@ class PageNodes:
         self._is_frame = self.kind["article"] | self.kind["main"] | self._content_name
         self.suspect = (np.array(clutter) | self.kind["clutter"]) & ~self.kind["body"]
         self.chars = np.array(list(map(len, texts)))
-        self.link_share = np.array(links)
+        self._prose = self.chars * (1 - np.array(links))
+        self._blocks, self._all_chars = map(self.sum_below, (self.kind["text"], self.chars))
+        self._link_share = 1 - self.sum_below(self._prose) / np.maximum(self._all_chars, 1)
+        self._compound = self._blocks > 1
 
     def sum_below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and all that it contains."""
@@ -71,110 +74,123 @@ class PageNodes:
             sums[level] += sums[self._parents[level]]
         return sums
 
+    def within(self, flags: np.ndarray) -> np.ndarray:
+        """Flags for the nodes that are, or lie in, a flagged one."""
+        return self.sum_above(flags) > 0
+
+    def holding(self, flags: np.ndarray) -> np.ndarray:
+        """Flags for the nodes that are, or contain, a flagged one."""
+        return self.sum_below(flags) > 0
+
     def forest(self) -> Forest:
-        kind, parents, roots = self.kind, self._parents, self._roots
-        blocks, chars = self.sum_below(kind["text"]), self.sum_below(self.chars)
-        plain = self.chars * (1 - self.link_share)
-        link_share = 1 - self.sum_below(plain) / np.maximum(chars, 1)
-        compound = blocks > 1
-
-        # Comments are alike boxes that each begin with a short line, or articles within an article.
-        headed = self.sum_below(kind["title"] | kind["heading"]) > 0
-        first_chars = np.append(self.chars[kind["text"]], 0)[self._blocks_before]
-        is_entry = self._like_sibling & compound & (first_chars < 40) & ~headed
-        is_entry &= ~kind["table"] & ~kind["paragraph"]
-        is_entry &= np.bincount(parents, is_entry, len(parents))[parents] > 1
-        is_entry |= kind["article"] & (self.sum_above(kind["article"]) > 1)
-        lists_entries = np.bincount(parents, is_entry * chars, len(parents)) > 0.8 * chars
+        features = np.array([*self._own_features(), *self._placed_features()], np.float32)
+        return Forest(self._parents, self._depths, features.T.copy())
+
+    def _own_features(self) -> list[np.ndarray]:
+        """What a node is, whatever the rest of the page holds."""
+        kind, holders = self.kind, ("paragraph", "box", "body")
+        return [
+            np.ones(len(self.chars)),
+            *kind.values(),
+            *(kind["text"] & kind[name][self._parents] for name in holders),
+            self._blocks == 0,
+            self._compound,
+            np.log1p(self._all_chars / np.maximum(self._blocks, 1)) / 4,
+            self._link_share,
+            self._content_name,
+            self._like_sibling & ~self._compound,
+        ]
+
+    def _placed_features(self) -> list[np.ndarray]:
+        """Where a node lies in relation to the page's headline, core, story and article.
 
+        The core is the element with the most prose right below it, doubtful prose counting less.
+        The story is the smallest element with both the core and the headline.
+        """
+        roots, compound, (is_signed, is_entry) = self._roots, self._compound, self._comments()
         headline = self._headlines()
-        has_headline = self.sum_below(headline) > 0
-        is_headline = has_headline & ~compound
-        page_has_headline = has_headline[roots]
-        passed = np.cumsum(headline)
-        before_headline = page_has_headline & (passed == passed[roots]) & ~has_headline
-
-        # The core is the element with the most prose right below it, doubtful prose counting less.
-        clutter_above = self.sum_above(self.suspect & ~has_headline)
-        entries_above = self.sum_above(is_entry)
-        detours = self.sum_above(compound & ~has_headline) * page_has_headline
+        has_headline, passed = self.holding(headline), np.cumsum(headline)
+        is_headline, is_headed_page = has_headline & ~compound, has_headline[roots]
+        before_headline = is_headed_page & (passed == passed[roots]) & ~has_headline
+
+        # The way from the headline to a node climbs some forks and then makes some detours.
         forks = self.sum_above(has_headline & compound)
         climbs = self.sum_below(headline * forks)[roots] - forks
-        doubt = 5 * clutter_above + 3 * entries_above + 2 * (before_headline + climbs) + detours / 2
-        prose = self.sum_below(np.sqrt(plain) * 0.5 ** np.minimum(doubt, 50))
-        direct_prose = np.bincount(parents, prose * (~compound | kind["paragraph"]), len(parents))
-        core = self._best_per_page(direct_prose * (compound & ~kind["paragraph"]))
-        core |= ~compound[roots] & (blocks > 0) & (clutter_above == 0)
-        has_core, in_core = self.sum_below(core) > 0, self.sum_above(core) > 0
-
-        # The story is the smallest element with both the core and the headline.
-        has_both = has_core & (has_headline | ~page_has_headline)
-        story = self._best_per_page(has_both * (self._depths + 1))
-        in_story = in_core | (self.sum_above(story) > 0)
-        own_article = kind["article"] & (has_core | has_headline)
-        in_article = self.sum_above(own_article) > 0
-        has_article = self.sum_below(own_article) > 0
-
+        detours = self.sum_above(compound & ~has_headline) * is_headed_page
+        doubt = self.sum_above(7 * (self.suspect & ~has_headline) + 3 * is_entry)
+        doubt += 2 * (before_headline + climbs) + detours / 2
+        prose = self.sum_below(np.sqrt(self._prose) * 0.5 ** np.minimum(doubt, 50))
+        core = self._cores(prose) | ~compound[roots] & (self._blocks > 0) & (doubt == 0)
+        has_core, in_core = self.holding(core), self.within(core)
+
+        wraps, has_both = has_core | has_headline, has_core & (has_headline | ~is_headed_page)
+        in_story = in_core | self.within(self._best_per_page(has_both * (self._depths + 1)))
+        own_article = self.kind["article"] & wraps
+        in_article = self.within(own_article)
         clutter = self.suspect & ~has_core & ~is_headline
-        in_clutter = self.sum_above(clutter) > 0
-        wraps = has_core | has_headline
-        columns = [
-            np.ones(len(parents)),
-            *kind.values(),
-            *(kind["text"] & kind[name][parents] for name in ("paragraph", "box", "body")),
-            blocks == 0,
-            compound,
-            np.log1p(chars / np.maximum(blocks, 1)) / 4,
-            link_share,
-            self.sum_above((link_share > 0.6) & compound & ~wraps) > 0,
+        in_clutter, like_core = self.within(clutter), self._like_core(has_core)
+        entry_chars = self.sum_below(self.chars * self.within(is_entry & ~like_core))
+        in_thread = self.within((entry_chars > 0.8 * self._all_chars) & ~wraps)
+        return [
+            *(has_headline, is_headline, before_headline, has_core),
+            *(inside & ~in_clutter & ~in_thread for inside in (in_core, in_story, in_article)),
             prose / np.maximum(prose[roots], 1e-30),
+            self.within(like_core & ~has_core),
+            # Lying apart from the story.
+            ~in_story & ~wraps,
+            ~in_story & ~wraps & is_headed_page,
+            ~in_article & ~wraps & self.holding(own_article)[roots],
+            np.minimum(detours, 3) * ~in_core * ~has_core,
+            # Being marked or shaped like clutter.
             clutter & ~has_headline,
             in_clutter & ~has_headline,
             in_clutter & has_headline & ~in_article,
-            link_share * ~(wraps | in_core),
-            self._content_name,
-            self._has_class & kind["box"] & ~wraps & ~self._like_sibling,
-            self._like_sibling & ~compound,
-            entries_above > 0,
-            self.sum_above(lists_entries & ~wraps) > 0,
-            has_headline,
-            is_headline,
-            before_headline,
-            has_core,
-            in_core & ~in_clutter,
-            in_story & ~in_clutter,
-            in_article & ~in_clutter,
-            has_article[roots] & ~in_article & ~wraps,
-            np.minimum(detours, 3) * ~in_core * ~has_core,
-            ~in_story & ~wraps,
-            ~in_story & ~wraps & page_has_headline,
-            self.sum_above(self._like_core(has_core) & ~has_core) > 0,
+            self.within((self._link_share > 0.6) & compound & ~wraps),
+            self._link_share * ~(wraps | in_core),
+            self._has_class & self.kind["box"] & ~wraps & ~self._like_sibling,
+            self.within(is_entry),
+            self.within(self.holding(self.kind["article"]) & ~wraps),
+            self.within(is_signed & self._has_class & ~wraps & ~like_core),
+            in_thread,
         ]
-        return Forest(parents, self._depths, np.array(columns, np.float32).T.copy())
+
+    def _cores(self, prose: np.ndarray) -> np.ndarray:
+        is_paragraph = ~self._compound | self.kind["paragraph"]
+        right_below = np.bincount(self._parents, prose * is_paragraph, len(prose))
+        return self._best_per_page(right_below * ~is_paragraph)
 
     def _like_core(self, has_core: np.ndarray) -> np.ndarray:
         """Flags for the sections, or boxes of one class, among which the core is one."""
         return np.isin(self._family, self._family[has_core & (self._has_class | self._is_section)])
 
+    def _comments(self) -> tuple[np.ndarray, np.ndarray]:
+        """Flags for the boxes that are signed by a short first line, and for likely comments.
+
+        Those are signed boxes of which there are several alike, and articles within an article.
+        """
+        kind, parents = self.kind, self._parents
+        first_chars = np.append(self.chars[kind["text"]], 0)[self._blocks_before]
+        signed = self._compound & (first_chars < 40) & ~self.holding(kind["heading"])
+        signed &= kind["box"] | kind["article"] | kind["list"] & self._has_class
+        alike = signed & self._like_sibling
+        several = np.bincount(parents, alike, len(parents))[parents] > 1
+        return signed, alike & several | kind["article"] & (self.sum_above(kind["article"]) > 1)
+
     def _headlines(self) -> np.ndarray:
         """Flags for the text that is most likely each page's headline, if it has one."""
-        in_title = self.sum_above(self.kind["title"]) > 0
-        in_heading = self.sum_above(self.kind["heading"]) > 0
-        named = np.zeros(len(self.chars))
+        in_title, in_heading = self.within(self.kind["title"]), self.within(self.kind["heading"])
+        named, chars = np.zeros(len(self.chars)), self._all_chars
         for node in np.flatnonzero(self.kind["text"] & (in_title | in_heading)).tolist():
             text, title = self.texts[node], self._titles[self.page_of[node]]
             if title and (text in title or title in text):
                 named[node] = 1 + min(len(text) / len(title), 1)
+        is_frame = self.kind["article"] | self.kind["main"] | self._content_name
+        openings = self._blocks_before[is_frame & ~self.suspect & (chars > 0)]
+        merit = 2 * in_title + named + 0.3 * (in_heading & np.isin(self._blocks_before, openings))
         # A heading in a small header of the whole page is the site's name.
-        framed = self.sum_above(self._is_frame) > 0
-        chars = self.sum_below(self.chars)
-        marginal = self.suspect & ~framed & (2 * chars < chars[self._roots])
-        eligible = self.kind["text"] & (self.sum_above(marginal) == 0)
-        doubt = np.minimum(self.sum_above(self.suspect), 3) + self.link_share
-        frames = self._is_frame & ~self.suspect & (chars > 0)
-        opens_frame = np.isin(self._blocks_before, self._blocks_before[frames])
-        merit = 2 * in_title + named + 0.3 * (in_heading & opens_frame)
-        return self._best_per_page(eligible * merit * 0.7**doubt)
+        marginal = self.suspect & ~self.within(is_frame) & (2 * chars < chars[self._roots])
+        doubt = np.minimum(self.sum_above(self.suspect), 3) + self._link_share
+        return self._best_per_page(self.kind["text"] * ~self.within(marginal) * merit * 0.7**doubt)
 
     def _best_per_page(self, scores: np.ndarray) -> np.ndarray:
         """Flags for each page's first node with the highest score, if that is positive."""

@@ -93,7 +93,7 @@ class _Layout:
             count = self.random.randint(2, 4)
             return "".join(self._content(tag, self._words(1, most_words)) for _ in range(count))
 
-        match self.random.randrange(8):
+        match self.random.randrange(9):
             case 0:
                 return f"<ul>{several('li', 15)}</ul>"
             case 1:
@@ -108,6 +108,12 @@ class _Layout:
                 return self._part("links", self._links())
             case 5:
                 return self._form()
+            case 6:
+                items = (
+                    f"<li>{self._content('', self._words(1, 4))}<ul>{several('li', 9)}</ul>"
+                    for _ in "ab"
+                )
+                return f"<ol>{''.join(items)}</ol>"
         if self.naming == "meaningless":
             return self._part("advert", f"<a>{self._words(2, 15)}</a>")
         return self._plain("advert")

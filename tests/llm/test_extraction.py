@@ -58,6 +58,8 @@ LAYOUTS = {
         <section><h3>Four replies</h3>{REMARKS}</section></article>""",
     "articles inside": f"""<article><h1>{TITLE}</h1>{BODY}<section><h2>Replies</h2>
         <article><p>{prose(5, 30)}</article><article><p>{prose(6, 90)}</article></section>""",
+    "nested list": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
+        <ul><li>{TWO}<ul><li>{THREE}</ul></ul></article><footer>{prose(7, 12)}</footer>""",
     "flat": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}<footer>{prose(7, 12)}</footer>",
     "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><section><p>{ONE}<p>{TWO}</section>
         <section><blockquote><p>{THREE}</blockquote></section></article>""",
