@@ -28,6 +28,7 @@ _CELLS = _SHAPES * _CELLS_PER_SHAPE
 # What each cell is given beyond its count, for the words that the corpus lacks.
 _SMOOTHING = 0.01
 
+_FIRST_BATCH_WORDS = 32
 _WORDS_PER_PASS = 4096
 
 _SCORES = "doc_id bigint, n_words bigint, log_likelihood double, perplexity double"
@@ -38,14 +39,15 @@ class Training:
     """An epoch reads all documents, in `stages` equal shares, and masks `mask_rate` of the words.
 
     In a stage each task improves its own copy of the weights by AdaGrad, and the copies are then
-    averaged by the number of words they learnt from.
+    averaged by the number of words they learnt from. A task's batches start small and grow to
+    `batch_words`, so that it makes many steps even on little text.
     """
 
     epochs: int = 1
     stages: int = 4
-    mask_rate: float = 0.15
+    mask_rate: float = 0.3
     batch_words: int = 1024
-    learning_rate: float = 0.15
+    learning_rate: float = 0.2
     seed: int = 0
 
 
@@ -164,9 +166,10 @@ def _improved(
             neighbours, targets, _ = model.value.examples(Words(rows["text"]))
             is_masked = random.random(len(targets)) < training.mask_rate
             masked = random.permutation(np.flatnonzero(is_masked))
-            seen += len(masked)
-            for begin in range(0, len(masked), training.batch_words):
-                some, gradient = masked[begin : begin + training.batch_words], np.zeros_like(start)
+            while len(masked):
+                size = min(_FIRST_BATCH_WORDS + seen // 16, training.batch_words)
+                (some, masked), gradient = np.split(masked, [size]), np.zeros_like(start)
+                seen += len(some)
                 network.log_probabilities(weights, neighbours[some], targets[some], gradient)
                 squares += gradient * gradient
                 weights += training.learning_rate * gradient / np.sqrt(squares)

@@ -66,6 +66,16 @@ def test_every_word_of_the_sample_is_scored(spark, sample):
     assert all(-30 * row.n_words < row.log_likelihood < 0 for row in found)
 
 
+def test_held_out_sample_texts_score_above_their_shuffled_words(spark, sample):
+    texts = sample_texts(sample)
+    unseen = {n: texts.pop(n).split() for n in range(1, 150) if len(texts[n]) > 1000}
+    both = {n: " ".join(words) for n, words in unseen.items()}
+    both |= {-n: " ".join(Random(n).sample(words, len(words))) for n, words in unseen.items()}
+    scored = score_documents(documents(spark, both), fit_masked_model(documents(spark, texts)))
+    scores = dict(scored.select("doc_id", "log_likelihood").collect())
+    assert np.mean([scores[n] > scores[-n] for n in unseen]) >= 0.8
+
+
 def test_odd_rows_score_alike_alone_and_among_others(spark):
     docs = odd_documents(spark)
     model = fit_masked_model(docs, training=Training(stages=1))
