@@ -1,5 +1,8 @@
 """The input tables, and how findings about documents are brought back to their texts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from recordlake.sources.tables import spread, table_path
 MAX_BROADCAST_BYTES = 32 << 20
 
 _BROADCAST_BYTES_PER_ROW = 32
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -33,6 +37,20 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     return written(frame, new_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files at once, and not at some garbage collection.
+
+    It suits a job that stores the result of every step, and so never needs them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def with_findings(
     texts: DataFrame, findings: DataFrame, key: list[str], how: str = "inner"
 ) -> DataFrame:

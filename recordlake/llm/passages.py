@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from recordlake.functions.expressions import let
 from recordlake.llm.arrays import bounds_of, covered, run_heads
 from recordlake.llm.compact_windows import signature_intervals
-from recordlake.llm.documents import id_and_text, keyed, saved, text_hash, with_findings
+from recordlake.llm.documents import (
+    id_and_text,
+    keyed,
+    saved,
+    shuffles_released,
+    text_hash,
+    with_findings,
+)
 from recordlake.llm.jaccard import Similarity
 from recordlake.llm.occurrences import match_with_first, occurrences
 from recordlake.llm.tasks import Columns, map_texts
@@ -146,11 +153,14 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     partitions = max(
         spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _TEXT_BYTES_PER_PARTITION)
     )
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, shuffles_released(spark):
         by_signature = match_with_first(texts, passages.signatures, partitions, scratch)
-        pairs = scratch.table(_excerpts(texts, by_signature))
+        contents = texts.select("doc_id", text_hash(), F.col("text").cast("binary"))
+        pairs = scratch.table(_excerpts(contents, by_signature))
         by_words = match_with_first(pairs, passages.unmatched, partitions, scratch)
-        pairs = pairs.union(_excerpts(texts, by_words.where("source_id < doc_id")))
+        pairs = pairs.union(
+            _excerpts(_pieced_together(pairs), by_words.where("source_id < doc_id"))
+        )
 
         schema = "doc_id bigint, text_hash bigint, begin int, end int, source_id bigint"
         across = pairs.where("source_id < doc_id")
@@ -194,8 +204,11 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     return left.select(row.alias("row")).select("row.*")
 
 
-def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each run of overlapping matches between two documents, its `own` and `source` bytes."""
+def _excerpts(contents: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each run of overlapping matches between two documents, its `own` and `source` bytes.
+
+    `contents` has each document's `doc_id`, `text_hash` and the bytes of its `text`.
+    """
     pair = ["doc_id", "source_id", "begin"]
     runs = _joined(
         matches,
@@ -206,7 +219,7 @@ def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     sides = """stack(2, true, doc_id, begin, end, false, source_id, source_begin, source_end)
         as (is_own, holder, from_byte, to_byte)"""
     wanted = runs.selectExpr(*pair, sides)
-    held = texts.select(F.col("doc_id").alias("holder"), text_hash(), F.col("text").cast("binary"))
+    held = contents.withColumnRenamed("doc_id", "holder")
     content = F.col("text").substr(F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     cut = lookup(wanted, held, ["holder"], "inner").select(
         *pair, "is_own", F.struct("text_hash", content.alias("content")).alias("excerpt")
@@ -220,6 +233,21 @@ def _excerpts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _pieced_together(pairs: DataFrame) -> DataFrame:
+    """The contents of documents as far as their `own` excerpts show them, with blanks between."""
+    key, begin, own = ["doc_id", "text_hash"], F.col("begin"), F.col("own")
+    earlier = Window.partitionBy(*key).orderBy(begin).rowsBetween(Window.unboundedPreceding, -1)
+    end, new = begin + F.length(own), F.col("new")
+    piece = F.lpad(own.substr(-F.least(new, F.length(own)), new), new, F.lit(b" "))
+    pieces = F.sort_array(F.collect_list(F.struct(end, piece.cast("string").alias("piece"))))
+    return (
+        pairs.withColumn("new", end - F.zeroifnull(F.max(end).over(earlier)))
+        .where(new > 0)
+        .groupBy(*key)
+        .agg(F.array_join(pieces["piece"], "").cast("binary").alias("text"))
+    )
+
+
 def _joined(intervals: DataFrame, key: list[str], *others: Column) -> DataFrame:
     """Merge the overlapping intervals, `begin` to `end`, of each key. A key is in one document."""
     in_order = Window.partitionBy(*key).orderBy("begin")
