@@ -32,7 +32,7 @@ def constant(value: Any, data_type: str) -> Column:
 
 
 def is_among(text: Column, values: Collection[str]) -> Column:
-    """Like `isin`, but the values are sent to Spark in one piece."""
+    """Like `isin`, but without building a column for each of many values."""
     return Column(text._jc.isInCollection(sorted(values)))
 
 
