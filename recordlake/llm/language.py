@@ -11,13 +11,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import bounds_of, count_between
 from recordlake.llm.documents import id_and_text, text_hash, with_findings
 from recordlake.llm.tasks import Columns, map_groups, map_texts, portions, sum_partitions
-from recordlake.operators.keys import top_per_key
 from recordlake.runtime.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -54,12 +53,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, ignoring rows in which either is null or there is no letter.
 
-    The fit uses a bounded sample: the `texts_per_language` distinct whole texts of each language
-    that have the least hashes. Each language is clustered in a task of its own.
+    The fit uses a bounded sample: of each language, the distinct whole texts with the least
+    hashes, about `texts_per_language` of them. Each language is clustered in a task of its own.
     """
-    usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"), text_hash())
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    key = ["lang", "text_hash"]
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counted = (ngram_counts(rows["text"])[0] for rows in portions(batches, **_PORTION))
@@ -67,24 +63,26 @@ def fit_languages(
 
     def cluster(rows: pa.RecordBatch) -> Columns:
         in_order = portions([rows.sort_by("text_hash")], **_PORTION)
-        vectors, letters = map(np.concatenate, zip(*(_vectors(some["text"], idf) for some in in_order)))
+        parts = (_vectors(some["text"], idf) for some in in_order)
+        vectors, letters = map(np.concatenate, zip(*parts))
         centroids = _spherical_kmeans(vectors, centroids_per_language)
         usual = _medians_by_length((vectors @ centroids.T).max(axis=1), letters)
         count = len(centroids)
         return {"lang": rows["lang"][:count], "centroid": list(centroids), "usual": [usual] * count}
 
     with Scratch(labelled.sparkSession) as scratch:
-        chosen = top_per_key(usable.select(*key).distinct(), ["lang"], ["text_hash"], texts_per_language)
-        sample = with_findings(usable, scratch.table(chosen.select(*key)), key, "left_semi")
-        sample = scratch.table(sample.distinct().withColumn("group", F.xxhash64("lang")))
+        sample = _sample(labelled, texts_per_language, scratch)
         frequencies = sum_partitions(sample, document_frequencies, _FEATURES)
         idf = (1 + np.log((1 + sample.count()) / (1 + frequencies))).astype(np.float32)
         schema = "lang string, centroid array<float>, usual array<double>"
-        fitted = map_groups(sample, ["group"], cluster, schema).toArrow().sort_by("lang")
-    centroids, usual = (fitted[name].combine_chunks().flatten().to_numpy() for name in ("centroid", "usual"))
-    return LanguageModel(
-        idf, fitted["lang"].to_pylist(), centroids.reshape(-1, _FEATURES), usual.reshape(-1, _LENGTH_CLASSES)
-    )
+        grouped = sample.withColumn("group", F.xxhash64("lang"))
+        fitted = map_groups(grouped, ["group"], cluster, schema).toArrow().sort_by("lang")
+
+    def matrix(name: str, width: int) -> np.ndarray:
+        return fitted[name].combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+    centroids, usual_scores = matrix("centroid", _FEATURES), matrix("usual", _LENGTH_CLASSES)
+    return LanguageModel(idf, fitted["lang"].to_pylist(), centroids, usual_scores)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
@@ -146,6 +144,23 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts[1:].reshape(-1, _FEATURES), count_between(is_letter, bounds_of(sizes))
 
 
+def _sample(labelled: DataFrame, texts_per_language: int, scratch: Scratch) -> DataFrame:
+    """The texts in the lowest bins of each language's histogram of hashes, until there are enough.
+
+    A bin is 4 % wider than the one before, so the last one exceeds the number by about that much.
+    """
+    usable = labelled.select(
+        *(F.col(name).cast("string") for name in ("lang", "text")), text_hash()
+    )
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    binned = usable.withColumn("bin", F.floor(16 * F.log2(F.col("text_hash") + 2.0**63 + 1)))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    histogram = binned.drop("text").distinct().groupBy("lang", "bin").count()
+    lowest = histogram.withColumn("before", before).where(F.col("before") < texts_per_language)
+    bins = scratch.table(lowest.select("lang", "bin"))
+    return scratch.table(with_findings(binned, bins, bins.columns, "left_semi").distinct())
+
+
 @cache
 def _letter_codes() -> np.ndarray:
     """For each code point, itself if it is a letter and otherwise 0."""
