@@ -53,7 +53,8 @@ class Catalog:
     @classmethod
     def indexed(cls, entries: DataFrame, scratch: Scratch) -> "Catalog":
         """The index is written out, as a run uses it several times."""
-        return cls(scratch.table(index_catalog(entries)), catalog_date(entries))
+        steps = lambda: scratch.table(index_catalog(entries)), lambda: catalog_date(entries)
+        return cls(*concurrently(entries.sparkSession, *steps))
 
 
 def refresh(

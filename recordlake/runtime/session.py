@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed records is a lot of work, and may be hundreds of files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state holds one entry per id, which outgrows the heap.
