@@ -7,9 +7,10 @@ follows from that ledger, not from a date, so a download that lands late is neve
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordlake.columns import STORED_COLUMNS
 from recordlake.functions.dates import utc_date
 from recordlake.operators import merge
 from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
@@ -57,27 +58,47 @@ def catch_up(
     flat = flatten_fetches(check_fetches(pending).where(is_good()), options.max_description_chars)
     latest = last_per_key(flat.withColumn("day", day), ["cve_id", "day"], FETCH_ORDER)
     with Scratch(folder.spark) as scratch:
-        daily = written(latest, scratch.new_path(), "day")
-        days = daily.groupBy("day").agg(F.collect_set(edition.id_range()))
-        for run_day, ranges in sorted(days.collect()):
-            answers = daily.where(F.col("day") == run_day)
+        planned = _planned(edition, scratch.table(latest), options)
+        planned = written(planned.hint("rebalance", "day"), scratch.new_path(), "day")
+        for (run_day,) in sorted(planned.select("day").distinct().collect()):
             that_day = replace(options, run_utc=f"{run_day}T23:59:59+00:00")
-            edition = _run_day(edition.draft(), answers, ranges, that_day)
+            edition = _run_day(edition.draft(), planned.where(F.col("day") == run_day), that_day)
     return edition
 
 
-def _run_day(draft: Draft, answers: DataFrame, ranges: list[str], options: Options) -> Edition:
-    """One run, from one flattened fetch per id, all of which lie in the id `ranges`."""
+def _planned(edition: Edition, daily: DataFrame, options: Options) -> DataFrame:
+    """The changes of all runs at once, from one flattened fetch per id and `day`.
+
+    Where a run finds an id follows from the id's day before. A fetch that changes nothing has a
+    null `change_type`.
+    """
+    stored = merge.stored_rows_of(daily, edition.rows_near(daily))
+    at_start = stored.select("cve_id", F.col("shard").alias("first_shard"))
+    days, withdrawn = Window.partitionBy("cve_id").orderBy("day"), F.col("withdrawn")
+    left_in = F.lag(F.when(~withdrawn, F.col("shard"))).over(days)
+    found_in = F.when(F.row_number().over(days) > 1, left_in).otherwise(F.col("first_shard"))
+    return (
+        edits(daily, edition.flagged_by(), options.bands, keep=["day", *FETCH_ORDER])
+        .join(at_start, "cve_id", "left")
+        .withColumns({"stored_shard": found_in, "flags_only": F.lit(False)})
+        .withColumn("change_type", merge.change_type(F.isnotnull("stored_shard"), withdrawn))
+    )
+
+
+def _run_day(draft: Draft, answers: DataFrame, options: Options) -> Edition:
+    """One run, from its `_planned` rows."""
     spark, day = draft.folder.spark, options.run_day
-    new_rows = edits(answers, draft.flagged_by(), options.bands)
-    changes = draft.write_table(CHANGED_ROWS, merge.plan_changes(draft.rows(ranges), new_rows))
+    changes = answers.where(F.isnotnull("change_type")).select(
+        *STORED_COLUMNS, "change_type", "stored_shard", "flags_only"
+    )
     listed = merge.change_file_rows(changes, options.bands, F.lit(options.run_utc))
     if day == draft.state.values.get(CAUGHT_UP_TO):
         listed = listed.unionByName(read_change_files(spark, draft.change_files()[day]))
-    counts, files, _ = concurrently(
+    counts, files, *_ = concurrently(
         spark,
         lambda: merge_changes(draft, changes),
         lambda: draft.write_change_files(listed, [day], options.max_change_rows),
+        lambda: draft.write_table(CHANGED_ROWS, changes),
         lambda: _extend_ledger(draft, answers),
     )
     draft.state = draft.state.updated({CAUGHT_UP_TO: day})
