@@ -9,7 +9,6 @@
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from recordlake.llm.documents import (
     without_rows,
 )
 from recordlake.llm.jaccard import Similarity, possible_partners, verified_links
-from recordlake.llm.tasks import Columns, map_texts
+from recordlake.llm.tasks import Columns, map_texts, resident
 from recordlake.operators.graphs import connected_components
 from recordlake.operators.keys import lookup
 from recordlake.runtime.scratch import Scratch
@@ -125,7 +124,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return single if doubled.isEmpty() else single.union(one_row_each(docs, doubled))
 
 
-@lru_cache(maxsize=1)
+@resident
 def _tables(minhash: CirculantMinHash) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and for each place the values of the second just before it."""
     scatter, circulant = minhash.permutations()

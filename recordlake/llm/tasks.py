@@ -5,6 +5,7 @@ import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -23,20 +24,34 @@ from recordlake.runtime.scratch import new_folder
 # Output rows, as an array or list under each column's name.
 Columns = Mapping[str, Any]
 
+# Both the JVM and Python hold several copies of a batch, so Spark's default is too large for texts.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
+
 _supplied_contexts: WeakSet = WeakSet()
+_resident: dict = {}
 
 
 def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that `work` makes of each partition's batches, converted to `schema`."""
-    _supply_library(frame.sparkSession)
+    """The rows that `work` makes of each partition's batches, converted to `schema`.
+
+    Unless the session has a size for Arrow batches, it is given a small one.
+    """
+    spark = frame.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker serves many tasks. With one allocator for Arrow and numpy, each reuses what the
+        # other has freed, and all of it can be handed back at the end.
+        pa.set_memory_pool(pool := pa.system_memory_pool())
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pool.release_unused()
 
     return frame.mapInArrow(run, struct)
 
@@ -114,6 +129,19 @@ def sum_partitions(
     return sum((np.frombuffer(row.vector) for row in sums.collect()), np.zeros(size))
 
 
+def resident(build: Callable[[Any], Any]) -> Callable[[Any], Any]:
+    """Keep what `build` makes for a worker's later tasks, until any such function makes another."""
+
+    @wraps(build)
+    def reuse(settings: Any) -> Any:
+        if (built := _resident.get((build, settings))) is None:
+            _resident.clear()
+            built = _resident[build, settings] = build(settings)
+        return built
+
+    return reuse
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _supplied_contexts:

@@ -6,7 +6,6 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from recordlake.llm.arrays import bounds_of, lists, slices
-from recordlake.llm.tasks import portions
+from recordlake.llm.tasks import portions, resident
 from recordlake.llm.words import Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -37,8 +36,8 @@ _WORD_SPLITTERS = [
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 # These bound a worker's memory and have no effect on the ids.
-_PORTION_BYTES = 6 << 20
-_REMEMBERED_BYTES = 64 << 20
+_PORTION_BYTES = 3 << 20
+_REMEMBERED_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -156,7 +155,7 @@ class _WordEncoder(_TextEncoder):
         return lists(np.diff(np.flatnonzero(np.isin(ids, self._word_ends)), prepend=-1), ids)
 
 
-@lru_cache(maxsize=1)
+@resident
 def _encoder(encoding: Encoding) -> _TextEncoder:
     file = json.loads(encoding.definition)
     by_word = (
