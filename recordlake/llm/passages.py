@@ -7,7 +7,7 @@
 4. The first with a signature may share only a line with the others, and so hide what they share
    among themselves. Therefore the passages that it lacks are matched once more, by a hash of all
    their words. With that no exact repeat is missed.
-5. Every pair of excerpts is verified on its words.
+5. Every pair of excerpts is verified on its words, passage by passage and in longer stretches.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.expressions import let
-from recordlake.llm.arrays import bounds_of, covered, run_heads
+from recordlake.llm.arrays import bounds_of, covered, repeated, run_heads
 from recordlake.llm.compact_windows import signature_intervals
 from recordlake.llm.documents import (
     id_and_text,
@@ -32,6 +32,7 @@ from recordlake.llm.documents import (
 )
 from recordlake.llm.jaccard import Similarity
 from recordlake.llm.occurrences import match_with_first, occurrences
+from recordlake.llm.stretches import in_similar_stretch
 from recordlake.llm.tasks import Columns, map_texts
 from recordlake.llm.words import Words
 from recordlake.operators.keys import lookup
@@ -87,17 +88,18 @@ class Passages:
         return occurrences(keys, doc_ids[pair], origins[pair] + begins, origins[pair] + ends)
 
     def verified(self, pairs: pa.RecordBatch) -> Columns:
-        """The stretches of each `own` excerpt whose passages repeat those of its `source`.
+        """The stretches of each `own` excerpt that repeat its `source`, by passages or as a whole.
 
         A stretch is trimmed to its first and last shared shingle, so that the document's own words
         beside a repeat are spared. What remains must still be as long as a passage.
         """
         own, source = (Words(pairs[side], fold_case=True) for side in ("own", "source"))
-        places = _places(own, source, self.similarity.shingle_words)
+        places = _aligned_places(own, source, self.similarity.shingle_words)
         repeats = _places(own, source, self.words) >= 0
         repeats[self._similar(own, source, places, ~repeats & (own.room >= self.words))] = True
 
         inside = covered(np.flatnonzero(repeats), self.shingles, len(own))
+        inside |= in_similar_stretch(own, source, places, ~inside, self.shingles, self.similarity)
         shared = np.flatnonzero(inside & (places >= 0))
         heads = run_heads(np.cumsum(~inside)[shared], own.text_of[shared])
         firsts = shared[heads]
@@ -271,6 +273,24 @@ def _places(own: Words, source: Words, width: int) -> np.ndarray:
     return np.where((known[at] == wanted) & (own.room >= width), valid[first[at]], -1)
 
 
+def _aligned_places(own: Words, source: Words, width: int) -> np.ndarray:
+    """Like `_places`, but of several places it prefers the one in line with a sure neighbour's."""
+    places, theirs = _places(own, source, width), source.own_grams(width)
+    shared = np.flatnonzero(places >= 0)
+    has_several = repeated(theirs)[places[shared]]
+    unsure, sure = shared[has_several], shared[~has_several]
+    if len(sure):
+        after = np.searchsorted(sure, unsure)
+        sides = sure[np.clip([after - 1, after], 0, len(sure) - 1)]
+        nearer_last = np.take_along_axis(sides, np.argsort(-abs(sides - unsure), axis=0), axis=0)
+        for neighbour in nearer_last:
+            in_line = np.clip(places[neighbour] + unsure - neighbour, 0, len(source) - 1)
+            fits = (theirs[in_line] == theirs[places[unsure]]) & (source.room[in_line] >= width)
+            fits &= own.text_of[neighbour] == own.text_of[unsure]
+            places[unsure[fits]] = in_line[fits]
+    return places
+
+
 def _distinct_per_row(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

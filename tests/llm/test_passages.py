@@ -105,6 +105,19 @@ def test_repeats_are_cut_to_the_word_and_their_first_use_stays(spark):
     assert {n: row.text for n, row in found.items()} == texts | {n: around(n, "") for n in sources}
 
 
+def test_a_long_passage_is_judged_as_a_whole(spark):
+    passages = [prose(1, 80), prose(2, 58), prose(3, 100), prose(4, 57), prose(5, 80)]
+    changes = [(39, 40), (28, 29), (49, 50), (28, 29), (25, 26, 52, 53)]
+    texts = dict(enumerate(passages))
+    for n, (passage, places) in enumerate(zip(passages, changes), 10):
+        texts[n] = f"{prose(n, 30)} {edited(passage, *places)} {prose(n + 10, 30)}"
+    # Only the first 80 words of this pair are similar.
+    texts |= {20: prose(6, 140), 21: edited(prose(6, 140), 39, 40, *range(80, 140, 3))}
+    found = cut_repeated_passages(documents(spark, texts)).select("row.doc_id", "text")
+    cut = {n: f"{prose(n, 30)}  {prose(n + 10, 30)}" for n in (10, 11, 12)}
+    assert dict(found.collect()) == texts | cut | {21: " " + texts[21].split(" ", 80)[-1]}
+
+
 def test_odd_rows_pass_and_a_document_that_is_all_repeat_goes(spark):
     docs = odd_documents(spark)
     ending = " ".join(prose(0, 120_000).split()[-55:])
