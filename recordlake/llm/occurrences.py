@@ -44,8 +44,24 @@ def match_with_first(
     """Pair the `occurrences` that `find` sees in `texts` with the first one of the same key.
 
     Returns `doc_id`, `begin` and `end` of every occurrence but the first, by id and position, and
-    `source_id`, `source_begin` and `source_end` of that first. A task holds the distinct keys of
-    one of the `partitions`.
+    `source_id`, `source_begin` and `source_end` of that first.
+    """
+    shared = repeated_occurrences(texts, find, partitions, scratch)
+    firsts, later = (shared.where(role).drop("is_first") for role in ("is_first", "NOT is_first"))
+    sources = firsts.toDF("key", "source_id", "source_begin", "source_end")
+    return lookup(later, sources, ["key"], "inner").drop("key")
+
+
+def repeated_occurrences(
+    texts: DataFrame,
+    find: Callable[[pa.RecordBatch], np.ndarray],
+    partitions: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The `occurrences` that `find` sees in `texts`, of the keys that have more than one.
+
+    Returns `key`, `doc_id`, `begin`, `end` and `is_first`. A task holds the distinct keys of one of
+    the `partitions`.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -69,10 +85,7 @@ def match_with_first(
     sent = map_partitions(in_order, send, "target int, block binary")
     received = sent.repartitionById(partitions, "target")
     schema = "key bigint, doc_id bigint, begin int, end int, is_first boolean"
-    shared = scratch.table(map_partitions(received, sift, schema))
-    firsts, later = (shared.where(role).drop("is_first") for role in ("is_first", "NOT is_first"))
-    sources = firsts.toDF("key", "source_id", "source_begin", "source_end")
-    return lookup(later, sources, ["key"], "inner").drop("key")
+    return scratch.table(map_partitions(received, sift, schema))
 
 
 def _blocks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

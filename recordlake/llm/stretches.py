@@ -10,19 +10,19 @@ from recordlake.llm.words import Words
 
 
 def dense_stretches(
-    words: Words, flags: np.ndarray, wanted: np.ndarray, width: int, percent: int
+    at: np.ndarray, groups: np.ndarray, wanted: np.ndarray, width: int, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From each flag, the longest stretch of its text that ends in one and has `percent` of them.
+    """From each position `at`, the longest stretch to one of its group that has `percent` of them.
 
-    Returns the first and last positions of those that have `width` or more, and a `wanted` one.
+    Groups ascend, and so do the positions in each. Returns the indexes into `at` of both ends, for
+    the stretches that span `width` positions or more, of which one is `wanted`.
     """
-    at = np.flatnonzero(flags)
-    surplus = 100 * (np.arange(len(at)) - (len(words) + 1) * words.text_of[at]) - percent * at
+    surplus = 100 * (np.arange(len(at)) - 2 * (len(wanted) + 1) * groups) - percent * at
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    lasts = at[np.searchsorted(-best_ahead, 100 - percent - surplus, "right") - 1]
-    before = bounds_of(wanted)
-    useful = (lasts - at + 1 >= width) & (before[lasts + 1] > before[at])
-    return at[useful], lasts[useful]
+    lasts = np.searchsorted(-best_ahead, 100 - percent - surplus, "right") - 1
+    before, ends = bounds_of(wanted), at[lasts] + 1
+    firsts = np.flatnonzero((ends - at >= width) & (before[ends] > before[at]))
+    return firsts, lasts[firsts]
 
 
 def spanned(begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -48,7 +48,8 @@ def in_similar_stretch(
     inside, shared = np.zeros(len(own), bool), np.flatnonzero(places >= 0)
     heads = run_heads(shared - np.arange(len(shared)), places[shared] - shared, own.text_of[shared])
     run_firsts, run_lasts = shared[heads], shared[np.roll(heads, -1)]
-    firsts, limits = dense_stretches(own, places >= 0, wanted, width, similarity.percent)
+    dense = dense_stretches(shared, own.text_of[shared], wanted, width, similarity.percent)
+    firsts, limits = (shared[end] for end in dense)
     opens_run = np.isin(firsts, run_firsts)
     if not opens_run.any():
         return inside
@@ -74,9 +75,12 @@ def in_similar_stretch(
             if similarity.holds(common, size_a[at], size_b[at]):
                 yield lasts[at]
 
-    reached = 0
+    reached, ahead = 0, np.append(np.flatnonzero(wanted), len(own))
     for first, limit in zip(firsts[opens_run], limits[opens_run]):
-        low, high = np.searchsorted(run_lasts, [max(first + width - 1, reached), limit + 1])
+        next_wanted = ahead[ahead.searchsorted(max(first, reached))]
+        if next_wanted > limit:
+            continue
+        low, high = run_lasts.searchsorted([max(first + width - 1, next_wanted), limit + 1])
         if (last := next(similar_lasts(first, run_lasts[low:high]), None)) is not None:
             reached = last + 1
             inside[first:reached] = True

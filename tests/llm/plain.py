@@ -107,6 +107,23 @@ def exactly_repeated(texts: dict[int, str | None], width: int = 50) -> dict[int,
     return found
 
 
+def nearly_repeated(texts: dict[int, str | None], width: int = 50) -> dict[int, set[int]]:
+    """Like `exactly_repeated`, for runs with equal end shingles that share 80 % of them all."""
+    seen, found = defaultdict(set), {}
+    for doc_id, text in sorted(texts.items()):
+        runs = runs_of(runs_of(words_of(text), 5), width - 4)
+        sets = [((run[0], run[-1]), frozenset(run)) for run in runs]
+        found[doc_id] = {
+            at + step
+            for at, (ends, own) in enumerate(sets)
+            if any(5 * len(own & other) >= 4 * len(own | other) for other in seen[ends])
+            for step in range(width)
+        }
+        for ends, own in sets:
+            seen[ends].add(own)
+    return found
+
+
 def marked_article(page: str | None) -> str:
     """The text of a page whose article is a headline and paragraphs in one `<article>`."""
     inner = re.search(r"<article>(.*)</article>", page or "", re.DOTALL)

@@ -118,6 +118,29 @@ def test_a_long_passage_is_judged_as_a_whole(spark):
     assert dict(found.collect()) == texts | cut | {21: " " + texts[21].split(" ", 80)[-1]}
 
 
+def test_frequent_lines_do_not_hide_near_repeats(spark, like_a_cluster):
+    lines = [prose(seed, 44) for seed in range(10)]
+    inserts = {n: lines[n % 10] for n in range(100)}
+    for n in range(200):
+        passage = f"{lines[n % 10]} {prose(n + 100, 6)}"
+        inserts |= {n + 1000: passage, n + 2000: edited(passage, 5 + n % 33)}
+        if n % 2:
+            # Not even the rare shingles are first used by the passage that is repeated.
+            inserts[n + 500] = edited(passage, 2, 12, 22, mark="other")
+    texts = {
+        n: f"{prose(n + 10_000, 20)} {insert} {prose(n + 20_000, 20)}"
+        for n, insert in inserts.items()
+    }
+    found = {
+        row.row.doc_id: removed_words(row)
+        for row in cut_repeated_passages(documents(spark, texts)).collect()
+    }
+    expected = {n: words for n, words in plain.nearly_repeated(texts).items() if words}
+    assert len(expected) == 200 and {n for n in texts if found[n]} <= set(expected)
+    # At the least similarity, two passages in a hundred share no signature.
+    assert sum(found[n] == words for n, words in expected.items()) >= 196
+
+
 def test_odd_rows_pass_and_a_document_that_is_all_repeat_goes(spark):
     docs = odd_documents(spark)
     ending = " ".join(prose(0, 120_000).split()[-55:])
