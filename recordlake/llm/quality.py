@@ -30,8 +30,8 @@ FEATURES = {
     "sqrt(n_symbols / (word_chars + 100))": 0.03,
     "sqrt(n_capitals / (word_chars + 100))": 0.04,
     "sqrt(n_non_letters / (word_chars + 100))": 0.06,
-    "sqrt(n_dup_lines / (n_lines + 5))": 0.15,
-    "sqrt(n_repeat_words / (n_words + 20))": 0.15,
+    "sqrt(n_dup_lines / (n_lines + 20))": 0.06,
+    "sqrt(n_repeat_words / (n_words + 200))": 0.08,
 }
 
 

@@ -75,6 +75,25 @@ def test_what_is_unusual_depends_on_the_source(spark):
     ]
 
 
+def test_repeated_lines_or_words_alone_are_unusual(spark):
+    def with_copies(count: int, lines: int = 100) -> str:
+        own = [prose(seed, 12) for seed in range(1000, 1000 + lines - count)]
+        return "\n".join(line + "\nagain" * (at < count) for at, line in enumerate(own))
+
+    texts = {n: prose(n, 90) for n in range(200)} | {
+        -1: with_copies(30),
+        -2: with_copies(40),
+        -3: with_copies(50),
+        -4: with_copies(10, lines=20),
+        -5: f"{prose(1, 200)} {prose(2, 600)} {prose(1, 200)}",
+        300: with_copies(5),
+        301: "\n".join([prose(3, 9), prose(4, 50), prose(3, 9)]),
+    }
+    rejected = judge_quality(documents(spark, texts)).where("NOT kept")
+    found = rejected.select("doc_id", "base_failed").collect()
+    assert sorted(found) == [(n, False) for n in range(-5, 0)]
+
+
 def test_the_base_rules_at_their_limits(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = {
