@@ -39,18 +39,26 @@ def compact_windows(ranks: np.ndarray, texts: np.ndarray, width: int) -> np.ndar
 
 
 def signature_intervals(
-    tokens: np.ndarray, texts: np.ndarray, width: int, seeds: Sequence[int]
+    tokens: np.ndarray,
+    texts: np.ndarray,
+    width: int,
+    seeds: Sequence[int],
+    preferred: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group the passages of `width` tokens by their min-hashes under all hash functions `seeds`.
 
     Under one function, each compact window serves an interval of passage starts. Joining those
     intervals across the functions gives the runs of passages with one signature. Returns each
-    run's hashed signature, its first start and its last start.
+    run's hashed signature, its first start and its last start. If some tokens are `preferred`,
+    the first function ranks them before all others.
     """
     factors = mix(np.array(seeds)) | 1
     served = []
     for factor in factors:
-        lefts, nodes, rights = compact_windows(tokens * factor, texts, width).T
+        ranks = tokens * factor
+        if preferred is not None and not served:
+            ranks = ranks >> 1 | (~preferred).astype(np.uint64) << 63
+        lefts, nodes, rights = compact_windows(ranks, texts, width).T
         starts = np.maximum(lefts, nodes - width + 1), np.minimum(nodes, rights - width)
         served.append((*starts, tokens[nodes]))
 

@@ -4,27 +4,29 @@
 2. Each group is paired with the first in the corpus that has its signature. A passage in a million
    documents thus makes a million candidates, and not their square.
 3. Overlapping candidates between two documents are joined into one pair of excerpts.
-4. The first with a signature may share only a line with the others, and so hide what they share
-   among themselves. Therefore the passages that it lacks are matched once more, by a hash of all
-   their words. With that no exact repeat is missed.
+4. The first with a signature may share only a frequent line with the others, and so hide what they
+   share among themselves. A better source must have a shingle that this one lacks. So the passages
+   that differ from it get further signatures, in which one min-hash is taken over the lacking
+   shingles alone, and go through steps 2 and 3 once more. One of these signatures covers all words
+   of the passage, so no exact repeat is missed.
 5. Every pair of excerpts is verified on its words, passage by passage and in longer stretches.
-6. Near repeats can hide in the same way. So the passages of step 4 are joined into pieces, and an
-   uncut stretch that has enough shingles of earlier pieces is verified against all that hold its
-   rarest ones. A frequent line amid a document's own words is no such stretch, and is not paired.
+
+A signature has one partner, so the candidates grow in proportion to the text, whatever it holds.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from recordlake.functions.expressions import let
-from recordlake.llm.arrays import bounds_of, covered, mix, owners, repeated, run_heads
+from recordlake.llm.arrays import bounds_of, covered, ranges, repeated, run_heads
 from recordlake.llm.compact_windows import signature_intervals
 from recordlake.llm.documents import (
     id_and_text,
@@ -35,24 +37,20 @@ from recordlake.llm.documents import (
     with_findings,
 )
 from recordlake.llm.jaccard import Similarity
-from recordlake.llm.occurrences import match_with_first, occurrences, repeated_occurrences
-from recordlake.llm.stretches import dense_stretches, in_similar_stretch, spanned
+from recordlake.llm.occurrences import match_with_first, occurrences
+from recordlake.llm.stretches import in_similar_stretch
 from recordlake.llm.tasks import Columns, map_texts
 from recordlake.llm.words import Words
 from recordlake.operators.keys import lookup
 from recordlake.runtime.scratch import Scratch
 
 _SPAN = "struct<begin: int, end: int, source_id: bigint>"
-_PIECE = "doc_id bigint, begin int, end int"
 
 # The signatures of about this much text meet in one task.
 _TEXT_BYTES_PER_PARTITION = 12 << 20
 
 _PASSAGES_PER_STEP = 4096
 
-# A piece with more candidates takes several rows. This bounds a task's memory, not the result.
-_CANDIDATES_PER_ROW = 128
-
 
 @dataclass(frozen=True)
 class Passages:
@@ -60,13 +58,15 @@ class Passages:
 
     Two passages are candidates if they agree in all `band_rows` min-hashes of one of the `bands`.
     By default that is so for 98 % of single passages at the least similarity; a longer stretch
-    has many passages, of which each has that chance.
+    has many passages, of which each has that chance. A passage that a candidate shares only in
+    part gets `further_bands`, each with one more min-hash.
     """
 
     words: int = 50
     similarity: Similarity = Similarity()
     bands: int = 4
     band_rows: int = 2
+    further_bands: int = 12
 
     @property
     def shingles(self) -> int:
@@ -83,70 +83,28 @@ class Passages:
         doc_ids = docs["doc_id"].to_numpy()[words.text_of[firsts]]
         return occurrences(keys, doc_ids, *words.byte_spans(firsts, lasts + self.words - 1))
 
-    def unmatched(self, pairs: pa.RecordBatch) -> np.ndarray:
-        """An occurrence for each passage that no other document's excerpt has word for word."""
-        own, firsts = self._lacking(pairs)
-        doc_ids, origins = pairs["doc_id"].to_numpy(), pairs["begin"].to_numpy()
-        pair = own.text_of[firsts]
-        begins, ends = own.byte_spans(firsts, firsts + self.words - 1)
-        keys = own.grams(self.words)[firsts]
-        return occurrences(keys, doc_ids[pair], origins[pair] + begins, origins[pair] + ends)
-
-    def pieces(self, pairs: pa.RecordBatch) -> Columns:
-        """The spans of the runs of `unmatched` passages."""
-        own, starts = self._lacking(pairs)
-        heads = run_heads(starts - np.arange(len(starts)), own.text_of[starts])
-        begins, ends = own.byte_spans(starts[heads], starts[np.roll(heads, -1)] + self.words - 1)
-        found = pairs.select(["doc_id", "begin"]).take(own.text_of[starts[heads]])
-        origins = found["begin"].to_numpy()
-        return {"doc_id": found["doc_id"], "begin": origins + begins, "end": origins + ends}
+    def further_signatures(self, pairs: pa.RecordBatch) -> np.ndarray:
+        """Occurrences for the passages of each `own` excerpt that differ from its `source`.
 
-    def shingle_uses(self, pieces: pa.RecordBatch) -> np.ndarray:
-        """An occurrence for each distinct shingle of a piece, spanning all of the piece."""
-        sizes, keys = self.similarity.shingle_sets(pieces["text"])
-        spans = (np.repeat(pieces[name].to_numpy(), sizes) for name in ("doc_id", "begin", "end"))
-        return occurrences(keys, *spans)
+        All get a hash of their words. A source hides a near repeat only if it has the min-hashes
+        of a band, so the further bands are for passages of which it has a quarter or more.
+        """
+        own, source = (Words(pairs[side], fold_case=True) for side in ("own", "source"))
+        doc_ids, origins = pairs["doc_id"].to_numpy(), pairs["begin"].to_numpy()
+        from_other = (doc_ids != pairs["source_id"].to_numpy())[own.text_of]
+        is_copied = from_other & (_places(own, source, self.words) >= 0)
+        starts = np.flatnonzero(~is_copied & (own.room >= self.words))
+        runs = [(own.grams(self.words)[starts], starts, starts + self.words - 1)]
 
-    def probes(self, pieces: pa.RecordBatch) -> Columns:
-        """The shingles of which a source must have one, if more of a piece than is `cut` repeats.
+        lacking = _places(own, source, self.similarity.shingle_words) < 0
+        before = bounds_of(lacking)
+        missed = before[starts + self.shingles] - before[starts]
+        partly_shared = starts[(missed > 0) & (4 * missed <= 3 * self.shingles)]
+        runs += self._further_runs(own, partly_shared, lacking)
 
-        `known` lists the shingles that earlier documents have, with a `level` that rises with their
-        frequency. A shingle can be the rarest that a repeat shares with its source only if those of
-        its level and above are dense enough around it.
-        """
-        words, at, known, wanted = self._known_and_wanted(pieces)
-        levels, chosen = known.field("level").to_numpy(), np.zeros(len(at), bool)
-        for level in np.unique(levels):
-            usable = np.flatnonzero(levels >= level)
-            firsts, lasts = self._dense(at[usable], words.text_of[at[usable]], wanted)
-            chosen |= (levels == level) & spanned(usable[firsts], usable[lasts] + 1, len(at))
-        found = pieces.select(["doc_id", "begin", "end"]).take(words.text_of[at[chosen]])
-        named = {name: known.field(name).filter(chosen) for name in ("key", "holders")}
-        return dict(zip(found.column_names, found.columns)) | named
-
-    def plausible(self, pieces: pa.RecordBatch) -> Columns:
-        """The `candidates` of each piece that by themselves hold enough of an uncut stretch.
-
-        A candidate lists the `holders` of its shingles as `held`, so its text is not needed yet.
-        """
-        words, at, known, wanted = self._known_and_wanted(pieces)
-        holders, bounds = known.field("holders").to_numpy(), np.searchsorted(at, words.bounds)
-        passed = []
-        for row, candidates in enumerate(pieces["candidates"]):
-            some, (begin, end) = slice(*bounds[row : row + 2]), words.bounds[row : row + 2]
-            kinds, kind_of = np.unique(holders[some], return_inverse=True)
-            held = candidates.values.field("held")
-            theirs, owner = held.flatten().to_numpy(), owners(held.value_lengths().to_numpy())
-            kind = np.minimum(np.searchsorted(kinds, theirs), len(kinds) - 1)
-            has, is_common = np.zeros((len(held), len(kinds)), bool), kinds[kind] == theirs
-            has[owner[is_common], kind[is_common]] = True
-            candidate, shingle = np.nonzero(has[:, kind_of])
-            firsts, _ = self._dense(at[some][shingle] - begin, candidate, wanted[begin:end])
-            passed.append(np.bincount(candidate[firsts], minlength=len(held)) > 0)
-        listed, kept = pieces["candidates"], np.concatenate(passed)
-        rows, sources = pc.list_parent_indices(listed).filter(kept), listed.flatten().filter(kept)
-        named = {name: sources.field(name) for name in ("source_id", "source_begin")}
-        return {name: pieces[name].take(rows) for name in ("doc_id", "begin", "end")} | named
+        keys, firsts, lasts = map(np.concatenate, zip(*runs))
+        pair, (begins, ends) = own.text_of[firsts], own.byte_spans(firsts, lasts)
+        return occurrences(keys, doc_ids[pair], origins[pair] + begins, origins[pair] + ends)
 
     def verified(self, pairs: pa.RecordBatch) -> Columns:
         """The stretches of each `own` excerpt that repeat its `source`, by passages or as a whole.
@@ -172,37 +130,25 @@ class Passages:
         spans = {"begin": origins + begins, "end": origins + ends}
         return dict(zip(found.column_names, found.columns)) | spans
 
-    def _known_and_wanted(
-        self, pieces: pa.RecordBatch
-    ) -> tuple[Words, np.ndarray, pa.StructArray, np.ndarray]:
-        """The words, where `known` shingles start, their entries, and flags for the uncut ones."""
-        words, width = Words(pieces["text"], fold_case=True), self.similarity.shingle_words
-        known, cut = (pieces[name].flatten() for name in ("known", "cut"))
-        known_in, cut_in = (pc.list_parent_indices(pieces[name]) for name in ("known", "cut"))
-        keys = known.field("key").to_numpy().view(np.uint64) + mix(known_in.to_numpy())
-        order, shingles = np.argsort(keys), words.own_grams(width)
-        entry = order[np.minimum(np.searchsorted(keys[order], shingles), len(keys) - 1)]
-        at = np.flatnonzero((keys[entry] == shingles) & (words.room >= width))
-
-        low, high = (pieces[name].take(cut_in).to_numpy() for name in ("begin", "end"))
-        shift = words.text_bounds[cut_in.to_numpy()] - low
-        edges = (cut.field(name).to_numpy().clip(low, high) + shift for name in ("begin", "end"))
-        is_cut = spanned(*(np.searchsorted(words.begins, edge) for edge in edges), len(words))
-        left = np.flatnonzero(~is_cut)
-        wanted = spanned(np.maximum(left - width + 1, 0), left + 1, len(words))
-        return words, at, known.take(entry[at]), wanted
-
-    def _dense(
-        self, at: np.ndarray, groups: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        return dense_stretches(at, groups, wanted, self.shingles, self.similarity.percent)
-
-    def _lacking(self, pairs: pa.RecordBatch) -> tuple[Words, np.ndarray]:
-        """The words of the `own` excerpts, and those at which an `unmatched` passage starts."""
-        own, source = (Words(pairs[side], fold_case=True) for side in ("own", "source"))
-        from_other = (pairs["doc_id"].to_numpy() != pairs["source_id"].to_numpy())[own.text_of]
-        matched = from_other & (_places(own, source, self.words) >= 0)
-        return own, np.flatnonzero(~matched & (own.room >= self.words))
+    def _further_runs(
+        self, words: Words, starts: np.ndarray, lacking: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each further band, the signatures of these passages with their first and last words.
+
+        Half a passage is added on both sides, as a match may lie just beside the repeat.
+        """
+        heads = run_heads(starts - np.arange(len(starts)))
+        sizes = starts[np.roll(heads, -1)] - starts[heads] + self.shingles
+        at, bounds = ranges(starts[heads], sizes), bounds_of(sizes)
+        tokens, preferred = words.grams(self.similarity.shingle_words)[at], lacking[at]
+        stretches, margin = np.column_stack([bounds[:-1], bounds[1:]]), self.words // 2
+        rows = self.band_rows + 1
+        seeds = self.bands * self.band_rows + np.arange(self.further_bands * rows)
+        for band in seeds.reshape(-1, rows):
+            keys, *ends = signature_intervals(tokens, stretches, self.shingles, band, preferred)
+            firsts, lasts = (at[end] for end in ends)
+            firsts = np.maximum(firsts - margin, words.bounds[words.text_of[firsts]])
+            yield keys, firsts, lasts + np.minimum(self.words + margin, words.room[lasts]) - 1
 
     def _similar(
         self, own: Words, source: Words, places: np.ndarray, asked: np.ndarray
@@ -240,33 +186,36 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     Words are parted by ASCII white space, with A to Z in lower case. A text that is null or
     shorter than a passage has no repeats, and repeats within one document do not count. Rows
     without an id take no part. Rows that share an id are one document, of which the text with the
-    least `text_hash` is examined.
+    least `text_hash` is examined. Other columns are not read, and an empty table has no repeats.
     """
     spark = docs.sparkSession
-    texts = id_and_text(docs).dropna()
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(
-        spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _TEXT_BYTES_PER_PARTITION)
-    )
     with Scratch(spark) as scratch, shuffles_released(spark):
-        by_signature = match_with_first(texts, passages.signatures, partitions, scratch)
-        contents = texts.select("doc_id", text_hash(), F.col("text").cast("binary"))
-        runs = scratch.table(_runs(by_signature))
-        pairs = scratch.table(_excerpts(contents, runs))
-        by_words = match_with_first(pairs, passages.unmatched, partitions, scratch)
-        exact = _excerpts(_pieced_together(pairs), _runs(by_words.where("source_id < doc_id")))
-        found = scratch.table(_verified(pairs.union(exact), passages))
-
-        leading = runs.select("source_id", "source_begin", "source_end")
-        unsettled = map_texts(pairs, passages.pieces, _PIECE).union(leading.distinct())
-        pieces = scratch.table(_with_text(contents, scratch.table(_joined(unsettled, ["doc_id"]))))
-        uses = repeated_occurrences(pieces, passages.shingle_uses, partitions, scratch)
-        found = _with_hidden_repeats(found, pieces, uses, passages, scratch)
+        schema = "doc_id bigint, text_hash bigint, begin int, end int, source_id bigint"
+        found = map_texts(candidate_pairs(docs, passages, scratch), passages.verified, schema)
         spans = _joined(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
         listed = F.sort_array(F.collect_list(F.struct("begin", "end", "source_id")))
         return saved(spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans")), "spans")
 
 
+def candidate_pairs(docs: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+    """The excerpts to verify: `own`, from `begin` in `doc_id`, and `source`, from `source_id`."""
+    spark, texts = docs.sparkSession, id_and_text(docs).dropna()
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(
+        spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _TEXT_BYTES_PER_PARTITION)
+    )
+
+    def matched(frame: DataFrame, signatures: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        with Scratch(spark) as interim:
+            return scratch.table(_runs(match_with_first(frame, signatures, partitions, interim)))
+
+    contents = texts.select("doc_id", text_hash(), F.col("text").cast("binary"))
+    pairs = scratch.table(_excerpts(contents, matched(texts, passages.signatures)))
+    from_earlier = F.col("source_id") < F.col("doc_id")
+    further = matched(pairs, passages.further_signatures).where(from_earlier)
+    return pairs.where(from_earlier).union(_excerpts(_pieced_together(pairs), further))
+
+
 def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Every `row` of `docs`, its `spans` by `find_repeated_passages`, and `text` without them."""
     found = find_repeated_passages(docs, passages)
@@ -290,81 +239,18 @@ def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> D
 def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """`docs` with the repeats cut out of `text`. A document goes if that leaves it no word.
 
-    If there is a column `n_chars`, it is counted anew for the texts that were cut.
+    A numeric column `n_chars` is counted anew for the texts that were cut. All other columns stay
+    as they are, whatever their names.
     """
     is_whole = F.size("spans") == 0
     left = cut_repeated_passages(docs, passages).where(is_whole | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
         length = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
         row = row.withField("n_chars", length)
     return left.select(row.alias("row")).select("row.*")
 
 
-def _verified(pairs: DataFrame, passages: Passages) -> DataFrame:
-    schema = "doc_id bigint, text_hash bigint, begin int, end int, source_id bigint"
-    return map_texts(pairs.where("source_id < doc_id"), passages.verified, schema)
-
-
-def _with_text(contents: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored `spans`, each with its bytes as `text` and its document's `text_hash`."""
-    begin = F.col("begin")
-    text = F.col("text").substr(begin + 1, F.col("end") - begin).alias("text")
-    return (
-        with_findings(contents, spans.select("doc_id", "begin", "end"), ["doc_id"])
-        .select("doc_id", "begin", "end", F.struct("text_hash", text).alias("piece"))
-        .groupBy("doc_id", "begin", "end")
-        .agg(F.min("piece").alias("piece"))
-        .select("doc_id", "begin", "end", "piece.*")
-    )
-
-
-def _with_hidden_repeats(
-    found: DataFrame, pieces: DataFrame, uses: DataFrame, passages: Passages, scratch: Scratch
-) -> DataFrame:
-    """Add to `found` what `pieces` repeat of each other, given the `uses` of shared shingles.
-
-    The first holder of each probe is tried before the others. That settles the many near copies
-    of one passage, which would otherwise all be paired.
-    """
-    piece, source = ["doc_id", "begin", "end"], ["source_id", "source_begin"]
-    usage = uses.groupBy("key").agg(
-        F.min("doc_id").alias("first_id"),
-        F.floor(F.log2(F.count("*"))).cast("int").alias("level"),
-        F.bit_xor(F.xxhash64(*piece)).alias("holders"),
-    )
-    entry = F.when(F.col("first_id") < F.col("doc_id"), F.struct("key", "level", "holders"))
-    lists = F.collect_list(entry).alias("known"), F.collect_set("holders").alias("held")
-    shingles = lookup(uses, usage, ["key"], "inner").groupBy(*piece).agg(*lists)
-    described = scratch.table(pieces.join(shingles, piece))
-    asking = described.where(F.size("known") > 0).drop("held")
-    sources = described.select("doc_id", "begin", "text", "held").toDF(*source, "source", "held")
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*source))
-    for role in ("is_first", "NOT is_first"):
-        cut = found.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("cut"))
-        asking = asking.drop("cut").join(cut, "doc_id", "left")
-        probes = map_texts(asking, passages.probes, f"{_PIECE}, key bigint, holders bigint")
-        # Of the shingles that have the same holders, one finds them all.
-        probes = scratch.table(probes.groupBy(*piece, "holders").agg(F.min("key").alias("key")))
-        if probes.isEmpty():
-            break
-        asking = scratch.table(asking.join(probes, piece, "left_semi"))
-        holding = uses.where(role).select("key", "doc_id", "begin").toDF("key", *source)
-        matches = lookup(holding, probes, ["key"], "inner").where("source_id < doc_id")
-        candidates = (
-            lookup(matches.select(*piece, *source).distinct(), sources, source, "inner")
-            .withColumn("share", F.ceil(place / _CANDIDATES_PER_ROW))
-            .groupBy(*piece, "share")
-            .agg(F.collect_list(F.struct(*source, "held")).alias("candidates"))
-        )
-        schema = f"{_PIECE}, source_id bigint, source_begin int"
-        likely = map_texts(candidates.join(asking, piece), passages.plausible, schema)
-        own = asking.select(*piece, "text_hash", F.col("text").alias("own"))
-        pairs = lookup(lookup(likely, sources.drop("held"), source, "inner"), own, piece, "inner")
-        found = found.union(scratch.table(_verified(pairs, passages)))
-    return found
-
-
 def _runs(matches: DataFrame) -> DataFrame:
     """The runs of overlapping matches between two documents, with their span in each."""
     return _joined(
