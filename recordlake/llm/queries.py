@@ -1,4 +1,4 @@
-"""The operators applied to the whole tables `documents`, `pages` and `benchmark` of a folder."""
+"""The operators applied to the whole tables of a folder, such as `documents` and `pages`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from recordlake.llm.near_duplicates import find_near_duplicates
 from recordlake.llm.packing import pack
 from recordlake.llm.passages import cut_repeated_passages
 from recordlake.llm.quality import judge_quality
+from recordlake.llm.quality_classifier import classify_quality
+from recordlake.llm.resampling import resample
 from recordlake.llm.tokens import Encoding
 from recordlake.runtime.scratch import new_folder
 
@@ -84,3 +86,22 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of every document, linking those that share 85 % of their three-word shingles."""
     similarity = Similarity(shingle_words=3, percent=85)
     return find_near_duplicates(read_texts(spark, sf_dir), similarity).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to be good, with a quarter of the labels held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labels = read_texts(spark, sf_dir, "labels").where(~held_out)
+    training = labels.select("doc_id", F.col("quality").alias("label"))
+    return classify_quality(read_texts(spark, sf_dir), training).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark, and the rank of the 5 % that are drawn."""
+    docs, benchmark = read_texts(spark, sf_dir), read_texts(spark, sf_dir, "benchmark")
+    return resample(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
