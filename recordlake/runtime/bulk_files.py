@@ -1,18 +1,23 @@
 """Listing, reading and writing any number of files, by name and on the executors.
 
 Spark's own file sources list on one machine and pass over empty files and names that begin with
-`_` or `.`. These functions see every file. They work through Arrow, on any file system that it
-supports. Their task code is nested so that executors need only Arrow, not this library.
+`_` or `.`, and its sinks choose the names themselves. These functions see every file and name their
+own. They work through Arrow, on any file system that it supports.
 """
 
 import posixpath
+import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +26,9 @@ from pyspark.sql.types import StructType
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import pinned
 
+# Version control's own folders, which are no part of a tree.
+SKIPPED_FOLDERS = (".git",)
+
 # A path that is absolute, or has an empty step, a step of points or a null character.
 _UNSAFE_PATH = r"(?:^|/)\.{0,2}(?:/|\z)|\x00"
 
@@ -28,22 +36,63 @@ _BATCH_BYTES = 8 << 20
 _PATHS_PER_TASK = 20_000
 
 
-def list_files(root: Location, skipped_folders: tuple[str, ...] = (".git",)) -> DataFrame:
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's code travel inside the tasks that use it, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+send_with_tasks(__name__)
+
+
+class Folder:
+    """A folder as a task sees it. All paths are relative to it."""
+
+    def __init__(self, qualified_path: str):
+        self.system, self.base = FileSystem.from_uri(quote(qualified_path, safe="/:@"))
+
+    def __truediv__(self, path: str) -> str:
+        return posixpath.join(self.base, path)
+
+    def info(self, path: str) -> FileInfo:
+        return self.system.get_file_info(self / path)
+
+    def children(self, path: str) -> Iterator[tuple[str, FileInfo]]:
+        """The files and folders directly inside, each with its path. A missing folder has none."""
+        for info in self.system.get_file_info(FileSelector(self / path, allow_not_found=True)):
+            is_folder = info.type == FileType.Directory and info.base_name not in SKIPPED_FOLDERS
+            if is_folder or info.is_file:
+                yield posixpath.join(path, info.base_name), info
+
+    def read(self, path: str, begin: int = 0, end: int | None = None) -> bytes:
+        with self.system.open_input_file(self / path) as file:
+            end = file.size() if end is None else min(end, file.size())
+            return file.read_at(end - begin, begin) if begin < end else b""
+
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write under a hidden name first, so that readers see the file complete or not at all."""
+        parent = posixpath.dirname(self / path)
+        pending = posixpath.join(parent, f".{uuid.uuid4().hex}.pending")
+        self.system.create_dir(parent)
+        with self.system.open_output_stream(pending, compression=None) as file:
+            yield file
+        self.system.move(pending, self / path)
+
+
+def list_files(root: Location) -> DataFrame:
     """The `file_path`, relative to `root`, of every file at any depth. A missing folder has none.
 
     Each level of folders is listed by all tasks together.
     """
 
-    def children(system: FileSystem, base: str, file_path: str) -> Iterator[dict]:
-        selector = FileSelector(posixpath.join(base, file_path), allow_not_found=True)
-        for info in system.get_file_info(selector):
-            is_folder = info.type == FileType.Directory and info.base_name not in skipped_folders
-            if is_folder or info.is_file:
-                yield {"file_path": posixpath.join(file_path, info.base_name), "folder": is_folder}
+    def children(folder: Folder, file_path: str) -> Iterator[dict]:
+        for path, info in folder.children(file_path):
+            yield {"file_path": path, "folder": not info.is_file}
 
     folders, levels = root.spark.range(1).select(F.lit("").alias("file_path")), []
-    while not levels or not folders.isEmpty():
-        level = pinned(_for_each(root, folders, children, "file_path string, folder boolean"))
+    while count := folders.count() if levels else 1:
+        schema = "file_path string, folder boolean"
+        level = pinned(for_each_row(root, dealt(folders, count=count), children, schema))
         levels.append(level.where("NOT folder").select("file_path"))
         folders = level.where("folder").select("file_path")
     return reduce(DataFrame.union, levels)
@@ -52,95 +101,89 @@ def list_files(root: Location, skipped_folders: tuple[str, ...] = (".git",)) ->
 def read_files(root: Location, paths: DataFrame) -> DataFrame:
     """The `file_path`, `text` and `modified_at` of those `paths` that name a file below `root`."""
 
-    def read(system: FileSystem, base: str, file_path: str) -> Iterator[dict]:
-        info = system.get_file_info(posixpath.join(base, file_path))
-        if info.is_file:
-            with system.open_input_stream(info.path, compression=None) as file:
-                yield {"file_path": file_path, "text": file.read(), "modified_at": info.mtime}
+    def read(folder: Folder, file_path: str) -> Iterator[dict]:
+        if (info := folder.info(file_path)).is_file:
+            text = folder.read(file_path)
+            yield {"file_path": file_path, "text": text, "modified_at": info.mtime}
 
     inside = paths.select("file_path").where(~F.col("file_path").rlike(_UNSAFE_PATH))
-    found = _for_each(root, inside, read, "file_path string, text binary, modified_at timestamp")
-    return found.withColumn("text", F.col("text").cast("string"))
-
-
-def read_csv_parts(root: Location, paths: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
-    """CSV files of any size as rows of `file_path`, `part_no` and `text`, each a whole CSV.
-
-    A file is cut at line ends outside quotes, and each part begins with the file's header.
-    """
-
-    def row_end(text: bytes) -> int:
-        """The end of the last line that does not end within quotes; 0 if there is none."""
-        end = text.rfind(b"\n") + 1
-        quotes = text.count(b'"', 0, end)
-        while quotes % 2:
-            before = text.rfind(b"\n", 0, end - 1) + 1
-            end, quotes = before, quotes - text.count(b'"', before, end)
-        return end
-
-    def read(system: FileSystem, base: str, file_path: str) -> Iterator[dict]:
-        header, held, part_no = b"", b"", 0
-        with system.open_input_stream(posixpath.join(base, file_path), compression=None) as file:
-            while block := file.read(part_bytes):
-                if end := row_end(held):
-                    yield {"file_path": file_path, "part_no": part_no, "text": header + held[:end]}
-                    first_line, line_feed, _ = held[:end].lstrip(b"\r\n").partition(b"\n")
-                    header, part_no = header or first_line + line_feed, part_no + 1
-                held = held[end:] + block
-        yield {"file_path": file_path, "part_no": part_no, "text": header + held}
-
-    schema = "file_path string, part_no int, text binary"
-    found = _for_each(root, paths.select("file_path"), read, schema, paths_per_task=16)
+    schema = "file_path string, text binary, modified_at timestamp"
+    found = for_each_row(root, inside if paths.isStreaming else dealt(inside), read, schema)
     return found.withColumn("text", F.col("text").cast("string"))
 
 
 def write_files(root: Location, files: DataFrame) -> None:
-    """Give each `file_path` below `root` its `text`, or the content of the file `copy_of`.
-
-    A file is written under a hidden name first, so readers see it complete or not at all.
-    """
+    """Give each `file_path` its `text`. A path that would leave `root` fails the job."""
 
-    def write(system: FileSystem, base: str, file_path: str, text: str, copy_of: str) -> list:
-        folder, name = posixpath.split(posixpath.join(base, file_path))
-        pending = posixpath.join(folder, f".{uuid.uuid4().hex}.pending")
-        system.create_dir(folder)
-        with system.open_output_stream(pending, compression=None) as target:
-            if copy_of:
-                source_system, source = FileSystem.from_uri(quote(copy_of, safe="/:@"))
-                with source_system.open_input_stream(source, compression=None) as file:
-                    while block := file.read(1 << 20):
-                        target.write(block)
-            else:
-                target.write(text.encode())
-        system.move(pending, posixpath.join(folder, name))
+    def write(folder: Folder, file_path: str, text: str) -> list:
+        if {"", ".", ".."}.intersection(file_path.split("/")):
+            raise ValueError(f"{file_path!r} names no file inside the folder")
+        with folder.replacing(file_path) as file:
+            file.write(text.encode())
         return []
 
-    wanted = files.select("file_path", "text", "copy_of")
-    _for_each(root, wanted, write, "file_path string", paths_per_task=64).count()
+    run(for_each_row(root, files.select("file_path", "text"), write, "file_path string"))
 
 
-def _for_each(
-    root: Location,
-    rows: DataFrame,
-    work: Callable[..., Iterator[dict]],
-    schema: str,
-    paths_per_task: int = _PATHS_PER_TASK,
+def with_lines_written(
+    root: Location, rows: DataFrame, header: str, file_name: Callable[[str], str]
 ) -> DataFrame:
-    """The rows that `work` makes of the file system, the root's path in it, and each row."""
-    uri, struct = quote(root.qualified(), safe="/:@"), StructType.fromDDL(schema)
-    arrow_schema, batch_bytes = to_arrow_schema(struct), _BATCH_BYTES
+    """`rows` again, while each task writes the `line`s of each `file` under a `header`.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, base), held, size = FileSystem.from_uri(uri), [], 0
+    A file's rows must be consecutive in one partition. In the result, `file` holds the
+    `file_name` that it was given, and `line` is gone. Nothing is written until that result is
+    used, so a second format can be made of the same sorted rows. A task that is run again writes
+    the same files again.
+    """
+    qualified_path, kept = root.qualified(), rows.drop("line").schema
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, current = Folder(qualified_path), None
+        with ExitStack() as open_file:
+            for batch in batches:
+                for begin, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.tolist()]):
+                    some = batch.slice(begin, end - begin)
+                    if (name := file_name(some["file"][0].as_py())) != current:
+                        open_file.close()
+                        file, current = open_file.enter_context(folder.replacing(name)), name
+                        file.write(header.encode())
+                    lines = pa.ListArray.from_arrays([0, len(some)], some["line"].cast(pa.binary()))
+                    file.write(pc.binary_join(lines, b"\n")[0].as_buffer())
+                    file.write(b"\n")
+                    named = some.drop_columns("file").append_column("file", pa.repeat(name, len(some)))
+                    yield named.select(kept.names)
+
+    return rows.mapInArrow(write, kept)
+
+
+def for_each_row(
+    root: Location, rows: DataFrame, work: Callable[..., Iterable[dict]], schema: str
+) -> DataFrame:
+    """The rows that `work` makes of the root's `Folder` and the cells of each row."""
+    qualified_path, struct = root.qualified(), StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, held, size = Folder(qualified_path), [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            for made in work(system, base, **row):
+            for made in work(folder, **row):
                 held.append(made)
                 size += len(made["file_path"]) + len(made.get("text", b""))
-                if size >= batch_bytes:
+                if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, arrow_schema)
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    count = rows.count()
-    tasks = max(count // paths_per_task, min(count, root.spark.sparkContext.defaultParallelism), 1)
-    return rows.repartition(tasks).mapInArrow(run, struct)
+    return rows.mapInArrow(each, struct)
+
+
+def dealt(rows: DataFrame, per_task: int = _PATHS_PER_TASK, count: int | None = None) -> DataFrame:
+    """Small rows that each stand for much work, in enough partitions for all cores."""
+    count = rows.count() if count is None else count
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(count // per_task, min(count, cores), 1))
+
+
+def run(work: DataFrame) -> None:
+    """Compute all rows, for the sake of the files that their tasks write."""
+    work.write.format("noop").mode("append").save()

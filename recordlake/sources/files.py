@@ -10,25 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, text_schema
-from recordlake.functions.documents import parse_object
-from recordlake.runtime.bulk_files import list_files, read_csv_parts, read_files
+from recordlake.runtime.bulk_files import list_files, read_files
 from recordlake.runtime.files import Location
+from recordlake.runtime.large_files import BLOCK_BYTES
 from recordlake.runtime.scratch import pinned
-from recordlake.sources.tables import LOG_ERRORS, LOG_ITEMS, SCHEMAS, empty_table, spread
+from recordlake.sources.csv_blocks import read_csv_parts
+from recordlake.sources.json_blocks import DAMAGED, read_json_array
+from recordlake.sources.tables import LOG_ERRORS, LOG_ITEMS, SCHEMAS, empty_table
+from recordlake.sources.tree_stream import landed_paths
 
 # The upstream layouts of the change log and of the exploited catalog.
 _ITEMS = "array<struct<cveId: string, cveOrgLink: string, githubLink: string, dateUpdated: string>>"
-_BATCHES = f"""batches: array<struct<fetchTime: string, numberOfChanges: int,
-    new: {_ITEMS}, updated: {_ITEMS}, error: array<struct<cveId: string, message: string>>>>"""
+_BATCH = f"""struct<fetchTime: string, numberOfChanges: int,
+    new: {_ITEMS}, updated: {_ITEMS}, error: array<struct<cveId: string, message: string>>>"""
 _CATALOG_VALUES = "dateAdded: string, knownRansomwareCampaignUse: string"
-_CATALOG = f"""catalogVersion: string, dateReleased: string,
-    vulnerabilities: array<struct<cveID: string, {_CATALOG_VALUES}>>"""
+_CATALOG_ENTRY = f"struct<cveID: string, {_CATALOG_VALUES}>"
 SNAPSHOT_ENTRIES = f"map<string, struct<{_CATALOG_VALUES}>>"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-_DAMAGED = "{} does not hold the expected JSON document"
-
 # With these, every cell comes back exactly as it was written, whatever it holds.
 _CSV_OPTIONS = {
     "header": True,
@@ -57,20 +55,10 @@ class RecordTree:
         named = self.paths() if paths is None else paths.select("file_path").distinct()
         return _as_record_files(read_files(self._location(), named))
 
-    def stream(self) -> DataFrame:
-        """The files named CVE-*.json as they land.
-
-        A file counts as landed once it has content and no step of its path begins with `_` or `.`.
-        """
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.load(self.root, recursiveFileLookup=True, pathGlobFilter="CVE-*.json")
-        prefix = Location(self.spark, self.root).qualified().rstrip("/") + "/"
-        landed = files.select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-            F.col("content").cast("string").alias("text"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-        return _as_record_files(landed)
+    def stream(self, settle_seconds: float = 0) -> DataFrame:
+        """Every file named CVE-*.json, once, when it has not changed for `settle_seconds`."""
+        root = self._location()
+        return _as_record_files(read_files(root, landed_paths(root, "CVE-*.json", settle_seconds)))
 
     def _location(self) -> Location:
         root = Location(self.spark, self.root)
@@ -79,34 +67,33 @@ class RecordTree:
         return root
 
 
-def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON file that holds an array of batches, as `delta_log`."""
-    as_object = F.concat(F.lit('{"batches":'), "value", F.lit("}"))
-    batches = _required(parse_object(as_object, _BATCHES).batches, path)
-    numbered = _document(spark, path).select(F.posexplode(batches))
-    log = numbered.select(
-        (F.col("pos") + 1).cast("bigint").alias("batch_no"),
-        F.col("col.fetchTime").alias("fetch_time"),
-        F.col("col.numberOfChanges").alias("number_of_changes"),
-        F.col("col.new").cast(LOG_ITEMS).alias("new_items"),
-        F.col("col.updated").cast(LOG_ITEMS).alias("updated_items"),
-        F.col("col.error").cast(LOG_ERRORS).alias("error_items"),
+def read_change_log(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """A JSON file of any size that holds an array of batches, as `delta_log`."""
+    log = read_json_array(spark, path, _BATCH, block_bytes=block_bytes).elements.select(
+        F.col("position").alias("batch_no"),
+        F.col("element.fetchTime").alias("fetch_time"),
+        F.col("element.numberOfChanges").alias("number_of_changes"),
+        F.col("element.new").cast(LOG_ITEMS).alias("new_items"),
+        F.col("element.updated").cast(LOG_ITEMS).alias("updated_items"),
+        F.col("element.error").cast(LOG_ERRORS).alias("error_items"),
     )
     return _landed(log)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The exploited catalog's JSON document, as `kev_catalog`."""
-    catalog = _required(parse_object("value", _CATALOG), path)
-    document = _document(spark, path).select(F.inline(F.array(catalog)))
-    entries = F.posexplode(_required(F.col("vulnerabilities"), path))
-    listed = document.select("catalogVersion", "dateReleased", entries).select(
-        (F.col("pos") + 1).cast("bigint").alias("entry_no"),
-        F.col("col.cveID").alias("cve_id"),
-        F.col("col.dateAdded").alias("date_added"),
-        F.col("col.knownRansomwareCampaignUse").alias("known_ransomware_campaign_use"),
-        F.col("catalogVersion").alias("catalog_version"),
-        F.col("dateReleased").alias("date_released"),
+def read_catalog(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The exploited catalog's JSON document, of any size, as `kev_catalog`."""
+    entries, header = read_json_array(spark, path, _CATALOG_ENTRY, "vulnerabilities", block_bytes)
+
+    def stamp(name: str) -> Column:
+        return F.lit(header[name] if isinstance(header.get(name), str) else None).cast("string")
+
+    listed = entries.select(
+        F.col("position").alias("entry_no"),
+        F.col("element.cveID").alias("cve_id"),
+        F.col("element.dateAdded").alias("date_added"),
+        F.col("element.knownRansomwareCampaignUse").alias("known_ransomware_campaign_use"),
+        stamp("catalogVersion").alias("catalog_version"),
+        stamp("dateReleased").alias("date_released"),
     )
     return _landed(listed)
 
@@ -166,18 +153,18 @@ def read_lines(spark: SparkSession, path: str | None) -> DataFrame:
 def _document(spark: SparkSession, path: str) -> DataFrame:
     """One row with the file's text as `value`. Spark would pass over a file of length 0."""
     if Location(spark, path).size() == 0:
-        raise ValueError(_DAMAGED.format(path))
+        raise ValueError(DAMAGED.format(path))
     return spark.read.text(path, wholetext=True)
 
 
 def _required(parsed: Column, path: str) -> Column:
     """Fail on a damaged feed. Taken for empty, it would clear flags or force a rebuild."""
-    return F.coalesce(parsed, F.raise_error(_DAMAGED.format(path)))
+    return F.coalesce(parsed, F.raise_error(DAMAGED.format(path)))
 
 
 def _landed(parsed: DataFrame) -> DataFrame:
-    """One JSON document is parsed by one task, so that is done once and the rows are dealt out."""
-    return pinned(spread(parsed))
+    """A feed is parsed at once and only once, so that its damage shows before a run begins."""
+    return pinned(parsed)
 
 
 def _as_record_files(files: DataFrame) -> DataFrame:

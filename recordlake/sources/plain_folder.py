@@ -21,9 +21,11 @@ from recordlake.functions.documents import parse_object
 from recordlake.functions.text import matches
 from recordlake.operators.keys import last_per_key
 from recordlake.operators.shard_files import stack_files
-from recordlake.runtime.bulk_files import list_files, read_csv_parts, read_files
+from recordlake.runtime.bulk_files import list_files, read_files
 from recordlake.runtime.files import Location
+from recordlake.runtime.large_files import checksums
 from recordlake.runtime.scratch import new_folder, written
+from recordlake.sources.csv_blocks import read_csv_parts
 from recordlake.sources.files import SNAPSHOT_ENTRIES, snapshot_rows
 from recordlake.sources.tables import spread
 from recordlake.state import RunState
@@ -99,7 +101,7 @@ class PlainFiles:
             by_name = self.files.where(_is(pattern)).groupBy(_name(pattern).alias("name"))
             return by_name.agg(
                 F.lit(kind).alias("kind"),
-                F.sum(F.greatest(F.size(split_rows("text")) - 1, F.lit(0))).alias("row_count"),
+                _row_count(),
                 F.sum(F.octet_length("text") - F.octet_length(header)).alias("data_bytes"),
             )
 
@@ -122,6 +124,27 @@ class PlainFiles:
         return self.files.where(_is(pattern)).withColumnRenamed("text", "csv_text")
 
 
+def read_shard_rows(root: Location, paths: DataFrame) -> DataFrame:
+    """Every row, repeats included, of those `paths` in a plain folder that are shard files."""
+    parts = read_csv_parts(root, paths.where(_is(SHARD_FILE)))
+    stacked = stack_files(parts.withColumnRenamed("text", "csv_text")).fillna("")
+    return stacked.withColumn("shard", _name(SHARD_FILE)).select(*STORED_COLUMNS)
+
+
+def describe_shard_files(root: Location) -> DataFrame:
+    """The `file_name`, `row_count`, `byte_count` and CRC-32 `checksum` of each shard file."""
+    paths = list_files(root).where(_is(SHARD_FILE))
+    counted = read_csv_parts(root, paths).groupBy("file_path").agg(_row_count())
+    file_name = F.substring_index("file_path", "/", -1).alias("file_name")
+    described = counted.join(checksums(root, paths), "file_path")
+    return described.select(file_name, "row_count", "byte_count", "checksum")
+
+
+def _row_count() -> Column:
+    """An aggregate that counts the data rows in parts of CSV files."""
+    return F.sum(F.greatest(F.size(split_rows("text")) - 1, F.lit(0))).alias("row_count")
+
+
 def _is(pattern: str) -> Column:
     return matches("file_path", pattern)
 

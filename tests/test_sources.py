@@ -12,9 +12,10 @@ from recordlake.operators.shard_files import rows_by_id
 from recordlake.plans.options import Feeds
 from recordlake.plans.rebuild import rejected_files
 from recordlake.plans.refresh import refresh
-from recordlake.runtime.bulk_files import list_files, read_csv_parts
+from recordlake.runtime.bulk_files import list_files
 from recordlake.runtime.files import Location
 from recordlake.sources import files
+from recordlake.sources.csv_blocks import read_csv_parts
 from recordlake.sources.tables import SCHEMAS, empty_table
 from tests.support import by_id, frame, record
 
