@@ -1,3 +1,3 @@
 """Turn nested vulnerability records into one flat dataset, keep it current, and analyse it."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

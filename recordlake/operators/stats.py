@@ -1,7 +1,7 @@
 """Shard statistics and the report that is published with each run."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,18 +36,10 @@ class ShardSize(NamedTuple):
     year_max: int | None
 
 
-def combined(pieces: Iterable[ShardSize]) -> ShardSize:
-    """The size of one file that holds the rows of all these."""
-    rows, sizes, first_years, last_years = zip(*pieces)
-    years = {*first_years, *last_years} - {None}
-    size = sum(sizes) - HEADER_BYTES * (len(sizes) - 1)
-    return ShardSize(sum(rows), size, min(years, default=None), max(years, default=None))
-
-
-def measure_shards(rows: DataFrame, by: Column | str = "shard") -> DataFrame:
-    """Rows, CSV bytes and id years per shard, or `by` another key. No file is needed for it."""
+def measure_shards(rows: DataFrame) -> DataFrame:
+    """Rows, CSV bytes and id years per shard. No file is needed for it."""
     sized = rows.withColumns({"line_bytes": line_bytes(*COLUMNS), "year": id_year("cve_id")})
-    return sized.groupBy(by).agg(
+    return sized.groupBy("shard").agg(
         F.count("*").alias("row_count"),
         (F.sum("line_bytes") + HEADER_BYTES).alias("byte_count"),
         F.min("year").alias("year_min"),

@@ -15,7 +15,7 @@ from recordlake.functions.dates import utc_date
 from recordlake.operators import merge
 from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
 from recordlake.operators.keys import last_per_key, lookup
-from recordlake.plans.delta import CHANGED_ROWS, continued, merge_changes
+from recordlake.plans.delta import continued, merge_changes, write_changes
 from recordlake.plans.options import Options
 from recordlake.plans.refresh import publish, run_line
 from recordlake.plans.report import RunReport
@@ -88,21 +88,23 @@ def _planned(edition: Edition, daily: DataFrame, options: Options) -> DataFrame:
 def _run_day(draft: Draft, answers: DataFrame, options: Options) -> Edition:
     """One run, from its `_planned` rows."""
     spark, day = draft.folder.spark, options.run_day
-    changes = answers.where(F.isnotnull("change_type")).select(
+    planned = answers.where(F.isnotnull("change_type")).select(
         *STORED_COLUMNS, "change_type", "stored_shard", "flags_only"
     )
-    listed = merge.change_file_rows(changes, options.bands, F.lit(options.run_utc))
+    changes = write_changes(draft, planned)
+    listed = merge.change_file_rows(changes.table, options.bands, F.lit(options.run_utc))
+    count = changes.counts.total()
     if day == draft.state.values.get(CAUGHT_UP_TO):
         listed = listed.unionByName(read_change_files(spark, draft.change_files()[day]))
-    counts, files, *_ = concurrently(
+        count = listed.count()
+    _, files, _ = concurrently(
         spark,
         lambda: merge_changes(draft, changes),
-        lambda: draft.write_change_files(listed, [day], options.max_change_rows),
-        lambda: draft.write_table(CHANGED_ROWS, changes),
+        lambda: draft.write_change_files(listed, {day: count}, options.max_change_rows),
         lambda: _extend_ledger(draft, answers),
     )
     draft.state = draft.state.updated({CAUGHT_UP_TO: day})
-    line = run_line(draft, "delta", counts, day, files[day].suppressed)
+    line = run_line(draft, "delta", changes.counts, day, files[day].suppressed)
     return publish(draft, options, RunReport(line, draft.sizes()))
 
 

@@ -3,17 +3,21 @@
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.columns import CHANGE_TYPES
 from recordlake.operators import fetches, merge
 from recordlake.operators.catalog import diff_catalog, reflag
 from recordlake.operators.change_log import changed_ids
+from recordlake.plans import product_index
 from recordlake.plans.options import Feeds, Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
+from recordlake.runtime.totals import with_totals
 from recordlake.sinks.data_folder import Draft, Edition
 from recordlake.state import DESCRIPTION_CHARS_KEY
 
@@ -27,8 +31,19 @@ _WANTED_SCHEMA = """cve_id string, record_link string, retried boolean,
     first_position struct<batch_no: bigint, list_name: string, item_no: int>"""
 
 
-def plan_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options) -> DataFrame:
-    """Write the pending changes as a table of the draft, for `merge_changes` to apply.
+@dataclass(frozen=True)
+class Changes:
+    """A written table of changes, their `counts` by type, and the `shards` that they touch."""
+
+    table: DataFrame
+    counts: Counter
+    shards: set[str]
+
+
+def plan_delta(
+    draft: Draft, feeds: Feeds, index: DataFrame | None, options: Options
+) -> tuple[Changes, int]:
+    """Write the pending changes for `merge_changes` to apply, and count the ids that failed.
 
     The cursor moves on past an id whose download failed. So that its change is not lost, the id
     goes to the quarantine, and every later run looks for its answer again.
@@ -51,14 +66,33 @@ def plan_delta(draft: Draft, feeds: Feeds, index: DataFrame | None, options: Opt
         flat = scratch.table(fetches.flatten_fetches(answers, options.max_description_chars))
         failed = fetches.failures(flat).unionByName(waiting.join(wanted, "cve_id", "left_anti"))
 
-        def plan() -> DataFrame:
+        def plan() -> Changes:
             planned = delta_changes(draft.rows_near, flat, draft.flagged_by(), index, options)
-            return draft.write_table(CHANGED_ROWS, planned)
-
-        changes, _ = concurrently(
-            draft.folder.spark, plan, lambda: draft.write_table(FAILED_FETCHES, failed)
-        )
-    return changes
+            return write_changes(draft, planned)
+
+        def quarantine() -> int:
+            write = partial(draft.write_table, FAILED_FETCHES)
+            return with_totals(write, failed, ids=F.count("*"))[1]["ids"]
+
+        changes, failure_count = concurrently(draft.folder.spark, plan, quarantine)
+    if failure_count:
+        path = draft.output_path(FAILED_FETCHES)
+        log.warning("%d ids lack a usable download: see %s", failure_count, path)
+    return changes, failure_count
+
+
+def write_changes(draft: Draft, planned: DataFrame) -> Changes:
+    """Save the changes of a run as a table of the draft, summing them up on the way."""
+    kind = F.col("change_type")
+    table, totals = with_totals(
+        partial(draft.write_table, CHANGED_ROWS),
+        planned,
+        left=F.collect_set("stored_shard"),
+        entered=F.collect_set(F.when(kind != "removed", F.col("shard"))),
+        **{name: F.count_if(kind == name) for name in CHANGE_TYPES},
+    )
+    counts = Counter({name: totals[name] for name in CHANGE_TYPES})
+    return Changes(table, counts, {*totals["left"], *totals["entered"]})
 
 
 def continued(edition: Edition, options: Options) -> Options:
@@ -80,15 +114,12 @@ def to_fetch_again(edition: Edition) -> DataFrame:
     return edition.table(FAILED_FETCHES, fetches.FAILURE_SCHEMA)
 
 
-def failure_summary(edition: Edition, sample_size: int = 2) -> tuple[int, list[dict[str, str]]]:
-    """How many ids the last delta left without a download, and the first of them in the log."""
+def failure_sample(edition: Edition, size: int = 2) -> list[dict[str, str]]:
+    """The first ids in the log that the last delta left without a download."""
     failed = to_fetch_again(edition).select("cve_id", "outcome")
-    if not (count := failed.count()):
-        return 0, []
-    log.warning("%d ids lack a usable download: see %s", count, edition.output_path(FAILED_FETCHES))
     placed = failed.join(edition.table(WANTED_IDS, _WANTED_SCHEMA), "cve_id", "left")
     first = placed.orderBy(F.asc_nulls_last("first_position"), "cve_id").select(*failed.columns)
-    return count, [row.asDict() for row in first.take(sample_size)]
+    return [row.asDict() for row in first.take(size)]
 
 
 def outcomes(edition: Edition) -> DataFrame:
@@ -133,17 +164,12 @@ def delta_changes(
     return merge.drop_unchanged(changes, stored) if options.skip_unchanged else changes
 
 
-def merge_changes(draft: Draft, changes: DataFrame) -> Counter:
-    """Rewrite the pieces that a written table of changes touches, and count them by type."""
-    arrives_in = F.when(F.col("change_type") != "removed", F.col("shard"))
-    tally = changes.groupBy("change_type", draft.id_range(), "stored_shard", arrives_in).count()
-    counts, touched = Counter(), set()
-    for kind, id_range, *shards, count in tally.collect():
-        counts[kind] += count
-        touched.update(f"{shard}.{id_range}" for shard in shards if shard is not None)
-    if touched:
-        draft.replace_pieces(merge.apply_changes(draft.piece_rows(touched), changes), touched)
-    return counts
+def merge_changes(draft: Draft, changes: Changes) -> None:
+    """Rewrite the pieces that the changes touch, and keep any product index in step."""
+    if changes.shards:
+        if product_index.has_index(draft):
+            product_index.update(draft, changes.table)
+        draft.merge(changes.table, changes.shards, changes.counts["added"])
 
 
 def _downloads(wanted: DataFrame, feeds: Feeds, scratch: Scratch) -> DataFrame:

@@ -41,6 +41,8 @@ def replay(folder: DataFolder, feeds: Feeds, options: Options) -> RunResult:
     first = shard_digests(refresh(folder, feeds, options).edition)
     rewind(folder, cursor)
     result = refresh(folder, feeds, options)
-    if changed := dict(first.items() ^ shard_digests(result.edition).items()):
-        raise DrillFailed(f"applying the same changes again altered {sorted(changed)}")
+    both = first.union(shard_digests(result.edition)).groupBy(*first.columns).count()
+    if changed := both.where("count = 1").orderBy("file_name").take(10):
+        names = sorted({file.file_name for file in changed})
+        raise DrillFailed(f"applying the same changes again altered {names}")
     return result

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.record_fields import HEADER_ONLY
+from recordlake.operators.affected_ranges import record_ranges
 from recordlake.operators.fetches import RECEIPT_COLUMNS, is_good, latest_answers
 from recordlake.operators.history import record_versions
 from recordlake.operators.records import find_problems, scan_tree
@@ -67,3 +68,8 @@ def publish_history(fetches: DataFrame, path: str) -> DataFrame:
 def publish_links(files: DataFrame, path: str) -> DataFrame:
     """Write the records' advisory and patch links, as a table that joins to the dataset by id."""
     return written(record_links(files), path)
+
+
+def publish_ranges(files: DataFrame, path: str) -> DataFrame:
+    """Write the records' affected versions and commits, as a table that joins to the dataset by id."""
+    return written(record_ranges(files), path)

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from recordlake.columns import CHANGE_COLUMNS, STORED_COLUMNS, text_schema
 from recordlake.functions.dates import run_day
 from recordlake.operators.keys import lookup
+from recordlake.plans import product_index
 from recordlake.plans.options import Options
 from recordlake.plans.refresh import publish
+from recordlake.runtime.bulk_files import read_files
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
+from recordlake.runtime.totals import with_totals
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS, ChangeFile
-from recordlake.sinks.data_folder import RUN_LOG, SNAPSHOT, DataFolder, Draft, Edition
+from recordlake.sinks.data_folder import RUN_LOG, SNAPSHOT, DataFolder, Draft, Edition, csv_path
 from recordlake.sinks.plain_folder import PlainFolder
 from recordlake.sources.plain_folder import RUN_LOG_FILE, PlainFiles
 from recordlake.state import RunState
@@ -27,15 +30,17 @@ def adopt(
     snapshot_path: str | None = None,
     state: RunState | None = None,
     run_log: str | None = None,
+    piece_rows: int | None = None,
 ) -> Edition:
     """Start from an existing Parquet dataset, and the snapshot, state and log that go with it.
 
-    The tables are neither copied nor ever changed. Runs write CSV only for the pieces that they
+    The tables are neither copied nor ever changed. Runs write CSV only for the shards that they
     touch; `export_adopted` writes the rest.
     """
     draft = folder.current().draft()
     draft.state = state or RunState()
-    draft.adopt_table(rows_path)
+    draft.adopt_table(rows_path, piece_rows)
+    product_index.renew(draft)
     draft.withdraw(SNAPSHOT)
     if snapshot_path and Location(folder.spark, snapshot_path).exists():
         draft.manifest.outputs[SNAPSHOT] = Location(folder.spark, snapshot_path).qualified()
@@ -47,7 +52,7 @@ def adopt(
 def export_adopted(folder: DataFolder) -> Edition:
     """The current edition, with CSV files for any adopted rows that still lack them."""
     edition = folder.current()
-    if all(piece.csv for piece in edition.manifest.pieces.values()):
+    if not edition.manifest.adopted_shards:
         return edition
     draft = edition.draft()
     draft.export_adopted()
@@ -76,7 +81,7 @@ def import_plain(folder: DataFolder, source: PlainFiles, options: Options | None
         draft.write_text(RUN_LOG, run_log)
     concurrently(
         folder.spark,
-        lambda: draft.replace_dataset(source.rows(), options.range_ids),
+        lambda: _replace_with(draft, source.rows(), options),
         lambda: draft.write_table(SNAPSHOT, source.snapshot()),
         lambda: draft.write_change_files(source.changes(), max_rows=options.max_change_rows),
     )
@@ -86,12 +91,12 @@ def import_plain(folder: DataFolder, source: PlainFiles, options: Options | None
 def reband(folder: DataFolder, options: Options) -> Edition:
     """Move every row to its shard under `options.bands`. Later runs need the same bands."""
     draft = folder.current().draft()
-    return _distribute(draft, draft.rows(), options)
+    return _distribute(draft, draft.rows(), draft.state["total_rows"], options)
 
 
 def publish_rows(folder: DataFolder, rows: DataFrame, options: Options | None = None) -> Edition:
     """Publish dataset rows that are kept elsewhere, such as by a stream, as the new shards."""
-    return _distribute(folder.current().draft(), rows, options or Options())
+    return _distribute(folder.current().draft(), rows, rows.count(), options or Options())
 
 
 def rewind(folder: DataFolder, cursor: str | None) -> Edition:
@@ -120,17 +125,21 @@ def last_runs(change_rows: DataFrame) -> DataFrame:
     return by_day.agg(F.max("run_utc").alias("run_utc"))
 
 
-def shard_digests(edition: Edition) -> dict[str, str]:
-    """The SHA-256 of each CSV file that the dataset has, by file name."""
-    pieces = edition.manifest.pieces.values()
-    paths = [edition.folder.locate(piece.csv) for piece in pieces if piece.csv]
-    if not paths:
-        return {}
-    files = edition.folder.spark.read.format("binaryFile").load(paths)
-    return dict(files.select(F.substring_index("path", "/", -1), F.sha2("content", 256)).collect())
+def shard_digests(edition: Edition) -> DataFrame:
+    """The `file_name` and `sha256` of each CSV file that the dataset has."""
+    files = read_files(edition.folder.root, edition.pieces().select(csv_path().alias("file_path")))
+    file_name = F.substring_index("file_path", "/", -1).alias("file_name")
+    return files.select(file_name, F.sha2("text", 256).alias("sha256"))
 
 
-def _distribute(draft: Draft, rows: DataFrame, options: Options) -> Edition:
+def _replace_with(draft: Draft, rows: DataFrame, options: Options) -> None:
+    """Make `rows` the dataset, computing them only once."""
+    with Scratch(draft.folder.spark) as scratch:
+        rows, totals = with_totals(scratch.table, rows, count=F.count("*"))
+        draft.replace_dataset(rows, totals["count"], options.piece_rows)
+
+
+def _distribute(draft: Draft, rows: DataFrame, row_count: int, options: Options) -> Edition:
     """Publish `rows` by the band of their id. Those without a year go to the quarantine."""
     band = options.bands.of_id()
     unplaced = rows.where(band.isNull()).select(*STORED_COLUMNS, F.lit("no_year").alias("problem"))
@@ -138,7 +147,7 @@ def _distribute(draft: Draft, rows: DataFrame, options: Options) -> Edition:
     placed = rows.where(band.isNotNull()).withColumn("shard", band)
     concurrently(
         draft.folder.spark,
-        lambda: draft.replace_dataset(placed, options.range_ids),
+        lambda: draft.replace_dataset(placed, row_count, options.piece_rows),
         lambda: draft.write_table(UNPLACED_ROWS, earlier.unionByName(unplaced)),
     )
     draft.state = draft.state.with_bands(options.bands)

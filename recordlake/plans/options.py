@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from recordlake.functions.bands import Bands
-from recordlake.functions.ids import RANGE_IDS
 from recordlake.operators.run_states import MODES
 from recordlake.operators.stats import MAX_SHARD_BYTES
 from recordlake.sinks.csv_export import MAX_CHANGE_ROWS
@@ -53,7 +52,8 @@ class Options:
         limit: For a trial, the most records to process; 0 for all. The cursor then stays put.
         max_description_chars: Shorten longer descriptions to this; 0 keeps them whole.
         bands: The year bands that divide the dataset into shards.
-        range_ids: How many consecutive ids of a year share a file. A delta rewrites whole files.
+        piece_rows: The target size of a piece, which a delta rewrites whole. It takes effect when
+            the dataset is written anew. None keeps the size, or fits it to a new dataset.
         max_shard_bytes: A shard with more CSV than this is reported.
         max_change_rows: A change file with more rows than this keeps only its header.
         skip_unchanged: Do not count or write an update that leaves its row as it is.
@@ -64,7 +64,7 @@ class Options:
     limit: int = 0
     max_description_chars: int = 0
     bands: Bands = Bands()
-    range_ids: int = RANGE_IDS
+    piece_rows: int | None = None
     max_shard_bytes: int = MAX_SHARD_BYTES
     max_change_rows: int = MAX_CHANGE_ROWS
     skip_unchanged: bool = False
@@ -77,8 +77,8 @@ class Options:
             raise ValueError(f"mode must be one of {MODES}, not {self.mode!r}")
         if min(self.limit, self.max_description_chars, self.max_change_rows) < 0:
             raise ValueError("limits must not be negative")
-        if min(self.range_ids, self.max_shard_bytes) <= 0:
-            raise ValueError("range_ids and max_shard_bytes must be positive")
+        if self.max_shard_bytes <= 0 or (self.piece_rows is not None and self.piece_rows <= 0):
+            raise ValueError("piece_rows and max_shard_bytes must be positive")
 
     @property
     def run_day(self) -> str:

@@ -5,10 +5,12 @@ wrote. The input tables are never changed.
 """
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordlake.analytics import search
 from recordlake.analytics.impact import installation_impact
 from recordlake.columns import COLUMNS, KEV_COLUMNS
 from recordlake.functions.bands import Bands
@@ -20,9 +22,12 @@ from recordlake.operators import merge, stats
 from recordlake.operators.catalog import catalog_date, index_catalog
 from recordlake.operators.change_log import changed_ids
 from recordlake.operators.fetches import flatten_fetches, latest_answers
+from recordlake.operators.pieces import piece_order
+from recordlake.operators.records import revised_tree
 from recordlake.operators.run_log import parse_run_log
 from recordlake.operators.run_states import current_state, load_states
-from recordlake.plans import drills, extracts, maintenance
+from recordlake.operators.shard_files import stack_files
+from recordlake.plans import drills, extracts, maintenance, product_index
 from recordlake.plans.catch_up import catch_up
 from recordlake.plans.delta import CHANGED_ROWS, delta_changes, outcomes
 from recordlake.plans.options import Feeds, Options
@@ -34,8 +39,9 @@ from recordlake.runtime.scratch import new_folder, pinned, written
 from recordlake.sinks import csv_export
 from recordlake.sinks.data_folder import RUN_LOG, STATS_REPORT, DataFolder, Edition
 from recordlake.sinks.plain_folder import PlainFolder
+from recordlake.sources.csv_blocks import read_csv_parts
 from recordlake.sources.files import read_change_files, read_lines, read_snapshot
-from recordlake.sources.plain_folder import PlainFiles
+from recordlake.sources.plain_folder import PlainFiles, describe_shard_files
 from recordlake.sources.tables import read_table, spread, table_path
 from recordlake.state import RunState
 
@@ -70,19 +76,19 @@ def offline_compact_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the stored dataset up to date from the change log, and return it as written."""
-    return refresh(_resumed(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA).edition.rows()
+    return refresh(resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA).edition.rows()
 
 
 def delta_from_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A delta run without a downloader, which reads the announced records from the tree."""
     feeds = table_feeds(spark, sf_dir, "record_files", "delta_log", "kev_catalog")
-    return refresh(_resumed(spark, sf_dir), feeds, DELTA).edition.rows()
+    return refresh(resumed_folder(spark, sf_dir), feeds, DELTA).edition.rows()
 
 
 def dry_run_delta(spark: SparkSession, sf_dir: str, limit: int = 100) -> DataFrame:
     """Try a delta run on the first changed ids; the saved cursor stays where it was."""
     options = replace(DELTA, limit=limit)
-    result = refresh(_resumed(spark, sf_dir), _delta_feeds(spark, sf_dir), options)
+    result = refresh(resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir), options)
     changes = result.changes.select("cve_id", "change_type", "shard")
     return _with_cursor(_with_total(changes, result.edition), result.edition)
 
@@ -90,7 +96,7 @@ def dry_run_delta(spark: SparkSession, sf_dir: str, limit: int = 100) -> DataFra
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scheduled run, which chooses its own mode. Returns one row that sums it up."""
     feeds = table_feeds(spark, sf_dir, "record_files", "delta_log", "record_fetches", "kev_catalog")
-    edition = refresh(_resumed(spark, sf_dir), feeds, AUTO).edition
+    edition = refresh(resumed_folder(spark, sf_dir), feeds, AUTO).edition
     runs = parse_run_log(read_lines(spark, edition.output_path(RUN_LOG)))
     return _with_cursor(runs, edition).select(
         *("run_mode", "added", "updated", "removed", "total_rows", "suppressed", "saved_cursor"),
@@ -101,7 +107,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a delta run once it has written shard data, run it again, and return the dataset."""
-    result = drills.stop_and_restart(_resumed(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA)
+    result = drills.stop_and_restart(resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA)
     return result.edition.rows().select(
         "cve_id", "date_updated", "description_en", "cvss_base_score", *KEV_COLUMNS, "shard"
     )
@@ -109,13 +115,13 @@ def delta_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the same delta twice, and return the changes that the second run reports."""
-    result = drills.replay(_resumed(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA)
+    result = drills.replay(resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA)
     return _with_total(result.changes.drop("run_utc"), result.edition)
 
 
 def delta_retry_failed_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run two days' deltas, the second retrying what failed; returns what became of its ids."""
-    folder, first = _resumed(spark, sf_dir), _delta_feeds(spark, sf_dir)
+    folder, first = resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir)
     refresh(folder, first, DELTA)
     log, fetches = (read_table(spark, sf_dir, name) for name in ("next_log", "next_fetches"))
     second = replace(first, delta_log=log, record_fetches=fetches)
@@ -128,7 +134,7 @@ def delta_retry_failed_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_asset_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a delta, and list the installations whose vulnerabilities it changed."""
-    folder = _resumed(spark, sf_dir)
+    folder = resumed_folder(spark, sf_dir)
     before = folder.current()
     result = refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
     old, new = (
@@ -140,7 +146,7 @@ def delta_asset_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a delta and then a rebuild, and return the reports that both have saved."""
-    folder = _resumed(spark, sf_dir)
+    folder = resumed_folder(spark, sf_dir)
     feeds = table_feeds(spark, sf_dir, "record_files", "delta_log", "record_fetches", "kev_catalog")
     editions = [refresh(folder, feeds, options).edition for options in (DELTA, FULL)]
     return read_reports(spark, [edition.output_path(RUN_REPORT) for edition in editions])
@@ -159,13 +165,70 @@ def import_csv_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_plain_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish plain files before and after a delta, and return what a reader then finds."""
     lines = sorted(read_table(spark, sf_dir, "run_log").collect())
-    folder = _resumed(spark, sf_dir, "".join(f"{line.line_text}\n" for line in lines))
+    folder = resumed_folder(spark, sf_dir, "".join(f"{line.line_text}\n" for line in lines))
     maintenance.backfill_change_files(folder, read_table(spark, sf_dir, "change_rows"))
-    target = PlainFolder(spark, new_folder(spark, "plain"))
-    maintenance.export_plain(folder, target)
+    path = new_folder(spark, "plain")
+    maintenance.export_plain(folder, PlainFolder(spark, path))
     refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
-    maintenance.export_plain(folder, target)
-    return PlainFiles.from_folder(spark, target.root.path).inventory()
+    maintenance.export_plain(folder, PlainFolder(spark, path))
+    return PlainFiles.from_folder(spark, path).inventory()
+
+
+def publish_named_shards(
+    spark: SparkSession, sf_dir: str, bounds: tuple[int, ...] = (2021, 2024)
+) -> DataFrame:
+    """Publish one file per shard as stored, after a delta and under new bands; describes the files."""
+    folder, public = resumed_folder(spark, sf_dir), Location(spark, new_folder(spark, "plain"))
+
+    def published(edition: int) -> DataFrame:
+        target = PlainFolder(spark, public.path, whole_shards=True)
+        maintenance.export_plain(folder, target, verify=False)
+        files = describe_shard_files(public).where(F.col("row_count") > 0)
+        return pinned(files.select(F.lit(edition).alias("edition"), "*"))
+
+    stored = published(1)
+    refresh(folder, _delta_feeds(spark, sf_dir), DELTA)
+    refreshed = published(2)
+    maintenance.reband(folder, replace(AUTO, bands=Bands(bounds)))
+    return reduce(DataFrame.union, [stored, refreshed, published(3)])
+
+
+def delta_bounded_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the dataset in about 100 pieces, run a delta, and return each line with its piece."""
+    piece_rows = max(read_table(spark, sf_dir, "shard_rows").count() // 100, 50)
+    folder = resumed_folder(spark, sf_dir, piece_rows=piece_rows)
+    maintenance.export_adopted(folder)
+    files = refresh(folder, _delta_feeds(spark, sf_dir), DELTA).edition.csv_files()
+    piece_no = F.row_number().over(Window.partitionBy("shard").orderBy(piece_order()))
+    numbered = files.select("file_path", "shard", piece_no.cast("bigint").alias("piece_no"))
+    rows = stack_files(read_csv_parts(folder.root, files).withColumnRenamed("text", "csv_text"))
+    line = csv_line(*COLUMNS).alias("csv_line")
+    return rows.join(numbered, "file_path").select("cve_id", "shard", "piece_no", line)
+
+
+def product_index_refresh(
+    spark: SparkSession,
+    sf_dir: str,
+    probe: tuple[str, str, str] = ("Tessolane Gateway", "brindlewick_systems", "tessolane_gateway"),
+) -> DataFrame:
+    """Index the products, run a delta, and return the index with the rows that are new in it.
+
+    Before and after, a search for the product `probe` is checked against a scan of the dataset.
+    """
+    folder = resumed_folder(spark, sf_dir)
+    before = product_index.create_index(folder)
+    product_index.verify(before, *probe)
+    after = refresh(folder, _delta_feeds(spark, sf_dir), DELTA).edition
+    product_index.verify(after, *probe)
+    is_new = (F.col("since") > before.number).alias("is_new")
+    return product_index.postings(after).select("kind", "term", "cve_id", is_new)
+
+
+def stored_score_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the dataset, and look up by id how each record on the exploited catalog was scored."""
+    folder, ids = new_data_folder(spark), read_table(spark, sf_dir, "kev_catalog")
+    maintenance.adopt(folder, table_path(sf_dir, "shard_rows"))
+    return search.score_provenance(maintenance.export_adopted(folder).rows_of(ids), ids)
 
 
 def catch_up_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -348,6 +411,12 @@ def reference_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracts.publish_links(files, new_folder(spark, "links"))
 
 
+def affected_version_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish each record's affected version ranges and commits, which the flat dataset leaves out."""
+    files, newer = (spread(read_table(spark, sf_dir, name)) for name in ("record_files", "range_files"))
+    return extracts.publish_ranges(revised_tree(files, newer), new_folder(spark, "ranges"))
+
+
 def new_data_folder(spark: SparkSession) -> DataFolder:
     return DataFolder(spark, new_folder(spark, "data"))
 
@@ -368,11 +437,13 @@ def _saved_state(spark: SparkSession, folder: str) -> RunState:
     return current_state(read_table(spark, folder, "run_states"))
 
 
-def _resumed(spark: SparkSession, folder: str, run_log: str | None = None) -> DataFolder:
+def resumed_folder(
+    spark: SparkSession, folder: str, run_log: str | None = None, piece_rows: int | None = None
+) -> DataFolder:
     """A new data folder that goes on from the stored dataset, snapshot and state."""
     rows, snapshot = table_path(folder, "shard_rows"), table_path(folder, "kev_snapshot")
-    state = _saved_state(spark, folder)
-    return maintenance.adopt(new_data_folder(spark), rows, snapshot, state, run_log).folder
+    target, state = new_data_folder(spark), _saved_state(spark, folder)
+    return maintenance.adopt(target, rows, snapshot, state, run_log, piece_rows).folder
 
 
 def _wanted(spark: SparkSession, folder: str) -> DataFrame:

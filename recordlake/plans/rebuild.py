@@ -17,6 +17,7 @@ from recordlake.operators.records import folder_year, published_records, scan_tr
 from recordlake.plans.options import Feeds, Options
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
+from recordlake.runtime.totals import tallied, tally, with_totals
 from recordlake.sinks.data_folder import Draft, Edition
 from recordlake.state import DESCRIPTION_CHARS_KEY, PARTIAL_KEY, UNFLAGGED_KEY
 
@@ -28,31 +29,34 @@ def rebuild(
 ) -> tuple[Counter, dict[int, int]]:
     """Replace the draft's dataset. Returns the records 'added', and those published per folder.
 
-    The tree is parsed once, into a scratch table that feeds the dataset, the quarantine and the
-    counts. Only flat rows are ever shuffled.
+    The tree is parsed once, into a scratch table that feeds the dataset and the quarantine, and
+    is counted on its way there. Only flat rows are ever shuffled.
     """
-    spark = draft.folder.spark
+    spark, usable = draft.folder.spark, F.col("problem").isNull()
     files = first_records(feeds, options.limit) if options.limit else feeds.tree()
+    year = F.when(~F.col("problem").eqNullSafe("unreadable"), F.col("folder_year"))
     with Scratch(spark) as scratch:
-        flat = scratch.table(flatten_tree(files, options.max_description_chars))
-        usable = F.col("problem").isNull()
+        flat, totals = with_totals(
+            scratch.table,
+            flatten_tree(files, options.max_description_chars),
+            added=F.count_if(usable),
+            years=tally(year),
+        )
         rejected = flat.where(~usable).select("file_path", "problem", "body")
-        published = flat.where(~F.col("problem").eqNullSafe("unreadable")).groupBy("folder_year")
         rows = dataset_rows(flat, index, options.bands)
-        per_year, _, _ = concurrently(
+        concurrently(
             spark,
-            published.agg(F.count("*"), F.count_if(usable)).collect,
-            lambda: draft.replace_dataset(rows, options.range_ids),
+            lambda: draft.replace_dataset(rows, totals["added"], options.piece_rows),
             lambda: draft.write_table(REJECTED_FILES, rejected),
         )
+        per_year = tallied(totals["years"], flat, year)
     shape = {
         DESCRIPTION_CHARS_KEY: options.max_description_chars,
         PARTIAL_KEY: bool(options.limit),
         UNFLAGGED_KEY: index is None,
     }
     draft.state = draft.state.with_bands(options.bands).updated(shape)
-    added = sum(count for _, _, count in per_year)
-    return Counter(added=added), {year: count for year, count, _ in per_year}
+    return Counter(added=totals["added"]), per_year
 
 
 def rejected_files(edition: Edition) -> DataFrame:

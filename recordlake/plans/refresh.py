@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from recordlake.operators.catalog import catalog_date, diff_catalog, index_catal
 from recordlake.operators.change_log import log_window, warn_about_errors
 from recordlake.operators.run_states import choose_mode
 from recordlake.operators.stats import render_report, warn_oversize
-from recordlake.plans import delta
+from recordlake.plans import delta, product_index
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.rebuild import rebuild
 from recordlake.plans.report import RUN_REPORT, RunReport
@@ -62,10 +63,15 @@ def refresh(
     feeds: Feeds,
     options: Options | None = None,
     after_step: Callable[[str], None] = log.info,
+    note: Mapping[str, Any] | None = None,
 ) -> RunResult:
-    """Bring the data folder up to date. `after_step` is told of each of `STEPS` once it is done."""
+    """Bring the data folder up to date. `after_step` is told of each of `STEPS` once it is done.
+
+    A `note` is added to the state, and so is saved exactly if the run is.
+    """
     options = options or Options()
     draft = folder.current().draft()
+    draft.state = draft.state.updated(note or {})
     with Scratch(folder.spark) as scratch:
         window, catalog = concurrently(
             folder.spark,
@@ -81,11 +87,12 @@ def refresh(
             for name in (delta.WANTED_IDS, delta.CHANGED_ROWS, delta.FAILED_FETCHES):
                 draft.withdraw(name)
         else:
-            changes = delta.plan_delta(draft, feeds, index, options)
-            counts, (failed, sample) = concurrently(
+            changes, failed = delta.plan_delta(draft, feeds, index, options)
+            counts = changes.counts
+            _, sample = concurrently(
                 folder.spark,
                 lambda: delta.merge_changes(draft, changes),
-                lambda: delta.failure_summary(draft),
+                lambda: delta.failure_sample(draft) if failed else [],
             )
             errors = {"log": window.pending_errors, "fetch": failed}
             findings = {"errors": errors, "failed_sample": sample}
@@ -109,8 +116,9 @@ def refresh_flags(
         today = Catalog.indexed(catalog, scratch)
         moves = diff_catalog(draft.flagged_by(), today.index)
         updates = merge.flag_updates(reflag(draft.rows_near(moves), moves))
-        counts = delta.merge_changes(draft, draft.write_table(delta.CHANGED_ROWS, updates))
-        return _finish(draft, "delta", counts, today, options, log.info)
+        changes = delta.write_changes(draft, updates)
+        delta.merge_changes(draft, changes)
+        return _finish(draft, "delta", changes.counts, today, options, log.info)
 
 
 def save_catalog(draft: Draft, catalog: Catalog) -> None:
@@ -128,6 +136,7 @@ def run_line(draft: Draft, mode: str, counts: Counter, day: str, suppressed: boo
 def publish(draft: Draft, options: Options, report: RunReport | None = None) -> Edition:
     """Write the statistics, log and report the run that the draft stands for, and commit it."""
     warn_oversize(draft.sizes(), options.max_shard_bytes)
+    product_index.renew(draft)
     draft.write_text(STATS_REPORT, render_report(draft.sizes(), options.run_utc))
     if report:
         draft.write_text(RUN_REPORT, report.to_json())
@@ -168,9 +177,10 @@ def _finish(
     """Write the change file and the snapshot of a merged draft, and publish it with its report."""
     changed_rows, day = draft.table(delta.CHANGED_ROWS, merge.CHANGE_SCHEMA), options.run_day
     changes = merge.change_file_rows(changed_rows, options.bands, F.lit(options.run_utc))
+    listed = {day: counts.total() if mode == "delta" else 0}
     files, _ = concurrently(
         draft.folder.spark,
-        lambda: draft.write_change_files(changes, [day], options.max_change_rows),
+        lambda: draft.write_change_files(changes, listed, options.max_change_rows),
         lambda: catalog and save_catalog(draft, catalog),
     )
     after_step("files written")

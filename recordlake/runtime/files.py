@@ -1,8 +1,6 @@
 """Small control files (state, logs, reports) on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -78,22 +76,11 @@ class Location:
         pending.rename(self)
 
     def rename(self, target: "Location") -> None:
-        """Give a file its final name, which must be free."""
+        """Give a file or folder its final name, which must be free."""
         system, path = self.handles()
         _, new_path = target.handles()
         if system.exists(new_path):
             raise FileExistsError(target.path)
+        system.mkdirs(new_path.getParent())
         if not system.rename(path, new_path):
             raise OSError(f"could not rename {self} to {target}")
-
-    def rename_all(self, new_paths: Mapping[str, str]) -> None:
-        """Give many files in this new folder their final paths."""
-        system, _ = self.handles()
-        as_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
-        def rename(old: str, new: str) -> None:
-            if not system.rename(as_path(old), as_path(new)):
-                raise OSError(f"could not rename {old} to {new}")
-
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(rename, new_paths.keys(), new_paths.values()))

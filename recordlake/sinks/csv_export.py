@@ -1,42 +1,32 @@
 """Byte-stable CSV files in natural id order.
 
-A shard is written in *pieces*, `<shard>.<digits>.csv`, one per range of ids and each with a header.
-A row's piece depends on nothing but its id and shard. So the same rows give the same files whatever
-their order or history, and a changed row changes no piece but its own.
+A shard is written in *pieces*, `<shard>.<digits>.csv`, each with a header. `operators.pieces` says
+where they are cut. The same rows give the same files whatever their order or history.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS, STORED_COLUMNS, text_schema
-from recordlake.functions.csv_text import file_stem, header_line, name_of_stem
+from recordlake.functions import csv_text
+from recordlake.functions.csv_text import csv_line, file_stem, header_line, name_of_stem
 from recordlake.functions.dates import run_day
-from recordlake.functions.ids import RANGE_IDS, id_range, natural_key
+from recordlake.functions.ids import natural_key
+from recordlake.operators.pieces import cut_into_pieces, fitting_target
+from recordlake.runtime.bulk_files import run, send_with_tasks, with_lines_written
 from recordlake.runtime.files import Location
 from recordlake.sources.files import read_csv
 from recordlake.sources.tables import empty_table
 
+send_with_tasks(__name__)
+send_with_tasks(csv_text.__name__)
+
 CHANGE_FILE_PREFIX = "changes_"
 MAX_CHANGE_ROWS = 50_000
 
-# Minimal quoting, doubled inner quotes, nothing trimmed. The writer would also quote a leading
-# comment character, so that is set to one which is quoted anyway.
-_WRITER_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "comment": ",",
-    "compression": "none",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 0,
-}
-
 
 class ChangeFile(NamedTuple):
     """A day's change file. If `suppressed`, it holds only its header."""
@@ -46,35 +36,46 @@ class ChangeFile(NamedTuple):
     suppressed: bool
 
 
-def piece_of(range_ids: int = RANGE_IDS) -> Column:
-    """The name of a row's piece. Within a shard, names sort as their ids do."""
-    return F.concat_ws(".", "shard", id_range("cve_id", range_ids))
-
-
-def shard_of(piece: str) -> str:
-    return piece.rpartition(".")[0]
+def write_shards(rows: DataFrame, folder: Location, piece_rows: int | None = None) -> None:
+    """Export dataset rows to a new folder, in pieces of about `piece_rows`, with one shuffle."""
+    row_count = rows.count()
+    lines = rows.select("cve_id", "shard", csv_line(*COLUMNS).alias("line"))
+    cut = cut_into_pieces(lines, piece_rows or fitting_target(row_count), row_count)
+    run(_with_pieces_written(cut, folder))
 
 
-def range_of(piece: str) -> str:
-    return piece.rpartition(".")[2]
+def exported(rows: DataFrame, folder: Location, piece_rows: int, row_count: int) -> DataFrame:
+    """About `row_count` dataset rows again, which are exported as the result is computed.
 
-
-def write_shards(rows: DataFrame, folder: Location, range_ids: int = RANGE_IDS) -> dict[str, str]:
-    """Export dataset rows to a new folder, with one shuffle. Returns the file of each piece."""
-    return _write_groups(rows, folder, piece_of(range_ids), COLUMNS, _piece_file)
+    Each row gets its `section`, its `piece` and that one's `head`, and the `line_bytes` and
+    `line_hash` of its CSV.
+    """
+    cut = (
+        cut_into_pieces(rows.select(*STORED_COLUMNS).fillna(""), piece_rows, row_count)
+        .withColumn("line", csv_line(*COLUMNS))
+        .withColumns({"line_bytes": F.expr("octet_length(line) + 1L"), "line_hash": F.xxhash64("line")})
+    )
+    return _with_pieces_written(cut, folder)
 
 
 def write_change_files(
-    changes: DataFrame, folder: Location, days: Sequence[str] = (), max_rows: int = MAX_CHANGE_ROWS
+    changes: DataFrame,
+    folder: Location,
+    counts: Mapping[str, int] | None = None,
+    max_rows: int = MAX_CHANGE_ROWS,
 ) -> dict[str, ChangeFile]:
-    """Write `changes_<day>.csv` into a new folder, for each run day in `changes` or in `days`.
+    """Write `changes_<day>.csv` into a new folder, for each run day in `changes`.
 
+    A caller who knows the `counts` of changes per day spares a job, and may name days without any.
     A day with more than `max_rows` changes gets only a header, as a list that long helps nobody.
     """
     day = run_day("run_utc")
-    counts = dict.fromkeys(days, 0) | dict(changes.groupBy(day).count().collect())
+    counts = dict(changes.groupBy(day).count().collect()) if counts is None else counts
     if listed := [one for one, count in counts.items() if 0 < count <= max_rows]:
-        _write_groups(changes.where(day.isin(listed)), folder, day, CHANGE_COLUMNS, _change_file)
+        keyed = day.alias("file"), natural_key("cve_id").alias("key")
+        lines = changes.where(day.isin(listed)).select(*keyed, csv_line(*CHANGE_COLUMNS).alias("line"))
+        in_order = lines.repartition("file").sortWithinPartitions(*lines.columns).drop("key")
+        run(with_lines_written(folder, in_order, header_line(*CHANGE_COLUMNS), _change_file))
     for one in counts.keys() - listed:
         (folder / _change_file(one)).write_text(header_line(*CHANGE_COLUMNS))
     return {
@@ -95,51 +96,32 @@ def numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """The dataset rows of an export, each with its `line_no` in its shard."""
     # A file is always read from start to end by the same task, so these ids count its lines.
     rows = read_shards(spark, folder).withColumn("_id", F.monotonically_increasing_id())
-    pieces = Window.partitionBy("shard").orderBy("file_name")
+    pieces = Window.partitionBy("shard").orderBy(natural_key("some_id"))
     lines_before = F.sum("lines").over(pieces) - F.col("lines")
     shifts = (
         rows.groupBy("shard", "file_name")
-        .agg(F.count("*").alias("lines"), F.min("_id").alias("first_id"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("_id").alias("first_id"),
+            F.min("cve_id").alias("some_id"),
+        )
         .select("file_name", (lines_before + 1 - F.col("first_id")).alias("_shift"))
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
     return rows.join(shifts, "file_name").select("shard", line_no, *COLUMNS)
 
 
+def _with_pieces_written(cut: DataFrame, folder: Location) -> DataFrame:
+    """The rows again, with the name of their file as `piece`."""
+    keyed = cut.withColumn("file", F.concat_ws(".", "shard", "digits")).drop("digits")
+    named = with_lines_written(folder, keyed, header_line(*COLUMNS), _piece_file)
+    return named.withColumnRenamed("file", "piece")
+
+
 def _piece_file(piece: str) -> str:
-    return f"{file_stem(shard_of(piece))}.{range_of(piece)}.csv"
+    shard, _, digits = piece.rpartition(".")
+    return f"{file_stem(shard)}.{digits}.csv"
 
 
 def _change_file(day: str) -> str:
     return f"{file_stem(CHANGE_FILE_PREFIX + day)}.csv"
-
-
-def _write_groups(
-    frame: DataFrame,
-    folder: Location,
-    group: Column,
-    columns: Sequence[str],
-    file_name: Callable[[str], str],
-) -> dict[str, str]:
-    """Write each group's rows as one sorted file in `folder`, and return the groups' files."""
-    key, staging = natural_key("cve_id"), folder / f"_{uuid.uuid4().hex}"
-    # In hexadecimal, any name is safe as that of a folder, and can be read back from it.
-    part = F.concat(F.lit("x"), F.hex(group))
-    (
-        frame.withColumns({"part": part, "_year": key.year, "_sequence": key.sequence})
-        .repartition("part")
-        .sortWithinPartitions("part", "_year", "_sequence", *columns)
-        .select("part", *columns)
-        .write.partitionBy("part")
-        .options(**_WRITER_OPTIONS)
-        .csv(staging.path)
-    )
-    written = {
-        bytes.fromhex(path.split("/")[-2].removeprefix("part=x")).decode(): path
-        for path in staging.glob("*/*.csv")
-    }
-    files = {name: (folder / file_name(name)).path for name in written}
-    folder.rename_all({written[name]: files[name] for name in files})
-    system, emptied = staging.handles()
-    system.delete(emptied, True)
-    return files

@@ -1,76 +1,86 @@
 """The data folder: the published dataset with its change files, reports and run state.
 
-    state/00000007.json      the run state, which also lists the files of this edition
+    state/00000007.json      the run state, with a line of figures per shard
     runs/00000007-1f0c…/     what one run wrote
-        shards/….csv         the pieces that it touched: a file per shard and range of ids
-        rows/                the same rows as Parquet
+        shards/….csv         the pieces that it touched
+        pieces/              the table of all current pieces, whichever run wrote them
         changes/….csv        the day's change file
         kev_snapshot/  quarantine/  CHANGELOG.md  STATS.md  report.json
+    rows/run=…/section=…/    the same pieces as one partitioned Parquet table
 
-A run writes only into its own folder and saves the state last. Until then readers see the
-previous edition, so a run can stop anywhere and simply be started again. Whatever a run leaves
-untouched stays where an earlier run wrote it.
+A run writes only under its own name and saves the state last. Until then readers see the previous
+edition, so a run can stop anywhere and simply be started again. Whatever a run leaves untouched
+stays where an earlier run wrote it.
+
+The current rows are those that join the table of pieces. Spark's dynamic partition pruning turns a
+choice of pieces into a choice of folders, so no list of pieces is ever collected.
 """
 
 import copy
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from pathlib import PurePosixPath
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.columns import STORED_COLUMNS
-from recordlake.functions.expressions import is_among
-from recordlake.functions.ids import RANGE_IDS, id_range
-from recordlake.operators.stats import ShardSize, collect_sizes, combined, measure_shards
+from recordlake.functions.expressions import constant, is_among
+from recordlake.functions.ids import id_year
+from recordlake.operators.merge import apply_changes
+from recordlake.operators.pieces import fitting_target, pieces_around, touched_places
+from recordlake.operators.stats import HEADER_BYTES, ShardSize, collect_sizes, measure_shards
+from recordlake.runtime.bulk_files import list_files
 from recordlake.runtime.files import Location
-from recordlake.runtime.scratch import written
+from recordlake.runtime.scratch import Scratch, written
+from recordlake.runtime.totals import with_totals
 from recordlake.sinks import csv_export
 from recordlake.sinks.commits import Commits
-from recordlake.sinks.csv_export import piece_of, range_of, shard_of
+from recordlake.sinks.id_tables import id_writer, rows_with_ids
 from recordlake.sources.tables import SCHEMAS, empty_table
 from recordlake.state import UNFLAGGED_KEY, RunLine, RunState
 
 MANIFEST_KEY = "published_files"
-SNAPSHOT, RUN_LOG, STATS_REPORT = "kev_snapshot", "CHANGELOG.md", "STATS.md"
-
-_OWN_TABLE = f"{SCHEMAS['shard_rows']}, piece string"
-_RUN_LOG_HEAD = "# Run log\n\nOldest first: day, mode, rows added / updated / removed, total.\n\n"
+PIECES, SNAPSHOT, RUN_LOG, STATS_REPORT = "pieces", "kev_snapshot", "CHANGELOG.md", "STATS.md"
 
+# A piece is named by its CSV file. Its `bytes` are those of its rows, without the header.
+PIECE_SCHEMA = """run string, section int, piece string, shard string, head string,
+    rows bigint, bytes bigint, checksum bigint, year_min int, year_max int"""
 
-class Piece(NamedTuple):
-    """The rows of a shard in one range of ids: their Parquet `table`, their `csv`, their size.
+# The places of up to so many pieces are broadcast. Beyond that, Spark chooses the join by size.
+MAX_BROADCAST_PIECES = 4_000_000
 
-    The table may hold other pieces too, also outdated ones. An adopted piece has no CSV at first.
-    """
-
-    table: str
-    csv: str | None
-    size: ShardSize
+_PLACE = ["run", "section", "piece"]
+_ROWS_SCHEMA = f"""{SCHEMAS["shard_rows"]}, piece string, head string,
+    line_bytes bigint, line_hash bigint, run string, section int"""
+_MIN_GROUP_ROWS = 1000
+_RUN_LOG_HEAD = "# Run log\n\nOldest first: day, mode, rows added / updated / removed, total.\n\n"
 
 
 @dataclass
 class Manifest:
-    """Where the parts of an edition lie. Paths inside the data folder are relative to it."""
+    """Where the parts of an edition lie. Paths inside the data folder are relative to it.
+
+    Attributes:
+        piece_rows: The target size of a piece; None until the folder has held a dataset.
+        piece_count: How many pieces there are.
+        runs: The runs that wrote them.
+        sizes: The figures of every shard.
+        adopted_table: A table elsewhere, in which the `adopted_shards` still lie.
+    """
 
-    range_ids: int = RANGE_IDS
-    pieces: dict[str, Piece] = field(default_factory=dict)
+    piece_rows: int | None = None
+    piece_count: int = 0
+    runs: list[str] = field(default_factory=list)
+    sizes: dict[str, ShardSize] = field(default_factory=dict)
+    adopted_table: str | None = None
+    adopted_shards: list[str] = field(default_factory=list)
     change_files: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        saved = self.pieces.items()
-        self.pieces = {name: Piece(*paths, ShardSize(*size)) for name, (*paths, size) in saved}
-
-    def paths(self) -> set[str]:
-        of_pieces = (path for piece in self.pieces.values() for path in (piece.table, piece.csv))
-        return {*of_pieces, *self.change_files.values(), *self.outputs.values()} - {None}
+        self.sizes = {shard: ShardSize(*size) for shard, size in self.sizes.items()}
 
 
 class DataFolder:
@@ -86,37 +96,42 @@ class DataFolder:
     def edition(self, number: int) -> "Edition":
         saved = json.loads(self.commits.read(number)) if number else {}
         listed = saved.pop(MANIFEST_KEY, {})
-        if "shard_tables" in listed:
-            raise ValueError(
-                f"{self.root} has the layout of version 0.1; rebuild into a new folder"
-            )
+        if listed and "piece_rows" not in listed:
+            raise ValueError(f"{self.root} has a layout before version 0.3; use a new folder")
         return Edition(self, number, RunState().updated(saved), Manifest(**listed))
 
-    def superseded(self, keep_editions: int = 1) -> list[str]:
+    def superseded(self, keep_editions: int = 1) -> Iterator[str]:
         """The files and folders that none of the last editions uses, for a retention job to remove.
 
         What a run in progress has written is not among them.
         """
         if keep_editions < 1:
             raise ValueError("the current edition must be kept")
-        last = self.commits.last_number()
-        kept = map(self.edition, range(max(last - keep_editions, 0) + 1, last + 1))
-        used = {PurePosixPath(path) for edition in kept for path in edition.manifest.paths()}
-        partly_used = {parent for path in used for parent in path.parents}
-
-        def unused(path: PurePosixPath) -> Iterator[str]:
-            if path in partly_used:
-                for name in (self.root / str(path)).names():
-                    yield from unused(path / name)
-            elif path not in used and path.name != "_SUCCESS":
-                yield self.locate(str(path))
-
-        finished = (name for name in (self.root / "runs").names() if name < f"{last + 1:08d}")
-        return [path for name in finished for path in unused(PurePosixPath("runs", name))]
+        last, path = self.commits.last_number(), F.col("file_path")
+        used = empty_table(self.spark, "file_path string")
+        for number in range(max(last - keep_editions, 0) + 1, last + 1):
+            used = used.union(self.edition(number).used_paths())
+        needed = _with_ancestors(used).groupBy("ancestor")
+        needed = needed.agg(F.bool_or(F.col("ancestor") == path).alias("wholly"))
+
+        run_number = F.regexp_extract(path, "^(?:runs/|rows/run=)([0-9]+)-", 1).try_cast("int")
+        files = list_files(self.root).where((run_number <= last) & ~path.rlike("/[._][^/]*$"))
+        unused = (
+            _with_ancestors(files)
+            .join(needed, "ancestor", "left")
+            .groupBy("file_path")
+            .agg(
+                F.bool_or("wholly").eqNullSafe(True).alias("is_used"),
+                F.min(F.when(F.isnull("wholly"), F.col("ancestor"))).alias("top"),
+            )
+            .where("NOT is_used")
+        )
+        tops = unused.select("top").distinct().orderBy("top").toLocalIterator()
+        return (self.locate(top) for (top,) in tops)
 
     def locate(self, path: str) -> str:
         """The full form of a manifest path."""
-        return (self.root / path).path if _is_inside(path) else path
+        return (self.root / path).path if path.startswith(("runs/", "rows/")) else path
 
 
 @dataclass
@@ -130,57 +145,57 @@ class Edition:
 
     @property
     def shards(self) -> list[str]:
-        return list(self._by_shard())
-
-    def id_range(self) -> Column:
-        """The range of `cve_id`, as this dataset is divided."""
-        return id_range("cve_id", self.manifest.range_ids)
+        return sorted(self.manifest.sizes)
 
-    def rows(self, ranges: Collection[str] | None = None) -> DataFrame:
-        """The dataset, or its rows in some ranges of ids. No other range's file is opened."""
-        if ranges is None:
-            return self.piece_rows(self.manifest.pieces)
-        wanted = set(ranges)
-        return self.piece_rows(name for name in self.manifest.pieces if range_of(name) in wanted)
+    def sizes(self) -> dict[str, ShardSize]:
+        return dict(sorted(self.manifest.sizes.items()))
 
-    def rows_near(self, ids: DataFrame) -> DataFrame:
-        """The rows in the ranges of these `cve_id`s, which include any rows that they have."""
-        return self.rows(ids.agg(F.collect_set(self.id_range())).first()[0])
-
-    def piece_rows(self, names: Iterable[str]) -> DataFrame:
-        """The rows of the named pieces. A missing piece is empty."""
-        spark, pieces = self.folder.spark, self.manifest.pieces
-        tables = {name: pieces[name].table for name in names if name in pieces}
-        own = {name: table for name, table in tables.items() if _is_inside(table)}
-        parts = [empty_table(spark, SCHEMAS["shard_rows"])]
-        if own:
-            files = sorted(map(self.folder.locate, set(own.values())))
-            found = spark.read.schema(_OWN_TABLE).parquet(*files)
-            places = [f"{PurePosixPath(table).name}/{name}" for name, table in own.items()]
-            parts.append(found.where(is_among(_place(), places)).select(*STORED_COLUMNS))
-        if adopted := tables.keys() - own.keys():
-            found = spark.read.schema(SCHEMAS["shard_rows"]).parquet(tables[min(adopted)])
-            parts.append(found.where(is_among(piece_of(self.manifest.range_ids), adopted)))
-        return reduce(DataFrame.unionByName, parts)
+    def pieces(self) -> DataFrame:
+        """A row of `PIECE_SCHEMA` for each piece. An adopted shard has none yet."""
+        return self.table(PIECES, PIECE_SCHEMA)
 
-    def sizes(self) -> dict[str, ShardSize]:
-        by_shard = self._by_shard().items()
-        return {shard: combined(piece.size for piece in pieces) for shard, pieces in by_shard}
+    def rows(self) -> DataFrame:
+        """The dataset."""
+        return self._rows_in(self.pieces(), self.shards)
 
-    def shard_files(self) -> dict[str, list[str]]:
-        """The CSV files of each shard, in order."""
-        if not all(piece.csv for piece in self.manifest.pieces.values()):
+    def rows_near(self, ids: DataFrame) -> DataFrame:
+        """A part of the dataset that includes any rows with these `cve_id`s, in whichever shard."""
+        shard = F.explode(constant(self.shards, "array<string>")).alias("shard")
+        places = ids.select("cve_id", shard, F.lit(False).alias("just_before"))
+        return self._rows_in(self._pieces_around(places), self.shards)
+
+    def rows_of(self, ids: DataFrame) -> DataFrame:
+        """The rows with these `cve_id`s. A few ids cost about one row group each."""
+        return rows_with_ids(self.rows_near(ids), ids)
+
+    def piece_rows(self, pieces: DataFrame) -> DataFrame:
+        """The rows of some of the `pieces`, each with its `piece`."""
+        # No piece is empty, but Spark prunes by a join only if its other side has a filter.
+        places = pieces.where(F.col("rows") > 0).select(*_PLACE)
+        if self.manifest.piece_count <= MAX_BROADCAST_PIECES:
+            places = F.broadcast(places)
+        stored = self._written_by(self.manifest.runs)
+        return stored.join(places, _PLACE, "left_semi").select(*STORED_COLUMNS, "piece")
+
+    def csv_files(self) -> DataFrame:
+        """The `pieces` of the whole dataset, each with its `file_path` inside the data folder."""
+        if self.manifest.adopted_shards:
             raise ValueError("some adopted rows have no CSV yet: call maintenance.export_adopted")
-        return {
-            shard: [self.folder.locate(piece.csv) for piece in pieces]
-            for shard, pieces in self._by_shard().items()
-        }
+        return self.pieces().withColumn("file_path", csv_path())
 
     def change_files(self) -> dict[str, str]:
         """The change file of each run day."""
         files = sorted(self.manifest.change_files.items())
         return {day: self.folder.locate(path) for day, path in files}
 
+    def used_paths(self) -> DataFrame:
+        """The `file_path` of every file or whole folder that this edition needs."""
+        named = [*self.manifest.change_files.values(), *self.manifest.outputs.values()]
+        outputs = self.folder.spark.range(1).select(F.explode(constant(named, "array<string>")))
+        section = F.format_string("rows/run=%s/section=%d", "run", "section")
+        of_pieces = self.pieces().select(F.explode(F.array(csv_path(), section)))
+        return outputs.union(of_pieces).toDF("file_path")
+
     def output_path(self, name: str) -> str | None:
         """Where the table or text called `name` was last written, if ever."""
         path = self.manifest.outputs.get(name)
@@ -208,87 +223,101 @@ class Edition:
     def draft(self) -> "Draft":
         """Begin the next edition as a copy of this one."""
         number = self.number + 1
-        run = f"runs/{number:08d}-{uuid.uuid4().hex[:12]}"
+        run = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         return Draft(self.folder, number, self.state, copy.deepcopy(self.manifest), run)
 
-    def _by_shard(self) -> dict[str, list[Piece]]:
-        grouped = defaultdict(list)
-        for name, piece in sorted(self.manifest.pieces.items()):
-            grouped[shard_of(name)].append(piece)
-        return dict(sorted(grouped.items()))
+    def _pieces_around(self, places: DataFrame) -> DataFrame:
+        count = self.manifest.piece_count
+        return pieces_around(places, self.pieces(), count) if count else self.pieces()
+
+    def _rows_in(self, pieces: DataFrame, shards: Collection[str]) -> DataFrame:
+        """The rows of the `pieces`, and of those `shards` that are adopted."""
+        spark, schema = self.folder.spark, SCHEMAS["shard_rows"]
+        rows = empty_table(spark, schema)
+        if self.manifest.piece_count:
+            rows = self.piece_rows(pieces).drop("piece")
+        if adopted := set(shards).intersection(self.manifest.adopted_shards):
+            table = spark.read.schema(schema).parquet(self.manifest.adopted_table)
+            rows = rows.union(table.where(is_among(F.col("shard"), adopted)))
+        return rows
+
+    def _written_by(self, runs: Collection[str]) -> DataFrame:
+        """All rows that these runs have stored, whether they are still current or not."""
+        spark, table = self.folder.spark, self.folder.root / "rows"
+        if not runs:
+            return empty_table(spark, _ROWS_SCHEMA)
+        reader = spark.read.schema(_ROWS_SCHEMA).option("basePath", table.path)
+        return reader.parquet(*(f"{table}/run={run}" for run in runs))
 
 
 @dataclass
 class Draft(Edition):
-    """An edition in the making, which nobody else sees before `commit`."""
+    """An edition in the making, which nobody else sees before `commit`.
+
+    It `is_replaced` once its rows no longer follow from those of the edition before by changes.
+    """
 
     run: str
+    is_replaced: bool = False
+
+    def replace_dataset(self, rows: DataFrame, row_count: int, piece_rows: int | None) -> None:
+        """Let about `row_count` `rows` take the place of all shards.
 
-    def replace_dataset(self, rows: DataFrame, range_ids: int) -> None:
-        """Let `rows` take the place of all shards, in ranges of `range_ids` ids."""
-        self.manifest.range_ids = range_ids
-        self.replace_pieces(rows, list(self.manifest.pieces))
+        Without `piece_rows` the dataset keeps its target size, and a new one gets one that fits.
+        """
+        self._clear(piece_rows or self.manifest.piece_rows or fitting_target(row_count))
+        self._store(rows, row_count, kept=self.pieces())
 
-    def replace_pieces(self, rows: DataFrame, names: Collection[str]) -> None:
-        """Let `rows` take the place of the named pieces. Pieces and shards left empty vanish.
+    def adopt_table(self, path: str, piece_rows: int | None = None) -> None:
+        """Take an existing Parquet table of dataset rows as the dataset, without copying it.
 
-        The table is made from the CSV files. So it needs no shuffle of its own, and each piece
-        lies in exactly one of its files.
+        Each of its shards is cut into pieces by the first run that changes it.
         """
-        spark, exported, table = self.folder.spark, self._own("shards"), self._own("rows").path
-        files = csv_export.write_shards(rows, exported, self.manifest.range_ids)
-        for name in names:
-            self.manifest.pieces.pop(name, None)
-        if clashes := sorted(files.keys() & self.manifest.pieces.keys()):
-            raise ValueError(f"rows belong to pieces that are not being replaced: {clashes}")
-        if files:
-            piece = piece_of(self.manifest.range_ids).alias("piece")
-            read_back = csv_export.read_shards(spark, exported).select(*STORED_COLUMNS, piece)
-            read_back.write.option("maxRecordsPerFile", 0).parquet(table)
-            measured = measure_shards(spark.read.schema(_OWN_TABLE).parquet(table), _place())
-            for place, size in collect_sizes(measured).items():
-                file, _, name = place.partition("/")
-                paths = f"{self.run}/rows/{file}", self._relative(files[name])
-                self.manifest.pieces[name] = Piece(*paths, size)
-        self._update_figures()
-
-    def adopt_table(self, path: str) -> None:
-        """Take an existing Parquet table of dataset rows as the dataset, without copying it."""
         table = Location(self.folder.spark, path).qualified()
         rows = self.folder.spark.read.schema(SCHEMAS["shard_rows"]).parquet(table)
-        sizes = collect_sizes(measure_shards(rows, piece_of(self.manifest.range_ids)))
-        self.manifest.pieces = {name: Piece(table, None, size) for name, size in sizes.items()}
-        self._update_figures()
+        sizes = collect_sizes(measure_shards(rows))
+        self._clear(piece_rows or fitting_target(sum(size.rows for size in sizes.values())))
+        self.manifest.adopted_table, self.manifest.adopted_shards = table, sorted(sizes)
+        self._set_sizes(sizes)
 
     def export_adopted(self) -> None:
-        """Write the CSV files of the adopted pieces that no run has touched."""
-        pieces = self.manifest.pieces
-        rows = self.piece_rows(name for name, piece in pieces.items() if not piece.csv)
-        files = csv_export.write_shards(rows, self._own("adopted"), self.manifest.range_ids)
-        for name, path in files.items():
-            pieces[name] = pieces[name]._replace(csv=self._relative(path))
+        """Cut all adopted shards into pieces."""
+        self._rewrite(self.pieces().limit(0), self.shards, lambda rows: rows, row_count=0)
+
+    def merge(self, changes: DataFrame, shards: Collection[str], added: int) -> None:
+        """Apply a stored table of `changes` to these `shards`, by rewriting the pieces around them.
+
+        Pieces and shards that are left empty vanish.
+        """
+        with Scratch(self.folder.spark) as scratch:
+            touched, row_count = self.pieces(), added
+            if self.manifest.piece_count:
+                around = self._pieces_around(touched_places(changes, self.manifest.piece_rows))
+                touched, totals = with_totals(scratch.table, around, rows=F.sum("rows"))
+                row_count += totals["rows"] or 0
+            self._rewrite(touched, shards, lambda rows: apply_changes(rows, changes), row_count)
 
     def write_change_files(
         self,
         changes: DataFrame,
-        days: Sequence[str] = (),
+        counts: Mapping[str, int] | None = None,
         max_rows: int = csv_export.MAX_CHANGE_ROWS,
     ) -> dict[str, csv_export.ChangeFile]:
         """Write a change file per day, in the place of any earlier file of that day."""
-        files = csv_export.write_change_files(changes, self._own("changes"), days, max_rows)
+        files = csv_export.write_change_files(changes, self._own("changes"), counts, max_rows)
         for day, file in files.items():
-            self.manifest.change_files[day] = self._relative(file.path)
+            self.manifest.change_files[day] = file.path.removeprefix(f"{self.folder.root}/")
         return files
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table in the place of the last one called `name`, and return it."""
-        table = written(frame, self._own(name).path)
-        self.manifest.outputs[name] = f"{self.run}/{name}"
+        table = written(frame, self._own(name).path, *partition_by)
+        self.manifest.outputs[name] = f"runs/{self.run}/{name}"
         return table
 
     def write_text(self, name: str, text: str) -> None:
         self._own(name).write_text(text)
-        self.manifest.outputs[name] = f"{self.run}/{name}"
+        self.manifest.outputs[name] = f"runs/{self.run}/{name}"
 
     def withdraw(self, name: str) -> None:
         """Leave the table or text called `name` out of this edition."""
@@ -304,23 +333,60 @@ class Draft(Edition):
         self.folder.commits.write(self.number, document.to_json())
         return Edition(self.folder, self.number, self.state, copy.deepcopy(self.manifest))
 
-    def _update_figures(self) -> None:
-        figures = {name: size._asdict() for name, size in self.sizes().items()}
-        total_rows = sum(size["rows"] for size in figures.values())
+    def _clear(self, piece_rows: int) -> None:
+        self.withdraw(PIECES)
+        self.is_replaced, manifest = True, self.manifest
+        manifest.piece_rows, manifest.piece_count, manifest.runs = piece_rows, 0, []
+        manifest.adopted_table, manifest.adopted_shards = None, []
+
+    def _rewrite(
+        self,
+        pieces: DataFrame,
+        shards: Collection[str],
+        edit: Callable[[DataFrame], DataFrame],
+        row_count: int,
+    ) -> None:
+        """Store the edited rows of `pieces`, about `row_count`, and of the adopted `shards`."""
+        manifest, rows = self.manifest, edit(self._rows_in(pieces, shards))
+        row_count += sum(manifest.sizes[one].rows for one in manifest.adopted_shards if one in shards)
+        manifest.adopted_shards = [one for one in manifest.adopted_shards if one not in shards]
+        manifest.piece_rows = manifest.piece_rows or fitting_target(row_count)
+        self._store(rows, row_count, kept=self.pieces().join(pieces, _PLACE, "left_anti"))
+
+    def _store(self, rows: DataFrame, row_count: int, kept: DataFrame) -> None:
+        """Write `rows` as CSV and Parquet from one shuffle, and list their pieces beside `kept`."""
+        manifest, target = self.manifest, self.folder.root / "rows" / f"run={self.run}"
+        exported = csv_export.exported(rows, self._own("shards"), manifest.piece_rows, row_count)
+        id_writer(exported, "section", max(manifest.piece_rows, _MIN_GROUP_ROWS)).parquet(target.path)
+
+        year = id_year("cve_id")
+        by_piece = self._written_by([self.run]).groupBy(*_PLACE, "shard", "head")
+        figures = F.count("*"), F.sum("line_bytes"), F.bit_xor("line_hash"), F.min(year), F.max(year)
+        by_shard = self.write_table(PIECES, kept.union(by_piece.agg(*figures))).groupBy("shard")
+        size = F.sum("rows"), F.sum("bytes") + HEADER_BYTES, F.min("year_min"), F.max("year_max")
+        found = by_shard.agg(F.count("*"), F.collect_set("run"), *size).collect()
+        manifest.piece_count = sum(count for _, count, *_ in found)
+        manifest.runs = sorted({run for _, _, runs, *_ in found for run in runs})
+        adopted = {shard: manifest.sizes[shard] for shard in manifest.adopted_shards}
+        self._set_sizes(adopted | {shard: ShardSize(*size) for shard, _, _, *size in found})
+
+    def _set_sizes(self, sizes: dict[str, ShardSize]) -> None:
+        self.manifest.sizes = sizes
+        figures = {shard: size._asdict() for shard, size in self.sizes().items()}
+        total_rows = sum(size.rows for size in sizes.values())
         self.state = self.state.updated({"shards": figures, "total_rows": total_rows})
 
     def _own(self, name: str) -> Location:
-        return self.folder.root / self.run / name
-
-    def _relative(self, path: str) -> str:
-        return path.removeprefix(f"{self.folder.root}/")
+        return self.folder.root / "runs" / self.run / name
 
 
-def _place() -> Column:
-    """A stored row's file and piece. It is current if the manifest pairs the two."""
-    return F.concat_ws("/", "_metadata.file_name", "piece")
+def csv_path() -> Column:
+    """Where a piece's CSV file lies inside the data folder."""
+    return F.format_string("runs/%s/shards/%s", "run", "piece")
 
 
-def _is_inside(path: str) -> bool:
-    """Whether a manifest path was written by a run, and not adopted from elsewhere."""
-    return path.startswith("runs/")
+def _with_ancestors(paths: DataFrame) -> DataFrame:
+    """Each `file_path` with every `ancestor` from a run's folder down, itself included."""
+    depths = F.sequence(F.lit(2), F.size(F.split("file_path", "/")))
+    listed = paths.withColumn("depth", F.explode(depths))
+    return listed.selectExpr("file_path", "substring_index(file_path, '/', depth) AS ancestor")

@@ -1,20 +1,26 @@
-"""Publishing an edition as plain files, for tools that read `shards/*.csv` by pattern.
+"""Publishing an edition as plain files, for tools that read `shards/*.csv` by pattern or by name.
 
 `sources.plain_folder` describes the layout.
 """
 
-import json
+import logging
 import math
 import posixpath
-import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlake.columns import STORED_COLUMNS
-from recordlake.runtime.bulk_files import write_files
+from recordlake.columns import CHANGE_COLUMNS, COLUMNS, STORED_COLUMNS
+from recordlake.functions.csv_text import file_stem, header_line
+from recordlake.functions.expressions import constant, is_among
+from recordlake.functions.text import matches
+from recordlake.operators.pieces import piece_order
+from recordlake.operators.stats import HEADER_BYTES, MAX_SHARD_BYTES, warn_oversize
+from recordlake.runtime.bulk_files import list_files, run, with_lines_written, write_files
 from recordlake.runtime.files import Location
-from recordlake.sinks.csv_export import read_shards
+from recordlake.runtime.large_files import assemble
+from recordlake.runtime.scratch import Scratch
+from recordlake.runtime.totals import with_totals
 from recordlake.sinks.data_folder import RUN_LOG, Edition
 from recordlake.sources.plain_folder import (
     CHANGE_FILE,
@@ -22,114 +28,182 @@ from recordlake.sources.plain_folder import (
     SHARD_FILE,
     SNAPSHOT_FILE,
     STATE_FILE,
+    read_shard_rows,
 )
+from recordlake.sources.tables import empty_table
 
-# Says which file of the data folder each CSV is a copy of, so that unchanged ones are skipped.
-_COPIES_FILE = ".copies.json"
-_FILES = "file_path string, text string, copy_of string"
+log = logging.getLogger(__name__)
 
+# The record of the files that publications have written, each with a `version` of its content.
+# The version is null if that is not known, as while the file is being replaced.
+_RECORD_FILE = ".published/files.json"
+_RECORD = "file_path string, version string"
+_EMPTIED = "emptied"
 
-class OutdatedFiles(RuntimeError):
-    """The folder holds files of the layout that the edition lacks, and someone else wrote them."""
+_PART = "file_path: string, version: string, offset: bigint, source: string, begin: bigint, end: bigint"
+_BAND_NAME = "cve_-?[0-9]+_(?:and_before|to_now|to_-?[0-9]+)"
+
+
+class ForeignFiles(RuntimeError):
+    """Someone else wrote files that a publication would overwrite, or whose rows it would double."""
 
 
 class PlainFolder:
     """A folder in which each publication takes the place of the last.
 
-    Files are replaced one by one and the state last, so a reader may see a mix of two editions
-    meanwhile. After a stop, publish again.
+    With `whole_shards`, each shard is one file, `shards/<shard>.csv`. Otherwise it lies in its
+    pieces, of which a small delta changes only a few.
+
+    A publication knows the earlier ones only from the folder's record. Files are replaced one by
+    one and the state last, so a reader sees whole files, but meanwhile perhaps of two editions.
+    After a stop, publish again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_piece_ids: int = 100_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        whole_shards: bool = False,
+        max_shard_bytes: int = MAX_SHARD_BYTES,
+        snapshot_piece_ids: int = 100_000,
+    ):
         self.spark = spark
         self.root = Location(spark, path)
+        self.whole_shards = whole_shards
+        self.max_shard_bytes = max_shard_bytes
         self.snapshot_piece_ids = snapshot_piece_ids
-        self._made: set[str] = set()
 
-    def publish(self, edition: Edition) -> list[str]:
-        """Bring the folder up to date, and return the CSV files that had to be written for it.
+    def publish(self, edition: Edition) -> int:
+        """Bring the folder up to date, and return how many CSV files had to be written for it.
 
-        A file that the edition no longer has is removed if this object created it. Any other
-        is left alone: `OutdatedFiles` then names it before anything is written.
+        Nothing is ever deleted. A CSV that the edition no longer has, as after a change of bands,
+        is left with just its header. Files that no publication wrote are not touched; if they are
+        in the way, `ForeignFiles` names them before anything is written.
         """
-        present, copies = self._layout_files(), _csv_sources(edition)
-        snapshot_files = self._snapshot_names(edition, present)
-        outdated = present - copies.keys() - set(snapshot_files)
-        if foreign := sorted(outdated - self._made):
-            raise OutdatedFiles(f"remove these from {self.root}, or use a new folder: {foreign}")
-
-        record = self.root / _COPIES_FILE
-        before = json.loads(record.read_text()) if record.exists() else {}
-        current = {name: path for name, path in copies.items() & before.items() if name in present}
-        changed = sorted(copies.keys() - current.keys())
-        self._made |= copies.keys() - present
-        if before != current:
-            self._write({_COPIES_FILE: json.dumps(current)})
-        files = [(name, None, copies[name]) for name in changed]
-        files.append((RUN_LOG_FILE, edition.text(RUN_LOG), None))
-        listed = self.spark.createDataFrame(files, _FILES)
-        write_files(self.root, listed.union(_snapshot_texts(edition.snapshot(), snapshot_files)))
-        for name in outdated:
-            system, own_file = (self.root / name).handles()
-            system.delete(own_file, False)
-        self._write({_COPIES_FILE: json.dumps(copies), STATE_FILE: edition.state.to_json()})
-        return changed
+        if self.whole_shards:
+            warn_oversize(edition.sizes(), self.max_shard_bytes)
+        snapshot_files = self._snapshot_names(edition)
+        with Scratch(self.spark) as scratch:
+            parts = scratch.table(self._parts(edition))
+            plan, totals = with_totals(
+                scratch.table,
+                self._plan(edition, parts, [RUN_LOG_FILE, STATE_FILE, *snapshot_files]),
+                written=F.count_if(F.col("is_due") & F.col("file_path").endswith(".csv")),
+                foreign=F.count_if("is_foreign"),
+            )
+            if totals["foreign"]:
+                some = plan.where("is_foreign").orderBy("file_path").select("file_path").take(10)
+                names = ", ".join(name for (name,) in some)
+                raise ForeignFiles(f"{totals['foreign']} files in {self.root} are in the way: {names}")
+
+            due = plan.where("is_due")
+            self._record(plan.withColumn("version", F.when(~F.col("is_due"), F.col("version"))))
+            assemble(edition.folder.root, parts.join(due, "file_path", "left_semi"), self.root)
+            emptied = due.where(F.col("version") == _EMPTIED).select("file_path", _header())
+            texts = self._text(RUN_LOG_FILE, edition.text(RUN_LOG)).union(emptied)
+            write_files(self.root, texts.union(_snapshot_texts(edition.snapshot(), snapshot_files)))
+            self._record(plan)
+        write_files(self.root, self._text(STATE_FILE, edition.state.to_json()))
+        log.info("%d CSV files written to %s", totals["written"], self.root)
+        return totals["written"]
 
     def verify(self, edition: Edition) -> None:
-        """Check by counts and checksums that `shards/*.csv` holds exactly the edition's rows."""
+        """Check by counts and checksums that the published shards hold exactly the edition's rows."""
 
         def checksums(rows: DataFrame) -> set[tuple]:
             digest = F.xxhash64(F.to_json(F.struct(*STORED_COLUMNS))).cast("decimal(20)")
             return set(rows.groupBy("shard").agg(F.count("*"), F.sum(digest)).collect())
 
-        found = checksums(read_shards(self.spark, self.root / "shards"))
+        found = checksums(read_shard_rows(self.root, self._recorded()))
         if differing := sorted({shard for shard, *_ in found ^ checksums(edition.rows())}):
             raise ValueError(f"the shards {differing} in {self.root} differ from the dataset")
 
-    def _layout_files(self) -> set[str]:
-        paths = [
-            posixpath.join(folder, name)
-            for folder in ("", "shards", "changes")
-            for name in (self.root / folder).names()
+    def _parts(self, edition: Edition) -> DataFrame:
+        """What to `assemble` the CSV files from. A file's `version` follows from its content."""
+        pieces = edition.csv_files().withColumnRenamed("file_path", "source")
+        name, checksum, before = F.col("piece"), F.col("checksum"), F.lit(0)
+        if self.whole_shards:
+            names = {shard: f"{file_stem(shard)}.csv" for shard in edition.shards}
+            shard = Window.partitionBy("shard")
+            name = constant(names, "map<string, string>")[F.col("shard")]
+            checksum = F.bit_xor("checksum").over(shard)
+            before = F.sum("bytes").over(shard.orderBy(piece_order())) - F.col("bytes")
+        # Only the first piece of a file brings its header along.
+        skipped = F.when(before > 0, HEADER_BYTES).otherwise(0)
+        of_shards = pieces.select(
+            *(F.concat(F.lit("shards/"), name), F.hex(checksum), before + skipped),
+            *("source", skipped, F.col("bytes") + HEADER_BYTES),
+        )
+        copies = [
+            {"file_path": f"changes/{posixpath.basename(path)}", "version": path, "offset": 0}
+            | {"source": path, "begin": 0, "end": (edition.folder.root / path).size()}
+            for path in edition.manifest.change_files.values()
         ]
-        layout = re.compile(f"{SHARD_FILE}|{CHANGE_FILE}|{SNAPSHOT_FILE}")
-        return set(filter(layout.fullmatch, paths))
+        listed = F.inline(constant(copies, f"array<struct<{_PART}>>"))
+        return self.spark.range(1).select(listed).union(of_shards)
 
-    def _snapshot_names(self, edition: Edition, present: set[str]) -> list[str]:
-        """Enough pieces for the snapshot. Existing ones are used again, so none is left over."""
+    def _plan(self, edition: Edition, parts: DataFrame, others: list[str]) -> DataFrame:
+        """Each `file_path` that matters, its next `version`, and whether it `is_due` or `is_foreign`.
+
+        The files `others` have no version, and are always due.
+        """
+        always = F.explode(constant(others, "array<string>")), F.lit(None)
+        wanted = parts.select("file_path", "version").distinct()
+        wanted = wanted.union(self.spark.range(1).select(*always)).withColumn("wanted", F.lit(True))
+        own = self._recorded().select("file_path", F.struct("version").alias("own"))
+        present = list_files(self.root).withColumn("present", F.lit(True))
+        known = wanted.join(own, "file_path", "full").join(present, "file_path", "full")
+
+        stem, stems = F.regexp_extract("file_path", SHARD_FILE, 1), map(file_stem, edition.shards)
+        is_ours = matches(stem, _BAND_NAME) | is_among(stem, list(stems))
+        doubles = matches("file_path", SHARD_FILE) & is_ours | matches("file_path", SNAPSHOT_FILE)
+        is_wanted, is_own, is_present = map(F.isnotnull, ("wanted", "own", "present"))
+        version = F.when(is_wanted, F.col("version")).otherwise(_EMPTIED)
+        return known.where(is_wanted | is_present & (is_own | doubles)).select(
+            "file_path",
+            version.alias("version"),
+            (~(is_present & (F.col("own.version") == version).eqNullSafe(True))).alias("is_due"),
+            (is_present & ~is_own).alias("is_foreign"),
+        )
+
+    def _recorded(self) -> DataFrame:
+        record = self.root / _RECORD_FILE
+        if not record.exists():
+            return empty_table(self.spark, _RECORD)
+        return self.spark.read.schema(_RECORD).json(record.path, mode="FAILFAST")
+
+    def _record(self, plan: DataFrame) -> None:
+        line = F.to_json(F.struct("file_path", "version")).alias("line")
+        lines = plan.select(F.lit(_RECORD_FILE).alias("file"), line).repartition(1)
+        run(with_lines_written(self.root, lines.sortWithinPartitions("line"), "", str))
+
+    def _snapshot_names(self, edition: Edition) -> list[str]:
+        """Enough pieces for the snapshot. Earlier ones are used again, so none is left over."""
         needed = math.ceil(edition.snapshot().count() / self.snapshot_piece_ids)
-        further = (f"kev_snapshot.{number:06d}.json" for number in range(1, needed))
-        existing = filter(re.compile(SNAPSHOT_FILE).fullmatch, present)
-        return sorted({"kev_snapshot.json", *further, *existing})
+        count = max(needed, self._recorded().where(matches("file_path", SNAPSHOT_FILE)).count())
+        return ["kev_snapshot.json", *(f"kev_snapshot.{at:06d}.json" for at in range(1, count))]
 
-    def _write(self, texts: dict[str, str]) -> None:
-        files = [(name, text, None) for name, text in texts.items()]
-        write_files(self.root, self.spark.createDataFrame(files, _FILES))
+    def _text(self, file_path: str, text: str) -> DataFrame:
+        row = F.lit(file_path).alias("file_path"), F.lit(text).alias("text")
+        return self.spark.range(1, numPartitions=1).select(*row)
 
 
-def _csv_sources(edition: Edition) -> dict[str, str]:
-    """Each CSV of the layout, and the full path of the edition's file that it is a copy of."""
-    pieces = (path for paths in edition.shard_files().values() for path in paths)
-    folders = {"shards": pieces, "changes": edition.change_files().values()}
-    given, full = edition.folder.root.path, edition.folder.root.qualified()
-    return {
-        f"{folder}/{posixpath.basename(path)}": full + path.removeprefix(given)
-        for folder, paths in folders.items()
-        for path in paths
-    }
+def _header() -> Column:
+    of_changes = F.when(matches("file_path", CHANGE_FILE), header_line(*CHANGE_COLUMNS))
+    return of_changes.otherwise(header_line(*COLUMNS))
 
 
 def _snapshot_texts(snapshot: DataFrame, names: list[str]) -> DataFrame:
-    """Rows of `_FILES` that deal the ids out over the named pieces, with sorted keys in each."""
+    """The `file_path` and `text` of the named pieces, which share the ids and have sorted keys."""
     values = F.struct(
         F.col("date_added").alias("dateAdded"),
         F.col("known_ransomware_campaign_use").alias("knownRansomwareCampaignUse"),
     )
-    piece = F.lit(names)[F.pmod(F.hash("cve_id"), F.lit(len(names)))].alias("file_path")
+    listed = constant(names, "array<string>")
+    piece = listed[F.pmod(F.hash("cve_id"), F.lit(len(names)))].alias("file_path")
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("cve_id", values))))
     texts = snapshot.groupBy(piece).agg(
         F.to_json(entries, {"ignoreNullFields": "false"}).alias("text")
     )
-    every_piece = snapshot.sparkSession.range(1).select(F.explode(F.lit(names)).alias("file_path"))
-    filled = every_piece.join(texts, "file_path", "left").fillna("{}")
-    return filled.withColumn("copy_of", F.lit(None).cast("string"))
+    every_piece = snapshot.sparkSession.range(1).select(F.explode(listed).alias("file_path"))
+    return every_piece.join(texts, "file_path", "left").fillna("{}")

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordlake.columns import COLUMNS
+from recordlake.operators.pieces import piece_order
+from recordlake.sinks.data_folder import Edition
 from recordlake.sources.tables import SCHEMAS, table_path
 
 OLD, MID, NEW = "cve_2022_and_before", "cve_2023_to_2025", "cve_2026_to_now"
@@ -102,6 +104,18 @@ def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def ids_frame(spark: SparkSession, ids) -> DataFrame:
+    return frame(spark, "cve_id string", [{"cve_id": cve_id} for cve_id in ids])
+
+
+def shard_files(edition: Edition) -> dict[str, list[str]]:
+    """The CSV files of each shard, in order."""
+    found = {}
+    for file in edition.csv_files().orderBy(piece_order()).collect():
+        found.setdefault(file.shard, []).append(edition.folder.locate(file.file_path))
+    return found
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables; those not given are empty."""
     for name in SCHEMAS:
@@ -164,6 +178,24 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def scans(result: DataFrame) -> list[dict]:
+    """The metrics of each file scan that computing `result` took, and its text as `plan`."""
+    result.collect()
+    waiting, found = [result._jdf.queryExecution().executedPlan()], []
+    as_java = result.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            metrics = {name: metric.value() for name, metric in as_java(node.metrics()).items()}
+            found.append(metrics | {"plan": node.verboseStringWithOperatorId()})
+        waiting.extend(as_java(node.children()))
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

@@ -55,41 +55,42 @@ def export(spark, rows: list[dict], folder: Path, partitions: int = 3, **options
     shuffled = frame(spark, "shard_rows", Random(partitions).sample(rows, len(rows)))
     table = shuffled.repartition(partitions)
     sizes = collect_sizes(measure_shards(table))
-    return sizes, csv_export.write_shards(table, Location(spark, folder), **options)
+    csv_export.write_shards(table, Location(spark, folder), **options)
+    return sizes, sorted(folder.iterdir())
 
 
-def contents(files: dict[str, str]) -> dict[str, bytes]:
-    return {Path(path).name: Path(path).read_bytes() for path in sorted(files.values())}
+def contents(files: list[Path]) -> dict[str, bytes]:
+    return {path.name: path.read_bytes() for path in files}
 
 
-@pytest.mark.parametrize(("range_ids", "piece_count"), [(100_000, 2), (50, 9)])
+@pytest.mark.parametrize(("piece_rows", "piece_counts"), [(100_000, [1]), (30, range(5, 20))])
 def test_the_pieces_of_a_shard_add_up_to_its_measured_bytes(
-    spark, tmp_path, range_ids, piece_count
+    spark, tmp_path, piece_rows, piece_counts
 ):
     rows = hostile_rows(400)
-    sizes, files = export(spark, rows, tmp_path / "out", range_ids=range_ids)
+    sizes, files = export(spark, rows, tmp_path / "out", piece_rows=piece_rows)
     pieces = [text for name, text in contents(files).items() if name.startswith(f"{MID}.")]
-    assert len(pieces) == piece_count and all(piece.startswith(HEADER) for piece in pieces)
+    assert len(pieces) in piece_counts and all(piece.startswith(HEADER) for piece in pieces)
     whole = HEADER + b"".join(piece.removeprefix(HEADER) for piece in pieces)
     assert whole == HEADER + b"".join(expected_lines(rows, MID))
     assert sizes[MID].bytes == len(whole)
-    assert Location(spark, tmp_path / "out").names() == list(contents(files))
+    assert all(re.fullmatch(r"\w+\.[0-9]+\.csv", path.name) for path in files)
 
 
 def test_a_row_changes_no_piece_but_its_own(spark, tmp_path, like_a_cluster):
     rows = hostile_rows(400)
-    one = contents(export(spark, rows, tmp_path / "one", partitions=2, range_ids=50)[1])
+    one = contents(export(spark, rows, tmp_path / "one", partitions=2, piece_rows=30)[1])
     del rows[101]
-    other = contents(export(spark, rows, tmp_path / "two", partitions=5, range_ids=50)[1])
+    other = contents(export(spark, rows, tmp_path / "two", partitions=5, piece_rows=30)[1])
     assert one.keys() == other.keys()
-    assert [name for name in one if one[name] != other[name]] == [f"{MID}.{2024:010d}{2:017d}.csv"]
+    assert [b"\nCVE-2024-101," in one[name] for name in one if one[name] != other[name]] == [True]
 
 
-@pytest.mark.parametrize("range_ids", [40, 100_000])
-def test_an_export_reads_back_cell_for_cell(spark, tmp_path, range_ids):
+@pytest.mark.parametrize("piece_rows", [40, 100_000])
+def test_an_export_reads_back_cell_for_cell(spark, tmp_path, piece_rows):
     rows = hostile_rows(300)
     rows[7]["description_en"] = 'long, "quoted"\r\n' * 20_000
-    export(spark, rows, tmp_path / "a b%+", range_ids=range_ids)
+    export(spark, rows, tmp_path / "a b%+", piece_rows=piece_rows)
     expected = [
         (shard, line_no, *(row[name] for name in COLUMNS))
         for shard in (OLD, MID)
@@ -101,8 +102,8 @@ def test_an_export_reads_back_cell_for_cell(spark, tmp_path, range_ids):
 
 def test_no_name_hides_a_file_or_leaves_the_folder(spark, tmp_path):
     shards = ["", "%", "_a", ".a", "../a", "a.0100", "a", "a+b é"]
-    _, files = export(spark, [stored_row(name, name) for name in shards], tmp_path / "out")
-    assert {Path(path).parent for path in files.values()} == {tmp_path / "out"}
+    export(spark, [stored_row(name, name) for name in shards], tmp_path / "out")
+    assert {path.parent for path in tmp_path.rglob("*.csv")} == {tmp_path / "out"}
     found = csv_export.read_shards(spark, Location(spark, tmp_path / "out"))
     assert by_id(found, "shard") == {name: name for name in shards}
 
@@ -115,7 +116,8 @@ def test_a_change_file_keeps_only_its_header_above_the_limit(spark, tmp_path):
     ]
     folder = Location(spark, tmp_path / "changes")
     table = frame(spark, "change_rows", changes)
-    files = csv_export.write_change_files(table, folder, days=["2026-03-03"], max_rows=2)
+    files = csv_export.write_change_files(table, folder, max_rows=2)
+    files |= csv_export.write_change_files(table.limit(0), folder, counts={"2026-03-03": 0})
 
     outcomes = {day: (file.change_count, file.suppressed) for day, file in files.items()}
     assert outcomes == {"2026-03-01": (2, False), "2026-03-02": (3, True), "2026-03-03": (0, False)}

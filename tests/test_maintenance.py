@@ -18,7 +18,7 @@ from recordlake.sinks.data_folder import RUN_LOG
 from recordlake.sources.files import read_change_files
 from recordlake.state import RunState
 from tests.scenario import DAY_TWO, FIRST_TREE, feeds, titled
-from tests.support import MID, by_id, fetch, frame, link_of, record, stored_row
+from tests.support import MID, by_id, fetch, frame, link_of, record, shard_files, stored_row
 
 
 def test_a_state_keeps_unknown_keys_and_is_saved_with_sorted_ones():
@@ -62,13 +62,13 @@ def test_superseded_files_are_listed_but_left_alone(folder):
             draft.write_text(name, "text")
         if finish:
             draft.commit()
-        return folder.locate(draft.run)
+        return folder.locate(f"runs/{draft.run}")
 
     first, stopped = run("logs/kept", "logs/replaced"), run("lost", finish=False)
     run("logs/replaced")
     run("in progress", finish=False)
-    assert folder.superseded() == [f"{first}/logs/replaced", stopped]
-    assert folder.superseded(keep_editions=2) == [stopped]
+    assert list(folder.superseded()) == [f"{first}/logs/replaced", stopped]
+    assert list(folder.superseded(keep_editions=2)) == [stopped]
     assert all(Path(path).exists() for path in folder.superseded())
 
 
@@ -80,7 +80,7 @@ def test_rebanding_moves_rows_and_sets_those_without_a_year_aside(spark, folder)
         "CVE-2019-1": ("cve_2020_and_before", "a"),
         "CVE-2024-1": ("cve_2021_to_now", ""),
     }
-    assert list(edition.shard_files()) == ["cve_2020_and_before", "cve_2021_to_now"]
+    assert list(shard_files(edition)) == ["cve_2020_and_before", "cve_2021_to_now"]
     unplaced = edition.table(maintenance.UNPLACED_ROWS, maintenance.UNPLACED_ROWS_SCHEMA)
     assert by_id(unplaced, "problem") == {"CVE-X-1": "no_year"}
     with pytest.raises(ValueError, match="reband"):

@@ -4,23 +4,37 @@ import csv
 import io
 import json
 import re
+import zlib
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS
-from recordlake.duckdb_sql import complete
+from recordlake.duckdb_sql import complete, statement
+from recordlake.functions.bands import Bands
 from recordlake.plans import queries
-from recordlake.plans.maintenance import export_plain, import_plain, shard_digests
+from recordlake.plans.maintenance import export_plain, import_plain, reband, shard_digests
 from recordlake.plans.refresh import refresh
+from recordlake.sinks import plain_folder
 from recordlake.sinks.data_folder import RUN_LOG, DataFolder
-from recordlake.sinks.plain_folder import OutdatedFiles, PlainFolder
+from recordlake.sinks.plain_folder import ForeignFiles, PlainFolder
 from recordlake.sources.plain_folder import PlainFiles
 from recordlake.sources.tables import SCHEMAS
 from recordlake.state import RunState
 from tests.scenario import CHANGED_FETCHES, CHANGED_LOG, DAY_TWO, FIRST_CURSOR, FIRST_TREE, feeds
-from tests.support import MID, NEW, OLD, assert_matches_sql, by_id, table_rows, write_tables
+from tests.support import (
+    MID,
+    NEW,
+    OLD,
+    assert_matches_sql,
+    by_id,
+    duckdb_result,
+    table_rows,
+    write_tables,
+)
+from tests.test_csv import HEADER, expected_lines
 
 csv.field_size_limit(2**30)
 
@@ -35,6 +49,11 @@ def globbed_rows(path: Path) -> list[tuple]:
     return sorted(tuple(cell or "" for cell in row) for row in found.fetchall())
 
 
+def stamps(path: Path) -> dict[str, int]:
+    """When each CSV file was last written."""
+    return {str(file.relative_to(path)): file.stat().st_mtime_ns for file in path.glob("*/*.csv")}
+
+
 def test_publishing_again_leaves_each_current_row_once(spark, built, tmp_path):
     path = tmp_path / "plain"
     target = PlainFolder(spark, str(path), snapshot_piece_ids=2)
@@ -43,10 +62,12 @@ def test_publishing_again_leaves_each_current_row_once(spark, built, tmp_path):
     day_two = feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES, exploited=exploited)
     edition = refresh(built, day_two, DAY_TWO).edition
 
-    written = [name.split(".")[0] for name in target.publish(edition)]
-    assert written == ["changes/changes_2026-09-02", f"shards/{MID}"]
+    before = stamps(path)
+    assert PlainFolder(spark, str(path), snapshot_piece_ids=2).publish(edition) == 3
+    written = sorted(name.split(".")[0] for name, _ in stamps(path).items() - before.items())
+    assert written == ["changes/changes_2026-09-02", f"shards/{MID}", f"shards/{NEW}"]
     assert globbed_rows(path) == sorted(edition.rows().drop("shard").collect())
-    assert sorted(file.name.split(".")[0] for file in (path / "shards").iterdir()) == [OLD, MID]
+    assert [file.read_bytes() for file in path.glob(f"shards/{NEW}.*")] == [HEADER]
     assert (path / "changes" / RUN_LOG).read_text() == edition.text(RUN_LOG)
     assert json.loads((path / "state.json").read_text()) == edition.state.values
     pieces = [json.loads(file.read_text()) for file in path.glob("kev_snapshot*.json")]
@@ -55,7 +76,8 @@ def test_publishing_again_leaves_each_current_row_once(spark, built, tmp_path):
 
     elsewhere = DataFolder(spark, str(tmp_path / "elsewhere"))
     imported = import_plain(elsewhere, PlainFiles.from_folder(spark, str(path)))
-    assert (shard_digests(imported), imported.state) == (shard_digests(edition), edition.state)
+    assert dict(shard_digests(imported).collect()) == dict(shard_digests(edition).collect())
+    assert imported.state == edition.state
     assert sorted(imported.snapshot().collect()) == sorted(edition.snapshot().collect())
 
     # The next line damages the copy on purpose.
@@ -64,14 +86,65 @@ def test_publishing_again_leaves_each_current_row_once(spark, built, tmp_path):
         target.verify(edition)
 
 
-def test_outdated_files_of_another_run_are_named_and_left_alone(spark, built, tmp_path):
+def test_whole_shards_stay_right_through_a_stop_and_new_bands(
+    spark, built, tmp_path, monkeypatch, caplog
+):
+    def publish() -> list[str]:
+        target = PlainFolder(spark, str(path), whole_shards=True, max_shard_bytes=50)
+        edition = export_plain(built, target)
+        assert globbed_rows(path) == sorted(edition.rows().drop("shard").collect())
+        return sorted(file.name for file in path.glob("shards/*") if file.read_bytes() != HEADER)
+
+    def outage(*arguments) -> None:
+        raise OSError("made-up outage")
+
+    path = tmp_path / "plain"
+    (path / "shards").mkdir(parents=True)
+    (path / "shards" / "template.csv").write_bytes(HEADER)
+    foreign = stamps(path)
+    assert publish() == [f"{shard}.csv" for shard in (OLD, MID, NEW)]
+    assert f"shard {MID} holds" in caplog.text
+
+    reband(built, replace(DAY_TWO, bands=Bands((2010,))))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(plain_folder, "write_files", outage)
+        publish()
+    reband(built, replace(DAY_TWO, bands=Bands((2022,))))
+    assert publish() == [f"{OLD}.csv", "cve_2023_to_now.csv"]
+    assert foreign.items() <= stamps(path).items()
+    assert PlainFolder(spark, str(path), whole_shards=True).publish(built.current()) == 0
+
+
+def test_files_of_another_tool_that_are_in_the_way_are_named_and_left_alone(spark, built, tmp_path):
     path = tmp_path / "plain"
-    export_plain(built, PlainFolder(spark, str(path)))
-    before = globbed_rows(path)
-    refresh(built, feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES), DAY_TWO)
-    with pytest.raises(OutdatedFiles, match=NEW):
+    (path / "shards").mkdir(parents=True)
+    foreign = [path / "shards" / "cve_2019_to_now.csv", path / "state.json"]
+    for file in foreign:
+        file.write_text("not ours")
+    with pytest.raises(ForeignFiles, match="shards/cve_2019_to_now.csv, state.json"):
         export_plain(built, PlainFolder(spark, str(path)))
-    assert globbed_rows(path) == before
+    found = {file: file.read_text() for file in path.rglob("*") if file.is_file()}
+    assert found == dict.fromkeys(foreign, "not ours")
+
+
+def test_whole_shards_of_the_sample_have_the_bytes_of_a_plain_csv_writer(spark, tables_dir):
+    def natural(row: dict) -> tuple:
+        numbers = re.fullmatch("[^-]*-([0-9]{1,9})-([0-9]{1,18})", row["cve_id"])
+        return not numbers, *map(int, numbers.groups() if numbers else ()), row["cve_id"]
+
+    refreshed, rebanded = duckdb_result(tables_dir, statement("delta_refresh")).to_pylist(), []
+    for row in refreshed:
+        if year := re.match("[^-]*-([0-9]{1,9})(-|\\Z)", row["cve_id"]):
+            band = sum(int(year[1]) > bound for bound in (2021, 2024))
+            rebanded.append(row | {"shard": Bands((2021, 2024)).names[band]})
+    expected = []
+    for edition, rows in enumerate([table_rows(tables_dir, "shard_rows"), refreshed, rebanded], 1):
+        for shard in sorted({row["shard"] for row in rows}):
+            lines = expected_lines(sorted(rows, key=natural), shard)
+            text = HEADER + b"".join(lines)
+            name = f"{shard or '%'}.csv"
+            expected.append((edition, name, len(lines), len(text), zlib.crc32(text)))
+    assert sorted(queries.publish_named_shards(spark, tables_dir).collect()) == expected
 
 
 def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):

@@ -1,18 +1,21 @@
 """Properties of query plans and of the runtime that small inputs would not reveal."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordlake.analytics import queries as analytics
 from recordlake.analytics.operations import balanced_bands
 from recordlake.operators import queries as operators
 from recordlake.plans import queries as plans
 from recordlake.runtime.scratch import Scratch, shared_folder
+from recordlake.runtime.totals import tallied, tally, with_totals
 from recordlake.sources.tables import spread
 from tests.support import final_plan, settings
 
@@ -59,6 +62,17 @@ def test_scratch_tables_live_in_the_shared_folder_and_go_away_after_a_failure(sp
     assert set(shared.iterdir()) == before
 
 
+@pytest.mark.parametrize(("rows", "kinds", "jobs"), [(0, 1, 1), (5000, 900, 1), (5000, 1200, 3)])
+def test_totals_are_exact_and_come_with_the_write(spark, rows, kinds, jobs):
+    kind, group = F.nullif(F.col("id") % kinds, F.lit(0)), f"totals of {kinds}"
+    spark.sparkContext.setJobGroup(group, group)
+    with Scratch(spark) as scratch:
+        table, totals = with_totals(scratch.table, spark.range(rows), n=F.count("*"), by=tally(kind))
+        counts = tallied(totals["by"], table, kind)
+    assert totals["n"] == rows and counts == Counter(n % kinds for n in range(rows) if n % kinds)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == jobs
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -26,7 +26,21 @@ from tests.scenario import (
     feeds,
     titled,
 )
-from tests.support import MID, NEW, OLD, batch, by_id, catalog, fetch, frame, record, record_file
+from tests.support import (
+    MID,
+    NEW,
+    OLD,
+    batch,
+    by_id,
+    catalog,
+    fetch,
+    frame,
+    ids_frame,
+    record,
+    record_file,
+    scans,
+    shard_files,
+)
 
 
 def run_lines(edition) -> list[str]:
@@ -47,7 +61,7 @@ def test_the_first_run_builds_and_publishes_everything(built):
     assert run_lines(edition) == ["- 2026-09-01 · **full** · +5 / ~0 / -0 · 4 total rows"]
     assert f"| `{MID}` | 2 | 0.00 MB | 2024 |" in edition.text(STATS_REPORT)
 
-    (shard_file,), change_file = edition.shard_files()[MID], edition.change_files()["2026-09-01"]
+    (shard_file,), change_file = shard_files(edition)[MID], edition.change_files()["2026-09-01"]
     lines = Path(shard_file).read_text().splitlines()
     assert [line.split(",")[0] for line in lines] == ["cve_id", "CVE-2024-2", "CVE-2024-10"]
     assert len(Path(change_file).read_text().splitlines()) == 1
@@ -68,8 +82,8 @@ def test_a_delta_rewrites_only_the_shards_that_it_touches(spark, built):
     assert str(result.line) == "- 2026-09-02 · **delta** · +1 / ~1 / -1 · 4 total rows"
     assert after.state.cursor == SECOND_CURSOR
     assert after.shards == sorted(after.state["shards"]) == [OLD, MID]
-    assert after.shard_files()[OLD] == before.shard_files()[OLD]
-    assert after.shard_files()[MID] != before.shard_files()[MID]
+    assert shard_files(after)[OLD] == shard_files(before)[OLD]
+    assert shard_files(after)[MID] != shard_files(before)[MID]
     assert Path(after.change_files()["2026-09-02"]).read_text().splitlines()[1:] == [
         f"CVE-2024-3,added,,{MID},{DAY_TWO.run_utc}",
         f"CVE-2024-10,updated,,{MID},{DAY_TWO.run_utc}",
@@ -77,30 +91,30 @@ def test_a_delta_rewrites_only_the_shards_that_it_touches(spark, built):
     ]
     assert by_id(before.rows(), "title")["CVE-2026-1"] == "first"
     outdated = [path for path in built.superseded() if path.endswith(".csv")]
-    assert outdated == before.shard_files()[MID] + before.shard_files()[NEW]
+    assert outdated == shard_files(before)[MID] + shard_files(before)[NEW]
 
 
-def test_one_changed_id_rewrites_only_its_range_and_equals_a_rebuild(spark, folder, tmp_path):
+def test_one_changed_id_rewrites_only_its_piece_and_equals_a_rebuild(spark, folder, tmp_path):
     def tree(**titles: str) -> list[dict]:
         ids = (f"CVE-2024-{number}" for number in range(60))
         return [record_file(titled(cve_id, titles.get(cve_id, "first"))) for cve_id in ids]
 
-    in_tens, changed = replace(DAY_ONE, range_ids=10), tree(**{"CVE-2024-25": "a longer title"})
+    in_tens, changed = replace(DAY_ONE, piece_rows=10), tree(**{"CVE-2024-25": "a longer title"})
     before = refresh(folder, feeds(spark, tree=tree()), in_tens).edition
     log = [batch(1, SECOND_CURSOR, updated=["CVE-2024-25"]), batch(2, FIRST_CURSOR)]
     after = refresh(folder, feeds(spark, tree=changed, log=log), DAY_TWO).edition
 
-    old, new = before.manifest.pieces, after.manifest.pieces
-    (rewritten,) = (piece for name, piece in new.items() if piece != old[name])
-    assert len(new) == 6 and rewritten.size.rows == 10
-    assert spark.read.parquet(folder.locate(rewritten.table)).count() == 10
-    nearby = after.rows_near(frame(spark, "cve_id string", [{"cve_id": "CVE-2024-21"}]))
-    assert [Path(file).name for file in nearby.inputFiles()] == [Path(rewritten.table).name]
+    (rewritten,) = set(after.pieces().collect()) - set(before.pieces().collect())
+    assert after.manifest.piece_count == before.manifest.piece_count > 3
+    assert spark.read.parquet(folder.locate(f"rows/run={rewritten.run}")).count() == rewritten.rows
+    nearby = after.rows_near(ids_frame(spark, ["CVE-2024-25"]))
+    (scan,) = (scan for scan in scans(nearby) if "dynamicpruning" in scan["plan"])
+    assert (scan["numFiles"], scan["numOutputRows"]) == (1, rewritten.rows)
 
     rebuilt = refresh(
         DataFolder(spark, str(tmp_path / "anew")), feeds(spark, tree=changed), in_tens
     )
-    assert shard_digests(after) == shard_digests(rebuilt.edition)
+    assert dict(shard_digests(after).collect()) == dict(shard_digests(rebuilt.edition).collect())
     assert after.sizes() == rebuilt.edition.sizes()
     assert sorted(after.rows().collect()) == sorted(rebuilt.edition.rows().collect())
 
@@ -170,7 +184,7 @@ def test_repeating_a_delta_changes_nothing_that_is_worth_writing(spark, built):
     rewind(built, FIRST_CURSOR)
     skipped = refresh(built, day_two, replace(DAY_TWO, skip_unchanged=True))
     assert skipped.changes.isEmpty()
-    assert skipped.edition.shard_files() == replayed.edition.shard_files()
+    assert shard_files(skipped.edition) == shard_files(replayed.edition)
 
 
 def test_a_failed_download_is_looked_for_again_after_the_cursor_has_moved_on(spark, built):
@@ -196,7 +210,7 @@ def test_a_gap_in_the_log_leads_to_a_rebuild(spark, built):
     result = refresh(built, feeds(spark, tree=tree, log=[batch(1, SECOND_CURSOR)]), DAY_TWO)
     assert result.line.mode == "full"
     assert by_id(result.edition.rows(), "title") == {"CVE-2024-99": "only"}
-    assert list(result.edition.shard_files()) == [MID]
+    assert list(shard_files(result.edition)) == [MID]
 
 
 def test_a_delta_without_a_catalog_keeps_the_flags(spark, built):
