@@ -1,15 +1,18 @@
 """Build the flat vulnerability dataset in a data folder, keep it current, and query it."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.functions.bands import Bands
+from recordlake.functions.ids import natural_key
+from recordlake.operators.pieces import piece_order
 from recordlake.operators.run_states import MODES
-from recordlake.plans import maintenance
+from recordlake.plans import maintenance, product_index
 from recordlake.plans.catch_up import catch_up
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.refresh import refresh, refresh_flags
@@ -21,6 +24,8 @@ from recordlake.sources.files import RecordTree, read_catalog, read_change_log
 from recordlake.sources.plain_folder import PlainFiles
 from recordlake.sources.tables import SCHEMAS
 from recordlake.state import DESCRIPTION_CHARS_KEY
+from recordlake.streaming import drain
+from recordlake.streaming.refresh import LogEditions, follow_log
 from recordlake.views import register_views
 
 Command = Callable[[DataFolder, argparse.Namespace], None]
@@ -33,16 +38,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(folder: DataFolder, args: argparse.Namespace) -> None:
     """Run a delta if that is safe, and otherwise rebuild."""
-    feeds = Feeds(
-        record_files=_feed(folder.spark, "record_files", args.records),
-        delta_log=_feed(folder.spark, "delta_log", args.change_log),
-        record_fetches=_feed(folder.spark, "record_fetches", args.fetches),
-        kev_catalog=_feed(folder.spark, "kev_catalog", args.catalog),
-    )
+    change_log = _feed(folder.spark, "delta_log", args.change_log)
+    feeds = replace(_feeds(folder.spark, args), delta_log=change_log)
     result = refresh(folder, feeds, _options(folder, args))
     print(result.report, result.edition.text(STATS_REPORT), sep="\n\n")
 
 
+def _land(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Hand a downloaded edition of the change log to the job that follows it."""
+    change_log = _feed(folder.spark, "delta_log", args.change_log)
+    _editions(folder).land(change_log, _options(folder, args).run_utc)
+
+
+def _follow(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Run a refresh for each edition of the change log as it lands."""
+    writer = follow_log(
+        _editions(folder).stream(),
+        folder,
+        lambda edition_utc: _feeds(folder.spark, args),
+        (folder.root / "follow" / "checkpoint").path,
+        _options(folder, args),
+    )
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
+        print(folder.current().text(STATS_REPORT))
+
+
 def _flags(folder: DataFolder, args: argparse.Namespace) -> None:
     """Refresh only the exploited flags."""
     catalog = _feed(folder.spark, "kev_catalog", args.catalog)
@@ -63,7 +86,8 @@ def _import(folder: DataFolder, args: argparse.Namespace) -> None:
 
 def _export(folder: DataFolder, args: argparse.Namespace) -> None:
     """Publish the dataset as plain files that other tools can read by pattern."""
-    maintenance.export_plain(folder, PlainFolder(folder.spark, args.target), not args.no_verify)
+    target = PlainFolder(folder.spark, args.target, args.whole_shards)
+    maintenance.export_plain(folder, target, not args.no_verify)
 
 
 def _reband(folder: DataFolder, args: argparse.Namespace) -> None:
@@ -78,8 +102,8 @@ def _rewind(folder: DataFolder, args: argparse.Namespace) -> None:
 
 def _files(folder: DataFolder, args: argparse.Namespace) -> None:
     """List the CSV files of the current dataset."""
-    for parts in folder.current().shard_files().values():
-        print(*parts, sep="\n")
+    for file in folder.current().csv_files().orderBy(piece_order()).toLocalIterator():
+        print(folder.locate(file.file_path))
 
 
 def _superseded(folder: DataFolder, args: argparse.Namespace) -> None:
@@ -88,12 +112,44 @@ def _superseded(folder: DataFolder, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _show(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Print the rows of some ids as JSON, without scanning the dataset."""
+    ids = folder.spark.createDataFrame([[cve_id] for cve_id in args.ids], "cve_id string")
+    for row in folder.current().rows_of(ids).orderBy("cve_id").collect():
+        print(json.dumps(row.asDict(), ensure_ascii=False))
+
+
+def _index(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Create the product index, which all later runs keep current."""
+    product_index.create_index(folder)
+
+
+def _search(folder: DataFolder, args: argparse.Namespace) -> None:
+    """List the ids that affect a product, from the index alone."""
+    found = product_index.find(folder.current(), args.name, args.cpe)
+    for row in found.orderBy(natural_key("cve_id")).toLocalIterator():
+        print(row.cve_id)
+
+
 def _sql(folder: DataFolder, args: argparse.Namespace) -> None:
     """Query the views cves, cves_text, changes and runs."""
     register_views(folder.current())
     folder.spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def _editions(folder: DataFolder) -> LogEditions:
+    return LogEditions(folder.spark, (folder.root / "follow" / "editions").path)
+
+
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> Feeds:
+    """The tree, the downloads and the catalog, as they are now."""
+    return Feeds(
+        record_files=_feed(spark, "record_files", args.records),
+        record_fetches=_feed(spark, "record_fetches", args.fetches),
+        kev_catalog=_feed(spark, "kev_catalog", args.catalog),
+    )
+
+
 def _feed(spark: SparkSession, name: str, path: str | None) -> DataFrame | RecordTree | None:
     """A feed in its upstream form if the path looks like that, else as a Parquet table."""
     if path is None:
@@ -111,7 +167,6 @@ def _options(folder: DataFolder, args: argparse.Namespace) -> Options:
     edition = folder.current()
     remembered = {
         "bands": edition.state.bands,
-        "range_ids": edition.manifest.range_ids,
         "max_description_chars": edition.state.values.get(DESCRIPTION_CHARS_KEY),
     }
     given = {field.name: getattr(args, field.name, None) for field in fields(Options)}
@@ -133,14 +188,16 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("refresh", _refresh, writes=True)
     daily.add_argument("--mode", choices=MODES)
-    daily.add_argument("--records", help="the folder that holds cves/, or a Parquet table of it")
     daily.add_argument("--change-log", help="the change log, as .json or as a Parquet table")
-    daily.add_argument("--fetches", help="landed downloads; without them a delta reads --records")
-    catalog = daily.add_mutually_exclusive_group(required=True)
-    catalog.add_argument("--catalog", help="the exploited catalog, as .json or as a Parquet table")
-    catalog.add_argument("--no-catalog", action="store_true", help="run without the catalog")
+    _add_feed_options(daily)
     daily.add_argument("--limit", type=int, help="a trial on so many records; the cursor stays")
-    daily.add_argument("--skip-unchanged", action="store_true", help="ignore no-op updates")
+
+    landing = command("land", _land)
+    landing.add_argument("--change-log", required=True, help="as .json or as a Parquet table")
+    landing.add_argument("--run-utc", help="when it was downloaded; by default now")
+    following = command("follow", _follow, writes=True)
+    _add_feed_options(following)
+    following.add_argument("--every", help="keep running and look so often, such as '5 minutes'")
 
     command("flags", _flags, writes=True).add_argument("--catalog", required=True)
     backlog = command("catch-up", _catch_up, writes=True)
@@ -149,18 +206,33 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, writes=True).add_argument("--source", required=True)
     plain = command("export", _export)
     plain.add_argument("--target", required=True, help="the folder for shards/*.csv and the rest")
+    plain.add_argument("--whole-shards", action="store_true", help="write one file per shard")
     plain.add_argument("--no-verify", action="store_true", help="do not read the shards back")
     command("reband", _reband, writes=True)
     command("rewind", _rewind).add_argument("--cursor", required=True)
     command("files", _files)
     unused = command("superseded", _superseded)
     unused.add_argument("--keep", type=int, default=2, help="editions that must stay readable")
+    command("show", _show).add_argument("ids", nargs="+")
+    command("index", _index)
+    product = command("search", _search)
+    product.add_argument("--name", help="the product's name, in any case")
+    product.add_argument("--cpe", help="its CPE fields, as vendor:product")
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
     return parser
 
 
+def _add_feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--records", help="the folder that holds cves/, or a Parquet table of it")
+    parser.add_argument("--fetches", help="landed downloads; without them a delta reads --records")
+    catalog = parser.add_mutually_exclusive_group(required=True)
+    catalog.add_argument("--catalog", help="the exploited catalog, as .json or as a Parquet table")
+    catalog.add_argument("--no-catalog", action="store_true", help="run without the catalog")
+    parser.add_argument("--skip-unchanged", action="store_true", help="ignore no-op updates")
+
+
 def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--bands",
@@ -168,7 +240,7 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
         help="the last year of each band but the newest, such as 2022,2025; it is remembered",
     )
     parser.add_argument("--max-description-chars", type=int, help="shorten longer descriptions")
-    parser.add_argument("--range-ids", type=int, help="consecutive ids per file; it is remembered")
+    parser.add_argument("--piece-rows", type=int, help="the rows per CSV piece; it is remembered")
     parser.add_argument("--max-shard-bytes", type=int, help="report larger shards")
     parser.add_argument("--max-change-rows", type=int, help="write only a header above this")
     parser.add_argument("--run-utc", help="the time under which the run is filed; by default now")

@@ -7,7 +7,7 @@ import pytest
 
 from recordlake.cli import main
 from tests.scenario import FIRST_CURSOR, SECOND_CURSOR, titled
-from tests.support import link_of, path_of
+from tests.support import link_of, path_of, record
 
 
 @pytest.fixture
@@ -50,6 +50,19 @@ def test_two_days_from_a_checkout(run, tmp_path):
     assert "**Total rows:** 2 " in run("import", "--source", tmp_path / "plain")
 
 
+def test_following_searching_and_exporting_whole_shards(run, tmp_path):
+    tree, log = tmp_path / "tree", tmp_path / "log.json"
+    save(tree / path_of("CVE-2020-1"), record("CVE-2020-1", cna={"affected": [{"product": "Gate"}]}))
+    save(log, [{"fetchTime": FIRST_CURSOR}])
+    run("land", "--change-log", log)
+    assert "**Total rows:** 1 " in run("follow", "--records", tree, "--no-catalog")
+    run("index")
+    assert run("search", "--name", "gate") == "CVE-2020-1\n"
+    assert json.loads(run("show", "CVE-2020-1", "CVE-2020-2"))["products"] == "Gate"
+    run("export", "--target", tmp_path / "plain", "--whole-shards", "--no-verify")
+    assert [file.name for file in tmp_path.glob("plain/shards/*")] == ["cve_2022_and_before.csv"]
+
+
 def test_leaving_the_catalog_out_must_be_deliberate(run):
     with pytest.raises(SystemExit):
         run("refresh")
