@@ -9,7 +9,7 @@ from recordlake.functions.text import blank_as_null, matches
 ID_PATTERN = "CVE-[0-9]{4}-[0-9]+"
 
 # How many consecutive sequence numbers of a year make one range of ids.
-RANGE_IDS = 100_000
+_RANGE_IDS = 100_000
 
 _YEAR = r"^[^-]*-([0-9]{1,9})(?:-|\z)"
 _YEAR_AND_SEQUENCE = r"^[^-]*-([0-9]{1,9})-([0-9]{1,18})\z"
@@ -44,15 +44,14 @@ def natural_key(cve_id: ColumnOrName) -> Column:
 
 
 @built_once
-def id_range(cve_id: ColumnOrName, range_ids: int = RANGE_IDS) -> Column:
-    """The digits that name the id's range: its year, then its block of `range_ids` numbers.
+def id_range(cve_id: ColumnOrName) -> Column:
+    """What an id has in common with its neighbours: its year and its block of sequence numbers.
 
-    They sort in natural order. All ids that lack either number share the last range.
+    An id that lacks either number has no neighbours.
     """
-    key, block_digits = natural_key(cve_id), len(str((10**18 - 1) // range_ids))
-    block = F.call_function("div", key.sequence, F.lit(range_ids))
-    year = F.lpad(key.year.cast("string"), len(str(_AFTER_ALL_YEARS)), "0")
-    return F.concat(year, F.lpad(block.cast("string"), block_digits, "0"))
+    key = natural_key(cve_id)
+    block = F.call_function("div", key.sequence, F.lit(_RANGE_IDS))
+    return F.struct(key.year, block, F.when(key.year == _AFTER_ALL_YEARS, key.text))
 
 
 def mentioned_ids(text: ColumnOrName) -> Column:

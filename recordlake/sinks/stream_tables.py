@@ -1,102 +1,93 @@
-"""Parquet tables that a stream keeps current, exactly once per micro-batch.
+"""Parquet tables that a stream appends to, exactly once per micro-batch.
 
-Spark's file sink can only append, but these results must be corrected when late rows arrive. So
-each micro-batch adds a layer with just the rows that it changes, and a reader takes the newest row
-of each key. With a table format that offers MERGE, this is the one module to replace.
+    batches/batch=7/table=rows/bucket=3/     what a micro-batch wrote
+    bases/rows/-1/bucket=3/                  a table's first rows, or all up to some batch
+
+Spark's file sink can only append, but these results must be corrected when late rows arrive. So a
+micro-batch appends the rows that it changes, and a reader takes the newest row of each key. The
+batch's folder gets its name only when all its tables are written, so a batch that Spark repeats is
+known by that name. With a table format that offers MERGE, this is the one module to replace.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import starmap
-from typing import NamedTuple
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recordlake.functions.expressions import is_among
 from recordlake.functions.ids import id_range
 from recordlake.operators.keys import last_per_key
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch
 from recordlake.runtime.session import concurrently
-from recordlake.sinks.commits import Commits
 from recordlake.sources.tables import empty_table
 
 # Hidden columns of an update: an optional flag on the keys to delete, and the row's version.
 DELETED, VERSION = "_deleted", "_version"
-_RANGE = "_range"
+
+# The number of the base that holds a table's first rows, and the file in it that names them if
+# they lie elsewhere.
+_SEED, _SEED_PATH = -1, "_path"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table of a streaming job. Without a `key`, updates are simply appended.
 
-    With a `version_type`, a key's row with the greatest `VERSION` wins instead of the newest, and
-    deletions are never forgotten. A table `by_range` is filed by the range of its `cve_id`, so
-    that a micro-batch reads only the files with its own ids. A versioned table must be one.
+    With a `version_type`, a key's row with the greatest `VERSION` wins instead of the newest. A
+    table `by_bucket` is partitioned by the bucket of its `cve_id`.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     version_type: str | None = None
-    by_range: bool = False
+    by_bucket: bool = False
 
 
 Updates = Mapping[Table, DataFrame]
 
 
-class _Layer(NamedTuple):
-    """What one or more micro-batches wrote for a table, or a table that was `adopted`.
+class StreamTables:
+    """The tables and the checkpoint of one streaming job, which belong together, in one folder.
 
-    A written layer's `path` is relative to the job's folder. If it is filed by range, `ranges`
-    lists those in each of its files.
+    Like the partitions of Spark's own state, the number of `buckets` is fixed at the job's first
+    start. By default there is one per core.
     """
 
-    path: str
-    bytes: int
-    ranges: dict[str, list[str]] | None = None
-    adopted: bool = False
-
-
-class _Commit(NamedTuple):
-    number: int
-    batch_id: int
-    layers: dict[str, list[_Layer]]
-
-
-class StreamTables:
-    """The tables and the checkpoint of one streaming job, which belong together, in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, max_layers: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.root = Location(spark, path)
-        self.max_layers = max_layers
-        self._commits = Commits(self.root / "commits")
+        self._first_buckets = buckets or spark.sparkContext.defaultParallelism
+
+    def read(self, table: Table, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of the last complete micro-batch, or its rows in some `buckets`."""
+        return self._stored(table, self.last_batch(), buckets).where(_is_live()).drop(DELETED, VERSION)
+
+    def buckets_of(self, batch: DataFrame) -> list[int]:
+        """The buckets in which the `cve_id`s of a batch lie. Neighbouring ids share one."""
+        return batch.agg(F.collect_set(self._bucket)).first()[0]
 
-    def read(self, table: Table, ranges: Collection[str] | None = None) -> DataFrame:
-        """The table as of the last complete micro-batch, or its rows in some `id_ranges`."""
-        stored = self._overlay(table, self._last_commit().layers.get(table.name, []), ranges)
-        return stored.where(_is_live()).drop(DELETED, VERSION)
+    def last_batch(self) -> int:
+        """The id of the last complete micro-batch; -1 before the first."""
+        return max(self._batches(), default=_SEED)
 
     def seed(self, table: Table, rows: DataFrame | str) -> None:
         """Give a table its first rows. Does nothing once the job has begun.
 
         Given the path of a Parquet table, which must not change, the job uses that in place.
         """
-        last = self._last_commit()
-        if last.batch_id >= 0 or table.name in last.layers:
+        if self._batches() or self._bases(table):
             return
+        pending = self._pending()
         if isinstance(rows, str):
-            source = Location(self.spark, rows)
-            first = _Layer(source.qualified(), source.size(), adopted=True)
+            (pending / _SEED_PATH).write_text(Location(self.spark, rows).qualified())
         else:
-            first = self._write(table, rows)
-        self._save(last, last.batch_id, {table.name: [first]})
+            self._write(table, rows, pending)
+        pending.rename(self._base(table, _SEED))
 
     def upserts(self, stream: DataFrame, table: Table) -> DataStreamWriter:
         """A writer that stores the rows which a streaming aggregation updates."""
@@ -109,127 +100,107 @@ class StreamTables:
         """
         return self._each_batch(stream, lambda batch, scratch: step(scratch.table(batch)))
 
-    def superseded_layers(self) -> list[str]:
-        """The folders that no table uses, for a retention job to remove while the job is down."""
-        used = self._last_commit().layers
-        written = {f"{name}/{child}" for name in used for child in (self.root / name).names()}
-        unused = written - {layer.path for layers in used.values() for layer in layers}
-        return [(self.root / path).path for path in sorted(unused)]
+    def compact(self, table: Table) -> list[str]:
+        """Save a table as one new base, so that readers need not open all micro-batches.
+
+        It is safe beside the running job. Returns the folders that are no longer needed, for a
+        retention job to remove once older readers are done.
+        """
+        last = self.last_batch()
+        if last not in self._bases(table):
+            rows, pending = self._stored(table, last), self._pending()
+            # A versioned deletion must outlast any older row that may still arrive.
+            self._write(table, rows if table.version_type else rows.where(_is_live()), pending)
+            pending.rename(self._base(table, last))
+        older = [self._base(table, number).path for number in self._bases(table) if number < last]
+        return older + self._parts(table, _SEED, last)
+
+    @cached_property
+    def _bucket(self) -> Column:
+        saved = self.root / "buckets"
+        if not saved.exists():
+            saved.write_text(str(self._first_buckets))
+        return F.pmod(F.hash(id_range("cve_id")), F.lit(int(saved.read_text())))
 
     def _each_batch(
         self, stream: DataFrame, updates_for: Callable[[DataFrame, Scratch], Updates]
     ) -> DataStreamWriter:
         def apply(batch: DataFrame, batch_id: int) -> None:
-            last = self._last_commit()
-            if batch_id < last.batch_id:
+            if self._batch(batch_id + 1).exists():
                 raise RuntimeError(f"the checkpoint in {self.root} is older than its tables")
-            if batch_id == last.batch_id:
+            if self._batch(batch_id).exists():
                 # Committed just before a stop. Spark still needs it computed, to save its state.
                 batch.write.format("noop").mode("append").save()
                 return
+            pending = self._pending()
             with Scratch(self.spark) as scratch:
-                self._commit(last, batch_id, updates_for(batch, scratch))
+                writes = [
+                    partial(self._write, table, rows, pending / f"table={table.name}")
+                    for table, rows in updates_for(batch, scratch).items()
+                ]
+                concurrently(self.spark, *writes)
+            pending.rename(self._batch(batch_id))
 
         writer = stream.writeStream.outputMode("update").foreachBatch(apply)
         return writer.option("checkpointLocation", (self.root / "checkpoint").path)
 
-    def _last_commit(self) -> _Commit:
-        number = self._commits.last_number()
-        if number == 0:
-            return _Commit(0, -1, {})
-        saved = json.loads(self._commits.read(number))
-        layers = {name: list(starmap(_Layer, found)) for name, found in saved["layers"].items()}
-        return _Commit(number, saved["batch_id"], layers)
-
-    def _commit(self, last: _Commit, batch_id: int, updates: Updates) -> None:
-        writes = [
-            partial(self._with_layer, table, last.layers.get(table.name, []), rows)
-            for table, rows in updates.items()
-        ]
-        layers = dict(zip((table.name for table in updates), concurrently(self.spark, *writes)))
-        self._save(last, batch_id, layers)
-
-    def _save(self, last: _Commit, batch_id: int, layers: dict[str, list[_Layer]]) -> None:
-        document = {"batch_id": batch_id, "layers": last.layers | layers}
-        self._commits.write(last.number + 1, json.dumps(document))
-
-    def _with_layer(self, table: Table, layers: list[_Layer], rows: DataFrame) -> list[_Layer]:
-        """Add a layer. If that makes too many, fold the newest ones into one.
-
-        An older layer joins the fold only if those after it are as large together, so a large
-        table is not rewritten for the sake of small batches.
-        """
-        if table.version_type:
-            rows = self._newer(table, [layer for layer in layers if not layer.adopted], rows)
-        layers = [*layers, self._write(table, rows)]
-        if len(layers) <= self.max_layers:
-            return layers
-        sizes = [layer.bytes for layer in layers]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        start = min([*outgrown, len(layers) - 2])
-        folded = self._overlay(table, layers[start:])
-        if start == 0 and not table.version_type:
-            folded = folded.where(_is_live())
-        return [*layers[:start], self._write(table, folded)]
-
-    def _newer(self, table: Table, layers: list[_Layer], rows: DataFrame) -> DataFrame:
-        """Leave out the rows that a stored version outranks, so that readers need no versions."""
-        if not layers:
-            return rows
-        stored = self._scan(table, layers, id_ranges(rows)).alias("stored")
-        same_key = [F.col(f"new.{name}") == F.col(f"stored.{name}") for name in table.key]
-        outranks = F.col(f"stored.{VERSION}") >= F.col(f"new.{VERSION}")
-        return rows.alias("new").join(stored, [*same_key, outranks], "left_anti")
-
-    def _write(self, table: Table, rows: DataFrame) -> _Layer:
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        target, ranges = self.root / path, None
-        if table.by_range:
-            rows = rows.withColumn(_RANGE, id_range("cve_id")).hint("rebalance", _RANGE)
-        rows.write.parquet(target.path)
-        if table.by_range:
-            filed = self.spark.read.schema(f"{_RANGE} string").parquet(target.path)
-            ranges = dict(filed.groupBy("_metadata.file_name").agg(F.collect_set(_RANGE)).collect())
-        return _Layer(path, target.size(), ranges)
+    def _write(self, table: Table, rows: DataFrame, target: Location) -> None:
+        if table.by_bucket:
+            filed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            filed.write.partitionBy("bucket").parquet(target.path)
+        else:
+            rows.write.parquet(target.path)
+
+    def _stored(self, table: Table, last: int, buckets: list[int] | None = None) -> DataFrame:
+        """Each key's winning row or deletion, up to the batch `last`."""
+        since = max((number for number in self._bases(table) if number <= last), default=None)
+        parts = self._parts(table, _SEED if since is None else since, last)
+        later = self._scan(table, parts, buckets, basePath=(self.root / "batches").path)
+        base, is_adopted = self._scan(table, [], None), False
+        if since is not None:
+            folder = self._base(table, since)
+            is_adopted = (folder / _SEED_PATH).exists()
+            path = (folder / _SEED_PATH).read_text() if is_adopted else folder.path
+            base = self._scan(table, [path], None if is_adopted else buckets)
+        if table.key and parts:
+            key, rivals = list(table.key), later
+            if table.version_type and not is_adopted:
+                rivals = rivals.unionByName(base.join(later, key, "left_semi"))
+            order = [*[VERSION] * bool(table.version_type), "batch", _is_live()]
+            base, later = base.join(later, key, "left_anti"), last_per_key(rivals, key, order)
+            base = base.select(*rivals.columns)
+        return base.unionByName(later).drop("batch")
 
     def _scan(
-        self, table: Table, layers: list[_Layer], ranges: Collection[str] | None
+        self, table: Table, paths: list[str], buckets: list[int] | None, **options: str
     ) -> DataFrame:
-        """All rows and deletions that the layers hold in these ranges."""
         version = f", {VERSION} {table.version_type}" if table.version_type else ""
-        schema, paths = f"{table.schema}, {DELETED} boolean{version}", []
-        wanted = None if ranges is None else set(ranges)
-        for layer in layers:
-            folder = layer.path if layer.adopted else (self.root / layer.path).path
-            if wanted is None or layer.ranges is None:
-                paths.append(folder)
-            else:
-                files = (file for file, held in layer.ranges.items() if not wanted.isdisjoint(held))
-                paths += [f"{folder}/{file}" for file in files]
-        if not paths:
-            return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if wanted is None else rows.where(is_among(id_range("cve_id"), wanted))
-
-    def _overlay(
-        self, table: Table, layers: list[_Layer], ranges: Collection[str] | None = None
-    ) -> DataFrame:
-        """Each key's newest row or deletion. The first layer, the large one, is scanned once."""
-        if not table.key or len(layers) < 2:
-            return self._scan(table, layers, ranges)
-        key, (base, *later) = list(table.key), (self._scan(table, [one], ranges) for one in layers)
-        rivals = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(later)),
-        )
-        winners = last_per_key(rivals, key, ["_layer", _is_live()]).drop("_layer")
-        kept = base.join(rivals.select(*key), key, "left_anti")
-        return kept.unionByName(winners).select(*base.columns)
-
-
-def id_ranges(batch: DataFrame) -> list[str]:
-    """The ranges that the `cve_id`s of a batch lie in."""
-    return batch.agg(F.collect_set(id_range("cve_id"))).first()[0]
+        schema = f"{table.schema}, {DELETED} boolean{version}, batch bigint, bucket int"
+        rows = empty_table(self.spark, schema)
+        if paths:
+            rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        wanted = rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+        return wanted.drop("table", "bucket")
+
+    def _batches(self) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in (self.root / "batches").names()]
+
+    def _bases(self, table: Table) -> list[int]:
+        return [int(name) for name in (self.root / "bases" / table.name).names()]
+
+    def _parts(self, table: Table, since: int, last: int) -> list[str]:
+        """What the micro-batches after `since` and up to `last` wrote for a table."""
+        parts = (self._batch(one) / f"table={table.name}" for one in range(since + 1, last + 1))
+        return [part.path for part in parts if part.exists()]
+
+    def _batch(self, batch_id: int) -> Location:
+        return self.root / "batches" / f"batch={batch_id}"
+
+    def _base(self, table: Table, number: int) -> Location:
+        return self.root / "bases" / table.name / str(number)
+
+    def _pending(self) -> Location:
+        return self.root / "pending" / uuid.uuid4().hex
 
 
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:

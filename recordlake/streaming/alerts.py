@@ -10,23 +10,24 @@ from recordlake.operators.fetches import FETCH_ORDER
 from recordlake.operators.history import score_escalations, scored_fetches
 from recordlake.operators.keys import last_per_key, lookup
 from recordlake.operators.merge import stored_rows_of
-from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, id_ranges
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections
+from recordlake.streaming.downloads import first_sightings
 
 _ALERT = "cve_id string, in_dataset boolean, score double, vendors string, products string"
 
-EXPLOITED_ALERTS = Table("alerts", _ALERT, by_range=True)
+EXPLOITED_ALERTS = Table("alerts", _ALERT)
 ESCALATIONS = Table(
     "escalations",
     """fetch_id bigint, cve_id string, fetched_at timestamp, old_score double, new_score double,
         became_critical boolean""",
     key=("fetch_id",),
-    by_range=True,
+    by_bucket=True,
 )
 _SCORES = Table(
-    "scores", "cve_id string, fetched_at timestamp, fetch_id bigint, score double", by_range=True
+    "scores", "cve_id string, fetched_at timestamp, fetch_id bigint, score double", by_bucket=True
 )
-_SNAPSHOT_IDS = Table("snapshot_ids", "cve_id string", by_range=True)
-_STORED_FACTS = Table("stored_facts", _ALERT, by_range=True)
+_SNAPSHOT_IDS = Table("snapshot_ids", "cve_id string", by_bucket=True)
+_STORED_FACTS = Table("stored_facts", _ALERT, by_bucket=True)
 
 
 def alert_on_exploited(
@@ -34,21 +35,21 @@ def alert_on_exploited(
 ) -> DataStreamWriter:
     """Append to `EXPLOITED_ALERTS` once for each catalog id that the snapshot lacks.
 
-    What alerts need of the snapshot and the rows is filed by id range at the job's first start.
+    Spark's state store remembers the ids that have been listed. What alerts need of the snapshot
+    and the rows is filed by bucket at the job's first start.
     """
     stored = F.lit(True).alias("in_dataset"), valid_score().alias("score"), "vendors", "products"
     tables.seed(_SNAPSHOT_IDS, snapshot.select("cve_id"))
     tables.seed(_STORED_FACTS, rows.select("cve_id", *stored))
 
     def alert(listed: DataFrame) -> Updates:
-        ranges = id_ranges(listed)
-        alerted = tables.read(EXPLOITED_ALERTS, ranges).select("cve_id")
-        known = tables.read(_SNAPSHOT_IDS, ranges).unionByName(alerted)
-        new = listed.distinct().join(known, "cve_id", "left_anti")
-        facts = stored_rows_of(new, tables.read(_STORED_FACTS, ranges))
+        buckets = tables.buckets_of(listed)
+        new = listed.join(tables.read(_SNAPSHOT_IDS, buckets), "cve_id", "left_anti")
+        facts = stored_rows_of(new, tables.read(_STORED_FACTS, buckets))
         return {EXPLOITED_ALERTS: new.join(facts, "cve_id", "left").fillna({"in_dataset": False})}
 
-    return tables.writer(entries.where(is_filled("cve_id")).select("cve_id"), alert)
+    ids = entries.where(is_filled("cve_id")).select("cve_id")
+    return tables.writer(first_sightings(ids), alert)
 
 
 def track_escalations(fetches: DataFrame, tables: StreamTables) -> DataStreamWriter:
@@ -61,9 +62,9 @@ def track_escalations(fetches: DataFrame, tables: StreamTables) -> DataStreamWri
     def reconsider(new: DataFrame) -> Updates:
         starts = new.groupBy("cve_id").agg(F.min("fetched_at").alias("since"))
         is_affected = F.col("fetched_at") >= F.col("since")
-        ranges = id_ranges(new)
+        buckets = tables.buckets_of(new)
         scores, known = (
-            lookup(tables.read(table, ranges), starts, ["cve_id"], "inner")
+            lookup(tables.read(table, buckets), starts, ["cve_id"], "inner")
             for table in (_SCORES, ESCALATIONS)
         )
         before = last_per_key(scores.where(~is_affected), ["cve_id"], FETCH_ORDER)

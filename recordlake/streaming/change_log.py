@@ -14,14 +14,7 @@ from recordlake.operators.change_log import (
     timed_announcements,
 )
 from recordlake.operators.merge import stored_rows_of
-from recordlake.sinks.stream_tables import (
-    StreamTables,
-    Table,
-    Updates,
-    corrections,
-    earliest,
-    id_ranges,
-)
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, earliest
 
 CHANGED_IDS = Table(
     "changed_ids",
@@ -39,7 +32,7 @@ BURSTS = Table(
     "bursts",
     "cve_id string, burst_start timestamp, burst_end timestamp, announcement_count bigint",
     key=("cve_id", "burst_start"),
-    by_range=True,
+    by_bucket=True,
 )
 
 
@@ -96,8 +89,8 @@ def track_edit_bursts(log: DataFrame, tables: StreamTables) -> DataStreamWriter:
             F.count("*").alias("announcement_count"),
         )
         reach = earliest(announced, "announced_at") - F.expr(ONE_HOUR)
-        nearby = tables.read(BURSTS, id_ranges(announced)).where(F.col("burst_end") >= reach)
-        known = stored_rows_of(pieces, nearby)
+        nearby = tables.read(BURSTS, tables.buckets_of(announced))
+        known = stored_rows_of(pieces, nearby.where(F.col("burst_end") >= reach))
         return {BURSTS: corrections(known, _joined_up(known.unionByName(pieces.drop("hour"))))}
 
     return tables.writer(timed_announcements(log), extend)

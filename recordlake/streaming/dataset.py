@@ -20,7 +20,6 @@ ROWS = Table(
     text_schema(STORED_COLUMNS),
     key=("cve_id",),
     version_type="struct<fetched_at: timestamp, fetch_id: bigint>",
-    by_range=True,
 )
 BAD_FETCHES = Table("quarantine", fetches.FAILURE_SCHEMA, key=("fetch_id",))
 
@@ -32,8 +31,8 @@ def apply_records(
 ) -> DataStreamWriter:
     """Merge each id's latest good fetch into `ROWS`, and put bad fetches into `BAD_FETCHES`.
 
-    To go on from an existing dataset, seed `ROWS` with it first. A micro-batch reads only the
-    stored versions in its own ranges of ids.
+    To go on from an existing dataset, seed `ROWS` with it first. A micro-batch reads nothing that
+    is stored: it appends its rows, and their versions decide when the table is read.
     """
 
     def merge(flat: DataFrame) -> Updates:

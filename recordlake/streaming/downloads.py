@@ -9,14 +9,7 @@ from recordlake.functions.record_fields import HEADER_ONLY
 from recordlake.operators.change_log import timed_announcements
 from recordlake.operators.fetches import check_fetches, is_good
 from recordlake.operators.keys import lookup
-from recordlake.sinks.stream_tables import (
-    StreamTables,
-    Table,
-    Updates,
-    corrections,
-    earliest,
-    id_ranges,
-)
+from recordlake.sinks.stream_tables import StreamTables, Table, Updates, corrections, earliest
 
 _TALLIES = ("fetch_count", "good_count", "http_errors", "bad_bodies")
 
@@ -30,11 +23,11 @@ RETRIES = Table(
     "retries",
     "cve_id string, announced_at timestamp",
     key=("cve_id", "announced_at"),
-    by_range=True,
+    by_bucket=True,
 )
 # The first and last good fetch of an id in a clock hour, as each micro-batch saw them.
 _FETCHED_HOURS = Table(
-    "fetched_hours", "cve_id string, hour bigint, first timestamp, last timestamp", by_range=True
+    "fetched_hours", "cve_id string, hour bigint, first timestamp, last timestamp", by_bucket=True
 )
 
 
@@ -89,12 +82,12 @@ def find_unanswered(log: DataFrame, fetches: DataFrame, tables: StreamTables) ->
             F.col("fetched_at").alias("first"),
             F.col("fetched_at").alias("last"),
         )
-        ids, ranges = batch.select("cve_id").distinct(), id_ranges(batch)
-        was_open = lookup(tables.read(RETRIES, ranges), ids, ["cve_id"], "left_semi")
+        ids, buckets = batch.select("cve_id").distinct(), tables.buckets_of(batch)
+        was_open = lookup(tables.read(RETRIES, buckets), ids, ["cve_id"], "left_semi")
         asked = was_open.unionByName(batch.select("cve_id", "announced_at").dropna()).distinct()
         # Stored fetches can only answer the new announcements; the open ones have seen them.
         is_recent = F.col("last") >= earliest(batch, "announced_at")
-        stored = tables.read(_FETCHED_HOURS, ranges).where(is_recent)
+        stored = tables.read(_FETCHED_HOURS, buckets).where(is_recent)
         still_open = _unanswered(asked, _per_hour(stored.unionByName(fetched)))
         return {RETRIES: corrections(was_open, still_open), _FETCHED_HOURS: _per_hour(fetched)}
 
