@@ -26,7 +26,8 @@ from recordlake.llm.tasks import Columns, map_partitions
 from recordlake.operators.keys import lookup
 from recordlake.runtime.scratch import Scratch
 
-_FIT = "group string, center array<double>, whitening array<double>, log_det double, gain double"
+_FIT = """group string, points double, center array<double>, whitening array<double>,
+    log_det double, gain double"""
 
 _SHELLS_PER_DOUBLING = 12
 
@@ -35,18 +36,18 @@ def fit_mcd(
     points: DataFrame,
     resolutions: Sequence[float],
     support: float = 0.6,
-    min_points: int = 100,
     tolerance: float = 0.05,
     max_steps: int = 20,
 ) -> DataFrame:
-    """Fit each `group` that has `min_points` or more vectors `x`, on the share `support` of them.
+    """Fit each `group` of vectors `x`, however few, on the share `support` of them.
 
     `resolutions` are the differences per coordinate that are too small to matter. Their squares
     are added to the variances, so that a coordinate which is mostly constant does not make the
     covariance singular. Coordinates should be rounded to a grid, which bounds the state of the
     exact medians that start the search. Steps end when no log determinant moves by `tolerance`.
 
-    Returns `group`, `center`, `log_det` and `whitening`, the inverse Cholesky factor row by row.
+    Returns `group`, its number of `points`, `center`, `log_det` and `whitening`, which is the
+    inverse Cholesky factor row by row.
     """
     size = len(resolutions)
     with Scratch(points.sparkSession) as scratch:
@@ -54,8 +55,7 @@ def fit_mcd(
         medians = F.array(*(F.median(F.col("x")[axis]) for axis in range(size)))
         fits = scratch.table(
             points.groupBy("group")
-            .agg(medians.alias("center"), F.count("*").alias("points"))
-            .where(F.col("points") >= min_points)
+            .agg(medians.alias("center"))
             .withColumn("whitening", F.lit(np.diag(np.reciprocal(resolutions)).ravel().tolist()))
             .withColumn("log_det", F.lit(math.inf))
         )
@@ -66,6 +66,23 @@ def fit_mcd(
         return saved(fits.drop("gain"), "fits")
 
 
+def shrunk(own: Column, wider: Column, even_points: int) -> Column:
+    """A group's `own` fit, drawn toward a `wider` one the more the fewer points it has.
+
+    With `even_points` points both count alike. Without an own fit the wider one applies. Without
+    a wider one the distances shrink instead, as so few points say little about what is usual.
+    """
+    weight = own.points**2 / (own.points**2 + even_points**2)
+
+    def blended(name: str, fallback: Column) -> Column:
+        toward = F.coalesce(wider[name], fallback)
+        return F.zip_with(own[name], toward, lambda a, b: weight * a + (1 - weight) * b).alias(name)
+
+    flat = F.array_repeat(F.lit(0.0), F.size(own.whitening))
+    mixed = F.struct(blended("center", own.center), blended("whitening", flat))
+    return F.when(own.isNull(), wider).otherwise(mixed)
+
+
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `x`, in a row that is joined to its group's fit."""
 
@@ -115,6 +132,7 @@ def _concentrated(
             new_log_det = 2 * np.log(factor.diagonal()).sum()
             yield {
                 "group": [group.as_py()],
+                "points": [counts.sum()],
                 "center": [center],
                 "whitening": [np.linalg.inv(factor).ravel()],
                 "log_det": [new_log_det],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import count_between, covered, mix, repeated, span_hashes
 from recordlake.llm.documents import id_and_text, saved, text_hash, without_rows
-from recordlake.llm.outliers import chi_square_quantile, fit_mcd, squared_distance
+from recordlake.llm.outliers import chi_square_quantile, fit_mcd, shrunk, squared_distance
 from recordlake.llm.tasks import Columns, map_texts
 from recordlake.llm.words import WHITE_SPACE, Words
 from recordlake.operators.keys import lookup
@@ -66,18 +66,19 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     tail: float = 1e-6,
-    min_group: int = 100,
+    even_points: int = 30,
 ) -> DataFrame:
     """`text_statistics` with a verdict for every row, whether its id is null or repeated.
 
     A document is `base_failed` if it has too few words, as a null or empty one does, or too many
     of them in repeats. All the others shape a robust fit per language and source, a null being a
-    value like any other. A group of fewer than `min_group` uses the fit of its language, or else
-    that of the corpus.
+    value like any other. Each fit is drawn smoothly toward that of its language, and this one
+    toward that of the corpus. A group of `even_points` documents lies halfway.
 
-    `distance` is the Mahalanobis distance from that fit, and null if even the corpus is too small.
+    `distance` is the Mahalanobis distance from that fit, and null if all documents failed.
     A document is `kept` unless it failed the base rules, or lies so far out that a normal
-    distribution would put only the share `tail` there.
+    distribution would put only the share `tail` there. Other columns are not read, and an empty
+    table gives no rows.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | too_repetitive
@@ -88,13 +89,17 @@ def judge_quality(
     points = statistics.where(~F.col("base_failed")).select(
         F.explode(F.array(*groups)).alias("group"), x.alias("x")
     )
-    fits = fit_mcd(points, list(FEATURES.values()), min_points=min_group)
-    fits = fits.select("group", F.struct("center", "whitening").alias("wider"))
-
-    fitted = statistics.withColumn("fit", F.lit(None))
-    for group in groups:
-        fitted = lookup(fitted.withColumn("group", F.when(F.isnull("fit"), group)), fits, ["group"])
-        fitted = fitted.withColumn("fit", F.coalesce("fit", "wider")).drop("wider")
+    fits = fit_mcd(points, list(FEATURES.values()))
+    fits = fits.select("group", F.struct("points", "center", "whitening").alias("own"))
+
+    no_fit = F.lit(None).cast("struct<center: array<double>, whitening: array<double>>")
+    by_group = statistics.select("lang", "source").distinct().withColumn("fit", no_fit)
+    for group in reversed(groups):
+        by_group = lookup(by_group.withColumn("group", group), fits, ["group"])
+        by_group = by_group.withColumn("fit", shrunk(F.col("own"), F.col("fit"), even_points))
+        by_group = by_group.drop("own")
+    by_group = saved(by_group.select("group", "fit"), "fits")
+    fitted = lookup(statistics.withColumn("group", groups[0]), by_group, ["group"])
     distance = F.sqrt(squared_distance(len(FEATURES))).alias("distance")
     measured = fitted.select("*", "fit.*", x.alias("x")).select(*statistics.columns, distance)
     usual = F.zeroifnull("distance") <= chi_square_quantile(1 - tail, len(FEATURES)) ** 0.5
@@ -102,7 +107,7 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, unchanged, that `judge_quality` keeps."""
+    """The rows of `docs` that `judge_quality` keeps, with their columns, whatever their names."""
     return without_rows(docs, judge_quality(docs, **options).where(~F.col("kept")))
 
 

@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordlake.llm import queries
-from recordlake.llm.outliers import chi_square_quantile, fit_mcd
-from recordlake.llm.quality import drop_low_quality, judge_quality
+from recordlake.llm.outliers import chi_square_cdf, chi_square_quantile, fit_mcd
+from recordlake.llm.quality import FEATURES, drop_low_quality, judge_quality
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_documents, odd_pairs, prose, sample_rows, sample_texts
 from tests.support import frame
@@ -36,7 +37,8 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark, like_a_cluster):
         whitening = np.reshape(fits[name].whitening, (2, 2))
         return np.linalg.inv(whitening.T @ whitening)
 
-    assert sorted(fits) == ["clean", "dirty"]
+    assert sorted(fits) == ["clean", "dirty", "few"]
+    assert fits.pop("few").points == 99
     assert all(fit.center == pytest.approx([10, -5], abs=0.15) for fit in fits.values())
     assert scatter("clean") == pytest.approx(covariance, rel=0.15)
     assert scatter("dirty") / scatter("dirty")[1, 1] == pytest.approx(covariance, rel=0.1)
@@ -56,6 +58,30 @@ def test_the_sample_has_the_plain_counts_and_its_labels_are_matched(spark, sampl
         assert np.mean(verdicts) == pytest.approx(quality, abs=0.02)
 
 
+def test_distances_and_verdicts_equal_those_of_plain_concentration_steps(spark, sample):
+    judged = judge_quality(documents(spark, sample_texts(sample))).where("NOT base_failed")
+    found = np.array(judged.selectExpr("distance", "kept", *FEATURES).collect())
+    x, floor = found[:, 2:], np.diag(np.square(list(FEATURES.values())))
+    consistency = 0.6 / chi_square_cdf(chi_square_quantile(0.6, 6), 8)
+    center, covariance = np.median(x, axis=0), floor
+    for _ in range(30):
+        squares = np.sum((x - center) @ np.linalg.inv(covariance) * (x - center), axis=1)
+        inner = x[np.argsort(squares)[: round(0.6 * len(x))]]
+        center, covariance = inner.mean(axis=0), consistency * np.cov(inner.T, ddof=0) + floor
+    assert found[:, 0] == pytest.approx(np.sqrt(squares), rel=0.05, abs=0.1)
+    assert np.mean(found[:, 1] == (squares <= chi_square_quantile(1 - 1e-6, 6))) >= 0.998
+
+
+def test_one_more_document_in_a_group_makes_no_jump(spark):
+    docs = documents(spark, {n: prose(n, 90) for n in range(1000)}, source="usual")
+    for size in (29, 30, 99, 100):
+        tables = {size * 100 + n: prose(n, 90).replace(" ", " | ") for n in range(size - 1)}
+        docs = docs.union(documents(spark, tables | {-size: prose(0, 90)}, source=str(size)))
+    found = dict(judge_quality(docs).where("doc_id < 0").select("doc_id", "distance").collect())
+    assert found[-29] == pytest.approx(found[-30], rel=0.06) and found[-30] < 0.7 * found[-99]
+    assert found[-99] == pytest.approx(found[-100], rel=0.02)
+
+
 def test_what_is_unusual_depends_on_the_source(spark):
     def table(seed: int) -> str:
         return prose(seed, 90).replace(" ", " | ")
@@ -103,9 +129,9 @@ def test_the_base_rules_at_their_limits(spark):
         4: half_repeated.replace(prose(2, 50), prose(2, 49)),
     }
     found = judge_quality(documents(spark, texts)).select(
-        "doc_id", "base_failed", "kept", "distance"
+        "doc_id", "base_failed", "kept", F.col("distance") < 0.1
     )
-    assert sorted(found.collect()) == [(n, n in (1, 4), n in (2, 3), None) for n in texts]
+    assert sorted(found.collect()) == [(n, n in (1, 4), n in (2, 3), True) for n in texts]
 
 
 def test_odd_rows_are_counted_and_filtered_one_by_one(spark):
