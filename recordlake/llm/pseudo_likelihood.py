@@ -1,95 +1,105 @@
 """Scoring documents by how well each word is predicted from both sides (Salazar et al., 2020).
 
-Words are hashed into cells, and counted over the whole corpus. The fullest cells are symbols of
-their own for a `WindowNetwork`. The others share a symbol with words that begin and end alike, and
-divide its probability by their counts. So every word has a probability, and the model has a fixed
-size however many words the corpus has.
+A `WindowNetwork` predicts a word's symbol from those around it, and is trained with every word of
+the corpus as a target. A word that shares its symbol takes the part of that probability which its
+exact count gives it. So every word has a probability, also one that the corpus lacks.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.llm.arrays import mix
-from recordlake.llm.documents import id_and_text
-from recordlake.llm.tasks import Columns, map_partitions, map_texts, portions, sum_partitions
+from recordlake.llm.arrays import lists
+from recordlake.llm.documents import id_and_text, saved, shuffles_released
+from recordlake.llm.tasks import Columns, map_texts, portions, sum_partitions
+from recordlake.llm.vocabulary import UNSEEN_COUNT, CountCache, Vocabulary, count_words, word_keys
 from recordlake.llm.window_network import WindowNetwork
 from recordlake.llm.words import Words
-
-_SHAPES = 512
-_CELLS_PER_SHAPE = 4096
-_CELLS = _SHAPES * _CELLS_PER_SHAPE
-
-# What each cell is given beyond its count, for the words that the corpus lacks.
-_SMOOTHING = 0.01
+from recordlake.operators.keys import lookup
 
 _FIRST_BATCH_WORDS = 32
 _WORDS_PER_PASS = 4096
 
-_SCORES = "doc_id bigint, n_words bigint, log_likelihood double, perplexity double"
+_PARTIAL_SCORES = "doc_id bigint, n_words bigint, log_likelihood double, uncached array<bigint>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """An epoch reads all documents, in `stages` equal shares, and masks `mask_rate` of the words.
+    """An epoch predicts every word of all documents, which are read in `stages` equal shares.
 
     In a stage each task improves its own copy of the weights by AdaGrad, and the copies are then
-    averaged by the number of words they learnt from. A task's batches start small and grow to
-    `batch_words`, so that it makes many steps even on little text.
+    averaged by the number of words they learnt from. A copy that has seen little text would only
+    dilute the others, so partitions are combined until each has `task_words` words. A task's
+    batches start small and grow to `batch_words`, so that it makes many steps even on little text.
     """
 
     epochs: int = 1
     stages: int = 4
-    mask_rate: float = 0.3
-    batch_words: int = 1024
+    task_words: int = 250_000
+    batch_words: int = 4096
     learning_rate: float = 0.2
     seed: int = 0
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network's weights, and for each cell its symbol and the log of its share in that symbol."""
+class Predictor:
+    """A network with its vocabulary and weights."""
 
+    vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
-    symbol_of: np.ndarray
-    log_share: np.ndarray
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: the symbols around it, its own symbol, and its log share in that."""
-        reach, cells = self.network.reach, _cells(words)
+    def contexts(self, words: Words, symbols: np.ndarray) -> np.ndarray:
+        """For each word, the symbols around it."""
+        reach = self.network.reach
         places = np.arange(len(words)) + reach * (words.text_of + 1)
         edges = reach * (len(words.counts) + 1)
         spaced = np.full(len(words) + edges, self.network.symbols, np.int32)
-        spaced[places] = symbols = self.symbol_of[cells]
-        around = [spaced[places + step] for step in range(-reach, reach + 1) if step]
-        return np.column_stack(around), symbols, self.log_share[cells]
+        spaced[places] = symbols
+        return np.column_stack([spaced[places + step] for step in range(-reach, reach + 1) if step])
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """What predicts symbols, and the table of `count_words` that divides them among words."""
+
+    predictor: Predictor
+    counts: DataFrame
 
 
 def fit_masked_model(
-    docs: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
+    docs: DataFrame,
+    network: WindowNetwork = WindowNetwork(),
+    training: Training = Training(),
+    min_count: int | None = None,
 ) -> MaskedModel:
     """Count and train on the `text` of all rows, repeated ones each time.
 
-    Words are parted by ASCII white space and keep their case and punctuation. Without any, the
-    model is close to uniform. The weights depend a little on how the rows are partitioned.
+    The network is given as many symbols as the `Vocabulary` has for `min_count`. Words are parted
+    by ASCII white space and keep their case and punctuation. Without any, as in an empty table,
+    the model is close to uniform. Other columns are not read.
     """
-    if network.symbols <= _SHAPES:
-        raise ValueError(f"the network needs more than {_SHAPES} symbols")
     texts = docs.select(F.col("text").cast("string"))
-    model = _untrained(_cell_counts(texts) + _SMOOTHING, network, training.seed)
-    shared, weights = docs.sparkSession.sparkContext.broadcast(model), model.weights
-    share = F.pmod(F.xxhash64("text"), F.lit(training.stages))
-    for stage in range(training.epochs * training.stages):
-        some = texts.where(share == stage % training.stages)
-        weights = _improved(some, shared, weights, training, stage)
-    shared.unpersist()
-    return replace(model, weights=weights)
+    with shuffles_released(docs.sparkSession):
+        counts = count_words(texts)
+        vocabulary = Vocabulary.of(counts, min_count)
+        side = math.isqrt(len(vocabulary.counts) - 1) + 1
+        network = replace(network, classes=math.ceil(len(vocabulary.counts) / side), members=side)
+        spare = np.full(network.symbols - len(vocabulary.counts), UNSEEN_COUNT)
+        weights = network.initial_weights(np.append(vocabulary.counts, spare), training.seed)
+
+        predictor = Predictor(vocabulary, network, weights)
+        tasks = max(int(vocabulary.counts.sum()) // (training.stages * training.task_words), 1)
+        share = F.pmod(F.xxhash64("text"), F.lit(training.stages))
+        for stage in range(training.epochs * training.stages):
+            some = texts.where(share == stage % training.stages).coalesce(tasks)
+            predictor = replace(predictor, weights=_improved(some, predictor, training, stage))
+    return MaskedModel(predictor, counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -97,83 +107,70 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     The log likelihood sums, over every word of the text, the natural log of its probability when
     it alone is masked. Lower perplexity, which is per word, means more like the corpus. A text that
-    is null or has no words gets 0 and a null perplexity. Ids are passed on, null or repeated.
+    is null or has no words gets 0 and a null perplexity. Ids are passed on, null or repeated. Other
+    columns are not read, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.predictor, CountCache.of(model.counts)))
 
     def score(rows: pa.RecordBatch) -> Columns:
-        known, words = shared.value, Words(rows["text"])
-        neighbours, targets, logs = known.examples(words)
+        """All of each sum but the log counts of the `uncached` words."""
+        (predictor, cache), words = shared.value, Words(rows["text"])
+        keys = word_keys(words)
+        symbols, is_shared = predictor.vocabulary.symbols(keys)
+        contexts, logs = predictor.contexts(words, symbols), np.zeros(len(words))
         for begin in range(0, len(words), _WORDS_PER_PASS):
             some = slice(begin, begin + _WORDS_PER_PASS)
-            logs[some] += known.network.log_probabilities(
-                known.weights, neighbours[some], targets[some]
+            logs[some] = predictor.network.log_probabilities(
+                predictor.weights, contexts[some], symbols[some]
             )
-        totals = np.bincount(words.text_of, logs, rows.num_rows)
-        perplexity = np.exp(-totals / np.maximum(words.counts, 1))
+        sharing = np.flatnonzero(is_shared)
+        is_cached, log_counts = cache.find(keys[sharing])
+        logs[sharing] += log_counts - np.log(predictor.vocabulary.counts)[symbols[sharing]]
+        uncached = sharing[~is_cached]
         return {
             "doc_id": rows["doc_id"],
             "n_words": words.counts,
-            "log_likelihood": totals,
-            "perplexity": pa.array(perplexity, mask=words.counts == 0),
+            "log_likelihood": np.bincount(words.text_of, logs, rows.num_rows),
+            "uncached": lists(np.diff(np.searchsorted(uncached, words.bounds)), keys[uncached]),
         }
 
-    return map_texts(id_and_text(docs), score, _SCORES)
-
-
-def _cells(words: Words) -> np.ndarray:
-    """Each word's cell, among those for its first and last byte."""
-    shapes = mix(words.data[words.begins].astype(np.uint16) << 8 | words.data[words.ends - 1])
-    return (shapes % _SHAPES * _CELLS_PER_SHAPE + words.hashes % _CELLS_PER_SHAPE).view(np.int64)
-
-
-def _cell_counts(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(_CELLS, np.int64)
-        for rows in portions(batches):
-            np.add.at(counts, _cells(Words(rows["text"])), 1)
-        yield {"cell": np.flatnonzero(counts), "words": counts[counts > 0]}
-
-    per_task = map_partitions(texts, count, "cell int, words bigint")
-    cells, totals = per_task.groupBy("cell").sum("words").toArrow().columns
-    return np.bincount(cells.to_numpy(), totals.to_numpy(), _CELLS)
-
-
-def _untrained(counts: np.ndarray, network: WindowNetwork, seed: int) -> MaskedModel:
-    """Assign the symbols, numbered by frequency so that a class holds similarly common ones."""
-    group_of = np.arange(_CELLS) // _CELLS_PER_SHAPE
-    fullest = np.argsort(-counts, kind="stable")[: network.symbols - _SHAPES]
-    group_of[fullest] = np.arange(_SHAPES, network.symbols)
-    totals = np.bincount(group_of, counts)
-    by_frequency = np.argsort(-totals, kind="stable")
-    return MaskedModel(
-        network,
-        network.initial_weights(totals[by_frequency], seed),
-        symbol_of=np.argsort(by_frequency).astype(np.int32)[group_of],
-        log_share=np.log(counts / totals[group_of]).astype(np.float32),
+    partial = map_texts(id_and_text(docs), score, _PARTIAL_SCORES)
+    partial = saved(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
+    asked = partial.select("row", F.explode("uncached").alias("word"))
+    log_count = F.ln(F.coalesce("count", F.lit(UNSEEN_COUNT))).alias("log_likelihood")
+    rest = lookup(asked, model.counts, ["word"]).select("row", log_count)
+    return (
+        partial.drop("uncached")
+        .unionByName(rest.where("log_likelihood != 0"), allowMissingColumns=True)
+        .groupBy("row")
+        .agg(
+            *(F.max(name).alias(name) for name in ("doc_id", "n_words")),
+            F.sum("log_likelihood").alias("log_likelihood"),
+        )
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+        .drop("row")
     )
 
 
-def _improved(
-    texts: DataFrame, model: Broadcast, start: np.ndarray, training: Training, stage: int
-) -> np.ndarray:
+def _improved(texts: DataFrame, start: Predictor, training: Training, stage: int) -> np.ndarray:
     """The weights after one stage of training on `texts`."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        weights, squares, seen = start.copy(), np.ones_like(start), 0
-        network, random = model.value.network, np.random.default_rng([training.seed, stage])
+        weights, squares, seen = start.weights.copy(), np.ones_like(start.weights), 0
+        random = np.random.default_rng([training.seed, stage])
         for rows in portions(batches):
-            neighbours, targets, _ = model.value.examples(Words(rows["text"]))
-            is_masked = random.random(len(targets)) < training.mask_rate
-            masked = random.permutation(np.flatnonzero(is_masked))
-            while len(masked):
-                size = min(_FIRST_BATCH_WORDS + seen // 16, training.batch_words)
-                (some, masked), gradient = np.split(masked, [size]), np.zeros_like(start)
+            words = Words(rows["text"])
+            targets, _ = start.vocabulary.symbols(word_keys(words))
+            contexts, waiting = start.contexts(words, targets), random.permutation(len(words))
+            while len(waiting):
+                size = min(_FIRST_BATCH_WORDS + seen // 64, training.batch_words)
+                (some, waiting), gradient = np.split(waiting, [size]), np.zeros_like(weights)
                 seen += len(some)
-                network.log_probabilities(weights, neighbours[some], targets[some], gradient)
+                start.network.log_probabilities(weights, contexts[some], targets[some], gradient)
                 squares += gradient * gradient
                 weights += training.learning_rate * gradient / np.sqrt(squares)
         return np.append(weights, 1.0) * seen
 
-    total = sum_partitions(texts, learn, len(start) + 1)
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else start
+    total = sum_partitions(texts, learn, len(start.weights) + 1)
+    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else start.weights

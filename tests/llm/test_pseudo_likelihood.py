@@ -4,11 +4,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from recordlake.llm import queries
+from recordlake.llm import queries, vocabulary
 from recordlake.llm.pseudo_likelihood import Training, fit_masked_model, score_documents
 from recordlake.llm.window_network import WindowNetwork
+from recordlake.llm.words import Words
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_documents, odd_pairs, prose, sample_texts
 
@@ -44,9 +46,7 @@ def test_unseen_text_scores_by_its_word_order_on_both_sides(spark):
         )
 
     training = documents(spark, {n: sentences(n) for n in range(100)})
-    model = fit_masked_model(training, training=Training(stages=2, mask_rate=1, batch_words=64))
-    shares = np.bincount(model.symbol_of, np.exp(model.log_share))
-    assert shares == pytest.approx(np.ones(model.network.symbols), abs=1e-3)
+    model = fit_masked_model(training, training=Training(stages=2, batch_words=64))
 
     unseen = dict(enumerate([sentences(500), sentences(500, 0), sentences(500, 2), prose(1, 300)]))
     right, *wrong, gibberish = (
@@ -57,6 +57,50 @@ def test_unseen_text_scores_by_its_word_order_on_both_sides(spark):
     assert 3 * right < min(wrong) and max(wrong) < gibberish
 
 
+@pytest.mark.parametrize("cache_bits", [1, 21])
+def test_a_score_is_the_sum_over_its_words_by_exact_counts(spark, monkeypatch, cache_bits):
+    monkeypatch.setattr(vocabulary, "_CACHE_BITS", cache_bits)
+    known = prose(1, 3000).split()
+    weights = [1 / rank for rank in range(1, 3001)]
+    texts = {n: " ".join(Random(n).choices(known, weights, k=200)) for n in range(100)}
+    model = fit_masked_model(documents(spark, texts), training=Training(stages=1))
+    predictor, counts = model.predictor, Counter(" ".join(texts.values()).split())
+
+    def symbols(words) -> list[int]:
+        keys = vocabulary.word_keys(Words(pa.array([" ".join(words)])))
+        return predictor.vocabulary.symbols(keys)[0].tolist()
+
+    own = {word for word, count in counts.items() if count >= 20_000**0.5 / 8}
+    assert sorted(count for _, count in model.counts.collect()) == sorted(counts.values())
+    assert len(predictor.vocabulary.words) == len(own) == len(set(symbols(own)))
+    totals = Counter()
+    for symbol, count in zip(symbols(counts), counts.values()):
+        totals[symbol] += count
+
+    words, edge, expected = [*texts[3].split(), "unheard-of"], [predictor.network.symbols] * 2, 0
+    spaced = np.array(edge + symbols(words) + edge)
+    for at, word in enumerate(words):
+        context, target = np.delete(spaced[at : at + 5], 2)[None], spaced[at + 2 : at + 3]
+        expected += predictor.network.log_probabilities(predictor.weights, context, target)[0]
+        expected += 0 if word in own else np.log(counts.get(word, 0.01) / (totals[target[0]] + 1))
+    found = score_documents(documents(spark, {1: " ".join(words)}), model).first()
+    assert found.log_likelihood == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_vocabulary_grows_with_the_corpus_and_partitions_do_no_harm(spark, sample):
+    def fitted(docs) -> tuple[int, float]:
+        model = fit_masked_model(docs)
+        scores = score_documents(docs, model)
+        logs, words = scores.groupBy().sum("log_likelihood", "n_words").first()
+        return len(model.predictor.vocabulary.words), np.exp(-logs / words)
+
+    docs = documents(spark, sample_texts(sample))
+    few, many = (fitted(docs.repartition(partitions)) for partitions in (4, 32))
+    assert few == pytest.approx(many, rel=0.1)
+    tenth = fit_masked_model(docs.where("doc_id < 100"), training=Training(stages=1))
+    assert len(tenth.predictor.vocabulary.words) < few[0]
+
+
 def test_every_word_of_the_sample_is_scored(spark, sample):
     found = queries.masked_word_scores(spark, sample).collect()
     texts = sample_texts(sample)
