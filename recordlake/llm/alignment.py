@@ -6,8 +6,8 @@ Wagner and Fischer (1974). The cheapest alignment so far limits how many turns a
 insert. That rules out most lengths, and leaves a narrow band of the other tables (Ukkonen, 1985).
 
 A turn is written as a *mark*: `s`, `u` or `a` for its role or `o` for any other, in upper case if
-its text is truncated, or `DOOMED` if it has to go. An *audit* has a letter per edit: Delete, Insert,
-Keep or Rerole. Of equally cheap audits the first in alphabetical order is chosen.
+its text is truncated, or `DOOMED` if it has to go. An *audit* has a letter per edit: Delete,
+Insert, Keep or Rerole. Of equally cheap audits the first in alphabetical order is chosen.
 """
 
 import math

@@ -41,7 +41,8 @@ def find_contamination(
     `items_sha256` (of the comma-joined `item_ids`), `contaminated`, `item_ids` (sorted as text)
     and `text_hash`. A null text has no words, and an item without words matches nothing. Items
     that share an id count as one; one without an id makes hits but is not listed. Every row of
-    `docs` gets its own answer, whether its id is null or repeated.
+    `docs` gets its own answer, whether its id is null or repeated. Other columns are not read. An
+    empty `docs` gives no rows, and an empty `benchmark` no hits.
     """
     if not 0 < gram_words <= window_words:
         raise ValueError("gram_words must be from 1 to window_words")

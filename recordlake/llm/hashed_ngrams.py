@@ -62,7 +62,7 @@ class HashedNgrams:
         return pc.binary_length(bags).to_numpy() // self.dtype.itemsize
 
     def _bags(self, words: Words, wanted: np.ndarray) -> pa.BinaryArray:
-        """`wanted` has a row per word, and flags the runs from it by their number of further words."""
+        """`wanted` has a row per word, and flags the runs from it by their further words."""
         firsts = np.flatnonzero(wanted.any(axis=1))
         wanted, crcs = wanted[firsts], np.zeros(len(firsts), np.uint32)
         found = np.empty(wanted.shape, self.dtype)

@@ -85,7 +85,8 @@ def find_near_duplicates(
     `component_id` is the least `doc_id` that a chain of similar documents leads to, and that
     document is `kept`. A text that is null or has no words is linked with nothing. A null id is
     greater than any other. Different texts under one id are separate documents, ordered by
-    `text_hash`; equal ones get the same answer.
+    `text_hash`; equal ones get the same answer. Other columns are not read, and an empty table
+    gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         named = id_and_text(docs, text_hash())

@@ -35,6 +35,7 @@ def pack(
 
     A null or empty text has only the end id, and a long one runs through as many sequences as it
     needs. Ties on the curve go by `doc_id`, nulls first. A repeated row is packed each time.
+    Other columns are not read, and an empty table gives no pieces.
     """
     encoded = _encoded(docs, encoding, dimensions)
     order = ["curve", "doc_id", "text_hash", "row"]

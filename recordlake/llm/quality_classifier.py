@@ -104,7 +104,7 @@ def fit_quality_model(
     for one id count as their mean. Without any label, every text gets the score 0.5.
     """
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("double"))
-    targets = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("y"))
+    targets = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("y"))
     # Copies of a text share a fold, so that none vouches for another.
     fold = F.pmod(F.xxhash64("x"), F.lit(folds)).alias("fold")
     with Scratch(statistics.sparkSession) as scratch:
@@ -179,13 +179,13 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, folds: int
 
 
 def _ridge(products: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights that solve the normal equations. The constant's is all but free of the penalty."""
+    """The weights that solve the normal equations. The constant is all but unpenalized."""
     diagonal = np.append(1e-9, np.full(len(products) - 2, penalty))
     return np.linalg.solve(products[:-1, :-1] + np.diag(diagonal), products[:-1, -1])
 
 
 def _score_steps(examples: DataFrame, features: FourierFeatures, weights: np.ndarray) -> np.ndarray:
-    """Per step of the score under its fold's `weights`: the examples, their scores, their labels."""
+    """Per step of the score under its fold's `weights`: the sums of 1, scores and labels."""
     steps = len(_SCORE_EDGES) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -21,7 +21,7 @@ _KINDS = (
     bytes(range(0x80, 0x100)),
 )
 
-# The size of a vector: the kinds and the entropy of the bytes, eight figures on words, three on lines.
+# The size of a vector: the kinds and entropy of the bytes, 8 figures on words and 3 on lines.
 STATISTICS = len(_KINDS) + 1 + 8 + 3
 
 

@@ -34,7 +34,8 @@ def write_token_store(
     """Encode each whole `text` and write a row of `SCHEMA` for it into the new folder `path`.
 
     Ids ascend within each file and from file to file. Null ids come first, and rows that share an
-    id all stay, ordered by `text_hash`. A null or empty text has only the end id.
+    id all stay, ordered by `text_hash`. A null or empty text has only the end id. Other columns
+    are not read, and an empty table gives an empty store.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

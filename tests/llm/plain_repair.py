@@ -14,7 +14,8 @@ def faults_of(turns: list[tuple]) -> list[str | None]:
     seen, faults = set(), []
     for role, text in turns:
         last = (text or "").strip(" \t\n\x0b\x0c\r")[-1:]
-        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        is_seen = (role, text) in seen
+        tests = {"blank": not last, "duplicate": is_seen, "truncated": last not in ".!?"}
         faults.append(next((name for name, holds in tests.items() if holds), None))
         seen.add((role, text))
     return faults
@@ -65,7 +66,8 @@ def repaired(turns: list[tuple], audit: str) -> list[tuple[str, str]]:
     for letter in audit:
         role, text = (None, "") if letter == "I" else next(source)
         if letter != "D":
-            result.append((role if letter == "K" else ROLES["ua"[(length + len(result)) % 2]], text))
+            due = ROLES["ua"[(length + len(result)) % 2]]
+            result.append((role if letter == "K" else due, text))
     return result
 
 

@@ -24,7 +24,7 @@ def table(spark, rows: list[tuple]):
 
 
 def turns_for(marks: str) -> list[tuple[str, str]]:
-    texts = ("" if mark == DOOMED else f"t{at}" + "." * mark.islower() for at, mark in enumerate(marks))
+    texts = (f"t{at}" * mark.isalpha() + "." * mark.islower() for at, mark in enumerate(marks))
     return [(ROLES[mark.lower()], text) for mark, text in zip(marks, texts)]
 
 

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from recordlake.llm import queries
 from recordlake.llm.documents import read_texts
 from recordlake.llm.language import fit_languages, identify_languages, ngram_counts
+from tests.llm import plain
 from tests.llm.corpus import documents, odd_documents, odd_pairs, prose, sample_rows
 
 
@@ -25,6 +27,24 @@ def test_ngrams_stay_within_words_and_texts():
     assert (counts[0] == 2 * counts[1]).all()
 
 
+def test_scores_are_the_plain_cosines_with_the_centroids(spark, model, sample):
+    def vector(text: str) -> np.ndarray:
+        counts = np.zeros(len(model.idf))
+        for word in "".join(one if one.isalpha() else " " for one in text.lower()).split():
+            codes = [0, *map(ord, word), 0]
+            for gram in (run for width in (1, 2, 3) for run in plain.runs_of(codes, width)):
+                hashed = reduce(lambda so_far, code: (so_far + code) * 0x9E3779B1 % 2**32, gram, 1)
+                counts[hashed >> 18] += any(gram)
+        weights = np.sqrt(counts) * model.idf
+        return weights / np.linalg.norm(weights)
+
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample)[:40]}
+    for row in identify_languages(documents(spark, texts), model).collect():
+        cosines = model.centroids @ vector(texts[row.doc_id])
+        assert row.nearest == model.languages[cosines.argmax()]
+        assert row.score == pytest.approx(cosines.max(), abs=1e-4)
+
+
 def test_held_out_documents_are_recognised_without_their_labels(spark, sample, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample)}
     found = sorted(queries.language_predictions(spark, sample).collect())

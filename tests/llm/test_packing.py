@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from recordlake.llm.arrays import mix
 from recordlake.llm.packing import hilbert_index, pack, sequences
 from recordlake.llm.tokens import Encoding
 from tests.llm import plain
@@ -43,6 +44,20 @@ def test_every_id_of_the_sample_lies_in_exactly_one_piece(spark, sample):
     assert unpacked(pieces, 2048) == Counter((n, tuple(plain.token_ids(texts[n]))) for n in texts)
 
 
+def test_documents_follow_the_curve_through_their_plain_vectors(spark):
+    encoding = Encoding.from_file()
+    directions = mix(np.arange(6 * encoding.id_count)).reshape(6, -1) / 2.0**63 - 1
+
+    def place(doc_id: int) -> int:
+        point = sum(directions[:, token] for token in plain.token_ids(texts[doc_id]))
+        return hilbert_index(np.array([512 * (point / np.linalg.norm(point) + 1)]), 10)[0]
+
+    texts = {n: " ".join(words(n, 30)) for n in range(200)}
+    pieces = pack(documents(spark, texts), encoding).where("start = 0")
+    found = [row.doc_id for row in pieces.orderBy("sequence_id", "offset").collect()]
+    assert found == sorted(texts, key=place)
+
+
 def test_odd_rows_are_packed_whole_and_alike_in_any_partitioning(spark, like_a_cluster):
     pieces, again = (
         pack(odd_documents(spark).repartition(n), Encoding.from_file()).collect() for n in (1, 4)

@@ -5,11 +5,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordlake.llm import queries
 from recordlake.llm.arrays import mix
 from recordlake.llm.compact_windows import compact_windows, signature_intervals
-from recordlake.llm.passages import cut_repeated_passages, drop_repeated_passages
+from recordlake.llm.passages import (
+    Passages,
+    candidate_pairs,
+    cut_repeated_passages,
+    drop_repeated_passages,
+)
+from recordlake.runtime.scratch import Scratch
 from tests.llm import plain
 from tests.llm.corpus import documents, edited, odd_documents, odd_pairs, prose, sample_texts
 
@@ -141,6 +148,49 @@ def test_frequent_lines_do_not_hide_near_repeats(spark, like_a_cluster):
     assert sum(found[n] == words for n, words in expected.items()) >= 196
 
 
+def candidates_among_common_lines(spark, line_count: int, *sizes: int) -> list[int]:
+    """The candidates in corpora of these sizes, whose texts are six out of so many lines."""
+    lines, counts = [prose(seed, 12) for seed in range(line_count)], []
+    for size in sizes:
+        texts = {n: "\n".join(Random(n).sample(lines, 6)) for n in range(size)}
+        with Scratch(spark) as scratch:
+            counts.append(candidate_pairs(documents(spark, texts), Passages(), scratch).count())
+    return counts
+
+
+@pytest.mark.parametrize(
+    "line_count",
+    [
+        8,
+        pytest.param(
+            30,
+            marks=pytest.mark.xfail(
+                strict=True, reason="2.8 times, while ever more signatures begin to repeat"
+            ),
+        ),
+    ],
+)
+def test_twice_the_texts_of_common_lines_give_about_twice_the_candidates(spark, line_count):
+    fewer, more = candidates_among_common_lines(spark, line_count, 1000, 2000)
+    assert more <= 2.5 * fewer
+
+
+def test_nearly_all_near_repeats_of_the_sample_are_cut(spark, sample):
+    texts = sample_texts(sample)
+    exact, near = plain.exactly_repeated(texts), plain.nearly_repeated(texts)
+    wanted = {(n, at) for n in texts for at in near[n] - exact[n]}
+    rows = cut_repeated_passages(documents(spark, texts)).collect()
+    found = {(row.row.doc_id, at) for row in rows for at in removed_words(row)}
+    assert len(wanted) > 500 and len(wanted & found) >= 0.98 * len(wanted)
+
+
+def test_only_a_numeric_length_is_counted_anew(spark):
+    docs = documents(spark, {1: prose(1, 60), 2: f"own {prose(1, 60)}"}, n_chars=7)
+    for length, expected in ((F.col("n_chars"), [7, 4]), (F.lit("many"), ["many", "many"])):
+        left = drop_repeated_passages(docs.withColumn("n_chars", length))
+        assert [row.n_chars for row in sorted(left.collect())] == expected
+
+
 def test_odd_rows_pass_and_a_document_that_is_all_repeat_goes(spark):
     docs = odd_documents(spark)
     ending = " ".join(prose(0, 120_000).split()[-55:])

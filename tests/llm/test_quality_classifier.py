@@ -77,9 +77,10 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(sample, "labels")}
     found = queries.quality_scores(spark, sample).collect()
     assert len(found) == len(sample_rows(sample))
+    held_out = [row for row in found if row.held_out]
     for label in (0, 1):
-        held_out = [row.predicted for row in found if row.held_out and truth.get(row.doc_id) == label]
-        assert len(held_out) >= 10 and held_out.count(label) >= 0.9 * len(held_out)
+        said = [row.predicted for row in held_out if truth.get(row.doc_id) == label]
+        assert len(said) >= 10 and said.count(label) >= 0.9 * len(said)
 
 
 def test_odd_rows_odd_labels_and_empty_tables(spark):

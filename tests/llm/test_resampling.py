@@ -31,7 +31,8 @@ def plainly(pairs: list[tuple], target: list[str | None], percent: int = 5) -> C
     s = Counter(bucket for bag in bags for bucket in bag)
     t = Counter(bucket for text in target for bucket in buckets_of(text))
     s_total, t_total = s.total() + 10_000, t.total() + 10_000
-    gains = {b: math.floor(1000 * math.log((t[b] + 1) * s_total / ((s[b] + 1) * t_total))) for b in s}
+    ratios = {bucket: (t[bucket] + 1) * s_total / ((s[bucket] + 1) * t_total) for bucket in s}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     rows, eligible = [], []
     for (doc_id, text), bag in zip(pairs, bags):
         name = "42" if doc_id is None else f"42:{doc_id}"
