@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given, whatever their
+names. Every stage reads long texts whole, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,46 @@ from recordlake.llm.tokens import Encoding
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or unusual for their language and source."""
+    """Drop documents that are short, repetitive, or unusual for their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, and rows with a
+    null or repeated id are judged one by one.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 % of their five-word shingles."""
+    """Keep the first of each group of documents that share 80 % of their five-word shingles.
+
+    The first has the least id, a null one coming last. Of a repeated row one copy stays. A text
+    without words is like no other, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that an earlier document has."""
+    """Cut out passages of 50 words or more that an earlier document has.
+
+    A document goes if no word is left of it. Rows with a null text or id pass unchanged, and rows
+    that share an id do not count as repeats of each other.
+    """
     return drop_repeated_passages(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten consecutive words of a benchmark item."""
+    """Drop documents that quote ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Rows with a null or repeated id are judged one by one.
+    """
     return drop_contaminated(docs, read_texts(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces of sequences of 2048 tokens."""
+    """The documents' token ids, as pieces of sequences of 2048 tokens.
+
+    A null or empty text has only the end id. A repeated row is packed each time, and documents at
+    one place of the curve go by id, nulls first.
+    """
     return pack(docs, Encoding.from_file())
 
 

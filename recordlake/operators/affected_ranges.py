@@ -1,4 +1,4 @@
-"""The affected version ranges and commits of the records, for which the flat dataset has no column."""
+"""The affected version ranges and commits of the records, which the flat dataset leaves out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

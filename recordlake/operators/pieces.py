@@ -2,14 +2,14 @@
 
 A row *opens* a piece if the hash of its id is divisible by the target, and the piece then runs in
 natural order up to the next such row. That is content-defined chunking: it does not matter whether
-ids are dense, sparse or malformed, and a cut depends on no other row. So the same rows give the same
-pieces whatever their history. Inserting a row changes one piece or splits it in two, and deleting
-one changes its piece or joins that to the one before.
+ids are dense, sparse or malformed, and a cut depends on no other row. So the same rows give the
+same pieces whatever their history. Inserting a row changes one piece or splits it in two, and
+deleting one changes its piece or joins that to the one before.
 
 Sizes are distributed geometrically. One piece in 500 million has over 20 times the target.
 
-A piece is known by its `shard` and its `head`, the id that opens it. The rows before a shard's first
-head make a piece whose head is null.
+A piece is known by its `shard` and its `head`, the id that opens it. The rows before a shard's
+first head make a piece whose head is null.
 """
 
 import math
@@ -23,11 +23,11 @@ from recordlake.functions.ids import natural_key
 _PLACE = "struct<shard: string, year: bigint, sequence: bigint, text: string>"
 _ORDER = "_place.year", "_place.sequence", "_place.text"
 
-# The rows of a section, which one task sorts: what is worth a core, and what should not be exceeded.
+# The rows of a section, which one task sorts: what is worth a core, and the most on average.
 _SECTION_ROWS = 2_000, 500_000
 _SAMPLED_HEADS_PER_SECTION = 16
 
-# To find the pieces of many ids, so many pieces meet in a task with one of so many shares of the ids.
+# In a search, so many pieces meet in a task with one of so many shares of the ids.
 _PIECES_PER_SEARCH, _LANES = 10_000, 32
 
 

@@ -71,5 +71,5 @@ def publish_links(files: DataFrame, path: str) -> DataFrame:
 
 
 def publish_ranges(files: DataFrame, path: str) -> DataFrame:
-    """Write the records' affected versions and commits, as a table that joins to the dataset by id."""
+    """Write the records' affected versions and commits, as a table to join by id."""
     return written(record_ranges(files), path)

@@ -1,11 +1,13 @@
 """An inverted index from product names and identifiers to record ids, kept in the data folder.
 
-Once a folder has the index, every run keeps it current and commits it with the rows. A delta compares
-the terms of its changed records before and after, and writes only the difference, so its cost
-follows the changes and not the dataset. After a month of those, they are folded into one table.
+Once a folder has the index, every run keeps it current and commits it with the rows. A delta
+compares the terms of its changed records before and after, and writes only the difference, so its
+cost follows the changes and not the dataset. After a month of those, they are folded into one
+table.
 
 Tables are partitioned by a bucket of the term and range-sorted by term and id. A search therefore
-opens one bucket per term, and a product with a third of all records is split over many tasks and files.
+opens one bucket per term, and a product with a third of all records is split over many tasks and
+files.
 """
 
 from functools import reduce

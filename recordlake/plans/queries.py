@@ -107,7 +107,8 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a delta run once it has written shard data, run it again, and return the dataset."""
-    result = drills.stop_and_restart(resumed_folder(spark, sf_dir), _delta_feeds(spark, sf_dir), DELTA)
+    folder = resumed_folder(spark, sf_dir)
+    result = drills.stop_and_restart(folder, _delta_feeds(spark, sf_dir), DELTA)
     return result.edition.rows().select(
         "cve_id", "date_updated", "description_en", "cvss_base_score", *KEV_COLUMNS, "shard"
     )
@@ -177,7 +178,7 @@ def publish_plain_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_named_shards(
     spark: SparkSession, sf_dir: str, bounds: tuple[int, ...] = (2021, 2024)
 ) -> DataFrame:
-    """Publish one file per shard as stored, after a delta and under new bands; describes the files."""
+    """Publish a file per shard as stored, after a delta and under new bands; describes each."""
     folder, public = resumed_folder(spark, sf_dir), Location(spark, new_folder(spark, "plain"))
 
     def published(edition: int) -> DataFrame:
@@ -412,9 +413,9 @@ def reference_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def affected_version_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish each record's affected version ranges and commits, which the flat dataset leaves out."""
-    files, newer = (spread(read_table(spark, sf_dir, name)) for name in ("record_files", "range_files"))
-    return extracts.publish_ranges(revised_tree(files, newer), new_folder(spark, "ranges"))
+    """Publish each record's affected versions and commits, which the flat dataset leaves out."""
+    trees = (spread(read_table(spark, sf_dir, name)) for name in ("record_files", "range_files"))
+    return extracts.publish_ranges(revised_tree(*trees), new_folder(spark, "ranges"))
 
 
 def new_data_folder(spark: SparkSession) -> DataFolder:

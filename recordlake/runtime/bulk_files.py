@@ -140,18 +140,15 @@ def with_lines_written(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, current = Folder(qualified_path), None
         with ExitStack() as open_file:
-            for batch in batches:
-                for begin, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.tolist()]):
-                    some = batch.slice(begin, end - begin)
-                    if (name := file_name(some["file"][0].as_py())) != current:
-                        open_file.close()
-                        file, current = open_file.enter_context(folder.replacing(name)), name
-                        file.write(header.encode())
-                    lines = pa.ListArray.from_arrays([0, len(some)], some["line"].cast(pa.binary()))
-                    file.write(pc.binary_join(lines, b"\n")[0].as_buffer())
-                    file.write(b"\n")
-                    named = some.drop_columns("file").append_column("file", pa.repeat(name, len(some)))
-                    yield named.select(kept.names)
+            for some in (some for batch in batches for some in _runs(batch, "file")):
+                if (name := file_name(some["file"][0].as_py())) != current:
+                    open_file.close()
+                    file, current = open_file.enter_context(folder.replacing(name)), name
+                    file.write(header.encode())
+                lines = pa.ListArray.from_arrays([0, len(some)], some["line"].cast(pa.binary()))
+                file.writelines([pc.binary_join(lines, b"\n")[0].as_buffer(), b"\n"])
+                named = some.drop_columns("file").append_column("file", pa.repeat(name, len(some)))
+                yield named.select(kept.names)
 
     return rows.mapInArrow(write, kept)
 
@@ -187,3 +184,9 @@ def dealt(rows: DataFrame, per_task: int = _PATHS_PER_TASK, count: int | None =
 def run(work: DataFrame) -> None:
     """Compute all rows, for the sake of the files that their tasks write."""
     work.write.format("noop").mode("append").save()
+
+
+def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch, cut wherever the value of a column changes."""
+    for begin, end in pairwise([0, *pc.run_end_encode(batch[column]).run_ends.tolist()]):
+        yield batch.slice(begin, end - begin)

@@ -88,7 +88,8 @@ def assemble(
 
     def place(folder: Folder, file_path: str, offset: int, **span) -> list:
         folder.system.create_dir(posixpath.dirname(folder / file_path))
-        with open(os.open(pending(folder, file_path), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+        untruncated = os.open(pending(folder, file_path), os.O_WRONLY | os.O_CREAT, 0o666)
+        with open(untruncated, "wb") as file:
             file.seek(offset)
             file.writelines(chunks(**span))
         return []

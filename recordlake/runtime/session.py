@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of compressed records is a lot of work, and may be hundreds of files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Both the JVM and Python hold several copies of a batch, so the default is too large for texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state holds one entry per id, which outgrows the heap.

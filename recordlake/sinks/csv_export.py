@@ -53,7 +53,8 @@ def exported(rows: DataFrame, folder: Location, piece_rows: int, row_count: int)
     cut = (
         cut_into_pieces(rows.select(*STORED_COLUMNS).fillna(""), piece_rows, row_count)
         .withColumn("line", csv_line(*COLUMNS))
-        .withColumns({"line_bytes": F.expr("octet_length(line) + 1L"), "line_hash": F.xxhash64("line")})
+        .withColumn("line_bytes", F.octet_length("line").cast("bigint") + 1)
+        .withColumn("line_hash", F.xxhash64("line"))
     )
     return _with_pieces_written(cut, folder)
 
@@ -72,8 +73,8 @@ def write_change_files(
     day = run_day("run_utc")
     counts = dict(changes.groupBy(day).count().collect()) if counts is None else counts
     if listed := [one for one, count in counts.items() if 0 < count <= max_rows]:
-        keyed = day.alias("file"), natural_key("cve_id").alias("key")
-        lines = changes.where(day.isin(listed)).select(*keyed, csv_line(*CHANGE_COLUMNS).alias("line"))
+        cells = day, natural_key("cve_id"), csv_line(*CHANGE_COLUMNS)
+        lines = changes.where(day.isin(listed)).select(*cells).toDF("file", "key", "line")
         in_order = lines.repartition("file").sortWithinPartitions(*lines.columns).drop("key")
         run(with_lines_written(folder, in_order, header_line(*CHANGE_COLUMNS), _change_file))
     for one in counts.keys() - listed:

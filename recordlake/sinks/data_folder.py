@@ -348,8 +348,9 @@ class Draft(Edition):
     ) -> None:
         """Store the edited rows of `pieces`, about `row_count`, and of the adopted `shards`."""
         manifest, rows = self.manifest, edit(self._rows_in(pieces, shards))
-        row_count += sum(manifest.sizes[one].rows for one in manifest.adopted_shards if one in shards)
-        manifest.adopted_shards = [one for one in manifest.adopted_shards if one not in shards]
+        adopted = set(manifest.adopted_shards)
+        row_count += sum(manifest.sizes[shard].rows for shard in adopted.intersection(shards))
+        manifest.adopted_shards = sorted(adopted.difference(shards))
         manifest.piece_rows = manifest.piece_rows or fitting_target(row_count)
         self._store(rows, row_count, kept=self.pieces().join(pieces, _PLACE, "left_anti"))
 
@@ -357,18 +358,23 @@ class Draft(Edition):
         """Write `rows` as CSV and Parquet from one shuffle, and list their pieces beside `kept`."""
         manifest, target = self.manifest, self.folder.root / "rows" / f"run={self.run}"
         exported = csv_export.exported(rows, self._own("shards"), manifest.piece_rows, row_count)
-        id_writer(exported, "section", max(manifest.piece_rows, _MIN_GROUP_ROWS)).parquet(target.path)
+        group_rows = max(manifest.piece_rows, _MIN_GROUP_ROWS)
+        id_writer(exported, "section", group_rows).parquet(target.path)
 
-        year = id_year("cve_id")
-        by_piece = self._written_by([self.run]).groupBy(*_PLACE, "shard", "head")
-        figures = F.count("*"), F.sum("line_bytes"), F.bit_xor("line_hash"), F.min(year), F.max(year)
-        by_shard = self.write_table(PIECES, kept.union(by_piece.agg(*figures))).groupBy("shard")
+        figures = F.count("*"), F.sum("line_bytes"), F.bit_xor("line_hash")
+        years = F.min(id_year("cve_id")), F.max(id_year("cve_id"))
+        new = self._written_by([self.run]).groupBy(*_PLACE, "shard", "head").agg(*figures, *years)
+        self._sum_up(self.write_table(PIECES, kept.union(new)))
+
+    def _sum_up(self, pieces: DataFrame) -> None:
+        """Bring the manifest in line with the table of pieces, collecting a row per shard."""
         size = F.sum("rows"), F.sum("bytes") + HEADER_BYTES, F.min("year_min"), F.max("year_max")
-        found = by_shard.agg(F.count("*"), F.collect_set("run"), *size).collect()
-        manifest.piece_count = sum(count for _, count, *_ in found)
-        manifest.runs = sorted({run for _, _, runs, *_ in found for run in runs})
+        figures = pieces.groupBy("shard").agg(F.count("*"), F.collect_set("run"), F.struct(*size))
+        manifest, found = self.manifest, figures.toDF("shard", "pieces", "runs", "size").collect()
+        manifest.piece_count = sum(row.pieces for row in found)
+        manifest.runs = sorted({run for row in found for run in row.runs})
         adopted = {shard: manifest.sizes[shard] for shard in manifest.adopted_shards}
-        self._set_sizes(adopted | {shard: ShardSize(*size) for shard, _, _, *size in found})
+        self._set_sizes(adopted | {row.shard: ShardSize(*row.size) for row in found})
 
     def _set_sizes(self, sizes: dict[str, ShardSize]) -> None:
         self.manifest.sizes = sizes

@@ -40,12 +40,12 @@ _RECORD_FILE = ".published/files.json"
 _RECORD = "file_path string, version string"
 _EMPTIED = "emptied"
 
-_PART = "file_path: string, version: string, offset: bigint, source: string, begin: bigint, end: bigint"
+_PART = "file_path string, version string, offset bigint, source string, begin bigint, end bigint"
 _BAND_NAME = "cve_-?[0-9]+_(?:and_before|to_now|to_-?[0-9]+)"
 
 
 class ForeignFiles(RuntimeError):
-    """Someone else wrote files that a publication would overwrite, or whose rows it would double."""
+    """Someone else wrote files that a publication would overwrite or contradict."""
 
 
 class PlainFolder:
@@ -94,7 +94,7 @@ class PlainFolder:
             if totals["foreign"]:
                 some = plan.where("is_foreign").orderBy("file_path").select("file_path").take(10)
                 names = ", ".join(name for (name,) in some)
-                raise ForeignFiles(f"{totals['foreign']} files in {self.root} are in the way: {names}")
+                raise ForeignFiles(f"files in {self.root} are in the way, such as {names}")
 
             due = plan.where("is_due")
             self._record(plan.withColumn("version", F.when(~F.col("is_due"), F.col("version"))))
@@ -108,7 +108,7 @@ class PlainFolder:
         return totals["written"]
 
     def verify(self, edition: Edition) -> None:
-        """Check by counts and checksums that the published shards hold exactly the edition's rows."""
+        """Check by counts and checksums that the shards hold exactly the edition's rows."""
 
         def checksums(rows: DataFrame) -> set[tuple]:
             digest = F.xxhash64(F.to_json(F.struct(*STORED_COLUMNS))).cast("decimal(20)")
@@ -143,7 +143,7 @@ class PlainFolder:
         return self.spark.range(1).select(listed).union(of_shards)
 
     def _plan(self, edition: Edition, parts: DataFrame, others: list[str]) -> DataFrame:
-        """Each `file_path` that matters, its next `version`, and whether it `is_due` or `is_foreign`.
+        """Each `file_path` that matters, with its next `version`, `is_due` and `is_foreign`.
 
         The files `others` have no version, and are always due.
         """

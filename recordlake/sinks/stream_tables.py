@@ -65,7 +65,8 @@ class StreamTables:
 
     def read(self, table: Table, buckets: list[int] | None = None) -> DataFrame:
         """The table as of the last complete micro-batch, or its rows in some `buckets`."""
-        return self._stored(table, self.last_batch(), buckets).where(_is_live()).drop(DELETED, VERSION)
+        stored = self._stored(table, self.last_batch(), buckets)
+        return stored.where(_is_live()).drop(DELETED, VERSION)
 
     def buckets_of(self, batch: DataFrame) -> list[int]:
         """The buckets in which the `cve_id`s of a batch lie. Neighbouring ids share one."""

@@ -5,8 +5,8 @@ file to one task. But a block of bytes can begin in only two ways: inside quotes
 block is scanned for both, and says how it would end and where its first row would. A running parity
 over those summaries tells how each block really begins, and so where the file can be cut.
 
-A quote amid an unquoted cell, as in `5" disk`, is plain text. After such a quote the scan is outside
-whichever way it began, so the parity starts anew there.
+A quote amid an unquoted cell, as in `5" disk`, is plain text. After such a quote the scan is
+outside whichever way it began, so the parity starts anew there.
 """
 
 from collections.abc import Iterator
@@ -32,13 +32,13 @@ def read_csv_parts(root: Location, paths: DataFrame, block_bytes: int = BLOCK_BY
     the file, and skip the blocks in which no row begins. An empty file has one empty part.
     """
 
-    def summarize(folder: Folder, file_path: str, size: int, begin: int, end: int) -> Iterator[dict]:
+    def summarize(folder: Folder, file_path: str, size: int, begin: int, end: int) -> list[dict]:
         exits, cuts = [0, 0], [0, 0]
         if end - begin < size:
             exits, row_ends = _scanned(folder, file_path, begin, end)
             if begin:
                 cuts = [int(ends[0]) if len(ends) and ends[0] < size else None for ends in row_ends]
-        yield {"file_path": file_path, "size": size, "begin": begin, "exits": exits, "cuts": cuts}
+        return [dict(file_path=file_path, size=size, begin=begin, exits=exits, cuts=cuts)]
 
     def read(folder: Folder, file_path: str, part_no: int, begin: int, end: int) -> Iterator[dict]:
         text = _header(folder, file_path, begin) + folder.read(file_path, begin, end)

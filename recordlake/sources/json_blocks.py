@@ -16,7 +16,7 @@ anywhere fails the read.
 import json
 import posixpath
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -79,8 +79,9 @@ def read_json_array(
         yield {"file_path": file_path, "text": folder.read(file_path, begin, end), **counts}
 
     schema = "file_path string, text binary, before bigint, expected bigint"
-    parts = for_each_row(root, dealt(_parts(marks, opening, closing), BLOCKS_PER_TASK), read, schema)
-    found = parts.select("before", F.posexplode(_parsed(element_type, path)))
+    parts = dealt(_parts(marks, opening, closing), BLOCKS_PER_TASK)
+    texts = for_each_row(root, parts, read, schema)
+    found = texts.select("before", F.posexplode(_parsed(element_type, path)))
     position = (F.col("before") + F.col("pos") + 1).alias("position")
     return JsonArray(found.select(position, F.col("col").alias("element")), envelope)
 
@@ -88,21 +89,22 @@ def read_json_array(
 def _with_starts(root: Location, blocks: DataFrame) -> DataFrame:
     """Each block with its true start: whether it is `in_string`, and its `depth`."""
 
-    def summarize(folder: Folder, file_path: str, size: int, begin: int, end: int) -> Iterator[dict]:
+    def summarize(folder: Folder, file_path: str, size: int, begin: int, end: int) -> list[dict]:
         # Nothing depends on how the last block ends.
-        _, codes, flipped, steps = _structure(folder, file_path, begin, end if end < size else begin)
+        limit = end if end < size else begin
+        _, codes, flipped, steps = _structure(folder, file_path, begin, limit)
         quotes, changes = np.sum(codes == ord('"')), [steps[flipped == at].sum() for at in (0, 1)]
-        yield {"file_path": file_path, "begin": begin, "end": end, "quotes": quotes, "by": changes}
+        return [dict(file_path=file_path, begin=begin, end=end, quotes=quotes, changes=changes)]
 
-    schema = "file_path string, begin bigint, end bigint, quotes bigint, by array<bigint>"
+    schema = "file_path string, begin bigint, end bigint, quotes bigint, changes array<bigint>"
     along = Window.partitionBy("file_path").orderBy("begin")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         for_each_row(root, blocks, summarize, schema)
         .withColumn("in_string", (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int"))
-        .withColumn("depth", F.zeroifnull(F.sum(F.get("by", "in_string")).over(earlier)))
+        .withColumn("depth", F.zeroifnull(F.sum(F.get("changes", "in_string")).over(earlier)))
     )
-    return dealt(pinned(starts.drop("quotes", "by")), BLOCKS_PER_TASK)
+    return dealt(pinned(starts.drop("quotes", "changes")), BLOCKS_PER_TASK)
 
 
 def _marks(root: Location, starts: DataFrame, level: int) -> DataFrame:
@@ -153,8 +155,8 @@ def _located(
 
     def parsed(insides: dict[tuple[int, int], bytes]) -> Any:
         """The document, with what lies between some pairs of brackets replaced."""
-        edges = [0, *(edge for opening, closing in insides for edge in (opening + 1, closing)), size]
-        spans = list(pairwise(edges))[::2]
+        edges = (edge for opening, closing in insides for edge in (opening + 1, closing))
+        spans = list(batched([0, *edges, size], 2))
         if sum(end - begin for begin, end in spans) > _MAX_ENVELOPE_BYTES:
             raise ValueError("too much lies outside the array")
         texts = (folder.read(path, *span) for span in spans)

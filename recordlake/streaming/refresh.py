@@ -72,7 +72,7 @@ def follow_log(
 
     `feeds_at` is asked before each run for the tree, the downloads and the catalog that go with an
     edition's time, so a new catalog is picked up as it appears. An edition that lands after a
-    newer one has been applied is passed over, since the newer one covers it or has led to a rebuild.
+    newer one has been applied is passed over, since that covers it or has led to a rebuild.
     """
     options = replace(options or Options(), mode="auto", limit=0)
 

@@ -52,7 +52,8 @@ def test_two_days_from_a_checkout(run, tmp_path):
 
 def test_following_searching_and_exporting_whole_shards(run, tmp_path):
     tree, log = tmp_path / "tree", tmp_path / "log.json"
-    save(tree / path_of("CVE-2020-1"), record("CVE-2020-1", cna={"affected": [{"product": "Gate"}]}))
+    about_gate = record("CVE-2020-1", cna={"affected": [{"product": "Gate"}]})
+    save(tree / path_of("CVE-2020-1"), about_gate)
     save(log, [{"fetchTime": FIRST_CURSOR}])
     run("land", "--change-log", log)
     assert "**Total rows:** 1 " in run("follow", "--records", tree, "--no-catalog")

@@ -53,7 +53,7 @@ def follow(spark, built, tmp_path):
     return run
 
 
-def test_a_log_that_rolls_past_the_cursor_ends_in_a_rebuild_and_goes_on(spark, built, follow, tmp_path):
+def test_a_gap_leads_to_a_rebuild_and_the_stream_goes_on(spark, built, follow, tmp_path):
     assert follow() == []
     assert follow(SECOND) == RUN_LINES[:1]
     assert by_id(built.current().rows(), "title") == TITLES_AFTER_DELTA

@@ -114,9 +114,11 @@ def test_files_are_assembled_from_ranges_and_checksummed_by_blocks(spark, tmp_pa
     for name, content in sources.items():
         (tmp_path / name).write_bytes(content)
     for target in ("a b%", "deep/b"):
-        spans = [(random.choice(list(sources)), *sorted(random.sample(range(1001), 2))) for _ in range(40)]
+        chosen = random.choices(list(sources), k=40)
+        spans = [(source, *sorted(random.sample(range(1001), 2))) for source in chosen]
         chunks = [sources[source][begin:end] for source, begin, end in spans]
-        parts += [(target, at, *span) for at, span in zip(accumulate(map(len, chunks), initial=0), spans)]
+        offsets = accumulate(map(len, chunks), initial=0)
+        parts += [(target, offset, *span) for offset, span in zip(offsets, spans)]
         expected[target] = b"".join(chunks)
     schema = "file_path string, offset bigint, source string, begin bigint, end bigint"
     names = [field.split()[0] for field in schema.split(",")]

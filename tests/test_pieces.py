@@ -114,7 +114,8 @@ def test_deltas_reach_the_bytes_of_a_rebuild(spark, folder, tmp_path, like_a_clu
     stored(folder, list(rows.values()), piece_rows=3)
     for day, count in enumerate([20, 150, 20]):
         chosen = random.sample(ids, 2 * count)
-        upserts = [stored_row(one, random.choice([OLD, MID, NEW]), title=f"{day}") for one in chosen]
+        shards = random.choices([OLD, MID, NEW], k=len(chosen))
+        upserts = [stored_row(*place, title=str(day)) for place in zip(chosen, shards)]
         edition = edited(folder, upserts[:count], chosen[count:])
         rows = {cve_id: row for cve_id, row in rows.items() if cve_id not in chosen}
         rows |= {row["cve_id"]: row for row in upserts[:count]}
@@ -155,9 +156,11 @@ def test_one_id_reads_one_folder_and_one_row_group(spark, folder, monkeypatch):
     assert (found, files) == ([ids[4321]], 1) and 0 < rows_read <= 1000
     # Only a Bloom filter can rule out an id that lies between stored ones.
     assert looked_up("CVE-2024-18643") == ([], 1, 0)
-    assert looked_up(*(f"CVE-2024-{number}" for number in range(10_001, 34_000, 800)))[::2] == ([], 0)
+    absent = [f"CVE-2024-{number}" for number in range(10_001, 34_000, 800)]
+    assert looked_up(*absent)[::2] == ([], 0)
     monkeypatch.setattr(id_tables, "MAX_LISTED_IDS", 3)
-    assert sorted(by_id(edition.rows_of(ids_frame(spark, [*ids[:5], None, "x"])), "title")) == ids[:5]
+    joined = edition.rows_of(ids_frame(spark, [*ids[:5], None, "x"]))
+    assert sorted(by_id(joined, "title")) == ids[:5]
 
 
 def test_an_adopted_shard_stays_in_place_until_a_run_changes_it(spark, folder, built, tmp_path):
@@ -166,7 +169,8 @@ def test_an_adopted_shard_stays_in_place_until_a_run_changes_it(spark, folder, b
     pq.write_table(arrow_table("shard_rows", rows), tmp_path / "rows.parquet")
     snapshot = first.output_path(data_folder.SNAPSHOT)
     maintenance.adopt(folder, str(tmp_path / "rows.parquet"), snapshot, first.state)
-    edition = refresh(folder, feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES), DAY_TWO).edition
+    day_two = feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES)
+    edition = refresh(folder, day_two, DAY_TWO).edition
     assert (edition.manifest.adopted_shards, edition.shards) == ([OLD], [OLD, MID])
     with pytest.raises(ValueError, match="export_adopted"):
         edition.csv_files()

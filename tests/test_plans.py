@@ -67,7 +67,8 @@ def test_totals_are_exact_and_come_with_the_write(spark, rows, kinds, jobs):
     kind, group = F.nullif(F.col("id") % kinds, F.lit(0)), f"totals of {kinds}"
     spark.sparkContext.setJobGroup(group, group)
     with Scratch(spark) as scratch:
-        table, totals = with_totals(scratch.table, spark.range(rows), n=F.count("*"), by=tally(kind))
+        wanted = {"n": F.count("*"), "by": tally(kind)}
+        table, totals = with_totals(scratch.table, spark.range(rows), **wanted)
         counts = tallied(totals["by"], table, kind)
     assert totals["n"] == rows and counts == Counter(n % kinds for n in range(rows) if n % kinds)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == jobs

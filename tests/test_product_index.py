@@ -15,7 +15,8 @@ CPE = "cpe:2.3:a:Acme:gate\\:way:{}:*"
 
 def about(number: int, *products: str, versions=()) -> dict:
     cpes = [CPE.format(version) for version in versions]
-    return record(f"CVE-2024-{number}", cna={"affected": [{"product": p, "cpes": cpes} for p in products]})
+    entries = [{"product": product, "cpes": cpes} for product in products]
+    return record(f"CVE-2024-{number}", cna={"affected": entries})
 
 
 def day(spark, number: int, *bodies: dict):
