@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordlake.llm.arrays import bounds_of, lists
 from recordlake.llm.page_features import PageNodes
 from recordlake.llm.page_layouts import made_up_page
-from recordlake.llm.page_tree import Page
+from recordlake.llm.page_tree import Page, block_text
 from recordlake.llm.tasks import Columns, map_partitions, map_texts
 from recordlake.llm.tree_model import Forest, fit_weights, joint_marginals
 
@@ -31,7 +31,8 @@ def label_by_markup(
     """Labelled pages `(html, main_text)` from a bounded sample of those with one article.
 
     The article must hold a headline, or it may well be a teaser or a comment. The main text is
-    what it holds outside of elements that are marked as clutter.
+    what it holds outside of elements that are marked as clutter. A page is left out if an id
+    makes that doubtful.
     """
 
     def label(rows: pa.RecordBatch) -> Columns:
@@ -39,7 +40,7 @@ def label_by_markup(
         inside = nodes.within(nodes.kind["article"])
         clutter = nodes.within(nodes.suspect & inside & ~nodes.kind["article"])
         headline = inside & nodes.within(nodes.kind["title"])
-        trusted = np.unique(nodes.page_of[headline])
+        trusted = np.setdiff1d(nodes.page_of[headline], nodes.page_of[inside & nodes.anchored])
         texts = pa.array(_joined(nodes, headline | inside & ~clutter))
         return {"html": rows["html"].take(trusted), "main_text": texts.take(trusted)}
 
@@ -72,7 +73,11 @@ def fit_content_model(
         forest, sizes = nodes.forest(), np.diff(nodes.bounds)
         is_main = np.zeros(len(nodes.texts), bool)
         for blocks, main_text in zip(_blocks_by_page(nodes, True), rows["main_text"].to_pylist()):
-            texts, lines = [nodes.texts[block] for block in blocks], main_text.split("\n")
+            lines = main_text.split("\n")
+            for block in blocks:
+                if nodes.pieces[block] and block_text(nodes.pieces[block]) in lines:
+                    is_main[block + 1 : block + 1 + len(nodes.pieces[block]) // 2] = True
+            texts = [nodes.shown(block, is_main) for block in blocks]
             for first, _, count in SequenceMatcher(None, texts, lines, False).get_matching_blocks():
                 is_main[blocks[first : first + count]] = True
         return {
@@ -102,7 +107,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     block. `confidence` is the mean probability of the decisions, weighted by the blocks' lengths.
 
     Pages are read whole, however long, deep or broken. One that is null or shows no text gives
-    the empty text and confidence 1. Ids and urls are passed on, null or repeated.
+    the empty text and confidence 1, and one with nothing but clutter the empty text. Ids and urls
+    are passed on, null or repeated. Other columns are not read, and an empty table gives no rows.
     """
 
     def extract(rows: pa.RecordBatch) -> Columns:
@@ -142,4 +148,4 @@ def _blocks_by_page(nodes: PageNodes, chosen: np.ndarray | bool) -> list[np.ndar
 
 def _joined(nodes: PageNodes, chosen: np.ndarray) -> list[str]:
     pages = _blocks_by_page(nodes, chosen)
-    return ["\n".join([nodes.texts[block] for block in blocks.tolist()]) for blocks in pages]
+    return ["\n".join([nodes.shown(at, chosen) for at in blocks.tolist()]) for blocks in pages]

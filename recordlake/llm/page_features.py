@@ -9,12 +9,13 @@ from itertools import chain
 import numpy as np
 
 from recordlake.llm.arrays import bounds_of, owners, repeated, run_heads
-from recordlake.llm.page_tree import TEXT, Page
+from recordlake.llm.page_tree import INSERT, TEXT, Page, block_text
 from recordlake.llm.tree_model import Forest
 
 # Elements that play the same part, and so share a feature.
 _KINDS = {
     "text": [TEXT],
+    "insert": [INSERT],
     "paragraph": ["p"],
     "title": ["h1"],
     "heading": ["h2", "h3", "h4", "h5", "h6"],
@@ -35,13 +36,14 @@ class PageNodes:
 
     def __init__(self, pages: Sequence[Page]):
         sizes = np.array([len(page.nodes) for page in pages])
-        parents, depths, tags, classes, clutter, content, texts, links = zip(
+        parents, depths, tags, classes, clutter, content, texts, links, id_words, pieces = zip(
             *chain.from_iterable(page.nodes for page in pages)
         )
         self.bounds, self.page_of, self.texts = bounds_of(sizes), owners(sizes), texts
         self._roots = self.bounds[self.page_of]
         self._parents, self._depths = np.array(parents) + self._roots, np.array(depths)
         self._below_roots = Forest(self._parents, self._depths, np.zeros(0)).levels[1:]
+        self.pieces = pieces
         self._titles = [page.title for page in pages]
 
         kinds = np.array([_KIND_OF.get(tag, -1) for tag in tags])
@@ -51,9 +53,12 @@ class PageNodes:
         self._family = np.array(list(map(hash, zip(self._parents.tolist(), tags, classes))))
         self._like_sibling = repeated(self._family)
         self._is_section = np.array([tag == "section" for tag in tags])
+        self._is_form = np.array([tag == "form" for tag in tags])
         self._content_name = np.array(content)
         self._is_frame = self.kind["article"] | self.kind["main"] | self._content_name
-        self.suspect = (np.array(clutter) | self.kind["clutter"]) & ~self.kind["body"]
+        self.anchored = self._anchors(id_words)
+        is_named = np.array(clutter) | np.array(list(map(bool, id_words))) & ~self.anchored
+        self.suspect = (is_named | self.kind["clutter"]) & ~self.kind["body"]
         self.chars = np.array(list(map(len, texts)))
         self._prose = self.chars * (1 - np.array(links))
         self._blocks, self._all_chars = map(self.sum_below, (self.kind["text"], self.chars))
@@ -82,6 +87,13 @@ class PageNodes:
         """Flags for the nodes that are, or contain, a flagged one."""
         return self.sum_below(flags) > 0
 
+    def shown(self, block: int, chosen: np.ndarray) -> str:
+        """The text of a block, with those of its inserts that are `chosen`."""
+        if not (pieces := self.pieces[block]):
+            return self.texts[block]
+        numbered = enumerate(pieces, 1)
+        return block_text(piece for at, piece in numbered if at % 2 or chosen[block + at // 2])
+
     def forest(self) -> Forest:
         features = np.array([*self._own_features(), *self._placed_features()], np.float32)
         return Forest(self._parents, self._depths, features.T.copy())
@@ -152,8 +164,34 @@ class PageNodes:
             self.within(self.holding(self.kind["article"]) & ~wraps),
             self.within(is_signed & self._has_class & ~wraps & ~like_core),
             in_thread,
+            self.within(self.anchored & ~wraps),
+            *self._without_article(has_core, has_headline),
         ]
 
+    def _without_article(self, has_core: np.ndarray, has_headline: np.ndarray) -> list[np.ndarray]:
+        """Flags for what is marked as clutter although it has the core, and for pages with no more.
+
+        A page always has a core. A marked element around it is a mere wrapper only if it is a
+        form, or holds the headline or an element that is marked as content.
+        """
+        is_boxed_story = has_headline & ~self.kind["clutter"] | self._is_form & self._compound
+        has_frame = self.holding(self._is_frame & ~self.suspect & ~self.kind["article"])
+        is_wrapper = has_core & (is_boxed_story | has_frame)
+        heads_frame = has_headline & self.within(self._is_frame)
+        marked = self.within(self.suspect & ~is_wrapper & ~heads_frame)
+        is_free = self.kind["text"] & ~marked & (self._link_share < 0.6)
+        return [marked & self.within(self.suspect & has_core), ~self.holding(is_free)[self._roots]]
+
+    def _anchors(self, id_words: Sequence[str]) -> np.ndarray:
+        """Flags for the doubtful ids on a section or heading, or taken from the heading below."""
+        in_heading = self.within(self.kind["heading"] | self.kind["title"])
+        openings = np.append(np.flatnonzero(self.kind["text"]), 0)[self._blocks_before]
+        flags = np.array(list(map(bool, id_words)))
+        for node in np.flatnonzero(flags & ~in_heading & ~self._is_section).tolist():
+            opening = openings[node]
+            flags[node] = in_heading[opening] and id_words[node] in self.texts[opening].lower()
+        return flags
+
     def _cores(self, prose: np.ndarray) -> np.ndarray:
         is_paragraph = ~self._compound | self.kind["paragraph"]
         right_below = np.bincount(self._parents, prose * is_paragraph, len(prose))

@@ -1,7 +1,8 @@
 """Labelled pages in common layouts, to teach the content model what a crawl's own labels cannot.
 
 Pages that mark their article up are only one kind. These also have named boxes, boxes with
-meaningless names, and clutter within the article. Their words are filler, which no feature reads.
+meaningless names, clutter within the article, chapters whose anchors sound like clutter, or no
+article at all. Their words are filler, which no feature reads.
 """
 
 from random import Random
@@ -24,6 +25,16 @@ _PARTS = {
     "wrapper": ("div", ["page", "row", "layout has-sidebar"]),
 }
 
+# Words that name parts of a page, but also occur in the headings of chapters.
+_TOPICS = ["advertising", "bottom", "cookie", "legal", "menu", "related", "search", "social"]
+
+# The forms that a chapter takes, given its attributes and its blocks.
+_CHAPTERS = ["{1}"] * 3 + [
+    "<section{}>{}</section>",
+    "<div class=b{}>{}</div>",
+    "<div class=b{}><div>{}</div></div>",
+]
+
 # The forms that a part takes on a page without meaningful names.
 _BOXES = ['<div class="x{0}">{1}</div>'] * 2 + ["<div>{1}</div>", "<table><tr><td>{1}</table>"]
 
@@ -49,6 +60,10 @@ class _Layout:
         tagline = self._maybe(0.5, f"<p>{self._words(3, 20)}</p>")
         header = self._part("header", logo.format(site) + tagline + self._maybe(0.5, self._menu()))
         top = self._some(self._plain("notice"), header, self._menu(), self._plain("advert"))
+        if self.naming != "meaningless" and self.random.random() < 0.15:
+            parts = header, self._sidebar(), self._part("comments", self._entries()), self._footer()
+            body = self._some(self._menu(), self._part("article", ""), *parts)
+            return f"<title>{site}</title><body>{body}</body>"
         middle = [
             self._maybe_within("main", self._article(title)), self._maybe(0.6, self._sidebar())
         ]
@@ -75,16 +90,17 @@ class _Layout:
 
     def _text(self) -> str:
         tag = self.random.choice(["p", "p", "p", "p", "div", ""])
-        sections = []
+        shape, sections = self.random.choice(_CHAPTERS), []
         for number in range(self.random.choice([1, 1, 1, 2, 4])):
-            blocks = [self._content("h2", self._words(1, 8))] if number else []
+            topic = self.random.choice(_TOPICS)
+            outer, inner = (self._maybe(0.4 * bool(number), f' id="{topic}-issues"') for _ in "ab")
+            blocks = [self._content("h2", f"{topic} {self._words(1, 7)}", inner)] if number else []
             for _ in range(self.random.choice([1, 2, 3, 5, 9])):
                 blocks.append(self._content(tag, self._words(1, self.random.choice([6, 40, 120]))))
                 if self.random.random() < 0.25:
                     blocks.append(self._insert())
-            sections.append("".join(blocks))
-        section = self.random.choice(["{}", "{}", "<section>{}</section>", "<div class=b>{}</div>"])
-        return "".join(map(section.format, sections))
+            sections.append(shape.format(outer, "".join(blocks)))
+        return "".join(sections)
 
     def _insert(self) -> str:
         """Something between two paragraphs, which may or may not belong to the article."""
@@ -116,29 +132,32 @@ class _Layout:
                 return f"<ol>{''.join(items)}</ol>"
         if self.naming == "meaningless":
             return self._part("advert", f"<a>{self._words(2, 15)}</a>")
-        return self._plain("advert")
+        inline = f'<ins class="ad">{self._words(2, 20)}</ins><br>'
+        return self._maybe(0.4, inline) or self._plain("advert")
 
-    def _content(self, tag: str, text: str) -> str:
+    def _content(self, tag: str, text: str, attributes: str = "") -> str:
         self.main_text.append(text)
         first, _, rest = text.partition(" ")
         shown = f"<a>{first}</a> {rest}" if rest and self.random.random() < 0.2 else text
-        return f"<{tag}>{shown}</{tag}>" if tag else f"{shown}<br>"
+        shown += self._maybe(0.03, f' <span class="advert">{self._words(2, 9)}</span>')
+        return f"<{tag}{attributes}>{shown}</{tag}>" if tag else f"{shown}<br>"
 
     def _comments(self) -> str:
+        is_signed = self.naming == "meaningless" or self.random.random() < 0.6
+        inner = self._entries(is_signed) + self._maybe(0.3, self._form())
+        if self.naming == "semantic" and is_signed and self.random.random() < 0.5:
+            return f"<section>{inner}</section>"
+        return self._part("comments", inner)
+
+    def _entries(self, is_signed: bool = False) -> str:
         tag = self.random.choice(["div", "li", "article" if self.naming == "semantic" else "div"])
-        author = self.random.choice(["<div>{}</div>", "<a>{}</a>", "<p><b>{}</b></p>"])
-        if self.naming != "meaningless":
-            author = self._maybe(0.6, author)
+        author = self.random.choice(["<div>{}</div>", "<a>{}</a>", "<p><b>{}</b></p>"]) * is_signed
         entry = f'<{tag} class="c">{{}}<p>{{}}</p></{tag}>'
         entries = "".join(
             entry.format(author.format(self._words(1, 3)), self._words(3, 120))
             for _ in range(self.random.choice([1, 2, 3, 5, 9]))
         )
-        listed = f"<ol>{entries}</ol>" if tag == "li" else entries
-        inner = self._heading() + listed + self._maybe(0.3, self._form())
-        if self.naming == "semantic" and author and self.random.random() < 0.5:
-            return f"<section>{inner}</section>"
-        return self._part("comments", inner)
+        return self._heading() + (f"<ol>{entries}</ol>" if tag == "li" else entries)
 
     def _sidebar(self) -> str:
         about = f"{self._heading()}<p>{self._words(8, 70)}</p>"
@@ -178,7 +197,8 @@ class _Layout:
             return f"<{tag}>{inner}</{tag}>"
         if self.naming == "meaningless":
             return self.box.format(self.random.randrange(1000), inner)
-        return f'<div class="{self.random.choice(names)}">{inner}</div>'
+        naming = self.random.choice(['class="{}"'] * 6 + ['id="{}"', 'id="our-{}"'])
+        return f"<div {naming.format(self.random.choice(names))}>{inner}</div>"
 
     def _maybe_within(self, part: str, inner: str) -> str:
         return self._maybe(0.5, self._part(part, inner)) or inner

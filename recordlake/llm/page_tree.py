@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
-TEXT = "#text"
+# A block of running text, and an element amid one that is named like an advert.
+TEXT, INSERT = "#text", "#insert"
 
 # The HTML elements that start a new block, have no content, or show no running text.
 _BLOCKS = frozenset(
@@ -29,17 +32,24 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role by which sites commonly name the parts of a page.
+_ADVERT_NAMES = re.compile(r"\b(?:ads?|adv)\b|\bads(?:by|ense|lot)|advert|promo|sponsor")
+_COMMENT_NAMES = re.compile("comment(?!ary)|disqus")
 _CLUTTER_NAMES = re.compile(
-    r"""
-    \b(?:ads?|adv|aside|bottom|cta|foot|form|legal|meta|more|rail|replies|reply|side|skip|tags)\b
-    |advert|alert|banner|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo
-    |cookie|copyright|dialog|discussion|disqus|footer|gdpr|header|login|masthead|menu|modal
-    |\bnav|nav\b|newsletter|notice|pager|pagination|popular|popup|promo|recommend|related
-    |respon[ds]e?s?\b|\bsearch|shar(?:e|ing)|sidebar|signup|social|sponsor|subscri|teaser
+    rf"""{_ADVERT_NAMES.pattern}|{_COMMENT_NAMES.pattern}
+    |\b(?:aside|bottom|cta|foot|form|legal|meta|more|rail|replies|reply|side|skip|tags)\b
+    |alert|banner|breadcrumb|byline|complementary|consent|contentinfo
+    |cookie|copyright|dialog|discussion|footer|gdpr|header|login|masthead|menu|modal
+    |\bnav|nav\b|newsletter|notice|pager|pagination|popular|popup|recommend|related
+    |respon[ds]e?s?\b|\bsearch|shar(?:e|ing)|sidebar|signup|social|subscri|teaser
     |toolbar|topbar|trending|widget""",
     re.VERBOSE,
 )
 _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)\b")
+# Words that say only where or what shape a part is.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block box container inner left links list outer page posts right section
+    site slot stories thread top wrap wrapper""".split()
+)
 # A class such as has-sidebar says what an element comes with, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 
@@ -55,7 +65,11 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 
 class Node(NamedTuple):
-    """`parent` is a position in the page's nodes. `classes` tells elements of one kind apart."""
+    """`parent` is a position in the page's nodes. `classes` tells elements of one kind apart.
+
+    `id_word` is a word of clutter in an id that may well be the anchor of a chapter. A text with
+    inserts has its `pieces`, own words and inserts by turns, and their nodes follow it directly.
+    """
 
     parent: int
     depth: int
@@ -65,6 +79,19 @@ class Node(NamedTuple):
     content_name: bool = False
     text: str = ""
     link_share: float = 0.0
+    id_word: str = ""
+    pieces: tuple[str, ...] = ()
+
+
+class _Names(NamedTuple):
+    """What an element's attributes suggest."""
+
+    classes: str
+    clutter: bool
+    content: bool
+    advert: bool
+    id_word: str
+    hidden: bool
 
 
 class _Open(NamedTuple):
@@ -75,6 +102,7 @@ class _Open(NamedTuple):
     unseen: bool
     in_link: bool
     in_clutter: bool
+    in_insert: bool
 
 
 @dataclass(frozen=True)
@@ -105,7 +133,7 @@ class Page:
 class _Builder:
     def __init__(self):
         self.nodes = [Node(0, 0, "body")]
-        self._open, self._open_count = [_Open("", 0, False, False, False)], Counter()
+        self._open, self._open_count = [_Open("", 0, False, False, False, False)], Counter()
         self._pending: list[tuple[str, _Open]] = []
 
     def text(self, text: str) -> None:
@@ -117,21 +145,22 @@ class _Builder:
             if tag in ("br", "hr") and not self._open[-1].unseen:
                 self.end_block()
             return
-        classes, clutter_name, content_name, hidden = _read_attributes(attributes)
+        names = _read_attributes(tag, attributes)
         if tag in _BLOCKS:
             ended = ("p", *_ENDED_BY.get(tag, ()))
             while (last := self.nodes[self._open[-1].node].tag) in ended:
                 self.end(last)
             self.end_block()
-        _, node, unseen, in_link, in_clutter = self._open[-1]
+        _, node, unseen, in_link, in_clutter, in_insert = self._open[-1]
         if tag in _BLOCKS:
+            named = names.classes, names.clutter, names.content
             depth = self.nodes[node].depth + 1
-            self.nodes.append(Node(node, depth, tag, classes, clutter_name, content_name))
+            self.nodes.append(Node(node, depth, tag, *named, id_word=names.id_word))
             node = len(self.nodes) - 1
         else:
-            in_clutter = in_clutter or clutter_name
-        unseen = unseen or tag in _UNSEEN or hidden and tag not in ("html", "body")
-        self._open.append(_Open(tag, node, unseen, in_link or tag == "a", in_clutter))
+            in_clutter, in_insert = in_clutter or names.clutter, in_insert or names.advert
+        unseen = unseen or tag in _UNSEEN or names.hidden and tag not in ("html", "body")
+        self._open.append(_Open(tag, node, unseen, in_link or tag == "a", in_clutter, in_insert))
         self._open_count[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -144,31 +173,57 @@ class _Builder:
 
     def end_block(self) -> None:
         pending, self._pending = self._pending, []
-        if pending and (text := " ".join("".join([piece for piece, _ in pending]).split())):
+        own, pieces = [(piece, place) for piece, place in pending if not place.in_insert], ()
+        if len(own) < len(pending) and block_text(piece for piece, _ in own):
+            by_turns = groupby([("", own[0][1]), *pending], lambda one: one[1].in_insert)
+            pieces = tuple("".join(piece for piece, _ in run) for _, run in by_turns)
+            pending = own
+        if pending and (text := block_text([piece for piece, _ in pending])):
             parent = pending[0][1].node
             linked = sum(len(piece) for piece, place in pending if place.in_link)
             named = all(place.in_clutter or piece.isspace() for piece, place in pending)
-            depth, link_share = self.nodes[parent].depth + 1, min(linked / len(text), 1.0)
-            self.nodes.append(Node(parent, depth, TEXT, "", named, False, text, link_share))
+            depth, share = self.nodes[parent].depth + 1, min(linked / len(text), 1.0)
+            inserts = [Node(len(self.nodes), depth + 1, INSERT, "", True)] * (len(pieces) // 2)
+            self.nodes += [Node(parent, depth, TEXT, "", named, False, text, share, pieces=pieces)]
+            self.nodes += inserts
 
     def _may_end(self, tag: str) -> bool:
         innermost = self._open[-1]
         return innermost.tag not in _BLOCKS or innermost.unseen and tag in _UNSEEN
 
 
+def block_text(pieces: Iterable[str]) -> str:
+    """The pieces of a block as one line, with single spaces."""
+    return " ".join("".join(pieces).split())
+
+
 @lru_cache(maxsize=4096)
-def _read_attributes(source: str) -> tuple[str, bool, bool, bool]:
-    """An element's classes, whether its names suggest clutter or content, and if it is hidden."""
+def _read_attributes(tag: str, source: str) -> _Names:
+    """An id is often made of a heading's words, so it counts only if it is plainly a name."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))).lower()
-    suggests = (bool(pattern.search(words)) for pattern in (_CLUTTER_NAMES, _CONTENT_NAMES))
-    return values.get("class", ""), *suggests, hidden
+    words = _name_words(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+    of_id = _name_words(values.get("id", ""))
+    classes = values.get("class") or (of_id if tag == "div" else "")
+    is_name = not re.fullmatch("h[1-6]", tag) and all(
+        word in _LAYOUT_WORDS or _CLUTTER_NAMES.search(word) or _CONTENT_NAMES.search(word)
+        for word in of_id.split()
+    )
+    is_no_topic = _ADVERT_NAMES.search(of_id) or _COMMENT_NAMES.search(of_id)
+    if is_name and (tag != "section" or is_no_topic):
+        words, of_id = f"{words} {of_id}", ""
+    patterns = _CLUTTER_NAMES, _CONTENT_NAMES, _ADVERT_NAMES
+    suggests = (bool(pattern.search(words)) for pattern in patterns)
+    id_word = next(iter(_CLUTTER_NAMES.findall(of_id)), "")
+    return _Names(classes, *suggests, id_word, hidden)
+
+
+def _name_words(names: str) -> str:
+    return " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))).lower()
 
 
 def _decoded(text: str) -> str:

@@ -60,6 +60,21 @@ LAYOUTS = {
         <article><p>{prose(5, 30)}</article><article><p>{prose(6, 90)}</article></section>""",
     "nested list": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
         <ul><li>{TWO}<ul><li>{THREE}</ul></ul></article><footer>{prose(7, 12)}</footer>""",
+    "anchored headings": f"""<article><h1>{TITLE}</h1><p>{ONE}<h2 id=related-work>{TWO}</h2>
+        <p>{THREE}</article><div id=related-posts><h2>More</h2><p>{prose(5, 30)}</div>""",
+    "an anchored heading at the end": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
+        <h2 id="legal-background">{TWO}</h2><p>{THREE}</p>
+        <section id=comments><h2>Comments</h2><p>{prose(5, 30)}</p></section></article>""",
+    "an anchored chapter": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{ONE}</p>
+        <section id="social-impact"><h2>{TWO}</h2><p>{THREE}</p></section></article>""",
+    "an anchored section": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
+        <section id="social-impact"><p>{TWO}</p><p>{THREE}</p></section></article>""",
+    "a chapter named discussion": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
+        <section id=discussion><h2>{TWO}</h2><p>{THREE}</p></section></article>""",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><p>{ONE} <span class="ad">Buy now</span></p>
+        <ins class="adsbygoogle">{prose(5, 9)}</ins><p><span class=ad>One</span>{TWO[:2]}<b
+        class=sponsored>Two</b>{TWO[2:]}<div id=div-gpt-ad-7>{prose(6, 12)}</div>
+        <p><span class=hljs-comment>{THREE[:20]}</span>{THREE[20:]}</article>""",
     "flat": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}<footer>{prose(7, 12)}</footer>",
     "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><section><p>{ONE}<p>{TWO}</section>
         <section><blockquote><p>{THREE}</blockquote></section></article>""",
@@ -69,6 +84,18 @@ LAYOUTS = {
         <div class=block><div><p>{THREE}</p></div></div></main>""",
 }
 
+BARREN = [
+    f"<title>Site</title>{start}{clutter}"
+    for start in ("", f"<nav>{LINKS}</nav>", "<header><h1>Site</h1></header><article></article>")
+    for clutter in (
+        f"<footer>{ONE}</footer>",
+        f"<footer>{BODY}</footer>",
+        f"<aside><h3>About</h3>{BODY}</aside><footer>{TWO}</footer>",
+        f"<div class=comments>{BODY}</div>",
+        f"<main><div class=comments>{REMARKS}</div></main>",
+    )
+]
+
 
 @pytest.fixture(scope="module")
 def weights(spark, sample):
@@ -143,6 +170,11 @@ def test_layouts_written_by_hand(spark, weights):
     assert dict(zip(LAYOUTS, found)) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_pages_without_an_article_give_no_text(spark, weights):
+    found = texts_of(spark, weights, BARREN)
+    assert dict(zip(BARREN, found)) == dict.fromkeys(BARREN, "")
+
+
 @pytest.mark.parametrize(
     ("naming", "share"), [("semantic", 0.99), ("named", 0.99), ("meaningless", 0.9)]
 )
