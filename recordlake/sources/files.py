@@ -15,7 +15,7 @@ from recordlake.runtime.files import Location
 from recordlake.runtime.large_files import BLOCK_BYTES
 from recordlake.runtime.scratch import pinned
 from recordlake.sources.csv_blocks import read_csv_parts
-from recordlake.sources.json_blocks import DAMAGED, read_json_array
+from recordlake.sources.json_blocks import read_json_array, read_json_object
 from recordlake.sources.tables import LOG_ERRORS, LOG_ITEMS, SCHEMAS, empty_table
 from recordlake.sources.tree_stream import landed_paths
 
@@ -26,6 +26,7 @@ _BATCH = f"""struct<fetchTime: string, numberOfChanges: int,
 _CATALOG_VALUES = "dateAdded: string, knownRansomwareCampaignUse: string"
 _CATALOG_ENTRY = f"struct<cveID: string, {_CATALOG_VALUES}>"
 SNAPSHOT_ENTRIES = f"map<string, struct<{_CATALOG_VALUES}>>"
+_SNAPSHOT_COLUMNS = "cve_id", "date_added", "known_ransomware_campaign_use"
 
 # With these, every cell comes back exactly as it was written, whatever it holds.
 _CSV_OPTIONS = {
@@ -107,14 +108,14 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
         return empty_table(spark, SCHEMAS["kev_snapshot"])
     if not path.endswith(".json"):
         return spark.read.schema(SCHEMAS["kev_snapshot"]).parquet(path)
-    by_id = _required(F.from_json("value", SNAPSHOT_ENTRIES), path)
-    return _landed(snapshot_rows(_document(spark, path), by_id))
+    entries = read_json_object(spark, path, f"struct<{_CATALOG_VALUES}>")
+    return _landed(entries.select("key", "value.*").toDF(*_SNAPSHOT_COLUMNS))
 
 
 def snapshot_rows(documents: DataFrame, entries: Column, *keep: str) -> DataFrame:
     """The columns `keep` and those of `kev_snapshot`, from parsed `SNAPSHOT_ENTRIES`."""
     found = documents.select(*keep, F.explode(entries)).select(*keep, "key", "value.*")
-    return found.toDF(*keep, "cve_id", "date_added", "known_ransomware_campaign_use")
+    return found.toDF(*keep, *_SNAPSHOT_COLUMNS)
 
 
 def read_shard_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,18 +151,6 @@ def read_lines(spark: SparkSession, path: str | None) -> DataFrame:
     return numbered.select((F.col("pos") + 1).cast("bigint"), "col").toDF("line_no", "line_text")
 
 
-def _document(spark: SparkSession, path: str) -> DataFrame:
-    """One row with the file's text as `value`. Spark would pass over a file of length 0."""
-    if Location(spark, path).size() == 0:
-        raise ValueError(DAMAGED.format(path))
-    return spark.read.text(path, wholetext=True)
-
-
-def _required(parsed: Column, path: str) -> Column:
-    """Fail on a damaged feed. Taken for empty, it would clear flags or force a rebuild."""
-    return F.coalesce(parsed, F.raise_error(DAMAGED.format(path)))
-
-
 def _landed(parsed: DataFrame) -> DataFrame:
     """A feed is parsed at once and only once, so that its damage shows before a run begins."""
     return pinned(parsed)

@@ -1,4 +1,4 @@
-"""Reading the elements of one huge JSON array with many tasks.
+"""Reading the elements of one huge JSON array or object with many tasks.
 
 A comma parts two elements if it lies outside all strings and at the array's depth, and both depend
 on everything before it. The file is therefore indexed by blocks of bytes, in three passes:
@@ -62,6 +62,24 @@ def read_json_array(
     An element that does not fit `element_type` reads as null and keeps its position. Damage raises
     a ValueError here, or an error when the elements are computed.
     """
+    texts, envelope = _split(spark, path, member, "[", block_bytes)
+    found = texts.select("before", F.posexplode(_parsed("[]", f"array<{element_type}>", path)))
+    position = (F.col("before") + F.col("pos") + 1).alias("position")
+    return JsonArray(found.select(position, F.col("col").alias("element")), envelope)
+
+
+def read_json_object(
+    spark: SparkSession, path: str, value_type: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The `key` and `value` of each member of the object that a file holds, read like an array."""
+    texts, _ = _split(spark, path, None, "{", block_bytes)
+    return texts.select(F.explode(_parsed("{}", f"map<string, {value_type}>", path)))
+
+
+def _split(
+    spark: SparkSession, path: str, member: str | None, opener: str, block_bytes: int
+) -> tuple[DataFrame, Any]:
+    """The `text` of each of the `_parts` of an array or object, and the envelope."""
     parent, name = posixpath.split(Location(spark, path).qualified())
     root = Location(spark, parent)
     if not Folder(parent).info(name).is_file:
@@ -71,7 +89,7 @@ def read_json_array(
     brackets = marks.where("commas = 0").select("offset").orderBy("offset")
     offsets = [offset for (offset,) in brackets.take(_MAX_ENVELOPE_BRACKETS + 1)]
     try:
-        opening, closing, envelope = _located(Folder(parent), name, offsets, member)
+        opening, closing, envelope = _located(Folder(parent), name, offsets, member, opener)
     except (ValueError, LookupError, TypeError) as damage:
         raise ValueError(DAMAGED.format(path)) from damage
 
@@ -80,10 +98,7 @@ def read_json_array(
 
     schema = "file_path string, text binary, before bigint, expected bigint"
     parts = dealt(_parts(marks, opening, closing), BLOCKS_PER_TASK)
-    texts = for_each_row(root, parts, read, schema)
-    found = texts.select("before", F.posexplode(_parsed(element_type, path)))
-    position = (F.col("before") + F.col("pos") + 1).alias("position")
-    return JsonArray(found.select(position, F.col("col").alias("element")), envelope)
+    return for_each_row(root, parts, read, schema), envelope
 
 
 def _with_starts(root: Location, blocks: DataFrame) -> DataFrame:
@@ -148,7 +163,7 @@ def _structure(folder: Folder, path: str, begin: int, end: int) -> tuple[np.ndar
 
 
 def _located(
-    folder: Folder, path: str, brackets: list[int], member: str | None
+    folder: Folder, path: str, brackets: list[int], member: str | None, opener: str
 ) -> tuple[int, int, Any]:
     """The two brackets of the wanted array among all of its depth, and the envelope."""
     pairs, size = list(batched(brackets, 2)), folder.info(path).size
@@ -164,13 +179,16 @@ def _located(
         return json.loads(text.decode("utf-8-sig", "replace"), parse_int=str, parse_float=str)
 
     def label(number: int, opening: int) -> bytes:
-        return b"%d" % number if folder.read(path, opening, opening + 1) == b"[" else b""
+        """What marks an array, or an object, as the one of that number if it is the right kind."""
+        is_right = folder.read(path, opening, opening + 1) == opener.encode()
+        return (b'"%d"' if opener == "[" else b'"%d": 0') % number * is_right
 
     labelled = parsed({pair: label(number, pair[0]) for number, pair in enumerate(pairs)})
-    array = labelled if member is None else labelled[member]
-    if not isinstance(array, list):
-        raise TypeError("not an array")
-    wanted = pairs[int(array[0])]
+    container = labelled if member is None else labelled[member]
+    if not isinstance(container, list | dict):
+        raise TypeError("neither an array nor an object")
+    (number,) = container
+    wanted = pairs[int(number)]
     return *wanted, parsed({wanted: b""})
 
 
@@ -191,12 +209,13 @@ def _parts(marks: DataFrame, opening: int, closing: int) -> DataFrame:
     )
 
 
-def _parsed(element_type: str, path: str) -> Column:
+def _parsed(brackets: str, data_type: str, path: str) -> Column:
     """The elements in a part's `text`. Unless they are as many as expected, the task fails."""
 
     def checked(elements: Column) -> Column:
         is_complete = F.isnull("expected") | (F.size(elements) == F.col("expected"))
         return F.coalesce(F.when(is_complete, elements), F.raise_error(DAMAGED.format(path)))
 
-    wrapped = F.concat(F.lit('{"elements":['), F.col("text").cast("string"), F.lit("]}"))
-    return let(parse_object(wrapped, f"elements: array<{element_type}>").elements, checked)
+    opening, closing = F.lit('{"elements":' + brackets[0]), F.lit(brackets[1] + "}")
+    wrapped = F.concat(opening, F.col("text").cast("string"), closing)
+    return let(parse_object(wrapped, f"elements: {data_type}").elements, checked)

@@ -15,7 +15,7 @@ from recordlake.runtime.bulk_files import list_files
 from recordlake.runtime.files import Location
 from recordlake.runtime.large_files import assemble, checksums
 from recordlake.sources.csv_blocks import read_csv_parts
-from recordlake.sources.json_blocks import read_json_array
+from recordlake.sources.json_blocks import read_json_array, read_json_object
 from tests.support import frame
 
 csv.field_size_limit(2**30)
@@ -84,6 +84,13 @@ def test_json_elements_keep_their_positions_however_the_blocks_fall(
         assert (found.envelope["items"], found.envelope["n"]) == ([], "1.1")
 
 
+def test_the_members_of_an_object_are_read_by_blocks_too(spark, tmp_path):
+    members = {f'"{number}", {{': ["}", "\\"] * (number % 3) for number in range(50)}
+    (tmp_path / "members.json").write_text(json.dumps(members, indent=1))
+    found = read_json_object(spark, str(tmp_path / "members.json"), "array<string>", 20)
+    assert sorted(found.collect()) == sorted(members.items())
+
+
 def test_an_empty_array_has_no_elements(spark, tmp_path):
     assert elements(spark, tmp_path, " [\n  ]\n", 2).elements.collect() == []
 
