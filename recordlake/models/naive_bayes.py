@@ -1,6 +1,6 @@
 """Naive Bayes as tables of counts, so that no term or label has to be left out for size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.operators.keys import lookup
@@ -43,12 +43,13 @@ def predict(rows: DataFrame, path: str) -> DataFrame:
     labels = rows.sparkSession.read.schema(_LABELS).parquet(f"{path}/labels")
     key = [name for name in rows.columns if name != "terms"]
     known = lookup(rows.select(*key, F.explode("terms").alias("term")), terms, ["term"], "inner")
-    # Each row's terms are brought together first, so its votes are added up without a shuffle.
-    by_row = known.groupBy(*key).agg(
-        F.count("*").alias("known"), F.collect_list("votes").alias("votes")
+    # Votes are added up before they are shuffled. Each known term is counted with its first vote.
+    totals = (
+        known.select(*key, F.posexplode("votes").alias("at", "vote"))
+        .groupBy(*key, F.col("vote.guess").alias("guess"))
+        .agg(F.sum("vote.weight").alias("weight"), F.count_if(F.col("at") == 0).alias("known"))
+        .withColumn("known", F.sum("known").over(Window.partitionBy(*key)))
     )
-    votes = by_row.select(*key, "known", F.inline(F.flatten("votes")))
-    totals = votes.groupBy(*key, "known", "guess").agg(F.sum("weight").alias("weight"))
     score = F.col("log_prior") + F.col("known") * F.col("log_unseen") + F.col("weight")
     scored = lookup(totals, labels, ["guess"], "inner")
     return scored.groupBy(*key).agg(F.min_by("guess", F.struct(-score, "guess")).alias("guess"))
