@@ -49,7 +49,7 @@ PIECE_SCHEMA = """run string, section int, piece string, shard string, head stri
     rows bigint, bytes bigint, checksum bigint, year_min int, year_max int"""
 
 # The places of up to so many pieces are broadcast. Beyond that, Spark chooses the join by size.
-MAX_BROADCAST_PIECES = 4_000_000
+MAX_BROADCAST_PIECES = 2_000_000
 
 _PLACE = ["run", "section", "piece"]
 _ROWS_SCHEMA = f"""{SCHEMAS["shard_rows"]}, piece string, head string,
