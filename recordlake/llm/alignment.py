@@ -47,12 +47,16 @@ class Costs:
 
 
 class Alignment(NamedTuple):
-    """The best edits of some turns that follow the initial `before` and end with `after`."""
+    """The best edits of some turns after the initial `before`, which leave `length` turns.
+
+    `after` is the last initial written by then.
+    """
 
     before: str
     after: str
     cost: int
     audit: str
+    length: int
 
 
 def alignments(marks: str, before: str, costs: Costs) -> Iterator[Alignment]:
@@ -64,7 +68,8 @@ def alignments(marks: str, before: str, costs: Costs) -> Iterator[Alignment]:
     for after, (cost, audit) in _best_by_ending(marks.replace(DOOMED, ""), before, costs).items():
         by_turn = iter(re.findall("I*[DKR]", audit))
         audit = "".join("D" if mark == DOOMED else next(by_turn) for mark in marks)
-        yield Alignment(before, after, cost + costs.delete * marks.count(DOOMED), audit)
+        cost += costs.delete * marks.count(DOOMED)
+        yield Alignment(before, after, cost, audit, len(audit) - audit.count("D"))
 
 
 @lru_cache(maxsize=1 << 14)

@@ -2,70 +2,49 @@
 
 All turns are range-sorted, so a huge conversation spreads over many tasks, and are cut into
 *segments* of a few consecutive turns. Each segment is aligned with the grammar by itself, once for
-every way in which the one before can end. Only those few results meet per conversation, where the
-cheapest chain of them is chosen. The texts take no part until the chosen edits are applied.
+every way in which the one before can end. The cheapest chain of those results is chosen in
+*stretches* of bounded size. If a conversation has several, a row per stretch first settles how each
+begins and ends. The texts take no part until the chosen edits are applied.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from recordlake.llm.alignment import DOOMED, ENDINGS, Alignment, Costs, alignments
+from recordlake.llm.alignment import Alignment, Costs
 from recordlake.llm.documents import saved, shuffles_released
+from recordlake.llm.segments import (
+    COUNTS,
+    SEGMENT_TURNS,
+    STRETCH_TURNS,
+    Context,
+    Run,
+    chained,
+    plans,
+    segment,
+    stretch,
+)
 from recordlake.llm.tasks import Columns, map_partitions
+from recordlake.operators.keys import lookup
+from recordlake.runtime.scratch import Scratch
 
-# How many turns are aligned at once. It bounds the tables, not the result.
-SEGMENT_TURNS = 32
-
-COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
-
-_LEGAL_PAIRS = {"su", "ua", "au"}
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-
-class _Segment(NamedTuple):
-    """Consecutive turns from `place` on, with their least and greatest turn number, if any."""
-
-    conv_id: int | None
-    place: int
-    initials: str
-    span: list[int]
-    faults: list[int]
-    options: list[Alignment]
-
-
-_SEGMENT = """conv_id bigint, place bigint, initials string, span array<bigint>,
-    faults array<bigint>,
-    options array<struct<before: string, after: string, cost: bigint, audit: string>>"""
-
-
-class _Plan(NamedTuple):
-    """A segment's chosen edits, the `position` of the first turn they leave, and its `COUNTS`."""
-
-    conv_id: int | None
-    place: int
-    audit: str
-    position: int
-    has_system: bool
-    counts: list[int]
-
-
-_PLAN = """conv_id bigint, place bigint, audit string, position bigint, has_system boolean,
+_RUN = """conv_id bigint, place bigint, initials string, span array<bigint>, faults array<bigint>,
+    options array<struct<before string, after string, cost bigint, audit string, length bigint>>"""
+_CONTEXT = """place bigint, context
+    struct<before string, after string, position bigint, last_initial string, last_turn bigint>"""
+_PLAN = """conv_id bigint, place bigint, audit string, position bigint, after string,
     counts array<bigint>"""
 
 
-class _Digest(NamedTuple):
-    conv_id: int | None
-    sha256: str
-
-
 @dataclass(frozen=True)
 class Repair:
     """The repaired `turns`, and a `report` with a row per conversation.
@@ -92,22 +71,21 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     read, and an empty table gives empty results. A conversation may be left without turns.
     """
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _as_columns(_segment(*row, costs) for row in _rows(batches))
+    def align(rows: Iterator[tuple]) -> Iterator[Run]:
+        return (segment(*row, costs) for row in rows)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        by_id = groupby(map(_Segment._make, _rows(batches)), itemgetter(0))
-        return _as_columns(plan for _, segments in by_id for plan in _plans(segments, costs))
-
-    with shuffles_released(turns.sparkSession):
+    spark = turns.sparkSession
+    with Scratch(spark) as scratch, shuffles_released(spark):
         placed = saved(_placed(turns), "turns")
-        segments = map_partitions(_by_segment(placed), align, _SEGMENT)
-        in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-        plans = saved(map_partitions(in_order, choose, _PLAN), "repairs")
+        segments = scratch.table(_map_rows(_by_segment(placed), align, _RUN))
+        contexts = scratch.table(_contexts(segments, costs))
+        located = segments.join(contexts, "place", "left")
+        chosen = _map_runs(located, _stretch_key(), lambda *given: plans(*given, costs), _PLAN)
+        chosen = saved(chosen, "repairs")
     counts = (F.sum(F.col("counts")[at]).alias(name) for at, name in enumerate(COUNTS))
     audits = F.sort_array(F.collect_list(F.struct("place", "audit")))["audit"]
-    report = plans.groupBy("conv_id").agg(*counts, F.array_join(audits, "").alias("audit"))
-    return Repair(_edited(placed, plans), report)
+    report = chosen.groupBy("conv_id").agg(*counts, F.array_join(audits, "").alias("audit"))
+    return Repair(_edited(placed, chosen), report)
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -116,18 +94,18 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     A digest cannot be computed in parts, but the lines pass through it one at a time.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[_Digest]:
-        for conv_id, lines in groupby(_rows(batches), itemgetter(0)):
+    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, lines in groupby(rows, itemgetter(0)):
             digest = hashlib.sha256()
             for _, line in lines:
                 digest.update(line)
-            yield _Digest(conv_id, digest.hexdigest())
+            yield conv_id, digest.hexdigest()
 
     line_feed = F.when(F.col("position") > 0, "\n").otherwise("")
     line = F.concat(line_feed, "role", F.lit(":"), "text").cast("binary")
     in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    lines, schema = in_order.select("conv_id", line.alias("line")), "conv_id bigint, sha256 string"
-    return map_partitions(lines, lambda batches: _as_columns(digests(batches)), schema)
+    lines = in_order.select("conv_id", line.alias("line"))
+    return _map_rows(lines, digests, "conv_id bigint, sha256 string")
 
 
 def _placed(turns: DataFrame) -> DataFrame:
@@ -158,9 +136,8 @@ def _by_segment(placed: DataFrame) -> DataFrame:
     both = described.toDF("conv_id", "place", "row").unionByName(
         firsts.drop("content"), allowMissingColumns=True
     )
-    segment = F.call_function("div", F.col("place"), F.lit(SEGMENT_TURNS)).alias("segment")
     return (
-        both.groupBy("conv_id", segment)
+        both.groupBy("conv_id", F.expr(f"place div {SEGMENT_TURNS}").alias("segment"))
         .agg(
             F.sort_array(F.collect_list("row")).alias("rows"),
             F.collect_list(F.when(F.isnull("row"), F.col("place"))).alias("new"),
@@ -169,82 +146,32 @@ def _by_segment(placed: DataFrame) -> DataFrame:
     )
 
 
-def _segment(conv_id: int | None, rows: list[dict], new: list[int], costs: Costs) -> _Segment:
-    faults, marks = dict.fromkeys(("blank", "duplicate", "truncated"), 0), ""
-    for row in rows:
-        if not row["last"] or row["place"] not in new:
-            faults["duplicate" if row["last"] else "blank"] += 1
-            marks += DOOMED
-        elif row["last"] not in ".!?":
-            faults["truncated"] += 1
-            marks += row["initial"].upper()
-        else:
-            marks += row["initial"]
-    numbers = {row["turn"] for row in rows} - {None}
-    span = [min(numbers), max(numbers)] if numbers else []
-    gaps = span[1] - span[0] + 1 - len(numbers) if numbers else 0
-
-    # A segment that begins amid its block of places is the first of its conversation.
-    place, initials = rows[0]["place"], "".join(row["initial"] for row in rows)
-    befores = [""] if place % SEGMENT_TURNS else ENDINGS
-    options = [option for before in befores for option in alignments(marks, before, costs)]
-    return _Segment(conv_id, place, initials, span, [gaps, *faults.values()], options)
-
-
-def _plans(segments: Iterable[_Segment], costs: Costs) -> Iterator[_Plan]:
-    """The edits of one conversation's segments, and their faults with those between them."""
-    position, last_initial, last_turn = 0, "", None
-    chain = _cheapest_chain(segments, costs)
-    has_system = sum(len(chosen.audit.replace("D", "")) for _, chosen in chain) % 2 == 1
-    for segment, chosen in chain:
-        gaps, *faults = segment.faults
-        if segment.span:
-            gaps += 0 if last_turn is None else max(segment.span[0] - last_turn - 1, 0)
-            last_turn = segment.span[1]
-        pairs = map("".join, pairwise(last_initial + segment.initials))
-        counts = [gaps, *faults, sum(pair not in _LEGAL_PAIRS for pair in pairs), chosen.cost]
-        yield _Plan(segment.conv_id, segment.place, chosen.audit, position, has_system, counts)
-        position += len(chosen.audit.replace("D", ""))
-        last_initial = segment.initials[-1]
-
-
-def _cheapest_chain(segments: Iterable[_Segment], costs: Costs) -> list[tuple[_Segment, Alignment]]:
-    """Each segment with its part of the best repair. The last one also completes the grammar.
-
-    For each ending, `reached` has the best cost so far and the alphabetical rank of its audit.
-    """
-    reached, steps = {"": (0, 0)}, []
-    for segment in segments:
-        best = {}
-        for option in (Alignment(**option) for option in segment.options):
-            if option.before in reached:
-                cost, rank = reached[option.before]
-                rival = (cost + option.cost, rank, option.audit, option)
-                best[option.after] = min(best.get(option.after, rival), rival)
-        by_audit = sorted(best, key=lambda after: best[after][1:3])
-        reached = {after: (best[after][0], rank) for rank, after in enumerate(by_audit)}
-        steps.append((segment._replace(options=[]), {after: best[after][3] for after in best}))
-
-    def total(ending: str) -> tuple[int, int]:
-        return reached[ending][0] + costs.insert * len(ENDINGS[ending]), reached[ending][1]
-
-    after, chain = min(reached, key=total), []
-    closing = ENDINGS[after]
-    for segment, by_ending in reversed(steps):
-        before, _, cost, audit = by_ending[after]
-        cost += costs.insert * len(closing)
-        chain.append((segment, Alignment(before, after, cost, audit + closing)))
-        after, closing = before, ""
-    return chain[::-1]
-
-
-def _edited(placed: DataFrame, plans: DataFrame) -> DataFrame:
-    """The turns that the audits leave or insert."""
+def _contexts(segments: DataFrame, costs: Costs) -> DataFrame:
+    """The first `place` and the `context` of each stretch, if its conversation may have others."""
+
+    def settle(stretches: list[Run], whole: Context) -> Iterator[tuple]:
+        return ((run.place, context) for run, _, context in chained(stretches, whole, costs))
+
+    # Wrapped in a struct, a null id joins like any other.
+    keyed = segments.withColumn("key", F.struct("conv_id"))
+    at_an_edge = keyed.where(F.col("place") % STRETCH_TURNS == 0).select("key").distinct()
+    split = lookup(keyed, at_an_edge, ["key"], "left_semi")
+    stretches = _map_runs(split, _stretch_key(), lambda runs, _: [stretch(runs)], _RUN)
+    return _map_runs(stretches, F.struct("conv_id"), settle, _CONTEXT)
+
+
+def _stretch_key() -> Column:
+    return F.struct("conv_id", F.expr(f"place div {STRETCH_TURNS}"))
+
+
+def _edited(placed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The turns that the audits leave or insert. Roles alternate back from a segment's last."""
     edit, earlier = F.col("edit"), F.left("audit", "step")
     position = F.col("position") + F.length(F.replace(earlier, F.lit("D")))
-    is_user = (position + F.col("has_system").cast("int")) % 2 == 0
+    following = F.length(F.replace(F.substr("audit", F.col("step") + 2), F.lit("D")))
+    is_user = (following % 2 == 0) == (F.col("after") == "u")
     steps = (
-        plans.select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
+        chosen.select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
         .where(edit != "D")
         .select(
             "conv_id",
@@ -261,11 +188,31 @@ def _edited(placed: DataFrame, plans: DataFrame) -> DataFrame:
     return kept.select("conv_id", "position", role, "text", "turn", "edit").union(inserted)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _map_runs(
+    runs: DataFrame, key: Column, work: Callable[[list[Run], Context], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that `work` makes of each key's runs in order, and any `context` of the first."""
+
+    def each_group(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(rows, itemgetter(0)):
+            _, contexts, *fields, options = zip(*group)
+            options = ([Alignment(**option) for option in own] for own in options)
+            yield from work(list(map(Run, *fields, options)), Context(**contexts[0] or {}))
+
+    context = "context" if "context" in runs.columns else F.lit(False).alias("context")
+    keyed = runs.select(key.alias("key"), context, *Run._fields).repartition("key")
+    return _map_rows(keyed.sortWithinPartitions("key", "place"), each_group, schema)
+
+
+def _map_rows(
+    frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that `work` makes of each partition's rows, both as plain tuples."""
+    names = StructType.fromDDL(schema).names
 
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for some in batched(work(rows), 4096):
+            yield dict(zip(names, zip(*some)))
 
-def _as_columns(rows: Iterable[NamedTuple]) -> Iterator[Columns]:
-    for some in batched(rows, 4096):
-        yield dict(zip(some[0]._fields, zip(*some)))
+    return map_partitions(frame, convert, schema)

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from recordlake.llm import conversations
 from recordlake.llm.alignment import DOOMED, ENDINGS, Costs, alignments
 from recordlake.llm.conversations import repair_conversations, transcript_digests
 from tests.llm import plain_repair
@@ -31,7 +32,7 @@ def turns_for(marks: str) -> list[tuple[str, str]]:
 def aligned(marks: str, costs: Costs = Costs()) -> tuple[int, str]:
     return min(
         (cost + costs.insert * len(ENDINGS[after]), audit + ENDINGS[after])
-        for _, after, cost, audit in alignments(marks, "", costs)
+        for _, after, cost, audit, _ in alignments(marks, "", costs)
     )
 
 
@@ -91,7 +92,8 @@ def test_a_repair_worked_out_by_hand(spark):
     ]
 
 
-def test_a_huge_conversation_is_spread_over_tasks_and_repaired_alike(spark, like_a_cluster):
+def test_a_huge_conversation_is_spread_out_and_repaired_alike(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(conversations, "STRETCH_TURNS", 128)
     random, rows = Random(2), []
     for conv_id, count in enumerate([1500, 40, 33, 32, *random.choices(range(1, 9), k=300)]):
         for turn in random.sample(range(count + count // 8), count):
