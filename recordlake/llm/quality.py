@@ -92,13 +92,14 @@ def judge_quality(
     fits = fit_mcd(points, list(FEATURES.values()))
     fits = fits.select("group", F.struct("points", "center", "whitening").alias("own"))
 
+    levels = statistics.select("lang", "source").distinct().select(
+        groups[0].alias("narrowest"), F.posexplode(F.array(*groups)).alias("level", "group")
+    )
+    widest_first = F.sort_array(F.collect_list(F.struct("level", "own")), asc=False)["own"]
     no_fit = F.lit(None).cast("struct<center: array<double>, whitening: array<double>>")
-    by_group = statistics.select("lang", "source").distinct().withColumn("fit", no_fit)
-    for group in reversed(groups):
-        by_group = lookup(by_group.withColumn("group", group), fits, ["group"])
-        by_group = by_group.withColumn("fit", shrunk(F.col("own"), F.col("fit"), even_points))
-        by_group = by_group.drop("own")
-    by_group = saved(by_group.select("group", "fit"), "fits")
+    fit = F.aggregate(widest_first, no_fit, lambda wider, own: shrunk(own, wider, even_points))
+    by_group = lookup(levels, fits, ["group"]).groupBy("narrowest").agg(fit)
+    by_group = saved(by_group.toDF("group", "fit"), "fits")
     fitted = lookup(statistics.withColumn("group", groups[0]), by_group, ["group"])
     distance = F.sqrt(squared_distance(len(FEATURES))).alias("distance")
     measured = fitted.select("*", "fit.*", x.alias("x")).select(*statistics.columns, distance)
