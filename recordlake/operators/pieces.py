@@ -40,25 +40,25 @@ def opens_piece(target_rows: int) -> Column:
     return F.pmod(F.xxhash64("cve_id"), F.lit(target_rows)) == 0
 
 
-def cut_into_pieces(rows: DataFrame, target_rows: int, row_count: int) -> DataFrame:
+def cut_into_pieces(rows: DataFrame, target_rows: int, row_count: int, *ties: str) -> DataFrame:
     """Add each row's `head`, the `digits` that name its piece, and its `section`.
 
     A section is a run of whole pieces. Each becomes one partition, sorted in natural order, with a
-    single shuffle. `row_count` only sizes the sections, so an estimate will do.
+    single shuffle. `row_count` only sizes the sections, so an estimate will do. Rows that repeat an
+    id are ordered by the columns `ties`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     most, fewest = (math.ceil(row_count / size) for size in _SECTION_ROWS)
     count, opens = max(fewest, min(most, cores), 1), opens_piece(target_rows)
     placed = rows.withColumn("_place", _place("cve_id"))
-    in_order = Window.partitionBy("section", "shard").orderBy(*_ORDER, *rows.columns)
+    in_order = Window.partitionBy("section", "shard").orderBy(*_ORDER, *ties)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = F.when(opens, F.struct(F.col("cve_id").alias("head"), _digits().alias("digits")))
     return (
         placed.withColumn("section", _section(placed.where(opens), count, F.lit(False)))
         .repartitionById(count, "section")
         .withColumn("_piece", F.last(opened, ignorenulls=True).over(so_far))
-        .select(*rows.columns, "section", "_piece.*")
-        .fillna("0", ["digits"])
+        .selectExpr("* EXCEPT (_place, _piece)", "_piece.head", "ifnull(_piece.digits, '0') digits")
     )
 
 

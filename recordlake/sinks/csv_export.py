@@ -40,7 +40,7 @@ def write_shards(rows: DataFrame, folder: Location, piece_rows: int | None = Non
     """Export dataset rows to a new folder, in pieces of about `piece_rows`, with one shuffle."""
     row_count = rows.count()
     lines = rows.select("cve_id", "shard", csv_line(*COLUMNS).alias("line"))
-    cut = cut_into_pieces(lines, piece_rows or fitting_target(row_count), row_count)
+    cut = cut_into_pieces(lines, piece_rows or fitting_target(row_count), row_count, "line")
     run(_with_pieces_written(cut, folder))
 
 
@@ -50,8 +50,9 @@ def exported(rows: DataFrame, folder: Location, piece_rows: int, row_count: int)
     Each row gets its `section`, its `piece` and that one's `head`, and the `line_bytes` and
     `line_hash` of its CSV.
     """
+    cells = rows.selectExpr(*(f"ifnull({name}, '') AS {name}" for name in STORED_COLUMNS))
     cut = (
-        cut_into_pieces(rows.select(*STORED_COLUMNS).fillna(""), piece_rows, row_count)
+        cut_into_pieces(cells, piece_rows, row_count)
         .withColumn("line", csv_line(*COLUMNS))
         .withColumn("line_bytes", F.octet_length("line").cast("bigint") + 1)
         .withColumn("line_hash", F.xxhash64("line"))
