@@ -115,6 +115,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(rows: pa.RecordBatch) -> Columns:
         """All of each sum but the log counts of the `uncached` words."""
+        _reuse_freed_memory()
         (predictor, cache), words = shared.value, Words(rows["text"])
         keys = word_keys(words)
         symbols, is_shared = predictor.vocabulary.symbols(keys)
@@ -157,6 +158,7 @@ def _improved(texts: DataFrame, start: Predictor, training: Training, stage: int
     """The weights after one stage of training on `texts`."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        _reuse_freed_memory()
         weights, squares, seen = start.weights.copy(), np.ones_like(start.weights), 0
         random = np.random.default_rng([training.seed, stage])
         for rows in portions(batches):
@@ -174,3 +176,11 @@ def _improved(texts: DataFrame, start: Predictor, training: Training, stage: int
 
     total = sum_partitions(texts, learn, len(start.weights) + 1)
     return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else start.weights
+
+
+def _reuse_freed_memory() -> None:
+    """Stop the C library from returning each batch's arrays to the system and asking for new ones.
+
+    It keeps twice as much as the largest block that it has seen freed.
+    """
+    np.empty(16 << 20, np.uint8)

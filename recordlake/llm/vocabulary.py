@@ -30,6 +30,9 @@ _WORDS_PER_BLOCK = 1 << 22
 
 _CACHE_BITS = 21
 
+# Every task holds the network, so its words must be few enough at any size of the corpus.
+_MAX_WORDS = 1 << 18
+
 
 def word_keys(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, whose remainder by `SHAPES` is its shape."""
@@ -72,11 +75,13 @@ class Vocabulary:
     def of(cls, counts: DataFrame, min_count: int | None = None) -> "Vocabulary":
         """For `count_words` of N words. By default a symbol takes an eighth of the root of N.
 
-        The vocabulary then grows with the corpus, but cannot exceed 8 times that root.
+        The vocabulary then grows with the corpus. Beyond a billion words the minimum rises in
+        proportion to N, which leaves at most 262,144 symbols.
         """
         shapes, sums = counts.groupBy(F.pmod("word", F.lit(SHAPES))).sum("count").toArrow().columns
         by_shape = np.bincount(shapes.to_numpy(), sums.to_numpy(), SHAPES)
-        min_count = min_count or math.ceil(math.sqrt(by_shape.sum()) / 8)
+        total = by_shape.sum()
+        min_count = min_count or math.ceil(max(math.sqrt(total) / 8, total / _MAX_WORDS))
         frequent = counts.where(F.col("count") >= min_count).toArrow().sort_by("word")
         words, own = (column.to_numpy() for column in frequent.columns)
         totals = np.append(by_shape + 1 - np.bincount(words % SHAPES, own, SHAPES), own)

@@ -2,21 +2,26 @@
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# The exponentials of scores up to this size can be added without overflow.
+_SAFE_SCORE = 60
+
 
 class _Layers(NamedTuple):
-    """Views of a flat vector of weights, or of their gradient."""
+    """Views of a flat vector of weights, or of their gradient.
+
+    The last row of an output layer is its bias, which a constant hidden unit feeds.
+    """
 
     embeddings: np.ndarray
     to_hidden: np.ndarray
     hidden_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_member: np.ndarray
-    member_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -44,8 +49,8 @@ class WindowNetwork:
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         layers, by_class = self._layers(weights), counts.reshape(self.classes, self.members)
         layers.hidden_bias[:] = 0
-        layers.class_bias[:] = np.log(by_class.sum(axis=1) / counts.sum())
-        layers.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers.to_class[-1] = np.log(by_class.sum(axis=1) / counts.sum())
+        layers.to_member[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return weights
 
     def log_probabilities(
@@ -61,36 +66,40 @@ class WindowNetwork:
         """
         layers = self._layers(weights)
         order = np.argsort((targets // self.members).astype(np.uint16), kind="stable")
-        neighbours, (classes, members) = neighbours[order], np.divmod(targets[order], self.members)
+        neighbours = neighbours.take(order, axis=0)
+        classes, members = np.divmod(targets[order], self.members)
         bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
-        of_class = [slice(*ends) for ends in zip(bounds, bounds[1:])]
+        of_class = list(enumerate(map(slice, bounds, bounds[1:])))
 
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(-1, len(layers.to_hidden))
-        hidden = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
-        class_scores = hidden @ layers.to_class + layers.class_bias
-        member_scores = layers.member_bias[classes]
-        for rows, to_member in zip(of_class, layers.to_member):
-            member_scores[rows] += hidden[rows] @ to_member
-        found, learning = np.empty(len(targets), weights.dtype), gradient is not None
-        found[order] = _pick(class_scores, classes, learning)
-        found[order] += _pick(member_scores, members, learning)
-        if not learning:
+        active = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
+        hidden = np.ones((len(targets), self.hidden + 1), weights.dtype)
+        hidden[:, :-1] = active
+        class_scores = hidden @ layers.to_class
+        found, class_scale = _pick(class_scores, classes)
+        member_scores = np.empty((len(targets), self.members), weights.dtype)
+        for number, rows in of_class:
+            np.dot(hidden[rows], layers.to_member[number], member_scores[rows])
+        of_member, member_scale = _pick(member_scores, members)
+        found[order] = found + of_member
+        if gradient is None:
             return found
 
-        slopes = self._layers(gradient)
-        slopes.to_class[:] += hidden.T @ class_scores
-        slopes.class_bias[:] += class_scores.sum(axis=0)
-        at_hidden = class_scores @ layers.to_class.T
-        for number, rows in enumerate(of_class):
-            slopes.to_member[number] += hidden[rows].T @ member_scores[rows]
-            slopes.member_bias[number] += member_scores[rows].sum(axis=0)
-            at_hidden[rows] += member_scores[rows] @ layers.to_member[number].T
-        at_hidden *= 1 - hidden * hidden
+        slopes, scaled = self._layers(gradient), hidden * member_scale
+        slopes.to_class[:] += (hidden * class_scale).T @ class_scores
+        at_hidden = np.empty_like(active)
+        for number, rows in of_class:
+            slopes.to_member[number] += np.dot(scaled[rows].T, member_scores[rows])
+            np.dot(member_scores[rows], layers.to_member[number, :-1].T, at_hidden[rows])
+        at_hidden *= member_scale
+        at_hidden += class_scores @ layers.to_class[:-1].T * class_scale
+        at_hidden *= 1 - active * active
         slopes.to_hidden[:] += inputs.T @ at_hidden
-        slopes.hidden_bias[:] += at_hidden.sum(axis=0)
+        slopes.hidden_bias[:] += hidden[:, -1] @ at_hidden
         at_inputs = at_hidden @ layers.to_hidden.T
-        cells = neighbours.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), at_inputs.ravel())
+        used = neighbours.ravel().astype(np.intp)
+        for slope, parts in zip(slopes.embeddings.T, at_inputs.reshape(len(used), -1).T):
+            np.add.at(slope, used, parts)
         return found
 
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -98,24 +107,26 @@ class WindowNetwork:
             (self.symbols + 1, self.embedding),
             (2 * self.reach * self.embedding, self.hidden),
             (self.hidden,),
-            (self.hidden, self.classes),
-            (self.classes,),
-            (self.classes, self.hidden, self.members),
-            (self.classes, self.members),
+            (self.hidden + 1, self.classes),
+            (self.classes, self.hidden + 1, self.members),
         ]
 
     def _layers(self, vector: np.ndarray) -> _Layers:
-        parts = np.split(vector, np.cumsum(list(map(math.prod, self._shapes())))[:-1])
-        return _Layers(*map(np.reshape, parts, self._shapes()))
-
-
-def _pick(scores: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:
-    """The log softmax of each row at `chosen`. When `learning`, `scores` becomes its gradient."""
-    at = np.arange(len(chosen)), chosen
-    scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[at]
-    totals = np.exp(scores, out=scores).sum(axis=1)
-    if learning:
-        scores *= -1 / totals[:, None]
-        scores[at] += 1
-    return picked - np.log(totals)
+        shapes = self._shapes()
+        spans = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return _Layers(*(vector[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes)))
+
+
+def _pick(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log softmax of each row at `chosen`, and a column of scales.
+
+    Afterwards `scores` times those is the gradient. It is the widest array there is, so the scales
+    are left to be applied to the narrower ones.
+    """
+    cells, at = scores.reshape(-1), np.arange(len(chosen)) * scores.shape[1] + chosen
+    if cells.max() > _SAFE_SCORE or cells[at].min() < -_SAFE_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
+    picked = cells[at]
+    totals = np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype)
+    cells[at] -= totals
+    return picked - np.log(totals), -1 / totals[:, None]

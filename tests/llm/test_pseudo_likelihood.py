@@ -21,8 +21,10 @@ def small_weights() -> np.ndarray:
     return np.random.default_rng(8).normal(size=len(SMALL.initial_weights(np.ones(6), 0)))
 
 
-def test_the_probabilities_in_a_context_add_up_to_one():
-    logs = SMALL.log_probabilities(small_weights(), np.array([[6, 2]] * 6), np.arange(6)[::-1])
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_probabilities_in_a_context_add_up_to_one(scale):
+    weights = scale * small_weights()
+    logs = SMALL.log_probabilities(weights, np.array([[6, 2]] * 6), np.arange(6)[::-1])
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
