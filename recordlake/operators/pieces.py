@@ -25,7 +25,7 @@ _ORDER = "_place.year", "_place.sequence", "_place.text"
 
 # The rows of a section, which one task sorts: what is worth a core, and the most on average.
 _SECTION_ROWS = 2_000, 500_000
-_SAMPLED_HEADS_PER_SECTION = 16
+_SAMPLED_HEADS_PER_SECTION, _MAX_SAMPLED_HEADS = 16, 1_000_000
 
 # In a search, so many pieces meet in a task with one of so many shares of the ids.
 _PIECES_PER_SEARCH, _LANES = 10_000, 32
@@ -123,7 +123,8 @@ def _section(heads: DataFrame, count: int, just_before: Column) -> Column:
     if count <= 1:
         return F.lit(0)
     at_random = heads.select("_place").orderBy(F.hash("_place"))
-    sample = sorted(place for (place,) in at_random.take(count * _SAMPLED_HEADS_PER_SECTION))
+    size = min(count * _SAMPLED_HEADS_PER_SECTION, _MAX_SAMPLED_HEADS)
+    sample = sorted(place for (place,) in at_random.take(size))
     if not sample:
         return F.lit(0)
     bounds = [sample[len(sample) * number // count].asDict() for number in range(1, count)]

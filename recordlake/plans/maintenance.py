@@ -91,7 +91,7 @@ def import_plain(folder: DataFolder, source: PlainFiles, options: Options | None
 def reband(folder: DataFolder, options: Options) -> Edition:
     """Move every row to its shard under `options.bands`. Later runs need the same bands."""
     draft = folder.current().draft()
-    return _distribute(draft, draft.rows(), draft.state["total_rows"], options)
+    return _distribute(draft, draft.rows(), draft.row_count, options)
 
 
 def publish_rows(folder: DataFolder, rows: DataFrame, options: Options | None = None) -> Edition:

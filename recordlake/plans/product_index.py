@@ -138,7 +138,7 @@ def _current(base: DataFrame, later: list[DataFrame]) -> DataFrame:
 
 
 def _build(draft: Draft) -> None:
-    buckets = sum(size.rows for size in draft.sizes().values()) // _ROWS_PER_BUCKET
+    buckets = draft.row_count // _ROWS_PER_BUCKET
     draft.state = draft.state.updated({BUCKETS_KEY: min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS)})
     _replace(draft, product_terms(draft.rows()).withColumn("since", F.lit(draft.number)))
 

@@ -129,8 +129,7 @@ def save_catalog(draft: Draft, catalog: Catalog) -> None:
 
 def run_line(draft: Draft, mode: str, counts: Counter, day: str, suppressed: bool) -> RunLine:
     """The log line of a run that has been merged into the draft."""
-    total_rows = sum(size.rows for size in draft.sizes().values())
-    return RunLine(day, mode, *(counts[kind] for kind in CHANGE_TYPES), total_rows, suppressed)
+    return RunLine(day, mode, *(counts[kind] for kind in CHANGE_TYPES), draft.row_count, suppressed)
 
 
 def publish(draft: Draft, options: Options, report: RunReport | None = None) -> Edition:

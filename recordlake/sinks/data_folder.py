@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recordlake.columns import STORED_COLUMNS
 from recordlake.functions.expressions import constant, is_among
 from recordlake.functions.ids import id_year
-from recordlake.operators.merge import apply_changes
+from recordlake.operators.merge import apply_changes, stored_rows_of
 from recordlake.operators.pieces import fitting_target, pieces_around, touched_places
 from recordlake.operators.stats import HEADER_BYTES, ShardSize, collect_sizes, measure_shards
 from recordlake.runtime.bulk_files import list_files
@@ -37,7 +37,7 @@ from recordlake.runtime.scratch import Scratch, written
 from recordlake.runtime.totals import with_totals
 from recordlake.sinks import csv_export
 from recordlake.sinks.commits import Commits
-from recordlake.sinks.id_tables import id_writer, rows_with_ids
+from recordlake.sinks.id_tables import id_filter, id_writer
 from recordlake.sources.tables import SCHEMAS, empty_table
 from recordlake.state import UNFLAGGED_KEY, RunLine, RunState
 
@@ -147,6 +147,10 @@ class Edition:
     def shards(self) -> list[str]:
         return sorted(self.manifest.sizes)
 
+    @property
+    def row_count(self) -> int:
+        return sum(size.rows for size in self.manifest.sizes.values())
+
     def sizes(self) -> dict[str, ShardSize]:
         return dict(sorted(self.manifest.sizes.items()))
 
@@ -159,14 +163,19 @@ class Edition:
         return self._rows_in(self.pieces(), self.shards)
 
     def rows_near(self, ids: DataFrame) -> DataFrame:
-        """A part of the dataset that includes any rows with these `cve_id`s, in whichever shard."""
+        """A part of the dataset that includes any rows with these `cve_id`s, in whichever shard.
+
+        Only the folders with their pieces are opened, and a few ids cost about a row group each.
+        """
+        if not self.manifest.piece_count:
+            return self.rows()
         shard = F.explode(constant(self.shards, "array<string>")).alias("shard")
         places = ids.select("cve_id", shard, F.lit(False).alias("just_before"))
-        return self._rows_in(self._pieces_around(places), self.shards)
+        return self._rows_in(self._pieces_around(places), self.shards).where(id_filter(ids))
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
-        """The rows with these `cve_id`s. A few ids cost about one row group each."""
-        return rows_with_ids(self.rows_near(ids), ids)
+        """The rows with these `cve_id`s."""
+        return stored_rows_of(ids, self.rows_near(ids))
 
     def piece_rows(self, pieces: DataFrame) -> DataFrame:
         """The rows of some of the `pieces`, each with its `piece`."""
@@ -227,8 +236,7 @@ class Edition:
         return Draft(self.folder, number, self.state, copy.deepcopy(self.manifest), run)
 
     def _pieces_around(self, places: DataFrame) -> DataFrame:
-        count = self.manifest.piece_count
-        return pieces_around(places, self.pieces(), count) if count else self.pieces()
+        return pieces_around(places, self.pieces(), self.manifest.piece_count)
 
     def _rows_in(self, pieces: DataFrame, shards: Collection[str]) -> DataFrame:
         """The rows of the `pieces`, and of those `shards` that are adopted."""
@@ -379,8 +387,7 @@ class Draft(Edition):
     def _set_sizes(self, sizes: dict[str, ShardSize]) -> None:
         self.manifest.sizes = sizes
         figures = {shard: size._asdict() for shard, size in self.sizes().items()}
-        total_rows = sum(size.rows for size in sizes.values())
-        self.state = self.state.updated({"shards": figures, "total_rows": total_rows})
+        self.state = self.state.updated({"shards": figures, "total_rows": self.row_count})
 
     def _own(self, name: str) -> Location:
         return self.folder.root / "runs" / self.run / name

@@ -4,7 +4,7 @@ Files are sorted by id and cut into small row groups, each with a Bloom filter.
 scan's filter then lets Parquet skip every row group that has none of them.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from recordlake.functions.expressions import is_among
@@ -27,10 +27,9 @@ def id_writer(rows: DataFrame, partition: str, group_rows: int) -> DataFrameWrit
     return in_order.write.partitionBy(partition).options(**options)
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of such a table that have one of these `cve_id`s, however many those are."""
-    wanted = ids.select("cve_id").dropna().distinct()
-    listed = [cve_id for (cve_id,) in wanted.orderBy("cve_id").take(MAX_LISTED_IDS + 1)]
-    if len(listed) > MAX_LISTED_IDS:
-        return table.join(wanted, "cve_id", "left_semi")
-    return table.where(is_among(F.col("cve_id"), listed))
+def id_filter(ids: DataFrame) -> Column:
+    """A filter for such a table that passes at least the rows with these `cve_id`s."""
+    first = ids.select("cve_id").dropna().distinct().orderBy("cve_id").take(MAX_LISTED_IDS + 1)
+    if len(first) > MAX_LISTED_IDS:
+        return F.lit(True)
+    return is_among(F.col("cve_id"), [cve_id for (cve_id,) in first])

@@ -93,7 +93,7 @@ class PlainFiles:
         """What a reader finds, per `kind` and `name`, with pieces taken together.
 
         `row_count` counts data rows or ids, or is the state's total. `data_bytes` is the size of
-        a CSV without its headers, and `saved_cursor` is the state's.
+        a CSV without its headers, and `saved_cursor` is the state's. An emptied shard is left out.
         """
         header = F.regexp_extract("text", r"^[^\n]*\n?", 0)
 
@@ -110,7 +110,7 @@ class PlainFiles:
             saved_cursor = F.lit(cursor).cast("string").alias("saved_cursor")
             return [*labels, row_count.try_cast("bigint").alias("row_count"), saved_cursor]
 
-        state, found = self.state(), tables("shard", SHARD_FILE)
+        state, found = self.state(), tables("shard", SHARD_FILE).where("row_count > 0")
         state_file = self.files.where(F.col("file_path") == STATE_FILE)
         for more in (
             tables("changes", CHANGE_FILE),

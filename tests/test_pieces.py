@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -16,6 +17,7 @@ from recordlake.plans import delta, maintenance, queries
 from recordlake.plans.refresh import refresh
 from recordlake.sinks import data_folder, id_tables
 from recordlake.sinks.data_folder import DataFolder
+from recordlake.sources.tables import read_table
 from tests.scenario import CHANGED_FETCHES, CHANGED_LOG, DAY_TWO, FIRST_TREE, feeds
 from tests.support import (
     MID,
@@ -126,6 +128,21 @@ def test_deltas_reach_the_bytes_of_a_rebuild(spark, folder, tmp_path, like_a_clu
     assert edition.rows().count() == len(rows)
 
 
+def test_a_retention_job_may_remove_all_that_is_superseded(folder, monkeypatch):
+    monkeypatch.setattr(pieces, "_SECTION_ROWS", (20, 20))
+    ids = ID_KINDS["dense"][:200]
+    stored(folder, list(map(stored_row, ids)), piece_rows=5)
+    edition = edited(folder, [stored_row(cve_id, title="new") for cve_id in ids[:90]], ids[190:])
+    before = contents(edition), sorted(edition.rows().collect())
+    unused = list(folder.superseded())
+    assert any("/section=" in path for path in unused)
+    for path in map(Path, unused):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert (contents(edition), sorted(folder.current().rows().collect())) == before
+    assert {str(path) for path in Path(folder.root.path).rglob("*.csv")} == paths(edition)
+    assert list(folder.superseded()) == []
+
+
 def test_a_dataset_can_be_emptied_and_filled_again(folder):
     ids = ID_KINDS["dense"][:30]
     stored(folder, list(map(stored_row, ids)), piece_rows=5)
@@ -179,6 +196,15 @@ def test_an_adopted_shard_stays_in_place_until_a_run_changes_it(spark, folder, b
     assert sorted(exported.rows().collect()) == sorted(edition.rows().collect())
 
 
+def test_ten_changes_rewrite_under_a_quarter_of_the_sample(spark, folder, data_root):
+    table = read_table(spark, str(data_root / "sf0.1"), "shard_rows")
+    before = maintenance.publish_rows(folder, table)
+    chosen = Random(13).sample(sorted(before.rows().select("cve_id", "shard").collect()), 10)
+    after = edited(folder, [stored_row(*row, title="new") for row in chosen], [])
+    rewritten = set(after.pieces().collect()) - set(before.pieces().collect())
+    assert len(rewritten) <= 10 and sum(piece.rows for piece in rewritten) < after.row_count / 4
+
+
 def test_the_sample_lies_in_bounded_pieces_after_a_delta(spark, tables_dir):
     expected = duckdb_result(tables_dir, statement("delta_refresh")).to_pylist()
     found = queries.delta_bounded_pieces(spark, tables_dir).collect()
