@@ -1,8 +1,8 @@
 """Chaining the alignments of consecutive runs of turns into the best repair of them all.
 
-A run is a *segment* of a few turns, or a *stretch* of many segments. Either is described by its best
-alignment for each way in which it can begin and end. So the same chaining first chooses among the
-stretches of a conversation, and then among the segments of each stretch.
+A run is a *segment* of a few turns, or a *stretch* of many segments. Either is described by its
+best alignment for each way in which it can begin and end. So the same chaining first chooses among
+the stretches of a conversation, and then among the segments of each stretch.
 """
 
 from collections.abc import Iterator, Sequence
