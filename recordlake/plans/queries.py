@@ -5,7 +5,7 @@ wrote. The input tables are never changed.
 """
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from recordlake.plans.refresh import Catalog, refresh, refresh_flags, save_catal
 from recordlake.plans.report import RUN_REPORT, read_reports
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import new_folder, pinned, written
+from recordlake.runtime.totals import with_totals
 from recordlake.sinks import csv_export
 from recordlake.sinks.data_folder import RUN_LOG, STATS_REPORT, DataFolder, Edition
 from recordlake.sinks.plain_folder import PlainFolder
@@ -246,8 +247,8 @@ def delta_change_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     draft = new_data_folder(spark).current().draft()
     pending = _pending_changes(spark, sf_dir)
     rows = merge.change_file_rows(pending, DELTA.bands, F.lit(DELTA.run_utc))
-    changes = draft.write_table("change_rows", rows)
-    draft.write_change_files(changes, [DELTA.run_day], DELTA.max_change_rows)
+    changes, totals = with_totals(partial(draft.write_table, "change_rows"), rows, n=F.count("*"))
+    draft.write_change_files(changes, {DELTA.run_day: totals["n"]}, DELTA.max_change_rows)
     draft.commit()
     return changes
 
