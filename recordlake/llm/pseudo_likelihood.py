@@ -160,6 +160,7 @@ def _improved(texts: DataFrame, start: Predictor, training: Training, stage: int
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         _reuse_freed_memory()
         weights, squares, seen = start.weights.copy(), np.ones_like(start.weights), 0
+        gradient, spare = np.empty((2, len(weights)), weights.dtype)
         random = np.random.default_rng([training.seed, stage])
         for rows in portions(batches):
             words = Words(rows["text"])
@@ -167,11 +168,13 @@ def _improved(texts: DataFrame, start: Predictor, training: Training, stage: int
             contexts, waiting = start.contexts(words, targets), random.permutation(len(words))
             while len(waiting):
                 size = min(_FIRST_BATCH_WORDS + seen // 64, training.batch_words)
-                (some, waiting), gradient = np.split(waiting, [size]), np.zeros_like(weights)
+                some, waiting = waiting[:size], waiting[size:]
                 seen += len(some)
-                start.network.log_probabilities(weights, contexts[some], targets[some], gradient)
-                squares += gradient * gradient
-                weights += training.learning_rate * gradient / np.sqrt(squares)
+                examples = contexts.take(some, axis=0), targets[some]
+                start.network.log_probabilities(weights, *examples, gradient)
+                squares += np.square(gradient, spare)
+                gradient /= np.sqrt(squares, spare)
+                weights += np.multiply(gradient, training.learning_rate, gradient)
         return np.append(weights, 1.0) * seen
 
     total = sum_partitions(texts, learn, len(start.weights) + 1)

@@ -62,14 +62,14 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The log probability of each target, given its row of `neighbours`.
 
-        The gradient of their sum is added to `gradient`, if that is given.
+        The gradient of their sum is written into `gradient`, if that is given.
         """
         layers = self._layers(weights)
         order = np.argsort((targets // self.members).astype(np.uint16), kind="stable")
         neighbours = neighbours.take(order, axis=0)
         classes, members = np.divmod(targets[order], self.members)
         bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
-        of_class = list(enumerate(map(slice, bounds, bounds[1:])))
+        of_class = list(map(slice, bounds, bounds[1:]))
 
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(-1, len(layers.to_hidden))
         active = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
@@ -78,24 +78,26 @@ class WindowNetwork:
         class_scores = hidden @ layers.to_class
         found, class_scale = _pick(class_scores, classes)
         member_scores = np.empty((len(targets), self.members), weights.dtype)
-        for number, rows in of_class:
-            np.dot(hidden[rows], layers.to_member[number], member_scores[rows])
+        by_class = [member_scores[rows] for rows in of_class]
+        for rows, scores, to_member in zip(of_class, by_class, layers.to_member):
+            hidden[rows].dot(to_member, scores)
         of_member, member_scale = _pick(member_scores, members)
         found[order] = found + of_member
         if gradient is None:
             return found
 
         slopes, scaled = self._layers(gradient), hidden * member_scale
-        slopes.to_class[:] += (hidden * class_scale).T @ class_scores
-        at_hidden = np.empty_like(active)
-        for number, rows in of_class:
-            slopes.to_member[number] += np.dot(scaled[rows].T, member_scores[rows])
-            np.dot(member_scores[rows], layers.to_member[number, :-1].T, at_hidden[rows])
+        slopes.to_class[:] = _summed_products(hidden * class_scale, class_scores)
+        at_hidden, backward = np.empty_like(active), layers.to_member[:, :-1].mT
+        for rows, scores, slope, from_member in zip(of_class, by_class, slopes.to_member, backward):
+            scaled[rows].T.dot(scores, slope)
+            scores.dot(from_member, at_hidden[rows])
         at_hidden *= member_scale
         at_hidden += class_scores @ layers.to_class[:-1].T * class_scale
         at_hidden *= 1 - active * active
-        slopes.to_hidden[:] += inputs.T @ at_hidden
-        slopes.hidden_bias[:] += hidden[:, -1] @ at_hidden
+        slopes.to_hidden[:] = _summed_products(inputs, at_hidden)
+        slopes.hidden_bias[:] = hidden[:, -1] @ at_hidden
+        slopes.embeddings[:] = 0
         at_inputs = at_hidden @ layers.to_hidden.T
         used = neighbours.ravel().astype(np.intp)
         for slope, parts in zip(slopes.embeddings.T, at_inputs.reshape(len(used), -1).T):
@@ -117,6 +119,11 @@ class WindowNetwork:
         return _Layers(*(vector[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes)))
 
 
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, which for such tall matrices is twice as fast a few rows at a time."""
+    return sum(left[at : at + 512].T.dot(right[at : at + 512]) for at in range(0, len(left), 512))
+
+
 def _pick(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log softmax of each row at `chosen`, and a column of scales.
 
