@@ -14,6 +14,7 @@ import pytest
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS
 from recordlake.duckdb_sql import complete, statement
 from recordlake.functions.bands import Bands
+from recordlake.functions.csv_text import file_stem
 from recordlake.plans import queries
 from recordlake.plans.maintenance import export_plain, import_plain, reband, shard_digests
 from recordlake.plans.refresh import refresh
@@ -142,9 +143,9 @@ def test_whole_shards_of_the_sample_have_the_bytes_of_a_plain_csv_writer(spark,
         for shard in sorted({row["shard"] for row in rows}):
             lines = expected_lines(sorted(rows, key=natural), shard)
             text = HEADER + b"".join(lines)
-            name = f"{shard or '%'}.csv"
+            name = f"{file_stem(shard)}.csv"
             expected.append((edition, name, len(lines), len(text), zlib.crc32(text)))
-    assert sorted(queries.publish_named_shards(spark, tables_dir).collect()) == expected
+    assert sorted(queries.publish_named_shards(spark, tables_dir).collect()) == sorted(expected)
 
 
 def test_a_dataset_of_plain_files_goes_on_with_a_delta(spark, folder, tmp_path):
