@@ -12,7 +12,7 @@ from recordlake.functions.bands import Bands
 from recordlake.functions.ids import natural_key
 from recordlake.operators.pieces import piece_order
 from recordlake.operators.run_states import MODES
-from recordlake.plans import maintenance, product_index
+from recordlake.plans import audit, maintenance, product_index
 from recordlake.plans.catch_up import catch_up
 from recordlake.plans.options import Feeds, Options
 from recordlake.plans.refresh import refresh, refresh_flags
@@ -112,6 +112,19 @@ def _superseded(folder: DataFolder, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _audit(folder: DataFolder, args: argparse.Namespace) -> None:
+    """Check the CSV and the Parquet copy of every piece against its checksum."""
+    if args.repair:
+        print(f"{audit.repair_pieces(folder)} pieces written again")
+        return
+    faulty, count = audit.audit_pieces(folder.current()).where(audit.is_faulty()), 0
+    for count, row in enumerate(faulty.toLocalIterator(), 1):
+        in_csv, in_table = row.csv_problem or "sound", row.table_problem or "sound"
+        print(f"{folder.locate(row.file_path)}: CSV {in_csv}, table {in_table}")
+    if count:
+        raise SystemExit(f"{count} pieces are faulty; restore them with --repair")
+
+
 def _show(folder: DataFolder, args: argparse.Namespace) -> None:
     """Print the rows of some ids as JSON, without scanning the dataset."""
     ids = folder.spark.createDataFrame([[cve_id] for cve_id in args.ids], "cve_id string")
@@ -213,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
     command("files", _files)
     unused = command("superseded", _superseded)
     unused.add_argument("--keep", type=int, default=2, help="editions that must stay readable")
+    checking = command("audit", _audit)
+    checking.add_argument("--repair", action="store_true", help="restore each from its sound copy")
     command("show", _show).add_argument("ids", nargs="+")
     command("index", _index)
     product = command("search", _search)

@@ -177,13 +177,16 @@ class Edition:
         """The rows with these `cve_id`s."""
         return stored_rows_of(ids, self.rows_near(ids))
 
-    def piece_rows(self, pieces: DataFrame) -> DataFrame:
-        """The rows of some of the `pieces`, each with its `piece`."""
+    def piece_rows(self, pieces: DataFrame, skip_unreadable: bool = False) -> DataFrame:
+        """The rows of some of the `pieces`, each with its `piece`.
+
+        Only a caller who checks the result should `skip_unreadable` files and missing runs.
+        """
         # No piece is empty, but Spark prunes by a join only if its other side has a filter.
         places = pieces.where(F.col("rows") > 0).select(*_PLACE)
         if self.manifest.piece_count <= MAX_BROADCAST_PIECES:
             places = F.broadcast(places)
-        stored = self._written_by(self.manifest.runs)
+        stored = self._written_by(self.manifest.runs, skip_unreadable)
         return stored.join(places, _PLACE, "left_semi").select(*STORED_COLUMNS, "piece")
 
     def csv_files(self) -> DataFrame:
@@ -249,12 +252,15 @@ class Edition:
             rows = rows.union(table.where(is_among(F.col("shard"), adopted)))
         return rows
 
-    def _written_by(self, runs: Collection[str]) -> DataFrame:
+    def _written_by(self, runs: Collection[str], skip_unreadable: bool = False) -> DataFrame:
         """All rows that these runs have stored, whether they are still current or not."""
         spark, table = self.folder.spark, self.folder.root / "rows"
+        reader = spark.read.schema(_ROWS_SCHEMA).option("basePath", table.path)
+        if skip_unreadable:
+            reader = reader.option("ignoreCorruptFiles", True)
+            runs = [run for run in runs if (table / f"run={run}").exists()]
         if not runs:
             return empty_table(spark, _ROWS_SCHEMA)
-        reader = spark.read.schema(_ROWS_SCHEMA).option("basePath", table.path)
         return reader.parquet(*(f"{table}/run={run}" for run in runs))
 
 
@@ -276,6 +282,10 @@ class Draft(Edition):
         self._clear(piece_rows or self.manifest.piece_rows or fitting_target(row_count))
         self._store(rows, row_count, kept=self.pieces())
 
+    def replace_pieces(self, pieces: DataFrame, rows: DataFrame, row_count: int) -> None:
+        """Let about `row_count` `rows`, none from another piece, take the place of `pieces`."""
+        self._store(rows, row_count, kept=self.pieces().join(pieces, _PLACE, "left_anti"))
+
     def adopt_table(self, path: str, piece_rows: int | None = None) -> None:
         """Take an existing Parquet table of dataset rows as the dataset, without copying it.
 
@@ -360,7 +370,7 @@ class Draft(Edition):
         row_count += sum(manifest.sizes[shard].rows for shard in adopted.intersection(shards))
         manifest.adopted_shards = sorted(adopted.difference(shards))
         manifest.piece_rows = manifest.piece_rows or fitting_target(row_count)
-        self._store(rows, row_count, kept=self.pieces().join(pieces, _PLACE, "left_anti"))
+        self.replace_pieces(pieces, rows, row_count)
 
     def _store(self, rows: DataFrame, row_count: int, kept: DataFrame) -> None:
         """Write `rows` as CSV and Parquet from one shuffle, and list their pieces beside `kept`."""
