@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from recordlake.analytics.search import by_product
 from recordlake.functions.cpe import product_and_version
 from recordlake.functions.packed import unpack
-from recordlake.operators.keys import last_per_key
+from recordlake.operators.keys import last_per_key, lookup
 from recordlake.operators.merge import stored_rows_of
-from recordlake.runtime.scratch import Scratch
+from recordlake.runtime.scratch import Scratch, pinned
 from recordlake.runtime.totals import with_totals
 from recordlake.sinks.data_folder import DataFolder, Draft, Edition
 
@@ -108,6 +108,26 @@ def find(edition: Edition, name: str | None = None, cpe_product: str | None = No
     return _current(base, later).groupBy("cve_id").agg(*found_by)
 
 
+def find_all(edition: Edition, wanted: DataFrame) -> DataFrame:
+    """The `kind`, `term` and `cve_id` of all that is listed under any of many products.
+
+    `wanted` may be of any size, and has a `kind`, 'name' or 'cpe', and a `term` in any case. Null,
+    unknown and repeated terms add nothing. Only the buckets of its terms are opened, and only
+    their numbers are collected.
+    """
+    terms = pinned(wanted.select("kind", F.lower("term").alias("term")).dropna().distinct())
+    (buckets,) = terms.agg(F.collect_set(_bucket(edition, F.col("term")))).first()
+    tables = _read(edition, F.col("bucket").isin(buckets))
+    base, *later = (lookup(table, terms, ["kind", "term"], "left_semi") for table in tables)
+    return _current(base, later).select(*_KEY)
+
+
+def installed_terms(inventory: DataFrame) -> DataFrame:
+    """The `kind` and `term` of each installation's `product` and `cpe`, for `find_all`."""
+    terms = F.col("product").alias("name"), product_and_version("cpe").product.alias("cpe")
+    return inventory.select(*terms).unpivot([], ["name", "cpe"], "kind", "term")
+
+
 def verify(edition: Edition, name: str, cpe_vendor: str, cpe_product: str) -> None:
     """Check that the index finds the same records for a product as a scan of the dataset."""
     indexed = find(edition, name, f"{cpe_vendor}:{cpe_product}")

@@ -82,3 +82,25 @@ def test_a_search_opens_one_bucket_and_a_hot_product_is_split(spark, folder, lik
     (scan,) = scans(found)
     assert found.count() == 6 and scan["numPartitions"] == 1
     assert all("product_index" in path for path in found.inputFiles())
+
+
+def test_many_products_are_searched_at_once(spark, folder):
+    rows = [
+        stored_row("CVE-2024-1", products="Gate | Other", cpes=CPE.format(1)),
+        stored_row("CVE-2024-2", products="gate | acme:gate\\:way"),
+    ]
+    draft = folder.current().draft()
+    draft.replace_dataset(frame(spark, "shard_rows", rows), len(rows), piece_rows=None)
+    edition = create_index(draft.commit().folder)
+
+    def found(*terms: tuple) -> list:
+        wanted = spark.createDataFrame(list(terms), "kind string, term string")
+        return sorted(product_index.find_all(edition, wanted).collect())
+
+    names = [("name", term) for term in ("GATE", "Gate", "unknown", None)]
+    assert found(*names, ("cpe", "Acme:gate\\:way"), (None, "other")) == [
+        ("cpe", "acme:gate\\:way", "CVE-2024-1"),
+        ("name", "gate", "CVE-2024-1"),
+        ("name", "gate", "CVE-2024-2"),
+    ]
+    assert found() == []
