@@ -27,7 +27,7 @@ from recordlake.operators.records import revised_tree
 from recordlake.operators.run_log import parse_run_log
 from recordlake.operators.run_states import current_state, load_states
 from recordlake.operators.shard_files import stack_files
-from recordlake.plans import drills, extracts, maintenance, product_index
+from recordlake.plans import audit, drills, extracts, maintenance, product_index
 from recordlake.plans.catch_up import catch_up
 from recordlake.plans.delta import CHANGED_ROWS, delta_changes, outcomes
 from recordlake.plans.options import Feeds, Options
@@ -226,6 +226,23 @@ def product_index_refresh(
     return product_index.postings(after).select("kind", "term", "cve_id", is_new)
 
 
+def inventory_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index the products, and find the records of all installed ones from the index alone."""
+    folder = new_data_folder(spark)
+    maintenance.adopt(folder, table_path(sf_dir, "shard_rows"))
+    installed = product_index.installed_terms(read_table(spark, sf_dir, "asset_software"))
+    return product_index.find_all(product_index.create_index(folder), installed)
+
+
+def audit_stored_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the dataset, read back both copies of each piece, and count rows and faults."""
+    folder = new_data_folder(spark)
+    maintenance.adopt(folder, table_path(sf_dir, "shard_rows"))
+    audited = audit.audit_pieces(maintenance.export_adopted(folder))
+    rows = (F.sum(name).alias(name) for name in ("csv_rows", "table_rows"))
+    return audited.groupBy("shard").agg(*rows, F.count_if(audit.is_faulty()).alias("faulty_pieces"))
+
+
 def stored_score_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the dataset, and look up by id how each record on the exploited catalog was scored."""
     folder, ids = new_data_folder(spark), read_table(spark, sf_dir, "kev_catalog")
