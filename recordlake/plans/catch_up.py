@@ -2,20 +2,30 @@
 
 Each run is committed together with a ledger of the downloads that it applied. What is still to do
 follows from that ledger, not from a date, so a download that lands late is never passed over.
+
+A day's changes are scattered over nearly all pieces, so rewriting those daily would copy the whole
+dataset once per day. Each day is committed with its own rows, figures, change file and run line,
+but defers the rewriting to the last one.
 """
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlake.columns import STORED_COLUMNS
+from recordlake.columns import COLUMNS, STORED_COLUMNS
+from recordlake.functions.csv_text import line_bytes
 from recordlake.functions.dates import utc_date
+from recordlake.functions.expressions import constant
+from recordlake.functions.ids import id_year
 from recordlake.operators import merge
 from recordlake.operators.fetches import FETCH_ORDER, check_fetches, edits, flatten_fetches, is_good
 from recordlake.operators.keys import last_per_key, lookup
-from recordlake.plans.delta import continued, merge_changes, write_changes
+from recordlake.operators.stats import HEADER_BYTES, ShardSize
+from recordlake.plans.delta import continued, defer_changes, merge_changes, write_changes
 from recordlake.plans.options import Options
 from recordlake.plans.refresh import publish, run_line
 from recordlake.plans.report import RunReport
@@ -33,6 +43,9 @@ _LEDGER = "applied_fetches"
 _LEDGER_SCHEMA = "cve_id string, applied struct<fetched_at: timestamp, fetch_id: bigint>"
 _MAX_LEDGER_TABLES = 31
 
+# Readers apply the changes of at most so many runs themselves. The next one rewrites the pieces.
+_MAX_DEFERRED_RUNS = 100
+
 
 def catch_up(
     folder: DataFolder,
@@ -60,9 +73,18 @@ def catch_up(
     with Scratch(folder.spark) as scratch:
         planned = _planned(edition, scratch.table(latest), options)
         planned = written(planned.hint("rebalance", "day"), scratch.new_path(), "day")
-        for (run_day,) in sorted(planned.select("day").distinct().collect()):
+        days = sorted(run_day for (run_day,) in planned.select("day").distinct().collect())
+        sizes = _daily_sizes(edition, planned, days[:-1]) if len(days) > 1 else {}
+        for run_day in days:
             that_day = replace(options, run_utc=f"{run_day}T23:59:59+00:00")
-            edition = _run_day(edition.draft(), planned.where(F.col("day") == run_day), that_day)
+            defers = run_day < days[-1] and len(edition.manifest.deferred) < _MAX_DEFERRED_RUNS
+            draft, answers = edition.draft(), planned.where(F.col("day") == run_day)
+            edition = _run_day(draft, answers, that_day, sizes[run_day] if defers else None)
+    if edition.manifest.deferred:
+        # An earlier call stopped, and no day is left that would rewrite the pieces.
+        draft = edition.draft()
+        draft.merge_deferred()
+        edition = draft.commit()
     return edition
 
 
@@ -85,8 +107,45 @@ def _planned(edition: Edition, daily: DataFrame, options: Options) -> DataFrame:
     )
 
 
-def _run_day(draft: Draft, answers: DataFrame, options: Options) -> Edition:
-    """One run, from its `_planned` rows."""
+def _daily_sizes(
+    edition: Edition, planned: DataFrame, days: list[date]
+) -> dict[date, dict[str, ShardSize]]:
+    """The figures of every shard after each of the `days`, from one pass over the dataset.
+
+    A version of a row counts `since` the day that brings it, `until` the id's next change.
+    """
+    changes = planned.where(F.isnotnull("change_type"))
+    measures = "shard", line_bytes(*COLUMNS).alias("bytes"), id_year("cve_id").alias("year")
+    first_changes = changes.groupBy("cve_id").agg(F.min("day").alias("until"))
+    stored = edition.rows().select("cve_id", *measures, F.lit(days[0]).alias("since"))
+    backwards = Window.partitionBy("cve_id").orderBy(-F.unix_date("day"))
+    until = F.min("day").over(backwards.rangeBetween(Window.unboundedPreceding, -1)).alias("until")
+    brought = changes.select(*measures, F.col("day").alias("since"), until, "change_type")
+    spans = (
+        stored.join(first_changes, "cve_id", "left")
+        .drop("cve_id")
+        .unionByName(brought.where(F.col("change_type") != "removed").drop("change_type"))
+        .groupBy("shard", "since", "until")
+        .agg(F.count("*"), F.sum("bytes"), F.min("year"), F.max("year"))
+        .toDF("shard", "since", "until", *ShardSize._fields)
+    )
+    size = F.sum("rows"), F.sum("bytes") + HEADER_BYTES, F.min("year_min"), F.max("year_max")
+    figures = (
+        spans.withColumn("day", F.explode(constant(list(map(str, days)), "array<date>")))
+        .where("since <= day AND (until IS NULL OR day < until)")
+        .groupBy("day", "shard")
+        .agg(*size)
+    )
+    sizes = defaultdict(dict)
+    for day, shard, *found in figures.collect():
+        sizes[day][shard] = ShardSize(*found)
+    return sizes
+
+
+def _run_day(
+    draft: Draft, answers: DataFrame, options: Options, sizes: dict[str, ShardSize] | None
+) -> Edition:
+    """One run, from its `_planned` rows. Given the `sizes` that it leaves, it is deferred."""
     spark, day = draft.folder.spark, options.run_day
     planned = answers.where(F.isnotnull("change_type")).select(
         *STORED_COLUMNS, "change_type", "stored_shard", "flags_only"
@@ -97,9 +156,12 @@ def _run_day(draft: Draft, answers: DataFrame, options: Options) -> Edition:
     if day == draft.state.values.get(CAUGHT_UP_TO):
         listed = listed.unionByName(read_change_files(spark, draft.change_files()[day]))
         count = listed.count()
+    apply = partial(merge_changes, draft, changes)
+    if sizes is not None:
+        apply = partial(defer_changes, draft, changes, sizes)
     _, files, _ = concurrently(
         spark,
-        lambda: merge_changes(draft, changes),
+        apply,
         lambda: draft.write_change_files(listed, {day: count}, options.max_change_rows),
         lambda: _extend_ledger(draft, answers),
     )

@@ -13,6 +13,7 @@ from recordlake.columns import CHANGE_TYPES
 from recordlake.operators import fetches, merge
 from recordlake.operators.catalog import diff_catalog, reflag
 from recordlake.operators.change_log import changed_ids
+from recordlake.operators.stats import ShardSize
 from recordlake.plans import product_index
 from recordlake.plans.options import Feeds, Options
 from recordlake.runtime.scratch import Scratch
@@ -165,13 +166,24 @@ def delta_changes(
 
 
 def merge_changes(draft: Draft, changes: Changes) -> None:
-    """Rewrite the pieces that the changes touch, and keep any product index in step."""
-    if changes.shards:
-        if product_index.has_index(draft):
-            product_index.update(draft, changes.table)
+    """Rewrite the pieces that these and any deferred changes touch, and keep any index in step."""
+    _update_index(draft, changes)
+    if changes.shards or draft.manifest.deferred:
         draft.merge(changes.table, changes.shards, changes.counts["added"])
 
 
+def defer_changes(draft: Draft, changes: Changes, sizes: dict[str, ShardSize]) -> None:
+    """Like `merge_changes`, but a later run rewrites the pieces. The shards then have `sizes`."""
+    _update_index(draft, changes)
+    if changes.shards:
+        draft.defer(CHANGED_ROWS, changes.shards, sizes)
+
+
+def _update_index(draft: Draft, changes: Changes) -> None:
+    if changes.shards and product_index.has_index(draft):
+        product_index.update(draft, changes.table)
+
+
 def _downloads(wanted: DataFrame, feeds: Feeds, scratch: Scratch) -> DataFrame:
     if feeds.record_fetches is not None:
         return feeds.record_fetches

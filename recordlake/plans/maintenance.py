@@ -50,9 +50,9 @@ def adopt(
 
 
 def export_adopted(folder: DataFolder) -> Edition:
-    """The current edition, with CSV files for any adopted rows that still lack them."""
+    """The current edition, with CSV files for any adopted or deferred rows that lack them."""
     edition = folder.current()
-    if not edition.manifest.adopted_shards:
+    if not edition.lacks_csv:
         return edition
     draft = edition.draft()
     draft.export_adopted()

@@ -14,21 +14,25 @@ stays where an earlier run wrote it.
 
 The current rows are those that join the table of pieces. Spark's dynamic partition pruning turns a
 choice of pieces into a choice of folders, so no list of pieces is ever collected.
+
+A run that another follows at once may *defer* its changes instead of rewriting pieces. They are
+applied whenever the rows are read, until the next merge takes them into the pieces.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.columns import STORED_COLUMNS
 from recordlake.functions.expressions import constant, is_among
 from recordlake.functions.ids import id_year
-from recordlake.operators.merge import apply_changes, stored_rows_of
+from recordlake.operators.merge import CHANGE_SCHEMA, apply_changes, stored_rows_of
 from recordlake.operators.pieces import fitting_target, pieces_around, touched_places
 from recordlake.operators.stats import HEADER_BYTES, ShardSize, collect_sizes, measure_shards
 from recordlake.runtime.bulk_files import list_files
@@ -68,6 +72,7 @@ class Manifest:
         runs: The runs that wrote them.
         sizes: The figures of every shard.
         adopted_table: A table elsewhere, in which the `adopted_shards` still lie.
+        deferred: The tables of changes that the `deferred_shards` still lack, oldest first.
     """
 
     piece_rows: int | None = None
@@ -76,6 +81,8 @@ class Manifest:
     sizes: dict[str, ShardSize] = field(default_factory=dict)
     adopted_table: str | None = None
     adopted_shards: list[str] = field(default_factory=list)
+    deferred: list[str] = field(default_factory=list)
+    deferred_shards: list[str] = field(default_factory=list)
     change_files: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, str] = field(default_factory=dict)
 
@@ -151,6 +158,11 @@ class Edition:
     def row_count(self) -> int:
         return sum(size.rows for size in self.manifest.sizes.values())
 
+    @property
+    def lacks_csv(self) -> bool:
+        """Whether some rows lie only in an adopted table or among deferred changes."""
+        return bool(self.manifest.adopted_shards or self.manifest.deferred)
+
     def sizes(self) -> dict[str, ShardSize]:
         return dict(sorted(self.manifest.sizes.items()))
 
@@ -160,7 +172,7 @@ class Edition:
 
     def rows(self) -> DataFrame:
         """The dataset."""
-        return self._rows_in(self.pieces(), self.shards)
+        return self._with_deferred(self._rows_in(self.pieces(), self.shards))
 
     def rows_near(self, ids: DataFrame) -> DataFrame:
         """A part of the dataset that includes any rows with these `cve_id`s, in whichever shard.
@@ -171,7 +183,8 @@ class Edition:
             return self.rows()
         shard = F.explode(constant(self.shards, "array<string>")).alias("shard")
         places = ids.select("cve_id", shard, F.lit(False).alias("just_before"))
-        return self._rows_in(self._pieces_around(places), self.shards).where(id_filter(ids))
+        near = self._rows_in(self._pieces_around(places), self.shards)
+        return self._with_deferred(near).where(id_filter(ids))
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
         """The rows with these `cve_id`s."""
@@ -191,8 +204,8 @@ class Edition:
 
     def csv_files(self) -> DataFrame:
         """The `pieces` of the whole dataset, each with its `file_path` inside the data folder."""
-        if self.manifest.adopted_shards:
-            raise ValueError("some adopted rows have no CSV yet: call maintenance.export_adopted")
+        if self.lacks_csv:
+            raise ValueError("some rows have no CSV yet: call maintenance.export_adopted")
         return self.pieces().withColumn("file_path", csv_path())
 
     def change_files(self) -> dict[str, str]:
@@ -202,7 +215,8 @@ class Edition:
 
     def used_paths(self) -> DataFrame:
         """The `file_path` of every file or whole folder that this edition needs."""
-        named = [*self.manifest.change_files.values(), *self.manifest.outputs.values()]
+        manifest = self.manifest
+        named = [*manifest.change_files.values(), *manifest.outputs.values(), *manifest.deferred]
         outputs = self.folder.spark.range(1).select(F.explode(constant(named, "array<string>")))
         section = F.format_string("rows/run=%s/section=%d", "run", "section")
         of_pieces = self.pieces().select(F.explode(F.array(csv_path(), section)))
@@ -238,6 +252,18 @@ class Edition:
         run = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         return Draft(self.folder, number, self.state, copy.deepcopy(self.manifest), run)
 
+    def _deferred(self) -> DataFrame:
+        """All deferred changes, of which there must be some, each with its run's `turn`."""
+        reader = self.folder.spark.read.schema(CHANGE_SCHEMA)
+        tables = (
+            reader.parquet(self.folder.locate(path)).withColumn("turn", F.lit(turn))
+            for turn, path in enumerate(self.manifest.deferred)
+        )
+        return reduce(DataFrame.union, tables).fillna("", list(STORED_COLUMNS))
+
+    def _with_deferred(self, rows: DataFrame) -> DataFrame:
+        return apply_changes(rows, _latest(self._deferred())) if self.manifest.deferred else rows
+
     def _pieces_around(self, places: DataFrame) -> DataFrame:
         return pieces_around(places, self.pieces(), self.manifest.piece_count)
 
@@ -299,21 +325,29 @@ class Draft(Edition):
         self._set_sizes(sizes)
 
     def export_adopted(self) -> None:
-        """Cut all adopted shards into pieces."""
-        self._rewrite(self.pieces().limit(0), self.shards, lambda rows: rows, row_count=0)
+        """Cut all adopted shards into pieces, and take any deferred changes in."""
+        self._rewrite([], self.shards, added=0)
 
     def merge(self, changes: DataFrame, shards: Collection[str], added: int) -> None:
         """Apply a stored table of `changes` to these `shards`, by rewriting the pieces around them.
 
-        Pieces and shards that are left empty vanish.
+        Deferred changes are taken in first. Pieces and shards that are left empty vanish.
         """
-        with Scratch(self.folder.spark) as scratch:
-            touched, row_count = self.pieces(), added
-            if self.manifest.piece_count:
-                around = self._pieces_around(touched_places(changes, self.manifest.piece_rows))
-                touched, totals = with_totals(scratch.table, around, rows=F.sum("rows"))
-                row_count += totals["rows"] or 0
-            self._rewrite(touched, shards, lambda rows: apply_changes(rows, changes), row_count)
+        self._rewrite([changes], shards, added)
+
+    def merge_deferred(self) -> None:
+        """Rewrite the pieces around the deferred changes."""
+        self._rewrite([], (), added=0)
+
+    def defer(self, name: str, shards: Collection[str], sizes: dict[str, ShardSize]) -> None:
+        """Apply the changes in the table called `name` to these `shards`, but rewrite no piece yet.
+
+        None of them may be `flags_only`. `sizes` are the figures of all shards afterwards.
+        """
+        manifest = self.manifest
+        manifest.deferred.append(manifest.outputs[name])
+        manifest.deferred_shards = sorted({*manifest.deferred_shards, *shards})
+        self._set_sizes(sizes)
 
     def write_change_files(
         self,
@@ -356,21 +390,34 @@ class Draft(Edition):
         self.is_replaced, manifest = True, self.manifest
         manifest.piece_rows, manifest.piece_count, manifest.runs = piece_rows, 0, []
         manifest.adopted_table, manifest.adopted_shards = None, []
+        manifest.deferred, manifest.deferred_shards = [], []
 
-    def _rewrite(
-        self,
-        pieces: DataFrame,
-        shards: Collection[str],
-        edit: Callable[[DataFrame], DataFrame],
-        row_count: int,
-    ) -> None:
-        """Store the edited rows of `pieces`, about `row_count`, and of the adopted `shards`."""
-        manifest, rows = self.manifest, edit(self._rows_in(pieces, shards))
-        adopted = set(manifest.adopted_shards)
-        row_count += sum(manifest.sizes[shard].rows for shard in adopted.intersection(shards))
-        manifest.adopted_shards = sorted(adopted.difference(shards))
-        manifest.piece_rows = manifest.piece_rows or fitting_target(row_count)
-        self.replace_pieces(pieces, rows, row_count)
+    def _rewrite(self, changes: list[DataFrame], shards: Collection[str], added: int) -> None:
+        """Store the adopted `shards` and all touched pieces, after the deferred and new changes."""
+        manifest, edits, row_count = self.manifest, changes, added
+        shards = {*shards, *manifest.deferred_shards}
+        with Scratch(self.folder.spark) as scratch:
+            if manifest.deferred:
+                deferred, gone = self._deferred(), F.col("change_type") == "removed"
+                net, totals = with_totals(scratch.table, _latest(deferred), rows=F.count_if(~gone))
+                # An id's earlier changes count too, as the first one knows where it is stored.
+                changes, edits = [deferred, *changes], [net, *changes]
+                row_count += totals["rows"]
+
+            touched = self.pieces().limit(0)
+            if manifest.piece_count and changes:
+                places = (touched_places(table, manifest.piece_rows) for table in changes)
+                around = self._pieces_around(reduce(DataFrame.union, places))
+                touched, totals = with_totals(scratch.table, around, rows=F.sum("rows"))
+                row_count += totals["rows"] or 0
+            rows = reduce(apply_changes, edits, self._rows_in(touched, shards))
+
+            adopted = shards.intersection(manifest.adopted_shards)
+            row_count += sum(size.rows for name, size in manifest.sizes.items() if name in adopted)
+            manifest.adopted_shards = sorted(set(manifest.adopted_shards) - adopted)
+            manifest.deferred, manifest.deferred_shards = [], []
+            manifest.piece_rows = manifest.piece_rows or fitting_target(row_count)
+            self.replace_pieces(touched, rows, row_count)
 
     def _store(self, rows: DataFrame, row_count: int, kept: DataFrame) -> None:
         """Write `rows` as CSV and Parquet from one shuffle, and list their pieces beside `kept`."""
@@ -391,8 +438,9 @@ class Draft(Edition):
         manifest, found = self.manifest, figures.toDF("shard", "pieces", "runs", "size").collect()
         manifest.piece_count = sum(row.pieces for row in found)
         manifest.runs = sorted({run for row in found for run in row.runs})
-        adopted = {shard: manifest.sizes[shard] for shard in manifest.adopted_shards}
-        self._set_sizes(adopted | {row.shard: ShardSize(*row.size) for row in found})
+        if not manifest.deferred:
+            adopted = {shard: manifest.sizes[shard] for shard in manifest.adopted_shards}
+            self._set_sizes(adopted | {row.shard: ShardSize(*row.size) for row in found})
 
     def _set_sizes(self, sizes: dict[str, ShardSize]) -> None:
         self.manifest.sizes = sizes
@@ -408,6 +456,12 @@ def csv_path() -> Column:
     return F.format_string("runs/%s/shards/%s", "run", "piece")
 
 
+def _latest(deferred: DataFrame) -> DataFrame:
+    """Of each id's deferred changes, those of the last `turn`."""
+    last_turn = F.max("turn").over(Window.partitionBy("cve_id"))
+    return deferred.withColumn("last", last_turn).where("turn = last").drop("turn", "last")
+
+
 def _with_ancestors(paths: DataFrame) -> DataFrame:
     """Each `file_path` with every `ancestor` from a run's folder down, itself included."""
     depths = F.sequence(F.lit(2), F.size(F.split("file_path", "/")))

@@ -9,15 +9,15 @@ import pytest
 
 from recordlake.columns import CHANGE_COLUMNS
 from recordlake.functions.bands import Bands
-from recordlake.operators.stats import ShardSize, render_report
+from recordlake.operators.stats import ShardSize, collect_sizes, measure_shards, render_report
 from recordlake.plans import catch_up as catching_up
-from recordlake.plans import extracts, maintenance
+from recordlake.plans import audit, extracts, maintenance
 from recordlake.plans.refresh import refresh
 from recordlake.sinks.commits import CommitConflict
 from recordlake.sinks.data_folder import RUN_LOG
 from recordlake.sources.files import read_change_files
 from recordlake.state import RunState
-from tests.scenario import DAY_TWO, FIRST_TREE, feeds, titled
+from tests.scenario import CHANGED_FETCHES, CHANGED_LOG, DAY_TWO, FIRST_TREE, feeds, titled
 from tests.support import MID, by_id, fetch, frame, link_of, record, shard_files, stored_row
 
 
@@ -158,6 +158,61 @@ def test_downloads_that_land_late_for_a_finished_day_are_applied(spark, built, m
     assert built.current().number == edition.number
 
 
+BACKLOG = [
+    fetch(1, record("CVE-2020-1", "REJECTED"), "2026-09-02T10:00:00"),
+    fetch(2, titled("CVE-2025-7", "brief"), "2026-09-02T10:00:00"),
+    fetch(3, titled("CVE-2024-2", "second"), "2026-09-02T10:00:00"),
+    fetch(4, record("CVE-2025-7", "REJECTED"), "2026-09-03T10:00:00"),
+    fetch(5, titled("CVE-2024-2", 'third, "quoted"'), "2026-09-03T10:00:00"),
+    fetch(6, titled("CVE-2020-1", "back again"), "2026-09-03T10:00:00"),
+    fetch(7, record("CVE-2019-9", "REJECTED"), "2026-09-04T10:00:00"),
+]
+
+
+def test_a_backlog_rewrites_the_rows_once_yet_each_day_has_its_own(spark, folder, tmp_path):
+    stored = [stored_row(f"CVE-{n}", title="first", shard=MID) for n in ("2020-1", "2024-2")]
+    frame(spark, "shard_rows", stored).write.parquet(str(tmp_path / "table"))
+    start = maintenance.adopt(folder, str(tmp_path / "table")).number
+    last = catching_up.catch_up(folder, frame(spark, "record_fetches", BACKLOG))
+    assert len((folder.root / "rows").names()) == 1
+    assert (last.number, last.csv_files().count()) == (start + 3, 2)
+
+    final = {"CVE-2020-1": "back again", "CVE-2024-2": 'third, "quoted"'}
+    days = [{"CVE-2024-2": "second", "CVE-2025-7": "brief"}, final, final]
+    for number, titles in enumerate(days, start + 1):
+        edition = folder.edition(number)
+        assert by_id(edition.rows(), "title") == titles
+        assert edition.sizes() == collect_sizes(measure_shards(edition.rows()))
+
+
+@pytest.mark.parametrize("follower", ["catch-up", "export", "delta"])
+def test_the_days_of_a_stopped_backlog_outlast_any_next_job(spark, built, monkeypatch, follower):
+    backlog, publish = frame(spark, "record_fetches", BACKLOG), catching_up.publish
+
+    def stop_on_the_second_day(draft, options, report):
+        if report.line.day == "2026-09-03":
+            raise OSError("made-up outage")
+        return publish(draft, options, report)
+
+    monkeypatch.setattr(catching_up, "publish", stop_on_the_second_day)
+    with pytest.raises(OSError, match="outage"):
+        catching_up.catch_up(built, backlog)
+    titles = {"CVE-2024-2": "second", "CVE-2025-7": "brief"}
+    others = {"CVE-2024-10": "first", "CVE-2026-1": "first"}
+    if follower == "catch-up":
+        assert by_id(built.current().rows_of(backlog), "title") == titles
+        edition = catching_up.catch_up(built, backlog, through=date(2026, 9, 2))
+    elif follower == "export":
+        edition = maintenance.export_adopted(built)
+    else:
+        changed = feeds(spark, log=CHANGED_LOG, fetches=CHANGED_FETCHES)
+        edition = refresh(built, changed, DAY_TWO).edition
+        others = {"CVE-2024-10": "second", "CVE-2024-3": "second"}
+    assert by_id(edition.piece_rows(edition.csv_files()), "title") == titles | others
+    assert edition.row_count == 4
+    assert audit.audit_pieces(edition).where(audit.is_faulty()).isEmpty()
+
+
 def test_a_compacted_tree_holds_exactly_the_records(spark, tmp_path):
     extracts.compact_tree(frame(spark, "record_files", FIRST_TREE), str(tmp_path / "tree"))
     records = spark.read.parquet(str(tmp_path / "tree" / "kind=record"))
