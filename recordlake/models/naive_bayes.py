@@ -1,16 +1,31 @@
 """Naive Bayes as tables of counts, so that no term or label has to be left out for size."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.keys import lookup
+from recordlake.runtime.bulk_files import send_with_tasks
 from recordlake.runtime.scratch import Scratch
 
+send_with_tasks(__name__)
+
 # For each term, the labels that it was seen with and how much it speaks for each. For each label,
 # its log prior and the log probability of a term that it was never seen with.
 _TERMS = "term string, votes array<struct<guess: string, weight: decimal(18, 9)>>"
 _LABELS = "guess string, log_prior double, log_unseen double"
 
+# A term is common if it has more than a few votes. The commonest are broadcast as a matrix of
+# bounded size, and all others are joined. None of these numbers changes a result.
+_FEW_VOTES, _MAX_COMMON_TERMS, _MAX_CELLS = 16, 1 << 14, 1 << 22
+_ROWS_AT_ONCE = 128
+# Weights are added as whole numbers of this fraction, which is exact in any order.
+_UNITS = 10**9
+
 
 def fit(training: DataFrame, path: str, smoothing: float = 0.1) -> None:
     """Count rows of `label` and distinct `terms`, and save the model in a new folder."""
@@ -42,14 +57,73 @@ def predict(rows: DataFrame, path: str) -> DataFrame:
     terms = rows.sparkSession.read.schema(_TERMS).parquet(f"{path}/terms")
     labels = rows.sparkSession.read.schema(_LABELS).parquet(f"{path}/labels")
     key = [name for name in rows.columns if name != "terms"]
-    known = lookup(rows.select(*key, F.explode("terms").alias("term")), terms, ["term"], "inner")
-    # Votes are added up before they are shuffled. Each known term is counted with its first vote.
-    totals = (
-        known.select(*key, F.posexplode("votes").alias("at", "vote"))
-        .groupBy(*key, F.col("vote.guess").alias("guess"))
-        .agg(F.sum("vote.weight").alias("weight"), F.count_if(F.col("at") == 0).alias("known"))
-        .withColumn("known", F.sum("known").over(Window.partitionBy(*key)))
+    labels = labels.toArrow().sort_by("guess")
+    in_units = F.transform(
+        "votes", lambda vote: vote.withField("weight", (vote.weight * _UNITS).cast("bigint"))
+    )
+    common = (
+        terms.select("term", F.size("votes").alias("width"))
+        .where(F.col("width") > _FEW_VOTES)
+        .orderBy(F.desc("width"), "term")
+        .limit(min(_MAX_COMMON_TERMS, _MAX_CELLS // max(len(labels), 1)))
+        .select("term")
+        .hint("broadcast")
+    )
+    terms = terms.withColumn("votes", in_units)
+    shared = terms.join(common, "term", "left_semi").toArrow()
+    model = rows.sparkSession.sparkContext.broadcast(
+        (labels, shared["term"].combine_chunks(), _summed(shared["votes"], labels).astype(float))
+    )
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(key).append_column("guess", _guesses(batch, *model.value))
+
+    # A common term votes for nearly every label, so its votes are never spelt out per row.
+    rare = rows.select(*key, F.explode("terms").alias("term")).join(common, "term", "left_anti")
+    evidence = (
+        lookup(rare, terms, ["term"], "inner")
+        .select(*key, "votes")
+        .unionByName(rows, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("terms", "votes")),
+            F.count("votes").alias("rare_terms"),
+        )
     )
-    score = F.col("log_prior") + F.col("known") * F.col("log_unseen") + F.col("weight")
-    scored = lookup(totals, labels, ["guess"], "inner")
-    return scored.groupBy(*key).agg(F.min_by("guess", F.struct(-score, "guess")).alias("guess"))
+    schema = rows.select(*key, F.lit(None).cast("string").alias("guess")).schema
+    return evidence.mapInArrow(likeliest, schema).where(F.isnotnull("guess"))
+
+
+def _guesses(
+    evidence: pa.RecordBatch, labels: pa.Table, common: pa.Array, weights: np.ndarray
+) -> pa.Array:
+    """Each row's best label, by the `weights` of its `common` terms and the votes of the others."""
+    prior, unseen = (labels[name].to_numpy() for name in ("log_prior", "log_unseen"))
+    places = pc.index_in(evidence["terms"].flatten(), common)
+    owners = pc.list_parent_indices(evidence["terms"]).filter(places.is_valid()).to_numpy()
+    places = places.drop_null().to_numpy()
+    known = np.bincount(owners, minlength=len(evidence)) + evidence["rare_terms"].to_numpy()
+    if not known.any():
+        return pa.nulls(len(evidence), labels["guess"].type)
+
+    best, step = [], max(min(_ROWS_AT_ONCE, _MAX_CELLS // len(labels)), 1)
+    for at in range(0, len(evidence), step):
+        totals = _summed(evidence["votes"].slice(at, step), labels)
+        own = slice(*np.searchsorted(owners, [at, at + step]))
+        used, columns = np.unique(places[own], return_inverse=True)
+        counts = np.zeros((len(totals), len(used)))
+        np.add.at(counts, (owners[own] - at, columns), 1.0)
+        totals += (counts @ weights[used]).astype(np.int64)
+        scores = prior + known[at : at + step, None] * unseen + totals / _UNITS
+        best.append(np.where(totals > 0, scores, -np.inf).argmax(axis=1))
+    return labels["guess"].take(pa.array(np.concatenate(best), mask=known == 0)).combine_chunks()
+
+
+def _summed(votes: pa.Array | pa.ChunkedArray, labels: pa.Table) -> np.ndarray:
+    """The weights in each list of `votes`, as a row with a column for each of the `labels`."""
+    flat, totals = pc.list_flatten(votes), np.zeros((len(votes), len(labels)), np.int64)
+    owners = np.repeat(np.arange(len(votes)), pc.list_value_length(votes).to_numpy())
+    columns = pc.index_in(pc.struct_field(flat, "guess"), labels["guess"]).to_numpy()
+    np.add.at(totals, (owners, columns), pc.struct_field(flat, "weight").to_numpy())
+    return totals

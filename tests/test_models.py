@@ -1,11 +1,15 @@
 """The models: their quality on rows that they did not see, and what they do with too little."""
 
 import json
+import math
+import re
+from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from recordlake.models import predictors, topics
+from recordlake.models import naive_bayes, predictors, topics
 from recordlake.sources.tables import read_table
 from tests.support import by_id, frame, stored_row
 
@@ -92,6 +96,50 @@ def test_rare_words_and_labels_count_however_many_other_rows_there_are(
     assert scores["dangling pointer"] > 7
 
 
+@pytest.mark.parametrize("common_terms", [0, 3, 1000])
+def test_broadcast_and_joined_terms_give_the_guesses_of_plain_naive_bayes(
+    spark, tmp_path, monkeypatch, common_terms
+):
+    random = Random(1)
+
+    def some_terms() -> list[str]:
+        return sorted({f"t{int(random.paretovariate(0.4))}" for _ in range(random.randint(1, 9))})
+
+    training = [{"label": f"L{random.randrange(60)}", "terms": some_terms()} for _ in range(400)]
+    training += [{"label": label, "terms": ["tie"]} for label in ("twin b", "twin a")]
+    asked = [*(some_terms() for _ in range(300)), ["tie"], ["unknown"], []]
+    rows = Counter(row["label"] for row in training)
+    counts = Counter((row["label"], term) for row in training for term in row["terms"])
+    sizes, vocabulary = Counter(label for label, _ in counts.elements()), {t for _, t in counts}
+
+    def best(terms: list[str]) -> str:
+        def cost(label: str) -> float:
+            total = sizes[label] + 0.1 * len(vocabulary)
+            shares = ((counts[label, term] + 0.1) / total for term in terms if term in vocabulary)
+            return round(-math.log(rows[label] * math.prod(shares)), 7)
+
+        return min(sorted(label for label, term in counts if term in terms), key=cost)
+
+    monkeypatch.setattr(naive_bayes, "_MAX_COMMON_TERMS", common_terms)
+    naive_bayes.fit(frame(spark, "label string, terms array<string>", training), str(tmp_path))
+    table = [{"cve_id": str(at), "terms": terms} for at, terms in enumerate(asked)]
+    table = frame(spark, "cve_id string, terms array<string>", table)
+    assert by_id(naive_bayes.predict(table, str(tmp_path)), "guess") == {
+        str(at): best(terms) for at, terms in enumerate(asked) if vocabulary.intersection(terms)
+    }
+
+
+def test_guessing_shuffles_no_row_per_record_and_label(spark, tmp_path):
+    def numbered(name: str):
+        return spark.range(500).selectExpr(f"string(id) {name}", "array('all', string(id)) terms")
+
+    naive_bayes.fit(numbered("label"), str(tmp_path))
+    guessed = naive_bayes.predict(numbered("cve_id"), str(tmp_path))
+    assert dict(guessed.collect()) == {str(n): str(n) for n in range(500)}
+    plan = spark._jvm.PythonSQLUtils.explainString(guessed._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"rowCount=([0-9.E+]+)", plan))) <= 2 * 500
+
+
 @pytest.mark.parametrize(
     ("job", "untrained", "trained"),
     [
