@@ -65,6 +65,15 @@ def file_stem(name: str) -> str:
     return re.sub("^_", "%5F", quote(name, safe="").replace(".", "%2E")) or _EMPTY_STEM
 
 
+@built_once
+def stem_of_name(name: str) -> Column:
+    """The `file_stem` of the text in the named column."""
+    stem = F.url_encode(name)
+    for found, wanted in {"+": "%20", "*": "%2A", ".": "%2E", "%7E": "~"}.items():
+        stem = F.replace(stem, F.lit(found), F.lit(wanted))
+    return F.when(F.col(name) == "", _EMPTY_STEM).otherwise(F.regexp_replace(stem, "^_", "%5F"))
+
+
 def name_of_stem(stem: Column) -> Column:
     """The reverse of `file_stem`. What that cannot have produced stays as it is."""
     decoded = F.when(stem.rlike(_ESCAPED_STEM), F.try_url_decode(stem))

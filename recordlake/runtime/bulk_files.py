@@ -125,17 +125,16 @@ def write_files(root: Location, files: DataFrame) -> None:
     run(for_each_row(root, files.select("file_path", "text"), write, "file_path string"))
 
 
-def with_lines_written(
-    root: Location, rows: DataFrame, header: str, file_name: Callable[[str], str]
-) -> DataFrame:
-    """`rows` again, while each task writes the `line`s of each `file` under a `header`.
-
-    A file's rows must be consecutive in one partition. In the result, `file` holds the
-    `file_name` that it was given, and `line` is gone. Nothing is written until that result is
-    used, so a second format can be made of the same sorted rows. A task that is run again writes
-    the same files again.
+def write_lines(
+    root: Location, rows: DataFrame, header: str, file_name: Callable[[str], str] = str
+) -> None:
+    """Write the `line`s of each `file` under a `header`, and call it by its `file_name`.
+
+    A file's rows must be consecutive in one partition. A task that is run again writes the same
+    files again. Tasks send nothing back: with bulk data going both ways, Python and the JVM can
+    end up waiting for each other.
     """
-    qualified_path, kept = root.qualified(), rows.drop("line").schema
+    qualified_path = root.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, current = Folder(qualified_path), None
@@ -147,10 +146,9 @@ def with_lines_written(
                     file.write(header.encode())
                 lines = pa.ListArray.from_arrays([0, len(some)], some["line"].cast(pa.binary()))
                 file.writelines([pc.binary_join(lines, b"\n")[0].as_buffer(), b"\n"])
-                named = some.drop_columns("file").append_column("file", pa.repeat(name, len(some)))
-                yield named.select(kept.names)
+        return iter(())
 
-    return rows.mapInArrow(write, kept)
+    run(rows.select("file", "line").mapInArrow(write, "file string"))
 
 
 def for_each_row(

@@ -7,16 +7,22 @@ where they are cut. The same rows give the same files whatever their order or hi
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS, STORED_COLUMNS, text_schema
 from recordlake.functions import csv_text
-from recordlake.functions.csv_text import csv_line, file_stem, header_line, name_of_stem
+from recordlake.functions.csv_text import (
+    csv_line,
+    file_stem,
+    header_line,
+    name_of_stem,
+    stem_of_name,
+)
 from recordlake.functions.dates import run_day
 from recordlake.functions.ids import natural_key
 from recordlake.operators.pieces import cut_into_pieces, fitting_target
-from recordlake.runtime.bulk_files import run, send_with_tasks, with_lines_written
+from recordlake.runtime.bulk_files import send_with_tasks, write_lines
 from recordlake.runtime.files import Location
 from recordlake.sources.files import read_csv
 from recordlake.sources.tables import empty_table
@@ -41,23 +47,30 @@ def write_shards(rows: DataFrame, folder: Location, piece_rows: int | None = Non
     row_count = rows.count()
     lines = rows.select("cve_id", "shard", csv_line(*COLUMNS).alias("line"))
     cut = cut_into_pieces(lines, piece_rows or fitting_target(row_count), row_count, "line")
-    run(_with_pieces_written(cut, folder))
+    write_lines(folder, cut.withColumn("file", _piece_file()), header_line(*COLUMNS))
 
 
-def exported(rows: DataFrame, folder: Location, piece_rows: int, row_count: int) -> DataFrame:
-    """About `row_count` dataset rows again, which are exported as the result is computed.
+def in_pieces(rows: DataFrame, piece_rows: int, row_count: int) -> DataFrame:
+    """About `row_count` dataset rows again, cut into pieces that `write_pieces` can export.
 
     Each row gets its `section`, its `piece` and that one's `head`, and the `line_bytes` and
     `line_hash` of its CSV.
     """
     cells = rows.selectExpr(*(f"ifnull({name}, '') AS {name}" for name in STORED_COLUMNS))
-    cut = (
+    return (
         cut_into_pieces(cells, piece_rows, row_count)
         .withColumn("line", csv_line(*COLUMNS))
         .withColumn("line_bytes", F.octet_length("line").cast("bigint") + 1)
         .withColumn("line_hash", F.xxhash64("line"))
+        .withColumn("piece", _piece_file())
+        .drop("line", "digits")
     )
-    return _with_pieces_written(cut, folder)
+
+
+def write_pieces(rows: DataFrame, folder: Location) -> None:
+    """Export rows that are `in_pieces`, in whatever order they come, to a file per piece."""
+    cells = "piece", natural_key("cve_id"), csv_line(*COLUMNS)
+    write_lines(folder, _in_order(rows.select(*cells)), header_line(*COLUMNS))
 
 
 def write_change_files(
@@ -75,9 +88,8 @@ def write_change_files(
     counts = dict(changes.groupBy(day).count().collect()) if counts is None else counts
     if listed := [one for one, count in counts.items() if 0 < count <= max_rows]:
         cells = day, natural_key("cve_id"), csv_line(*CHANGE_COLUMNS)
-        lines = changes.where(day.isin(listed)).select(*cells).toDF("file", "key", "line")
-        in_order = lines.repartition("file").sortWithinPartitions(*lines.columns).drop("key")
-        run(with_lines_written(folder, in_order, header_line(*CHANGE_COLUMNS), _change_file))
+        lines = _in_order(changes.where(day.isin(listed)).select(*cells))
+        write_lines(folder, lines, header_line(*CHANGE_COLUMNS), _change_file)
     for one in counts.keys() - listed:
         (folder / _change_file(one)).write_text(header_line(*CHANGE_COLUMNS))
     return {
@@ -113,16 +125,15 @@ def numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     return rows.join(shifts, "file_name").select("shard", line_no, *COLUMNS)
 
 
-def _with_pieces_written(cut: DataFrame, folder: Location) -> DataFrame:
-    """The rows again, with the name of their file as `piece`."""
-    keyed = cut.withColumn("file", F.concat_ws(".", "shard", "digits")).drop("digits")
-    named = with_lines_written(folder, keyed, header_line(*COLUMNS), _piece_file)
-    return named.withColumnRenamed("file", "piece")
+def _in_order(lines: DataFrame) -> DataFrame:
+    """Rows of a file, a sort key and a line, arranged for `write_lines`."""
+    named = lines.toDF("file", "key", "line")
+    return named.repartition("file").sortWithinPartitions(*named.columns)
 
 
-def _piece_file(piece: str) -> str:
-    shard, _, digits = piece.rpartition(".")
-    return f"{file_stem(shard)}.{digits}.csv"
+def _piece_file() -> Column:
+    shard = F.when(F.isnull("shard"), file_stem("")).otherwise(stem_of_name("shard"))
+    return F.concat_ws(".", shard, "digits", F.lit("csv"))
 
 
 def _change_file(day: str) -> str:

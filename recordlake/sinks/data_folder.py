@@ -38,6 +38,7 @@ from recordlake.operators.stats import HEADER_BYTES, ShardSize, collect_sizes, m
 from recordlake.runtime.bulk_files import list_files
 from recordlake.runtime.files import Location
 from recordlake.runtime.scratch import Scratch, written
+from recordlake.runtime.session import concurrently
 from recordlake.runtime.totals import with_totals
 from recordlake.sinks import csv_export
 from recordlake.sinks.commits import Commits
@@ -420,16 +421,21 @@ class Draft(Edition):
             self.replace_pieces(touched, rows, row_count)
 
     def _store(self, rows: DataFrame, row_count: int, kept: DataFrame) -> None:
-        """Write `rows` as CSV and Parquet from one shuffle, and list their pieces beside `kept`."""
+        """Write `rows` as Parquet and from that as CSV, and list their pieces beside `kept`."""
         manifest, target = self.manifest, self.folder.root / "rows" / f"run={self.run}"
-        exported = csv_export.exported(rows, self._own("shards"), manifest.piece_rows, row_count)
+        cut = csv_export.in_pieces(rows, manifest.piece_rows, row_count)
         group_rows = max(manifest.piece_rows, _MIN_GROUP_ROWS)
-        id_writer(exported, "section", group_rows).parquet(target.path)
+        id_writer(cut, "section", group_rows).parquet(target.path)
 
+        stored = self._written_by([self.run])
         figures = F.count("*"), F.sum("line_bytes"), F.bit_xor("line_hash")
         years = F.min(id_year("cve_id")), F.max(id_year("cve_id"))
-        new = self._written_by([self.run]).groupBy(*_PLACE, "shard", "head").agg(*figures, *years)
-        self._sum_up(self.write_table(PIECES, kept.union(new)))
+        new = stored.groupBy(*_PLACE, "shard", "head").agg(*figures, *years)
+        concurrently(
+            self.folder.spark,
+            lambda: csv_export.write_pieces(stored, self._own("shards")),
+            lambda: self._sum_up(self.write_table(PIECES, kept.union(new))),
+        )
 
     def _sum_up(self, pieces: DataFrame) -> None:
         """Bring the manifest in line with the table of pieces, collecting a row per shard."""

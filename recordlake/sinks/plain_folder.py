@@ -16,7 +16,7 @@ from recordlake.functions.expressions import constant, is_among
 from recordlake.functions.text import matches
 from recordlake.operators.pieces import piece_order
 from recordlake.operators.stats import HEADER_BYTES, MAX_SHARD_BYTES, warn_oversize
-from recordlake.runtime.bulk_files import list_files, run, with_lines_written, write_files
+from recordlake.runtime.bulk_files import list_files, write_files, write_lines
 from recordlake.runtime.files import Location
 from recordlake.runtime.large_files import assemble
 from recordlake.runtime.scratch import Scratch
@@ -175,7 +175,7 @@ class PlainFolder:
     def _record(self, plan: DataFrame) -> None:
         line = F.to_json(F.struct("file_path", "version")).alias("line")
         lines = plan.select(F.lit(_RECORD_FILE).alias("file"), line).repartition(1)
-        run(with_lines_written(self.root, lines.sortWithinPartitions("line"), "", str))
+        write_lines(self.root, lines.sortWithinPartitions("line"), "")
 
     def _snapshot_names(self, edition: Edition) -> list[str]:
         """Enough pieces for the snapshot. Earlier ones are used again, so none is left over."""

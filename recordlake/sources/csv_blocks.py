@@ -51,15 +51,49 @@ def read_csv_parts(root: Location, paths: DataFrame, block_bytes: int = BLOCK_BY
     return found.withColumn("text", F.col("text").cast("string"))
 
 
-def _parts(summaries: DataFrame, block_bytes: int) -> DataFrame:
-    """The byte range from each block's first true row end to the next such cut."""
+def count_csv_rows(root: Location, paths: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The `row_count` of each `file_path`, without its header and empty lines.
+
+    Rows are counted where their block is read, for both ways in which it can begin, so no text
+    leaves a task. A quote that is never closed makes one row of the rest of the file.
+    """
+
+    def count(folder: Folder, file_path: str, size: int, begin: int, end: int) -> list[dict]:
+        exits, row_ends = _scanned(folder, file_path, begin, end)
+        # The two bytes before a line feed tell whether it ends an empty line.
+        data = folder.read(file_path, max(begin - 2, 0), end).rjust(end - begin + 2, b"\n")
+        codes, counts = np.frombuffer(data, np.uint8), []
+        for ends in row_ends:
+            last, before = codes[ends - begin], codes[ends - begin - 1]
+            is_empty = (last == ord("\n")) | (last == ord("\r")) & (before == ord("\n"))
+            is_unended = begin < end == size and size not in ends[-1:]
+            counts.append(int((~is_empty).sum()) + is_unended)
+        return [dict(file_path=file_path, begin=begin, exits=exits, counts=counts)]
+
+    schema = "file_path string, begin bigint, exits array<int>, counts array<bigint>"
+    summaries = for_each_row(root, file_blocks(root, paths, block_bytes), count, schema)
+    data_rows = F.greatest(F.sum(F.get("counts", "entry")) - 1, F.lit(0))
+    return _with_entry(summaries).groupBy("file_path").agg(data_rows.alias("row_count"))
+
+
+def _with_entry(summaries: DataFrame) -> DataFrame:
+    """Add each block's `entry`: 1 if it really begins inside quotes, else 0."""
     along = Window.partitionBy("file_path").orderBy("begin")
     flips, resets = F.col("exits")[0], F.col("exits")[0] == F.col("exits")[1]
     before_reset = F.last(F.when(resets, F.col("flips") - flips), ignorenulls=True).over(along)
     return (
         summaries.withColumn("flips", F.sum(flips).over(along))
         .withColumn("exit", ((F.col("flips") - F.zeroifnull(before_reset)) % 2).cast("int"))
-        .withColumn("cut", F.get("cuts", F.lag("exit", default=0).over(along)))
+        .withColumn("entry", F.lag("exit", default=0).over(along))
+    )
+
+
+def _parts(summaries: DataFrame, block_bytes: int) -> DataFrame:
+    """The byte range from each block's first true row end to the next such cut."""
+    along = Window.partitionBy("file_path").orderBy("begin")
+    return (
+        _with_entry(summaries)
+        .withColumn("cut", F.get("cuts", "entry"))
         .where(F.isnotnull("cut"))
         .withColumn("end", F.coalesce(F.lead("cut").over(along), "size"))
         .withColumn("part_no", (F.col("begin") / block_bytes).cast("int"))

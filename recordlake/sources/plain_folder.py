@@ -25,7 +25,7 @@ from recordlake.runtime.bulk_files import list_files, read_files
 from recordlake.runtime.files import Location
 from recordlake.runtime.large_files import checksums
 from recordlake.runtime.scratch import new_folder, written
-from recordlake.sources.csv_blocks import read_csv_parts
+from recordlake.sources.csv_blocks import count_csv_rows, read_csv_parts
 from recordlake.sources.files import SNAPSHOT_ENTRIES, snapshot_rows
 from recordlake.sources.tables import spread
 from recordlake.state import RunState
@@ -134,9 +134,8 @@ def read_shard_rows(root: Location, paths: DataFrame) -> DataFrame:
 def describe_shard_files(root: Location) -> DataFrame:
     """The `file_name`, `row_count`, `byte_count` and CRC-32 `checksum` of each shard file."""
     paths = list_files(root).where(_is(SHARD_FILE))
-    counted = read_csv_parts(root, paths).groupBy("file_path").agg(_row_count())
     file_name = F.substring_index("file_path", "/", -1).alias("file_name")
-    described = counted.join(checksums(root, paths), "file_path")
+    described = count_csv_rows(root, paths).join(checksums(root, paths), "file_path")
     return described.select(file_name, "row_count", "byte_count", "checksum")
 
 

@@ -11,13 +11,14 @@ from random import Random
 import pytest
 
 from recordlake.columns import CHANGE_COLUMNS, COLUMNS, DATE_COLUMNS
+from recordlake.functions.csv_text import file_stem
 from recordlake.operators.queries import read_shard_csv
 from recordlake.operators.stats import collect_sizes, measure_shards
 from recordlake.plans.queries import merge_shards_typed
 from recordlake.runtime.files import Location
 from recordlake.sinks import csv_export
 from recordlake.sources.files import read_change_files
-from tests.support import MID, OLD, by_id, frame, stored_row, table_rows
+from tests.support import MID, OLD, by_id, final_plan, frame, stored_row, table_rows
 
 csv.field_size_limit(2**30)
 
@@ -145,6 +146,17 @@ def test_extracts_are_read_by_their_own_headers(spark, tables_dir):
     assert sorted(read_shard_csv(spark, tables_dir).collect()) == sorted(last_rows.values())
 
 
+def test_rows_get_their_piece_names_without_passing_through_python(spark, tmp_path):
+    # Made-up shard names that need escaping.
+    shards = ["", MID, "_a_", "../b c+d", "*~%7E", "é😀\n"]
+    rows = frame(spark, "shard_rows", [stored_row("CVE-2024-1", shard=name) for name in shards])
+    cut = csv_export.in_pieces(rows, piece_rows=100_000, row_count=len(shards))
+    assert "MapInArrow" not in final_plan(cut)
+    csv_export.write_pieces(cut, Location(spark, tmp_path))
+    names = {f"{file_stem(name)}.0.csv" for name in shards}
+    assert {file.name for file in tmp_path.iterdir()} == names
+
+
 def test_merged_extracts_keep_every_row_and_type_what_they_can(spark, tables_dir):
     def typed(name: str, cell: str | None):
         pattern, convert = {

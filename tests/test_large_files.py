@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from recordlake.runtime.bulk_files import list_files
 from recordlake.runtime.files import Location
 from recordlake.runtime.large_files import assemble, checksums
-from recordlake.sources.csv_blocks import read_csv_parts
+from recordlake.sources.csv_blocks import count_csv_rows, read_csv_parts
 from recordlake.sources.json_blocks import read_json_array, read_json_object
-from tests.support import frame
+from recordlake.sources.plain_folder import describe_shard_files
+from tests.support import final_plan, frame
 
 csv.field_size_limit(2**30)
 
@@ -36,6 +37,8 @@ def assert_read_as_by_python(spark, folder, texts: list[str], block_bytes: int)
         header, found = csv_rows(text)[:1], [row for table in tables for row in table[1:]]
         assert all(table[:1] == header for table in tables if table), text
         assert header + found == csv_rows(text), text
+    counts = {str(number): len(csv_rows(text)[1:]) for number, text in enumerate(texts)}
+    assert dict(count_csv_rows(root, list_files(root), block_bytes).collect()) == counts
     return parts
 
 
@@ -56,6 +59,15 @@ def test_many_tasks_read_one_csv_with_a_huge_cell_across_blocks(spark, tmp_path)
     assert len(parts) > 60 and len({part.task for part in parts}) >= 4
 
 
+def test_shard_files_are_described_without_moving_their_text(spark, tmp_path):
+    content = b'id,text\n1,"two\nlines"\n\n2,last'
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards" / "one.csv").write_bytes(content)
+    described = describe_shard_files(Location(spark, tmp_path))
+    assert described.collect() == [("one.csv", 2, len(content), zlib.crc32(content))]
+    assert "text#" not in final_plan(described)
+
+
 def elements(spark, tmp_path, text: str, block_bytes: int, member: str | None = None):
     (tmp_path / "feed.json").write_bytes(text.encode())
     shape = "struct<text: string, list: array<string>>"
